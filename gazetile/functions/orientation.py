@@ -1,0 +1,25 @@
+"""The crossing test of one edge, in SQL that whole-stage code generation can compile.
+
+Plain doubles settle all but nearly collinear cases. For those, each axis is scaled to 61-bit integers and the products
+are taken as 38-digit decimals. That loses nothing unless one of an axis' three values is over 256 times smaller than
+another, and then only the bits of that value below 2 ** -60 of the largest.
+"""
+
+# Above this share of its two products, the sign of a floating-point cross product is certain (Shewchuk, 1997).
+CERTAIN = 4e-16
+
+
+def _exact_differences(origin: str, end: str, position: str) -> tuple[str, str]:
+    scale = f"power(2D, 60 - floor(log2(greatest(abs({origin}), abs({end}), abs({position})))))"
+    along, toward = (
+        f"CAST(bigint({value} * {scale}) - bigint({origin} * {scale}) AS DECIMAL(19, 0))" for value in (end, position)
+    )
+    return along, toward
+
+
+def side_sql(ax: str, ay: str, bx: str, by: str, x: str, y: str) -> str:
+    """SQL for 1 if (x, y) is left of the line from (ax, ay) to (bx, by), -1 if right of it and 0 if on it."""
+    first, second = f"({bx} - {ax}) * ({y} - {ay})", f"({by} - {ay}) * ({x} - {ax})"
+    (along_x, toward_x), (along_y, toward_y) = _exact_differences(ax, bx, x), _exact_differences(ay, by, y)
+    return f"""signum(if(abs({first} - {second}) >= {CERTAIN}D * (abs({first}) + abs({second})),
+        {first} - {second}, double({along_x} * {toward_y} - {along_y} * {toward_x})))"""

@@ -1,0 +1,25 @@
+"""Throw-away stores for the ready-made runs."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from gazetile.operators.tiling import Tiling
+from gazetile.session import scratch_path
+from gazetile.sources.dataset import tables
+from gazetile.sources.gazetteer import GazetteerStore
+from gazetile.sources.store import TableStore
+
+
+def new_store(spark: SparkSession) -> TableStore:
+    return TableStore(spark, scratch_path(spark, "output"))
+
+
+def new_gazetteer(spark: SparkSession) -> GazetteerStore:
+    return GazetteerStore(spark, scratch_path(spark, "gazetteer"))
+
+
+def stored_gazetteer(spark: SparkSession, folder: str, tiled: bool = True) -> GazetteerStore:
+    """A stored copy of the dataset's places and properties for a job to change."""
+    places, properties = tables(spark, folder, "places", "place_properties")
+    return new_gazetteer(spark).save(places, properties, Tiling()(places) if tiled else None)
