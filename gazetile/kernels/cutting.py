@@ -10,7 +10,7 @@ import pyarrow as pa
 from gazetile.kernels.arrays import Edges, coordinates, nest, polygons_array, record, runs
 from gazetile.kernels.entries import surface_on_left
 from gazetile.kernels.exact import crossing_points, split_edges
-from gazetile.kernels.rings import assemble, closed_rings, contacts
+from gazetile.kernels.rings import assemble, closed_rings, contacts, even_odd_borders
 
 
 def _loose(a: np.ndarray, b: np.ndarray) -> Edges:
@@ -38,12 +38,28 @@ def _halves(border: Edges, centre: complex, across: complex) -> tuple[Edges, Edg
     )
 
 
-def _quarters(border: Edges, centre: complex) -> tuple[Edges, Edges, Edges, Edges]:
-    """The borders of the surface south-west, south-east, north-west and north-east of `centre`."""
+def _with_cut_vertices(border: Edges, centre: complex) -> Edges:
+    """The border with a vertex wherever it crosses one of the two lines through `centre`.
+
+    Rounding such a vertex bends its edge a little. If any other vertex is that close, the border is rebuilt.
+    """
     edge, axis = np.nonzero(np.sign(coordinates(border.a - centre)) * np.sign(coordinates(border.b - centre)) < 0)
+    a, b = border.a[edge], border.b[edge]
     on_cut = np.where(axis == 0, centre.real, centre.imag * 1j)
-    cuts = crossing_points(border.a[edge], border.b[edge], on_cut, on_cut + np.where(axis == 0, 1j, 1))
-    west, east = _halves(split_edges(border, edge, cuts), centre, 1)
+    cuts = crossing_points(a, b, on_cut, on_cut + np.where(axis == 0, 1j, 1))
+    vertices, rounding = np.append(border.a, cuts), 8 * np.spacing(np.abs(a) + np.abs(b)) / np.abs(b - a)
+    border = split_edges(border, edge, cuts)
+    for k, n_own_cuts in enumerate(np.bincount(edge)[edge]):
+        along = (vertices - a[k]) / (b[k] - a[k])
+        if np.count_nonzero(np.abs(along[np.abs(along.imag) <= rounding[k]] - 0.5) <= 0.5 + rounding[k]) > 2 + n_own_cuts:
+            rebuilt = even_odd_borders(_loose(border.a, border.b))
+            return _with_cut_vertices(rebuilt.get(0, border.take(slice(0))), centre)
+    return border
+
+
+def _quarters(border: Edges, centre: complex) -> tuple[Edges, Edges, Edges, Edges]:
+    """The borders of the surface south-west, south-east, north-west and north-east of `centre`."""
+    west, east = _halves(_with_cut_vertices(border, centre), centre, 1)
     (south_west, north_west), (south_east, north_east) = _halves(west, centre, 1j), _halves(east, centre, 1j)
     return south_west, south_east, north_west, north_east
 

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from gazetile.kernels.arrays import Edges, path_edges, polygons_array, record, runs, unnest
-from gazetile.kernels.exact import crossing_points, directed, ray_hits, split_edges
-from gazetile.kernels.rings import Contacts, assemble, closed_rings, contacts, rising
-
-# Rounding a crossing can make new ones. After this many passes, ever coarser rounding makes sure that it ends.
-_EXACT_PASSES = 6
-_FINEST_DECIMALS = 13
+from gazetile.kernels.exact import ray_hits
+from gazetile.kernels.rings import assemble, closed_rings, contacts, even_odd_borders, rising
 
 
 class Fault(NamedTuple):
@@ -23,37 +18,6 @@ class Fault(NamedTuple):
     position: complex
 
 
-def _crossing_points(edges: Edges, met: Contacts) -> np.ndarray:
-    i, j = met.i[met.crossing], met.j[met.crossing]
-    return crossing_points(edges.a[i], edges.b[i], edges.a[j], edges.b[j])
-
-
-def _drop_doubled(edges: Edges) -> Edges:
-    """Keep one copy of the edges that a row has an odd number of times."""
-    edges = rising(edges)
-    edges = edges.take(np.lexsort((edges.b, edges.a, edges.row)))
-    changed = (np.diff(edges.a) != 0) | (np.diff(edges.b) != 0) | (np.diff(edges.row) != 0)
-    starts, ends = runs(np.cumsum(np.append(0, changed))[: len(edges.a)])
-    return edges.take(starts[(ends - starts) % 2 == 1])
-
-
-def _even_odd_borders(edges: Edges) -> dict[int, Edges]:
-    """For each row with a surface, edges that meet only at their ends and have that surface on their left."""
-    for passes in count():
-        if passes >= _EXACT_PASSES:
-            decimals = _FINEST_DECIMALS - (passes - _EXACT_PASSES)
-            edges = edges._replace(a=np.round(edges.a, decimals), b=np.round(edges.b, decimals))
-        met = contacts(edges)
-        cut_edge = np.concatenate([met.touched_edge, met.i[met.crossing], met.j[met.crossing]])
-        cut_at = np.append(met.touching_vertex, np.tile(_crossing_points(edges, met), 2))
-        edges = _drop_doubled(split_edges(edges, cut_edge, cut_at))
-        if not len(cut_edge):
-            break
-    odd = np.bincount(ray_hits(edges, edges.row, edges.a, edges.b)[0], minlength=len(edges.a)) % 2 == 1
-    edges = directed(edges, odd == (edges.a.imag == edges.b.imag))
-    return {edges.row[start]: edges.take(slice(start, end)) for start, end in zip(*runs(edges.row))}
-
-
 def _nesting_faults(edges: Edges, polygon: np.ndarray) -> list[Fault]:
     """For rings that do not cross: a shell must lie in an even number of rings, a hole directly in its shell."""
     probes = rising(edges.take(runs(edges.path)[0]))
@@ -73,7 +37,7 @@ def _nesting_faults(edges: Edges, polygon: np.ndarray) -> list[Fault]:
 def _junction_faults(edges: Edges) -> list[Fault]:
     """For rings that touch: walking around the surface must give back the same rings."""
     faults = []
-    for row, border in _even_odd_borders(edges).items():
+    for row, border in even_odd_borders(edges).items():
         for ring in (ring for polygon in assemble(border) for ring in polygon):
             switches = ring[border.path[ring] != border.path[np.roll(ring, 1)]]
             faults += [Fault(row, "rings cross or split the interior", border.a[edge]) for edge in switches]
@@ -88,7 +52,6 @@ def find_faults(xy: np.ndarray, ring: np.ndarray, polygon: np.ndarray, row: np.n
     faults = [Fault(ring_row[k], "collapsed ring", xy[np.searchsorted(ring, k)]) for k in np.flatnonzero(n_edges < 3)]
 
     met = contacts(edges)
-    met.position[met.crossing] = _crossing_points(edges, met)
     one_ring = edges.path[met.i] == edges.path[met.j]
     adjacent = (met.j - met.i == 1) | (met.j - met.i == n_edges[edges.path[met.i]] - 1)
     for reason, found in (
@@ -122,6 +85,6 @@ def mend(polygons: pa.Array) -> pa.Array:
     valid = ~np.isin(np.arange(len(polygons)), [fault.row for fault in find_faults(xy, ring, polygon, row)])
     edges = path_edges(xy, ring, row[polygon])
     shapes = [[] for _ in valid]
-    for number, border in _even_odd_borders(edges.take(~valid[edges.row])).items():
+    for number, border in even_odd_borders(edges.take(~valid[edges.row])).items():
         shapes[number] = closed_rings(border, assemble(border))
     return record(valid=valid, polygons=polygons_array(shapes))

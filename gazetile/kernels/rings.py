@@ -5,13 +5,18 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cmp_to_key
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
 from gazetile.kernels.arrays import Edges, runs
 from gazetile.kernels.cells import nearby_pairs
-from gazetile.kernels.exact import anticlockwise, directed, ray_hits, side
+from gazetile.kernels.exact import anticlockwise, crossing_points, directed, ray_hits, side, split_edges
+
+# Rounding a crossing can make new ones. After this many passes, ever coarser rounding makes sure that it ends.
+_EXACT_PASSES = 6
+_FINEST_DECIMALS = 13
 
 
 class Contacts(NamedTuple):
@@ -27,7 +32,7 @@ class Contacts(NamedTuple):
 
 
 def contacts(edges: Edges) -> Contacts:
-    """All contacts within each row. `position` is a common vertex, except for edges that cross."""
+    """All contacts within each row. `position` is a point that the two edges have in common."""
     i, j = nearby_pairs(edges)
     edge = np.stack([i, i, j, j])
     vertex = np.stack([edges.a[j], edges.b[j], edges.a[i], edges.b[i]])
@@ -39,6 +44,7 @@ def contacts(edges: Edges) -> Contacts:
     crossing = (sides[0] * sides[1] < 0) & (sides[2] * sides[3] < 0)
     overlapping = ~sides.any(axis=0) & (first.max(axis=0) < last.min(axis=0))
     position = vertex[on_edge.argmax(axis=0), np.arange(len(i))]
+    position[crossing] = crossing_points(*vertex[:, crossing])
     met = crossing | on_edge.any(axis=0)
     return Contacts(i[met], j[met], crossing[met], overlapping[met], position[met], edge[midway], vertex[midway])
 
@@ -49,6 +55,32 @@ def rising(edges: Edges) -> Edges:
     return directed(edges, (heading.imag > 0) | ((heading.imag == 0) & (heading.real > 0)))
 
 
+def _drop_doubled(edges: Edges) -> Edges:
+    """Keep one copy of the edges that a row has an odd number of times."""
+    edges = rising(edges)
+    edges = edges.take(np.lexsort((edges.b, edges.a, edges.row)))
+    changed = (np.diff(edges.a) != 0) | (np.diff(edges.b) != 0) | (np.diff(edges.row) != 0)
+    starts, ends = runs(np.cumsum(np.append(0, changed))[: len(edges.a)])
+    return edges.take(starts[(ends - starts) % 2 == 1])
+
+
+def even_odd_borders(edges: Edges) -> dict[int, Edges]:
+    """For each row with a surface, edges that meet only at their ends and have that surface on their left."""
+    for passes in count():
+        if passes >= _EXACT_PASSES:
+            decimals = _FINEST_DECIMALS - (passes - _EXACT_PASSES)
+            edges = edges._replace(a=np.round(edges.a, decimals), b=np.round(edges.b, decimals))
+        met = contacts(edges)
+        cut_edge = np.concatenate([met.touched_edge, met.i[met.crossing], met.j[met.crossing]])
+        cut_at = np.append(met.touching_vertex, np.tile(met.position[met.crossing], 2))
+        edges = _drop_doubled(split_edges(edges, cut_edge, cut_at))
+        if not len(cut_edge):
+            break
+    odd = np.bincount(ray_hits(edges, edges.row, edges.a, edges.b)[0], minlength=len(edges.a)) % 2 == 1
+    edges = directed(edges, odd == (edges.a.imag == edges.b.imag))
+    return {edges.row[start]: edges.take(slice(start, end)) for start, end in zip(*runs(edges.row))}
+
+
 def _successors(a: list[complex], b: list[complex]) -> list[int]:
     """The edge that follows each edge around the face on its left."""
     leaving = {start: number for number, start in enumerate(a)}
