@@ -11,7 +11,7 @@ from gazetile.kernels.arrays import Edges, coordinates, edge_boxes, enumerate_co
 # A cell of level L is FANOUT ** -L degrees wide, so its corners are exact in binary. Level 5 is about 3 metres.
 FANOUT = 8
 FINEST_LEVEL = 5
-VERTICES_PER_CELL = 24
+VERTICES_PER_CELL = 48
 
 
 class Cells(NamedTuple):
@@ -51,7 +51,7 @@ def subdivide(edges: Edges) -> tuple[Cells, np.ndarray, np.ndarray]:
     origin, heading = coordinates(edges.a), coordinates(edges.b - edges.a)
     starts, ends = runs(edges.row)
     low, high = np.minimum.reduceat(edge_low, starts), np.maximum.reduceat(edge_high, starts)
-    extent = np.maximum((high - low).max(axis=1), float(FANOUT) ** -FINEST_LEVEL)
+    extent = np.maximum((high - low).max(axis=1) / 2, float(FANOUT) ** -FINEST_LEVEL)
     crowded = Cells(edges.row[starts], np.floor(-np.log2(extent) / np.log2(FANOUT)).astype(np.int32) - 1, low, high)
     edge, cell = np.arange(len(edges.a)), enumerate_counts(ends - starts)[0]
 

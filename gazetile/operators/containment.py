@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gazetile.functions.geometry import with_box
 from gazetile.operators.grid import GridIndex
 from gazetile.operators.relations import outline_index, relate
+from gazetile.operators.skew import balanced_join
 
 _CHILD_BOX_FITS = """left_id != right_id AND left_west <= right_west AND right_east <= left_east
     AND left_south <= right_south AND right_north <= left_north"""
@@ -67,3 +68,8 @@ def members(places: DataFrame, roots: DataFrame) -> DataFrame:
     """Rows (root_id, id) for each known place in the `id` column of `roots`: itself, and all that it contains."""
     own = places.join(roots.select("id").distinct(), "id", "semi").select(F.col("id").alias("root_id"), "id")
     return own.union(descendants(places, roots))
+
+
+def with_names(pairs: DataFrame, places: DataFrame, key: str) -> DataFrame:
+    """Add the name and layer of the place in the column `key`, in which one continent may fill most rows."""
+    return balanced_join(pairs, places.selectExpr(f"id AS {key}", "name", "layer"), key)

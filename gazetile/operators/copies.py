@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gazetile.operators.skew import balanced_join
+from gazetile.operators.skew import balanced_join, spread
 
 # Hashes ignore how values are grouped into lists, so the sizes are hashed too.
 _GEOMETRY = """size(geom.polygons), size(flatten(geom.polygons)), geom.polygons,
@@ -27,7 +27,8 @@ def lowest_id_per_shape(shapes: DataFrame, *by: str) -> DataFrame:
     Spark applies the rank limit before the shuffle too, so a group sends at most one row per task.
     """
     rank = F.row_number().over(Window.partitionBy("_copy_key").orderBy("id"))
-    return _with_copy_key(shapes, by).withColumn("_rank", rank).where("_rank = 1").drop("_copy_key", "_rank")
+    keyed = spread(_with_copy_key(shapes, by), "_copy_key")
+    return keyed.withColumn("_rank", rank).where("_rank = 1").drop("_copy_key", "_rank")
 
 
 def with_original(shapes: DataFrame, *by: str) -> DataFrame:

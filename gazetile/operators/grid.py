@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 
 from gazetile.kernels.cells import FANOUT, FINEST_LEVEL
 from gazetile.operators.skew import balanced_join, broadcast_limit, row_bytes, spread
-from gazetile.session import materialize
+from gazetile.session import materialize_measured
 
 _BITS_PER_AXIS = 27
 
+# One cell of this level spans the map. Any coarser levels are measured together with it.
+_WORLD_LEVEL = -3
+_MEASURED_LEVELS = range(_WORLD_LEVEL, FINEST_LEVEL + 1)
+
 
 def _grid_number(value: str, level: str) -> str:
     return f"floor({value} * power({FANOUT}D, {level}))"
@@ -46,8 +50,8 @@ def box_holds(x: str, y: str) -> Column:
 
 
 def box_cells(boxes: DataFrame) -> DataFrame:
-    """Repeat each row for the one to four cells its box touches, on the finest level whose cells are as large."""
-    extent = f"greatest(xmax - xmin, ymax - ymin, {float(FANOUT) ** -FINEST_LEVEL}D)"
+    """Repeat each row for the cells its box touches: at most nine, on the finest level with cells half its size."""
+    extent = f"greatest((xmax - xmin) / 2, (ymax - ymin) / 2, {float(FANOUT) ** -FINEST_LEVEL}D)"
 
     def numbers(low: str, high: str) -> Column:
         return F.expr(f"explode(sequence({_grid_number(low, 'grid_level')}, {_grid_number(high, 'grid_level')}))")
@@ -76,7 +80,11 @@ class GridIndex:
     @classmethod
     def of_computed(cls, entries: DataFrame) -> Self:
         """Compute entries once into shared storage, and index them."""
-        return cls.of_stored(materialize(entries))
+        sized = entries.withColumn("_bytes", row_bytes(entries))
+        sums = ", ".join(f"sum(if(greatest(grid_level, {_WORLD_LEVEL}) = {n}, _bytes, 0))" for n in _MEASURED_LEVELS)
+        stored, found = materialize_measured(sized, bytes=F.expr(f"array({sums})"), levels=F.collect_set("grid_level"))
+        sizes = {level: found["bytes"][max(level - _WORLD_LEVEL, 0)] for level in found["levels"]}
+        return cls(stored.drop("_bytes"), sizes)
 
     def where(self, condition: Column | str) -> Self:
         """The index of just some entries. The old sizes stay as upper bounds."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,11 @@ def surface_index(places: DataFrame, columns: Sequence[str] = PLACE_COLUMNS) ->
     return ShapeIndex.of_surfaces(places.select(*columns, "geom"))
 
 
+def ranked_index(places: DataFrame) -> ShapeIndex:
+    """Whole surfaces, answering with id, name, layer and layer_rank, for the lookups that order their matches."""
+    return surface_index(places.withColumn("layer_rank", layer_rank()), (*PLACE_COLUMNS, "layer_rank"))
+
+
 def layer_index(places: DataFrame, layers: Sequence[str], *columns: str) -> ShapeIndex:
     """The surfaces of some layers, for finding each layer's lowest id. Of identical shapes only that one is indexed."""
     chosen = places.where(F.col("layer").isin(*layers)).select("id", "layer", *columns, "geom")
@@ -44,6 +49,12 @@ def tile_index(tiles: DataFrame, places: DataFrame) -> ShapeIndex:
     return ShapeIndex.of_shapes(named.drop("quad"))
 
 
+def positions_sql(positions: Iterable[Position]) -> str:
+    """SQL for a constant array of structs (lon, lat)."""
+    listed = ", ".join(f"(double('{lon}'), double('{lat}'))" for lon, lat in positions)
+    return f"CAST(array({listed}) AS array<struct<lon: double, lat: double>>)"
+
+
 def scan_positions(
     places: DataFrame, positions: Sequence[Position], test: str = IN_INTERIOR, use_boxes: bool = False
 ) -> DataFrame:
@@ -53,8 +64,7 @@ def scan_positions(
     """
     if len(positions) > MAX_SCAN_POSITIONS:
         raise ValueError(f"A scan takes at most {MAX_SCAN_POSITIONS} positions. Put more in a table and use an index.")
-    asked = ", ".join(f"(double('{lon}'), double('{lat}'))" for lon, lat in dict.fromkeys(map(tuple, positions)))
-    pairs = spread(places).selectExpr("*", f"inline(CAST(array({asked}) AS array<struct<lon: double, lat: double>>))")
+    pairs = spread(places).selectExpr("*", f"inline({positions_sql(dict.fromkeys(map(tuple, positions)))})")
     keys = ["lon", "lat", *PLACE_COLUMNS]
     candidates = pairs.where(box_holds("lon", "lat") if use_boxes else is_located()).select(*keys, "geom")
     return count_crossings(explode_edges(explode_paths(candidates)), keys).where(test).select(*keys)
@@ -72,8 +82,11 @@ def summarize_matches(
 def reverse_geocode(
     points: DataFrame, index: ShapeIndex, test: str = STRICTLY_INSIDE, key: str = "point_id"
 ) -> DataFrame:
-    """Add `places`, the list of each point's (id, name, placetype) from widest to narrowest, and `n_places`."""
-    match = F.struct(layer_rank().alias("rank"), "id", "name", F.coalesce("layer", F.lit("")).alias("placetype"))
+    """Add `places`, the list of each point's (id, name, placetype) from widest to narrowest, and `n_places`.
+
+    The index must be a `ranked_index`.
+    """
+    match = F.struct("layer_rank", "id", "name", F.coalesce("layer", F.lit("")).alias("placetype"))
     listed = summarize_matches(points, index, test, key, places=F.sort_array(F.collect_list(match)))
     places = F.coalesce(F.arrays_zip("places.id", "places.name", "places.placetype"), F.array())
     return listed.select(*points.columns, F.size(places).alias("n_places"), places.alias("places"))
@@ -86,8 +99,11 @@ def with_place_ids(points: DataFrame, index: ShapeIndex, test: str = COVERED, ke
 
 
 def most_specific_place(points: DataFrame, index: ShapeIndex) -> DataFrame:
-    """Add `n_places`, and the id, name and layer of the covering place with the narrowest layer and lowest id."""
-    best = F.min(F.struct((-layer_rank()).alias("width"), *PLACE_COLUMNS))
+    """Add `n_places`, and the id, name and layer of the covering place with the narrowest layer and lowest id.
+
+    The index must be a `ranked_index`.
+    """
+    best = F.expr("min(struct(-layer_rank AS width, id, name, layer))")
     return summarize_matches(points, index, n_places=F.count("*"), best=best).selectExpr(
         *points.columns, "int(coalesce(n_places, 0)) AS n_places", *(f"best.{name}" for name in PLACE_COLUMNS)
     )
@@ -100,12 +116,12 @@ def lowest_ids(points: DataFrame, places: DataFrame, layers: Sequence[str]) -> D
 
 
 def order_hierarchy(matches: DataFrame, key: str = "point_id") -> DataFrame:
-    """Add `layer_rank`, and each match's `position` within its point from widest to narrowest.
+    """To matches from a `ranked_index`, add each one's `position` within its point from widest to narrowest.
 
     Unlisted layers rank -1 and so come first. Ties go by id.
     """
     position = F.row_number().over(Window.partitionBy(key).orderBy("layer_rank", "id"))
-    return matches.withColumn("layer_rank", layer_rank()).withColumn("position", position)
+    return matches.withColumn("position", position)
 
 
 def seam_misses(points: DataFrame, places: DataFrame, tiles: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ _DEFAULT_ROWS_PER_TASK = 1_000_000
 _SAMPLES_PER_TASK = 200
 _MAX_HOT_KEYS = 10_000
 _BYTES_PER_CORE = 32 << 20
+_BYTES_PER_CHECKPOINT_PARTITION = 4 << 20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -47,13 +48,19 @@ def row_bytes(df: DataFrame) -> Column:
 
 
 def _is_small(df: DataFrame) -> bool:
-    estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimated_bytes < task_count(df.sparkSession) * _BYTES_PER_CORE
+    """Whether all that `df` reads is so little that Spark would leave cores idle. Only speed depends on the answer."""
+    leaves, n_bytes = df._jdf.queryExecution().analyzed().collectLeaves(), 0
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRDD":
+            n_bytes += leaf.rdd().getNumPartitions() * _BYTES_PER_CHECKPOINT_PARTITION
+        else:
+            n_bytes += int(str(leaf.stats().sizeInBytes()))
+    return n_bytes < task_count(df.sparkSession) * _BYTES_PER_CORE
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share, by the first column, of an input too small to split. A large one is not shuffled."""
-    return df.repartition(task_count(df.sparkSession), df.columns[0]) if _is_small(df) else df
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Give every core a share of a small input, by `key` or else the first column. A large one is not shuffled."""
+    return df.repartition(task_count(df.sparkSession), key or df.columns[0]) if _is_small(df) else df
 
 
 def partitioned_by(df: DataFrame, *keys: str) -> DataFrame:
@@ -61,6 +68,11 @@ def partitioned_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *keys) if _is_small(df) else df.repartition(*keys)
 
 
+def rebalanced_by(df: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each key together for writing, but let Spark split a key that has too many."""
+    return spread(df, key) if _is_small(df) else df.hint("rebalance", key)
+
+
 def _hot_keys(rows: DataFrame, key: str) -> list[tuple]:
     """The keys with more rows than one task should take, each with the number of tasks it needs."""
     rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))

@@ -74,7 +74,7 @@ def map_point_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Each point's places in display order, after its longitude is wrapped as a scrolling map would."""
     points, places = _points_and_places(spark, folder)
     wrapped = points.where(is_located()).withColumn("lon", wrap_longitude(F.col("lon")))
-    ordered = lookup.order_hierarchy(lookup.surface_index(places).matches(wrapped, STRICTLY_INSIDE))
+    ordered = lookup.order_hierarchy(lookup.ranked_index(places).matches(wrapped, STRICTLY_INSIDE))
     return ordered.selectExpr("point_id", "lon", "id", "name", "coalesce(layer, '') AS placetype", "layer_rank", "position")
 
 

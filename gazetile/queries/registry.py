@@ -1,0 +1,19 @@
+"""The ready-made runs by name."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gazetile.queries import builds, files, lookups, quality, relations, shapes, statements, streams, traffic
+
+
+def ready_made_runs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    return {
+        name: function
+        for module in (files, builds, shapes, lookups, relations, quality, statements, traffic, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

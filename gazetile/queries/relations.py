@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gazetile.analytics import audits, hierarchy
 from gazetile.operators import overlaps
-from gazetile.operators.containment import all_containment, ancestors, descendants
-from gazetile.operators.skew import balanced_join
+from gazetile.operators.containment import all_containment, ancestors, descendants, with_names
 from gazetile.queries.scratch import new_store
 from gazetile.sources.dataset import table
 
@@ -17,21 +16,17 @@ def _asked(spark: SparkSession, folder: str, command: str) -> DataFrame:
     return requests.where(requests.command == command).selectExpr("place_id AS id")
 
 
-def _named(pairs: DataFrame, places: DataFrame, key: str) -> DataFrame:
-    return balanced_join(pairs, places.selectExpr(f"id AS {key}", "name", "layer"), key)
-
-
 def place_descendants(spark: SparkSession, folder: str) -> DataFrame:
     """For each place that a contains request names, all other places inside it."""
     places = table(spark, folder, "places")
-    return _named(descendants(places, _asked(spark, folder, "contains")), places, "child_id")
+    return with_names(descendants(places, _asked(spark, folder, "contains")), places, "child_id")
 
 
 def place_ancestors(spark: SparkSession, folder: str) -> DataFrame:
     """For each place that a within request names, all other places around it."""
     places = table(spark, folder, "places")
     pairs = ancestors(places, _asked(spark, folder, "within")).select("child_id", "parent_id")
-    return _named(pairs, places, "parent_id")
+    return with_names(pairs, places, "parent_id")
 
 
 def containment_pairs(spark: SparkSession, folder: str) -> DataFrame:

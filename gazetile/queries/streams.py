@@ -18,9 +18,9 @@ from gazetile.streaming.features import apply_feature_stream
 StreamingJob = Callable[[DataFrame, DataFrame, TableStore], StreamingQuery]
 
 
-def _caught_up(job: StreamingJob, spark: SparkSession, folder: str, source: str, places: str = "true") -> TableStore:
+def _caught_up(job: StreamingJob, spark: SparkSession, folder: str, source: str) -> TableStore:
     output = new_store(spark)
-    job(stream(spark, folder, source), table(spark, folder, "places").where(places), output).awaitTermination()
+    job(stream(spark, folder, source), table(spark, folder, "places"), output).awaitTermination()
     return output
 
 
@@ -47,7 +47,7 @@ def stream_hourly_country_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_geofence_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each time that a device enters or exits a locality."""
-    output = _caught_up(points.report_geofence_events, spark, folder, "points", places="layer = 'locality'")
+    output = _caught_up(points.report_geofence_events, spark, folder, "points")
     return points.read_geofence_events(output).withColumnRenamed("place_id", "locality_id")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gazetile.operators.features import FEATURE_SUFFIX
 from gazetile.sources.dataset import read_table
 from gazetile.sources.filesystem import StoragePath, literal_glob
+from gazetile.sources.store import TableStore
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -15,11 +16,13 @@ BINARY_FILE = "path string, modificationTime timestamp, length bigint, content b
 def read_feature_files(spark: SparkSession, source: str) -> DataFrame:
     """One row (path, modified_at, content) per feature file, with the path relative to `source`.
 
-    The source is a folder, searched at any depth, a single file, or a `.parquet` table that already has these columns.
-    As everywhere in Spark, files and folders whose names start with `.` or `_` are hidden.
+    The source is a folder, searched at any depth, or a single file. It may also be a `.parquet` table of these columns,
+    or the output of a job that wrote a table `files`. As everywhere in Spark, names starting with . or _ are hidden.
     """
     if source.rstrip("/").endswith(".parquet"):
         return read_table(spark, source, "feature_files")
+    if (store := TableStore(spark, source)).has("files"):
+        return store.read("files")
     root = StoragePath(spark, source)
     folder = str(root).rpartition("/")[0] if root.is_file() else str(root).rstrip("/")
     files = (

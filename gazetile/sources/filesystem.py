@@ -31,8 +31,8 @@ class StoragePath:
         return self._fs.isFile(self._path)
 
     def names(self) -> list[str]:
-        """The names of a folder's children."""
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+        """The names of a folder's children. A missing folder has none."""
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)] if self.exists() else []
 
     def size(self) -> int:
         """The bytes of all files at or below the path."""

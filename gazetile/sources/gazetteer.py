@@ -6,8 +6,7 @@ from collections.abc import Callable
 from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gazetile import schemas
@@ -146,3 +145,11 @@ class ExtractStore(TableStore):
     def load_all(self) -> Gazetteer:
         """All extracts together, with a `root_id` column in every table."""
         return Gazetteer(*map(self.read, SCHEMAS))
+
+
+def open_gazetteer(spark: SparkSession, location: str) -> Gazetteer:
+    """Read the gazetteer in a folder, or with `FOLDER#ID` one of the extracts there."""
+    folder, _, root_id = location.rpartition("#")
+    if folder and root_id.lstrip("-").isdigit():
+        return ExtractStore(spark, folder).load(int(root_id))
+    return GazetteerStore(spark, location).load()

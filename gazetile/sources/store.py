@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gazetile import schemas
+from gazetile.operators.skew import rebalanced_by
 from gazetile.session import concurrently
 from gazetile.sources.filesystem import StoragePath, literal_glob
 
@@ -58,9 +59,15 @@ class TableStore:
         return name in self._tables
 
     def paths(self, name: str) -> list[str]:
-        """The folders that hold a table now. Other folders belong to earlier versions."""
+        """The folders that hold a table now."""
         return [f"{self.root}/{name}/{folder}" for folder in self._tables.get(name, {}).get("folders", [])]
 
+    def unused_paths(self) -> list[str]:
+        """The folders of earlier versions and of stopped jobs. They can go once no job is reading or writing them."""
+        folders = {name: StoragePath(self.spark, f"{self.root}/{name}") for name in (*self._tables, _WITHDRAWN)}
+        present = {f"{self.root}/{name}/{child}" for name, folder in folders.items() for child in folder.names()}
+        return sorted(present.difference(*map(self.paths, folders)))
+
     def size(self, name: str) -> int:
         """The bytes that a table takes in storage."""
         return sum(StoragePath(self.spark, path).size() for path in self.paths(name))
@@ -128,8 +135,7 @@ class Transaction:
         if partition_by is None:
             rows.write.parquet(self._path(name))
         else:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(self._path(name))
+            rebalanced_by(rows, partition_by).write.partitionBy(partition_by).parquet(self._path(name))
         self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": [*kept, self._segment]}
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gazetile.analytics.movement import TRACK_ORDER, trackable
 from gazetile.functions.coordinates import is_located
 from gazetile.functions.times import utc_day, utc_hour
-from gazetile.operators.lookup import most_specific_place, surface_index, with_place_ids
+from gazetile.operators.lookup import most_specific_place, ranked_index, surface_index, with_place_ids
 from gazetile.operators.sequences import with_previous
 from gazetile.operators.skew import balanced_join
 from gazetile.session import concurrently, materialize, materialize_measured
@@ -21,7 +21,7 @@ def geocode_points(
     points: DataFrame, places: DataFrame, output: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Append every report to `points`, with its number of covering places and the most specific one. Stateless."""
-    index = surface_index(places)
+    index = ranked_index(places)
 
     def tag(batch: DataFrame, changes: Transaction) -> None:
         changes.append("points", most_specific_place(batch, index))
@@ -102,15 +102,15 @@ def _to_replay(arrived: DataFrame, first_day: str, store: TableStore) -> DataFra
 
 
 def report_geofence_events(
-    points: DataFrame, places: DataFrame, output: TableStore, interval: str | None = None
+    points: DataFrame, places: DataFrame, output: TableStore, interval: str | None = None, layer: str = "locality"
 ) -> StreamingQuery:
-    """Record when each device enters or exits a place. Read the result with `read_geofence_events`.
+    """Record when each device enters or exits a place of `layer`. Read the result with `read_geofence_events`.
 
     A late report takes its proper position in its device's track, which can change the events of the report after it.
     Those are withdrawn and written anew. `tracks` keeps each point's places and those before it, and `latest` each
     device's last point, so a batch costs as much as it is late and never rereads the whole history.
     """
-    index = surface_index(places, ["id"])
+    index = surface_index(places.where(F.col("layer") == layer), ["id"])
     point = ["device_id", *TRACK_ORDER, "place_ids"]
 
     def advance(batch: DataFrame, changes: Transaction) -> None:

@@ -14,7 +14,7 @@ from gazetile.functions.coordinates import is_on_map
 from gazetile.functions.times import utc_hour
 from gazetile.operators.copies import lowest_id_per_shape
 from gazetile.operators.edges import STRICTLY_INSIDE
-from gazetile.operators.lookup import reverse_geocode, summarize_matches, surface_index
+from gazetile.operators.lookup import ranked_index, reverse_geocode, summarize_matches, surface_index
 from gazetile.operators.requests import lenient_positions
 from gazetile.sources.store import TableStore, Transaction
 from gazetile.streaming.sink import add_to_totals, start_sink
@@ -24,7 +24,7 @@ def serve_lookups(
     requests: DataFrame, places: DataFrame, output: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Append one row per request to `replies`: its position, the ids of the places there, and the JSON reply."""
-    index = surface_index(places)
+    index = ranked_index(places)
 
     def answer(batch: DataFrame, changes: Transaction) -> None:
         answered = reverse_geocode(lenient_positions(batch).select("request_id", "lon", "lat"), index, key="request_id")

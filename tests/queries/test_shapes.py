@@ -11,7 +11,6 @@ from tests.support import brute_force
 from tests.support.compare import assert_rows, assert_simplified, records, rows
 from tests.support.documents import read_geometry
 from tests.support.drawing import multipolygon
-from tests.support.jts import contains, within
 from tests.support.world import in_boxes, look_up
 
 
