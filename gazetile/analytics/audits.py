@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gazetile.analytics.hierarchy import declared_parents
 from gazetile.functions import computed_once, properties
 from gazetile.functions.geometry import area, has_surface, inner_point, surfaces
 from gazetile.functions.json_values import json_type
-from gazetile.analytics.hierarchy import declared_parents
 from gazetile.operators.containment import containment
+from gazetile.operators.coverage import covered_areas
 from gazetile.operators.edges import COVERED, count_crossings, explode_edges, explode_paths
 from gazetile.operators.features import ACCEPTED, FAULTY, RETIRED, ZERO_AREA, is_accepted, parse_features, read_members
 from gazetile.operators.lookup import summarize_matches
-from gazetile.operators.overlaps import covered_areas
 from gazetile.operators.relations import outline_index, relate
 from gazetile.operators.shapes import ShapeIndex
 from gazetile.operators.skew import balanced_join, spread
@@ -36,26 +36,14 @@ def place_overview(gazetteer: Gazetteer, *by: str, how: str = "left") -> DataFra
     tiles = gazetteer.tiles.groupBy(*keys).agg(
         F.count("*").alias("n_tiles"), F.sum(area()).alias("tiled_area"), F.max("complexity").alias("max_complexity")
     )
+    blobs = gazetteer.properties.select(*keys, F.lit(True).alias("has_properties"), "blob")
     return (
-        gazetteer.places.join(gazetteer.properties.select(*keys, F.lit(True).alias("has_properties"), "blob"), ["id", *by], how)
+        gazetteer.places.join(blobs, ["id", *by], how)
         .join(tiles, ["id", *by], "left")
         .fillna({"has_properties": False, "n_tiles": 0, "tiled_area": 0.0})
     )
 
 
-def diff(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """Per id: its status (only_stored, only_staged, changed or same), and whether name, layer and geom changed.
-
-    Geometries compare vertex for vertex, so the same outline drawn from another start has changed.
-    """
-    compared = ("name", "layer", "geom")
-    old, new = (table.select("id", F.struct(*compared).alias(side)) for table, side in ((stored, "old"), (staged, "new")))
-    flags = (f"if(old IS NULL OR new IS NULL, NULL, NOT old.{name} <=> new.{name}) AS {name}_changed" for name in compared)
-    status = """CASE WHEN new IS NULL THEN 'only_stored' WHEN old IS NULL THEN 'only_staged'
-        WHEN old <=> new THEN 'same' ELSE 'changed' END AS status"""
-    return old.join(new, "id", "full").selectExpr("id", status, *flags)
-
-
 def integrity_problems(places: DataFrame, stored_properties: DataFrame) -> DataFrame:
     """Rows (id, problem) wherever a place and its properties are missing, unreadable or in disagreement."""
     claimed = read_members(
@@ -143,7 +131,7 @@ def lookup_self_test(places: DataFrame, tiles: DataFrame) -> DataFrame:
 
 
 def layer_coverage(places: DataFrame, parent_layer: str, child_layers: Sequence[str]) -> DataFrame:
-    """How fully each parent is mapped by each child layer: parent_id, layer, n_contained, covered_area and its share."""
+    """How fully each parent is mapped by each layer: parent_id, layer, n_contained, covered_area, covered_share."""
     is_parent, is_child = (F.col("layer") == parent_layer) & has_surface(), F.col("layer").isin(*child_layers)
 
     def count_contained() -> DataFrame:
@@ -159,7 +147,8 @@ def layer_coverage(places: DataFrame, parent_layer: str, child_layers: Sequence[
         parents.withColumn("layer", F.explode(F.lit(list(child_layers))))
         .join(contained, ["parent_id", "layer"], "left")
         .join(covered, ["parent_id", "layer"], "left")
-        .selectExpr("parent_id", "layer", "coalesce(n_contained, 0) AS n_contained", "area", "least(coalesce(covered_area, 0D), area) AS covered_area")
+        .fillna({"n_contained": 0, "covered_area": 0.0})
+        .withColumn("covered_area", F.least("covered_area", "area"))
         .withColumn("covered_share", F.try_divide("covered_area", "area"))
         .drop("area")
     )

@@ -1,16 +1,14 @@
-"""Parents, labels and twins derived from geometry, and chains of parents and successors as the sources declare them."""
+"""Parents and labels derived from geometry, and chains of parents and successors as the sources declare them."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazetile.functions import properties
-from gazetile.functions.geometry import box
 from gazetile.functions.layers import layer_rank
-from gazetile.functions.orientation import side_sql
 from gazetile.operators.containment import containment
-from gazetile.operators.copies import fingerprint, lowest_id_per_shape, with_original
+from gazetile.operators.copies import lowest_id_per_shape, with_original
 from gazetile.operators.features import is_feature_file, read_members, with_document
 from gazetile.operators.graphs import chain_ends, lineages
 from gazetile.operators.relations import outline_index
@@ -37,8 +35,8 @@ def hierarchy_tree(places: DataFrame) -> DataFrame:
 
     Gives id, parent_id, depth, root_id and n_descendants. Places of unlisted layers stand alone.
     """
-    parents = _per_place(places.select("id", "layer", "geom"), "true", parent_id="min((-parent_rank, parent_id)).parent_id")
-    chains = lineages(parents)
+    narrowest = "min((-parent_rank, parent_id)).parent_id"
+    chains = lineages(_per_place(places.select("id", "layer", "geom"), "true", parent_id=narrowest))
     below = chains.select(F.explode("lineage").alias("id")).groupBy("id").agg(F.count("*").alias("n_descendants"))
     return chains.join(below, "id", "left").selectExpr(
         "id",
@@ -63,42 +61,6 @@ def place_labels(places: DataFrame) -> DataFrame:
     return with_group_totals(labelled.select("id", *lowest, label.alias("label")), "label", n_same_label=F.count("*"))
 
 
-def _ground_fingerprint() -> Column:
-    """The same for polygons or point sets on the same ground, however drawn, and for identical lines."""
-    before, after = "ring[pmod(i - 1, size(ring))]", "ring[(i + 1) % size(ring)]"
-    turn = side_sql(f"{before}.x", f"{before}.y", "p.x", "p.y", f"{after}.x", f"{after}.y")
-    rings = "transform(flatten(geom.polygons), ring -> filter(ring, (p, i) -> i > 0 AND p != ring[i - 1]))"
-    corners = f"transform({rings}, ring -> filter(ring, (p, i) -> {turn} != 0))"
-    sides = f"flatten(transform({corners}, ring -> transform(ring, (p, i) -> sort_array(array(p, {after})))))"
-    lines = "sort_array(array_distinct(transform(geom.lines, line -> (size(line), least(line, reverse(line))))))"
-    return fingerprint(f"sort_array({sides}), 'lines', {lines}, 'points', sort_array(array_distinct(geom.points))")
-
-
-def equal_shapes(places: DataFrame) -> DataFrame:
-    """The places that occupy exactly the same ground as another: id, layer, group_id, group_size, same_layer_twin.
-
-    Equal shapes have equal boxes, which rules out nearly all. The rest are grouped by a fingerprint of their corners,
-    without forming pairs. Only lines and collections, which can be drawn in more ways, are compared as shapes.
-    """
-    boxed = places.select("id", "layer", "geom", box().alias("box"))
-    repeated = boxed.groupBy("box").count().where("count > 1").select("box")
-    candidates = balanced_join(boxed, materialize(repeated), "box", "semi")
-    drawn = materialize(spread(candidates).withColumn("ground", _ground_fingerprint()))
-    distinct = drawn.join(drawn.groupBy("ground").agg(F.min("id").alias("id")), "id", "semi")
-
-    free_form = "size(geom.lines) > 0 OR size(geom.polygons) * size(geom.points) > 0 AS free_form"
-    index = outline_index(distinct.selectExpr("id", "box", free_form, "geom"))
-    same = containment(index, index, "left_box = right_box AND left_id < right_id AND (left_free_form OR right_free_form)")
-    lowest = same.where("mutual").groupBy(F.col("child_id").alias("id")).agg(F.min("parent_id").alias("lowest"))
-    groups = distinct.join(lowest, "id", "left").select("ground", F.coalesce("lowest", "id").alias("group_id"))
-
-    grouped = balanced_join(drawn.select("id", "layer", "ground"), materialize(groups), "ground")
-    sized = with_group_totals(grouped.withColumn("kin", F.struct("group_id", "layer")), "group_id", group_size=F.count("*"))
-    return with_group_totals(sized.where("group_size > 1"), "kin", same_layer_twin=F.count("*") > 1).select(
-        "id", "layer", "group_id", "group_size", "same_layer_twin"
-    )
-
-
 def declared_parents(places: DataFrame, stored_properties: DataFrame) -> DataFrame:
     """Add `parent_id` as each place's properties declare it, or null."""
     return places.join(read_members(stored_properties, parent_id=properties.declared_parent()), "id", "left")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazetile.analytics.activity import points_per_place
@@ -22,8 +22,8 @@ from gazetile.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-HELD_OUT = "id % 5 = 0 AS held_out"
-
+# Places whose id is a multiple of this get a prediction like all others, but the model never sees their truth.
+_HOLD_OUT_EVERY = 5
 _SEED = 17
 _LARGEST_LOG_POPULATION = 25.0
 
@@ -46,15 +46,15 @@ _POPULATION_FEATURES = ("ln(area)", "sign(area)", "ln(n_vertices)", "log1p(n_poi
 def _with_features(places: DataFrame, features: Sequence[str]) -> DataFrame:
     measured = with_box(places).withColumns({"area": area(), "perimeter": perimeter(), "n_vertices": vertex_count()})
     values = F.expr(f"array({', '.join(f'coalesce(double({feature}), 0D)' for feature in features)})")
-    return measured.withColumn("features", array_to_vector(values))
+    return measured.withColumns({"features": array_to_vector(values), "held_out": F.col("id") % _HOLD_OUT_EVERY == 0})
 
 
-def _publish_with_quality(output: TableStore, predictions: DataFrame, known: str, **quality: Column) -> DataFrame:
+def _publish_with_quality(output: TableStore, predictions: DataFrame, known: str, quality: str) -> DataFrame:
+    """Store the predictions, and note the aggregate `quality` over the held-out rows whose truth is `known`."""
     with output.transaction() as changes:
         changes.replace("predictions", predictions)
         tested = changes.written("predictions").where(f"held_out AND {known}")
-        figures = tested.agg(F.count("*").alias("n_held_out"), *(figure.alias(name) for name, figure in quality.items()))
-        changes.notes.update(figures.first().asDict())
+        changes.notes.update(tested.selectExpr("count(*) AS n_held_out", quality).first().asDict())
     log.info("Quality on held-out places: %s", output.notes)
     return output.read("predictions")
 
@@ -65,9 +65,9 @@ def predict_layers(places: DataFrame, output: TableStore) -> DataFrame:
     The forest is saved as `model` and the predictions come from that copy. The held-out `accuracy` goes to the notes.
     """
     described = _with_features(spread(places.select("id", "layer", "geom")), _SHAPE_FEATURES)
+    labelled = described.select("id", "layer", "held_out", layer_rank().alias("label"), "features")
     examples, found = materialize_measured(
-        described.select("id", "layer", F.expr(HELD_OUT), layer_rank().alias("label"), "features").sortWithinPartitions("id"),
-        n_training=F.expr("count_if(NOT held_out AND label >= 0)"),
+        labelled.sortWithinPartitions("id"), n_training=F.expr("count_if(NOT held_out AND label >= 0)")
     )
     predicted = F.lit(None).cast("string")
     if found["n_training"]:
@@ -77,8 +77,8 @@ def predict_layers(places: DataFrame, output: TableStore) -> DataFrame:
         examples = RandomForestClassificationModel.load(output.paths("model")[0]).transform(examples)
         predicted = F.lit(list(LAYERS))[F.col("prediction").cast("int")]
     predictions = examples.select("id", "layer", "held_out", predicted.alias("predicted_layer"))
-    accuracy = F.expr("avg(int(predicted_layer = layer))")
-    return _publish_with_quality(output, predictions, f"layer IN {LAYERS}", accuracy=accuracy)
+    accuracy = "avg(int(predicted_layer = layer)) AS accuracy"
+    return _publish_with_quality(output, predictions, f"layer IN {LAYERS}", accuracy)
 
 
 def estimate_populations(
@@ -94,7 +94,7 @@ def estimate_populations(
         .join(read_members(stored_properties, population=properties.population()), "id", "left")
     )
     examples, found = materialize_measured(
-        _with_features(described, _POPULATION_FEATURES).selectExpr("id", "population", HELD_OUT, "n_points", "features"),
+        _with_features(described, _POPULATION_FEATURES).select("id", "population", "held_out", "n_points", "features"),
         n_training=F.expr("count_if(NOT held_out AND population IS NOT NULL)"),
     )
     estimate = F.lit(None).cast("double")
@@ -105,5 +105,5 @@ def estimate_populations(
         examples = LinearRegressionModel.load(output.paths("model")[0]).transform(examples)
         estimate = F.expr(f"exp(least(greatest(prediction, 0D), {_LARGEST_LOG_POPULATION}D))")
     predictions = examples.select("id", "population", "held_out", "n_points", estimate.alias("estimate"))
-    log_error = F.expr("avg(abs(ln(estimate) - ln(population)))")
-    return _publish_with_quality(output, predictions, "population IS NOT NULL", log_error=log_error)
+    log_error = "avg(abs(ln(estimate) - ln(population))) AS log_error"
+    return _publish_with_quality(output, predictions, "population IS NOT NULL", log_error)

@@ -37,7 +37,7 @@ def visits(points: DataFrame, places: DataFrame, layer: str = "locality", max_ga
 
 
 def flows(points: DataFrame, places: DataFrame, layer: str = "region") -> DataFrame:
-    """Moves between places of a layer: from_id, to_id, n_moves, n_devices and mean_seconds. Points in none are skipped."""
+    """Moves between a layer's places: from_id, to_id, n_moves, n_devices, mean_seconds. Other points are skipped."""
     tagged = _tagged(points, places, layer).where("place_id IS NOT NULL")
     return (
         with_previous(tagged, "device_id", TRACK_ORDER, ["place_id"])

@@ -153,8 +153,8 @@ def release(
     context: Context, index: str, archives: str, output: str, date: datetime.date | None, publish: str | None
 ) -> DataFrame:
     """Turn bundles into one merged gazetteer and its export, reusing what an earlier run finished."""
-    spark = context.spark
-    return Release(spark, output, date).run(read_bundle_index(spark, index), read_archives(spark, archives), publish).report()
+    inputs = read_bundle_index(context.spark, index), read_archives(context.spark, archives)
+    return Release(context.spark, output, date).run(*inputs, publish).report()
 
 
 @command("create")
@@ -173,7 +173,8 @@ def import_files(context: Context, source: str) -> DataFrame:
 @command("repair")
 def repair(context: Context) -> DataFrame:
     """Make every geometry valid, and list the ids of those that were not."""
-    return steps.repair_places(context.store()).read("repaired")
+    store = context.store()
+    return steps.repair_places(store.places(), store).read("repaired")
 
 
 @command(
@@ -183,26 +184,30 @@ def repair(context: Context) -> DataFrame:
 )
 def simplify(context: Context, tolerance: float, keep_borders: bool) -> None:
     """Drop the vertices that a tolerance allows. Tiles stay as they are."""
-    steps.simplify_places(context.store(), tolerance, keep_borders)
+    store = context.store()
+    steps.simplify_places(store.places(), store, tolerance, keep_borders)
 
 
 @command("start-tiles")
 def start_tiles(context: Context) -> None:
     """Replace the tiles by one level-0 tile per place."""
-    steps.start_tiles(context.store())
+    store = context.store()
+    steps.start_tiles(store.places(), store)
 
 
 @command("split-tiles", argument("level", "the level to split", type=int), MAX_POINTS)
 def split_tiles(context: Context, level: int, max_points: int) -> None:
     """Quarter the over-complex tiles of one level."""
-    steps.split_tiles(context.store(), level, max_points)
+    store = context.store()
+    steps.split_tiles(store.tiles(), store, level, max_points)
 
 
 @command("tile", MAX_POINTS, LAST_LEVEL)
 def tile(context: Context, max_points: int, last_level: int) -> DataFrame:
     """Quarter the stored tiles until all are simple, and show the count at each level."""
-    tiles = steps.finish_tiles(context.store(), Tiling(max_points, last_level)).load().tiles
-    return level_progress(tiles, max_points, last_level).where("n_tiles > 0").orderBy("level")
+    store = context.store()
+    steps.finish_tiles(store.tiles(), store, Tiling(max_points, last_level))
+    return level_progress(store.tiles(), max_points, last_level).where("n_tiles > 0").orderBy("level")
 
 
 @command("index-boxes", argument("table", "the table to index", choices=("places", "tiles")), OUTPUT)

@@ -13,9 +13,9 @@ VERTICES = "concat(flatten(flatten({geom}.polygons)), flatten({geom}.lines), {ge
 
 VERTEX_COUNT = f"size({VERTICES})"
 
-BOX = f"""named_struct(
-    'xmin', array_min({VERTICES}.x), 'ymin', array_min({VERTICES}.y),
-    'xmax', array_max({VERTICES}.x), 'ymax', array_max({VERTICES}.y))"""
+BOX_SIDES = {f"{axis}{end}": f"array_{end}({VERTICES}.{axis})" for end in ("min", "max") for axis in "xy"}
+
+BOX = f"struct({', '.join(f'{side} AS {name}' for name, side in BOX_SIDES.items())})"
 
 # Heights count from each ring's first vertex, which keeps small rings far from the equator accurate.
 AREA = """aggregate(
@@ -91,7 +91,7 @@ def inner_point(geom: str = "geom") -> Column:
 
 def with_box(df: DataFrame) -> DataFrame:
     """Add or refresh the top-level box columns of `geom`, which Parquet can skip row groups by."""
-    return df.drop(*BOX_COLUMNS).withColumn("_box", box()).select("*", "_box.*").drop("_box")
+    return df.withColumns({name: F.expr(side.format(geom="geom")) for name, side in BOX_SIDES.items()})
 
 
 def z_order(bits: int = 24) -> Column:

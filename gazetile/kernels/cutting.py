@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,22 +39,28 @@ def _halves(border: Edges, centre: complex, across: complex) -> tuple[Edges, Edg
     )
 
 
+def _n_grazed(a: complex, b: complex, vertices: np.ndarray) -> int:
+    """How many of the sorted `vertices` are within rounding error of an edge."""
+    rounding = 8 * math.ulp(abs(a) + abs(b))
+    first, last = np.searchsorted(vertices, [min(a.real, b.real) - rounding, max(a.real, b.real) + rounding])
+    along, margin = (vertices[first:last] - a) / (b - a), rounding / abs(b - a)
+    return np.count_nonzero((np.abs(along.imag) <= margin) & (np.abs(along.real - 0.5) <= 0.5 + margin))
+
+
 def _with_cut_vertices(border: Edges, centre: complex) -> Edges:
     """The border with a vertex wherever it crosses one of the two lines through `centre`.
 
-    Rounding such a vertex bends its edge a little. If any other vertex is that close, the border is rebuilt.
+    Rounding such a vertex bends a sloped edge a little. If any other vertex is that close, the border is rebuilt.
     """
     edge, axis = np.nonzero(np.sign(coordinates(border.a - centre)) * np.sign(coordinates(border.b - centre)) < 0)
     a, b = border.a[edge], border.b[edge]
     on_cut = np.where(axis == 0, centre.real, centre.imag * 1j)
     cuts = crossing_points(a, b, on_cut, on_cut + np.where(axis == 0, 1j, 1))
-    vertices, rounding = np.append(border.a, cuts), 8 * np.spacing(np.abs(a) + np.abs(b)) / np.abs(b - a)
+    vertices, n_own = np.sort(np.append(border.a, cuts)), 2 + np.bincount(edge)[edge]
     border = split_edges(border, edge, cuts)
-    for k, n_own_cuts in enumerate(np.bincount(edge)[edge]):
-        along = (vertices - a[k]) / (b[k] - a[k])
-        if np.count_nonzero(np.abs(along[np.abs(along.imag) <= rounding[k]] - 0.5) <= 0.5 + rounding[k]) > 2 + n_own_cuts:
-            rebuilt = even_odd_borders(_loose(border.a, border.b))
-            return _with_cut_vertices(rebuilt.get(0, border.take(slice(0))), centre)
+    if any(_n_grazed(a[k], b[k], vertices) > n_own[k] for k in np.flatnonzero((a.real != b.real) & (a.imag != b.imag))):
+        rebuilt = even_odd_borders(_loose(border.a, border.b))
+        return _with_cut_vertices(rebuilt.get(0, border.take(slice(0))), centre)
     return border
 
 

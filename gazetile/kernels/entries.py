@@ -30,7 +30,8 @@ def surface_on_left(polygons: pa.Array) -> Edges:
     forward = anticlockwise(edges) == is_shell[edges.path]
     starts, ends = runs(edges.path)
     number = np.arange(len(forward))
-    return directed(edges, forward).take(np.where(forward, number, np.repeat(starts + ends - 1, ends - starts) - number))
+    from_the_back = np.repeat(starts + ends - 1, ends - starts) - number
+    return directed(edges, forward).take(np.where(forward, number, from_the_back))
 
 
 def _line_edges(lines: pa.Array) -> Edges:
@@ -82,7 +83,7 @@ def _stand_ins(border: Edges, cells: Cells, listed: Edges) -> Edges:
 
 
 def _entries(edges: Edges, table: np.ndarray) -> tuple[Cells, np.ndarray, np.ndarray]:
-    """The cells that shapes touch, how many edges each lists, and those edges as rows of `table`."""
+    """The cells that shapes touch, how many edges each lists, and those edges: rows of `table`, then stand-ins."""
     cells, edge, cell = subdivide(edges)
     on_border = table["role"] & BORDER > 0
     extra = _stand_ins(edges.take(on_border), cells, edges.take(edge)._replace(row=cell).take(on_border[edge]))
@@ -129,7 +130,7 @@ def outline_entries(geoms: pa.StructArray) -> Entries:
     return cells.row, {
         **_cell_columns(cells),
         "edges": pa.Array.from_buffers(pa.binary(), len(counts), buffers),
-        "has_outline": listed["a"].real[offsets[:-1]].clip(max=listed["b"].real[offsets[:-1]]) <= cells.high[:, 0],
+        "has_outline": np.minimum(listed["a"].real, listed["b"].real)[offsets[:-1]] <= cells.high[:, 0],
         "has_path_end": np.bitwise_or.reduceat(listed["role"], offsets[:-1]) & (FIRST | LAST) > 0,
         "n_edges": (after_last - first)[cells.row].astype(np.int32),
         "baseline": baseline[cells.row],

@@ -11,8 +11,13 @@ from gazetile.kernels.arrays import Edges, enumerate_counts
 from gazetile.kernels.entries import BORDER, FIRST, LAST, LINE, OUTLINE_EDGE, swept_area
 from gazetile.kernels.exact import crossing_points, ray_hits, side
 
+# What an event can start (+1) or stop (-1) an outline doing, in order of precedence.
 STEPS = ("along", "against", "inside", "on_line")
 
+# The edges of one side's entries, and the batch row of each.
+_Listed = tuple[np.ndarray, np.ndarray]
+_Events = dict[str, np.ndarray]
+
 
 class _Touches(NamedTuple):
     """Edges `e` that touch edges `f`. `e_sides` tells on which side of `f` the two ends of `e` are, and vice versa."""
@@ -25,7 +30,7 @@ class _Touches(NamedTuple):
     position: np.ndarray
 
 
-def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _unpack(packed: pa.Array) -> _Listed:
     packed = pa.concat_arrays([packed.cast(pa.large_binary())])
     offsets = np.frombuffer(packed.buffers()[1], np.int64, len(packed) + 1) // OUTLINE_EDGE.itemsize
     return np.frombuffer(packed.buffers()[2], OUTLINE_EDGE, offsets[-1]), enumerate_counts(np.diff(offsets))[0]
@@ -39,7 +44,7 @@ def _overlap(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return (one[0] <= other[2]) & (other[0] <= one[2]) & (one[1] <= other[3]) & (other[1] <= one[3])
 
 
-def _touches(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], shared: np.ndarray) -> _Touches:
+def _touches(left: _Listed, right: _Listed, shared: np.ndarray) -> _Touches:
     (e, e_pair), (f, f_pair) = left, right
     e_box, f_box = _bounds(e["a"], e["b"]), _bounds(f["a"], f["b"])
     i, j = np.flatnonzero(_overlap(e_box, shared[:, e_pair])), np.flatnonzero(_overlap(f_box, shared[:, f_pair]))
@@ -68,7 +73,7 @@ def _is_line_end(edge: np.ndarray, position: np.ndarray) -> np.ndarray:
     return (edge["role"] & LINE > 0) & (at_first | ((edge["role"] & LAST > 0) & (position == edge["b"])))
 
 
-def _contact_events(touches: _Touches) -> list[dict[str, np.ndarray]]:
+def _contact_events(touches: _Touches) -> list[_Events]:
     """One event where two edges meet at an angle, and one at either end of the stretch that collinear ones share."""
     pair, e, f, e_sides, f_sides, position = touches
     a, b, c, d = e["a"], e["b"], f["a"], f["b"]
@@ -98,9 +103,7 @@ def _contact_events(touches: _Touches) -> list[dict[str, np.ndarray]]:
     return [opening, {name: column[collinear] for name, column in closing.items()}]
 
 
-def _path_end_events(
-    subject: tuple[np.ndarray, np.ndarray], target: tuple[np.ndarray, np.ndarray]
-) -> list[dict[str, np.ndarray]]:
+def _path_end_events(subject: _Listed, target: _Listed) -> _Events:
     """A path that starts inside the other shape enters it there, and one that ends inside leaves it there."""
     (e, e_pair), (f, f_pair) = subject, target
     at_end, edge = np.nonzero([e["role"] & FIRST, e["role"] & LAST])
@@ -109,10 +112,10 @@ def _path_end_events(
     inside = np.bincount(ray_hits(border, e_pair[edge], position, position)[0], minlength=len(edge)) % 2 == 1
     edge, at_end = edge[inside], at_end[inside] == 1
     where = {"position": position[inside], "at_start": ~at_end, "at_end": at_end}
-    return [{"pair": e_pair[edge], "edge": e.take(edge), **where, "inside": np.where(at_end, -1, 1)}]
+    return {"pair": e_pair[edge], "edge": e.take(edge), **where, "inside": np.where(at_end, -1, 1)}
 
 
-def _as_table(events: dict[str, np.ndarray], shared: np.ndarray, baseline: np.ndarray, of_left: bool) -> pa.Table:
+def _as_table(events: _Events, shared: np.ndarray, baseline: np.ndarray, of_left: bool) -> pa.Table:
     """Two edges can meet in several pairs of entries. Only the pair that holds an event's position reports it."""
     pair, edge, position = events["pair"], events["edge"], events["position"]
     heading = edge["b"] - edge["a"]
@@ -133,32 +136,33 @@ def _as_table(events: dict[str, np.ndarray], shared: np.ndarray, baseline: np.nd
     return pa.table(columns).filter(_overlap(_bounds(position, position), shared[:, pair]))
 
 
-def outline_events(left: pa.StructArray, right: pa.StructArray) -> pa.Table:
-    """The events of each pair of overlapping outline entries, added up by position.
+def _summed(events: pa.Table) -> pa.Table:
+    keys = ["pair", "of_left", "border", "number", "at"]
+    sums = [(name, "max" if name in ("x", "swept") else "sum") for name in events.column_names[len(keys) :]]
+    return events.group_by(keys, use_threads=False).aggregate(sums).rename_columns(events.column_names)
+
+
+def outline_events(pairs: pa.RecordBatch) -> pa.Table:
+    """The events of each row, added up by position. A row has two entries' edges and baselines, and their shared box.
 
-    Where they cancel, as at every vertex of a common border, one row per pair remains to say that the shapes meet.
+    Where events cancel, as at every vertex of a common border, one row per pair remains to say that the shapes meet.
     """
-    picks = {"xmin": np.maximum, "ymin": np.maximum, "xmax": np.minimum, "ymax": np.minimum}
-    shared = np.array([pick(left.field(name), right.field(name)) for name, pick in picks.items()])
-    left_edges, right_edges = _unpack(left.field("edges")), _unpack(right.field("edges"))
-    touches = _touches(left_edges, right_edges, shared)
+    shared = np.array([pairs[name].to_numpy() for name in ("xmin", "ymin", "xmax", "ymax")])
+    left, right = _unpack(pairs["left_edges"]), _unpack(pairs["right_edges"])
+    touches = _touches(left, right, shared)
     mirrored = touches._replace(e=touches.f, f=touches.e, e_sides=touches.f_sides, f_sides=touches.e_sides)
-    table = pa.concat_tables(
-        _as_table(events, shared, entries.field("baseline").to_numpy(), entries is left)
-        for entries, groups in (
-            (left, _contact_events(touches) + _path_end_events(left_edges, right_edges)),
-            (right, _contact_events(mirrored) + _path_end_events(right_edges, left_edges)),
+    by_side = {
+        "left": [*_contact_events(touches), _path_end_events(left, right)],
+        "right": [*_contact_events(mirrored), _path_end_events(right, left)],
+    }
+    table = _summed(
+        pa.concat_tables(
+            _as_table(events, shared, pairs[f"{name}_baseline"].to_numpy(), of_left=name == "left")
+            for name, groups in by_side.items()
+            for events in groups
         )
-        for events in groups
     )
-    table = _summed(table)
-    cancelled = ~np.any([table[step].to_numpy() for step in STEPS], axis=0)
-    for name, before_all in (("number", np.int32(-1)), ("at", -np.inf)):
-        table = table.set_column(table.schema.get_field_index(name), name, [np.where(cancelled, before_all, table[name])])
-    return _summed(table)
-
-
-def _summed(events: pa.Table) -> pa.Table:
-    keys = ["pair", "of_left", "border", "number", "at"]
-    sums = [(name, "max" if name in ("x", "swept") else "sum") for name in events.column_names[len(keys) :]]
-    return events.group_by(keys, use_threads=False).aggregate(sums).rename_columns(events.column_names)
+    columns = {name: table[name].to_numpy() for name in table.column_names}
+    cancelled = ~np.any([columns[step] for step in STEPS], axis=0)
+    columns.update(number=np.where(cancelled, -1, columns["number"]), at=np.where(cancelled, -np.inf, columns["at"]))
+    return _summed(pa.table(columns))

@@ -46,7 +46,8 @@ def _asked_and_nearby(places: DataFrame, ids: DataFrame) -> tuple[GridIndex, Gri
     """
     boxed = places if "xmin" in places.columns else with_box(places)
     marked = boxed.join(ids.selectExpr("id", "true AS asked").distinct(), "id", "left")
-    west, south, east, north = marked.where("asked").selectExpr("min(xmin)", "min(ymin)", "max(xmax)", "max(ymax)").first()
+    around_asked = marked.where("asked").selectExpr("min(xmin)", "min(ymin)", "max(xmax)", "max(ymax)")
+    west, south, east, north = around_asked.first()
     nearby = (F.col("xmax") >= west) & (F.col("xmin") <= east) & (F.col("ymax") >= south) & (F.col("ymin") <= north)
     index = outline_index(marked.where(nearby).select("id", "asked", "geom"))
     return index.where("asked"), index

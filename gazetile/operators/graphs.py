@@ -37,14 +37,19 @@ def lineages(links: DataFrame) -> DataFrame:
     """
 
     def extend(joined: DataFrame) -> DataFrame:
-        return joined.selectExpr("*", "concat(lineage, array(next), ahead.lineage) AS walk").selectExpr(
+        walk = "concat(lineage, array(next), ahead.lineage)"
+        reached = f"array_except({walk}, array(id))"
+        loops = f"size({reached}) < size({walk})"
+        return joined.selectExpr(
             "id",
-            "coalesce(array_except(walk, array(id)), lineage) AS longer",
-            "if(size(longer) < size(walk), NULL, ahead.next)",
-            "CASE WHEN ahead IS NULL THEN 'dangling' WHEN size(longer) < size(walk) THEN 'cycle' ELSE ahead.status END",
-        ).toDF("id", "lineage", "next", "status")
+            f"coalesce({reached}, lineage) AS lineage",
+            f"if({loops}, NULL, ahead.next) AS next",
+            f"CASE WHEN ahead IS NULL THEN 'dangling' WHEN {loops} THEN 'cycle' ELSE ahead.status END AS status",
+        )
 
-    chains = links.selectExpr("id", "CAST(array() AS array<bigint>) AS lineage", "parent_id AS next", "'rooted' AS status")
+    chains = links.selectExpr(
+        "id", "CAST(array() AS array<bigint>) AS lineage", "parent_id AS next", "'rooted' AS status"
+    )
     return _jump_until(chains, extend, stop_when_stuck=False).drop("next")
 
 

@@ -109,6 +109,9 @@ class GridIndex:
         take a salted shuffle join. `finest` is SQL for the last level that a row should search.
         """
         groups, joined = self._level_groups(), []
+        if self.is_broadcast and self.level_bytes:
+            # Neighbouring rows probe the same entries, which keeps those in the processor's cache.
+            rows = rows.sortWithinPartitions(F.expr(cell_at(str(groups[0][-1]), x, y)))
         for levels in groups:
             scales = ", ".join(f"({level}, {float(FANOUT) ** level!r}D)" for level in levels)
             probes = rows.selectExpr("*", f"inline(array({scales})) AS (_level, _scale)")

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from gazetile.functions.coordinates import is_located
 from gazetile.functions.layers import layer_rank
 from gazetile.operators.copies import lowest_id_per_shape
-from gazetile.operators.edges import COVERED, IN_INTERIOR, STRICTLY_INSIDE, count_crossings, explode_edges, explode_paths
+from gazetile.operators.edges import (
+    COVERED,
+    IN_INTERIOR,
+    STRICTLY_INSIDE,
+    count_crossings,
+    explode_edges,
+    explode_paths,
+)
 from gazetile.operators.grid import box_holds
 from gazetile.operators.shapes import ShapeIndex
 from gazetile.operators.skew import balanced_join, partitioned_by, spread

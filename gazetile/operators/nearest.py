@@ -13,6 +13,8 @@ from gazetile.operators.skew import partitioned_by, spread
 TIE = 1e-12
 
 _MIN_STRETCH_EDGES = 8
+
+# How far along an edge, from 0 to 1, its nearest position to the point is.
 _ALONG = """coalesce(least(greatest(try_divide(
     (lon - ax) * (bx - ax) + (lat - ay) * (by - ay), (bx - ax) * (bx - ax) + (by - ay) * (by - ay)), 0D), 1D), 0D)"""
 
@@ -45,7 +47,10 @@ def nearest_shapes(points: DataFrame, shapes: DataFrame, reach: float) -> DataFr
     margin = reach + 4 * TIE
     index, near = box_index(_stretches(shapes, margin)), box_holds("lon", "lat")
     to_vertex = _length("lon - vertices[0].x", "lat - vertices[0].y")
-    to_box = _length(*(f"greatest({a}min + {margin!r}D - {p}, {p} - {a}max + {margin!r}D, 0D)" for a, p in zip("xy", ("lon", "lat"))))
+    to_box = _length(
+        f"greatest(greatest(xmin - lon, lon - xmax) + {margin!r}D, 0D)",
+        f"greatest(greatest(ymin - lat, lat - ymax) + {margin!r}D, 0D)",
+    )
     to_edge = _length("lon - ax - along * (bx - ax)", "lat - ay - along * (by - ay)")
 
     bounded = (

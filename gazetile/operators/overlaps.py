@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazetile.functions.geometry import area, surfaces
 from gazetile.operators.copies import lowest_id_per_shape, with_original
 from gazetile.operators.graphs import connected_components
-from gazetile.operators.relations import PIECE_AREA, meeting_pairs, outline_index, outline_pieces, relate
+from gazetile.operators.grid import GridIndex
+from gazetile.operators.relations import meeting_pairs, outline_index, relate
 from gazetile.operators.skew import balanced_join, with_group_totals
-from gazetile.session import materialize
+from gazetile.session import concurrently, materialize
 
 # Less shared ground than this, in square degrees, is a sliver and not an overlap.
 MIN_OVERLAP = 1e-9
@@ -20,29 +19,39 @@ MIN_OVERLAP = 1e-9
 SAME_LAYER = "left_layer = right_layer AND left_id < right_id"
 
 
-def overlaps(places: DataFrame, left: str, right: str, wanted: str = "true") -> DataFrame:
-    """The overlapping pairs of a place that meets the condition `left` and one that meets `right`.
+def area_index(places: DataFrame) -> GridIndex:
+    """An outline index of the places' surfaces that knows their `layer` and `area`."""
+    return outline_index(surfaces(places).select("id", "layer", area().alias("area"), "geom"))
+
 
-    Columns: left_id, right_id, left_layer, left_area, right_area, overlap_area.
-    """
-    shapes = surfaces(places.where(f"({left}) OR ({right})").select("id", "layer", "geom"))
-    index = outline_index(shapes.withColumn("area", area()))
-    pairs = relate(index.where(left), index.where(right), wanted, carried=("layer", "area"))
-    return pairs.where(F.col("overlap_area") > MIN_OVERLAP).selectExpr(
-        "left_id", "right_id", "left_layer", "left_area", "right_area", "least(overlap_area, left_area, right_area) AS overlap_area"
+def overlaps(left: GridIndex, right: GridIndex, wanted: str = "true") -> DataFrame:
+    """The wanted pairs from two area indexes that share ground: both ids, layers and areas, and `overlap_area`."""
+    return (
+        relate(left, right, wanted, carried=("layer", "area"))
+        .where(F.col("overlap_area") > MIN_OVERLAP)
+        .select(
+            *(f"{side}_{name}" for name in ("id", "layer", "area") for side in ("left", "right")),
+            F.least("overlap_area", "left_area", "right_area").alias("overlap_area"),
+        )
     )
 
 
 def neighbours(places: DataFrame) -> DataFrame:
     """Rows (id_a, id_b, layer, shared_length) for the surfaces of one layer that touch but share no ground."""
     shapes = surfaces(places.where("layer IS NOT NULL").select("id", "layer", "geom"))
-    index = outline_index(lowest_id_per_shape(shapes, "layer"))
+    index, copies = concurrently(
+        places.sparkSession,
+        lambda: outline_index(lowest_id_per_shape(shapes, "layer")),
+        lambda: materialize(with_original(shapes, "layer").select("original", "id")),
+    )
     touching = relate(index, index, SAME_LAYER, carried=("layer",)).where("NOT surfaces_overlap")
-    copies = materialize(with_original(shapes, "layer").select("original", "id"))
     for side in ("left", "right"):
         touching = balanced_join(touching, copies.toDF(f"{side}_id", f"{side}_copy"), f"{side}_id")
     return touching.selectExpr(
-        "least(left_copy, right_copy) AS id_a", "greatest(left_copy, right_copy) AS id_b", "left_layer AS layer", "shared_length"
+        "least(left_copy, right_copy) AS id_a",
+        "greatest(left_copy, right_copy) AS id_b",
+        "left_layer AS layer",
+        "shared_length",
     )
 
 
@@ -57,52 +66,3 @@ def landmasses(places: DataFrame) -> DataFrame:
     grouped = linked.select("id", "area", F.coalesce("component", "original").alias("component"))
     totals = {"landmass_id": F.min("id"), "n_places": F.count("*"), "landmass_area": F.sum("area")}
     return with_group_totals(grouped, "component", **totals).select("id", *totals)
-
-
-def covered_areas(places: DataFrame, parent_layer: str, child_layers: Sequence[str]) -> DataFrame:
-    """Rows (parent_id, layer, covered_area): how much of each parent at least one place of a child layer covers.
-
-    No union is ever built. The covered ground is bounded by the parent's border where it runs through a child, and by
-    the children's borders where they run inside the parent and no sibling hides them. Their areas add up to it.
-    """
-    shapes = surfaces(places.select("id", "layer", "geom"))
-    is_parent, is_child = F.col("layer") == parent_layer, F.col("layer").isin(*child_layers)
-    index = outline_index(shapes.where(is_parent).union(lowest_id_per_shape(shapes.where(is_child), "layer")))
-    parents, children = index.where(is_parent), index.where(is_child)
-
-    bounding = materialize(
-        outline_pieces(parents, children, "true", carried=("layer",))
-        .where("lies = 'inside' OR lies = 'along' AND of_left")
-        .selectExpr(
-            "left_id AS parent_id",
-            "right_layer AS layer",
-            "if(of_left, left_id, right_id) AS outline_id",
-            "of_left",
-            "left_baseline",
-            "if(of_left, left_baseline, right_baseline) AS right_baseline",
-            "start",
-            "end",
-        )
-    )
-    outline = [name for name in bounding.columns if name not in ("start", "end")]
-    hidden = (
-        outline_pieces(children, children, SAME_LAYER)
-        .where("lies IN ('inside', 'against') OR lies = 'along' AND NOT of_left")
-        .selectExpr("if(of_left, left_id, right_id) AS outline_id", "start", "end")
-        .join(bounding.select(*outline).distinct(), "outline_id")
-    )
-    steps = "stack(2, start, 1, end, -1) AS (stop, {})"
-    stops = (
-        bounding.selectExpr(*outline, steps.format("bounds"))
-        .unionByName(hidden.selectExpr(*outline, steps.format("hidden")), allowMissingColumns=True)
-        .groupBy(*outline, "stop.number", "stop.at")
-        .agg(F.expr("struct(max(stop.x) AS x, max(stop.swept) AS swept) AS end"), F.expr("sum(bounds) AS bounds"), F.expr("sum(hidden) AS hidden"))
-    )
-    along = Window.partitionBy("parent_id", "layer", "outline_id").orderBy("number", "at")
-    before = along.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        stops.withColumns({"start": F.lag("end").over(along), **{name: F.sum(name).over(before) for name in ("bounds", "hidden")}})
-        .where("bounds > 0 AND coalesce(hidden, 0) = 0")
-        .groupBy("parent_id", "layer")
-        .agg(F.expr(f"greatest(sum({PIECE_AREA}), 0D) AS covered_area"))
-    )

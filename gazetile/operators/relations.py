@@ -49,8 +49,13 @@ _EVENT = struct(
     **dict.fromkeys(STEPS, LONG),
 )
 
-# A piece's share of an enclosed area, measured from the left shape's baseline (Green's theorem).
-PIECE_AREA = "end.swept - start.swept + if(of_left, 0D, right_baseline - left_baseline) * (start.x - end.x)"
+# How far north the baseline of a piece's own shape is of the left shape's.
+BASELINE_SHIFT = "if(of_left, 0D, right_baseline - left_baseline)"
+
+
+def piece_area(shift: str = BASELINE_SHIFT) -> str:
+    """SQL for a piece's share of an enclosed area, measured from the left shape's baseline (Green's theorem)."""
+    return f"end.swept - start.swept + {shift} * (start.x - end.x)"
 
 
 def outline_index(shapes: DataFrame) -> GridIndex:
@@ -78,20 +83,22 @@ def _entry_pairs(left: GridIndex, right: GridIndex, wanted: str) -> DataFrame:
 
 
 def _events(left: GridIndex, right: GridIndex, wanted: str, carried: Sequence[str] = ()) -> DataFrame:
-    sides, needed = ("left", "right"), (*BOX_COLUMNS, "edges", "baseline")
+    pair_columns = [f"{side}_{name}" for side in ("left", "right") for name in ("id", "n_edges", "baseline", *carried)]
     pairs = _entry_pairs(left, right, wanted).selectExpr(
-        *(f"{side}_{name}" for side in sides for name in ("id", "n_edges", "baseline", *carried)),
-        *(f"struct({', '.join(f'{side}_{name} AS {name}' for name in needed)}) AS {side}" for side in sides),
+        *pair_columns,
+        *(f"greatest(left_{name}, right_{name}) AS {name}" for name in ("xmin", "ymin")),
+        *(f"least(left_{name}, right_{name}) AS {name}" for name in ("xmax", "ymax")),
+        "left_edges",
+        "right_edges",
     )
-    pair = pairs.drop(*sides).schema
 
     def find_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            events = outline_events(batch["left"], batch["right"])
-            columns = [batch[name].take(events["pair"]) for name in pair.names] + events.select(_EVENT.names).columns
-            yield from pa.table(columns, pair.names + _EVENT.names).to_batches()
+            events = outline_events(batch)
+            columns = [*batch.select(pair_columns).take(events["pair"].to_numpy()), *events.select(_EVENT.names)]
+            yield from pa.table(columns, pair_columns + _EVENT.names).to_batches()
 
-    return pairs.mapInArrow(find_events, StructType([*pair, *_EVENT]))
+    return pairs.mapInArrow(find_events, StructType([*pairs.schema[: len(pair_columns)], *_EVENT]))
 
 
 def meeting_pairs(left: GridIndex, right: GridIndex, wanted: str) -> DataFrame:
@@ -117,7 +124,8 @@ def outline_pieces(left: GridIndex, right: GridIndex, wanted: str, carried: Sequ
     outline = Window.partitionBy("left_id", "right_id").orderBy("of_left", "number", "at")
     before = outline.rowsBetween(Window.unboundedPreceding, -1)
     lies = F.coalesce(*(F.when(F.sum(step).over(before) > 0, step) for step in STEPS), F.lit("outside"))
-    return stops.withColumns({"start": F.lag("end").over(outline), "lies": lies}).drop("number", "at", "x", "swept", *STEPS)
+    pieces = stops.withColumns({"start": F.lag("end").over(outline), "lies": lies})
+    return pieces.drop("number", "at", "x", "swept", *STEPS)
 
 
 def _contains(outer: str, inner: str, n_inner_edges: str) -> Column:
@@ -134,7 +142,7 @@ def relate(left: GridIndex, right: GridIndex, wanted: str, carried: Sequence[str
     """One row per wanted pair of shapes that have a point in common.
 
     Columns: left_id, right_id, left_contains, right_contains, surfaces_overlap, overlap_area, shared_length, and both
-    shapes' `carried` columns. A shape contains another when nothing of that one lies outside it and their interiors meet.
+    shapes' `carried` columns. A shape contains another if none of that one is outside it and the interiors meet.
     """
     bounds_overlap = "border AND (lies = 'inside' OR lies = 'along' AND of_left)"
     return (
@@ -144,7 +152,7 @@ def relate(left: GridIndex, right: GridIndex, wanted: str, carried: Sequence[str
             _contains("of_left", "NOT of_left", "right_n_edges").alias("left_contains"),
             _contains("NOT of_left", "of_left", "left_n_edges").alias("right_contains"),
             F.expr(f"any({bounds_overlap}) AS surfaces_overlap"),
-            F.expr(f"greatest(sum(if({bounds_overlap}, {PIECE_AREA}, 0D)), 0D) AS overlap_area"),
+            F.expr(f"greatest(sum(if({bounds_overlap}, {piece_area()}, 0D)), 0D) AS overlap_area"),
             F.expr("sum(if(of_left, shared_length, 0D)) AS shared_length"),
         )
     )

@@ -14,7 +14,7 @@ from gazetile.session import materialize, task_count
 MAX_BROADCAST_BYTES = "spark.gazetile.maxBroadcastBytes"
 ROWS_PER_TASK = "spark.gazetile.rowsPerTask"
 
-_DEFAULT_BROADCAST_BYTES = 256 << 20
+_DEFAULT_BROADCAST_BYTES = 64 << 20
 _DEFAULT_ROWS_PER_TASK = 1_000_000
 _SAMPLES_PER_TASK = 200
 _MAX_HOT_KEYS = 10_000
@@ -132,6 +132,6 @@ def balanced_join(
 
 
 def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
-    """Add aggregates over each row's group, as a window would, but without putting a group into one task."""
+    """Add aggregates by a non-null key, as a window would, but without putting a group into one task."""
     rows = materialize(rows)
     return balanced_join(rows, rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items())), key)

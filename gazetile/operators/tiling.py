@@ -18,8 +18,7 @@ from gazetile.kernels.cutting import cut
 from gazetile.operators.skew import partitioned_by, spread
 from gazetile.schemas import POLYGONS, STRING, struct
 
-_cut = F.arrow_udf(cut, ArrayType(struct(quad=STRING, polygons=POLYGONS)))
-
+_PIECES = ArrayType(struct(quad=STRING, polygons=POLYGONS))
 _RECTANGLE_POINTS = 5
 
 # A tile with more vertices is first cut roughly, and its pieces are dealt out to other tasks.
@@ -56,7 +55,7 @@ def _quartered(tiles: DataFrame, max_points: Column, depth: Column) -> DataFrame
     """Quarter each tile over the limit, up to `depth` times. The geometry of the others never leaves the JVM."""
     too_complex = (F.col("complexity") > max_points) & (depth > 0)
     whole = F.expr("array(struct('' AS quad, geom.polygons))")
-    pieces = _cut(F.when(too_complex, F.col("geom.polygons")), max_points, depth)
+    pieces = F.arrow_udf(cut, _PIECES)(F.when(too_complex, F.col("geom.polygons")), max_points, depth)
     return measured(
         tiles.withColumn("_pieces", F.when(too_complex, pieces).otherwise(whole))
         .withColumn("_piece", F.explode_outer("_pieces"))

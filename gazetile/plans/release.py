@@ -31,7 +31,7 @@ from gazetile.operators.tiling import Tiling
 from gazetile.session import concurrently, materialize, materialize_measured, stage
 from gazetile.sources.bundles import archive_name, bundle_name, select_bundles, unpack
 from gazetile.sources.filesystem import working_folder
-from gazetile.sources.gazetteer import PLACE_KEYS, GazetteerStore, as_stored_places
+from gazetile.sources.gazetteer import PLACE_KEYS, GazetteerStore, as_stored_places, replace_gazetteer
 from gazetile.sources.jsonl import write_jsonl
 from gazetile.sources.store import TableStore
 
@@ -106,9 +106,10 @@ class Release:
         pending = selected_bundles(index, archives, self.bundles)
         if self.bundles.has("finished"):
             pending = pending.join(self.bundles.read("finished"), "bundle", "anti")
-        pending, found = materialize_measured(pending, n_pending=F.count("*"))
+        wave, found = materialize_measured(pending, n_pending=F.count("*"))
         is_last = found["n_pending"] <= self.settings.bundles_per_wave
-        wave = pending if is_last else materialize(pending.orderBy("first_line_no").limit(self.settings.bundles_per_wave))
+        if not is_last:
+            wave = materialize(wave.orderBy("first_line_no").limit(self.settings.bundles_per_wave))
         with working_folder(self.spark, "unpacked") as folder:
             self._build(wave, archives.join(wave, F.col("file_name") == archive_name(), "semi"), folder, is_last)
         return not is_last
@@ -172,7 +173,7 @@ class Release:
         )
         problems = finished.where("problem IS NOT NULL").select("bundle", "problem")
         with self.gazetteer.transaction() as changes:
-            self.gazetteer.save_in(changes, *tables, origins=origins, problems=problems)
+            replace_gazetteer(changes, *tables, origins=origins, problems=problems)
             write_jsonl(changes.written("places"), changes.new_folder("export"))
 
     def publish(
@@ -188,18 +189,22 @@ class Release:
             target, merged = GazetteerStore(self.spark, folder), self.gazetteer.load()
             with target.transaction(release=str(self.date)) as changes:
                 if "gazetteer" in passed:
-                    target.save_in(changes, *merged)
+                    replace_gazetteer(changes, *merged)
                 if "export" in passed:
                     write_jsonl(merged.places, changes.new_folder("export"))
         return passed
 
     def report(self) -> DataFrame:
         """Per bundle: any problem, its places, those that made it into the merge, and whether this run reused it."""
-        merged = self.gazetteer.load().places.groupBy("bundle").agg(F.count("*").alias("n_merged"))
+        merged = self.gazetteer.places().groupBy("bundle").agg(F.count("*").alias("n_merged"))
         return (
             self.bundles.read("finished")
             .join(merged, "bundle", "left")
             .selectExpr(
-                "bundle", "problem", "n_places", "coalesce(n_merged, 0) AS n_merged", f"version <= {self._version_at_start} AS reused"
+                "bundle",
+                "problem",
+                "n_places",
+                "coalesce(n_merged, 0) AS n_merged",
+                f"version <= {self._version_at_start} AS reused",
             )
         )

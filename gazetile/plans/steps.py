@@ -1,9 +1,8 @@
-"""The steps of a build as separate commands. Each reads the stored tables and stores its result."""
+"""The steps of a build as separate jobs. Each takes one table, usually the store's own, and replaces one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gazetile.functions.geometry import BOX_COLUMNS
 from gazetile.operators.grid import GridIndex, box_cells
@@ -18,30 +17,32 @@ from gazetile.sources.store import TableStore
 _ROW_KEYS = ("id", "place_id", "quad")
 
 
-def repair_places(store: GazetteerStore) -> GazetteerStore:
-    """Make every geometry valid. The table `repaired` lists the ids that were not. Tiles are left alone."""
-    places = materialize(repair(store.load().places))
-    return store.update(places=places, repaired=places.where(~F.col("was_valid")).select("id"))
+def repair_places(places: DataFrame, store: GazetteerStore) -> GazetteerStore:
+    """Store the places with valid geometry. The table `repaired` lists the ids that lacked it. Tiles are left alone."""
+    repaired = materialize(repair(places))
+    return store.update(places=repaired, repaired=repaired.where("NOT was_valid").select("id"))
 
 
-def simplify_places(store: GazetteerStore, tolerance: float, keep_borders: bool = False) -> GazetteerStore:
-    """Drop vertices within `tolerance`, place by place or so that shared borders stay shared. Tiles are left alone."""
-    return store.update(places=(simplify_together if keep_borders else simplify)(store.load().places, tolerance))
+def simplify_places(
+    places: DataFrame, store: GazetteerStore, tolerance: float, keep_borders: bool = False
+) -> GazetteerStore:
+    """Store the places simplified, one by one or so that shared borders stay shared. Tiles are left alone."""
+    return store.update(places=(simplify_together if keep_borders else simplify)(places, tolerance))
 
 
-def start_tiles(store: GazetteerStore) -> GazetteerStore:
-    """Replace the tiles by one level-0 tile per place."""
-    return store.update(tiles=seed_tiles(store.load().places))
+def start_tiles(places: DataFrame, store: GazetteerStore) -> GazetteerStore:
+    """Store one level-0 tile per place."""
+    return store.update(tiles=seed_tiles(places))
 
 
-def split_tiles(store: GazetteerStore, level: int, max_points: int) -> GazetteerStore:
-    """Quarter the tiles of one level that have more than `max_points` vertices."""
-    return store.update(tiles=split_level(store.load().tiles, level, max_points))
+def split_tiles(tiles: DataFrame, store: GazetteerStore, level: int, max_points: int) -> GazetteerStore:
+    """Store the tiles with those of one level quartered that have more than `max_points` vertices."""
+    return store.update(tiles=split_level(tiles, level, max_points))
 
 
-def finish_tiles(store: GazetteerStore, tiling: Tiling = Tiling()) -> GazetteerStore:
-    """Split the stored tiles as far as `tiling` asks, from wherever earlier commands left them."""
-    return store.update(tiles=tessellate(store.load().tiles, tiling.max_points, tiling.last_level))
+def finish_tiles(tiles: DataFrame, store: GazetteerStore, tiling: Tiling = Tiling()) -> GazetteerStore:
+    """Store the tiles split as far as `tiling` asks, from wherever earlier steps left them."""
+    return store.update(tiles=tessellate(tiles, tiling.max_points, tiling.last_level))
 
 
 def write_box_index(rows: DataFrame, output: TableStore, name: str = "box_index") -> GridIndex:

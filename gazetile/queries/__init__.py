@@ -2,5 +2,5 @@
 
 The folder holds the input tables of `gazetile.schemas.INPUTS` as NAME.parquet. A job that stores something does so
 under a new path in the shared checkpoint folder, and its result is read back from there. To choose the paths and
-settings yourself, call the job in `gazetile.plans`, `gazetile.analytics` or `gazetile.streaming`, or use the command line.
+settings yourself, call the job in `gazetile.plans`, `gazetile.analytics` or `gazetile.streaming`.
 """

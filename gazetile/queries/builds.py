@@ -14,13 +14,12 @@ from gazetile.operators.tiling import Tiling
 from gazetile.plans import extracts, ingest, maintenance, steps
 from gazetile.plans.release import Release, ReleaseSettings, selected_bundles
 from gazetile.queries.scratch import new_gazetteer, new_store, stored_gazetteer
+from gazetile.queries.shapes import COARSE_TOLERANCE
 from gazetile.session import concurrently, scratch_path
 from gazetile.sources.dataset import table, tables
 from gazetile.sources.gazetteer import ExtractStore, Gazetteer
 from gazetile.sources.jsonl import read_jsonl
 
-COARSE_TOLERANCE = 0.1
-
 
 def build_gazetteer(spark: SparkSession, folder: str) -> DataFrame:
     """Import, repair and tile the feature files. Per place: its area, and the number, area and size of its tiles."""
@@ -32,10 +31,10 @@ def build_gazetteer(spark: SparkSession, folder: str) -> DataFrame:
 def build_simplified_stepwise(spark: SparkSession, folder: str) -> DataFrame:
     """Build a coarse gazetteer one stored step at a time. Per place: its area before, and its final shape."""
     store = ingest.import_files(table(spark, folder, "feature_files"), new_gazetteer(spark).create())
-    repaired = steps.repair_places(store).load().places.select("id", area().alias("area_before"))
-    steps.simplify_places(store, COARSE_TOLERANCE)
-    steps.start_tiles(store)
-    steps.finish_tiles(store)
+    repaired = steps.repair_places(store.places(), store).places().select("id", area().alias("area_before"))
+    steps.simplify_places(store.places(), store, COARSE_TOLERANCE)
+    steps.start_tiles(store.places(), store)
+    steps.finish_tiles(store.tiles(), store)
     shape = (to_geojson().alias("geometry"), "n_vertices", area().alias("area"), "tiled_area")
     return place_overview(store.load()).join(repaired, "id").select(*PLACE_COLUMNS, "area_before", *shape)
 
@@ -57,7 +56,8 @@ def append_feature_files(spark: SparkSession, folder: str) -> DataFrame:
 def build_release(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the listed bundles into one gazetteer and its export. Per exported place: its bundle and its areas."""
     release = Release(spark, scratch_path(spark, "release"))
-    store = release.run(*tables(spark, folder, "bundle_index", "bundle_archives"), scratch_path(spark, "public")).gazetteer
+    release.run(*tables(spark, folder, "bundle_index", "bundle_archives"), publish_to=scratch_path(spark, "public"))
+    store = release.gazetteer
     exported = read_jsonl(spark, store.paths("export")[0]).join(store.read("origins"), "id")
     overview = place_overview(store.load()._replace(places=exported))
     return overview.select(*PLACE_COLUMNS, "bundle", "large", area().alias("area"), "tiled_area")
@@ -74,7 +74,7 @@ def resume_release(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_gazetteers(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the staged gazetteer into the main one, which wins any clash. Per place: its source, blob and tiled area."""
+    """Merge the staged gazetteer into the main one, which wins any clash. Per place: source, blob and tiled area."""
     staged, staged_properties = tables(spark, folder, "staged_places", "staged_properties")
     main, external = concurrently(
         spark,
@@ -83,14 +83,15 @@ def merge_gazetteers(spark: SparkSession, folder: str) -> DataFrame:
     )
     maintenance.merge([main.load(), external.load()], main)
     merged = place_overview(main.load()).join(main.read("origins"), "id")
-    return merged.selectExpr(*PLACE_COLUMNS, "if(source_no = 0, 'main', 'external') AS source", "clash", "blob", "tiled_area")
+    source = "if(source_no = 0, 'main', 'external') AS source"
+    return merged.selectExpr(*PLACE_COLUMNS, source, "clash", "blob", "tiled_area")
 
 
 def upsert_places(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the staged places to the stored ones. Per place: whether it was replaced, inserted or kept, and its areas."""
+    """Apply the staged places to the stored ones. Per place: replaced, inserted or kept, and its areas."""
     staged, staged_properties = tables(spark, folder, "staged_places", "staged_properties")
     store = stored_gazetteer(spark, folder)
-    before = store.load().places.selectExpr("id", "true AS was_stored")
+    before = store.places().selectExpr("id", "true AS was_stored")
     maintenance.upsert(store, staged, staged_properties)
     outcome = F.expr("CASE WHEN is_staged IS NULL THEN 'kept' WHEN was_stored THEN 'replaced' ELSE 'inserted' END")
     return (
@@ -128,4 +129,4 @@ def extract_around_points(spark: SparkSession, folder: str) -> DataFrame:
     """The smallest gazetteer, going by boxes, that answers lookups of the points as the whole one does."""
     places, points = tables(spark, folder, "places", "points")
     output = extracts.extract_around_points(Gazetteer.of(places), points, new_gazetteer(spark))
-    return output.load().places.select(*PLACE_COLUMNS, "n_vertices")
+    return output.places().select(*PLACE_COLUMNS, "n_vertices")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazetile.analytics import activity, audits
+from gazetile.analytics import activity, audits, gaps
 from gazetile.functions.coordinates import is_located, wrap_longitude
 from gazetile.functions.geometry import BOX_COLUMNS, with_box
 from gazetile.operators import lookup
@@ -53,11 +53,13 @@ def points_within_places(spark: SparkSession, folder: str) -> DataFrame:
 def points_on_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """Every point with the places that cover it, border included, answered from a stored tiles table."""
     points, places = _points_and_places(spark, folder)
-    tiles = new_gazetteer(spark).update(tiles=Tiling()(places)).read("tiles")
+    tiles = new_gazetteer(spark).update(tiles=Tiling()(places)).tiles()
     return lookup.tile_index(tiles, places).matches(points).select("point_id", *PLACE_COLUMNS)
 
 
-def probe_lookup_methods(spark: SparkSession, folder: str, positions: Sequence[Position] = PROBE_POSITIONS) -> DataFrame:
+def probe_lookup_methods(
+    spark: SparkSession, folder: str, positions: Sequence[Position] = PROBE_POSITIONS
+) -> DataFrame:
     """A few positions asked by full scan, by box and by tiles, as a smoke test. The time of each is logged."""
     places = table(spark, folder, "places")
     answers, _ = geocoding.probe_methods(new_gazetteer(spark).save(places, tiles=Tiling()(places)).load(), positions)
@@ -75,7 +77,8 @@ def map_point_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     points, places = _points_and_places(spark, folder)
     wrapped = points.where(is_located()).withColumn("lon", wrap_longitude(F.col("lon")))
     ordered = lookup.order_hierarchy(lookup.ranked_index(places).matches(wrapped, STRICTLY_INSIDE))
-    return ordered.selectExpr("point_id", "lon", "id", "name", "coalesce(layer, '') AS placetype", "layer_rank", "position")
+    placetype = "coalesce(layer, '') AS placetype"
+    return ordered.selectExpr("point_id", "lon", "id", "name", placetype, "layer_rank", "position")
 
 
 def tile_seam_misses(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +114,7 @@ def admin_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_locality(spark: SparkSession, folder: str) -> DataFrame:
     """A fallback for points in no locality: the nearest one within 0.05 degrees."""
-    return activity.nearest_locality(*_points_and_places(spark, folder), NEAREST_REACH)
+    return gaps.nearest_locality(*_points_and_places(spark, folder), NEAREST_REACH)
 
 
 def localized_lookups(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,13 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gazetile.analytics import audits, hierarchy
+from gazetile.analytics import audits, changes, hierarchy
 from gazetile.sources.dataset import table, tables
 
+MIN_SIMILARITY = 0.5
+
 
 def diff_gazetteers(spark: SparkSession, folder: str) -> DataFrame:
     """What the staged places would add or change, id by id."""
-    return audits.diff(*tables(spark, folder, "places", "staged_places"))
+    return changes.diff(*tables(spark, folder, "places", "staged_places"))
+
+
+def measure_boundary_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """For each place that the staged gazetteer redraws: whether it really moves, and the area it gains and loses."""
+    return changes.boundary_changes(*tables(spark, folder, "places", "staged_places"))
+
+
+def find_staged_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged places under a new id that share most of their ground with a stored place of the same layer."""
+    return changes.likely_duplicates(*tables(spark, folder, "places", "staged_places"), MIN_SIMILARITY)
 
 
 def check_integrity(spark: SparkSession, folder: str) -> DataFrame:

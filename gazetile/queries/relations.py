@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gazetile.analytics import audits, hierarchy
+from gazetile.analytics import audits, hierarchy, twins
 from gazetile.operators import overlaps
 from gazetile.operators.containment import all_containment, ancestors, descendants, with_names
 from gazetile.queries.scratch import new_store
@@ -46,13 +46,13 @@ def place_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def equal_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of places that occupy exactly the same ground."""
-    return hierarchy.equal_shapes(table(spark, folder, "places"))
+    return twins.equal_shapes(table(spark, folder, "places"))
 
 
 def same_layer_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Places of one layer that share ground and so make lookups ambiguous, with the share of the smaller one."""
-    has_layer = "layer IS NOT NULL"
-    return overlaps.overlaps(table(spark, folder, "places"), has_layer, has_layer, overlaps.SAME_LAYER).selectExpr(
+    index = overlaps.area_index(table(spark, folder, "places"))
+    return overlaps.overlaps(index, index, overlaps.SAME_LAYER).selectExpr(
         "left_id AS id_a",
         "right_id AS id_b",
         "left_layer AS layer",
@@ -63,7 +63,8 @@ def same_layer_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def postalcode_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     """Each postal code with the localities it overlaps, and what share of either the overlap is."""
-    return overlaps.overlaps(table(spark, folder, "places"), "layer = 'postalcode'", "layer = 'locality'").selectExpr(
+    index = overlaps.area_index(table(spark, folder, "places").where("layer IN ('postalcode', 'locality')"))
+    return overlaps.overlaps(index.where("layer = 'postalcode'"), index.where("layer = 'locality'")).selectExpr(
         "left_id AS postalcode_id",
         "right_id AS locality_id",
         "overlap_area",

@@ -32,13 +32,13 @@ def find_invalid_geometry(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_places(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged place after repair: whether it was valid, its measures and its geometry."""
-    store = steps.repair_places(new_gazetteer(spark).save(table(spark, folder, "staged_places")))
+    store = steps.repair_places(table(spark, folder, "staged_places"), new_gazetteer(spark))
     return (
-        store.load()
-        .places.join(store.read("repaired").withColumn("was_valid", F.lit(False)), "id", "left")
+        store.places()
+        .join(store.read("repaired").withColumn("repaired", F.lit(True)), "id", "left")
         .select(
             "id",
-            F.isnull("was_valid").alias("was_valid"),
+            F.isnull("repaired").alias("was_valid"),
             area().alias("area"),
             perimeter().alias("perimeter"),
             F.size("geom.polygons").alias("n_polygons"),
@@ -48,9 +48,9 @@ def repair_places(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _simplified(spark: SparkSession, folder: str, tolerance: float, keep_borders: bool) -> DataFrame:
-    store = new_gazetteer(spark).save(table(spark, folder, "places"))
-    before = store.load().places.select("id", F.col("n_vertices").alias("n_before"))
-    after = steps.simplify_places(store, tolerance, keep_borders).load().places
+    places = table(spark, folder, "places")
+    before = places.select("id", vertex_count().alias("n_before"))
+    after = steps.simplify_places(places, new_gazetteer(spark), tolerance, keep_borders).places()
     return after.join(before, "id").withColumns({"n_after": F.col("n_vertices"), "geometry": to_geojson()})
 
 
@@ -83,26 +83,23 @@ def build_box_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tile_listing(store: GazetteerStore) -> DataFrame:
-    return store.load().tiles.select("place_id", "quad", "level", "complexity", area().alias("area"), *BOX_COLUMNS)
-
-
-def _seeded(spark: SparkSession, folder: str) -> GazetteerStore:
-    return new_gazetteer(spark).update(tiles=seed_tiles(table(spark, folder, "places")))
+    return store.tiles().select("place_id", "quad", "level", "complexity", area().alias("area"), *BOX_COLUMNS)
 
 
 def start_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """The level-0 tile of each place that has polygons."""
-    return _tile_listing(_seeded(spark, folder))
+    return _tile_listing(steps.start_tiles(table(spark, folder, "places"), new_gazetteer(spark)))
 
 
 def split_tiles_once(spark: SparkSession, folder: str) -> DataFrame:
     """The tiles after level 0 alone has been split at 200 vertices."""
-    return _tile_listing(steps.split_tiles(_seeded(spark, folder), 0, FIRST_SPLIT_MAX_POINTS))
+    store = steps.start_tiles(table(spark, folder, "places"), new_gazetteer(spark))
+    return _tile_listing(steps.split_tiles(store.tiles(), store, 0, FIRST_SPLIT_MAX_POINTS))
 
 
 def tessellate_places(spark: SparkSession, folder: str) -> DataFrame:
     """The final tiles of all places, none with more than 100 vertices."""
-    return _tile_listing(steps.finish_tiles(_seeded(spark, folder)))
+    return _tile_listing(steps.finish_tiles(seed_tiles(table(spark, folder, "places")), new_gazetteer(spark)))
 
 
 def tile_level_progress(spark: SparkSession, folder: str) -> DataFrame:

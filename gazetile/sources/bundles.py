@@ -13,8 +13,10 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gazetile.operators.skew import balanced_join, partitioned_by, spread
+from gazetile.schemas import BINARY, LONG, STRING, struct
 from gazetile.session import stage
 from gazetile.sources.dataset import read_table
 from gazetile.sources.feature_files import BINARY_FILE
@@ -29,8 +31,7 @@ EXCLUDED_KINDS = ("address", "building", "venue", "constituency", "intersection"
 
 _SKIPPED_FILE = "README.txt"
 _BATCH_BYTES = 16 << 20
-_MEMBERS = "file_name string, path string, member_no bigint, content binary, damage string"
-_MEMBER_TYPES = (pa.string(), pa.string(), pa.int64(), pa.binary(), pa.string())
+_MEMBER = struct(file_name=STRING, path=STRING, member_no=LONG, content=BINARY, damage=STRING)
 
 
 def read_bundle_index(spark: SparkSession, source: str) -> DataFrame:
@@ -49,7 +50,8 @@ def read_archives(spark: SparkSession, source: str) -> DataFrame:
     if source.rstrip("/").endswith(".parquet"):
         return read_table(spark, source, "bundle_archives")
     files = spark.read.format("binaryFile").schema(BINARY_FILE).option("pathGlobFilter", "*.tar.bz2")
-    return files.load(literal_glob(source)).selectExpr("substring_index(path, '/', -1) AS file_name", "path AS location")
+    listed = files.load(literal_glob(source))
+    return listed.selectExpr("substring_index(path, '/', -1) AS file_name", "path AS location")
 
 
 def archive_name() -> Column:
@@ -93,38 +95,45 @@ def _open(archive: dict) -> BinaryIO:
     return storage.open_input_stream(path, compression=None)
 
 
-def _members(archive: dict) -> Iterator[tuple]:
+def _members(compressed: BinaryIO) -> Iterator[dict]:
+    """The members of an archive, one at a time. Those that are not regular files have no content."""
+    options = {"mode": "r|", "tarinfo": _StrictHeader, "encoding": "utf-8", "errors": "replace"}
+    with bz2.open(compressed) as stream, tarfile.open(fileobj=stream, **options) as tar:
+        for number, member in enumerate(iter(tar.next, None)):
+            path = member.name.lstrip("/").partition("/")[2].lstrip("/")
+            if path and path.rpartition("/")[2] != _SKIPPED_FILE:
+                content = tar.extractfile(member).read() if member.isfile() else None
+                yield {"path": path, "member_no": number, "content": content}
+            # Otherwise every header stays in memory.
+            tar.members.clear()
+        # A download that is cut off after the last member shows only at the end of the compressed stream.
+        while stream.read(_BATCH_BYTES):
+            pass
+
+
+def _member_rows(archive: dict) -> Iterator[dict]:
     """A row per member, and a last row that names the damage if the archive cannot be read to its end."""
     with _open(archive) as compressed:
         try:
-            with bz2.open(compressed) as stream, tarfile.open(fileobj=stream, mode="r|", tarinfo=_StrictHeader, encoding="utf-8", errors="replace") as tar:
-                for number, member in enumerate(tar):
-                    path = member.name.lstrip("/").partition("/")[2].lstrip("/")
-                    if path and path.rpartition("/")[2] != _SKIPPED_FILE:
-                        content = tar.extractfile(member).read() if member.isfile() else None
-                        yield archive["file_name"], path, number, content, None
-                    tar.members.clear()
-                while stream.read(_BATCH_BYTES):
-                    pass
+            for member in _members(compressed):
+                yield {"file_name": archive["file_name"], **member}
         except (tarfile.TarError, EOFError, OSError) as error:
+            # Any other OSError is the storage failing, and must fail the task so that Spark tries it again.
             if isinstance(error, OSError) and "Invalid data stream" not in str(error):
                 raise
-            yield archive["file_name"], None, None, None, str(error)
+            yield {"file_name": archive["file_name"], "damage": str(error)}
 
 
 def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for archive in batch.to_pylist() for row in _members(archive))
-    while True:
-        chunk, size = [], 0
-        for row in rows:
-            chunk.append(row)
-            size += len(row[3] or b"") + 256
-            if size > _BATCH_BYTES:
-                break
-        if not chunk:
-            return
-        names = [column.split()[0] for column in _MEMBERS.split(",")]
-        yield pa.record_batch([pa.array(*column) for column in zip(zip(*chunk), _MEMBER_TYPES)], names)
+    schema, rows, n_bytes = to_arrow_schema(_MEMBER), [], 0
+    for archive in (archive for batch in batches for archive in batch.to_pylist()):
+        for row in _member_rows(archive):
+            rows.append(row)
+            n_bytes += tarfile.BLOCKSIZE + len(row.get("content") or b"")
+            if n_bytes > _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def unpack(archives: DataFrame, working_path: str) -> tuple[DataFrame, DataFrame]:
@@ -133,7 +142,7 @@ def unpack(archives: DataFrame, working_path: str) -> tuple[DataFrame, DataFrame
     Paths lose their top folder, and of two members with one path the later wins. An archive has to be read from start
     to end by one task, but that task only streams its members to `working_path`. All later work is spread by file.
     """
-    members = stage(spread(archives).mapInArrow(_unpack_batches, _MEMBERS), working_path)
+    members = stage(spread(archives).mapInArrow(_unpack_batches, _MEMBER), working_path)
     damaged = members.where("damage IS NOT NULL").select("file_name", "damage")
     latest_first = Window.partitionBy("file_name", "path").orderBy(F.desc("member_no"))
     files = (

@@ -1,10 +1,10 @@
-"""A gazetteer's three tables, in memory and in storage."""
+"""A gazetteer's three tables, as DataFrames and in storage."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -68,6 +68,40 @@ def _laid_out(name: str, rows: DataFrame) -> DataFrame:
     return in_files.sortWithinPartitions(z_order()).drop("_square")
 
 
+def _write(changes: Transaction, write: Callable[[str, DataFrame], None], tables: dict[str, Tiles | None]) -> None:
+    """Write the gazetteer's own tables with `write` and replace any others, all side by side."""
+
+    def write_table(name: str, rows: DataFrame) -> None:
+        if name in SCHEMAS:
+            write(name, _laid_out(name, rows))
+        else:
+            changes.replace(name, rows)
+        if name == "places" and callable(make_tiles := tables.get("tiles")):
+            write_table("tiles", make_tiles(changes.written("places")))
+
+    for name in SCHEMAS.keys() - changes.tables.keys():
+        changes.clear(name, SCHEMAS[name])
+    given = {name: rows for name, rows in tables.items() if isinstance(rows, DataFrame)}
+    concurrently(changes.spark, *(partial(write_table, name, rows) for name, rows in given.items()))
+
+
+def add_to_gazetteer(
+    changes: Transaction, places: DataFrame, properties: DataFrame | None, tiles: Tiles | None, **reports: DataFrame
+) -> None:
+    """Append places as part of a transaction. Their ids must be new, or be withdrawn in the same transaction."""
+    _write(changes, changes.append, {"places": places, "properties": properties, "tiles": tiles, **reports})
+
+
+def replace_gazetteer(
+    changes: Transaction, places: DataFrame, properties: DataFrame | None, tiles: Tiles | None, **reports: DataFrame
+) -> None:
+    """Replace all three tables as part of a transaction."""
+    for name, schema in SCHEMAS.items():
+        changes.clear(name, schema)
+    changes.forget_withdrawn()
+    add_to_gazetteer(changes, places, properties, tiles, **reports)
+
+
 class GazetteerStore(TableStore):
     """A gazetteer in storage. Reports about its last change, such as refused files, are further tables beside it."""
 
@@ -77,28 +111,19 @@ class GazetteerStore(TableStore):
             self.update()
         return self
 
-    def load(self) -> Gazetteer:
-        return Gazetteer(*(self.read(name, key) for name, key in PLACE_KEYS.items()))
+    def places(self) -> DataFrame:
+        return self.read("places", key="id")
 
-    def _write(self, changes: Transaction, write: Callable, tables: dict[str, Any]) -> None:
-        """Write gazetteer tables with `write` and replace any others, all side by side."""
+    def tiles(self) -> DataFrame:
+        return self.read("tiles", key="place_id")
 
-        def write_table(name: str, rows: DataFrame) -> None:
-            if name not in SCHEMAS:
-                return changes.replace(name, rows)
-            write(name, _laid_out(name, rows))
-            if name == "places" and callable(tables.get("tiles")):
-                write_table("tiles", tables["tiles"](changes.written("places")))
-
-        for name in SCHEMAS.keys() - changes.tables.keys():
-            changes.clear(name, SCHEMAS[name])
-        given = {name: rows for name, rows in tables.items() if isinstance(rows, DataFrame)}
-        concurrently(self.spark, *(partial(write_table, name, rows) for name, rows in given.items()))
+    def load(self) -> Gazetteer:
+        return Gazetteer(self.places(), self.read("properties", key="place_id"), self.tiles())
 
     def update(self, **tables: Tiles) -> GazetteerStore:
         """Replace the named tables and leave the others as they are."""
         with self.transaction() as changes:
-            self._write(changes, changes.replace, tables)
+            _write(changes, changes.replace, tables)
         return self
 
     def save(
@@ -106,24 +131,9 @@ class GazetteerStore(TableStore):
     ) -> GazetteerStore:
         """Replace the whole gazetteer. Tables that are not given end up empty."""
         with self.transaction() as changes:
-            self.save_in(changes, places, properties, tiles, **reports)
+            replace_gazetteer(changes, places, properties, tiles, **reports)
         return self
 
-    def save_in(
-        self, changes: Transaction, places: DataFrame, properties: DataFrame | None, tiles: Tiles | None, **reports: DataFrame
-    ) -> None:
-        """`save` as part of a larger transaction."""
-        for name, schema in SCHEMAS.items():
-            changes.clear(name, schema)
-        changes.forget_withdrawn()
-        self.add_in(changes, places, properties, tiles, **reports)
-
-    def add_in(
-        self, changes: Transaction, places: DataFrame, properties: DataFrame | None, tiles: Tiles | None, **reports: DataFrame
-    ) -> None:
-        """Append rows as part of a transaction. Their ids must be new, or be withdrawn in the same transaction."""
-        self._write(changes, changes.append, {"places": places, "properties": properties, "tiles": tiles, **reports})
-
 
 class ExtractStore(TableStore):
     """Many small gazetteers, written in one go. Each has a folder `root_id=ID` in every table."""

@@ -18,7 +18,8 @@ _UNICODE_LINE_BREAKS = "\u0085\u2028\u2029"
 def feature_lines(places: DataFrame) -> DataFrame:
     """One `line` per place, with its id, name, layer and geometry. The stored properties are not exported."""
     members = {properties.ID: "id", properties.PLACETYPE: "layer", properties.NAME: "name"}
-    text = F.to_json(F.struct(*(F.col(column).alias(name) for name, column in members.items())), {"ignoreNullFields": "false"})
+    values = F.struct(*(F.col(column).alias(name) for name, column in members.items()))
+    text = F.to_json(values, {"ignoreNullFields": "false"})
     for character in _UNICODE_LINE_BREAKS:
         text = F.replace(text, F.lit(character), F.lit(f"\\u{ord(character):04x}"))
     line = F.format_string('{"id":%d,"type":"Feature","properties":%s,"geometry":%s}', "id", text, to_geojson())

@@ -122,7 +122,7 @@ class Transaction:
     """Changes in the making. Each method writes its files at once, and may be called once per table."""
 
     def __init__(self, store: TableStore, tables: dict[str, dict], notes: dict[str, Any]) -> None:
-        self._store, self.tables, self.notes = store, tables, notes
+        self._store, self.spark, self.tables, self.notes = store, store.spark, tables, notes
         self._segment = f"{_SEGMENT}={store.version + 1:08d}-{uuid.uuid4().hex[:8]}"
 
     def _folders(self, name: str) -> list[str]:
@@ -146,7 +146,7 @@ class Transaction:
 
     def replace_all(self, **tables: DataFrame) -> None:
         """Replace several tables, writing them side by side."""
-        concurrently(self._store.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
+        concurrently(self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
 
     def written(self, name: str) -> DataFrame:
         """The rows that this transaction has written to a table, read back from the new files."""

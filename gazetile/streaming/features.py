@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gazetile.operators.features import RETIRED, accepted_places, accepted_properties, is_accepted, parse_features, refused_files
+from gazetile.operators.features import (
+    RETIRED,
+    accepted_places,
+    accepted_properties,
+    is_accepted,
+    parse_features,
+    refused_files,
+)
 from gazetile.operators.repair import repair
 from gazetile.operators.tiling import Tiling
 from gazetile.session import concurrently, stage
 from gazetile.sources.filesystem import working_folder
-from gazetile.sources.gazetteer import GazetteerStore
+from gazetile.sources.gazetteer import GazetteerStore, add_to_gazetteer
 from gazetile.sources.store import Transaction
 from gazetile.streaming.sink import start_sink
 
@@ -42,11 +49,12 @@ def apply_feature_stream(
             )
             decisions = changes.written("decisions")
             winners = features.where(decides).join(decisions, decisions.columns, "semi").dropDuplicates(["id"])
+            places = repair(accepted_places(winners))
             concurrently(
                 store.spark,
                 lambda: changes.withdraw(decisions.select("id")),
                 lambda: changes.append("stream_quarantine", refused_files(features.where(~decides))),
-                lambda: store.add_in(changes, repair(accepted_places(winners)), accepted_properties(winners), tiling),
+                lambda: add_to_gazetteer(changes, places, accepted_properties(winners), tiling),
             )
 
     return start_sink(files, store, apply, interval)

@@ -37,7 +37,7 @@ def serve_lookups(
 def watch_health(
     requests: DataFrame, places: DataFrame, output: TableStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `health`: per hour, the requests, and those with unreadable coordinates, off the map or without an answer."""
+    """Keep `health`: per hour, the requests, and those that were unreadable, off the map or without an answer."""
     index = surface_index(lowest_id_per_shape(places.select("id", "geom")), ["id"])
 
     def count(batch: DataFrame, changes: Transaction) -> None:

@@ -10,15 +10,17 @@ from gazetile.operators.skew import MAX_BROADCAST_BYTES, ROWS_PER_TASK
 from tests.support.jts import Jts
 from tests.support.world import World
 
-pytest.register_assert_rewrite("tests.support.compare")
+# These make small inputs take the paths meant for huge ones: shuffle joins, with hot keys salted.
+AS_IF_HUGE = {MAX_BROADCAST_BYTES: "2000", ROWS_PER_TASK: "50", "spark.sql.autoBroadcastJoinThreshold": "1"}
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--dataset", default="sf0.01", help="the folder under TEST_DATA_DIR that the queries are run on")
+    parser.addoption("--as-if-huge", action="store_true", help="run every test without broadcasts and with salting")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+def spark(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
@@ -30,6 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
+        .config(map=AS_IF_HUGE if request.config.getoption("--as-if-huge") else {})
         .getOrCreate()
     )
 
@@ -49,23 +52,27 @@ def world(folder: str, jts: Jts) -> World:
     return World(folder, jts)
 
 
-@pytest.fixture
-def without_broadcasts(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths meant for huge ones: shuffle joins, with hot keys salted."""
-    settings = {MAX_BROADCAST_BYTES: "2000", ROWS_PER_TASK: "50", "spark.sql.autoBroadcastJoinThreshold": "1"}
+def _with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def without_broadcasts(spark: SparkSession) -> Iterator[None]:
+    yield from _with_settings(spark, AS_IF_HUGE)
 
 
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep Spark from merging the tiny partitions of a test into one."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    yield from _with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 @pytest.fixture(params=["broadcast", "shuffle"])

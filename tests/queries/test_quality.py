@@ -2,11 +2,14 @@ from __future__ import annotations
 
 from collections import Counter
 
+from gazetile.operators.repair import repair
 from gazetile.queries import quality
+from gazetile.sources.dataset import table
 from tests.support import brute_force, documents
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows
 from tests.support.documents import typed
-from tests.support.jts import intersects
+from tests.support.drawing import multipolygon
+from tests.support.jts import contains, intersects, within
 
 JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
 
@@ -23,6 +26,38 @@ def test_diff_gazetteers(spark, folder, world):
     assert_rows(quality.diff_gazetteers(spark, folder), expected)
 
 
+def repaired_staged(spark, folder) -> dict[int, dict]:
+    """Repair is tested on its own, so it can be trusted here."""
+    return dict(rows(repair(table(spark, folder, "staged_places")).select("id", "geom")))
+
+
+def test_measure_boundary_changes(spark, folder, world, jts):
+    expected = []
+    for number, geom in repaired_staged(spark, folder).items():
+        if number in world.places and world.staged[number].geom != world.geoms[number]:
+            matrix = jts.matrix(jts.read(world.geoms[number]), jts.read(geom))
+            old, new = (jts.read(multipolygon(*shape["polygons"])) for shape in (world.geoms[number], geom))
+            kept, same_ground = jts.intersection(old, new).getArea(), contains(matrix) and within(matrix)
+            expected.append((number, same_ground, old.getArea(), new.getArea() - kept, old.getArea() - kept))
+    assert_rows(quality.measure_boundary_changes(spark, folder), expected)
+
+
+def test_find_staged_duplicates(spark, folder, world, jts):
+    expected = []
+    for number, geom in repaired_staged(spark, folder).items():
+        layer, new = world.staged[number].layer, jts.read(multipolygon(*geom["polygons"]))
+        if number in world.places or layer is None:
+            continue
+        similar = []
+        for other in world.of_layer(world.surfaces, layer):
+            if brute_force.boxes_meet(brute_force.bounds(geom), world.boxes[other]):
+                shared = jts.intersection(new, world.surfaces[other]).getArea()
+                similar.append((shared / (new.getArea() + world.areas[other] - shared), -other))
+        similarity, best = max(similar, default=(0, 0))
+        expected += [(number, layer, -best, similarity)] * (similarity >= 0.5)
+    assert_rows(quality.find_staged_duplicates(spark, folder), expected)
+
+
 def test_check_integrity(spark, folder, world):
     described = world.table("place_properties").keys()
     expected = [(n, "no_place" if n in described else "no_properties") for n in described ^ world.places.keys()]

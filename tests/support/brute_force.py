@@ -25,6 +25,10 @@ def bounds(geom: dict) -> tuple[float, float, float, float]:
     return min(xs), min(ys), max(xs), max(ys)
 
 
+def boxes_meet(one: tuple, other: tuple) -> bool:
+    return all(one[axis] <= other[axis + 2] and other[axis] <= one[axis + 2] for axis in (0, 1))
+
+
 def edges(some_paths: list[list[dict]]) -> np.ndarray:
     return np.array([(a["x"], a["y"], b["x"], b["y"]) for path in some_paths for a, b in pairwise(path)]).reshape(-1, 4)
 
@@ -32,8 +36,7 @@ def edges(some_paths: list[list[dict]]) -> np.ndarray:
 def _ray(some_edges: np.ndarray, x: float, y: float) -> tuple[bool, bool]:
     """Whether a position is on an edge, and whether a ray to the east crosses an odd number of them."""
     on_edge, odd = False, False
-    ys = some_edges[:, 1::2]
-    for ax, ay, bx, by in some_edges[(ys.min(axis=1) <= y) & (y <= ys.max(axis=1))].tolist():
+    for ax, ay, bx, by in some_edges[(some_edges[:, 1] - y) * (some_edges[:, 3] - y) <= 0].tolist():
         east_of_position = x < min(ax, bx)
         if min(ax, bx) <= x <= max(ax, bx):
             fax, fay, fbx, fby, fx, fy = map(Fraction, (ax, ay, bx, by, x, y))

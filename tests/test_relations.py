@@ -7,7 +7,8 @@ from itertools import combinations
 import pytest
 
 from gazetile.operators.containment import all_containment, ancestors, descendants, members
-from gazetile.operators.overlaps import covered_areas, landmasses, neighbours
+from gazetile.operators.coverage import covered_areas
+from gazetile.operators.overlaps import landmasses, neighbours
 from gazetile.operators.relations import outline_index, relate
 from tests.support.compare import assert_rows, rows
 from tests.support.drawing import (

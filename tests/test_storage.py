@@ -100,7 +100,8 @@ def test_an_upsert_replaces_all_rows_of_an_id_and_compaction_changes_none(spark,
 def test_rewriting_one_table_after_an_upsert_keeps_the_update(spark, store):
     maintenance.upsert(store, places_table(spark, [box(0, 0, 2, 2)]), properties_table(spark, {0: "new 0"}))
     expected = summary(store)
-    assert summary(steps.finish_tiles(steps.start_tiles(steps.start_tiles(steps.repair_places(store))))) == expected
+    for step in (steps.repair_places, steps.start_tiles, steps.start_tiles):
+        assert summary(step(store.places(), store)) == expected
 
 
 def test_a_merge_takes_each_id_whole_from_its_first_source(spark, store, tmp_path):
