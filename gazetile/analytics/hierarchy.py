@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazetile.functions import properties
-from gazetile.functions.layers import layer_rank
+from gazetile.functions.layers import LAYERS, layer_rank
 from gazetile.operators.containment import containment
-from gazetile.operators.copies import lowest_id_per_shape, with_original
+from gazetile.operators.copies import Copies
 from gazetile.operators.features import is_feature_file, read_members, with_document
 from gazetile.operators.graphs import chain_ends, lineages
 from gazetile.operators.relations import outline_index
@@ -18,16 +20,16 @@ from gazetile.session import materialize
 LABEL_LAYERS = ("locality", "region", "country")
 
 
-def _per_place(places: DataFrame, parent_filter: str, **summaries: str) -> DataFrame:
-    """Add aggregates over the containing places of wider, listed layers. Identical shapes are worked out once."""
-    ranked = places.select("id", "layer", layer_rank().alias("rank"), "geom").where("rank >= 0")
-    index = outline_index(lowest_id_per_shape(ranked, "layer"))
+def _around_each(places: DataFrame, parent_layers: Sequence[str], **summaries: str) -> DataFrame:
+    """Each id with aggregates over the places that contain it and are of a wider one of `parent_layers`."""
+    copies = Copies(places.select("id", "layer", layer_rank().alias("rank"), "geom").where("rank >= 0"), "layer")
+    index = outline_index(copies.originals)
     summarized = (
-        containment(index.where(parent_filter), index, "left_rank < right_rank", carried=("layer", "rank"))
-        .groupBy(F.col("child_id").alias("original"))
+        containment(index.where(F.col("layer").isin(*parent_layers)), index, "left_rank < right_rank", ["rank"])
+        .groupBy(F.col("child_id").alias("id"))
         .agg(*(F.expr(summary).alias(name) for name, summary in summaries.items()))
     )
-    return balanced_join(with_original(places, "layer"), materialize(summarized), "original", "left").drop("original")
+    return places.select("id").join(copies.restore(summarized, "id"), "id", "left")
 
 
 def hierarchy_tree(places: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def hierarchy_tree(places: DataFrame) -> DataFrame:
     Gives id, parent_id, depth, root_id and n_descendants. Places of unlisted layers stand alone.
     """
     narrowest = "min((-parent_rank, parent_id)).parent_id"
-    chains = lineages(_per_place(places.select("id", "layer", "geom"), "true", parent_id=narrowest))
+    chains = lineages(_around_each(places, LAYERS, parent_id=narrowest))
     below = chains.select(F.explode("lineage").alias("id")).groupBy("id").agg(F.count("*").alias("n_descendants"))
     return chains.join(below, "id", "left").selectExpr(
         "id",
@@ -52,8 +54,8 @@ def place_labels(places: DataFrame) -> DataFrame:
 
     `n_same_label` counts the places with that very label, so anything above 1 is still ambiguous.
     """
-    lowest = {f"{layer}_id": f"min(if(parent_layer = '{layer}', parent_id, NULL))" for layer in LABEL_LAYERS}
-    labelled = _per_place(places.select("id", "name", "layer", "geom"), f"layer IN {LABEL_LAYERS}", **lowest)
+    lowest = {f"{name}_id": f"min(if(parent_rank = {LAYERS.index(name)}, parent_id, NULL))" for name in LABEL_LAYERS}
+    labelled = _around_each(places, LABEL_LAYERS, **lowest).join(places.select("id", "name"), "id")
     for layer in LABEL_LAYERS:
         names = places.where(F.col("layer") == layer).selectExpr(f"id AS {layer}_id", f"name AS {layer}_name")
         labelled = balanced_join(labelled, names, f"{layer}_id", "left")

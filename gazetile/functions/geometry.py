@@ -91,7 +91,9 @@ def inner_point(geom: str = "geom") -> Column:
 
 def with_box(df: DataFrame) -> DataFrame:
     """Add or refresh the top-level box columns of `geom`, which Parquet can skip row groups by."""
-    return df.withColumns({name: F.expr(side.format(geom="geom")) for name, side in BOX_SIDES.items()})
+    # If the sides could be null, Spark would compute them all once more just to filter out nulls before a join.
+    sides = {name: f"coalesce({side.format(geom='geom')}, double('nan'))" for name, side in BOX_SIDES.items()}
+    return df.withColumns({name: F.expr(side) for name, side in sides.items()})
 
 
 def z_order(bits: int = 24) -> Column:

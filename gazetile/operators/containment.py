@@ -11,17 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gazetile.functions.geometry import with_box
+from gazetile.functions.geometry import BOX_COLUMNS
+from gazetile.operators.copies import Copies
 from gazetile.operators.grid import GridIndex
 from gazetile.operators.relations import outline_index, relate
 from gazetile.operators.skew import balanced_join
 
-_CHILD_BOX_FITS = """left_id != right_id AND left_west <= right_west AND right_east <= left_east
+_CHILD_BOX_FITS = """left_west <= right_west AND right_east <= left_east
     AND left_south <= right_south AND right_north <= left_north"""
 
 
 def containment(
-    parents: GridIndex, children: GridIndex, wanted: str = "true", carried: Sequence[str] = ()
+    parents: GridIndex, children: GridIndex, wanted: str = "left_id != right_id", carried: Sequence[str] = ()
 ) -> DataFrame:
     """Rows (parent_id, child_id, mutual) from two outline indexes. `wanted` sees the parent as the left shape.
 
@@ -33,36 +34,43 @@ def containment(
     return pairs.selectExpr(*columns, "right_contains AS mutual")
 
 
-def all_containment(places: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """Every pair of different places of which one contains the other."""
-    index = outline_index(places.select("id", *carried, "geom"))
-    return containment(index, index, carried=carried)
+def all_containment(
+    places: DataFrame, carried: Sequence[str] = (), parents: str = "true", children: str = "true"
+) -> DataFrame:
+    """Every pair of different places of which one contains the other. A pile of copies is compared only once.
+
+    `parents` and `children` are conditions on the `carried` columns that narrow down the two roles.
+    """
+    copies = Copies(places.select("id", *carried, "geom"), *carried)
+    index = outline_index(copies.originals)
+    wanted = "left_id != right_id OR left_has_copies AND right_has_copies"
+    pairs = containment(index.where(parents), index.where(children), wanted, carried)
+    return copies.restore(pairs, "parent_id", "child_id").where("parent_id != child_id")
 
 
-def _asked_and_nearby(places: DataFrame, ids: DataFrame) -> tuple[GridIndex, GridIndex]:
-    """Indexes of the places with the given ids, and of the places that reach into the box around those.
+def _asked_and_nearby(places: DataFrame, ids: DataFrame) -> DataFrame:
+    """The places that reach into the box around those with the given ids, which are marked as `asked`.
 
     On a stored gazetteer the box is pushed down to Parquet, so asking about one town does not read the planet.
     """
-    boxed = places if "xmin" in places.columns else with_box(places)
-    marked = boxed.join(ids.selectExpr("id", "true AS asked").distinct(), "id", "left")
+    marked = places.join(ids.selectExpr("id", "true AS asked").distinct(), "id", "left")
+    if not set(BOX_COLUMNS) <= set(places.columns):
+        return marked
     around_asked = marked.where("asked").selectExpr("min(xmin)", "min(ymin)", "max(xmax)", "max(ymax)")
     west, south, east, north = around_asked.first()
-    nearby = (F.col("xmax") >= west) & (F.col("xmin") <= east) & (F.col("ymax") >= south) & (F.col("ymin") <= north)
-    index = outline_index(marked.where(nearby).select("id", "asked", "geom"))
-    return index.where("asked"), index
+    return marked.where(
+        (F.col("xmax") >= west) & (F.col("xmin") <= east) & (F.col("ymax") >= south) & (F.col("ymin") <= north)
+    )
 
 
 def descendants(places: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows (parent_id, child_id) for all that the places in the `id` column contain. Unknown ids give no rows."""
-    asked, nearby = _asked_and_nearby(places, ids)
-    return containment(asked, nearby).drop("mutual")
+    return all_containment(_asked_and_nearby(places, ids), ["asked"], parents="asked").select("parent_id", "child_id")
 
 
 def ancestors(places: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows (parent_id, child_id) for all that contains the places in the `id` column."""
-    asked, nearby = _asked_and_nearby(places, ids)
-    return containment(nearby, asked).drop("mutual")
+    return all_containment(_asked_and_nearby(places, ids), ["asked"], children="asked").select("parent_id", "child_id")
 
 
 def members(places: DataFrame, roots: DataFrame) -> DataFrame:

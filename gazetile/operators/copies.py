@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gazetile.operators.skew import balanced_join, spread
+from gazetile.operators.skew import balanced_join, partitioned_by, row_bytes, spread
+from gazetile.session import materialize, materialize_measured
+
+_MEMBER_BYTES = 48
+
+# Up to this many copies are cheaper to treat as different shapes.
+_SMALL_GROUP = 8
 
 # Hashes ignore how values are grouped into lists, so the sizes are hashed too.
 _GEOMETRY = """size(geom.polygons), size(flatten(geom.polygons)), geom.polygons,
@@ -31,9 +37,33 @@ def lowest_id_per_shape(shapes: DataFrame, *by: str) -> DataFrame:
     return keyed.withColumn("_rank", rank).where("_rank = 1").drop("_copy_key", "_rank")
 
 
-def with_original(shapes: DataFrame, *by: str) -> DataFrame:
-    """Replace `geom` by `original`, the id that `lowest_id_per_shape` keeps in place of each row."""
-    marked = _with_copy_key(shapes, by).drop("geom")
-    originals = marked.groupBy("_copy_key").agg(F.min("id").alias("original"), F.count("*").alias("_size"))
-    joined = balanced_join(marked, originals.where("_size > 1"), "_copy_key", "left")
-    return joined.withColumn("original", F.coalesce("original", "id")).drop("_copy_key", "_size")
+class Copies:
+    """The large groups of rows with the same `geom` and `by` columns, for work that holds for all their members.
+
+    `originals` has the lowest id of each such group, marked by `has_copies`, and all rows that are in none.
+    """
+
+    def __init__(self, shapes: DataFrame, *by: str) -> None:
+        keyed = _with_copy_key(shapes, by)
+        sizes = keyed.groupBy("_copy_key").agg(F.min("id").alias("_original"), F.count("*").alias("_size"))
+        groups, found = materialize_measured(
+            sizes.where(F.col("_size") > _SMALL_GROUP), bytes=F.sum(row_bytes(sizes)), n_members=F.sum("_size")
+        )
+        self.originals, self._n_members = shapes.withColumn("has_copies", F.lit(False)), found["n_members"]
+        if self._n_members:
+            marked = balanced_join(keyed, groups, "_copy_key", "left", other_bytes=found["bytes"])
+            self._members = materialize(marked.where("_original IS NOT NULL").select("_original", "id"))
+            originals = marked.where("coalesce(_original, id) = id")
+            self.originals = originals.select(*shapes.columns, F.isnotnull("_original").alias("has_copies"))
+
+    def restore(self, results: DataFrame, *id_columns: str) -> DataFrame:
+        """Repeat results about originals for every member of their groups, in each of the given columns."""
+        if not self._n_members:
+            return results
+        for column in id_columns:
+            members = self._members.toDF(column, "_member")
+            repeated = balanced_join(results, members, column, "left", other_bytes=_MEMBER_BYTES * self._n_members)
+            repeated = repeated.withColumn(column, F.coalesce("_member", column)).drop("_member")
+            # One row has just become as many as its group has members, so deal them out before going on.
+            results = partitioned_by(repeated, *id_columns)
+        return results

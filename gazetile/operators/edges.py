@@ -29,14 +29,14 @@ def explode_paths(shapes: DataFrame) -> DataFrame:
 
 def explode_edges(paths: DataFrame) -> DataFrame:
     """Replace `vertices` by one row per edge (ax, ay, bx, by). A lone vertex is an edge without length."""
-    last = "vertices[size(vertices) - 1]"
+    n_edges = "greatest(size(vertices) - 1, 1)"
+    ends = f"arrays_zip(slice(vertices, 1, {n_edges}), slice(vertices, -{n_edges}, {n_edges}))"
     return (
-        paths.selectExpr("*", "posexplode(vertices) AS (_number, _a)")
-        .where("_number < greatest(size(vertices) - 1, 1)")
-        .selectExpr("*", "vertices[least(_number + 1, size(vertices) - 1)] AS _b")
+        paths.selectExpr("*", "vertices[0] AS _first", "element_at(vertices, -1) AS _last")
+        .selectExpr("* EXCEPT (vertices)", f"inline({ends}) AS (_a, _b)")
         .selectExpr(
-            "* EXCEPT (role, vertices, _number, _a, _b)",
-            f"role | if(_a = vertices[0], {FIRST}, 0) | if(_b = {last}, {LAST}, 0) AS role",
+            "* EXCEPT (role, _first, _last, _a, _b)",
+            f"role | if(_a = _first, {FIRST}, 0) | if(_b = _last, {LAST}, 0) AS role",
             *(f"_{end}.{axis} AS {end}{axis}" for end in "ab" for axis in "xy"),
         )
     )

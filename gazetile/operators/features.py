@@ -38,8 +38,8 @@ def with_document(files: DataFrame, content: str = "content") -> DataFrame:
 
 def read_members(stored: DataFrame, **members: Column) -> DataFrame:
     """From a properties table, `id` and the given `gazetile.functions.properties` columns. Blobs are parsed once."""
-    parsed = stored.select(F.col("place_id").alias("id"), computed_once(parse_object("blob")).alias("properties"))
-    return parsed.select("id", *(member.alias(name) for name, member in members.items()))
+    parsed = spread(stored).withColumn("properties", computed_once(parse_object("blob")))
+    return parsed.select(F.col("place_id").alias("id"), *(member.alias(name) for name, member in members.items()))
 
 
 def extract_json(files: DataFrame, fields: Mapping[str, tuple[str, str]]) -> DataFrame:

@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazetile.functions.geometry import area, surfaces
-from gazetile.operators.copies import lowest_id_per_shape, with_original
+from gazetile.operators.copies import Copies
 from gazetile.operators.graphs import connected_components
 from gazetile.operators.grid import GridIndex
 from gazetile.operators.relations import meeting_pairs, outline_index, relate
-from gazetile.operators.skew import balanced_join, with_group_totals
-from gazetile.session import concurrently, materialize
+from gazetile.operators.skew import with_group_totals
 
 # Less shared ground than this, in square degrees, is a sliver and not an overlap.
 MIN_OVERLAP = 1e-9
 
 SAME_LAYER = "left_layer = right_layer AND left_id < right_id"
+_UNORDERED_PAIR = ("least(left_id, right_id) AS id_a", "greatest(left_id, right_id) AS id_b", "left_layer AS layer")
 
 
-def area_index(places: DataFrame) -> GridIndex:
-    """An outline index of the places' surfaces that knows their `layer` and `area`."""
-    return outline_index(surfaces(places).select("id", "layer", area().alias("area"), "geom"))
+def area_index(places: DataFrame, *columns: str) -> GridIndex:
+    """An outline index of the places' surfaces that knows their `layer`, their `area` and any other `columns`."""
+    return outline_index(surfaces(places).select("id", "layer", area().alias("area"), *columns, "geom"))
 
 
 def overlaps(left: GridIndex, right: GridIndex, wanted: str = "true") -> DataFrame:
@@ -36,33 +36,33 @@ def overlaps(left: GridIndex, right: GridIndex, wanted: str = "true") -> DataFra
     )
 
 
+def overlaps_within_layers(places: DataFrame) -> DataFrame:
+    """Rows (id_a, id_b, layer, overlap_area, share of the smaller) for the surfaces of one layer that share ground."""
+    copies = Copies(places.select("id", "layer", "geom"), "layer")
+    index = area_index(copies.originals, "has_copies")
+    wanted = "left_layer = right_layer AND (left_id < right_id OR left_id = right_id AND left_has_copies)"
+    pairs = overlaps(index, index, wanted).withColumn("among_copies", F.expr("left_id = right_id"))
+    return (
+        copies.restore(pairs, "left_id", "right_id")
+        .where("left_id < right_id OR NOT among_copies")
+        .selectExpr(*_UNORDERED_PAIR, "overlap_area", "overlap_area / least(left_area, right_area) AS share")
+    )
+
+
 def neighbours(places: DataFrame) -> DataFrame:
     """Rows (id_a, id_b, layer, shared_length) for the surfaces of one layer that touch but share no ground."""
-    shapes = surfaces(places.where("layer IS NOT NULL").select("id", "layer", "geom"))
-    index, copies = concurrently(
-        places.sparkSession,
-        lambda: outline_index(lowest_id_per_shape(shapes, "layer")),
-        lambda: materialize(with_original(shapes, "layer").select("original", "id")),
-    )
+    copies = Copies(surfaces(places.select("id", "layer", "geom")), "layer")
+    index = outline_index(copies.originals)
     touching = relate(index, index, SAME_LAYER, carried=("layer",)).where("NOT surfaces_overlap")
-    for side in ("left", "right"):
-        touching = balanced_join(touching, copies.toDF(f"{side}_id", f"{side}_copy"), f"{side}_id")
-    return touching.selectExpr(
-        "least(left_copy, right_copy) AS id_a",
-        "greatest(left_copy, right_copy) AS id_b",
-        "left_layer AS layer",
-        "shared_length",
-    )
+    return copies.restore(touching, "left_id", "right_id").selectExpr(*_UNORDERED_PAIR, "shared_length")
 
 
 def landmasses(places: DataFrame) -> DataFrame:
     """Group surfaces that are linked by common points. Gives id, landmass_id, n_places and landmass_area."""
-    shapes = surfaces(places.select("id", "geom"))
-    index = outline_index(lowest_id_per_shape(shapes))
+    copies = Copies(surfaces(places.select("id", "geom")))
+    index = outline_index(copies.originals)
     components = connected_components(meeting_pairs(index, index, "left_id < right_id").toDF("a", "b"))
-    linked = balanced_join(
-        with_original(shapes.withColumn("area", area())), components.toDF("original", "component"), "original", "left"
-    )
-    grouped = linked.select("id", "area", F.coalesce("component", "original").alias("component"))
+    linked = copies.originals.join(components.toDF("id", "component"), "id", "left")
+    grouped = linked.select("id", area().alias("area"), F.coalesce("component", "id").alias("component"))
     totals = {"landmass_id": F.min("id"), "n_places": F.count("*"), "landmass_area": F.sum("area")}
-    return with_group_totals(grouped, "component", **totals).select("id", *totals)
+    return with_group_totals(copies.restore(grouped, "id"), "component", **totals).select("id", *totals)

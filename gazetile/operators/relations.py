@@ -30,6 +30,7 @@ from gazetile.kernels.entries import outline_entries
 from gazetile.kernels.events import STEPS, outline_events
 from gazetile.operators.grid import GridIndex
 from gazetile.operators.shapes import cell_entries
+from gazetile.operators.skew import partitioned_by
 from gazetile.schemas import BINARY, BOOLEAN, BOX, DOUBLE, INT, LONG, struct
 
 _ENTRY = struct(
@@ -111,21 +112,23 @@ def outline_pieces(left: GridIndex, right: GridIndex, wanted: str, carried: Sequ
 
     A piece belongs to the left shape if `of_left`, and to a ring if `border`. It runs from `start` to `end`, each a
     struct (number, at, x, swept), and `lies` along the other's border (with both surfaces on the same side), against
-    it, inside the other's surface, on one of its lines, or outside. Outside pieces are only told by their `end`.
+    it, inside the other's surface, on_line, or outside. Outside pieces are only told by their `end`. Between two events
+    at the same position there is a piece that lies nowhere.
     """
-    events = _events(left, right, wanted, carried)
-    totals = {"x": "max", "swept": "max", **dict.fromkeys(("shared_length", "lines_meet", *STEPS), "sum")}
-    stops = (
-        events.repartition("left_id", "right_id")
-        .groupBy(*(name for name in events.columns if name not in totals))
-        .agg(*(F.expr(f"{total}({name}) AS {name}") for name, total in totals.items()))
+    position = ("of_left", "number", "at")
+    outline = Window.partitionBy("left_id", "right_id").orderBy(*position)
+    before = outline.rowsBetween(Window.unboundedPreceding, -1)
+    lies = F.coalesce(
+        F.when(F.lag(F.struct(*position)).over(outline) == F.struct(*position), "nowhere"),
+        *(F.when(F.sum(step).over(before) > 0, step) for step in STEPS),
+        F.lit("outside"),
+    )
+    return (
+        partitioned_by(_events(left, right, wanted, carried), "left_id", "right_id")
         .withColumn("end", F.struct("number", "at", "x", "swept"))
+        .withColumns({"start": F.lag("end").over(outline), "lies": lies})
+        .drop("number", "at", "x", "swept", *STEPS)
     )
-    outline = Window.partitionBy("left_id", "right_id").orderBy("of_left", "number", "at")
-    before = outline.rowsBetween(Window.unboundedPreceding, -1)
-    lies = F.coalesce(*(F.when(F.sum(step).over(before) > 0, step) for step in STEPS), F.lit("outside"))
-    pieces = stops.withColumns({"start": F.lag("end").over(outline), "lies": lies})
-    return pieces.drop("number", "at", "x", "swept", *STEPS)
 
 
 def _contains(outer: str, inner: str, n_inner_edges: str) -> Column:

@@ -51,14 +51,7 @@ def equal_shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 def same_layer_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Places of one layer that share ground and so make lookups ambiguous, with the share of the smaller one."""
-    index = overlaps.area_index(table(spark, folder, "places"))
-    return overlaps.overlaps(index, index, overlaps.SAME_LAYER).selectExpr(
-        "left_id AS id_a",
-        "right_id AS id_b",
-        "left_layer AS layer",
-        "overlap_area",
-        "overlap_area / least(left_area, right_area) AS share",
-    )
+    return overlaps.overlaps_within_layers(table(spark, folder, "places"))
 
 
 def postalcode_crosswalk(spark: SparkSession, folder: str) -> DataFrame:

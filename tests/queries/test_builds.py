@@ -22,7 +22,9 @@ def released(world) -> dict[int, tuple]:
 
 def test_build_gazetteer(spark, folder, world):
     found = rows(builds.build_gazetteer(spark, folder))
-    expected = [(f.id, f.name, f.layer, *[world.area_of(f.geom)] * 2) for f in documents.winners(world.features).values()]
+    expected = [
+        (f.id, f.name, f.layer, *[world.area_of(f.geom)] * 2) for f in documents.winners(world.features).values()
+    ]
     assert_rows([(*row[:4], row[5]) for row in found], expected)
     for *_, area, n_tiles, _, max_complexity in found:
         assert n_tiles > 0 and max_complexity <= 100 if area else (n_tiles, max_complexity) == (0, None)
@@ -42,14 +44,25 @@ def test_build_simplified_stepwise(spark, folder, world, jts):
 
 def test_import_feature_files(spark, folder, world):
     expected = [
-        (f.id, f.name, f.layer, f.path, f.geom["kind"], n_vertices(f.geom), *brute_force.bounds(f.geom), len(f.properties))
+        (
+            f.id,
+            f.name,
+            f.layer,
+            f.path,
+            f.geom["kind"],
+            n_vertices(f.geom),
+            *brute_force.bounds(f.geom),
+            len(f.properties),
+        )
         for f in documents.winners(world.features).values()
     ]
     assert sorted(rows(builds.import_feature_files(spark, folder))) == sorted(expected)
 
 
 def test_append_feature_files(spark, folder, world):
-    stored = [(*world.named(n), n_vertices(g), None, n in world.table("place_properties")) for n, g in world.geoms.items()]
+    stored = [
+        (*world.named(n), n_vertices(g), None, n in world.table("place_properties")) for n, g in world.geoms.items()
+    ]
     new = [f for f in documents.winners(world.features).values() if f.id not in world.places]
     added = [(f.id, f.name, f.layer, n_vertices(f.geom), f.path, True) for f in new]
     assert_rows(builds.append_feature_files(spark, folder), stored + added)
@@ -57,7 +70,9 @@ def test_append_feature_files(spark, folder, world):
 
 def test_build_release(spark, folder, world, jts):
     found, sources = rows(builds.build_release(spark, folder)), released(world)
-    assert_rows([row[:5] for row in found], [(f.id, f.name, f.layer, bundle, f.large) for bundle, f in sources.values()])
+    assert_rows(
+        [row[:5] for row in found], [(f.id, f.name, f.layer, bundle, f.large) for bundle, f in sources.values()]
+    )
     for number, *_, large, area, tiled_area in found:
         geom = sources[number][1].geom
         assert area == pytest.approx(world.area_of(geom), abs=0.0002 * jts.read(geom).getLength() * large + 1e-12)
@@ -65,7 +80,9 @@ def test_build_release(spark, folder, world, jts):
 
 
 def test_resume_release(spark, folder, world):
-    found, merged = rows(builds.resume_release(spark, folder)), Counter(bundle for bundle, _ in released(world).values())
+    found, merged = rows(builds.resume_release(spark, folder)), Counter(
+        bundle for bundle, _ in released(world).values()
+    )
     assert_rows([row[:3] for row in found], [(b, len(world.bundle_places(b)), merged[b]) for b in world.bundle_lines])
     assert {row[3] for row in found} == {True, False}
 
@@ -90,7 +107,9 @@ def test_upsert_places(spark, folder, world):
 
 def test_export_jsonl(spark, folder, world):
     found = rows(builds.export_jsonl(spark, folder))
-    assert_rows([row[:-1] for row in found], [(*world.named(n), g["kind"], n_vertices(g)) for n, g in world.geoms.items()])
+    assert_rows(
+        [row[:-1] for row in found], [(*world.named(n), g["kind"], n_vertices(g)) for n, g in world.geoms.items()]
+    )
     for number, name, layer, *_, line in found:
         feature, properties = json.loads(line), {"wof:id": number, "wof:placetype": layer, "wof:name": name}
         assert documents.read_geometry(feature.pop("geometry")) == world.geoms[number]
@@ -113,4 +132,6 @@ def test_extract_country_packs(spark, folder, world):
 
 def test_extract_around_points(spark, folder, world):
     needed = [number for number, held in in_boxes(world.boxes, world.positions).items() if held]
-    assert_rows(builds.extract_around_points(spark, folder), [(*world.named(n), n_vertices(world.geoms[n])) for n in needed])
+    assert_rows(
+        builds.extract_around_points(spark, folder), [(*world.named(n), n_vertices(world.geoms[n])) for n in needed]
+    )

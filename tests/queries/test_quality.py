@@ -66,7 +66,10 @@ def test_check_integrity(spark, folder, world):
         if members is None:
             expected.append((number, "bad_blob"))
             continue
-        claimed = (typed(members.get(name), kind) for name, kind in (("wof:id", int), ("wof:name", str), ("wof:placetype", str)))
+        claimed = (
+            typed(members.get(name), kind)
+            for name, kind in (("wof:id", int), ("wof:name", str), ("wof:placetype", str))
+        )
         compared = zip(("id", "name", "layer"), claimed, world.named(number))
         expected += [(number, f"{name}_differs") for name, claim, truth in compared if claim != truth]
     assert_rows(quality.check_integrity(spark, folder), expected, n_keys=2)
@@ -88,7 +91,9 @@ def test_audit_declared_parents(spark, folder, world):
             "self": parent == number,
             "unknown": parent not in world.places,
             "contained": (parent, number) in world.containment,
-            "partial": any(intersects(world.matrices.get(pair, "FFFFF")) for pair in ((parent, number), (number, parent))),
+            "partial": any(
+                intersects(world.matrices.get(pair, "FFFFF")) for pair in ((parent, number), (number, parent))
+            ),
         }
         return next((name for name in applies if applies[name]), "apart")
 
@@ -133,5 +138,7 @@ def test_resolve_superseded(spark, folder, world):
         while (successor := successors.get(chain[-1])) is not None and successor not in chain:
             chain.append(successor)
         status = "missing" if chain[-1] not in files else "retired" if files[chain[-1]].retired else "current"
-        expected.append((number, chain[-1], len(chain) - 1, status) if successor is None else (number, None, None, "cycle"))
+        expected.append(
+            (number, chain[-1], len(chain) - 1, status) if successor is None else (number, None, None, "cycle")
+        )
     assert_rows(quality.resolve_superseded(spark, folder), expected)

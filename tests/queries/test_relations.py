@@ -110,10 +110,14 @@ def test_place_neighbours(spark, folder, world):
 
 def test_region_coverage(spark, folder, world, jts):
     reaching_in, contained, expected = defaultdict(list), Counter(), []
-    for region, child in meeting_surfaces(world, lambda one, other: one == "region" and other in ("county", "locality")):
+    for region, child in meeting_surfaces(
+        world, lambda one, other: one == "region" and other in ("county", "locality")
+    ):
         reaching_in[region, world.places[child].layer].append(world.surfaces[child])
     contained.update((parent, world.places[child].layer) for parent, child in world.containment)
-    for key in ((region, layer) for region in world.of_layer(world.surfaces, "region") for layer in ("county", "locality")):
+    for key in (
+        (region, layer) for region in world.of_layer(world.surfaces, "region") for layer in ("county", "locality")
+    ):
         children = reaching_in[key]
         area = jts.intersection(world.surfaces[key[0]], reduce(jts.union, children)).getArea() if children else 0.0
         expected.append((*key, contained[key], area, area / world.areas[key[0]]))

@@ -66,7 +66,9 @@ def test_simplification_drift(spark, folder, world):
                 held[number].add(point)
         return held
 
-    found, before, expected = records(shapes.simplification_drift(spark, folder)), points_by_place(world.matches.covered), []
+    found, before, expected = records(
+        shapes.simplification_drift(spark, folder)
+    ), points_by_place(world.matches.covered), []
     for tolerance in (0.0001, 0.1):
         simple = geometries([row for row in found if row["tolerance"] == tolerance])
         after = points_by_place(look_up(simple, world.positions).covered)

@@ -27,8 +27,12 @@ def test_stream_request_health(spark, folder, world):
         defaulted = None in map(documents.decimal, (request.lon_text, request.lat_text))
         return 1, defaulted, abs(lon) > 180 or abs(lat) > 90, not world.answers[request.request_id]
 
-    hours = grouped((hour(request.requested_at), counts(request)) for request in world.table("lookup_requests").values())
-    assert_rows(streams.stream_request_health(spark, folder), [(at, *map(sum, zip(*each))) for at, each in hours.items()])
+    hours = grouped(
+        (hour(request.requested_at), counts(request)) for request in world.table("lookup_requests").values()
+    )
+    assert_rows(
+        streams.stream_request_health(spark, folder), [(at, *map(sum, zip(*each))) for at, each in hours.items()]
+    )
 
 
 def test_stream_geocode_points(spark, folder, world):
@@ -55,12 +59,16 @@ def test_stream_geofence_events(spark, folder, world):
     for track in world.tracks.values():
         localities = [set(world.of_layer(world.matches.covered[point.point_id], "locality")) for point in track]
         for point, (before, now) in zip(track, pairwise([set(), *localities])):
-            expected += [(point.point_id, point.device_id, point.ts, n, "enter" if n in now else "exit") for n in before ^ now]
+            expected += [
+                (point.point_id, point.device_id, point.ts, n, "enter" if n in now else "exit") for n in before ^ now
+            ]
     assert_rows(streams.stream_geofence_events(spark, folder), expected, n_keys=4)
 
 
 def test_stream_place_occupancy(spark, folder, world):
-    present = grouped((n, track[-1].ts) for track in world.tracks.values() for n in world.matches.covered[track[-1].point_id])
+    present = grouped(
+        (n, track[-1].ts) for track in world.tracks.values() for n in world.matches.covered[track[-1].point_id]
+    )
     expected = [(number, world.places[number].layer, len(times), max(times)) for number, times in present.items()]
     assert_rows(streams.stream_place_occupancy(spark, folder), expected)
 

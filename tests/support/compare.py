@@ -24,7 +24,7 @@ def _close(one, other) -> bool:
 
 
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple], n_keys: int = 1) -> None:
-    """The same rows in any order. The first `n_keys` values identify a row, and other doubles may differ by rounding."""
+    """The same rows in any order. The first `n_keys` values identify a row. Other doubles may be rounded."""
     found, wanted = rows(actual) if isinstance(actual, DataFrame) else list(actual), list(expected)
     by_key, wanted_by_key = ({row[:n_keys]: row for row in table} for table in (found, wanted))
     assert len(by_key) == len(found), "a key is repeated"

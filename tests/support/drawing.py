@@ -82,7 +82,9 @@ def random_polygons(rng: random.Random, size: int = 6) -> dict:
             return frame(*rng.choice([(xmin, ymin, xmax, ymax), (0, 0, size, size)]))[:: rng.choice([1, -1])]
         return ring(*(rng.randint(0, size) for _ in range(2 * rng.choice([3, 3, 3, 4, 5, 7]))))
 
-    return multipolygon(*([random_ring() for _ in range(rng.choice([1, 1, 2, 3]))] for _ in range(rng.choice([1, 1, 2]))))
+    return multipolygon(
+        *([random_ring() for _ in range(rng.choice([1, 1, 2, 3]))] for _ in range(rng.choice([1, 1, 2])))
+    )
 
 
 def random_lines(rng: random.Random, size: int = 6) -> dict:
@@ -106,5 +108,7 @@ def places_table(spark: SparkSession, geoms: list[dict], layers: list[str | None
 
 def points_table(spark: SparkSession, positions: list[tuple]) -> DataFrame:
     """Points whose ids are the positions in `positions`."""
-    rows = [(number, *(value if value is None else float(value) for value in xy)) for number, xy in enumerate(positions)]
+    rows = [
+        (number, *(value if value is None else float(value) for value in xy)) for number, xy in enumerate(positions)
+    ]
     return spark.createDataFrame(rows, "point_id bigint, lon double, lat double")

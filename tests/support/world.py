@@ -188,7 +188,9 @@ class World:
     def asked(self) -> dict[int, tuple[float, float]]:
         """The position that the service reads from each request."""
         requests = self.table("lookup_requests")
-        return {n: (documents.decimal(r.lon_text) or 0.0, documents.decimal(r.lat_text) or 0.0) for n, r in requests.items()}
+        return {
+            n: (documents.decimal(r.lon_text) or 0.0, documents.decimal(r.lat_text) or 0.0) for n, r in requests.items()
+        }
 
     @cached_property
     def answers(self) -> dict[int, list[int]]:

@@ -49,7 +49,9 @@ def column(df, name: str) -> list:
 
 
 def test_geometries_are_read_strictly_and_written_back_exactly(spark):
-    parsed = files_table(spark, map(json.dumps, READABLE + UNREADABLE)).withColumn("geom", from_geojson("parse_json(content)"))
+    parsed = files_table(
+        spark, map(json.dumps, READABLE + UNREADABLE)
+    ).withColumn("geom", from_geojson("parse_json(content)"))
     expected = list(map(read_geometry, READABLE))
     assert None not in expected and column(parsed, "geom") == expected + [None] * len(UNREADABLE)
     written = column(materialize(parsed).where("geom IS NOT NULL").withColumn("text", to_geojson()), "text")
@@ -59,7 +61,17 @@ def test_geometries_are_read_strictly_and_written_back_exactly(spark):
 def test_verdicts(spark):
     good = feature_text(1)
     cases = {
-        "bad_json": ["", "null", "[]", good[:-1], good + "x", good + good, good + ",1", good + "]", good.replace('"', "'")],
+        "bad_json": [
+            "",
+            "null",
+            "[]",
+            good[:-1],
+            good + "x",
+            good + good,
+            good + ",1",
+            good + "]",
+            good.replace('"', "'"),
+        ],
         "retired": [feature_text(None, mz__is_current=flag) for flag in (0, "0", False)],
         "no_id": ["{}", json.dumps({"properties": good}), *map(feature_text, (None, "1", 1.0, 2**63, True, [1]))],
         "no_name": [feature_text(1, name) for name in (None, 5, ["a"])],
@@ -86,7 +98,11 @@ def test_only_a_reported_zero_is_zero_area(spark):
 
 
 def test_the_lowest_loadable_path_in_byte_order_wins_however_many_copies_there_are(spark, either_join):
-    files = [("a.geojson", feature_text(1, mz__is_current=0)), ("b.GEOJSON", feature_text(1)), ("z.geojson", feature_text(2))]
+    files = [
+        ("a.geojson", feature_text(1, mz__is_current=0)),
+        ("b.GEOJSON", feature_text(1)),
+        ("z.geojson", feature_text(2)),
+    ]
     files += [("\U0001f600.geojson", feature_text(1)), *((f"Ａ{k:03d}.geojson", feature_text(1)) for k in range(300))]
     judged = mark_duplicates(materialize(parse_features(spark.createDataFrame(files, "path string, content string"))))
     assert sorted(rows(judged.groupBy("verdict", "winner_path").count())) == [

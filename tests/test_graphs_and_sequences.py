@@ -18,7 +18,17 @@ from tests.support.world import connected_groups, grouped
 START = datetime.datetime(2024, 3, 4, tzinfo=datetime.UTC)
 
 # A long chain down to 0, a tail into a loop, a loop of one, and a link to an unknown id.
-LINKS = {0: None, **{n: n - 1 for n in range(1, 40)}, 100: 101, 101: 102, 102: 103, 103: 101, 200: 200, 300: 301, 301: 999}
+LINKS = {
+    0: None,
+    **{n: n - 1 for n in range(1, 40)},
+    100: 101,
+    101: 102,
+    102: 103,
+    103: 101,
+    200: 200,
+    300: 301,
+    301: 999,
+}
 
 
 def test_lineages(spark, either_join):
@@ -63,7 +73,9 @@ def test_a_hot_key_is_spread_over_slices_and_still_sees_its_previous_row(spark,
 def test_visits_and_flows_run_across_slices(spark, many_partitions):
     def report(number: int) -> tuple:
         pause = 1800 * (number >= 100) + 1801 * (number >= 900)
-        return number, 7, START + datetime.timedelta(seconds=pause), 9.0 if number == 950 else 0.5 + (number >= 990), 0.5
+        return number, 7, START + datetime.timedelta(
+            seconds=pause
+        ), 9.0 if number == 950 else 0.5 + (number >= 990), 0.5
 
     points = spark.createDataFrame(map(report, range(1000)), schemas.INPUTS["points"])
     places = places_table(spark, [box(0, 0, 1, 1), box(1, 0, 2, 1)])

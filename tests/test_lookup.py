@@ -102,7 +102,9 @@ def test_boxes_of_all_sizes_hold_their_edges(spark, either_join):
     boxes = [(x, y, x + rng.choice(sizes), y + rng.choice(sizes)) for x in range(-3, 3) for y in range(-3, 3)]
     positions = [(corner[i], corner[j]) for corner in boxes for i in (0, 2) for j in (1, 3)] + [(0.0, 0.0)] * 200
     index = box_index(with_box(places_table(spark, [line(*corners) for corners in boxes])).drop("geom"))
-    expected = [(key, n) for n, keys in in_boxes(dict(enumerate(boxes)), dict(enumerate(positions))).items() for key in keys]
+    expected = [
+        (key, n) for n, keys in in_boxes(dict(enumerate(boxes)), dict(enumerate(positions))).items() for key in keys
+    ]
     assert_rows(box_join(points_table(spark, positions + NOT_LOCATED), index).select("point_id", "id"), expected, 2)
 
 
@@ -127,7 +129,22 @@ def test_nearest_shape_by_border_line_or_point(spark, either_join):
 
 def test_only_decimal_text_is_a_coordinate(spark):
     good = {"1.5": 1.5, "-.5": -0.5, "+5.": 5, "1E-2": 0.01, "-00041.10": -41.1, "1" + "0" * 300: 1e300}
-    bad = [None, "", " 1.5", "1.5\n", "1,5", "1.5d", "NaN", "Infinity", "1e999", ".", "1e", "0x10", "١", "1" * 9999 + "x"]
+    bad = [
+        None,
+        "",
+        " 1.5",
+        "1.5\n",
+        "1,5",
+        "1.5d",
+        "NaN",
+        "Infinity",
+        "1e999",
+        ".",
+        "1e",
+        "0x10",
+        "١",
+        "1" * 9999 + "x",
+    ]
     parsed = spark.createDataFrame([(text,) for text in [*good, *bad]], "text string")
     assert dict(rows(parsed.select("text", parse_decimal(F.col("text"))))) == {**good, **dict.fromkeys(bad)}
 

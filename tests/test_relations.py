@@ -8,7 +8,7 @@ import pytest
 
 from gazetile.operators.containment import all_containment, ancestors, descendants, members
 from gazetile.operators.coverage import covered_areas
-from gazetile.operators.overlaps import landmasses, neighbours
+from gazetile.operators.overlaps import landmasses, neighbours, overlaps_within_layers
 from gazetile.operators.relations import outline_index, relate
 from tests.support.compare import assert_rows, rows
 from tests.support.drawing import (
@@ -95,7 +95,9 @@ def test_detailed_shapes_of_different_sizes_agree_with_jts(spark, jts):
     rng = random.Random(5)
     sizes = [(3, 4000), (1, 900), (1, 700)] + [(0.2, 150)] * 20 + [(0.02, 12)] * 60
     geoms = [polygon(blob(rng.uniform(-2, 2), rng.uniform(30, 32), *size, seed=k)) for k, size in enumerate(sizes)]
-    assert_relations_match_jts(spark, jts, [*geoms, geoms[1], polygon(frame(-50, 0, 50, 60), geoms[2]["polygons"][0][0])])
+    assert_relations_match_jts(
+        spark, jts, [*geoms, geoms[1], polygon(frame(-50, 0, 50, 60), geoms[2]["polygons"][0][0])]
+    )
 
 
 def test_questions_about_single_places(spark):
@@ -108,8 +110,25 @@ def test_questions_about_single_places(spark):
     assert descendants(places, ids.where("id = 99")).isEmpty()
 
 
+def test_a_group_of_copies_is_compared_once_and_still_gives_all_its_pairs(spark, either_join):
+    places = places_table(
+        spark, [polygon(blob(0, 0, 1, 500))] * 300 + [box(-2, -2, 2, 2)] + [polygon(blob(0, 0, 1, 500))]
+    )
+    assert sorted(rows(all_containment(places).groupBy("mutual").count())) == [(False, 301), (True, 301 * 300)]
+    found = overlaps_within_layers(places).select("id_a", "id_b", "share")
+    assert_rows(found, ((a, b, 1) for a, b in combinations(range(302), 2)), n_keys=2)
+
+
 def test_neighbours_touch_without_overlapping(spark):
-    geoms = [DONUT, box(2, 2, 6, 6), box(8, 1, 9, 4), box(8, 8, 9, 9), box(8, 1, 9, 4), box(7.999, 5, 9, 6), box(-1, 0, 0, 8)]
+    geoms = [
+        DONUT,
+        box(2, 2, 6, 6),
+        box(8, 1, 9, 4),
+        box(8, 8, 9, 9),
+        box(8, 1, 9, 4),
+        box(7.999, 5, 9, 6),
+        box(-1, 0, 0, 8),
+    ]
     found = neighbours(places_table(spark, geoms, ["county"] * 6 + ["region"])).drop("layer")
     assert sorted(rows(found)) == [(0, 1, 16), (0, 2, 3), (0, 3, 0), (0, 4, 3)]
 

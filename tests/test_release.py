@@ -38,13 +38,24 @@ def archives_table(spark, archives: dict[str, bytes]):
 
 @pytest.fixture
 def inputs(spark) -> tuple:
-    index = spark.createDataFrame(enumerate(f"wof-{name}-latest-bundle.tar.bz2" for name in LISTED), "line_no bigint, line string")
+    index = spark.createDataFrame(
+        enumerate(f"wof-{name}-latest-bundle.tar.bz2" for name in LISTED), "line_no bigint, line string"
+    )
     contents = {**{name: archive(members) for name, members in BUNDLES.items()}, "broken": b"<html>404</html>"}
-    return index, archives_table(spark, {f"wof-{name}-latest-bundle.tar.bz2": content for name, content in contents.items()})
+    return index, archives_table(
+        spark, {f"wof-{name}-latest-bundle.tar.bz2": content for name, content in contents.items()}
+    )
 
 
 def test_only_archives_that_read_to_their_end_give_files(spark, tmp_path):
-    members = [("top/a", "old"), ("top/README.txt", ""), ("top/d/README.txt", ""), ("bare", ""), ("top/é", ""), ("top/a", "new")]
+    members = [
+        ("top/a", "old"),
+        ("top/README.txt", ""),
+        ("top/d/README.txt", ""),
+        ("bare", ""),
+        ("top/é", ""),
+        ("top/a", "new"),
+    ]
     tar = tar_bytes(members)
     damaged = {
         "empty": b"",
@@ -91,7 +102,9 @@ def test_a_release_survives_a_stop_and_a_failure_and_is_merged_once(spark, tmp_p
         start().run(*inputs)
 
     finished = start().run(*inputs, publish_to=str(tmp_path / "public"))
-    assert sorted(rows(finished.report().selectExpr("bundle", "problem IS NULL", "n_places", "n_merged", "reused"))) == [
+    assert sorted(
+        rows(finished.report().selectExpr("bundle", "problem IS NULL", "n_places", "n_merged", "reused"))
+    ) == [
         ("broken", False, 0, 0, False),
         ("campus", True, 0, 0, False),
         ("country", True, 2, 1, True),

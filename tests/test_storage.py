@@ -82,7 +82,9 @@ def test_a_working_folder_is_shared_and_does_not_outlive_its_block(spark):
 def test_an_import_adds_only_new_ids_and_can_be_repeated(spark, store):
     files = spark.createDataFrame([(f"{n}.geojson", feature_text(n)) for n in (1, 3)], "path string, content string")
     ingest.import_files(files, store)
-    assert [(row[0], (row[1] or "")[:11]) for row in summary(store)] == [(0, "main 0"), (1, ""), (2, ""), (3, '{"wof:id":3')]
+    assert [
+        (row[0], (row[1] or "")[:11]) for row in summary(store)
+    ] == [(0, "main 0"), (1, ""), (2, ""), (3, '{"wof:id":3')]
     assert rows(store.read("quarantine").select("path", "reason")) == [("1.geojson", "id_taken")]
     assert contents(store) == contents(ingest.import_files(files, store))
 
@@ -135,7 +137,9 @@ def test_a_box_filter_reaches_the_files(store):
 
 def test_tiles_can_be_box_indexed(spark, store, tmp_path):
     index = steps.write_box_index(store.load().tiles, TableStore(spark, str(tmp_path / "index")))
-    assert sorted(rows(box_join(points_table(spark, [(4, 1)]), index).select("place_id", "quad"))) == [(0, ""), (1, "0"), (1, "1")]
+    assert sorted(
+        rows(box_join(points_table(spark, [(4, 1)]), index).select("place_id", "quad"))
+    ) == [(0, ""), (1, "0"), (1, "1")]
 
 
 def test_patched_matches_equal_a_fresh_lookup(spark, tmp_path):
