@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazetile.analytics.hierarchy import declared_parents
-from gazetile.functions import computed_once, properties
+from gazetile.functions import properties
 from gazetile.functions.geometry import area, has_surface, inner_point, surfaces
 from gazetile.functions.json_values import json_type
 from gazetile.operators.containment import containment
 from gazetile.operators.coverage import covered_areas
 from gazetile.operators.edges import COVERED, count_crossings, explode_edges, explode_paths
 from gazetile.operators.features import ACCEPTED, FAULTY, RETIRED, ZERO_AREA, is_accepted, parse_features, read_members
-from gazetile.operators.lookup import summarize_matches
 from gazetile.operators.relations import outline_index, relate
 from gazetile.operators.shapes import ShapeIndex
 from gazetile.operators.skew import balanced_join, spread
@@ -120,14 +119,22 @@ def audit_reported_geometry(places: DataFrame, stored_properties: DataFrame) ->
 
 def lookup_self_test(places: DataFrame, tiles: DataFrame) -> DataFrame:
     """Look up an inner point of every surface in the tiles: id, layer, lon, lat, whether it was `found`, n_matches."""
-    probes = spread(surfaces(places)).select("id", "layer", computed_once(inner_point()).alias("inner"))
-    points, index = concurrently(
+    inner_points = spread(surfaces(places)).select("id", "layer", inner_point().alias("spot"))
+    probes, index = concurrently(
         places.sparkSession,
-        lambda: materialize(probes.selectExpr("id AS point_id", "layer", "inner.x AS lon", "inner.y AS lat")),
-        lambda: ShapeIndex.of_shapes(tiles.select("place_id", "geom")),
+        lambda: materialize(inner_points),
+        lambda: ShapeIndex.of_shapes(tiles.selectExpr("place_id AS id", "geom")),
+    )
+    # Identical shapes have the same inner point, which is looked up once.
+    spots = probes.groupBy("spot").agg(F.min("id").alias("point_id"))
+    matches = index.matches(spots.selectExpr("point_id", "spot.x AS lon", "spot.y AS lat"))
+    matches = materialize(matches.selectExpr("id", "struct(lon AS x, lat AS y) AS spot", "true AS found"))
+    counted = balanced_join(probes, matches.groupBy("spot").agg(F.count("*").alias("n_matches")), "spot", "left")
+    return (
+        counted.join(matches, ["id", "spot"], "left")
+        .selectExpr("id", "layer", "spot.x AS lon", "spot.y AS lat", "found", "n_matches")
+        .fillna({"found": False, "n_matches": 0})
     )
-    answered = summarize_matches(points, index, found=F.expr("any(place_id = point_id)"), n_matches=F.count("*"))
-    return answered.withColumnRenamed("point_id", "id").fillna({"found": False, "n_matches": 0})
 
 
 def layer_coverage(places: DataFrame, parent_layer: str, child_layers: Sequence[str]) -> DataFrame:

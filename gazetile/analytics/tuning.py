@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gazetile.functions.geojson import to_geojson
 from gazetile.functions.geometry import BOX_COLUMNS, area, has_surface, vertex_count
+from gazetile.operators.copies import Copies
 from gazetile.operators.grid import box_index, box_join
 from gazetile.operators.shapes import ShapeIndex
 from gazetile.operators.simplify import simplify
@@ -28,12 +29,14 @@ def compare_tile_limits(places: DataFrame, points: DataFrame, limits: Sequence[i
         F.sum("complexity").alias("n_vertices"),
         F.sum("area").alias("total_area"),
     )
-    candidates = box_join(points.select("lon", "lat"), box_index(tiles.select("max_points", *BOX_COLUMNS)))
+    positions = points.groupBy("lon", "lat").agg(F.count("*").alias("n_points"))
+    boxes = tiles.groupBy("max_points", *BOX_COLUMNS).agg(F.count("*").alias("n_boxes"))
+    candidates = box_join(positions, box_index(boxes)).groupBy("max_points")
     return (
         places.sparkSession.range(1, numPartitions=1)
         .select(each_limit)
         .join(sizes, "max_points", "left")
-        .join(candidates.groupBy("max_points").agg(F.count("*").alias("n_candidates")), "max_points", "left")
+        .join(candidates.agg(F.expr("sum(n_points * n_boxes) AS n_candidates")), "max_points", "left")
         .select("max_points", "n_tiles", "n_split_places", "max_level", "n_vertices", "n_candidates", "total_area")
         .fillna(0)
     )
@@ -44,7 +47,8 @@ def simplification_drift(places: DataFrame, points: DataFrame, tolerances: Seque
 
     The stored shapes and all simplified ones go into one index, so the points are looked up only once.
     """
-    stored = places.where(has_surface()).select("id", "geom")
+    copies = Copies(places.where(has_surface()).select("id", "geom.kind", "geom"), "kind")
+    stored = copies.originals.select("id", "geom")
     versions = stored.select("*", F.posexplode(F.lit(list(map(float, tolerances)))).alias("number", "tolerance"))
     simple = materialize(simplify(versions, F.col("tolerance")).withColumn("bit", F.expr("shiftleft(2L, number)")))
     index = ShapeIndex.of_surfaces(simple.select("id", "geom", "bit").union(stored.selectExpr("*", "1L")))
@@ -65,9 +69,8 @@ def simplification_drift(places: DataFrame, points: DataFrame, tolerances: Seque
             F.expr("sum(if(covering & (bit | 1) = bit, count, 0)) AS n_gained"),
         )
     )
-    return simple.join(counts, ["id", "bit"]).select(
-        "tolerance", "id", "n_before", "n_lost", "n_gained", to_geojson().alias("geometry")
-    )
+    drift = simple.withColumn("geometry", to_geojson()).join(counts, ["id", "bit"])
+    return copies.restore(drift.select("tolerance", "id", "n_before", "n_lost", "n_gained", "geometry"), "id")
 
 
 def complexity_quantiles(places: DataFrame, quantiles: Sequence[float]) -> DataFrame:

@@ -43,7 +43,7 @@ def all_containment(
     """
     copies = Copies(places.select("id", *carried, "geom"), *carried)
     index = outline_index(copies.originals)
-    wanted = "left_id != right_id OR left_has_copies AND right_has_copies"
+    wanted = "left_id != right_id OR least(left_n_copies, right_n_copies) > 1"
     pairs = containment(index.where(parents), index.where(children), wanted, carried)
     return copies.restore(pairs, "parent_id", "child_id").where("parent_id != child_id")
 

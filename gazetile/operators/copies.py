@@ -40,7 +40,7 @@ def lowest_id_per_shape(shapes: DataFrame, *by: str) -> DataFrame:
 class Copies:
     """The large groups of rows with the same `geom` and `by` columns, for work that holds for all their members.
 
-    `originals` has the lowest id of each such group, marked by `has_copies`, and all rows that are in none.
+    `originals` has the lowest id of each such group and all rows that are in none. Each stands for `n_copies` rows.
     """
 
     def __init__(self, shapes: DataFrame, *by: str) -> None:
@@ -49,12 +49,12 @@ class Copies:
         groups, found = materialize_measured(
             sizes.where(F.col("_size") > _SMALL_GROUP), bytes=F.sum(row_bytes(sizes)), n_members=F.sum("_size")
         )
-        self.originals, self._n_members = shapes.withColumn("has_copies", F.lit(False)), found["n_members"]
+        self.originals, self._n_members = shapes.selectExpr("*", "1L AS n_copies"), found["n_members"]
         if self._n_members:
             marked = balanced_join(keyed, groups, "_copy_key", "left", other_bytes=found["bytes"])
             self._members = materialize(marked.where("_original IS NOT NULL").select("_original", "id"))
             originals = marked.where("coalesce(_original, id) = id")
-            self.originals = originals.select(*shapes.columns, F.isnotnull("_original").alias("has_copies"))
+            self.originals = originals.selectExpr(*shapes.columns, "coalesce(_size, 1) AS n_copies")
 
     def restore(self, results: DataFrame, *id_columns: str) -> DataFrame:
         """Repeat results about originals for every member of their groups, in each of the given columns."""

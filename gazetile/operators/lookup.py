@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gazetile.functions.coordinates import is_located
 from gazetile.functions.layers import layer_rank
-from gazetile.operators.copies import lowest_id_per_shape
+from gazetile.operators.copies import Copies, lowest_id_per_shape
 from gazetile.operators.edges import (
     COVERED,
     IN_INTERIOR,
@@ -39,9 +39,9 @@ def surface_index(places: DataFrame, columns: Sequence[str] = PLACE_COLUMNS) ->
     return ShapeIndex.of_surfaces(places.select(*columns, "geom"))
 
 
-def ranked_index(places: DataFrame) -> ShapeIndex:
-    """Whole surfaces, answering with id, name, layer and layer_rank, for the lookups that order their matches."""
-    return surface_index(places.withColumn("layer_rank", layer_rank()), (*PLACE_COLUMNS, "layer_rank"))
+def ranked_index(places: DataFrame, *columns: str) -> ShapeIndex:
+    """Whole surfaces, answering with id, name, layer, layer_rank and `columns`, for lookups that order matches."""
+    return surface_index(places.withColumn("layer_rank", layer_rank()), (*PLACE_COLUMNS, "layer_rank", *columns))
 
 
 def layer_index(places: DataFrame, layers: Sequence[str], *columns: str) -> ShapeIndex:
@@ -105,13 +105,18 @@ def with_place_ids(points: DataFrame, index: ShapeIndex, test: str = COVERED, ke
     return listed.withColumn("place_ids", F.coalesce("place_ids", F.array()))
 
 
+def weighted_index(places: DataFrame) -> ShapeIndex:
+    """A `ranked_index` in which one entry stands for the `n_copies` places of a pile of identical ones."""
+    return ranked_index(Copies(places.select(*PLACE_COLUMNS, "geom"), "layer").originals, "n_copies")
+
+
 def most_specific_place(points: DataFrame, index: ShapeIndex) -> DataFrame:
     """Add `n_places`, and the id, name and layer of the covering place with the narrowest layer and lowest id.
 
-    The index must be a `ranked_index`.
+    The index must be a `weighted_index`.
     """
     best = F.expr("min(struct(-layer_rank AS width, id, name, layer))")
-    return summarize_matches(points, index, n_places=F.count("*"), best=best).selectExpr(
+    return summarize_matches(points, index, n_places=F.sum("n_copies"), best=best).selectExpr(
         *points.columns, "int(coalesce(n_places, 0)) AS n_places", *(f"best.{name}" for name in PLACE_COLUMNS)
     )
 
@@ -133,10 +138,12 @@ def order_hierarchy(matches: DataFrame, key: str = "point_id") -> DataFrame:
 
 def seam_misses(points: DataFrame, places: DataFrame, tiles: DataFrame) -> DataFrame:
     """The matches that testing only the inside of each tile would lose: points on a cut, inside the whole place."""
-    cut_tiles = tiles.where("level > 0").select("place_id", "geom")
+    copies = Copies(places.select("id", "layer", "geom"), "layer")
+    cut_tiles = tiles.where("level > 0").join(copies.originals.selectExpr("id AS place_id"), "place_id", "semi")
     pieces, wholes = concurrently(
-        points.sparkSession, lambda: ShapeIndex.of_shapes(cut_tiles), lambda: surface_index(places, ("id", "layer"))
+        points.sparkSession,
+        lambda: ShapeIndex.of_shapes(cut_tiles.select("place_id", "geom")),
+        lambda: surface_index(copies.originals, ("id", "layer")),
     )
-    on_tile_edges = pieces.matches(points, "on_border")
-    located = wholes.locate(on_tile_edges, condition=F.col("place_id") == F.col("id"))
-    return located.where(STRICTLY_INSIDE).select(*points.columns, "id", "layer")
+    located = wholes.locate(pieces.matches(points, "on_border"), condition=F.col("place_id") == F.col("id"))
+    return copies.restore(located.where(STRICTLY_INSIDE).select(*points.columns, "id", "layer"), "id")

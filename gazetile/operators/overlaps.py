@@ -39,8 +39,8 @@ def overlaps(left: GridIndex, right: GridIndex, wanted: str = "true") -> DataFra
 def overlaps_within_layers(places: DataFrame) -> DataFrame:
     """Rows (id_a, id_b, layer, overlap_area, share of the smaller) for the surfaces of one layer that share ground."""
     copies = Copies(places.select("id", "layer", "geom"), "layer")
-    index = area_index(copies.originals, "has_copies")
-    wanted = "left_layer = right_layer AND (left_id < right_id OR left_id = right_id AND left_has_copies)"
+    index = area_index(copies.originals, "n_copies")
+    wanted = "left_layer = right_layer AND (left_id < right_id OR left_id = right_id AND left_n_copies > 1)"
     pairs = overlaps(index, index, wanted).withColumn("among_copies", F.expr("left_id = right_id"))
     return (
         copies.restore(pairs, "left_id", "right_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gazetile.functions.geometry import BOX_COLUMNS
 from gazetile.operators.containment import members
 from gazetile.operators.grid import box_index, box_join
+from gazetile.operators.skew import balanced_join
 from gazetile.session import materialize
 from gazetile.sources.gazetteer import ExtractStore, Gazetteer, GazetteerStore
 
@@ -27,7 +28,12 @@ def extract_packs(source: Gazetteer, output: ExtractStore, layer: str = "country
 
 
 def extract_around_points(source: Gazetteer, points: DataFrame, output: GazetteerStore) -> GazetteerStore:
-    """Keep the places whose box holds any of the points, which is all that looking up these points needs."""
-    index = box_index(source.places.select("id", *BOX_COLUMNS))
-    needed = box_join(points.select("lon", "lat"), index).select("id").distinct()
+    """Keep the places whose box holds any of the points, which is all that looking up these points needs.
+
+    Equal positions and equal boxes are merged first, so that a pile of one does not multiply with a pile of the other.
+    """
+    boxed = source.places.select("id", F.struct(*BOX_COLUMNS).alias("box"))
+    index = box_index(boxed.select("box").distinct().select("box.*"))
+    hit = box_join(points.select("lon", "lat").distinct(), index).select(F.struct(*BOX_COLUMNS).alias("box"))
+    needed = balanced_join(boxed, materialize(hit.distinct()), "box", "semi").select("id")
     return output.save(*source.joined(materialize(needed), "semi"))

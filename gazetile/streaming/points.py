@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gazetile.analytics.movement import TRACK_ORDER, trackable
 from gazetile.functions.coordinates import is_located
 from gazetile.functions.times import utc_day, utc_hour
-from gazetile.operators.lookup import most_specific_place, ranked_index, surface_index, with_place_ids
+from gazetile.operators.copies import Copies
+from gazetile.operators.lookup import most_specific_place, surface_index, weighted_index, with_place_ids
 from gazetile.operators.sequences import with_previous
 from gazetile.operators.skew import balanced_join
 from gazetile.session import concurrently, materialize, materialize_measured
@@ -21,7 +22,7 @@ def geocode_points(
     points: DataFrame, places: DataFrame, output: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Append every report to `points`, with its number of covering places and the most specific one. Stateless."""
-    index = ranked_index(places)
+    index = weighted_index(places)
 
     def tag(batch: DataFrame, changes: Transaction) -> None:
         changes.append("points", most_specific_place(batch, index))
@@ -64,8 +65,10 @@ def track_occupancy(
     """Keep `last_positions` per device, and `occupancy`: how many devices were last seen in each place, and when.
 
     Spark's state holds each device's newest report, so a batch geocodes one point per device that it has heard from.
+    In `last_positions`, a pile of identical places is listed by its lowest id alone.
     """
-    index = surface_index(places, ["id"])
+    copies = Copies(places.select("id", "geom"))
+    index = surface_index(copies.originals, ["id"])
     newest = trackable(points).groupBy("device_id").agg(F.max(F.struct(*TRACK_ORDER, "lon", "lat")).alias("newest"))
 
     def move(batch: DataFrame, changes: Transaction) -> None:
@@ -78,7 +81,7 @@ def track_occupancy(
             .groupBy("id")
             .agg(F.count("*").alias("n_devices"), F.max("ts").alias("latest_ts"))
         )
-        changes.replace("occupancy", places.select("id", "layer").join(occupancy, "id"))
+        changes.replace("occupancy", places.select("id", "layer").join(copies.restore(occupancy, "id"), "id"))
 
     return start_sink(newest.select("device_id", "newest.*"), output, move, interval, output_mode="update")
 

@@ -90,6 +90,14 @@ def test_every_point_gets_a_list_in_layer_order(spark, either_join):
     assert_rows(listed.select("point_id", "n_places", "places.id", "places.placetype"), expected)
 
 
+def test_a_pile_of_copies_is_counted_without_being_listed(spark):
+    places = places_table(spark, [SQUARE] * 2000 + [DONUT] * 3, ["region", "county"] * 1000 + ["country"] * 3)
+    index = lookup.weighted_index(places)
+    found = lookup.most_specific_place(points_table(spark, [(1, 1), (4, 4), (9, 9)]), index)
+    assert index.entries.select("id").distinct().count() == 5
+    assert_rows(found.select("point_id", "n_places", "id"), [(0, 2003, 1), (1, 2000, 1), (2, 0, None)])
+
+
 def test_nothing_to_index_or_to_look_up(spark):
     no_places, points = lookup.ranked_index(places_table(spark, [point(1, 1)])), points_table(spark, [(1, 1)])
     assert rows(lookup.reverse_geocode(points, no_places)) == [(0, 1, 1, 0, [])]
