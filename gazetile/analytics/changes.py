@@ -1,4 +1,4 @@
-"""What a second gazetteer would do to the stored one, for reviewing it before a merge or an upsert."""
+"""What a second gazetteer would do to the stored one, for checking it before a merge or an upsert."""
 
 from __future__ import annotations
 

@@ -23,7 +23,7 @@ Entries = tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]
 
 
 def surface_on_left(polygons: pa.Array) -> Edges:
-    """The edges of valid polygons in ring order, with shells anticlockwise and holes clockwise."""
+    """The edges of polygons in ring order. In valid ones, shells then run anticlockwise and holes clockwise."""
     xy, ring, polygon, row = unnest(polygons, 3)
     edges = path_edges(xy, ring, row[polygon])
     is_shell = np.diff(polygon, prepend=-1) != 0
@@ -119,6 +119,7 @@ def outline_entries(geoms: pa.StructArray) -> Entries:
     first, after_last = runs(edges.row)
     baseline = edges.a.imag[first]
     strip = swept_area(edges.a, edges.b, baseline[edges.row])
+    # Taking each path's total off at its end starts the running sum afresh, which keeps it accurate.
     strip[role & LAST > 0] -= np.bincount(edges.path, strip)
     number = np.arange(len(role)) + edges.path
     table = _edge_table(edges, role)

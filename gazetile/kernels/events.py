@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from gazetile.kernels.arrays import Edges, enumerate_counts
+from gazetile.kernels.arrays import Edges, enumerate_counts, runs
 from gazetile.kernels.entries import BORDER, FIRST, LAST, LINE, OUTLINE_EDGE, swept_area
 from gazetile.kernels.exact import crossing_points, ray_hits, side
 
 # What an event can start (+1) or stop (-1) an outline doing, in order of precedence.
 STEPS = ("along", "against", "inside", "on_line")
 
+_EDGE_BYTES = OUTLINE_EDGE.itemsize
+_BOX_TESTS_AT_ONCE = 4_000_000
+
 # The edges of one side's entries, and the batch row of each.
 _Listed = tuple[np.ndarray, np.ndarray]
 _Events = dict[str, np.ndarray]
@@ -31,12 +36,14 @@ class _Touches(NamedTuple):
 
 
 def _unpack(packed: pa.Array) -> _Listed:
+    """Read a binary column of packed edges without a loop over its rows."""
     packed = pa.concat_arrays([packed.cast(pa.large_binary())])
-    offsets = np.frombuffer(packed.buffers()[1], np.int64, len(packed) + 1) // OUTLINE_EDGE.itemsize
+    offsets = np.frombuffer(packed.buffers()[1], np.int64, len(packed) + 1) // _EDGE_BYTES
     return np.frombuffer(packed.buffers()[2], OUTLINE_EDGE, offsets[-1]), enumerate_counts(np.diff(offsets))[0]
 
 
 def _bounds(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The boxes of edges as four rows: xmin, ymin, xmax and ymax."""
     return np.array([pick(part(a), part(b)) for pick in (np.minimum, np.maximum) for part in (np.real, np.imag)])
 
 
@@ -45,6 +52,7 @@ def _overlap(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _touches(left: _Listed, right: _Listed, shared: np.ndarray) -> _Touches:
+    """The edges that touch within each pair of entries. Only edges that reach into the shared box are tried."""
     (e, e_pair), (f, f_pair) = left, right
     e_box, f_box = _bounds(e["a"], e["b"]), _bounds(f["a"], f["b"])
     i, j = np.flatnonzero(_overlap(e_box, shared[:, e_pair])), np.flatnonzero(_overlap(f_box, shared[:, f_pair]))
@@ -116,7 +124,10 @@ def _path_end_events(subject: _Listed, target: _Listed) -> _Events:
 
 
 def _as_table(events: _Events, shared: np.ndarray, baseline: np.ndarray, of_left: bool) -> pa.Table:
-    """Two edges can meet in several pairs of entries. Only the pair that holds an event's position reports it."""
+    """Place events on their outline. The end of an edge counts as the start of the next, so that events there add up.
+
+    Two edges can meet in several pairs of entries. Only the pair whose box holds an event's position reports it.
+    """
     pair, edge, position = events["pair"], events["edge"], events["position"]
     heading = edge["b"] - edge["a"]
     level = np.abs(heading.real) >= np.abs(heading.imag)
@@ -142,6 +153,13 @@ def _summed(events: pa.Table) -> pa.Table:
     return events.group_by(keys, use_threads=False).aggregate(sums).rename_columns(events.column_names)
 
 
+def bounded_slices(pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices small enough for the box tests of all their edges to be in memory at once."""
+    n_left, n_right = (pc.binary_length(pairs[f"{name}_edges"]).to_numpy() / _EDGE_BYTES for name in ("left", "right"))
+    for start, end in zip(*runs(np.cumsum(n_left * n_right) // _BOX_TESTS_AT_ONCE)):
+        yield pairs.slice(start, end - start)
+
+
 def outline_events(pairs: pa.RecordBatch) -> pa.Table:
     """The events of each row, added up by position. A row has two entries' edges and baselines, and their shared box.
 

@@ -69,7 +69,7 @@ def anticlockwise(edges: Edges) -> np.ndarray:
 
 
 def directed(edges: Edges, forward: np.ndarray) -> Edges:
-    """The same edges, turned round where `forward` is false."""
+    """The same edges, reversed where `forward` is false."""
     return edges._replace(a=np.where(forward, edges.a, edges.b), b=np.where(forward, edges.b, edges.a))
 
 

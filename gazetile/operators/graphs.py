@@ -1,4 +1,4 @@
-"""Following links and finding connected groups, in a number of rounds that grows with the logarithm of the depth."""
+"""Following links and finding connected groups, in a number of passes that grows with the logarithm of the depth."""
 
 from __future__ import annotations
 
@@ -64,7 +64,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
             "id", "ahead.next", "coalesce(ahead.end_id, next) AS end_id", "hops + 1 + coalesce(ahead.hops, 0) AS hops"
         )
 
-    # While any open chain has an end, every round closes the one nearest to it. What stays open must loop.
+    # While any open chain has an end, every pass closes the one nearest to it. What stays open must loop.
     chains = _jump_until(links.selectExpr("id", "next", "id AS end_id", "0L AS hops"), extend, stop_when_stuck=True)
     return chains.selectExpr("id", *(f"if(next IS NULL, {name}, NULL) AS {name}" for name in ("end_id", "hops")))
 
@@ -86,8 +86,8 @@ def _local_roots(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 def connected_components(edges: DataFrame) -> DataFrame:
     """Rows (node, component) for the nodes of edges (a, b). A component is named after an arbitrary member.
 
-    Each round contracts what is connected within a task and goes on with the edges that are left between tasks.
-    Random ranks shrink the graph by a constant share per round whatever its shape (Bögeholz et al., 2020).
+    Each pass contracts what is connected within a task and goes on with the edges that are left between tasks.
+    Random ranks shrink the graph by a constant share per pass whatever its shape (Bögeholz et al., 2020).
     """
     contractions = []
     for seed in count():

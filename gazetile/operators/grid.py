@@ -87,8 +87,9 @@ class GridIndex:
         return cls(stored.drop("_bytes"), sizes)
 
     def where(self, condition: Column | str) -> Self:
-        """The index of just some entries. The old sizes stay as upper bounds."""
-        return replace(self, entries=self.entries.where(condition))
+        """The index of just some entries. They are measured again only if the whole was too large to broadcast."""
+        entries = self.entries.where(condition)
+        return replace(self, entries=entries) if self.is_broadcast else self.of_stored(entries)
 
     @property
     def is_broadcast(self) -> bool:
@@ -102,32 +103,31 @@ class GridIndex:
         n_small = sum(total <= limit for total in accumulate(self.level_bytes[level] for level in levels))
         return [group for group in (levels[:n_small], levels[n_small:]) if group] or [[0]]
 
-    def probe(self, rows: DataFrame, x: str, y: str, condition: Column, finest: str | None = None) -> DataFrame:
+    def _probe_levels(
+        self, levels: list[int], rows: DataFrame, x: str, y: str, condition: Column, finest: str
+    ) -> DataFrame:
+        scales = ", ".join(f"({level}, {float(FANOUT) ** level!r}D)" for level in levels)
+        cell = _cell_key("_level", f"floor({x} * _scale)", f"floor({y} * _scale)")
+        probes = (
+            rows.selectExpr("*", f"inline(array({scales})) AS (_level, _scale)")
+            .where(f"_level <= {finest}")
+            .selectExpr("* EXCEPT (_level, _scale)", f"{cell} AS cell")
+        )
+        entries = self.entries.where(f"grid_level IN ({', '.join(map(str, levels))})")
+        n_bytes = sum(self.level_bytes.get(level, 0) for level in levels)
+        return balanced_join(probes, entries, "cell", condition=condition, other_bytes=n_bytes).drop("cell")
+
+    def probe(self, rows: DataFrame, x: str, y: str, condition: Column, finest: str = str(FINEST_LEVEL)) -> DataFrame:
         """Join `rows` to the entries that share a cell with the position (x, y) and meet `condition`.
 
         Coarse levels, whose cells are the hottest, are small and get broadcast. Levels beyond the broadcast limit
         take a salted shuffle join. `finest` is SQL for the last level that a row should search.
         """
-        groups, joined = self._level_groups(), []
-        if self.is_broadcast and self.level_bytes:
+        groups = self._level_groups()
+        if self.is_broadcast:
             # Neighbouring rows probe the same entries, which keeps those in the processor's cache.
             rows = rows.sortWithinPartitions(F.expr(cell_at(str(groups[0][-1]), x, y)))
-        for levels in groups:
-            scales = ", ".join(f"({level}, {float(FANOUT) ** level!r}D)" for level in levels)
-            probes = rows.selectExpr("*", f"inline(array({scales})) AS (_level, _scale)")
-            if finest is not None:
-                probes = probes.where(f"_level <= {finest}")
-            cell = _cell_key("_level", f"floor({x} * _scale)", f"floor({y} * _scale)")
-            joined.append(
-                balanced_join(
-                    probes.selectExpr("* EXCEPT (_level, _scale)", f"{cell} AS cell"),
-                    self.entries.where(F.col("grid_level").isin(levels)) if len(groups) > 1 else self.entries,
-                    "cell",
-                    condition=condition,
-                    other_bytes=sum(self.level_bytes.get(level, 0) for level in levels),
-                )
-            )
-        return reduce(DataFrame.unionByName, joined).drop("cell")
+        return reduce(DataFrame.union, (self._probe_levels(group, rows, x, y, condition, finest) for group in groups))
 
 
 def box_index(boxes: DataFrame) -> GridIndex:

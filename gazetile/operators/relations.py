@@ -1,6 +1,6 @@
 """How shapes lie to one another, worked out by joining their outlines cell by cell.
 
-No task ever sees two whole geometries. Instead:
+No step needs two whole geometries in one place. Instead:
 
 1. A grid join pairs the index entries of two shapes where they overlap. An entry has a few dozen edges.
 2. Each contact between their edges becomes events on either outline: it enters or leaves the other shape, or starts
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from gazetile.functions.geometry import BOX_COLUMNS, with_box
 from gazetile.kernels.entries import outline_entries
-from gazetile.kernels.events import STEPS, outline_events
+from gazetile.kernels.events import STEPS, bounded_slices, outline_events
 from gazetile.operators.grid import GridIndex
 from gazetile.operators.shapes import cell_entries
 from gazetile.operators.skew import partitioned_by
@@ -94,7 +95,7 @@ def _events(left: GridIndex, right: GridIndex, wanted: str, carried: Sequence[st
     )
 
     def find_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(bounded_slices, batches)):
             events = outline_events(batch)
             columns = [*batch.select(pair_columns).take(events["pair"].to_numpy()), *events.select(_EVENT.names)]
             yield from pa.table(columns, pair_columns + _EVENT.names).to_batches()

@@ -30,7 +30,7 @@ def place_ancestors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def containment_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole containment relation, stored as a table. Equal shapes appear both ways round and are `mutual`."""
+    """The whole containment relation, stored as a table. Equal shapes appear in both roles and are `mutual`."""
     return new_store(spark).publish(pairs=all_containment(table(spark, folder, "places"), ["layer"])).read("pairs")
 
 
