@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gazetile.operators import containment
 from gazetile.operators.features import extract_json
+from gazetile.operators.lookup import PLACE_COLUMNS
 from gazetile.operators.simplify import FILE_TOLERANCE, LARGE_FILE_BYTES
 from gazetile.operators.tiling import Tiling, level_progress
 from gazetile.plans import extracts, geocoding, ingest, maintenance, steps
@@ -216,6 +217,13 @@ def index_boxes(context: Context, table: str, output: str) -> None:
     steps.write_box_index(getattr(context.gazetteer(), table), TableStore(context.spark, output))
 
 
+@command("index-shapes", OUTPUT, argument("--max-error", "trade accuracy for size, in degrees", type=float, default=0))
+def index_shapes(context: Context, output: str, max_error: float) -> None:
+    """Store a lookup index of the places, for `match` to use again and again."""
+    places = context.gazetteer().places.select(*PLACE_COLUMNS, "geom")
+    geocoding.write_lookup_index(places, TableStore(context.spark, output), max_error)
+
+
 @command(
     "merge",
     argument("others", "gazetteers in order of precedence", nargs="+"),
@@ -307,6 +315,13 @@ def geocode(context: Context, points: str, output: str, form: str) -> None:
     GEOCODERS[form](asked, context.gazetteer().places, TableStore(context.spark, output))
 
 
+@command("match", argument("index", "the output of index-shapes"), POINTS)
+def match(context: Context, index: str, points: str) -> DataFrame:
+    """Pair points with the places that cover them, from a stored index alone."""
+    asked = read_table(context.spark, points, "points").select("point_id", "lon", "lat")
+    return geocoding.read_lookup_index(TableStore(context.spark, index)).matches(asked)
+
+
 @command("build-and-geocode", SOURCE, POINTS, OUTPUT)
 def build_and_geocode(context: Context, source: str, points: str, output: str) -> None:
     """Build the gazetteer from feature files, then store the matches of a table of points."""

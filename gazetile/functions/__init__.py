@@ -9,5 +9,5 @@ from pyspark.sql import functions as F
 
 
 def computed_once(value: Column) -> Column:
-    """`value` as a one-row generator, so that a later filter cannot be pushed below it and repeat the work."""
+    """`value` as a one-row generator, so that Spark cannot copy it into later filters or expressions."""
     return F.explode(F.array(value))

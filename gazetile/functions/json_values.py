@@ -15,6 +15,16 @@ _ONE_OBJECT = r"""if({text} RLIKE r'\A\s*\{{',
         if(try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text}), variant_get(pair, '$[0]'), NULL))[0],
     NULL)"""
 
+# Characters that JSON may leave unescaped but that some readers take for the end of a line.
+_UNICODE_LINE_BREAKS = "\u0085\u2028\u2029"
+
+
+def on_one_line(compact_json: Column) -> Column:
+    """The same JSON text with nothing in it that any reader could take for a line break."""
+    for character in _UNICODE_LINE_BREAKS:
+        compact_json = F.replace(compact_json, F.lit(character), F.lit(f"\\u{ord(character):04x}"))
+    return compact_json
+
 
 def parse_object(text: str) -> Column:
     """The variant of a text column that is exactly one JSON object, else null."""

@@ -11,7 +11,7 @@ from gazetile.kernels.mending import first_fault, mend
 from gazetile.operators.skew import spread
 from gazetile.schemas import BOOLEAN, DOUBLE, POLYGONS, STRING, struct
 
-_FAULT = struct(reason=STRING, x=DOUBLE, y=DOUBLE)
+FAULT = struct(reason=STRING, x=DOUBLE, y=DOUBLE)
 MENDED = struct(valid=BOOLEAN, polygons=POLYGONS)
 
 # Polygons that enclose nothing live on as the lines and points that their rings trace.
@@ -38,7 +38,7 @@ REPAIRED = f"""if({{mended}}.valid, {{geom}},
 
 def find_invalid(shapes: DataFrame) -> DataFrame:
     """The rows whose `geom` is not valid by the OGC rules, with the `reason` and position (x, y) of one fault."""
-    checked = spread(shapes).withColumn("_fault", computed_once(F.arrow_udf(first_fault, _FAULT)("geom.polygons")))
+    checked = spread(shapes).withColumn("_fault", computed_once(F.arrow_udf(first_fault, FAULT)("geom.polygons")))
     return checked.where("_fault.reason IS NOT NULL").select(*shapes.columns, "_fault.*")
 
 
@@ -48,6 +48,6 @@ def repair(shapes: DataFrame) -> DataFrame:
     Valid input stays as it is, vertex for vertex. A bow tie becomes two triangles, ground covered twice drops out,
     a stray hole becomes land and spikes vanish.
     """
-    mended = spread(shapes).withColumn("_mended", F.arrow_udf(mend, MENDED)("geom.polygons"))
-    repaired = F.expr(REPAIRED.format(geom="geom", mended="_mended"))
+    mended = spread(shapes).withColumn("_mended", computed_once(F.arrow_udf(mend, MENDED)("geom.polygons")))
+    repaired = computed_once(F.expr(REPAIRED.format(geom="geom", mended="_mended")))
     return mended.withColumns({"geom": repaired, "was_valid": F.col("_mended.valid")}).drop("_mended")

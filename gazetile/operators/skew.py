@@ -13,12 +13,14 @@ from gazetile.session import materialize, task_count
 
 MAX_BROADCAST_BYTES = "spark.gazetile.maxBroadcastBytes"
 ROWS_PER_TASK = "spark.gazetile.rowsPerTask"
+MIN_BYTES_PER_CORE = "spark.gazetile.minBytesPerCore"
 
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _DEFAULT_ROWS_PER_TASK = 1_000_000
+_DEFAULT_BYTES_PER_CORE = 32 << 20
+
 _SAMPLES_PER_TASK = 200
 _MAX_HOT_KEYS = 10_000
-_BYTES_PER_CORE = 32 << 20
 _BYTES_PER_CHECKPOINT_PARTITION = 4 << 20
 
 
@@ -55,7 +57,8 @@ def _is_small(df: DataFrame) -> bool:
             n_bytes += leaf.rdd().getNumPartitions() * _BYTES_PER_CHECKPOINT_PARTITION
         else:
             n_bytes += int(str(leaf.stats().sizeInBytes()))
-    return n_bytes < task_count(df.sparkSession) * _BYTES_PER_CORE
+    bytes_per_core = int(df.sparkSession.conf.get(MIN_BYTES_PER_CORE, str(_DEFAULT_BYTES_PER_CORE)))
+    return n_bytes < task_count(df.sparkSession) * bytes_per_core
 
 
 def spread(df: DataFrame, key: str | None = None) -> DataFrame:

@@ -127,5 +127,6 @@ def localized_lookups(spark: SparkSession, folder: str) -> DataFrame:
 def approx_reverse_geocode(spark: SparkSession, folder: str) -> DataFrame:
     """Each point's regions from a small stored index, which may be wrong within 0.002 degrees of a border."""
     points, places = _points_and_places(spark, folder)
-    stored = geocoding.write_coarse_index(places.where("layer = 'region'"), new_store(spark), COARSE_ERROR)
-    return geocoding.read_coarse_index(stored).matches(points).selectExpr("point_id", "id AS region_id")
+    regions = places.where("layer = 'region'").select("id", "geom")
+    stored = geocoding.write_lookup_index(regions, new_store(spark), COARSE_ERROR)
+    return geocoding.read_lookup_index(stored).matches(points).selectExpr("point_id", "id AS region_id")

@@ -7,21 +7,17 @@ from pyspark.sql import functions as F
 
 from gazetile.functions import properties
 from gazetile.functions.geojson import from_geojson, to_geojson
+from gazetile.functions.json_values import on_one_line
 from gazetile.operators.features import with_document
 from gazetile.operators.skew import spread
 from gazetile.sources.filesystem import literal_glob
 
-# Characters that JSON may leave unescaped but that some readers take for the end of a line.
-_UNICODE_LINE_BREAKS = "\u0085\u2028\u2029"
-
 
 def feature_lines(places: DataFrame) -> DataFrame:
     """One `line` per place, with its id, name, layer and geometry. The stored properties are not exported."""
     members = {properties.ID: "id", properties.PLACETYPE: "layer", properties.NAME: "name"}
     values = F.struct(*(F.col(column).alias(name) for name, column in members.items()))
-    text = F.to_json(values, {"ignoreNullFields": "false"})
-    for character in _UNICODE_LINE_BREAKS:
-        text = F.replace(text, F.lit(character), F.lit(f"\\u{ord(character):04x}"))
+    text = on_one_line(F.to_json(values, {"ignoreNullFields": "false"}))
     line = F.format_string('{"id":%d,"type":"Feature","properties":%s,"geometry":%s}', "id", text, to_geojson())
     return spread(places.select("id", "name", "layer", "geom")).select(line.alias("line"))
 

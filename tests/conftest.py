@@ -6,12 +6,17 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from gazetile.operators.skew import MAX_BROADCAST_BYTES, ROWS_PER_TASK
+from gazetile.operators.skew import MAX_BROADCAST_BYTES, MIN_BYTES_PER_CORE, ROWS_PER_TASK
 from tests.support.jts import Jts
 from tests.support.world import World
 
-# These make small inputs take the paths meant for huge ones: shuffle joins, with hot keys salted.
-AS_IF_HUGE = {MAX_BROADCAST_BYTES: "2000", ROWS_PER_TASK: "50", "spark.sql.autoBroadcastJoinThreshold": "1"}
+# These make small inputs take the paths meant for huge ones: no spreading, and shuffle joins with hot keys salted.
+AS_IF_HUGE = {
+    MAX_BROADCAST_BYTES: "2000",
+    ROWS_PER_TASK: "50",
+    MIN_BYTES_PER_CORE: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "1",
+}
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:

@@ -84,6 +84,8 @@ def test_outputs_feed_later_commands(spark, run, delivery, tmp_path):
     points_table(spark, [(0.5, 2), (9, 9)]).write.parquet(str(tmp_path / "points"))
     run("build-and-geocode", tmp_path / "thin", tmp_path / "points", tmp_path / "matches")
     assert sorted(rows(TableStore(spark, str(tmp_path / "matches")).read("matches").select("id"))) == [(1,), (2,)]
+    run("index-shapes", tmp_path / "index")
+    assert [row[:2] for row in run("match", tmp_path / "index", tmp_path / "points")] == [(0, 1), (0, 2)]
     run("stream", "geocode", tmp_path / "points", tmp_path / "tagged")
     assert sorted(rows(TableStore(spark, str(tmp_path / "tagged")).read("points").select("n_places"))) == [(0,), (2,)]
 
@@ -93,5 +95,23 @@ def test_outputs_feed_later_commands(spark, run, delivery, tmp_path):
     assert [table.count() for table in open_gazetteer(spark, str(tmp_path / "merged"))] == [2, 2, 2]
 
 
+def test_copies_and_updates(spark, run, delivery, tmp_path, capsys):
+    run("build", delivery, "--tolerance", 0.1)
+    points_table(spark, [(6, 6)]).write.parquet(str(tmp_path / "points"))
+    run("extract-around", tmp_path / "points", tmp_path / "small")
+    run("extract-packs", tmp_path / "packs", "--layer", "locality")
+    small = ("--gazetteer", tmp_path / "small")
+    run(*small, "upsert", f"{tmp_path}/packs#3")
+    assert sorted(rows(open_gazetteer(spark, str(tmp_path / "small")).tiles.select("place_id"))) == [(1,), (3,)]
+
+    run(*small, "geocode", tmp_path / "points", tmp_path / "columns", "--form", "columns")
+    assert rows(TableStore(spark, str(tmp_path / "columns")).read("points").select("locality_id")) == [(1,)]
+    run(*small, "export", tmp_path / "export")
+    assert spark.read.text(capsys.readouterr().out.strip()).count() == 2
+    run(*small, "compact")
+    run(*small, "unused")
+    assert "withdrawn/segment=" in capsys.readouterr().out
+
+
 def test_a_ready_made_run_by_name(run, folder):
     assert run("run", "select_bundles", folder)

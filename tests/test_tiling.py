@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gazetile.functions.geometry import BOX_COLUMNS, area
+from gazetile.operators.repair import repair
+from gazetile.operators.simplify import simplify
 from gazetile.operators.tiling import Tiling, level_progress, seed_tiles, split_level, tessellate
 from gazetile.session import materialize
 from tests.support.compare import assert_rows, records, rows
 from tests.support.drawing import (
+    BOW_TIE,
     DONUT,
     U_SHAPE,
     blob,
@@ -87,6 +90,11 @@ def test_one_pass_equals_level_by_level_and_spreading_huge_tiles(spark):
     assert_rows(listing(tessellate(seeds, 40, last_level=50, points_per_task=500)), expected, n_keys=2)
 
 
+def test_repair_simplify_and_tiling_chain_without_storing_in_between(spark, without_broadcasts):
+    tiles = Tiling(max_points=7)(repair(simplify(repair(places_table(spark, [BOW_TIE])), 0.1)))
+    assert rows(tiles.agg(F.count("*"), F.sum(area()))) == [(4, 8)]
+
+
 def test_the_last_level_is_split_and_may_leave_complex_tiles(spark):
     tiles = Tiling(max_points=20, last_level=0)(places_table(spark, [polygon(blob(0, 0, 1, 400)), DONUT]))
     assert sorted(rows(level_progress(tiles, 20, last_level=2))) == [(0, 2, 1), (1, 4, 4), (2, 0, 0)]
