@@ -13,7 +13,7 @@ from gazetile.functions.geometry import area, has_surface, inner_point, surfaces
 from gazetile.functions.json_values import json_type
 from gazetile.operators.containment import containment
 from gazetile.operators.coverage import covered_areas
-from gazetile.operators.edges import COVERED, count_crossings, explode_edges, explode_paths
+from gazetile.operators.edges import COVERED, locate_in_own_shape
 from gazetile.operators.features import ACCEPTED, FAULTY, RETIRED, ZERO_AREA, is_accepted, parse_features, read_members
 from gazetile.operators.relations import outline_index, relate
 from gazetile.operators.shapes import ShapeIndex
@@ -99,8 +99,8 @@ def audit_reported_geometry(places: DataFrame, stored_properties: DataFrame) ->
         lat=properties.label_latitude(),
     )
     described = spread(places.select("id", "geom")).join(reported, "id", "left")
-    edges = explode_edges(explode_paths(described.select("id", "lon", "lat", "geom").dropna()))
-    covering = count_crossings(edges, ["id"]).selectExpr("id", f"{COVERED} AS covered")
+    labelled = described.select("id", "lon", "lat", "geom").dropna()
+    covering = locate_in_own_shape(labelled, ["id"]).selectExpr("id", f"{COVERED} AS covered")
     return (
         described.withColumns({"area": area(), "has_surface": has_surface()})
         .join(covering, "id", "left")

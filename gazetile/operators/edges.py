@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from gazetile.functions.orientation import side_sql
 from gazetile.kernels.entries import BORDER, FIRST, LAST, LINE
 
+# The bits of a hit.
+_CROSSED = 1
+_ON_BORDER = 2
+_ON_LINE_OR_POINT = 4
+
 LOCATION_COLUMNS = ("inside", "on_border", "on_line_or_point")
 
 # The three senses in which a shape can hold a position, as conditions on the location columns.
@@ -42,25 +47,39 @@ def explode_edges(paths: DataFrame) -> DataFrame:
     )
 
 
-def count_crossings(pairs: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
-    """Reduce rows of a position (lon, lat) and an edge (ax, ay, bx, by, role) to one location per group of `keys`.
+def cast_rays(pairs: DataFrame) -> DataFrame:
+    """From rows of a position (lon, lat) and an edge (ax, ay, bx, by, role), keep those near a ray to the east.
 
-    `inside` means strictly inside the even-odd surface, `on_border` on its border, and `on_line_or_point` on a point
-    or on a line other than at its ends. Groups that a ray to the east never meets are left out.
+    The edge is replaced by `hit`, which says whether the ray crosses it or starts on it.
     """
-    on_edge = "side = 0 AND lon >= least(ax, bx)"
-    on_border = f"any({on_edge} AND role & {BORDER} > 0)"
-    at_line_end = f"""role & {LINE | FIRST} = {LINE | FIRST} AND lon = ax AND lat = ay
-        OR role & {LINE | LAST} = {LINE | LAST} AND lon = bx AND lat = by"""
-    crossed = f"role & {BORDER} > 0 AND (ay > lat) != (by > lat) AND side = signum(by - ay)"
+    hit = f"""CASE
+        WHEN side != 0 OR lon < least(ax, bx) THEN
+            if(role & {BORDER} > 0 AND (ay > lat) != (by > lat) AND side = signum(by - ay), {_CROSSED}, 0)
+        WHEN role & {BORDER} > 0 THEN {_ON_BORDER}
+        WHEN role & {LINE | FIRST} = {LINE | FIRST} AND lon = ax AND lat = ay THEN 0
+        WHEN role & {LINE | LAST} = {LINE | LAST} AND lon = bx AND lat = by THEN 0
+        ELSE {_ON_LINE_OR_POINT} END AS hit"""
     return (
         pairs.where("lat >= least(ay, by) AND lat <= greatest(ay, by) AND lon <= greatest(ax, bx)")
-        .withColumn("side", F.expr(side_sql("ax", "ay", "bx", "by", "lon", "lat")))
-        .groupBy(*keys)
-        .agg(
-            *(F.expr(f"first({name}) AS {name}") for name in carried),
-            F.expr(f"sum(int({crossed})) % 2 = 1 AND NOT {on_border} AS inside"),
-            F.expr(f"{on_border} AS on_border"),
-            F.expr(f"any({on_edge} AND role & {BORDER} = 0 AND NOT ({at_line_end})) AS on_line_or_point"),
-        )
+        .selectExpr("*", f"{side_sql('ax', 'ay', 'bx', 'by', 'lon', 'lat')} AS side")
+        .selectExpr("* EXCEPT (ax, ay, bx, by, role, side)", hit)
     )
+
+
+def sum_hits(hits: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """Reduce the rows of `cast_rays` to one location per group of `keys`, which stand for a position and a shape.
+
+    `inside` means strictly inside the even-odd surface, `on_border` on its border, and `on_line_or_point` on a point
+    or on a line other than at its ends.
+    """
+    return hits.groupBy(*keys).agg(
+        *(F.expr(f"first({name}) AS {name}") for name in carried),
+        F.expr(f"bit_xor(hit) & {_CROSSED} > 0 AND bit_or(hit) & {_ON_BORDER} = 0 AS inside"),
+        F.expr(f"bit_or(hit) & {_ON_BORDER} > 0 AS on_border"),
+        F.expr(f"bit_or(hit) & {_ON_LINE_OR_POINT} > 0 AS on_line_or_point"),
+    )
+
+
+def locate_in_own_shape(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The location of each row's position (lon, lat) in its own `geom`. A row that is plainly outside is left out."""
+    return sum_hits(cast_rays(explode_edges(explode_paths(rows))), keys)

@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 from gazetile.functions.coordinates import is_located
 from gazetile.functions.layers import layer_rank
 from gazetile.operators.copies import Copies, lowest_id_per_shape
-from gazetile.operators.edges import (
-    COVERED,
-    IN_INTERIOR,
-    STRICTLY_INSIDE,
-    count_crossings,
-    explode_edges,
-    explode_paths,
-)
+from gazetile.operators.edges import COVERED, IN_INTERIOR, STRICTLY_INSIDE, locate_in_own_shape
 from gazetile.operators.grid import box_holds
 from gazetile.operators.shapes import ShapeIndex
 from gazetile.operators.skew import balanced_join, partitioned_by, spread
@@ -74,7 +67,7 @@ def scan_positions(
     pairs = spread(places).selectExpr("*", f"inline({positions_sql(dict.fromkeys(map(tuple, positions)))})")
     keys = ["lon", "lat", *PLACE_COLUMNS]
     candidates = pairs.where(box_holds("lon", "lat") if use_boxes else is_located()).select(*keys, "geom")
-    return count_crossings(explode_edges(explode_paths(candidates)), keys).where(test).select(*keys)
+    return locate_in_own_shape(candidates, keys).where(test).select(*keys)
 
 
 def summarize_matches(

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from gazetile.functions.geometry import surfaces
 from gazetile.kernels.entries import Entries, lookup_entries
-from gazetile.operators.edges import COVERED, LOCATION_COLUMNS, count_crossings
+from gazetile.operators.edges import COVERED, LOCATION_COLUMNS, cast_rays, sum_hits
 from gazetile.operators.grid import GridIndex, box_holds, cell_at
 from gazetile.operators.skew import partitioned_by, spread
 from gazetile.schemas import BOX, DOUBLE, INT, struct
@@ -64,14 +64,17 @@ class ShapeIndex(GridIndex):
     def locate(self, points: DataFrame, key: str = "point_id", condition: Column | None = None) -> DataFrame:
         """One row per point (key, lon, lat, ...) and shape that may hold it, with the columns of both and of the test.
 
-        While the index is broadcast, the only shuffle is that of the bare points by `key`, and grouping or joining
-        the result by `key` reuses it.
+        The result is partitioned by `key`, so grouping or joining it by that needs no further shuffle. While the index
+        is broadcast, it is the bare points that are shuffled for this, and nothing else is.
         """
         shape_columns = [name for name in self.entries.columns if name not in (*_ENTRY.names, "cell")]
         near = box_holds("lon", "lat") if condition is None else box_holds("lon", "lat") & condition
-        candidates = self.probe(partitioned_by(points, key) if self.is_broadcast else points, "lon", "lat", near)
-        carried = [name for name in points.columns if name != key]
-        return count_crossings(candidates.selectExpr("*", "inline(edges)"), [key, *shape_columns], carried)
+
+        def hits_of(rows: DataFrame) -> DataFrame:
+            return cast_rays(self.probe(rows, "lon", "lat", near).selectExpr("*", "inline(edges)"))
+
+        hits = hits_of(partitioned_by(points, key)) if self.is_broadcast else partitioned_by(hits_of(points), key)
+        return sum_hits(hits, [key, *shape_columns], [name for name in points.columns if name != key])
 
     def matches(self, points: DataFrame, test: str = COVERED, key: str = "point_id") -> DataFrame:
         """The pairs of a point and a shape that pass `test`."""
