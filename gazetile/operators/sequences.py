@@ -45,3 +45,17 @@ def with_run_start(sliced: DataFrame, key: str, order: Sequence[str], starts_run
     marked = materialize(sliced.withColumn("run", F.when(starts_run, F.struct(*order))).drop("previous"))
     latest = F.last("run", ignorenulls=True).over(Window.partitionBy(key, "slice").orderBy(*order))
     return _carried_over(marked, key, F.col("run")).withColumn("run", F.coalesce(latest, "_carried")).drop("_carried")
+
+
+def with_total_before(rows: DataFrame, order: Sequence[Column], value: Column, name: str) -> DataFrame:
+    """Add the column `name`: the sum of `value` over all rows that come earlier in `order`, which must have no ties.
+
+    Each slice sums its own rows, and only one total per slice is brought together and broadcast.
+    """
+    sliced = materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy("_slice").agg(F.sum(value).alias("_total"))
+    offsets = totals.select("_slice", F.sum("_total").over(earlier_slices).alias("_offset"))
+    earlier_rows = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.zeroifnull("_offset") + F.zeroifnull(F.sum(value).over(earlier_rows))
+    return sliced.join(F.broadcast(offsets), "_slice").withColumn(name, total).drop("_slice", "_offset")
