@@ -31,7 +31,7 @@ SENTENCES = {
     "GplGrant": _GRANT + _GPL + f"(?!{_VERSION}[23])",
     "MplGrant": rf"(?:{_GRANT}|subject to the terms of the )(?:mozilla public license|mpl)",
     "ApacheGrant": _GRANT + r"apache(?! (?:software )?(?:license )?(?:version )?1\b)(?= (?:software )?license| v?2)",
-    "MitGrant": _GRANT + r"mit(?= (?:style )?license| or |$)",
+    "MitGrant": _GRANT + r"mit(?= (?:style )?license| or |$)|spdx license identifier mit",
     "MitPermission": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MitCondition": r"the above copyright notice and this permission notice (?:\w+ ){0,4}shall be included",
     "IscGrant": _GRANT + "isc",

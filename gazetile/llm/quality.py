@@ -19,15 +19,18 @@ from gazetile.session import materialize
 
 CHUNK_BYTES = 64
 FILTER_BYTES = 5
-_PADDING = 256
 _N_POSITIONS = CHUNK_BYTES - FILTER_BYTES + 1
+# The network reads the 256 byte values and two more symbols.
+_PADDING, _ECHO = 256, 257
+_ECHO_REACH = 24
 
 
 def byte_chunks(texts: pa.Array, max_chunks: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Evenly spaced chunks from each text's first byte to its last, and how many each text has.
 
     They overlap so that every window of `FILTER_BYTES` lies within a chunk, unless `max_chunks` thins them out for
-    training. A text shorter than one chunk is padded with a symbol that is no byte.
+    training. A text shorter than one chunk is padded. A byte is given as an echo if it ends four bytes that also came
+    just before: a narrow filter cannot compare bytes, and would otherwise have to learn each repeated word by heart.
     """
     data, offsets = text_bytes(texts)
     last_start = np.maximum(np.diff(offsets) - CHUNK_BYTES, 0)
@@ -35,7 +38,13 @@ def byte_chunks(texts: pa.Array, max_chunks: int | None = None) -> tuple[np.ndar
     text, number = enumerate_counts(counts)
     starts = offsets[text] + number * last_start[text] // np.maximum(counts[text] - 1, 1)
     windows = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, CHUNK_BYTES)), CHUNK_BYTES)
-    chunks = windows[starts].astype(np.int16)
+    columns = np.ascontiguousarray(windows[starts].T, np.uint32)
+    fours = columns[:-3] << 24 | columns[1:-2] << 16 | columns[2:-1] << 8 | columns[3:]
+    is_echo = np.zeros(fours.shape, bool)
+    for lag in range(1, _ECHO_REACH + 1):
+        is_echo[lag:] |= fours[lag:] == fours[:-lag]
+    columns[3:][is_echo] = _ECHO
+    chunks = np.ascontiguousarray(columns.T, np.int16)
     chunks[np.arange(CHUNK_BYTES) >= (offsets[text + 1] - starts)[:, None]] = _PADDING
     return chunks, counts
 
@@ -46,7 +55,7 @@ class ByteConvNet(NamedTuple):
     The mean vote of a document's chunks is the logit of its probability.
     """
 
-    filters: np.ndarray  # position in the window, byte value, filter
+    filters: np.ndarray  # position in the window, symbol, filter
     hidden: np.ndarray
     hidden_bias: np.ndarray
     output: np.ndarray
@@ -79,7 +88,7 @@ def _fit_network(chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, ste
     n_filters, n_hidden, n_documents, n_chunks = 32, 32, 32, 4
     random = np.random.default_rng(seed)
     net = ByteConvNet(
-        filters=random.normal(0, 0.1, (FILTER_BYTES, _PADDING + 1, n_filters)).astype(np.float32),
+        filters=random.normal(0, 0.1, (FILTER_BYTES, _ECHO + 1, n_filters)).astype(np.float32),
         hidden=random.normal(0, n_filters**-0.5, (n_filters, n_hidden)),
         hidden_bias=np.full(n_hidden, 0.1),
         output=np.zeros(n_hidden),
@@ -192,8 +201,8 @@ class QualityLimits:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_char_distance: float = 0.28
-    max_word_distance: float = 0.35
+    max_char_distance: float = 0.3
+    max_word_distance: float = 0.15
     # A histogram of fewer characters or words than this says too little to reject a document.
     min_chars_to_compare: int = 100
     min_words_to_compare: int = 40
@@ -370,8 +379,9 @@ def _judge(
         char_distance[nearer], word_distance[nearer], word_bins[nearer] = by_chars[nearer], by_words[nearer], n_bins
 
     def diverges(distance: np.ndarray, limit: float, n: np.ndarray, min_n: int, n_bins: np.ndarray | int) -> np.ndarray:
-        """A sample of n from the reference itself has a squared distance of about (bins - 1) / (8 n ln 2)."""
-        return (n >= min_n) & (distance**2 > limit**2 + (n_bins - 1) / (8 * np.log(2) * np.maximum(n, 1)))
+        """Allow twice the squared distance that a sample of n from the reference itself has on average."""
+        by_chance = (n_bins - 1) / (8 * np.log(2) * np.maximum(n, 1))
+        return (n >= min_n) & (distance**2 > limit**2 + 2 * by_chance)
 
     odd_chars = diverges(
         char_distance, limits.max_char_distance, n_chars, limits.min_chars_to_compare, len(CHARACTER_CLASSES)
