@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from gazetile import schemas
 from gazetile.session import materialize, task_count
+from gazetile.sources.filesystem import StoragePath
 
 MAX_BROADCAST_BYTES = "spark.gazetile.maxBroadcastBytes"
 ROWS_PER_TASK = "spark.gazetile.rowsPerTask"
@@ -20,8 +18,8 @@ _DEFAULT_ROWS_PER_TASK = 1_000_000
 _DEFAULT_BYTES_PER_CORE = 32 << 20
 
 _SAMPLES_PER_TASK = 200
-_MAX_HOT_KEYS = 10_000
-_BYTES_PER_CHECKPOINT_PARTITION = 4 << 20
+# Hot keys are listed by a hash in this range, so the list stays small however many of them there are.
+_HOT_SLOTS = 1 << 16
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -31,39 +29,51 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def _bytes_sql(value: str, data_type: DataType) -> str:
-    if isinstance(data_type, (StringType, BinaryType)):
-        return f"16L + coalesce(octet_length({value}), 0)"
+def _fixed_bytes(data_type: DataType) -> int | None:
+    """The bytes of every value of a type, or None if that depends on the value."""
+    if isinstance(data_type, StructType):
+        sizes = [_fixed_bytes(field.dataType) for field in data_type]
+        return None if None in sizes else 16 + sum(sizes)
+    return None if isinstance(data_type, (StringType, BinaryType, ArrayType)) else 8
+
+
+def _varying_bytes(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
-        return " + ".join(["16L", *(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
-    if isinstance(data_type, ArrayType):
-        each = _bytes_sql("item", data_type.elementType)
-        if "item" in each:
-            return f"24L + coalesce(aggregate({value}, 0L, (total, item) -> total + {each}), 0)"
-        return f"24L + greatest(size({value}), 0) * ({each})"
-    return "8L"
+        return sum((_fixed_bytes(f.dataType) or _varying_bytes(value[f.name], f.dataType) for f in data_type), 16)
+    if not isinstance(data_type, ArrayType):
+        return F.zeroifnull(F.octet_length(value)).cast("long") + 16
+    if each := _fixed_bytes(data_type.elementType):
+        return F.zeroifnull(F.array_size(value)).cast("long") * each + 24
+    zero = F.lit(0).cast("long")
+    total = F.aggregate(value, zero, lambda so_far, item: so_far + _varying_bytes(item, data_type.elementType))
+    return F.zeroifnull(total) + 24
 
 
 def row_bytes(df: DataFrame) -> Column:
     """About how many bytes a row of `df` takes in a broadcast table."""
-    return F.expr(" + ".join(["32L", *(_bytes_sql(f"`{field.name}`", field.dataType) for field in df.schema)]))
+    fixed = sum(_fixed_bytes(field.dataType) or 0 for field in df.schema)
+    varying = (_varying_bytes(F.col(f.name), f.dataType) for f in df.schema if not _fixed_bytes(f.dataType))
+    return sum(varying, F.lit(32 + fixed).cast("long"))
 
 
 def _is_small(df: DataFrame) -> bool:
-    """Whether all that `df` reads is so little that Spark would leave cores idle. Only speed depends on the answer."""
+    """Whether the files that `df` reads are so little that Spark would leave cores idle.
+
+    The answer only chooses a number of tasks. Hot keys are split in the same way at every size.
+    """
     leaves, n_bytes = df._jdf.queryExecution().analyzed().collectLeaves(), 0
     for leaf in map(leaves.apply, range(leaves.size())):
-        if leaf.nodeName() == "LogicalRDD":
-            n_bytes += leaf.rdd().getNumPartitions() * _BYTES_PER_CHECKPOINT_PARTITION
+        if leaf.nodeName() == "LogicalRDD" and (checkpoint := leaf.rdd().getCheckpointFile()).isDefined():
+            n_bytes += StoragePath(df.sparkSession, checkpoint.get()).size()
         else:
             n_bytes += int(str(leaf.stats().sizeInBytes()))
     bytes_per_core = int(df.sparkSession.conf.get(MIN_BYTES_PER_CORE, str(_DEFAULT_BYTES_PER_CORE)))
     return n_bytes < task_count(df.sparkSession) * bytes_per_core
 
 
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Give every core a share of a small input, by `key` or else the first column. A large one is not shuffled."""
-    return df.repartition(task_count(df.sparkSession), key or df.columns[0]) if _is_small(df) else df
+def spread(df: DataFrame) -> DataFrame:
+    """Give every core a share of a small input, by its first column. A large one is not shuffled."""
+    return df.repartition(task_count(df.sparkSession), df.columns[0]) if _is_small(df) else df
 
 
 def partitioned_by(df: DataFrame, *keys: str) -> DataFrame:
@@ -72,17 +82,32 @@ def partitioned_by(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def rebalanced_by(df: DataFrame, key: str) -> DataFrame:
-    """Bring the rows of each key together for writing, but let Spark split a key that has too many."""
-    return spread(df, key) if _is_small(df) else df.hint("rebalance", key)
+    """Deal the rows into even tasks for writing: a rare key stays together and a hot one spans as many as it fills.
+
+    Finding the ranges reads `df` once more, so it should be stored.
+    """
+    order = (key, F.xxhash64(*df.columns))
+    return df.repartitionByRange(task_count(df.sparkSession), *order) if _is_small(df) else df.repartitionByRange(*order)
 
 
-def _hot_keys(rows: DataFrame, key: str) -> list[tuple]:
-    """The keys with more rows than one task should take, each with the number of tasks it needs."""
+def _slot(key: str) -> Column:
+    return F.pmod(F.hash(key), F.lit(_HOT_SLOTS))
+
+
+def _hot_slots(rows: DataFrame, key: str) -> list[tuple]:
+    """The slots of the keys with more rows than one task should take, each with the tasks that its hottest key needs."""
     rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
     fraction = min(_SAMPLES_PER_TASK / rows_per_task, 1.0)
-    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    hottest = counts.where(F.col("count") > fraction * rows_per_task).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return [(value, math.ceil(count / (fraction * rows_per_task))) for value, count in hottest]
+    return (
+        rows.select(key)
+        .sample(fraction, seed=0)
+        .groupBy(key)
+        .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).alias("_lanes"))
+        .where(F.col("_lanes") > 1)
+        .groupBy(_slot(key))
+        .agg(F.max("_lanes"))
+        .collect()
+    )
 
 
 def _join(rows: DataFrame, other: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:
@@ -92,27 +117,33 @@ def _join(rows: DataFrame, other: DataFrame, keys: list[str], how: str, conditio
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, key: str, how: str = "inner", condition: Column | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    key: str,
+    how: str = "inner",
+    condition: Column | None = None,
+    keep_lane: bool = False,
 ) -> DataFrame:
     """A shuffle join that deals the rows of each hot key out to several tasks, and copies `other` only for those.
 
     A sample merely picks the keys to split, so it cannot change the result. The salt is a hash of the row and
-    therefore the same when a lost task is run again. `how` must not preserve the rows of `other`.
+    therefore the same when a lost task is run again. `how` must not preserve the rows of `other`. With `keep_lane` the
+    salt stays as `_lane`, and grouping by the key, the lane and anything else needs no further shuffle.
     """
-    hot = _hot_keys(rows, key)
+    hot = _hot_slots(rows, key)
     if not hot:
-        return _join(rows, other.hint("merge"), [key], how, condition)
-    schema = schemas.struct(_hot_key=rows.schema[key].dataType, _lanes=schemas.INT)
-    lanes = F.broadcast(rows.sparkSession.createDataFrame(hot, schema))
-    n_lanes = F.coalesce("_lanes", F.lit(1))
+        joined = _join(rows, other.hint("merge"), [key], how, condition).withColumn("_lane", F.lit(0))
+    else:
+        lanes = F.broadcast(rows.sparkSession.createDataFrame(hot, "_slot int, _lanes int"))
+        n_lanes = F.coalesce("_lanes", F.lit(1))
 
-    def with_lane(df: DataFrame, lane: Column) -> DataFrame:
-        marked = df.join(lanes, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-        return marked.withColumn("_lane", lane).drop(*schema.names)
+        def with_lane(df: DataFrame, lane: Column) -> DataFrame:
+            return df.join(lanes, _slot(key) == F.col("_slot"), "left").withColumn("_lane", lane).drop(*lanes.columns)
 
-    dealt = with_lane(rows, F.pmod(F.hash(*rows.columns), n_lanes))
-    copied = with_lane(other, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-    return _join(dealt, copied.hint("merge"), [key, "_lane"], how, condition).drop("_lane")
+        dealt = with_lane(rows, F.pmod(F.hash(*rows.columns), n_lanes))
+        copied = with_lane(other, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+        joined = _join(dealt, copied.hint("merge"), [key, "_lane"], how, condition)
+    return joined if keep_lane else joined.drop("_lane")
 
 
 def balanced_join(
@@ -125,7 +156,8 @@ def balanced_join(
 ) -> DataFrame:
     """Join on a key that may be hot in `rows`: broadcast `other` if it measures small enough, else salt.
 
-    Measuring reads `other` once more, so pass `other_bytes` where its size is already known.
+    The key must have the same type on both sides. Measuring reads `other` once more, so pass `other_bytes` where its
+    size is already known.
     """
     if other_bytes is None:
         other_bytes = other.agg(F.sum(row_bytes(other))).first()[0] or 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -12,8 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-_LOCAL_SCRATCH = "spark.gazetile.localScratch"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+LOCAL_SCRATCH_VARIABLE = "GAZETILE_LOCAL_SCRATCH"
 
 
 def get_session(app_name: str = "gazetile") -> SparkSession:
@@ -23,19 +22,20 @@ def get_session(app_name: str = "gazetile") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
         .getOrCreate()
     )
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may do without the setting."""
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.conf.get(_LOCAL_SCRATCH, None)
+    """The folder that every executor can reach.
+
+    Only a local session may do without the setting. It uses the folder that the environment names, or its warehouse.
+    """
+    folder = spark.conf.get(CHECKPOINT_DIR, None)
     if folder is None:
-        if not spark.conf.get("spark.master").startswith("local"):
+        if spark.conf.get("spark.master").partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="gazetile-")
-        spark.conf.set(_LOCAL_SCRATCH, folder)
+        folder = os.environ.get(LOCAL_SCRATCH_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
     return folder.rstrip("/")
 
 
