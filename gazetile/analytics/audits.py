@@ -12,11 +12,12 @@ from gazetile.functions import properties
 from gazetile.functions.geometry import area, has_surface, inner_point, surfaces
 from gazetile.functions.json_values import json_type
 from gazetile.operators.containment import containment
+from gazetile.operators.copies import Copies
 from gazetile.operators.coverage import covered_areas
 from gazetile.operators.edges import COVERED, locate_in_own_shape
 from gazetile.operators.features import ACCEPTED, FAULTY, RETIRED, ZERO_AREA, is_accepted, parse_features, read_members
+from gazetile.operators.lookup import tile_index
 from gazetile.operators.relations import outline_index, relate
-from gazetile.operators.shapes import ShapeIndex
 from gazetile.operators.skew import balanced_join, spread
 from gazetile.session import concurrently, materialize
 from gazetile.sources.gazetteer import Gazetteer
@@ -52,11 +53,17 @@ def integrity_problems(places: DataFrame, stored_properties: DataFrame) -> DataF
         own_name=properties.place_name(),
         own_layer=properties.place_layer(),
     )
-    differences = ", ".join(f"if(own_{name} <=> {name}, NULL, '{name}_differs')" for name in ("id", "name", "layer"))
-    problems = f"""CASE WHEN readable IS NULL THEN array('no_properties') WHEN is_place IS NULL THEN array('no_place')
-        WHEN NOT readable THEN array('bad_blob') ELSE array({differences}) END"""
-    paired = places.selectExpr("id", "name", "layer", "true AS is_place").join(claimed, "id", "full")
-    return paired.selectExpr("id", f"explode({problems}) AS problem").where("problem IS NOT NULL")
+    differences = (
+        F.when(~F.col(f"own_{name}").eqNullSafe(F.col(name)), f"{name}_differs") for name in ("id", "name", "layer")
+    )
+    problems = (
+        F.when(F.isnull("readable"), F.lit(["no_properties"]))
+        .when(F.isnull("is_place"), F.lit(["no_place"]))
+        .when(~F.col("readable"), F.lit(["bad_blob"]))
+        .otherwise(F.array(*differences))
+    )
+    paired = places.select("id", "name", "layer", F.lit(True).alias("is_place")).join(claimed, "id", "full")
+    return paired.select("id", F.explode(problems).alias("problem")).where(F.col("problem").isNotNull())
 
 
 def property_profile(places: DataFrame, stored_properties: DataFrame) -> DataFrame:
@@ -65,7 +72,7 @@ def property_profile(places: DataFrame, stored_properties: DataFrame) -> DataFra
     return (
         members.join(places.select("id", "layer"), "id")
         .select("layer", F.explode_outer("members").alias("member", "value"))
-        .where("member IS NOT NULL")
+        .where(F.col("member").isNotNull())
         .groupBy("layer", "member", json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("n_places"))
     )
@@ -75,15 +82,21 @@ def audit_declared_parents(places: DataFrame, stored_properties: DataFrame) -> D
     """Rows (id, parent_id, verdict): undeclared, self, unknown, or by geometry contained, partial or apart."""
     declared = materialize(declared_parents(places.select("id"), stored_properties))
     index = outline_index(places.select("id", "geom").join(declared, "id"))
-    related = relate(index, index.where("parent_id != id"), "left_id = right_parent_id")
-    known = places.selectExpr("id AS parent_id", "true AS known")
-    verdict = """CASE WHEN parent_id IS NULL THEN 'undeclared' WHEN parent_id = id THEN 'self'
-        WHEN known IS NULL THEN 'unknown' WHEN left_contains THEN 'contained'
-        WHEN NOT left_contains THEN 'partial' ELSE 'apart' END AS verdict"""
+    names_itself = F.col("parent_id") == F.col("id")
+    related = relate(index, index.where(~names_itself), F.col("left_id") == F.col("right_parent_id"))
+    known = places.select(F.col("id").alias("parent_id"), F.lit(True).alias("known"))
+    verdict = (
+        F.when(F.isnull("parent_id"), "undeclared")
+        .when(names_itself, "self")
+        .when(F.isnull("known"), "unknown")
+        .when(F.col("left_contains"), "contained")
+        .when(~F.col("left_contains"), "partial")
+        .otherwise("apart")
+    )
     return (
         balanced_join(declared, known, "parent_id", "left")
-        .join(related.selectExpr("right_id AS id", "left_contains"), "id", "left")
-        .selectExpr("id", "parent_id", verdict)
+        .join(related.select(F.col("right_id").alias("id"), "left_contains"), "id", "left")
+        .select("id", "parent_id", verdict.alias("verdict"))
     )
 
 
@@ -99,40 +112,41 @@ def audit_reported_geometry(places: DataFrame, stored_properties: DataFrame) ->
         lat=properties.label_latitude(),
     )
     described = spread(places.select("id", "geom")).join(reported, "id", "left")
-    labelled = described.select("id", "lon", "lat", "geom").dropna()
-    covering = locate_in_own_shape(labelled, ["id"]).selectExpr("id", f"{COVERED} AS covered")
+    label = F.array(F.struct(F.col("lon").alias("x"), F.col("lat").alias("y"))).alias("positions")
+    covering = locate_in_own_shape(described.dropna(subset=["lon", "lat"]).select("id", label, "geom"), ["id"])
+    true_area, reported_area = F.col("area"), F.col("reported_area")
+    area_verdict = (
+        F.when(reported_area.isNull(), "unreported")
+        .when((reported_area == 0) & (true_area > 0), "false_zero")
+        .when(F.abs(reported_area - true_area) <= AREA_SLACK + AREA_SHARE * true_area, "ok")
+        .otherwise("off")
+    )
+    label_verdict = (
+        F.when(F.isnull("lon") | F.isnull("lat"), "unreported")
+        .when(~F.col("has_surface"), "no_surface")
+        .when(F.col(COVERED), "inside")
+        .otherwise("outside")
+    )
     return (
         described.withColumns({"area": area(), "has_surface": has_surface()})
-        .join(covering, "id", "left")
-        .selectExpr(
-            "id",
-            "area",
-            "reported_area",
-            f"""CASE WHEN reported_area IS NULL THEN 'unreported' WHEN reported_area = 0 AND area > 0 THEN 'false_zero'
-                WHEN abs(reported_area - area) <= {AREA_SLACK}D + {AREA_SHARE}D * area THEN 'ok'
-                ELSE 'off' END AS area_verdict""",
-            """CASE WHEN lon IS NULL OR lat IS NULL THEN 'unreported' WHEN NOT has_surface THEN 'no_surface'
-                WHEN covered THEN 'inside' ELSE 'outside' END AS label_verdict""",
-        )
+        .join(covering.select("id", COVERED), "id", "left")
+        .select("id", "area", "reported_area", area_verdict.alias("area_verdict"), label_verdict.alias("label_verdict"))
     )
 
 
 def lookup_self_test(places: DataFrame, tiles: DataFrame) -> DataFrame:
     """Look up an inner point of every surface in the tiles: id, layer, lon, lat, whether it was `found`, n_matches."""
     inner_points = spread(surfaces(places)).select("id", "layer", inner_point().alias("spot"))
-    probes, index = concurrently(
-        places.sparkSession,
-        lambda: materialize(inner_points),
-        lambda: ShapeIndex.of_shapes(tiles.selectExpr("place_id AS id", "geom")),
-    )
+    probes, index = concurrently(places.sparkSession, lambda: materialize(inner_points), lambda: tile_index(tiles))
+    position = F.col("spot.x").alias("lon"), F.col("spot.y").alias("lat")
     # Identical shapes have the same inner point, which is looked up once.
-    spots = probes.groupBy("spot").agg(F.min("id").alias("point_id"))
-    matches = index.matches(spots.selectExpr("point_id", "spot.x AS lon", "spot.y AS lat"))
-    matches = materialize(matches.selectExpr("id", "struct(lon AS x, lat AS y) AS spot", "true AS found"))
+    spots = probes.groupBy("spot").agg(F.min("id").alias("point_id")).select("point_id", *position)
+    spot = F.struct(F.col("lon").alias("x"), F.col("lat").alias("y")).alias("spot")
+    matches = materialize(index.matches(spots).select("id", spot, F.lit(True).alias("found")))
     counted = balanced_join(probes, matches.groupBy("spot").agg(F.count("*").alias("n_matches")), "spot", "left")
     return (
         counted.join(matches, ["id", "spot"], "left")
-        .selectExpr("id", "layer", "spot.x AS lon", "spot.y AS lat", "found", "n_matches")
+        .select("id", "layer", *position, "found", "n_matches")
         .fillna({"found": False, "n_matches": 0})
     )
 
@@ -142,9 +156,11 @@ def layer_coverage(places: DataFrame, parent_layer: str, child_layers: Sequence[
     is_parent, is_child = (F.col("layer") == parent_layer) & has_surface(), F.col("layer").isin(*child_layers)
 
     def count_contained() -> DataFrame:
-        index = outline_index(places.where(is_parent | is_child).select("id", "layer", "geom"))
-        pairs = containment(index.where(~is_child), index.where(is_child), carried=("layer",))
-        return pairs.groupBy("parent_id", F.col("child_layer").alias("layer")).agg(F.count("*").alias("n_contained"))
+        copies = Copies(places.where(is_parent | is_child).select("id", "layer", "geom"), "layer")
+        index = outline_index(copies.originals)
+        pairs = containment(index.where(~is_child), index.where(is_child), carried=("layer", "n_copies"))
+        by_layer = pairs.groupBy("parent_id", F.col("child_layer").alias("layer"))
+        return copies.restore(by_layer.agg(F.sum("child_n_copies").alias("n_contained")), "parent_id")
 
     contained, covered = concurrently(
         places.sparkSession, count_contained, lambda: covered_areas(places, parent_layer, child_layers)
@@ -178,15 +194,15 @@ def bundle_losses(archives: DataFrame, files: DataFrame, damaged: DataFrame) ->
         .join(damaged, "file_name", "left")
         .join(counts, "file_name", "left")
         .fillna(0)
-        .selectExpr(
+        .select(
             "file_name",
-            "damage IS NOT NULL AS damaged",
+            F.col("damage").isNotNull().alias("damaged"),
             "n_files",
             "n_zero_area",
             "n_retired",
             "n_bad",
-            "n_loadable - n_places AS n_duplicate",
+            (F.col("n_loadable") - F.col("n_places")).alias("n_duplicate"),
             "n_places",
-            "n_places > 0 AS keep",
+            (F.col("n_places") > 0).alias("keep"),
         )
     )

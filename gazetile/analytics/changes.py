@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazetile.functions.geometry import area
@@ -22,12 +22,17 @@ def diff(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """
     old = stored.select("id", F.struct(*_COMPARED).alias("old"))
     new = staged.select("id", F.struct(*_COMPARED).alias("new"))
-    return old.join(new, "id", "full").selectExpr(
-        "id",
-        """CASE WHEN new IS NULL THEN 'only_stored' WHEN old IS NULL THEN 'only_staged'
-            WHEN old <=> new THEN 'same' ELSE 'changed' END AS status""",
-        *(f"if(status LIKE 'only%', NULL, NOT old.{name} <=> new.{name}) AS {name}_changed" for name in _COMPARED),
+    status = (
+        F.when(F.isnull("new"), "only_stored")
+        .when(F.isnull("old"), "only_staged")
+        .when(F.col("old") == F.col("new"), "same")
+        .otherwise("changed")
     )
+    in_both = F.isnotnull("old") & F.isnotnull("new")
+    changes = (
+        F.when(in_both, ~F.col("old")[name].eqNullSafe(F.col("new")[name])).alias(f"{name}_changed") for name in _COMPARED
+    )
+    return old.join(new, "id", "full").select("id", status.alias("status"), *changes)
 
 
 def boundary_changes(stored: DataFrame, staged: DataFrame) -> DataFrame:
@@ -35,23 +40,28 @@ def boundary_changes(stored: DataFrame, staged: DataFrame) -> DataFrame:
 
     This tells a place that was only redrawn from one that really moved. Staged shapes count as they are after repair.
     """
-    both = stored.selectExpr("id", "geom AS old").join(staged.select("id", "geom"), "id").where("old != geom")
-    both = materialize(repair(both))
+    both = stored.select("id", F.col("geom").alias("old")).join(staged.select("id", "geom"), "id")
+    both = materialize(repair(both.where(F.col("old") != F.col("geom"))))
     before, after = concurrently(
         stored.sparkSession,
-        lambda: outline_index(both.selectExpr("id", "old AS geom")),
+        lambda: outline_index(both.select("id", F.col("old").alias("geom"))),
         lambda: outline_index(both.select("id", "geom")),
     )
-    kept = relate(before, after, "left_id = right_id").withColumnRenamed("left_id", "id")
+    kept = relate(before, after, F.col("left_id") == F.col("right_id")).withColumnRenamed("left_id", "id")
+
+    def beyond_overlap(whole: str, is_contained: str) -> Column:
+        rest = F.greatest(F.col(whole) - F.zeroifnull("overlap_area"), F.lit(0.0))
+        return F.when(F.col(is_contained), 0.0).otherwise(rest)
+
     return (
         both.select("id", area("old").alias("area_before"), area().alias("area_after"))
         .join(kept, "id", "left")
-        .selectExpr(
+        .select(
             "id",
-            "coalesce(left_contains AND right_contains, false) AS same_ground",
+            (F.col("left_contains") & F.col("right_contains")).eqNullSafe(True).alias("same_ground"),
             "area_before",
-            "if(left_contains, 0D, greatest(area_after - coalesce(overlap_area, 0D), 0D)) AS area_gained",
-            "if(right_contains, 0D, greatest(area_before - coalesce(overlap_area, 0D), 0D)) AS area_lost",
+            beyond_overlap("area_after", "left_contains").alias("area_gained"),
+            beyond_overlap("area_before", "right_contains").alias("area_lost"),
         )
     )
 
@@ -66,10 +76,12 @@ def likely_duplicates(stored: DataFrame, staged: DataFrame, min_similarity: floa
         lambda: area_index(materialize(repair(staged.join(stored, "id", "anti")))),
         lambda: area_index(lowest_id_per_shape(stored.select("id", "layer", "geom"), "layer")),
     )
+    combined_area = F.col("left_area") + F.col("right_area") - F.col("overlap_area")
+    most_similar = F.min(F.struct(-F.col("similarity"), "right_id"))["right_id"]
     return (
-        overlaps(new, old, "left_layer = right_layer")
-        .withColumn("similarity", F.expr("overlap_area / (left_area + right_area - overlap_area)"))
+        overlaps(new, old, F.col("left_layer") == F.col("right_layer"))
+        .withColumn("similarity", F.col("overlap_area") / combined_area)
         .where(F.col("similarity") >= min_similarity)
         .groupBy(F.col("left_id").alias("id"), F.col("left_layer").alias("layer"))
-        .agg(F.expr("min((-similarity, right_id)).right_id AS stored_id"), F.max("similarity").alias("similarity"))
+        .agg(most_similar.alias("stored_id"), F.max("similarity").alias("similarity"))
     )

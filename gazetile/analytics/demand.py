@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazetile.functions.coordinates import is_on_map
-from gazetile.operators.lookup import Position, positions_sql
+from gazetile.operators.lookup import Position
 from gazetile.session import materialize, materialize_measured
 
 _SEED = 17
@@ -38,10 +38,13 @@ def _rough_centres(positions: DataFrame, n_centres: int) -> list[Position]:
 
 def _clusters(positions: DataFrame, centres: Sequence[Position]) -> DataFrame:
     """Per centre that is nearest to any position: the count, cost and mean of these, and the farthest of them."""
-    costs = ", ".join(f"(lon - {x!r}D) * (lon - {x!r}D) + (lat - {y!r}D) * (lat - {y!r}D)" for x, y in centres)
+    lon, lat = F.col("lon"), F.col("lat")
+    costs = F.array(*((lon - x) * (lon - x) + (lat - y) * (lat - y) for x, y in centres)).cast("array<double>")
+    listed = F.array(*(F.struct(F.lit(x), F.lit(y)) for x, y in centres)).cast("array<struct<lon: double, lat: double>>")
     return (
-        positions.selectExpr("lon", "lat", f"CAST(array({costs}) AS array<double>) AS costs")
-        .selectExpr("lon", "lat", "array_min(costs) AS cost", "int(array_position(costs, cost)) - 1 AS centre_no")
+        positions.withColumn("costs", costs)
+        .withColumn("cost", F.array_min("costs"))
+        .withColumn("centre_no", F.array_position("costs", F.col("cost")).cast("int") - 1)
         .groupBy("centre_no")
         .agg(
             F.count("*").alias("n_points"),
@@ -49,7 +52,7 @@ def _clusters(positions: DataFrame, centres: Sequence[Position]) -> DataFrame:
             F.struct(F.avg("lon"), F.avg("lat")).alias("mean"),
             F.struct(F.max_by("lon", "cost"), F.max_by("lat", "cost")).alias("farthest"),
         )
-        .selectExpr("*", f"{positions_sql(centres)}[centre_no] AS centre")
+        .withColumn("centre", listed[F.col("centre_no")])
     )
 
 

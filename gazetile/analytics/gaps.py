@@ -14,7 +14,8 @@ from gazetile.operators.skew import balanced_join
 from gazetile.session import materialize
 
 # A cell (x, y) is the number x * _COLUMN + y, which sorts by x and then by y.
-_COLUMN = 2**32
+_COLUMN_BITS = 32
+_COLUMN = 2**_COLUMN_BITS
 _NORTH_AND_EAST = (1, _COLUMN - 1, _COLUMN, _COLUMN + 1)
 
 
@@ -28,18 +29,18 @@ def coverage_gaps(points: DataFrame, places: DataFrame) -> DataFrame:
         .groupBy(F.floor("lon").cast("int").alias("cell_x"), F.floor("lat").cast("int").alias("cell_y"))
         .agg(
             F.count("*").alias("n_points"),
-            F.expr("count_if(in_country IS NOT TRUE) AS n_no_country"),
-            F.expr("count_if(in_country IS NULL) AS n_no_place"),
+            F.count_if(~F.col("in_country").eqNullSafe(True)).alias("n_no_country"),
+            F.count_if(F.isnull("in_country")).alias("n_no_place"),
         )
-        .where("n_no_country > 0")
+        .where(F.col("n_no_country") > 0)
     )
 
 
 def nearest_locality(points: DataFrame, places: DataFrame, reach: float) -> DataFrame:
     """For each point in no locality: the nearest one and its distance, or nulls if none is within `reach` degrees."""
     located = points.where(is_located()).select("point_id", "lon", "lat")
-    outside = materialize(lowest_ids(located, places, ["locality"]).where("locality_id IS NULL").drop("locality_id"))
-    localities = lowest_id_per_shape(places.where("layer = 'locality'").select("id", "geom"))
+    outside = materialize(lowest_ids(located, places, ["locality"]).where(F.isnull("locality_id")).drop("locality_id"))
+    localities = lowest_id_per_shape(places.where(F.col("layer") == "locality").select("id", "geom"))
     nearest = nearest_shapes(outside, localities, reach).withColumnRenamed("id", "locality_id")
     return outside.select("point_id").join(nearest, "point_id", "left")
 
@@ -47,7 +48,7 @@ def nearest_locality(points: DataFrame, places: DataFrame, reach: float) -> Data
 def _touching_groups(cells: DataFrame) -> DataFrame:
     """Rows (cell, cluster), where cells that share a side or a corner are in one cluster."""
     beside = cells.select(F.col("cell").alias("a"), F.explode(F.lit(list(_NORTH_AND_EAST))).alias("step"))
-    links = beside.selectExpr("a", "a + step AS b").join(cells.toDF("b"), "b", "semi")
+    links = beside.select("a", (F.col("a") + F.col("step")).alias("b")).join(cells.toDF("b"), "b", "semi")
     components = connected_components(links).toDF("cell", "cluster")
     return cells.join(components, "cell", "left").withColumn("cluster", F.coalesce("cluster", "cell"))
 
@@ -62,19 +63,19 @@ def unmapped_settlements(
     x, y = (F.floor(F.col(axis) * cells_per_degree) for axis in ("lon", "lat"))
     by_device = materialize(
         lowest_ids(points.where(is_located()), places, ["country", "locality"])
-        .where("country_id IS NOT NULL AND locality_id IS NULL")
+        .where(F.isnotnull("country_id") & F.isnull("locality_id"))
         .groupBy((x * _COLUMN + y).alias("cell"), "device_id")
         .agg(F.count("*").alias("n_points"), F.sum("lon").alias("lon"), F.sum("lat").alias("lat"))
     )
     by_cell = by_device.groupBy("cell").agg(F.sum("n_points").alias("n_points"))
     dense = materialize(by_cell.where(F.col("n_points") >= min_points).select("cell"))
-    least_y = f"pmod(min(cell) + {_COLUMN // 2}, {_COLUMN}) - {_COLUMN // 2}"
+    least_y = F.pmod(F.min("cell") + _COLUMN // 2, F.lit(_COLUMN)) - _COLUMN // 2
     return (
         balanced_join(by_device, _touching_groups(dense), "cell")
         .groupBy("cluster")
         .agg(
-            F.expr(f"(min(cell) - ({least_y})) DIV {_COLUMN} AS cell_x"),
-            F.expr(f"{least_y} AS cell_y"),
+            F.shiftright(F.min("cell") - least_y, _COLUMN_BITS).alias("cell_x"),
+            least_y.alias("cell_y"),
             F.count_distinct("cell").alias("n_cells"),
             F.sum("n_points").alias("n_points"),
             F.count_distinct("device_id").alias("n_devices"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazetile.functions import properties
@@ -20,14 +20,15 @@ from gazetile.session import materialize
 LABEL_LAYERS = ("locality", "region", "country")
 
 
-def _around_each(places: DataFrame, parent_layers: Sequence[str], **summaries: str) -> DataFrame:
+def _around_each(places: DataFrame, parent_layers: Sequence[str], **summaries: Column) -> DataFrame:
     """Each id with aggregates over the places that contain it and are of a wider one of `parent_layers`."""
-    copies = Copies(places.select("id", "layer", layer_rank().alias("rank"), "geom").where("rank >= 0"), "layer")
-    index = outline_index(copies.originals)
+    ranked = places.select("id", "layer", layer_rank().alias("rank"), "geom").where(F.col("rank") >= 0)
+    copies = Copies(ranked, "layer")
+    index, is_wider = outline_index(copies.originals), F.col("left_rank") < F.col("right_rank")
     summarized = (
-        containment(index.where(F.col("layer").isin(*parent_layers)), index, "left_rank < right_rank", ["rank"])
+        containment(index.where(F.col("layer").isin(*parent_layers)), index, is_wider, ["rank"])
         .groupBy(F.col("child_id").alias("id"))
-        .agg(*(F.expr(summary).alias(name) for name, summary in summaries.items()))
+        .agg(*(summary.alias(name) for name, summary in summaries.items()))
     )
     return places.select("id").join(copies.restore(summarized, "id"), "id", "left")
 
@@ -37,15 +38,15 @@ def hierarchy_tree(places: DataFrame) -> DataFrame:
 
     Gives id, parent_id, depth, root_id and n_descendants. Places of unlisted layers stand alone.
     """
-    narrowest = "min((-parent_rank, parent_id)).parent_id"
+    narrowest = F.min(F.struct(-F.col("parent_rank"), "parent_id"))["parent_id"]
     chains = lineages(_around_each(places, LAYERS, parent_id=narrowest))
     below = chains.select(F.explode("lineage").alias("id")).groupBy("id").agg(F.count("*").alias("n_descendants"))
-    return chains.join(below, "id", "left").selectExpr(
+    return chains.join(below, "id", "left").select(
         "id",
-        "get(lineage, 0) AS parent_id",
-        "size(lineage) AS depth",
-        "coalesce(try_element_at(lineage, -1), id) AS root_id",
-        "coalesce(n_descendants, 0) AS n_descendants",
+        F.get("lineage", 0).alias("parent_id"),
+        F.size("lineage").alias("depth"),
+        F.coalesce(F.try_element_at("lineage", F.lit(-1)), "id").alias("root_id"),
+        F.zeroifnull("n_descendants").alias("n_descendants"),
     )
 
 
@@ -54,10 +55,13 @@ def place_labels(places: DataFrame) -> DataFrame:
 
     `n_same_label` counts the places with that very label, so anything above 1 is still ambiguous.
     """
-    lowest = {f"{name}_id": f"min(if(parent_rank = {LAYERS.index(name)}, parent_id, NULL))" for name in LABEL_LAYERS}
+    lowest = {
+        f"{layer}_id": F.min(F.when(F.col("parent_rank") == LAYERS.index(layer), F.col("parent_id")))
+        for layer in LABEL_LAYERS
+    }
     labelled = _around_each(places, LABEL_LAYERS, **lowest).join(places.select("id", "name"), "id")
     for layer in LABEL_LAYERS:
-        names = places.where(F.col("layer") == layer).selectExpr(f"id AS {layer}_id", f"name AS {layer}_name")
+        names = places.where(F.col("layer") == layer).select("id", "name").toDF(f"{layer}_id", f"{layer}_name")
         labelled = balanced_join(labelled, names, f"{layer}_id", "left")
     label = F.concat_ws(", ", "name", *(f"{layer}_name" for layer in LABEL_LAYERS))
     return with_group_totals(labelled.select("id", *lowest, label.alias("label")), "label", n_same_label=F.count("*"))
@@ -85,14 +89,15 @@ def resolve_superseded(files: DataFrame) -> DataFrame:
         with_document(spread(files.where(is_feature_file())))
         .groupBy(properties.place_id().alias("id"))
         .agg(F.min(record).alias("first"))
-        .where("id IS NOT NULL")
+        .where(F.col("id").isNotNull())
         .select("id", "first.next", "first.retired")
     )
-    ends = chain_ends(records.where("next IS NOT NULL"))
-    return balanced_join(ends, records.selectExpr("id AS end_id", "retired"), "end_id", "left").selectExpr(
-        "id",
-        "end_id AS final_id",
-        "int(hops) AS hops",
-        """CASE WHEN end_id IS NULL THEN 'cycle' WHEN retired IS NULL THEN 'missing'
-            WHEN retired THEN 'retired' ELSE 'current' END AS status""",
+    ends = chain_ends(records.where(F.col("next").isNotNull())).withColumnRenamed("end_id", "final_id")
+    status = (
+        F.when(F.isnull("final_id"), "cycle")
+        .when(F.isnull("retired"), "missing")
+        .when(F.col("retired"), "retired")
+        .otherwise("current")
     )
+    judged = balanced_join(ends, records.select(F.col("id").alias("final_id"), "retired"), "final_id", "left")
+    return judged.select("id", "final_id", F.col("hops").cast("int"), status.alias("status"))

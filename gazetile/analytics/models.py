@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazetile.analytics.activity import points_per_place
@@ -27,34 +27,20 @@ _HOLD_OUT_EVERY = 5
 _SEED = 17
 _LARGEST_LOG_POPULATION = 25.0
 
-_SHAPE_FEATURES = (
-    "area",
-    "perimeter",
-    "n_vertices",
-    "xmax - xmin",
-    "ymax - ymin",
-    "perimeter / n_vertices",
-    "try_divide(area, perimeter * perimeter)",
-    "try_divide(area, (xmax - xmin) * (ymax - ymin))",
-    "size(geom.polygons)",
-    "size(geom.lines)",
-    "size(geom.points)",
-)
-_POPULATION_FEATURES = ("ln(area)", "sign(area)", "ln(n_vertices)", "log1p(n_points)", "log1p(n_devices)")
-
-
-def _with_features(places: DataFrame, features: Sequence[str]) -> DataFrame:
+
+def _with_features(places: DataFrame, features: Sequence[Column]) -> DataFrame:
+    """Add `held_out`, and the vector `features`. These may use the box, `area`, `perimeter` and `n_vertices`."""
     measured = with_box(places).withColumns({"area": area(), "perimeter": perimeter(), "n_vertices": vertex_count()})
-    values = F.expr(f"array({', '.join(f'coalesce(double({feature}), 0D)' for feature in features)})")
+    values = F.array(*(F.zeroifnull(feature).cast("double") for feature in features))
     return measured.withColumns({"features": array_to_vector(values), "held_out": F.col("id") % _HOLD_OUT_EVERY == 0})
 
 
-def _publish_with_quality(output: TableStore, predictions: DataFrame, known: str, quality: str) -> DataFrame:
+def _publish_with_quality(output: TableStore, predictions: DataFrame, known: Column, quality: Column) -> DataFrame:
     """Store the predictions, and note the aggregate `quality` over the held-out rows whose truth is `known`."""
     with output.transaction() as changes:
         changes.replace("predictions", predictions)
-        tested = changes.written("predictions").where(f"held_out AND {known}")
-        changes.notes.update(tested.selectExpr("count(*) AS n_held_out", quality).first().asDict())
+        tested = changes.written("predictions").where(F.col("held_out") & known)
+        changes.notes.update(tested.agg(F.count("*").alias("n_held_out"), quality).first().asDict())
     log.info("Quality on held-out places: %s", output.notes)
     return output.read("predictions")
 
@@ -64,21 +50,25 @@ def predict_layers(places: DataFrame, output: TableStore) -> DataFrame:
 
     The forest is saved as `model` and the predictions come from that copy. The held-out `accuracy` goes to the notes.
     """
-    described = _with_features(spread(places.select("id", "layer", "geom")), _SHAPE_FEATURES)
+    size, length, n_vertices = F.col("area"), F.col("perimeter"), F.col("n_vertices")
+    width, height = F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin")
+    ratios = length / n_vertices, F.try_divide(size, length * length), F.try_divide(size, width * height)
+    parts = (F.size(f"geom.{member}") for member in ("polygons", "lines", "points"))
+    features = (size, length, n_vertices, width, height, *ratios, *parts)
+    described = _with_features(spread(places.select("id", "layer", "geom")), features)
     labelled = described.select("id", "layer", "held_out", layer_rank().alias("label"), "features")
-    examples, found = materialize_measured(
-        labelled.sortWithinPartitions("id"), n_training=F.expr("count_if(NOT held_out AND label >= 0)")
-    )
+    is_training = ~F.col("held_out") & (F.col("label") >= 0)
+    examples, found = materialize_measured(labelled.sortWithinPartitions("id"), n_training=F.count_if(is_training))
     predicted = F.lit(None).cast("string")
     if found["n_training"]:
         forest = RandomForestClassifier(numTrees=10, maxDepth=8, seed=_SEED)
         with output.transaction() as changes:
-            forest.fit(examples.where("NOT held_out AND label >= 0")).save(changes.new_folder("model"))
+            forest.fit(examples.where(is_training)).save(changes.new_folder("model"))
         examples = RandomForestClassificationModel.load(output.paths("model")[0]).transform(examples)
         predicted = F.lit(list(LAYERS))[F.col("prediction").cast("int")]
     predictions = examples.select("id", "layer", "held_out", predicted.alias("predicted_layer"))
-    accuracy = "avg(int(predicted_layer = layer)) AS accuracy"
-    return _publish_with_quality(output, predictions, f"layer IN {LAYERS}", accuracy)
+    accuracy = F.avg((F.col("predicted_layer") == F.col("layer")).cast("int")).alias("accuracy")
+    return _publish_with_quality(output, predictions, F.col("layer").isin(*LAYERS), accuracy)
 
 
 def estimate_populations(
@@ -93,17 +83,19 @@ def estimate_populations(
         .join(points_per_place(points, places), "id")
         .join(read_members(stored_properties, population=properties.population()), "id", "left")
     )
+    features = (F.ln("area"), F.signum("area"), F.ln("n_vertices"), F.log1p("n_points"), F.log1p("n_devices"))
+    is_training = ~F.col("held_out") & F.isnotnull("population")
     examples, found = materialize_measured(
-        _with_features(described, _POPULATION_FEATURES).select("id", "population", "held_out", "n_points", "features"),
-        n_training=F.expr("count_if(NOT held_out AND population IS NOT NULL)"),
+        _with_features(described, features).select("id", "population", "held_out", "n_points", "features"),
+        n_training=F.count_if(is_training),
     )
     estimate = F.lit(None).cast("double")
     if found["n_training"]:
-        training = examples.where("NOT held_out AND population IS NOT NULL").withColumn("label", F.ln("population"))
+        training = examples.where(is_training).withColumn("label", F.ln("population"))
         with output.transaction() as changes:
             LinearRegression(regParam=0.01).fit(training).save(changes.new_folder("model"))
         examples = LinearRegressionModel.load(output.paths("model")[0]).transform(examples)
-        estimate = F.expr(f"exp(least(greatest(prediction, 0D), {_LARGEST_LOG_POPULATION}D))")
+        estimate = F.exp(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LARGEST_LOG_POPULATION)))
     predictions = examples.select("id", "population", "held_out", "n_points", estimate.alias("estimate"))
-    log_error = "avg(abs(ln(estimate) - ln(population))) AS log_error"
-    return _publish_with_quality(output, predictions, "population IS NOT NULL", log_error)
+    log_error = F.avg(F.abs(F.ln("estimate") - F.ln("population"))).alias("log_error")
+    return _publish_with_quality(output, predictions, F.isnotnull("population"), log_error)

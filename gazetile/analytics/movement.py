@@ -12,8 +12,6 @@ from gazetile.operators.sequences import with_previous, with_run_start
 
 TRACK_ORDER = ("ts", "point_id")
 
-_MICROS_SINCE_PREVIOUS = "unix_micros(ts) - unix_micros(previous.ts)"
-
 
 def trackable(points: DataFrame) -> DataFrame:
     """The points that have a position, a device and a time."""
@@ -28,9 +26,10 @@ def _tagged(points: DataFrame, places: DataFrame, layer: str) -> DataFrame:
 def visits(points: DataFrame, places: DataFrame, layer: str = "locality", max_gap_seconds: int = 1800) -> DataFrame:
     """Runs of a device's consecutive points in one place of a layer, broken by any longer pause or point elsewhere."""
     steps = with_previous(_tagged(points, places, layer), "device_id", TRACK_ORDER, ["place_id"])
-    arrives = f"NOT previous.place_id <=> place_id OR {_MICROS_SINCE_PREVIOUS} > {max_gap_seconds * MICROS_PER_SECOND}"
+    paused = F.unix_micros("ts") - F.unix_micros("previous.ts") > max_gap_seconds * MICROS_PER_SECOND
+    arrives = ~F.col("previous.place_id").eqNullSafe(F.col("place_id")) | paused
     return (
-        with_run_start(steps.where("place_id IS NOT NULL"), "device_id", TRACK_ORDER, F.expr(arrives))
+        with_run_start(steps.where(F.col("place_id").isNotNull()), "device_id", TRACK_ORDER, arrives)
         .groupBy(F.col("run.point_id").alias("first_point_id"), "device_id", F.col("place_id").alias(f"{layer}_id"))
         .agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count("*").alias("n_points"))
     )
@@ -38,14 +37,15 @@ def visits(points: DataFrame, places: DataFrame, layer: str = "locality", max_ga
 
 def flows(points: DataFrame, places: DataFrame, layer: str = "region") -> DataFrame:
     """Moves between a layer's places: from_id, to_id, n_moves, n_devices, mean_seconds. Other points are skipped."""
-    tagged = _tagged(points, places, layer).where("place_id IS NOT NULL")
+    tagged = _tagged(points, places, layer).where(F.col("place_id").isNotNull())
+    micros = F.unix_micros("ts") - F.unix_micros("previous.ts")
     return (
         with_previous(tagged, "device_id", TRACK_ORDER, ["place_id"])
-        .where("previous.place_id != place_id")
+        .where(F.col("previous.place_id") != F.col("place_id"))
         .groupBy(F.col("previous.place_id").alias("from_id"), F.col("place_id").alias("to_id"))
         .agg(
             F.count("*").alias("n_moves"),
             F.count_distinct("device_id").alias("n_devices"),
-            F.expr(f"avg({_MICROS_SINCE_PREVIOUS}) / {MICROS_PER_SECOND} AS mean_seconds"),
+            (F.avg(micros) / MICROS_PER_SECOND).alias("mean_seconds"),
         )
     )

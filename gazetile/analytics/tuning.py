@@ -32,11 +32,12 @@ def compare_tile_limits(places: DataFrame, points: DataFrame, limits: Sequence[i
     positions = points.groupBy("lon", "lat").agg(F.count("*").alias("n_points"))
     boxes = tiles.groupBy("max_points", *BOX_COLUMNS).agg(F.count("*").alias("n_boxes"))
     candidates = box_join(positions, box_index(boxes)).groupBy("max_points")
+    n_candidates = F.sum(F.col("n_points") * F.col("n_boxes"))
     return (
         places.sparkSession.range(1, numPartitions=1)
         .select(each_limit)
         .join(sizes, "max_points", "left")
-        .join(candidates.agg(F.expr("sum(n_points * n_boxes) AS n_candidates")), "max_points", "left")
+        .join(candidates.agg(n_candidates.alias("n_candidates")), "max_points", "left")
         .select("max_points", "n_tiles", "n_split_places", "max_level", "n_vertices", "n_candidates", "total_area")
         .fillna(0)
     )
@@ -50,8 +51,9 @@ def simplification_drift(places: DataFrame, points: DataFrame, tolerances: Seque
     copies = Copies(places.where(has_surface()).select("id", "geom.kind", "geom"), "kind")
     stored = copies.originals.select("id", "geom")
     versions = stored.select("*", F.posexplode(F.lit(list(map(float, tolerances)))).alias("number", "tolerance"))
-    simple = materialize(simplify(versions, F.col("tolerance")).withColumn("bit", F.expr("shiftleft(2L, number)")))
-    index = ShapeIndex.of_surfaces(simple.select("id", "geom", "bit").union(stored.selectExpr("*", "1L")))
+    bit_of_version = F.pow(2.0, F.col("number") + 1).cast("long")
+    simple = materialize(simplify(versions, F.col("tolerance")).withColumn("bit", bit_of_version))
+    index = ShapeIndex.of_surfaces(simple.select("id", "geom", "bit").union(stored.withColumn("bit", F.lit(1))))
     tallies = (
         index.matches(points.select("point_id", "lon", "lat"))
         .groupBy("point_id", "id")
@@ -59,15 +61,13 @@ def simplification_drift(places: DataFrame, points: DataFrame, tolerances: Seque
         .groupBy("id", "covering")
         .count()
     )
+    before, after = F.col("covering").bitwiseAND(1) > 0, F.col("covering").bitwiseAND(F.col("bit")) > 0
+    cases = {"n_before": before, "n_lost": before & ~after, "n_gained": after & ~before}
     counts = (
         simple.select("id", "bit")
         .join(tallies, "id", "left")
         .groupBy("id", "bit")
-        .agg(
-            F.expr("sum(if(covering & 1 = 1, count, 0)) AS n_before"),
-            F.expr("sum(if(covering & (bit | 1) = 1, count, 0)) AS n_lost"),
-            F.expr("sum(if(covering & (bit | 1) = bit, count, 0)) AS n_gained"),
-        )
+        .agg(*(F.sum(F.when(case, F.col("count")).otherwise(0)).alias(name) for name, case in cases.items()))
     )
     drift = simple.withColumn("geometry", to_geojson()).join(counts, ["id", "bit"])
     return copies.restore(drift.select("tolerance", "id", "n_before", "n_lost", "n_gained", "geometry"), "id")

@@ -26,18 +26,23 @@ def _ground_fingerprint() -> Column:
     corners = f"transform({rings}, ring -> filter(ring, (p, i) -> {turn} != 0))"
     sides = f"flatten(transform({corners}, ring -> transform(ring, (p, i) -> sort_array(array(p, {after})))))"
     lines = "sort_array(array_distinct(transform(geom.lines, line -> (size(line), least(line, reverse(line))))))"
-    return fingerprint(f"sort_array({sides}), 'lines', {lines}, 'points', sort_array(array_distinct(geom.points))")
+    points = F.sort_array(F.array_distinct("geom.points"))
+    return fingerprint(F.sort_array(F.expr(sides)), F.lit("lines"), F.expr(lines), F.lit("points"), points)
 
 
 def _groups(drawn: DataFrame) -> DataFrame:
     """Rows (ground, group_id), with one id for all the fingerprints that turn out to be the same shape."""
     one_each = drawn.join(drawn.groupBy("ground").agg(F.min("id").alias("id")), "id", "semi")
-    free_form = "size(geom.lines) > 0 OR size(geom.polygons) > 0 AND size(geom.points) > 0 AS free_form"
-    index = outline_index(one_each.selectExpr("id", "box", free_form, "geom"))
-    undecided = "left_box = right_box AND left_id < right_id AND (left_free_form OR right_free_form)"
+    free_form = (F.size("geom.lines") > 0) | (F.size("geom.polygons") > 0) & (F.size("geom.points") > 0)
+    index = outline_index(one_each.select("id", "box", free_form.alias("free_form"), "geom"))
+    undecided = (
+        (F.col("left_box") == F.col("right_box"))
+        & (F.col("left_id") < F.col("right_id"))
+        & (F.col("left_free_form") | F.col("right_free_form"))
+    )
     lowest = (
         containment(index, index, undecided)
-        .where("mutual")
+        .where(F.col("mutual"))
         .groupBy(F.col("child_id").alias("id"))
         .agg(F.min("parent_id").alias("lowest"))
     )
@@ -47,11 +52,11 @@ def _groups(drawn: DataFrame) -> DataFrame:
 def equal_shapes(places: DataFrame) -> DataFrame:
     """Each place that equals another: id, layer, group_id (the lowest id), group_size and same_layer_twin."""
     boxed = places.select("id", "layer", "geom", box().alias("box"))
-    repeated = materialize(boxed.groupBy("box").count().where("count > 1").select("box"))
+    repeated = materialize(boxed.groupBy("box").count().where(F.col("count") > 1).select("box"))
     candidates = spread(balanced_join(boxed, repeated, "box", "semi"))
     drawn = materialize(candidates.withColumn("ground", _ground_fingerprint()))
     grouped = balanced_join(drawn.select("id", "layer", "ground"), materialize(_groups(drawn)), "ground")
-    twins = with_group_totals(grouped, "group_id", group_size=F.count("*")).where("group_size > 1")
+    twins = with_group_totals(grouped, "group_id", group_size=F.count("*")).where(F.col("group_size") > 1)
     by_layer = twins.withColumn("group_layer", F.struct("group_id", "layer"))
     flagged = with_group_totals(by_layer, "group_layer", same_layer_twin=F.count("*") > 1)
     return flagged.select("id", "layer", "group_id", "group_size", "same_layer_twin")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from typing import Any, NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gazetile.operators import containment
 from gazetile.operators.features import extract_json
@@ -20,14 +21,15 @@ from gazetile.operators.lookup import PLACE_COLUMNS
 from gazetile.operators.simplify import FILE_TOLERANCE, LARGE_FILE_BYTES
 from gazetile.operators.tiling import Tiling, level_progress
 from gazetile.plans import extracts, geocoding, ingest, maintenance, steps
-from gazetile.plans.release import Release, unpack_bundles
+from gazetile.plans.release import Release, ReleaseSettings, unpack_bundles
 from gazetile.plans.sql import run_script
 from gazetile.queries.registry import ready_made_runs
+from gazetile.schemas import INPUTS
 from gazetile.session import get_session
 from gazetile.sources.bundles import read_archives, read_bundle_index
-from gazetile.sources.dataset import read_stream, read_table
+from gazetile.sources.dataset import read_stream
 from gazetile.sources.feature_files import read_feature_files
-from gazetile.sources.gazetteer import ExtractStore, Gazetteer, GazetteerStore, open_gazetteer
+from gazetile.sources.gazetteer import ExtractStore, Gazetteer, GazetteerStore, open_gazetteer, open_index
 from gazetile.sources.store import TableStore
 from gazetile.streaming import points as point_streams
 from gazetile.streaming import service
@@ -65,6 +67,9 @@ class Context:
     def gazetteer(self) -> Gazetteer:
         return open_gazetteer(self.spark, self.location)
 
+    def index(self, name: str) -> DataFrame:
+        return open_index(self.spark, self.location, name)
+
     def ids(self, ids: Sequence[int]) -> DataFrame:
         return self.spark.createDataFrame([(place_id,) for place_id in ids], "id bigint")
 
@@ -137,7 +142,7 @@ def unpack(context: Context, archives: str, output: str) -> DataFrame:
 
 @command("build", SOURCE, MAX_POINTS, LAST_LEVEL, argument("--tolerance", "also simplify, in degrees", type=float))
 def build(context: Context, source: str, max_points: int, last_level: int, tolerance: float | None) -> None:
-    """Replace the gazetteer by one that is imported, repaired and tiled from feature files."""
+    """Replace the gazetteer by one that is imported, repaired, tiled and indexed from feature files."""
     files = read_feature_files(context.spark, source)
     ingest.build_gazetteer(files, context.store(), Tiling(max_points, last_level), tolerance)
 
@@ -149,13 +154,23 @@ def build(context: Context, source: str, max_points: int, last_level: int, toler
     OUTPUT,
     argument("--date", "the release to make or resume, by default today's", type=datetime.date.fromisoformat),
     argument("--publish", "a folder to copy the release to if it is large enough to be complete"),
+    argument("--last", "the dated folder of the last release, to build only new and changed bundles"),
+    argument("--wave-size", "the most bundles that a stop can lose", type=int, default=ReleaseSettings.bundles_per_wave),
 )
 def release(
-    context: Context, index: str, archives: str, output: str, date: datetime.date | None, publish: str | None
+    context: Context,
+    index: str,
+    archives: str,
+    output: str,
+    date: datetime.date | None,
+    publish: str | None,
+    last: str | None,
+    wave_size: int,
 ) -> DataFrame:
     """Turn bundles into one merged gazetteer and its export, reusing what an earlier run finished."""
     inputs = read_bundle_index(context.spark, index), read_archives(context.spark, archives)
-    return Release(context.spark, output, date).run(*inputs, publish).report()
+    settings = ReleaseSettings(bundles_per_wave=wave_size)
+    return Release(context.spark, output, date, settings).run(*inputs, publish, last).report()
 
 
 @command("create")
@@ -208,7 +223,20 @@ def tile(context: Context, max_points: int, last_level: int) -> DataFrame:
     """Quarter the stored tiles until all are simple, and show the count at each level."""
     store = context.store()
     steps.finish_tiles(store.tiles(), store, Tiling(max_points, last_level))
-    return level_progress(store.tiles(), max_points, last_level).where("n_tiles > 0").orderBy("level")
+    return level_progress(store.tiles(), max_points, last_level).where(F.col("n_tiles") > 0).orderBy("level")
+
+
+@command("mend-tiles", MAX_POINTS, LAST_LEVEL)
+def mend_tiles(context: Context, max_points: int, last_level: int) -> DataFrame:
+    """Drop or redo the tiles that no longer match their places, and list the ids concerned."""
+    store = maintenance.mend_tiles(context.store(), Tiling(max_points, last_level))
+    return store.read("tile_verdicts").where(F.col("verdict") != "ok")
+
+
+@command("index")
+def index(context: Context) -> None:
+    """Store the lookup index with the gazetteer. Every later change keeps it current, and lookups start from it."""
+    context.store().index()
 
 
 @command("index-boxes", argument("table", "the table to index", choices=("places", "tiles")), OUTPUT)
@@ -234,7 +262,7 @@ def merge(context: Context, others: list[str], strict: bool) -> DataFrame:
     store = context.store()
     locations = [context.location, *others] if store.has("places") else others
     sources = [open_gazetteer(context.spark, location) for location in locations]
-    return maintenance.merge(sources, store, strict).read("origins").where("clash")
+    return maintenance.merge(sources, store, strict).read("origins").where(F.col("clash"))
 
 
 @command("upsert", argument("other", "the gazetteer with the revised and new places"), MAX_POINTS, LAST_LEVEL)
@@ -277,7 +305,7 @@ def extract_packs(context: Context, output: str, layer: str) -> None:
 @command("extract-around", POINTS, OUTPUT)
 def extract_around(context: Context, points: str, output: str) -> None:
     """Copy the places whose box holds any of the points into a smaller gazetteer."""
-    asked = read_table(context.spark, points, "points")
+    asked = context.spark.read.schema(INPUTS["points"]).parquet(points)
     extracts.extract_around_points(context.gazetteer(), asked, GazetteerStore(context.spark, output))
 
 
@@ -297,35 +325,43 @@ def lookup(context: Context, lon: float, lat: float, method: str | None) -> Data
 @command("descendants", IDS)
 def descendants(context: Context, ids: list[int]) -> DataFrame:
     """Show the places that lie inside the given ones."""
-    places = context.gazetteer().places
-    return containment.with_names(containment.descendants(places, context.ids(ids)), places, "child_id")
+    pairs = containment.descendants(context.index("outlines"), context.ids(ids))
+    return containment.with_names(pairs, context.gazetteer().places, "child_id")
 
 
 @command("ancestors", IDS)
 def ancestors(context: Context, ids: list[int]) -> DataFrame:
     """Show the places that contain the given ones."""
-    places = context.gazetteer().places
-    return containment.with_names(containment.ancestors(places, context.ids(ids)), places, "parent_id")
+    pairs = containment.ancestors(context.index("outlines"), context.ids(ids))
+    return containment.with_names(pairs, context.gazetteer().places, "parent_id")
+
+
+@command("ask", POINTS, argument("requests", "a Parquet table with command (contains or within) and place_id"))
+def ask(context: Context, points: str, requests: str) -> DataFrame:
+    """Answer a table of points and a table of questions about places from the stored index."""
+    asked = context.spark.read.schema(INPUTS["points"]).parquet(points)
+    questions = context.spark.read.schema(INPUTS["place_requests"]).parquet(requests)
+    return geocoding.answer_questions(context.store(), asked, questions)
 
 
 @command("geocode", POINTS, OUTPUT, argument("--form", "the shape of the result", choices=GEOCODERS, default="lists"))
 def geocode(context: Context, points: str, output: str, form: str) -> None:
     """Find the places at every point of a table: as pairs, as a list per point, or as a column per layer."""
-    asked = read_table(context.spark, points, "points")
-    GEOCODERS[form](asked, context.gazetteer().places, TableStore(context.spark, output))
+    asked = context.spark.read.schema(INPUTS["points"]).parquet(points)
+    GEOCODERS[form](asked, context.index("cells"), TableStore(context.spark, output))
 
 
 @command("match", argument("index", "the output of index-shapes"), POINTS)
 def match(context: Context, index: str, points: str) -> DataFrame:
     """Pair points with the places that cover them, from a stored index alone."""
-    asked = read_table(context.spark, points, "points").select("point_id", "lon", "lat")
+    asked = context.spark.read.schema(INPUTS["points"]).parquet(points).select("point_id", "lon", "lat")
     return geocoding.read_lookup_index(TableStore(context.spark, index)).matches(asked)
 
 
 @command("build-and-geocode", SOURCE, POINTS, OUTPUT)
 def build_and_geocode(context: Context, source: str, points: str, output: str) -> None:
     """Build the gazetteer from feature files, then store the matches of a table of points."""
-    files, asked = read_feature_files(context.spark, source), read_table(context.spark, points, "points")
+    files, asked = read_feature_files(context.spark, source), context.spark.read.schema(INPUTS["points"]).parquet(points)
     geocoding.build_and_look_up(files, asked, context.store(), TableStore(context.spark, output))
 
 
@@ -333,10 +369,12 @@ def build_and_geocode(context: Context, source: str, points: str, output: str) -
     "sql",
     argument("script", "statements separated by semicolons, or - to read them from standard input"),
     argument("--parameters", "a JSON object with the values of :name markers", type=json.loads),
+    argument("--table", "a Parquet table of your own, by name", nargs=2, metavar=("NAME", "PATH"), action="append"),
 )
-def sql(context: Context, script: str, parameters: dict | None) -> DataFrame | None:
+def sql(context: Context, script: str, parameters: dict | None, table: list[list[str]] | None) -> DataFrame | None:
     """Run SQL, which may change the tables, and show the result of the last query."""
-    return run_script(context.store(), sys.stdin.read() if script == "-" else script, parameters)
+    tables = {name: context.spark.read.parquet(path) for name, path in table or []}
+    return run_script(context.store(), sys.stdin.read() if script == "-" else script, parameters, tables)
 
 
 @command(
@@ -350,7 +388,7 @@ def stream(context: Context, job: str, folder: str, output: str, interval: str |
     """Answer or summarize a stream of lookup requests or position reports."""
     start, kind = STREAMS[job]
     arriving = read_stream(context.spark, folder, kind)
-    start(arriving, context.gazetteer().places, TableStore(context.spark, output), interval).awaitTermination()
+    start(arriving, context.index("cells"), TableStore(context.spark, output), interval).awaitTermination()
 
 
 @command("follow", argument("folder", "where Parquet files of (path, modified_at, content) arrive"), INTERVAL)

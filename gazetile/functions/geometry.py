@@ -59,6 +59,14 @@ def surfaces(shapes: DataFrame) -> DataFrame:
     return shapes.where(has_surface()).withColumn("geom", multipolygon())
 
 
+def shape_columns(shapes: DataFrame) -> list[str]:
+    """The columns that stand for the geometry: `geom`, or in a stored index all that its entries are made of."""
+    if "geom" in shapes.columns:
+        return ["geom"]
+    entry_columns = {"shape_key", "cell", *schemas.SHAPE_BOX, *schemas.CELL_ENTRY.names, *schemas.OUTLINE_ENTRY.names}
+    return [name for name in shapes.columns if name in entry_columns]
+
+
 def vertex_count(geom: str = "geom") -> Column:
     """All vertices, closing and repeated ones included."""
     return F.expr(VERTEX_COUNT.format(geom=geom))

@@ -4,16 +4,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from gazetile.functions.coordinates import is_finite
 
-# Spark's parser stops at the end of the first value. Only if the text's own hash comes next was there nothing more.
-_ONE_OBJECT = r"""if({text} RLIKE r'\A\s*\{{',
-    transform(array(try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))), pair ->
-        if(try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text}), variant_get(pair, '$[0]'), NULL))[0],
-    NULL)"""
+_NO_LIMIT = str(2**31 - 1)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": _NO_LIMIT}
 
 # Characters that JSON may leave unescaped but that some readers take for the end of a line.
 _UNICODE_LINE_BREAKS = "\u0085\u2028\u2029"
@@ -26,9 +23,42 @@ def on_one_line(compact_json: Column) -> Column:
     return compact_json
 
 
-def parse_object(text: str) -> Column:
-    """The variant of a text column that is exactly one JSON object, else null."""
-    return F.expr(_ONE_OBJECT.format(text=text))
+def _with_end_mark(text: Column) -> Column:
+    """For a text that starts like an object, a JSON list of it and of an object that holds its hash.
+
+    Spark's parser stops at the end of the first value. Only if the mark comes next was there nothing more.
+    """
+    mark = F.concat(F.lit(',{"end of text":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    return F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, mark))
+
+
+def parse_object(spark: SparkSession, text: Column) -> Column:
+    """The variant of a text that is exactly one JSON object and fits into a variant's 128 MiB, else null.
+
+    Of members with the same name the last counts. Spark has only a setting of the session for that, which this turns on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    def unless_more_follows(pair: Column) -> Column:
+        return F.when(F.try_variant_get(F.get(pair, 1), "$['end of text']", "long") == F.xxhash64(text), pair[0])
+
+    return F.transform(F.array(F.from_json(_with_end_mark(text), "array<variant>", _STRICT)), unless_more_follows)[0]
+
+
+def is_one_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object, of any size and depth. Nothing of it is kept. Never null."""
+    options = {**_STRICT, "maxNestingDepth": _NO_LIMIT, "maxNumLen": _NO_LIMIT}
+    marks = F.from_json(_with_end_mark(text), "array<struct<`end of text`: long>>", options)
+    return F.get(marks, 1)["end of text"].eqNullSafe(F.xxhash64(text))
+
+
+def parse_members(text: Column, schema: str) -> Column:
+    """Just the members in `schema` of a text that is known to be one object, or null if one of them is too large.
+
+    All other members are skipped, however large they are.
+    """
+    members = F.from_json(text, f"{schema}, `refused text` string", {**_STRICT, "columnNameOfCorruptRecord": "refused text"})
+    return F.get(F.filter(F.array(members), lambda found: found["refused text"].isNull()), 0)
 
 
 def at_path(value: Column | str, path: str) -> Column:

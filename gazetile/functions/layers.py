@@ -33,5 +33,4 @@ LAYERS = (
 
 def layer_rank(layer: str = "layer") -> Column:
     """A layer's position in `LAYERS` from 0, or -1 for any other layer and for null."""
-    listed = ", ".join(f"'{name}'" for name in LAYERS)
-    return F.expr(f"int(coalesce(array_position(array({listed}), {layer}), 0)) - 1")
+    return F.zeroifnull(F.array_position(F.lit(list(LAYERS)), F.col(layer))).cast("int") - 1

@@ -21,6 +21,9 @@ LABEL_LONGITUDE = "lbl:longitude"
 LABEL_LATITUDE = "lbl:latitude"
 PREFERRED_NAMES = "name:{language}_x_preferred"
 
+# The members that decide whether and as what a feature is imported.
+DECISIVE = (ID, NAME, PLACETYPE, SUPERSEDED_BY, IS_CURRENT, AREA)
+
 
 def _member(name: str, element: str = "") -> Column:
     return at_path("properties", f"$['{name}']{element}")

@@ -9,10 +9,14 @@ import numpy as np
 import pyarrow as pa
 
 from gazetile.kernels.arrays import Edges, coordinates, nest, polygons_array, record, runs
-from gazetile.kernels.entries import surface_on_left
+from gazetile.kernels.entries import OUTLINE_EDGE, edge_lists, edges_near_boxes, surface_on_left
 from gazetile.kernels.exact import crossing_points, split_edges
 from gazetile.kernels.rings import assemble, closed_rings, contacts, even_odd_borders
 
+# Rounded cut vertices can move a tile's border by a few units in the last place, so a tile answers for this much more
+# than its box.
+TILE_MARGIN = 1e-9
+
 
 def _loose(a: np.ndarray, b: np.ndarray) -> Edges:
     unnumbered = np.zeros(len(a), np.int64)
@@ -59,7 +63,7 @@ def _with_cut_vertices(border: Edges, centre: complex) -> Edges:
     vertices, n_own = np.sort(np.append(border.a, cuts)), 2 + np.bincount(edge)[edge]
     border = split_edges(border, edge, cuts)
     if any(_n_grazed(a[k], b[k], vertices) > n_own[k] for k in np.flatnonzero((a.real != b.real) & (a.imag != b.imag))):
-        rebuilt = even_odd_borders(_loose(border.a, border.b))
+        rebuilt, _ = even_odd_borders(_loose(border.a, border.b))
         return _with_cut_vertices(rebuilt.get(0, border.take(slice(0))), centre)
     return border
 
@@ -94,15 +98,29 @@ def _borders(polygons: pa.Array) -> Iterator[tuple[int, Edges]]:
         yield border.row[start], border.take(slice(start, end))
 
 
-def cut(polygons: pa.Array, max_points: pa.Array, depth: pa.Array) -> pa.Array:
-    """Each row's pieces in the quarters of its own box, as a list of (quad, polygons). A null row has none."""
+def _uncut_edges(border: Edges, inherited: pa.Scalar, shapes: list[list]) -> tuple[np.ndarray, np.ndarray]:
+    """For each piece, how many of the place's own edges it lists, and which. A tile that was cut before hands its on."""
+    a, b = border.a, border.b
+    if inherited.is_valid:
+        ax, ay, bx, by, _ = (field.to_numpy() for field in inherited.values.flatten())
+        a, b = ax + 1j * ay, bx + 1j * by
+    shells = [coordinates(np.concatenate([rings[0] for rings in shape])) for shape in shapes]
+    low, high = np.array([shell.min(axis=0) for shell in shells]), np.array([shell.max(axis=0) for shell in shells])
+    return edges_near_boxes(a, b, low - TILE_MARGIN, high + TILE_MARGIN)
+
+
+def cut(polygons: pa.Array, edges: pa.Array, max_points: pa.Array, depth: pa.Array) -> pa.Array:
+    """Each row's pieces in the quarters of its own box, as a list of (quad, polygons, edges). A null row has none."""
     pieces, n_pieces = [], np.zeros(len(polygons), np.int64)
+    uncut = [(np.empty(0, np.int64), np.empty(0, OUTLINE_EDGE))]
     for row, border in _borders(polygons):
-        found = list(_leaves(border, "", max_points[row].as_py(), depth[row].as_py()))
-        n_pieces[row] = len(found)
-        pieces += found
-    quads = pa.array([quad for quad, _ in pieces], pa.string())
-    return nest(record(quad=quads, polygons=polygons_array([shape for _, shape in pieces])), n_pieces)
+        if found := list(_leaves(border, "", max_points[row].as_py(), depth[row].as_py())):
+            n_pieces[row] = len(found)
+            pieces += found
+            uncut.append(_uncut_edges(border, edges[row], [shape for _, shape in found]))
+    counts, listed = map(np.concatenate, zip(*uncut))
+    quads, shapes = pa.array([quad for quad, _ in pieces], pa.string()), polygons_array([shape for _, shape in pieces])
+    return nest(record(quad=quads, polygons=shapes, edges=edge_lists(listed, counts)), n_pieces)
 
 
 def clip(polygons: pa.Array, boxes: pa.Array) -> pa.Array:

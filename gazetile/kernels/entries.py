@@ -5,9 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from gazetile.kernels.arrays import Edges, nest, path_edges, record, runs, unnest
+from gazetile.kernels.arrays import Edges, edge_boxes, enumerate_counts, nest, path_edges, record, runs, unnest
 from gazetile.kernels.cells import Cells, subdivide
-from gazetile.kernels.exact import anticlockwise, directed, ray_hits
+from gazetile.kernels.exact import anticlockwise, directed, odd_crossings, side, split_edges
 
 # The bits of an edge's role. An edge that is neither BORDER nor LINE has no length and stands for a point.
 BORDER = 1
@@ -75,21 +75,28 @@ def _stand_ins(border: Edges, cells: Cells, listed: Edges) -> Edges:
     end, cell = np.append(listed.a, listed.b), np.tile(listed.row, 2)
     beyond = (end.real > cells.high[cell, 0]) & (end.imag > cells.low[cell, 1])
     corner, every = cells.low[:, 0] + 1j * cells.low[:, 1], np.arange(len(cells.row))
-    hits = ray_hits(border, cells.row, corner, corner)[0], ray_hits(listed, every, corner, corner)[0]
+    hits = odd_crossings(border, cells.row, corner, corner)[0], odd_crossings(listed, every, corner, corner)[0]
     partial = beyond & (end.imag <= cells.high[cell, 1])
     whole = np.flatnonzero(np.bincount(np.concatenate([*hits, cell[partial]]), minlength=len(every)) % 2)
     cell, top = np.append(cell[partial], whole), np.append(end.imag[partial], north[whole])
     return Edges(east[cell] + 1j * south[cell], east[cell] + 1j * top, cell, cell)
 
 
-def _entries(edges: Edges, table: np.ndarray) -> tuple[Cells, np.ndarray, np.ndarray]:
-    """The cells that shapes touch, how many edges each lists, and those edges: rows of `table`, then stand-ins."""
-    cells, edge, cell = subdivide(edges)
+def _listed(
+    edges: Edges, table: np.ndarray, cells: Cells, edge: np.ndarray, cell: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """From the pairs (edge, cell), how many edges each cell lists, and those edges: rows of `table`, then stand-ins."""
     on_border = table["role"] & BORDER > 0
     extra = _stand_ins(edges.take(on_border), cells, edges.take(edge)._replace(row=cell).take(on_border[edge]))
     cell = np.append(cell, extra.row)
     listed = np.concatenate([table.take(edge), _edge_table(extra, BORDER)]).take(np.argsort(cell, kind="stable"))
-    counts = np.bincount(cell, minlength=len(cells.row))
+    return np.bincount(cell, minlength=len(cells.row)), listed
+
+
+def _entries(edges: Edges, table: np.ndarray) -> tuple[Cells, np.ndarray, np.ndarray]:
+    """The cells that shapes touch, how many edges each lists, and those edges."""
+    cells, edge, cell = subdivide(edges)
+    counts, listed = _listed(edges, table, cells, edge, cell)
     return cells.take(counts > 0), counts[counts > 0], listed
 
 
@@ -104,13 +111,48 @@ def _cell_columns(cells: Cells) -> dict[str, np.ndarray]:
     return {"grid_level": cells.level, "xmin": xmin, "ymin": ymin, "xmax": xmax, "ymax": ymax}
 
 
+def edge_lists(listed: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Consecutive runs of a table of edges as lists of structs that Spark can read."""
+    a, b = listed["a"], listed["b"]
+    return nest(record(ax=a.real, ay=a.imag, bx=b.real, by=b.imag, role=listed["role"]), counts)
+
+
+def edges_near_boxes(a: np.ndarray, b: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the edges `a` to `b` of one border, what each box has to list to test its points: how many edges, and which.
+
+    The border may itself be such a list, made for a box around all of these.
+    """
+    border = Edges(a, b, *np.zeros((2, len(a)), np.int64))
+    edge_low, edge_high = edge_boxes(border)
+    near = [np.flatnonzero(((edge_low <= top) & (bottom <= edge_high)).all(axis=1)) for bottom, top in zip(low, high)]
+    cell, _ = enumerate_counts(np.array(list(map(len, near))))
+    boxes = Cells(*np.zeros((2, len(low)), np.int64), low, high)
+    return _listed(border, _edge_table(border, BORDER), boxes, np.concatenate(near), cell)
+
+
+def _with_line_ends(edges: Edges, role: np.ndarray) -> tuple[Edges, np.ndarray]:
+    """Set FIRST and LAST wherever an edge of a line starts or stops at one of the line's two ends.
+
+    An edge that runs through such an end is split there. The end lies exactly on it, so nothing is rounded.
+    """
+    starts, stops = runs(edges.path)
+    kind, ends = role[starts] & (BORDER | LINE), np.array([edges.a[starts], edges.b[stops - 1]])
+    edge = np.tile(np.flatnonzero(role & LINE), 2)
+    a, b, end = edges.a[edge], edges.b[edge], ends[:, edges.path[role & LINE > 0]].ravel()
+    midway = (side(a, b, end) == 0) & (np.minimum(a, b) < end) & (end < np.maximum(a, b))
+    if midway.any():
+        parts = split_edges(edges, edge[midway], end[midway]), edges.take(edges.a == edges.b)
+        edges = Edges(*map(np.concatenate, zip(*parts)))
+        edges = edges.take(np.argsort(edges.path, kind="stable"))
+    at_end = [(vertex == ends[:, edges.path]).any(axis=0) for vertex in (edges.a, edges.b)]
+    return edges, kind[edges.path] | FIRST * at_end[0] | LAST * at_end[1]
+
+
 def lookup_entries(geoms: pa.StructArray) -> Entries:
     """The batch row and the columns of each cell that a geometry touches, with edges that SQL can read."""
-    edges, role = _all_edges(geoms)
+    edges, role = _with_line_ends(*_all_edges(geoms))
     cells, counts, listed = _entries(edges, _edge_table(edges, role))
-    a, b = listed["a"], listed["b"]
-    structs = record(ax=a.real, ay=a.imag, bx=b.real, by=b.imag, role=listed["role"])
-    return cells.row, {**_cell_columns(cells), "edges": nest(structs, counts)}
+    return cells.row, {**_cell_columns(cells), "edges": edge_lists(listed, counts)}
 
 
 def outline_entries(geoms: pa.StructArray) -> Entries:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 from gazetile.kernels.arrays import Edges, enumerate_counts, runs
 from gazetile.kernels.entries import BORDER, FIRST, LAST, LINE, OUTLINE_EDGE, swept_area
-from gazetile.kernels.exact import crossing_points, ray_hits, side
+from gazetile.kernels.exact import crossing_points, odd_crossings, side
 
 # What an event can start (+1) or stop (-1) an outline doing, in order of precedence.
 STEPS = ("along", "against", "inside", "on_line")
@@ -117,7 +117,7 @@ def _path_end_events(subject: _Listed, target: _Listed) -> _Events:
     at_end, edge = np.nonzero([e["role"] & FIRST, e["role"] & LAST])
     position = np.where(at_end, e["b"][edge], e["a"][edge])
     border = Edges(f["a"], f["b"], f_pair, f_pair).take((f["role"] & BORDER > 0) & np.isin(f_pair, e_pair[edge]))
-    inside = np.bincount(ray_hits(border, e_pair[edge], position, position)[0], minlength=len(edge)) % 2 == 1
+    inside, _ = odd_crossings(border, e_pair[edge], position, position)
     edge, at_end = edge[inside], at_end[inside] == 1
     where = {"position": position[inside], "at_start": ~at_end, "at_end": at_end}
     return {"pair": e_pair[edge], "edge": e.take(edge), **where, "inside": np.where(at_end, -1, 1)}

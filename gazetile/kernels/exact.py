@@ -8,6 +8,7 @@ from gazetile.kernels.arrays import Edges, enumerate_counts, runs
 
 # Above this share of its two products, the sign of a floating-point cross product is certain (Shewchuk, 1997).
 _CERTAIN = 4e-16
+_RAY_TESTS_AT_ONCE = 200_000
 
 
 def _as_integers(*positions: complex) -> tuple[int, ...]:
@@ -42,22 +43,37 @@ def crossing_points(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray)
     return np.array(points, complex)
 
 
-def ray_hits(edges: Edges, row: np.ndarray, start: np.ndarray, toward: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (ray, edge of the ray's row that it crosses), for rays that go east.
+def odd_crossings(
+    edges: Edges, row: np.ndarray, start: np.ndarray, toward: np.ndarray, by_path: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """The eastward rays that cross the edges of their row an odd number of times.
 
-    A ray begins a hair's breadth from `start` in the direction of `toward`, which must not lie lower.
+    With `by_path` each path counts on its own, and the result is the pairs (ray, path). A ray begins a hair's breadth
+    from `start` in the direction of `toward`, which must not lie lower. On a jagged border every ray passes a large
+    share of the edges, so these are tested a slice at a time.
     """
+
+    def odd(codes: np.ndarray) -> np.ndarray:
+        distinct, counts = np.unique(codes, return_counts=True)
+        return distinct[counts % 2 == 1]
+
     height = row + 1j * start.imag
     order = np.argsort(height)
     ends = [np.searchsorted(height[order], edges.row + 1j * end.imag) for end in (edges.a, edges.b)]
-    edge, offset = enumerate_counts(np.abs(ends[0] - ends[1]))
-    ray = order[np.minimum(*ends)[edge] + offset]
-    a, b = edges.a[edge], edges.b[edge]
-    sides = side(a, b, start[ray])
-    tied = sides == 0
-    sides[tied] = side(a[tied], b[tied], toward[ray[tied]])
-    hit = sides == np.sign(b.imag - a.imag)
-    return ray[hit], edge[hit]
+    lowest_ray, n_rays = np.minimum(*ends), np.abs(ends[0] - ends[1])
+    found = [np.empty(0, np.int64)]
+    for first, last in zip(*runs(np.cumsum(n_rays) // _RAY_TESTS_AT_ONCE)):
+        edge, offset = enumerate_counts(n_rays[first:last])
+        edge += first
+        ray = order[lowest_ray[edge] + offset]
+        a, b = edges.a[edge], edges.b[edge]
+        sides = side(a, b, start[ray])
+        tied = sides == 0
+        sides[tied] = side(a[tied], b[tied], toward[ray[tied]])
+        hit = sides == np.sign(b.imag - a.imag)
+        found.append(odd(ray[hit] + by_path * len(row) * edges.path[edge[hit]]))
+    path, ray = np.divmod(odd(np.concatenate(found)), max(len(row), 1))
+    return ray, path
 
 
 def anticlockwise(edges: Edges) -> np.ndarray:

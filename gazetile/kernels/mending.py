@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from gazetile.kernels.arrays import Edges, path_edges, polygons_array, record, runs, unnest
-from gazetile.kernels.exact import ray_hits
+from gazetile.kernels.exact import odd_crossings
 from gazetile.kernels.rings import assemble, closed_rings, contacts, even_odd_borders, rising
 
 
@@ -21,9 +21,8 @@ class Fault(NamedTuple):
 def _nesting_faults(edges: Edges, polygon: np.ndarray) -> list[Fault]:
     """For rings that do not cross: a shell must lie in an even number of rings, a hole directly in its shell."""
     probes = rising(edges.take(runs(edges.path)[0]))
-    ray, hit = ray_hits(edges, probes.row, probes.a, probes.b)
-    codes, n_hits = np.unique(probes.path[ray] * len(polygon) + edges.path[hit], return_counts=True)
-    inner, outer = np.divmod(codes[n_hits % 2 == 1], max(len(polygon), 1))
+    ray, outer = odd_crossings(edges, probes.row, probes.a, probes.b, by_path=True)
+    inner = probes.path[ray]
     depth = np.bincount(inner[inner != outer], minlength=len(polygon))
     shell, ring = np.searchsorted(polygon, polygon), probes.path
     in_own_shell = np.isin(ring, inner[outer == shell[inner]]) & (depth[ring] == depth[shell[ring]] + 1)
@@ -37,7 +36,7 @@ def _nesting_faults(edges: Edges, polygon: np.ndarray) -> list[Fault]:
 def _junction_faults(edges: Edges) -> list[Fault]:
     """For rings that touch: walking around the surface must give back the same rings."""
     faults = []
-    for row, border in even_odd_borders(edges).items():
+    for row, border in even_odd_borders(edges)[0].items():
         for ring in (ring for polygon in assemble(border) for ring in polygon):
             switches = ring[border.path[ring] != border.path[np.roll(ring, 1)]]
             faults += [Fault(row, "rings cross or split the interior", border.a[edge]) for edge in switches]
@@ -80,11 +79,13 @@ def first_fault(polygons: pa.Array) -> pa.Array:
 
 
 def mend(polygons: pa.Array) -> pa.Array:
-    """For each row, whether it is valid and, if not, valid polygons with the same surface."""
+    """For each row, whether it is valid and, if not, valid polygons with the same surface and if they were rounded."""
     xy, ring, polygon, row = unnest(polygons, 3)
-    valid = ~np.isin(np.arange(len(polygons)), [fault.row for fault in find_faults(xy, ring, polygon, row)])
+    every = np.arange(len(polygons))
+    valid = ~np.isin(every, [fault.row for fault in find_faults(xy, ring, polygon, row)])
     edges = path_edges(xy, ring, row[polygon])
     shapes = [[] for _ in valid]
-    for number, border in even_odd_borders(edges.take(~valid[edges.row])).items():
+    borders, rounded = even_odd_borders(edges.take(~valid[edges.row]))
+    for number, border in borders.items():
         shapes[number] = closed_rings(border, assemble(border))
-    return record(valid=valid, polygons=polygons_array(shapes))
+    return record(valid=valid, polygons=polygons_array(shapes), rounded=np.isin(every, rounded))

@@ -12,9 +12,10 @@ import numpy as np
 
 from gazetile.kernels.arrays import Edges, runs
 from gazetile.kernels.cells import nearby_pairs
-from gazetile.kernels.exact import anticlockwise, crossing_points, directed, ray_hits, side, split_edges
+from gazetile.kernels.exact import anticlockwise, crossing_points, directed, odd_crossings, side, split_edges
 
-# Rounding a crossing can make new ones. After this many passes, ever coarser rounding makes sure that it ends.
+# Rounding a crossing can make new ones. A shape that still has some after this many passes is rounded ever more
+# coarsely, which makes sure that it ends.
 _EXACT_PASSES = 6
 _FINEST_DECIMALS = 13
 
@@ -64,21 +65,63 @@ def _drop_doubled(edges: Edges) -> Edges:
     return edges.take(starts[(ends - starts) % 2 == 1])
 
 
-def even_odd_borders(edges: Edges) -> dict[int, Edges]:
-    """For each row with a surface, edges that meet only at their ends and have that surface on their left."""
+def _untangled(edges: Edges) -> tuple[Edges, np.ndarray]:
+    """Rising edges, grouped by row, that bound the same surfaces but meet only at their ends, and the rounded rows.
+
+    A row is set aside as soon as it has settled, so what becomes of it does not depend on the others.
+    """
+    settled, rounded = [], np.empty(0, np.int64)
     for passes in count():
         if passes >= _EXACT_PASSES:
             decimals = _FINEST_DECIMALS - (passes - _EXACT_PASSES)
             edges = edges._replace(a=np.round(edges.a, decimals), b=np.round(edges.b, decimals))
+            rounded = np.union1d(rounded, edges.row)
         met = contacts(edges)
         cut_edge = np.concatenate([met.touched_edge, met.i[met.crossing], met.j[met.crossing]])
         cut_at = np.append(met.touching_vertex, np.tile(met.position[met.crossing], 2))
+        cut_rows = edges.row[cut_edge]
         edges = _drop_doubled(split_edges(edges, cut_edge, cut_at))
-        if not len(cut_edge):
+        unsettled = np.isin(edges.row, cut_rows)
+        settled.append(edges.take(~unsettled))
+        if not unsettled.any():
             break
-    odd = np.bincount(ray_hits(edges, edges.row, edges.a, edges.b)[0], minlength=len(edges.a)) % 2 == 1
-    edges = directed(edges, odd == (edges.a.imag == edges.b.imag))
-    return {edges.row[start]: edges.take(slice(start, end)) for start, end in zip(*runs(edges.row))}
+        edges = edges.take(unsettled)
+    edges = Edges(*map(np.concatenate, zip(*settled)))
+    return edges.take(np.argsort(edges.row, kind="stable")), rounded
+
+
+def _surface_is_left(edges: Edges) -> np.ndarray:
+    """For untangled edges, whether each has the surface on its left.
+
+    The surface stays on one side along a stretch of border without forks, so one ray settles the whole stretch. Edge i
+    is walked forward as step i and backward as step i + n, and pointer doubling finds one step for each stretch.
+    """
+    n = len(edges.a)
+    origin, row = np.append(edges.a, edges.b), np.tile(edges.row, 2)
+    order = np.lexsort((origin, row))
+    moved = (np.diff(origin[order]) != 0) | (np.diff(row[order]) != 0)
+    starts, ends = runs(np.cumsum(np.append(0, moved))[: 2 * n])
+    one, other = order[starts[ends - starts == 2]], order[starts[ends - starts == 2] + 1]
+    following, lowest = np.arange(2 * n), np.arange(2 * n)
+    following[one - n], following[other - n] = other, one
+    for _ in range(n.bit_length()):
+        lowest, following = np.minimum(lowest, lowest[following]), following[following]
+    backward, tested = np.divmod(lowest[following[:n]], max(n, 1))
+
+    tested, own = np.unique(tested, return_inverse=True)
+    probes = edges.take(tested)
+    odd = np.isin(np.arange(len(tested)), odd_crossings(edges, probes.row, probes.a, probes.b)[0])
+    return (odd == (probes.a.imag == probes.b.imag))[own] != backward
+
+
+def even_odd_borders(edges: Edges) -> tuple[dict[int, Edges], np.ndarray]:
+    """For each row with a surface, edges that meet only at their ends and have that surface on their left.
+
+    Also gives the rows whose vertices had to be rounded to get there.
+    """
+    edges, rounded = _untangled(edges)
+    edges = directed(edges, _surface_is_left(edges))
+    return {edges.row[start]: edges.take(slice(start, end)) for start, end in zip(*runs(edges.row))}, rounded
 
 
 def _successors(a: list[complex], b: list[complex]) -> list[int]:
@@ -135,10 +178,9 @@ def assemble(border: Edges) -> list[list[np.ndarray]]:
     holes = np.flatnonzero(~in_shell[starts])
     if len(holes):
         shells, probes = edges.take(in_shell), rising(edges.take(starts[holes]))
-        ray, hit = ray_hits(shells, probes.row, probes.a, probes.b)
-        pairs, n_hits = np.unique(np.column_stack([holes[ray], shells.path[hit]]), axis=0, return_counts=True)
+        ray, around = odd_crossings(shells, probes.row, probes.a, probes.b, by_path=True)
         area = np.bincount(path, (np.conj(edges.a - edges.a[starts][path]) * (edges.b - edges.a)).imag)
-        widest_first = sorted(pairs[n_hits % 2 == 1].tolist(), key=lambda pair: -area[pair[1]])
+        widest_first = sorted(zip(holes[ray].tolist(), around.tolist()), key=lambda pair: -area[pair[1]])
         for hole, shell in dict(widest_first).items():
             polygons[shell].append(rings[hole])
     return list(polygons.values())

@@ -2,83 +2,99 @@
 
 A place contains another when nothing of that one lies outside it and their interiors meet. Shared borders are fine and
 equal shapes contain each other, so the relation is not a tree. Polygons, lines and points can take either role.
+
+`places` may be rows with a `geom`, or the `outlines` that a gazetteer has stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gazetile.functions.geometry import BOX_COLUMNS
+from gazetile.functions.geometry import BOX_COLUMNS, box, shape_columns
 from gazetile.operators.copies import Copies
-from gazetile.operators.grid import GridIndex
-from gazetile.operators.relations import outline_index, relate
-from gazetile.operators.skew import balanced_join
-
-_CHILD_BOX_FITS = """left_west <= right_west AND right_east <= left_east
-    AND left_south <= right_south AND right_north <= left_north"""
+from gazetile.operators.grid import PUSHED_BOXES, GridIndex, box_holds, box_index, may_reach_into
+from gazetile.operators.relations import box_fits, outline_index, relate
+from gazetile.operators.skew import balanced_join, row_bytes
+from gazetile.schemas import SHAPE_BOX
+from gazetile.session import materialize_measured
 
 
 def containment(
-    parents: GridIndex, children: GridIndex, wanted: str = "left_id != right_id", carried: Sequence[str] = ()
+    parents: GridIndex, children: GridIndex, wanted: Column | None = None, carried: Sequence[str] = ()
 ) -> DataFrame:
-    """Rows (parent_id, child_id, mutual) from two outline indexes. `wanted` sees the parent as the left shape.
+    """Rows (parent_id, child_id, mutual) from two outline indexes, by default for all pairs of different ids.
 
-    Each `carried` column of the indexes comes out twice, prefixed with `parent_` and `child_`.
+    `wanted` sees the parent as the left shape. Each `carried` column of the indexes comes out twice, prefixed with
+    `parent_` and `child_`.
     """
-    pairs = relate(parents, children, f"{_CHILD_BOX_FITS} AND ({wanted})", carried).where("left_contains")
+    wanted = F.col("left_id") != F.col("right_id") if wanted is None else wanted
+    pairs = relate(parents, children, box_fits("left", "right") & wanted, carried).where(F.col("left_contains"))
     roles = {"left": "parent", "right": "child"}
-    columns = (f"{side}_{name} AS {role}_{name}" for name in ("id", *carried) for side, role in roles.items())
-    return pairs.selectExpr(*columns, "right_contains AS mutual")
+    columns = (F.col(f"{side}_{name}").alias(f"{roles[side]}_{name}") for name in ("id", *carried) for side in roles)
+    return pairs.select(*columns, F.col("right_contains").alias("mutual"))
 
 
 def all_containment(
-    places: DataFrame, carried: Sequence[str] = (), parents: str = "true", children: str = "true"
+    places: DataFrame, carried: Sequence[str] = (), parents: Column | None = None, children: Column | None = None
 ) -> DataFrame:
     """Every pair of different places of which one contains the other. A pile of copies is compared only once.
 
     `parents` and `children` are conditions on the `carried` columns that narrow down the two roles.
     """
-    copies = Copies(places.select("id", *carried, "geom"), *carried)
+    copies = Copies(places.select("id", *carried, *shape_columns(places)), *carried)
     index = outline_index(copies.originals)
-    wanted = "left_id != right_id OR least(left_n_copies, right_n_copies) > 1"
-    pairs = containment(index.where(parents), index.where(children), wanted, carried)
-    return copies.restore(pairs, "parent_id", "child_id").where("parent_id != child_id")
+    roles = (index if condition is None else index.where(condition) for condition in (parents, children))
+    wanted = (F.col("left_id") != F.col("right_id")) | (F.col("left_n_copies") > 1)
+    pairs = containment(*roles, wanted, carried)
+    return copies.restore(pairs, "parent_id", "child_id").where(F.col("parent_id") != F.col("child_id"))
 
 
-def _asked_and_nearby(places: DataFrame, ids: DataFrame) -> DataFrame:
-    """The places that reach into the box around those with the given ids, which are marked as `asked`.
+def candidates(places: DataFrame, ids: DataFrame, inside_asked: bool) -> DataFrame:
+    """The places whose box lies inside, or else around, that of a place in the `id` column. Those are marked `asked`.
 
-    On a stored gazetteer the box is pushed down to Parquet, so asking about one town does not read the planet.
+    Boxes are matched before any geometry is looked at, and equal ones only once. Where they are stored and few are
+    asked about, Parquet skips by them too, so asking about two distant towns does not read what lies between.
     """
-    marked = places.join(ids.selectExpr("id", "true AS asked").distinct(), "id", "left")
-    if not set(BOX_COLUMNS) <= set(places.columns):
-        return marked
-    around_asked = marked.where("asked").selectExpr("min(xmin)", "min(ymin)", "max(xmax)", "max(ymax)")
-    west, south, east, north = around_asked.first()
-    return marked.where(
-        (F.col("xmax") >= west) & (F.col("xmin") <= east) & (F.col("ymax") >= south) & (F.col("ymin") <= north)
-    )
+    sides = next((names for names in (tuple(SHAPE_BOX), BOX_COLUMNS) if names[0] in places.columns), None)
+    own_box = F.struct(*(F.col(side).alias(name) for side, name in zip(sides, BOX_COLUMNS))) if sides else box()
+    ids = ids.select("id").distinct()
+    asked_boxes = places.join(ids, "id", "semi").select(own_box.alias("box")).distinct()
+    asked_boxes, found = materialize_measured(asked_boxes, n=F.count("*"))
+    if sides and found["n"] <= PUSHED_BOXES:
+        places = places.where(may_reach_into((row.box for row in asked_boxes.collect()), sides))
+
+    boxed = places.withColumn("box", own_box)
+    all_boxes = boxed.select("box").distinct()
+    outer, inner = (asked_boxes, all_boxes) if inside_asked else (all_boxes, asked_boxes)
+    fits = box_holds("box.xmin", "box.ymin") & box_holds("box.xmax", "box.ymax")
+    nested = box_index(outer.select("box.*")).probe(inner, "box.xmin", "box.ymin", fits)
+    matched = nested.select("box" if inside_asked else F.struct(*BOX_COLUMNS).alias("box")).distinct()
+    matched, size = materialize_measured(matched, bytes=F.sum(row_bytes(matched)))
+    chosen = balanced_join(boxed, matched, "box", "semi", other_bytes=size["bytes"] or 0).drop("box")
+    return chosen.join(ids.withColumn("asked", F.lit(True)), "id", "left")
 
 
 def descendants(places: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows (parent_id, child_id) for all that the places in the `id` column contain. Unknown ids give no rows."""
-    return all_containment(_asked_and_nearby(places, ids), ["asked"], parents="asked").select("parent_id", "child_id")
+    pairs = all_containment(candidates(places, ids, inside_asked=True), ["asked"], parents=F.col("asked"))
+    return pairs.select("parent_id", "child_id")
 
 
 def ancestors(places: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows (parent_id, child_id) for all that contains the places in the `id` column."""
-    return all_containment(_asked_and_nearby(places, ids), ["asked"], children="asked").select("parent_id", "child_id")
+    pairs = all_containment(candidates(places, ids, inside_asked=False), ["asked"], children=F.col("asked"))
+    return pairs.select("parent_id", "child_id")
 
 
 def members(places: DataFrame, roots: DataFrame) -> DataFrame:
     """Rows (root_id, id) for each known place in the `id` column of `roots`: itself, and all that it contains."""
-    own = places.join(roots.select("id").distinct(), "id", "semi").select(F.col("id").alias("root_id"), "id")
+    own = roots.select("id").distinct().join(places, "id", "semi").select(F.col("id").alias("root_id"), "id")
     return own.union(descendants(places, roots))
 
 
 def with_names(pairs: DataFrame, places: DataFrame, key: str) -> DataFrame:
     """Add the name and layer of the place in the column `key`, in which one continent may fill most rows."""
-    return balanced_join(pairs, places.selectExpr(f"id AS {key}", "name", "layer"), key)
+    return balanced_join(pairs, places.select(F.col("id").alias(key), "name", "layer"), key)

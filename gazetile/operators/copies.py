@@ -1,11 +1,14 @@
-"""Collapsing identical shapes before a join, so that a large group of copies costs no more than one shape."""
+"""Collapsing identical shapes before a join, so that a large group of copies costs no more than one shape.
+
+Shapes are rows with an `id` and a `geom`, or stored index entries, of which a shape has several.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gazetile.operators.skew import balanced_join, partitioned_by, row_bytes, spread
+from gazetile.operators.skew import balanced_join, partitioned_by, row_bytes
 from gazetile.session import materialize, materialize_measured
 
 _MEMBER_BYTES = 48
@@ -13,48 +16,53 @@ _MEMBER_BYTES = 48
 # Up to this many copies are cheaper to treat as different shapes.
 _SMALL_GROUP = 8
 
-# Hashes ignore how values are grouped into lists, so the sizes are hashed too.
-_GEOMETRY = """size(geom.polygons), size(flatten(geom.polygons)), geom.polygons,
-    transform(geom.lines, line -> size(line)), geom.lines, geom.points"""
+
+def fingerprint(*values: Column | str) -> Column:
+    """128 bits that stand for some values, so that these need not be shuffled or compared themselves."""
+    return F.struct(F.xxhash64(F.lit(1), *values).alias("high"), F.xxhash64(F.lit(2), *values).alias("low"))
 
 
-def fingerprint(values: str) -> Column:
-    """128 bits that stand for a SQL list of values, so that these need not be shuffled or compared themselves."""
-    return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")
+def shape_key() -> Column:
+    """The fingerprint of `geom`. Hashes ignore how values are grouped into lists, so the sizes are hashed too."""
+    sizes = F.size("geom.polygons"), F.size(F.flatten("geom.polygons")), F.transform("geom.lines", F.size)
+    return fingerprint(*sizes, "geom.polygons", "geom.lines", "geom.points")
 
 
 def _with_copy_key(shapes: DataFrame, by: tuple[str, ...]) -> DataFrame:
-    return shapes.withColumn("_copy_key", F.struct(fingerprint(_GEOMETRY).alias("geom"), *by))
+    key = shape_key() if "geom" in shapes.columns else F.col("shape_key")
+    return shapes.withColumn("_copy_key", F.struct(key.alias("geom"), *by))
 
 
 def lowest_id_per_shape(shapes: DataFrame, *by: str) -> DataFrame:
-    """Of the rows with the same `geom` and `by` columns, keep the one with the lowest id.
+    """Of the shapes with the same geometry and `by` columns, keep the one with the lowest id.
 
-    Spark applies the rank limit before the shuffle too, so a group sends at most one row per task.
+    Spark applies the rank limit before the shuffle too, so a group sends at most one shape per task.
     """
-    rank = F.row_number().over(Window.partitionBy("_copy_key").orderBy("id"))
-    keyed = spread(_with_copy_key(shapes, by), "_copy_key")
-    return keyed.withColumn("_rank", rank).where("_rank = 1").drop("_copy_key", "_rank")
+    rank = F.rank().over(Window.partitionBy("_copy_key").orderBy("id"))
+    return _with_copy_key(shapes, by).withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_copy_key", "_rank")
 
 
 class Copies:
-    """The large groups of rows with the same `geom` and `by` columns, for work that holds for all their members.
+    """The large groups of shapes with the same geometry and `by` columns, for work that holds for all their members.
 
-    `originals` has the lowest id of each such group and all rows that are in none. Each stands for `n_copies` rows.
+    `originals` has the lowest id of each such group and all shapes that are in none. Each stands for `n_copies` shapes.
     """
 
     def __init__(self, shapes: DataFrame, *by: str) -> None:
         keyed = _with_copy_key(shapes, by)
-        sizes = keyed.groupBy("_copy_key").agg(F.min("id").alias("_original"), F.count("*").alias("_size"))
+        one_each = keyed if "geom" in shapes.columns else keyed.select("_copy_key", "id").distinct()
+        sizes = one_each.groupBy("_copy_key").agg(F.min("id").alias("_original"), F.count("*").alias("_size"))
         groups, found = materialize_measured(
             sizes.where(F.col("_size") > _SMALL_GROUP), bytes=F.sum(row_bytes(sizes)), n_members=F.sum("_size")
         )
-        self.originals, self._n_members = shapes.selectExpr("*", "1L AS n_copies"), found["n_members"]
+        one = F.lit(1).cast("long")
+        self.originals, self._n_members = shapes.withColumn("n_copies", one), found["n_members"]
         if self._n_members:
+            members = balanced_join(one_each.select("_copy_key", "id"), groups, "_copy_key", other_bytes=found["bytes"])
+            self._members = materialize(members.select("_original", "id"))
             marked = balanced_join(keyed, groups, "_copy_key", "left", other_bytes=found["bytes"])
-            self._members = materialize(marked.where("_original IS NOT NULL").select("_original", "id"))
-            originals = marked.where("coalesce(_original, id) = id")
-            self.originals = originals.selectExpr(*shapes.columns, "coalesce(_size, 1) AS n_copies")
+            originals = marked.where(F.coalesce("_original", "id") == F.col("id"))
+            self.originals = originals.select(*shapes.columns, F.coalesce("_size", one).alias("n_copies"))
 
     def restore(self, results: DataFrame, *id_columns: str) -> DataFrame:
         """Repeat results about originals for every member of their groups, in each of the given columns."""

@@ -15,36 +15,41 @@ from pyspark.sql import functions as F
 from gazetile.functions.geometry import surfaces
 from gazetile.operators.copies import lowest_id_per_shape
 from gazetile.operators.grid import GridIndex
-from gazetile.operators.overlaps import SAME_LAYER
-from gazetile.operators.relations import BASELINE_SHIFT, outline_index, outline_pieces, piece_area
+from gazetile.operators.overlaps import once_within_layers
+from gazetile.operators.relations import baseline_shift, bounds_overlap, outline_index, outline_pieces, piece_area
 from gazetile.session import materialize
 
 # One shape's outline, as part of the coverage of one parent by one layer.
 _OUTLINE = ("parent_id", "layer", "outline_id")
-_OUTLINE_ID = "if(of_left, left_id, right_id) AS outline_id"
 
 
 def _bounding_pieces(parents: GridIndex, children: GridIndex) -> DataFrame:
     """The pieces of border around the ground that each child shares with each parent."""
-    pieces = outline_pieces(parents, children, "true", carried=("layer",))
-    return pieces.where("lies = 'inside' OR lies = 'along' AND of_left").selectExpr(
-        "left_id AS parent_id", "right_layer AS layer", _OUTLINE_ID, f"{BASELINE_SHIFT} AS shift", "start", "end"
+    pieces = outline_pieces(parents, children, F.lit(True), carried=("layer",))
+    return pieces.where(bounds_overlap()).select(
+        F.col("left_id").alias("parent_id"),
+        F.col("right_layer").alias("layer"),
+        F.when(F.col("of_left"), F.col("left_id")).otherwise(F.col("right_id")).alias("outline_id"),
+        baseline_shift().alias("shift"),
+        "start",
+        "end",
     )
 
 
 def _hidden_pieces(children: GridIndex) -> DataFrame:
     """The pieces of border that have a sibling's ground outside them. Of a border drawn twice, one copy is hidden."""
-    pieces = outline_pieces(children, children, SAME_LAYER)
-    hidden = pieces.where("lies IN ('inside', 'against') OR lies = 'along' AND NOT of_left")
-    return hidden.selectExpr(_OUTLINE_ID, "start", "end")
+    pieces = outline_pieces(children, children, once_within_layers())
+    hidden = pieces.where(F.col("lies").isin("inside", "against") | (F.col("lies") == "along") & ~F.col("of_left"))
+    outline_id = F.when(F.col("of_left"), F.col("left_id")).otherwise(F.col("right_id"))
+    return hidden.select(outline_id.alias("outline_id"), "start", "end")
 
 
 def _visible_pieces(bounding: DataFrame, hidden: DataFrame) -> DataFrame:
     """The stretches of each outline that are in some bounding piece and in no hidden one."""
 
     def as_steps(pieces: DataFrame, bounds: int, hides: int) -> DataFrame:
-        steps = f"stack(2, start, {bounds}, {hides}, end, -{bounds}, -{hides}) AS (stop, bounds, hides)"
-        return pieces.selectExpr(*_OUTLINE, "shift", steps)
+        steps = F.stack(F.lit(2), "start", F.lit(bounds), F.lit(hides), "end", F.lit(-bounds), F.lit(-hides))
+        return pieces.select(*_OUTLINE, "shift", steps.alias("stop", "bounds", "hides"))
 
     hidden_per_parent = hidden.join(bounding.select(*_OUTLINE, "shift").distinct(), "outline_id")
     stops = (
@@ -52,7 +57,7 @@ def _visible_pieces(bounding: DataFrame, hidden: DataFrame) -> DataFrame:
         .union(as_steps(hidden_per_parent, 0, 1))
         .groupBy(*_OUTLINE, "shift", "stop.number", "stop.at")
         .agg(
-            F.expr("struct(max(stop.x) AS x, max(stop.swept) AS swept) AS end"),
+            F.struct(F.max("stop.x").alias("x"), F.max("stop.swept").alias("swept")).alias("end"),
             F.sum("bounds").alias("bounds"),
             F.sum("hides").alias("hides"),
         )
@@ -60,7 +65,7 @@ def _visible_pieces(bounding: DataFrame, hidden: DataFrame) -> DataFrame:
     along = Window.partitionBy(*_OUTLINE).orderBy("number", "at")
     before = along.rowsBetween(Window.unboundedPreceding, -1)
     visible = (F.sum("bounds").over(before) > 0) & (F.sum("hides").over(before) == 0)
-    return stops.withColumns({"start": F.lag("end").over(along), "visible": visible}).where("visible")
+    return stops.withColumns({"start": F.lag("end").over(along), "visible": visible}).where(F.col("visible"))
 
 
 def covered_areas(places: DataFrame, parent_layer: str, child_layers: Sequence[str]) -> DataFrame:
@@ -73,5 +78,5 @@ def covered_areas(places: DataFrame, parent_layer: str, child_layers: Sequence[s
     return (
         _visible_pieces(bounding, _hidden_pieces(children))
         .groupBy("parent_id", "layer")
-        .agg(F.expr(f"greatest(sum({piece_area('shift')}), 0D) AS covered_area"))
+        .agg(F.greatest(F.sum(piece_area(F.col("shift"))), F.lit(0.0)).alias("covered_area"))
     )

@@ -15,36 +15,31 @@ _CROSSED = 1
 _ON_BORDER = 2
 _ON_LINE_OR_POINT = 4
 
-LOCATION_COLUMNS = ("inside", "on_border", "on_line_or_point")
-
-# The three senses in which a shape can hold a position, as conditions on the location columns.
-COVERED = "inside OR on_border"
+# The senses in which a shape can hold a position. Each names a boolean column of `sum_hits`.
+COVERED = "covered"
 STRICTLY_INSIDE = "inside"
-IN_INTERIOR = "inside OR on_line_or_point"
+IN_INTERIOR = "in_interior"
+ON_BORDER = "on_border"
+LOCATION_COLUMNS = (COVERED, STRICTLY_INSIDE, IN_INTERIOR, ON_BORDER)
 
 
 def explode_paths(shapes: DataFrame) -> DataFrame:
     """Replace `geom` by one row per ring, line and point: its `role` and its `vertices`."""
-    by_role = f"""inline(array(
-        struct({BORDER} AS role, flatten(geom.polygons) AS paths),
-        struct({LINE} AS role, geom.lines AS paths),
-        struct(0 AS role, transform(geom.points, point -> array(point)) AS paths)))"""
-    return shapes.selectExpr("* EXCEPT (geom)", by_role).selectExpr("* EXCEPT (paths)", "explode(paths) AS vertices")
+    paths = {
+        BORDER: F.flatten("geom.polygons"),
+        LINE: F.col("geom.lines"),
+        0: F.transform("geom.points", lambda point: F.array(point)),
+    }
+    by_role = F.array(*(F.struct(F.lit(role).alias("role"), own.alias("paths")) for role, own in paths.items()))
+    return shapes.select("*", F.inline(by_role)).withColumn("vertices", F.explode("paths")).drop("geom", "paths")
 
 
 def explode_edges(paths: DataFrame) -> DataFrame:
     """Replace `vertices` by one row per edge (ax, ay, bx, by). A lone vertex is an edge without length."""
-    n_edges = "greatest(size(vertices) - 1, 1)"
-    ends = f"arrays_zip(slice(vertices, 1, {n_edges}), slice(vertices, -{n_edges}, {n_edges}))"
-    return (
-        paths.selectExpr("*", "vertices[0] AS _first", "element_at(vertices, -1) AS _last")
-        .selectExpr("* EXCEPT (vertices)", f"inline({ends}) AS (_a, _b)")
-        .selectExpr(
-            "* EXCEPT (role, _first, _last, _a, _b)",
-            f"role | if(_a = _first, {FIRST}, 0) | if(_b = _last, {LAST}, 0) AS role",
-            *(f"_{end}.{axis} AS {end}{axis}" for end in "ab" for axis in "xy"),
-        )
-    )
+    n_edges = F.greatest(F.size("vertices") - 1, F.lit(1))
+    ends = F.arrays_zip(F.slice("vertices", 1, n_edges).alias("_a"), F.slice("vertices", -n_edges, n_edges).alias("_b"))
+    coordinates = {f"{end}{axis}": F.col(f"_{end}.{axis}") for end in "ab" for axis in "xy"}
+    return paths.select("*", F.inline(ends)).withColumns(coordinates).drop("vertices", "_a", "_b")
 
 
 def cast_rays(pairs: DataFrame) -> DataFrame:
@@ -52,34 +47,49 @@ def cast_rays(pairs: DataFrame) -> DataFrame:
 
     The edge is replaced by `hit`, which says whether the ray crosses it or starts on it.
     """
-    hit = f"""CASE
-        WHEN side != 0 OR lon < least(ax, bx) THEN
-            if(role & {BORDER} > 0 AND (ay > lat) != (by > lat) AND side = signum(by - ay), {_CROSSED}, 0)
-        WHEN role & {BORDER} > 0 THEN {_ON_BORDER}
-        WHEN role & {LINE | FIRST} = {LINE | FIRST} AND lon = ax AND lat = ay THEN 0
-        WHEN role & {LINE | LAST} = {LINE | LAST} AND lon = bx AND lat = by THEN 0
-        ELSE {_ON_LINE_OR_POINT} END AS hit"""
+    lon, lat, ax, ay, bx, by, role, side = map(F.col, ("lon", "lat", "ax", "ay", "bx", "by", "role", "side"))
+    is_border = role.bitwiseAND(BORDER) > 0
+    crossed = is_border & ((ay > lat) != (by > lat)) & (side == F.signum(by - ay))
+    at_line_start = (role.bitwiseAND(LINE | FIRST) == LINE | FIRST) & (lon == ax) & (lat == ay)
+    at_line_end = (role.bitwiseAND(LINE | LAST) == LINE | LAST) & (lon == bx) & (lat == by)
+    hit = (
+        F.when((side != 0) | (lon < F.least(ax, bx)), F.when(crossed, _CROSSED).otherwise(0))
+        .when(is_border, _ON_BORDER)
+        .when(at_line_start | at_line_end, 0)
+        .otherwise(_ON_LINE_OR_POINT)
+    )
     return (
-        pairs.where("lat >= least(ay, by) AND lat <= greatest(ay, by) AND lon <= greatest(ax, bx)")
-        .selectExpr("*", f"{side_sql('ax', 'ay', 'bx', 'by', 'lon', 'lat')} AS side")
-        .selectExpr("* EXCEPT (ax, ay, bx, by, role, side)", hit)
+        pairs.where(lat.between(F.least(ay, by), F.greatest(ay, by)) & (lon <= F.greatest(ax, bx)))
+        .withColumn("side", F.expr(side_sql("ax", "ay", "bx", "by", "lon", "lat")))
+        .withColumn("hit", hit)
+        .drop("ax", "ay", "bx", "by", "role", "side")
     )
 
 
 def sum_hits(hits: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     """Reduce the rows of `cast_rays` to one location per group of `keys`, which stand for a position and a shape.
 
-    `inside` means strictly inside the even-odd surface, `on_border` on its border, and `on_line_or_point` on a point
-    or on a line other than at its ends.
+    `inside` means strictly inside the even-odd surface, `on_border` on its border, and `covered` either of these.
+    `in_interior` means inside, on a point, or on a line other than at its ends.
     """
+    on_border = F.bit_or("hit").bitwiseAND(_ON_BORDER) > 0
+    inside = (F.bit_xor("hit").bitwiseAND(_CROSSED) > 0) & ~on_border
     return hits.groupBy(*keys).agg(
-        *(F.expr(f"first({name}) AS {name}") for name in carried),
-        F.expr(f"bit_xor(hit) & {_CROSSED} > 0 AND bit_or(hit) & {_ON_BORDER} = 0 AS inside"),
-        F.expr(f"bit_or(hit) & {_ON_BORDER} > 0 AS on_border"),
-        F.expr(f"bit_or(hit) & {_ON_LINE_OR_POINT} > 0 AS on_line_or_point"),
+        *(F.first(name).alias(name) for name in carried),
+        (inside | on_border).alias(COVERED),
+        inside.alias(STRICTLY_INSIDE),
+        (inside | (F.bit_or("hit").bitwiseAND(_ON_LINE_OR_POINT) > 0)).alias(IN_INTERIOR),
+        on_border.alias(ON_BORDER),
     )
 
 
 def locate_in_own_shape(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The location of each row's position (lon, lat) in its own `geom`. A row that is plainly outside is left out."""
-    return sum_hits(cast_rays(explode_edges(explode_paths(rows))), keys)
+    """Rows of `keys`, lon, lat and a location, for each of a row's distinct `positions` (x, y) in its own `geom`.
+
+    A position that is plainly outside is left out.
+    """
+    # A line does not hold its own ends, even where it runs through one of them on its way.
+    without_ends = F.array_except("positions", F.array(F.element_at("vertices", 1), F.element_at("vertices", -1)))
+    positions = F.when(F.col("role") == LINE, without_ends).otherwise(F.col("positions"))
+    edges = explode_edges(explode_paths(rows).withColumn("positions", positions))
+    return sum_hits(cast_rays(edges.select("*", F.inline("positions").alias("lon", "lat"))), ["lon", "lat", *keys])

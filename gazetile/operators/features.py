@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gazetile.functions import computed_once, properties
 from gazetile.functions.geojson import from_geojson
-from gazetile.functions.json_values import READERS, at_path, parse_object
+from gazetile.functions.json_values import READERS, at_path, is_one_object, parse_members, parse_object
 from gazetile.operators.skew import balanced_join, row_bytes, spread
 from gazetile.session import materialize_measured
 
@@ -19,7 +19,7 @@ ACCEPTED = "accepted"
 RETIRED = "retired"
 ZERO_AREA = "zero_area"
 DUPLICATE = "duplicate_id"
-FAULTY = ("bad_json", "no_id", "no_name", "bad_geometry")
+FAULTY = ("bad_json", "too_large", "no_id", "no_name", "bad_geometry")
 
 
 def is_feature_file() -> Column:
@@ -31,14 +31,21 @@ def is_accepted() -> Column:
 
 
 def with_document(files: DataFrame, content: str = "content") -> DataFrame:
-    """Add the variants `document`, `properties` and `geometry`. All are null unless the content is one JSON object."""
-    parsed = files.withColumn("document", computed_once(parse_object(content)))
+    """Add the variants `document`, `properties` and `geometry`. All are null unless the content is one JSON object.
+
+    Of an object too large for one variant, they hold the geometry and the properties that an import decides by.
+    """
+    spark, text = files.sparkSession, F.col(content)
+    decisive = ", ".join(f"`{name}`: variant" for name in properties.DECISIVE)
+    essentials = F.to_json(parse_members(text, f"properties struct<{decisive}>, geometry variant"))
+    document = F.coalesce(parse_object(spark, text), F.when(is_one_object(text), parse_object(spark, essentials)))
+    parsed = files.withColumn("document", computed_once(document))
     return parsed.withColumns({name: at_path("document", f"$.{name}") for name in ("properties", "geometry")})
 
 
 def read_members(stored: DataFrame, **members: Column) -> DataFrame:
     """From a properties table, `id` and the given `gazetile.functions.properties` columns. Blobs are parsed once."""
-    parsed = spread(stored).withColumn("properties", computed_once(parse_object("blob")))
+    parsed = spread(stored).withColumn("properties", computed_once(parse_object(stored.sparkSession, F.col("blob"))))
     return parsed.select(F.col("place_id").alias("id"), *(member.alias(name) for name, member in members.items()))
 
 
@@ -61,10 +68,12 @@ def parse_features(files: DataFrame, drop_zero_area: bool = False) -> DataFrame:
     """Add id, name, layer, geom, blob and a `verdict` to each feature file, judging every file on its own.
 
     The verdict is the first that applies of bad_json, zero_area (if asked for), retired, no_id, no_name and
-    bad_geometry, or else accepted. Store the result before filtering it, or Spark will parse more than once.
+    bad_geometry, or else accepted. Sound JSON is too_large only if its geometry and name alone exceed 128 MiB, or it
+    nests over 1,000 deep or has a number of over 1,000 digits. Store the result before filtering it, or Spark will parse
+    more than once.
     """
     verdict = (
-        F.when(F.col("document").isNull(), "bad_json")
+        F.when(F.col("document").isNull(), F.when(is_one_object(F.col("content")), "too_large").otherwise("bad_json"))
         .when(properties.reported_area() == 0 if drop_zero_area else F.lit(False), ZERO_AREA)
         .when(properties.is_retired(), RETIRED)
         .when(F.col("id").isNull(), "no_id")
@@ -78,7 +87,7 @@ def parse_features(files: DataFrame, drop_zero_area: bool = False) -> DataFrame:
         "layer": properties.place_layer(),
         "geom": from_geojson("geometry"),
         # Taken from the text, because a variant would turn 5.0 into 5 and so into an integer.
-        "blob": F.get_json_object("content", "$.properties"),
+        "blob": F.when(F.col("document").isNotNull(), parse_members(F.col("content"), "properties string").properties),
     }
     parsed = with_document(spread(files.where(is_feature_file()))).withColumns(columns)
     return parsed.select(*files.columns, *columns, verdict.alias("verdict"))
@@ -95,7 +104,7 @@ def mark_duplicates(features: DataFrame, order: Sequence[str] = ("path",), withi
         claims.where(is_accepted())
         .groupBy("_claim")
         .agg(F.min(F.struct(*order)).alias("_winner"), F.count("*").alias("_n_files"))
-        .where("_n_files > 1")
+        .where(F.col("_n_files") > 1)
     )
     contested, size = materialize_measured(contested, bytes=F.sum(row_bytes(contested)))
     lost = is_accepted() & (F.struct(*order) != F.col("_winner"))

@@ -15,19 +15,20 @@ from gazetile.operators.skew import balanced_join, row_bytes
 from gazetile.session import materialize, materialize_measured
 
 _BATCHES_PER_MERGE = 100
+_NODES_PER_MERGE = 100_000
 
 
 def _jump_until(chains: DataFrame, extend: Callable[[DataFrame], DataFrame], stop_when_stuck: bool) -> DataFrame:
     """Pointer doubling over rows with `id` and `next`: each open chain takes over the row `ahead` that it points to."""
-    n_open_before = None
+    n_open_before, is_open = None, F.col("next").isNotNull()
     while True:
         chains, found = materialize_measured(chains, open=F.count("next"), bytes=F.sum(row_bytes(chains)))
         if not found["open"] or (stop_when_stuck and found["open"] == n_open_before):
             return chains
         n_open_before = found["open"]
         ahead = chains.select(F.col("id").alias("next"), F.struct("*").alias("ahead"))
-        joined = balanced_join(chains.where("next IS NOT NULL"), ahead, "next", "left", other_bytes=found["bytes"])
-        chains = chains.where("next IS NULL").unionByName(extend(joined)).repartition("id")
+        joined = balanced_join(chains.where(is_open), ahead, "next", "left", other_bytes=found["bytes"])
+        chains = chains.where(~is_open).unionByName(extend(joined)).repartition("id")
 
 
 def lineages(links: DataFrame) -> DataFrame:
@@ -37,18 +38,21 @@ def lineages(links: DataFrame) -> DataFrame:
     """
 
     def extend(joined: DataFrame) -> DataFrame:
-        walk = "concat(lineage, array(next), ahead.lineage)"
-        reached = f"array_except({walk}, array(id))"
-        loops = f"size({reached}) < size({walk})"
-        return joined.selectExpr(
+        walk = F.concat("lineage", F.array("next"), "ahead.lineage")
+        reached = F.array_except(walk, F.array("id"))
+        loops = F.size(reached) < F.size(walk)
+        return joined.select(
             "id",
-            f"coalesce({reached}, lineage) AS lineage",
-            f"if({loops}, NULL, ahead.next) AS next",
-            f"CASE WHEN ahead IS NULL THEN 'dangling' WHEN {loops} THEN 'cycle' ELSE ahead.status END AS status",
+            F.coalesce(reached, "lineage").alias("lineage"),
+            F.when(~loops, F.col("ahead.next")).alias("next"),
+            F.when(F.isnull("ahead"), "dangling").when(loops, "cycle").otherwise(F.col("ahead.status")).alias("status"),
         )
 
-    chains = links.selectExpr(
-        "id", "CAST(array() AS array<bigint>) AS lineage", "parent_id AS next", "'rooted' AS status"
+    chains = links.select(
+        "id",
+        F.array().cast("array<long>").alias("lineage"),
+        F.col("parent_id").alias("next"),
+        F.lit("rooted").alias("status"),
     )
     return _jump_until(chains, extend, stop_when_stuck=False).drop("next")
 
@@ -60,13 +64,13 @@ def chain_ends(links: DataFrame) -> DataFrame:
     """
 
     def extend(joined: DataFrame) -> DataFrame:
-        return joined.selectExpr(
-            "id", "ahead.next", "coalesce(ahead.end_id, next) AS end_id", "hops + 1 + coalesce(ahead.hops, 0) AS hops"
-        )
+        hops = F.col("hops") + 1 + F.zeroifnull("ahead.hops")
+        return joined.select("id", "ahead.next", F.coalesce("ahead.end_id", "next").alias("end_id"), hops.alias("hops"))
 
     # While any open chain has an end, every pass closes the one nearest to it. What stays open must loop.
-    chains = _jump_until(links.selectExpr("id", "next", "id AS end_id", "0L AS hops"), extend, stop_when_stuck=True)
-    return chains.selectExpr("id", *(f"if(next IS NULL, {name}, NULL) AS {name}" for name in ("end_id", "hops")))
+    chains = links.select("id", "next", F.col("id").alias("end_id"), F.lit(0).cast("long").alias("hops"))
+    chains = _jump_until(chains, extend, stop_when_stuck=True)
+    return chains.select("id", *(F.when(F.isnull("next"), F.col(name)).alias(name) for name in ("end_id", "hops")))
 
 
 def _local_roots(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,21 +91,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Rows (node, component) for the nodes of edges (a, b). A component is named after an arbitrary member.
 
     Each pass contracts what is connected within a task and goes on with the edges that are left between tasks.
-    Random ranks shrink the graph by a constant share per pass whatever its shape (Bögeholz et al., 2020).
+    Random ranks shrink the graph by a constant share per pass whatever its shape (Bögeholz et al., 2020). As it
+    shrinks it is dealt to fewer tasks, so that ever fewer edges are left between them.
     """
-    contractions = []
+    contractions, share = [], F.col("a")
+    reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
     for seed in count():
-        both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        grouped = both_ways.hint("rebalance", "a").sortWithinPartitions("a")
+        both_ways = edges.select(F.inline(F.array(F.struct("a", "b"), reverse)))
+        grouped = both_ways.withColumn("share", share).hint("rebalance", "share").drop("share").sortWithinPartitions("a")
         roots = materialize(grouped.mapInArrow(partial(_local_roots, seed), "node bigint, root bigint"))
         labels, found = materialize_measured(
-            roots.groupBy("node").agg(F.min("root").alias("component"), F.expr("min(root) != max(root) AS contested")),
-            contested=F.count_if("contested"),
+            roots.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("rival")),
+            contested=F.count_if(F.col("component") != F.col("rival")),
         )
-        contractions.append(labels.drop("contested"))
+        contractions.append(labels.drop("rival"))
         if not found["contested"]:
             break
-        edges = roots.join(labels, "node").selectExpr("root AS a", "component AS b").where("a != b").distinct()
+        edges = roots.join(labels, "node").select(F.col("root").alias("a"), F.col("component").alias("b"))
+        edges = edges.where(F.col("a") != F.col("b")).distinct()
+        share = F.pmod(F.xxhash64("a"), F.lit(found["contested"] // _NODES_PER_MERGE + 1))
 
     components = contractions.pop()
     for labels in reversed(contractions):

@@ -7,16 +7,19 @@ which keeps both the entries per shape and the candidates per position small.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, batched
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gazetile.functions.geometry import BOX_COLUMNS
 from gazetile.kernels.cells import FANOUT, FINEST_LEVEL
-from gazetile.operators.skew import balanced_join, broadcast_limit, row_bytes, spread
+from gazetile.operators.skew import balanced_join, broadcast_limit, row_bytes, salted_join, spread
 from gazetile.session import materialize_measured
 
 _BITS_PER_AXIS = 27
@@ -25,6 +28,9 @@ _BITS_PER_AXIS = 27
 _WORLD_LEVEL = -3
 _MEASURED_LEVELS = range(_WORLD_LEVEL, FINEST_LEVEL + 1)
 
+# A filter that is to reach Parquet lists at most this many boxes.
+PUSHED_BOXES = 32
+
 
 def _grid_number(value: str, level: str) -> str:
     return f"floor({value} * power({FANOUT}D, {level}))"
@@ -40,26 +46,38 @@ def _cell_key(level: str, column: str, row: str) -> str:
 
 
 def cell_at(level: str, x: str, y: str) -> str:
-    """SQL for the key of the cell that holds a position."""
+    """The key of the cell that holds a position. It is SQL text because the function `geo_cells` is made from it too."""
     return _cell_key(level, _grid_number(x, level), _grid_number(y, level))
 
 
-def box_holds(x: str, y: str) -> Column:
+def box_holds(x: Column | str, y: Column | str) -> Column:
     """Whether the box columns hold a position, edges included. Never true for null, NaN or infinity."""
-    return F.expr(f"{x} >= xmin AND {x} <= xmax AND {y} >= ymin AND {y} <= ymax")
+    x, y = (F.col(axis) if isinstance(axis, str) else axis for axis in (x, y))
+    return x.between(F.col("xmin"), F.col("xmax")) & y.between(F.col("ymin"), F.col("ymax"))
 
 
-def box_cells(boxes: DataFrame) -> DataFrame:
-    """Repeat each row for the cells its box touches: at most nine, on the finest level with cells half its size."""
-    extent = f"greatest((xmax - xmin) / 2, (ymax - ymin) / 2, {float(FANOUT) ** -FINEST_LEVEL}D)"
+def may_reach_into(boxes: Iterable[Sequence[float]], sides: Sequence[str] = BOX_COLUMNS) -> Column:
+    """A filter for Parquet to skip row groups by, true at least where the box columns meet one of `boxes`.
 
-    def numbers(low: str, high: str) -> Column:
-        return F.expr(f"explode(sequence({_grid_number(low, 'grid_level')}, {_grid_number(high, 'grid_level')}))")
+    Many boxes are merged into `PUSHED_BOXES` wider ones, so an exact test must follow.
+    """
+    xmin, ymin, xmax, ymax = map(F.col, sides)
+    ordered, tests = sorted(map(tuple, boxes)), []
+    for group in batched(ordered, max(-(-len(ordered) // PUSHED_BOXES), 1)):
+        west, south, east, north = (pick(side) for pick, side in zip((min, min, max, max), zip(*group)))
+        tests.append((xmin <= east) & (xmax >= west) & (ymin <= north) & (ymax >= south))
+    return reduce(operator.or_, tests, F.lit(False))
 
+
+def box_cells(boxes: DataFrame) -> DataFrame:
+    """Repeat each row for the cells its box touches: at most nine, on the finest level with cells half its size."""
+    xmin, ymin, xmax, ymax = map(F.col, BOX_COLUMNS)
+    extent = F.greatest((xmax - xmin) / 2, (ymax - ymin) / 2, F.lit(float(FANOUT) ** -FINEST_LEVEL))
+    scale = F.pow(float(FANOUT), "grid_level")
     return (
-        boxes.withColumn("grid_level", F.expr(f"int(floor(-log({FANOUT}, {extent})))"))
-        .withColumn("_column", numbers("xmin", "xmax"))
-        .withColumn("_row", numbers("ymin", "ymax"))
+        boxes.withColumn("grid_level", F.floor(-F.log(float(FANOUT), extent)).cast("int"))
+        .withColumn("_column", F.explode(F.sequence(F.floor(xmin * scale), F.floor(xmax * scale))))
+        .withColumn("_row", F.explode(F.sequence(F.floor(ymin * scale), F.floor(ymax * scale))))
         .withColumn("cell", F.expr(_cell_key("grid_level", "_column", "_row")))
         .drop("_column", "_row")
     )
@@ -81,12 +99,13 @@ class GridIndex:
     def of_computed(cls, entries: DataFrame) -> Self:
         """Compute entries once into shared storage, and index them."""
         sized = entries.withColumn("_bytes", row_bytes(entries))
-        sums = ", ".join(f"sum(if(greatest(grid_level, {_WORLD_LEVEL}) = {n}, _bytes, 0))" for n in _MEASURED_LEVELS)
-        stored, found = materialize_measured(sized, bytes=F.expr(f"array({sums})"), levels=F.collect_set("grid_level"))
+        level, n_bytes = F.greatest("grid_level", F.lit(_WORLD_LEVEL)), F.col("_bytes")
+        sums = F.array(*(F.sum(F.when(level == measured, n_bytes)) for measured in _MEASURED_LEVELS))
+        stored, found = materialize_measured(sized, bytes=sums, levels=F.collect_set("grid_level"))
         sizes = {level: found["bytes"][max(level - _WORLD_LEVEL, 0)] for level in found["levels"]}
         return cls(stored.drop("_bytes"), sizes)
 
-    def where(self, condition: Column | str) -> Self:
+    def where(self, condition: Column) -> Self:
         """The index of just some entries. They are measured again only if the whole was too large to broadcast."""
         entries = self.entries.where(condition)
         return replace(self, entries=entries) if self.is_broadcast else self.of_stored(entries)
@@ -96,38 +115,43 @@ class GridIndex:
         """Whether the whole index fits the broadcast limit, so that probing it moves no rows."""
         return sum(self.level_bytes.values()) <= broadcast_limit(self.entries.sparkSession)
 
-    def _level_groups(self) -> list[list[int]]:
-        """The smallest levels that fit in one broadcast together, then the rest."""
+    def parts(self) -> list[Self]:
+        """The smallest levels that fit in one broadcast together, then the rest. Coarse levels are small but hottest."""
         levels = sorted(self.level_bytes, key=self.level_bytes.get)
         limit = broadcast_limit(self.entries.sparkSession)
         n_small = sum(total <= limit for total in accumulate(self.level_bytes[level] for level in levels))
-        return [group for group in (levels[:n_small], levels[n_small:]) if group] or [[0]]
-
-    def _probe_levels(
-        self, levels: list[int], rows: DataFrame, x: str, y: str, condition: Column, finest: str
-    ) -> DataFrame:
-        scales = ", ".join(f"({level}, {float(FANOUT) ** level!r}D)" for level in levels)
-        cell = _cell_key("_level", f"floor({x} * _scale)", f"floor({y} * _scale)")
+        if n_small in (0, len(levels)):
+            return [self]
+        return [
+            type(self)(self.entries.where(F.col("grid_level").isin(group)), {n: self.level_bytes[n] for n in group})
+            for group in (levels[:n_small], levels[n_small:])
+        ]
+
+    def join(self, rows: DataFrame, x: str, y: str, condition: Column, finest: Column | int = FINEST_LEVEL) -> DataFrame:
+        """`probe` as a single join. Its key `cell` stays in the result, and so does `_lane` if it takes a shuffle."""
+        levels = sorted(self.level_bytes, key=self.level_bytes.get) or [0]
+        if self.is_broadcast:
+            # Neighbouring rows probe the same entries, which keeps those in the processor's cache.
+            rows = rows.sortWithinPartitions(F.expr(cell_at(str(levels[-1]), x, y)))
+        scales = F.array(*(F.struct(F.lit(level), F.lit(float(FANOUT) ** level)) for level in levels))
         probes = (
-            rows.selectExpr("*", f"inline(array({scales})) AS (_level, _scale)")
-            .where(f"_level <= {finest}")
-            .selectExpr("* EXCEPT (_level, _scale)", f"{cell} AS cell")
+            rows.select("*", F.inline(scales).alias("_level", "_scale"))
+            .where(F.col("_level") <= finest)
+            .withColumn("cell", F.expr(_cell_key("_level", f"floor({x} * _scale)", f"floor({y} * _scale)")))
+            .drop("_level", "_scale")
         )
-        entries = self.entries.where(f"grid_level IN ({', '.join(map(str, levels))})")
-        n_bytes = sum(self.level_bytes.get(level, 0) for level in levels)
-        return balanced_join(probes, entries, "cell", condition=condition, other_bytes=n_bytes).drop("cell")
+        if self.is_broadcast:
+            return balanced_join(probes, self.entries, "cell", "inner", condition, sum(self.level_bytes.values()))
+        return salted_join(probes, self.entries, "cell", "inner", condition, keep_lane=True)
 
-    def probe(self, rows: DataFrame, x: str, y: str, condition: Column, finest: str = str(FINEST_LEVEL)) -> DataFrame:
+    def probe(self, rows: DataFrame, x: str, y: str, condition: Column, finest: Column | int = FINEST_LEVEL) -> DataFrame:
         """Join `rows` to the entries that share a cell with the position (x, y) and meet `condition`.
 
-        Coarse levels, whose cells are the hottest, are small and get broadcast. Levels beyond the broadcast limit
-        take a salted shuffle join. `finest` is SQL for the last level that a row should search.
+        Levels within the broadcast limit are broadcast, and the others take a salted shuffle join. `finest` is the last
+        level that a row should search.
         """
-        groups = self._level_groups()
-        if self.is_broadcast:
-            # Neighbouring rows probe the same entries, which keeps those in the processor's cache.
-            rows = rows.sortWithinPartitions(F.expr(cell_at(str(groups[0][-1]), x, y)))
-        return reduce(DataFrame.union, (self._probe_levels(group, rows, x, y, condition, finest) for group in groups))
+        joined = (part.join(rows, x, y, condition, finest).drop("cell", "_lane") for part in self.parts())
+        return reduce(DataFrame.union, joined)
 
 
 def box_index(boxes: DataFrame) -> GridIndex:

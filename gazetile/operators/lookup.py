@@ -1,35 +1,49 @@
-"""Reverse geocoding: which places hold each point of a table (point_id, lon, lat, ...)."""
+"""Reverse geocoding: which places hold each point of a table (point_id, lon, lat, ...).
+
+Wherever an index is made of `places`, these may be rows with a `geom`, or the `cells` that a gazetteer has stored.
+"""
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gazetile.functions.coordinates import is_located
+from gazetile import schemas
+from gazetile.functions.geometry import BOX_COLUMNS, shape_columns
 from gazetile.functions.layers import layer_rank
 from gazetile.operators.copies import Copies, lowest_id_per_shape
-from gazetile.operators.edges import COVERED, IN_INTERIOR, STRICTLY_INSIDE, locate_in_own_shape
-from gazetile.operators.grid import box_holds
+from gazetile.operators.edges import (
+    COVERED,
+    IN_INTERIOR,
+    ON_BORDER,
+    STRICTLY_INSIDE,
+    cast_rays,
+    locate_in_own_shape,
+    sum_hits,
+)
+from gazetile.operators.grid import box_cells, box_holds
 from gazetile.operators.shapes import ShapeIndex
 from gazetile.operators.skew import balanced_join, partitioned_by, spread
+from gazetile.operators.tiling import searchable
 from gazetile.session import concurrently
 
 PLACE_COLUMNS = ("id", "name", "layer")
-MAX_SCAN_POSITIONS = 1_000
 
 Position = tuple[float, float]
 
 
 def place_index(places: DataFrame) -> ShapeIndex:
     """Whole geometries of every kind, answering with id, name and layer."""
-    return ShapeIndex.of_shapes(places.select(*PLACE_COLUMNS, "geom"))
+    return ShapeIndex.of_shapes(places.select(*PLACE_COLUMNS, *shape_columns(places)))
 
 
 def surface_index(places: DataFrame, columns: Sequence[str] = PLACE_COLUMNS) -> ShapeIndex:
     """Whole surfaces, answering with `columns`."""
-    return ShapeIndex.of_surfaces(places.select(*columns, "geom"))
+    return ShapeIndex.of_surfaces(places.select(*columns, *shape_columns(places)))
 
 
 def ranked_index(places: DataFrame, *columns: str) -> ShapeIndex:
@@ -39,44 +53,81 @@ def ranked_index(places: DataFrame, *columns: str) -> ShapeIndex:
 
 def layer_index(places: DataFrame, layers: Sequence[str], *columns: str) -> ShapeIndex:
     """The surfaces of some layers, for finding each layer's lowest id. Of identical shapes only that one is indexed."""
-    chosen = places.where(F.col("layer").isin(*layers)).select("id", "layer", *columns, "geom")
+    chosen = places.where(F.col("layer").isin(*layers)).select("id", "layer", *columns, *shape_columns(places))
     return ShapeIndex.of_surfaces(lowest_id_per_shape(chosen, "layer"))
 
 
-def tile_index(tiles: DataFrame, places: DataFrame) -> ShapeIndex:
-    """Tiles answering with the id, name and layer of their place, once however many of them meet at a point."""
-    named = balanced_join(tiles.selectExpr("quad", "place_id AS id", "geom"), places.select(*PLACE_COLUMNS), "id")
-    return ShapeIndex.of_shapes(named.drop("quad"))
+def weighted_index(places: DataFrame) -> ShapeIndex:
+    """A `ranked_index` in which one entry stands for the `n_copies` places of a pile of identical ones."""
+    return ranked_index(Copies(places.select(*PLACE_COLUMNS, *shape_columns(places)), "layer").originals, "n_copies")
+
+
+class TileIndex(ShapeIndex):
+    """The tiles themselves as entries. A point matches a place once, however many of its tiles meet there."""
+
+    def matches(self, points: DataFrame, test: str = COVERED, key: str = "point_id") -> DataFrame:
+        return super().matches(points, test, key).drop("quad").distinct()
+
+
+def tile_index(tiles: DataFrame, places: DataFrame | None = None) -> TileIndex:
+    """Tiles answering with the id of their place, and its name and layer if `places` are given. No Python is needed."""
+    rows = searchable(tiles).select("quad", F.col("place_id").alias("id"), *BOX_COLUMNS, "edges")
+    if places is not None:
+        rows = balanced_join(rows, places.select(*PLACE_COLUMNS), "id")
+    return TileIndex.of_computed(box_cells(rows))
+
+
+def finite_positions(positions: Iterable[Position]) -> list[Position]:
+    """The distinct positions whose coordinates are both finite."""
+    usable = (xy for xy in positions if None not in xy and all(map(math.isfinite, xy)))
+    return list(dict.fromkeys((float(lon), float(lat)) for lon, lat in usable))
 
 
-def positions_sql(positions: Iterable[Position]) -> str:
-    """SQL for a constant array of structs (lon, lat)."""
-    listed = ", ".join(f"(double('{lon}'), double('{lat}'))" for lon, lat in positions)
-    return f"CAST(array({listed}) AS array<struct<lon: double, lat: double>>)"
+def _position_array(positions: Iterable[Position], in_box_only: bool) -> Column:
+    """A constant array of (x, y), passed as one JSON text so that the plan stays small however long it is."""
+    listed = F.from_json(F.lit(json.dumps([{"x": x, "y": y} for x, y in finite_positions(positions)])), schemas.POINTS)
+    return F.filter(listed, lambda position: box_holds(position.x, position.y)) if in_box_only else listed
 
 
 def scan_positions(
-    places: DataFrame, positions: Sequence[Position], test: str = IN_INTERIOR, use_boxes: bool = False
+    places: DataFrame, positions: Iterable[Position], test: str = IN_INTERIOR, use_boxes: bool = False
 ) -> DataFrame:
-    """Rows (lon, lat, id, name, layer) for a few positions, from one pass over the places and without an index.
+    """Rows (lon, lat, id, name, layer) for a list of positions, from one pass over the places and without an index.
 
     Every edge of every place is tested, or with `use_boxes` of those places whose box columns hold the position.
     """
-    if len(positions) > MAX_SCAN_POSITIONS:
-        raise ValueError(f"A scan takes at most {MAX_SCAN_POSITIONS} positions. Put more in a table and use an index.")
-    pairs = spread(places).selectExpr("*", f"inline({positions_sql(dict.fromkeys(map(tuple, positions)))})")
-    keys = ["lon", "lat", *PLACE_COLUMNS]
-    candidates = pairs.where(box_holds("lon", "lat") if use_boxes else is_located()).select(*keys, "geom")
-    return locate_in_own_shape(candidates, keys).where(test).select(*keys)
+    asked = spread(places).select(*PLACE_COLUMNS, "geom", _position_array(positions, use_boxes).alias("positions"))
+    located = locate_in_own_shape(asked.where(F.size("positions") > 0), PLACE_COLUMNS)
+    return located.where(F.col(test)).select("lon", "lat", *PLACE_COLUMNS)
+
+
+def scan_tiles(tiles: DataFrame, positions: Iterable[Position]) -> DataFrame:
+    """Rows (lon, lat, id) for a list of positions and the places that cover them, from one pass over the tiles."""
+    asked = searchable(tiles).select("*", F.inline(_position_array(positions, in_box_only=True)).alias("lon", "lat"))
+    located = sum_hits(cast_rays(asked.select("*", F.inline("edges"))), ["lon", "lat", "place_id", "quad"])
+    return located.where(F.col(COVERED)).select("lon", "lat", F.col("place_id").alias("id")).distinct()
 
 
 def summarize_matches(
     points: DataFrame, index: ShapeIndex, test: str = COVERED, key: str = "point_id", **summaries: Column
 ) -> DataFrame:
-    """Add aggregates over each point's matching places as columns. They are null for a point without a match."""
-    matches = index.matches(points.select(key, "lon", "lat"), test, key)
-    per_point = matches.groupBy(key).agg(*(summary.alias(name) for name, summary in summaries.items()))
-    return partitioned_by(points, key).join(per_point.hint("merge"), key, "left")
+    """Add aggregates over each point's matching places as columns.
+
+    Instead of being joined back, each point goes through the aggregation as one more row, in which the columns of the
+    places are null. The aggregates must ignore that row, and a point without a match gets their value over no rows.
+    """
+    matches = index.matches(points.select(key, "lon", "lat"), test, key).drop("lon", "lat")
+    own = {name: f"_own_{name}" for name in points.columns if name != key}
+    bare = (partitioned_by(points, key) if index.is_broadcast else points).withColumnsRenamed(own)
+    return (
+        matches.unionByName(bare, allowMissingColumns=True)
+        .groupBy(key)
+        .agg(
+            *(F.first(hidden, ignorenulls=True).alias(name) for name, hidden in own.items()),
+            *(summary.alias(name) for name, summary in summaries.items()),
+        )
+        .select(*points.columns, *summaries)
+    )
 
 
 def reverse_geocode(
@@ -86,21 +137,16 @@ def reverse_geocode(
 
     The index must be a `ranked_index`.
     """
-    match = F.struct("layer_rank", "id", "name", F.coalesce("layer", F.lit("")).alias("placetype"))
+    placetype = F.coalesce("layer", F.lit("")).alias("placetype")
+    match = F.when(F.isnotnull("id"), F.struct("layer_rank", "id", "name", placetype))
     listed = summarize_matches(points, index, test, key, places=F.sort_array(F.collect_list(match)))
-    places = F.coalesce(F.arrays_zip("places.id", "places.name", "places.placetype"), F.array())
-    return listed.select(*points.columns, F.size(places).alias("n_places"), places.alias("places"))
+    places = F.arrays_zip("places.id", "places.name", "places.placetype")
+    return listed.select(*points.columns, F.size("places").alias("n_places"), places.alias("places"))
 
 
 def with_place_ids(points: DataFrame, index: ShapeIndex, test: str = COVERED, key: str = "point_id") -> DataFrame:
     """Add `place_ids`, the ascending ids of each point's places."""
-    listed = summarize_matches(points, index, test, key, place_ids=F.sort_array(F.collect_list("id")))
-    return listed.withColumn("place_ids", F.coalesce("place_ids", F.array()))
-
-
-def weighted_index(places: DataFrame) -> ShapeIndex:
-    """A `ranked_index` in which one entry stands for the `n_copies` places of a pile of identical ones."""
-    return ranked_index(Copies(places.select(*PLACE_COLUMNS, "geom"), "layer").originals, "n_copies")
+    return summarize_matches(points, index, test, key, place_ids=F.sort_array(F.collect_list("id")))
 
 
 def most_specific_place(points: DataFrame, index: ShapeIndex) -> DataFrame:
@@ -108,10 +154,9 @@ def most_specific_place(points: DataFrame, index: ShapeIndex) -> DataFrame:
 
     The index must be a `weighted_index`.
     """
-    best = F.expr("min(struct(-layer_rank AS width, id, name, layer))")
-    return summarize_matches(points, index, n_places=F.sum("n_copies"), best=best).selectExpr(
-        *points.columns, "int(coalesce(n_places, 0)) AS n_places", *(f"best.{name}" for name in PLACE_COLUMNS)
-    )
+    best = F.min(F.when(F.isnotnull("id"), F.struct((-F.col("layer_rank")).alias("width"), *PLACE_COLUMNS)))
+    summarized = summarize_matches(points, index, n_places=F.zeroifnull(F.sum("n_copies")).cast("int"), best=best)
+    return summarized.select(*points.columns, "n_places", *(f"best.{name}" for name in PLACE_COLUMNS))
 
 
 def lowest_ids(points: DataFrame, places: DataFrame, layers: Sequence[str]) -> DataFrame:
@@ -132,11 +177,13 @@ def order_hierarchy(matches: DataFrame, key: str = "point_id") -> DataFrame:
 def seam_misses(points: DataFrame, places: DataFrame, tiles: DataFrame) -> DataFrame:
     """The matches that testing only the inside of each tile would lose: points on a cut, inside the whole place."""
     copies = Copies(places.select("id", "layer", "geom"), "layer")
-    cut_tiles = tiles.where("level > 0").join(copies.originals.selectExpr("id AS place_id"), "place_id", "semi")
+    original_ids = copies.originals.select(F.col("id").alias("place_id"))
+    cut_tiles = tiles.where(F.col("level") > 0).join(original_ids, "place_id", "semi")
     pieces, wholes = concurrently(
         points.sparkSession,
-        lambda: ShapeIndex.of_shapes(cut_tiles.select("place_id", "geom")),
+        lambda: ShapeIndex.of_shapes(cut_tiles.select("place_id", "quad", "geom")),
         lambda: surface_index(copies.originals, ("id", "layer")),
     )
-    located = wholes.locate(pieces.matches(points, "on_border"), condition=F.col("place_id") == F.col("id"))
-    return copies.restore(located.where(STRICTLY_INSIDE).select(*points.columns, "id", "layer"), "id")
+    on_tile_border = pieces.matches(points, ON_BORDER).drop("quad").distinct()
+    located = wholes.locate(on_tile_border, condition=F.col("place_id") == F.col("id"))
+    return copies.restore(located.where(F.col(STRICTLY_INSIDE)).select(*points.columns, "id", "layer"), "id")

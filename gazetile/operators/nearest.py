@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazetile.operators.edges import explode_edges, explode_paths
@@ -14,27 +14,21 @@ TIE = 1e-12
 
 _MIN_STRETCH_EDGES = 8
 
-# How far along an edge, from 0 to 1, its nearest position to the point is.
-_ALONG = """coalesce(least(greatest(try_divide(
-    (lon - ax) * (bx - ax) + (lat - ay) * (by - ay), (bx - ax) * (bx - ax) + (by - ay) * (by - ay)), 0D), 1D), 0D)"""
 
-
-def _length(dx: str, dy: str) -> str:
-    return f"sqrt(({dx}) * ({dx}) + ({dy}) * ({dy}))"
+def _length(dx: Column, dy: Column) -> Column:
+    return F.sqrt(dx * dx + dy * dy)
 
 
 def _stretches(shapes: DataFrame, margin: float) -> DataFrame:
     """Each path of n edges in stretches of about the square root of n, with a box widened by `margin`."""
+    n_vertices = F.size("vertices")
     return (
         explode_paths(spread(shapes.select("id", "geom")))
-        .selectExpr("*", f"greatest(int(sqrt(size(vertices))), {_MIN_STRETCH_EDGES}) AS n_edges")
-        .selectExpr("*", "explode(sequence(1, greatest(size(vertices) - 1, 1), n_edges)) AS start")
-        .selectExpr("id", "role", "slice(vertices, start, n_edges + 1) AS vertices")
-        .selectExpr(
-            "*",
-            *(f"array_min(vertices.{axis}) - {margin!r}D AS {axis}min" for axis in "xy"),
-            *(f"array_max(vertices.{axis}) + {margin!r}D AS {axis}max" for axis in "xy"),
-        )
+        .withColumn("n_edges", F.greatest(F.sqrt(n_vertices).cast("int"), F.lit(_MIN_STRETCH_EDGES)))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.greatest(n_vertices - 1, F.lit(1)), "n_edges")))
+        .select("id", "role", F.slice("vertices", F.col("start"), F.col("n_edges") + 1).alias("vertices"))
+        .withColumns({f"{axis}min": F.array_min(f"vertices.{axis}") - margin for axis in "xy"})
+        .withColumns({f"{axis}max": F.array_max(f"vertices.{axis}") + margin for axis in "xy"})
     )
 
 
@@ -44,26 +38,29 @@ def nearest_shapes(points: DataFrame, shapes: DataFrame, reach: float) -> DataFr
     Ties go to the lowest id. A first pass bounds each point's distance by one vertex per stretch, so that the second
     measures the edges of only those stretches whose box is nearer than that. The answer is exact.
     """
-    margin = reach + 4 * TIE
-    index, near = box_index(_stretches(shapes, margin)), box_holds("lon", "lat")
-    to_vertex = _length("lon - vertices[0].x", "lat - vertices[0].y")
+    margin, zero = reach + 4 * TIE, F.lit(0.0)
+    lon, lat, ax, ay, bx, by, along = map(F.col, ("lon", "lat", "ax", "ay", "bx", "by", "along"))
+    index, near = box_index(_stretches(shapes, margin)), box_holds(lon, lat)
+    to_vertex = _length(lon - F.col("vertices")[0].x, lat - F.col("vertices")[0].y)
     to_box = _length(
-        f"greatest(greatest(xmin - lon, lon - xmax) + {margin!r}D, 0D)",
-        f"greatest(greatest(ymin - lat, lat - ymax) + {margin!r}D, 0D)",
+        F.greatest(F.greatest(F.col("xmin") - lon, lon - F.col("xmax")) + margin, zero),
+        F.greatest(F.greatest(F.col("ymin") - lat, lat - F.col("ymax")) + margin, zero),
     )
-    to_edge = _length("lon - ax - along * (bx - ax)", "lat - ay - along * (by - ay)")
+    # How far along an edge, from 0 to 1, the foot of the point is.
+    dx, dy = bx - ax, by - ay
+    foot = F.try_divide((lon - ax) * dx + (lat - ay) * dy, dx * dx + dy * dy)
 
     bounded = (
         index.probe(partitioned_by(points.select("point_id", "lon", "lat"), "point_id"), "lon", "lat", near)
         .groupBy("point_id", "lon", "lat")
-        .agg(F.expr(f"least(min({to_vertex}), {reach!r}D) + {4 * TIE!r}D AS bound"))
+        .agg((F.least(F.min(to_vertex), F.lit(reach)) + 4 * TIE).alias("bound"))
     )
-    close = index.probe(bounded, "lon", "lat", near & F.expr(f"{to_box} <= bound"))
+    close = index.probe(bounded, "lon", "lat", near & (to_box <= F.col("bound")))
     return (
-        explode_edges(close.select("point_id", "lon", "lat", "id", "role", "vertices"))
-        .withColumn("along", F.expr(_ALONG))
+        explode_edges(close.select("point_id", "lon", "lat", "id", "vertices"))
+        .withColumn("along", F.least(F.greatest(foot, zero), F.lit(1.0)))
         .groupBy("point_id", "id")
-        .agg(F.expr(f"min({to_edge}) AS distance"))
+        .agg(F.min(_length(lon - ax - along * dx, lat - ay - along * dy)).alias("distance"))
         .withColumn("least", F.min("distance").over(Window.partitionBy("point_id")))
         .where((F.col("least") <= reach) & (F.col("distance") <= F.col("least") + TIE))
         .groupBy("point_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazetile.functions.geometry import area, surfaces
@@ -15,8 +15,10 @@ from gazetile.operators.skew import with_group_totals
 # Less shared ground than this, in square degrees, is a sliver and not an overlap.
 MIN_OVERLAP = 1e-9
 
-SAME_LAYER = "left_layer = right_layer AND left_id < right_id"
-_UNORDERED_PAIR = ("least(left_id, right_id) AS id_a", "greatest(left_id, right_id) AS id_b", "left_layer AS layer")
+
+def once_within_layers() -> Column:
+    """The condition for each pair of different shapes of one layer, in one order only."""
+    return (F.col("left_layer") == F.col("right_layer")) & (F.col("left_id") < F.col("right_id"))
 
 
 def area_index(places: DataFrame, *columns: str) -> GridIndex:
@@ -24,10 +26,10 @@ def area_index(places: DataFrame, *columns: str) -> GridIndex:
     return outline_index(surfaces(places).select("id", "layer", area().alias("area"), *columns, "geom"))
 
 
-def overlaps(left: GridIndex, right: GridIndex, wanted: str = "true") -> DataFrame:
+def overlaps(left: GridIndex, right: GridIndex, wanted: Column | None = None) -> DataFrame:
     """The wanted pairs from two area indexes that share ground: both ids, layers and areas, and `overlap_area`."""
     return (
-        relate(left, right, wanted, carried=("layer", "area"))
+        relate(left, right, F.lit(True) if wanted is None else wanted, carried=("layer", "area"))
         .where(F.col("overlap_area") > MIN_OVERLAP)
         .select(
             *(f"{side}_{name}" for name in ("id", "layer", "area") for side in ("left", "right")),
@@ -40,12 +42,19 @@ def overlaps_within_layers(places: DataFrame) -> DataFrame:
     """Rows (id_a, id_b, layer, overlap_area, share of the smaller) for the surfaces of one layer that share ground."""
     copies = Copies(places.select("id", "layer", "geom"), "layer")
     index = area_index(copies.originals, "n_copies")
-    wanted = "left_layer = right_layer AND (left_id < right_id OR left_id = right_id AND left_n_copies > 1)"
-    pairs = overlaps(index, index, wanted).withColumn("among_copies", F.expr("left_id = right_id"))
+    with_itself = F.col("left_id") == F.col("right_id")
+    wanted = once_within_layers() | with_itself & (F.col("left_n_copies") > 1)
+    pairs = overlaps(index, index, wanted).withColumn("among_copies", with_itself)
     return (
         copies.restore(pairs, "left_id", "right_id")
-        .where("left_id < right_id OR NOT among_copies")
-        .selectExpr(*_UNORDERED_PAIR, "overlap_area", "overlap_area / least(left_area, right_area) AS share")
+        .where((F.col("left_id") < F.col("right_id")) | ~F.col("among_copies"))
+        .select(
+            F.least("left_id", "right_id").alias("id_a"),
+            F.greatest("left_id", "right_id").alias("id_b"),
+            F.col("left_layer").alias("layer"),
+            "overlap_area",
+            (F.col("overlap_area") / F.least("left_area", "right_area")).alias("share"),
+        )
     )
 
 
@@ -53,15 +62,21 @@ def neighbours(places: DataFrame) -> DataFrame:
     """Rows (id_a, id_b, layer, shared_length) for the surfaces of one layer that touch but share no ground."""
     copies = Copies(surfaces(places.select("id", "layer", "geom")), "layer")
     index = outline_index(copies.originals)
-    touching = relate(index, index, SAME_LAYER, carried=("layer",)).where("NOT surfaces_overlap")
-    return copies.restore(touching, "left_id", "right_id").selectExpr(*_UNORDERED_PAIR, "shared_length")
+    touching = relate(index, index, once_within_layers(), carried=("layer",)).where(~F.col("surfaces_overlap"))
+    return copies.restore(touching, "left_id", "right_id").select(
+        F.least("left_id", "right_id").alias("id_a"),
+        F.greatest("left_id", "right_id").alias("id_b"),
+        F.col("left_layer").alias("layer"),
+        "shared_length",
+    )
 
 
 def landmasses(places: DataFrame) -> DataFrame:
     """Group surfaces that are linked by common points. Gives id, landmass_id, n_places and landmass_area."""
     copies = Copies(surfaces(places.select("id", "geom")))
     index = outline_index(copies.originals)
-    components = connected_components(meeting_pairs(index, index, "left_id < right_id").toDF("a", "b"))
+    links = meeting_pairs(index, index, F.col("left_id") < F.col("right_id"))
+    components = connected_components(links.toDF("a", "b"))
     linked = copies.originals.join(components.toDF("id", "component"), "id", "left")
     grouped = linked.select("id", area().alias("area"), F.coalesce("component", "id").alias("component"))
     totals = {"landmass_id": F.min("id"), "n_places": F.count("*"), "landmass_area": F.sum("area")}

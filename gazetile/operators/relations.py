@@ -32,11 +32,7 @@ from gazetile.kernels.events import STEPS, bounded_slices, outline_events
 from gazetile.operators.grid import GridIndex
 from gazetile.operators.shapes import cell_entries
 from gazetile.operators.skew import partitioned_by
-from gazetile.schemas import BINARY, BOOLEAN, BOX, DOUBLE, INT, LONG, struct
-
-_ENTRY = struct(
-    grid_level=INT, **BOX, edges=BINARY, has_outline=BOOLEAN, has_path_end=BOOLEAN, n_edges=INT, baseline=DOUBLE
-)
+from gazetile.schemas import BOOLEAN, DOUBLE, INT, LONG, OUTLINE_ENTRY, SHAPE_BOX, struct
 
 # A position on an outline is an edge's `number` and a value `at` that grows along the edge from minus infinity.
 _EVENT = struct(
@@ -51,45 +47,72 @@ _EVENT = struct(
     **dict.fromkeys(STEPS, LONG),
 )
 
-# How far north the baseline of a piece's own shape is of the left shape's.
-BASELINE_SHIFT = "if(of_left, 0D, right_baseline - left_baseline)"
 
+def baseline_shift() -> Column:
+    """How far north the baseline of a piece's own shape is of the left shape's."""
+    return F.when(F.col("of_left"), 0.0).otherwise(F.col("right_baseline") - F.col("left_baseline"))
 
-def piece_area(shift: str = BASELINE_SHIFT) -> str:
-    """SQL for a piece's share of an enclosed area, measured from the left shape's baseline (Green's theorem)."""
-    return f"end.swept - start.swept + {shift} * (start.x - end.x)"
 
+def piece_area(shift: Column) -> Column:
+    """A piece's share of an enclosed area, measured from the left shape's baseline (Green's theorem)."""
+    return F.col("end.swept") - F.col("start.swept") + shift * (F.col("start.x") - F.col("end.x"))
+
+
+def box_fits(outer: str, inner: str) -> Column:
+    """Whether the box of the shape on the side `inner`, left or right, lies within that of the other."""
+    outer_box, inner_box = ([F.col(f"{side}_{name}") for name in SHAPE_BOX] for side in (outer, inner))
+    return (
+        (outer_box[0] <= inner_box[0])
+        & (outer_box[1] <= inner_box[1])
+        & (inner_box[2] <= outer_box[2])
+        & (inner_box[3] <= outer_box[3])
+    )
 
-def outline_index(shapes: DataFrame) -> GridIndex:
-    """Index rows of `id`, a valid `geom` and any columns that pair conditions need."""
-    boxed = with_box(shapes).withColumnsRenamed(dict(zip(BOX_COLUMNS, ("west", "south", "east", "north"))))
-    return GridIndex.of_computed(cell_entries(boxed, outline_entries, _ENTRY))
 
+def outline_rows(shapes: DataFrame) -> DataFrame:
+    """The entries of an outline index, for a gazetteer to store."""
+    boxed = with_box(shapes).withColumnsRenamed(dict(zip(BOX_COLUMNS, SHAPE_BOX)))
+    return cell_entries(boxed, outline_entries, OUTLINE_ENTRY)
 
-def _probe_with(finer: GridIndex, own: str, coarser: GridIndex, other: str, wanted: Column, finest: str) -> DataFrame:
-    def prefixed(index: GridIndex, side: str) -> list[str]:
-        return [f"{name} AS {side}_{name}" for name in index.entries.columns]
 
-    target = replace(coarser, entries=coarser.entries.selectExpr("grid_level", "cell", *prefixed(coarser, other)))
-    return target.probe(finer.entries.selectExpr(*prefixed(finer, own)), f"{own}_xmin", f"{own}_ymin", wanted, finest)
+def outline_index(shapes: DataFrame) -> GridIndex:
+    """Index rows of `id`, a valid `geom` and any columns that conditions need. Stored entries are taken as they are."""
+    if "geom" not in shapes.columns:
+        return GridIndex.of_stored(shapes.drop("shape_key"))
+    return GridIndex.of_computed(outline_rows(shapes))
+
 
+def _probe_with(finer: GridIndex, own: str, coarser: GridIndex, other: str, wanted: Column, finest: Column) -> DataFrame:
+    probes = finer.entries.withColumnsRenamed({name: f"{own}_{name}" for name in finer.entries.columns})
+    entries = coarser.entries.withColumnsRenamed({name: f"{other}_{name}" for name in coarser.entries.columns})
+    entries = entries.withColumns({name: F.col(f"{other}_{name}") for name in ("grid_level", "cell")})
+    return replace(coarser, entries=entries).probe(probes, f"{own}_xmin", f"{own}_ymin", wanted, finest)
 
-def _entry_pairs(left: GridIndex, right: GridIndex, wanted: str) -> DataFrame:
+
+def _entry_pairs(left: GridIndex, right: GridIndex, wanted: Column) -> DataFrame:
     """The overlapping entries that can give events. Cells nest, so the finer of the two finds the coarser."""
-    useful = F.expr(
-        f"""left_xmin <= right_xmax AND right_xmin <= left_xmax AND left_ymin <= right_ymax AND right_ymin <= left_ymax
-        AND (left_has_outline AND right_has_outline OR left_has_path_end OR right_has_path_end) AND ({wanted})"""
+    useful = (
+        (F.col("left_xmin") <= F.col("right_xmax"))
+        & (F.col("right_xmin") <= F.col("left_xmax"))
+        & (F.col("left_ymin") <= F.col("right_ymax"))
+        & (F.col("right_ymin") <= F.col("left_ymax"))
+        & (
+            F.col("left_has_outline") & F.col("right_has_outline")
+            | F.col("left_has_path_end")
+            | F.col("right_has_path_end")
+        )
+        & wanted
     )
-    from_left = _probe_with(left, "left", right, "right", useful, finest="left_grid_level")
-    return from_left.unionByName(_probe_with(right, "right", left, "left", useful, finest="right_grid_level - 1"))
+    from_left = _probe_with(left, "left", right, "right", useful, F.col("left_grid_level"))
+    return from_left.unionByName(_probe_with(right, "right", left, "left", useful, F.col("right_grid_level") - 1))
 
 
-def _events(left: GridIndex, right: GridIndex, wanted: str, carried: Sequence[str] = ()) -> DataFrame:
+def _events(left: GridIndex, right: GridIndex, wanted: Column, carried: Sequence[str] = ()) -> DataFrame:
     pair_columns = [f"{side}_{name}" for side in ("left", "right") for name in ("id", "n_edges", "baseline", *carried)]
-    pairs = _entry_pairs(left, right, wanted).selectExpr(
+    pairs = _entry_pairs(left, right, wanted).select(
         *pair_columns,
-        *(f"greatest(left_{name}, right_{name}) AS {name}" for name in ("xmin", "ymin")),
-        *(f"least(left_{name}, right_{name}) AS {name}" for name in ("xmax", "ymax")),
+        *(F.greatest(f"left_{name}", f"right_{name}").alias(name) for name in ("xmin", "ymin")),
+        *(F.least(f"left_{name}", f"right_{name}").alias(name) for name in ("xmax", "ymax")),
         "left_edges",
         "right_edges",
     )
@@ -103,12 +126,12 @@ def _events(left: GridIndex, right: GridIndex, wanted: str, carried: Sequence[st
     return pairs.mapInArrow(find_events, StructType([*pairs.schema[: len(pair_columns)], *_EVENT]))
 
 
-def meeting_pairs(left: GridIndex, right: GridIndex, wanted: str) -> DataFrame:
+def meeting_pairs(left: GridIndex, right: GridIndex, wanted: Column) -> DataFrame:
     """The wanted pairs (left_id, right_id) that have any point in common."""
     return _events(left, right, wanted).select("left_id", "right_id").distinct()
 
 
-def outline_pieces(left: GridIndex, right: GridIndex, wanted: str, carried: Sequence[str] = ()) -> DataFrame:
+def outline_pieces(left: GridIndex, right: GridIndex, wanted: Column, carried: Sequence[str] = ()) -> DataFrame:
     """For each wanted pair that meets, the pieces into which either shape cuts the other's outline.
 
     A piece belongs to the left shape if `of_left`, and to a ring if `border`. It runs from `start` to `end`, each a
@@ -132,31 +155,39 @@ def outline_pieces(left: GridIndex, right: GridIndex, wanted: str, carried: Sequ
     )
 
 
-def _contains(outer: str, inner: str, n_inner_edges: str) -> Column:
+def _contains(of_inner: Column, n_inner_edges: str) -> Column:
     """All of the inner outline is accounted for, the outer border stays out of it, and the interiors meet."""
-    return F.expr(
-        f"""sum(if({inner} AND lies != 'outside', end.number - start.number, 0)) = max({n_inner_edges})
-        AND NOT any({inner} AND lies = 'outside' AND end.at > double('-inf'))
-        AND NOT any(border AND (lies = 'against' OR {outer} AND lies = 'inside'))
-        AND any(lies = 'inside' OR border AND lies = 'along' OR lines_meet > 0)"""
+    lies, border = F.col("lies"), F.col("border")
+    n_edges = F.col("end.number") - F.col("start.number")
+    return (
+        (F.sum(F.when(of_inner & (lies != "outside"), n_edges).otherwise(0)) == F.max(n_inner_edges))
+        & ~F.bool_or(of_inner & (lies == "outside") & (F.col("end.at") > float("-inf")))
+        & ~F.bool_or(border & ((lies == "against") | ~of_inner & (lies == "inside")))
+        & F.bool_or((lies == "inside") | border & (lies == "along") | (F.col("lines_meet") > 0))
     )
 
 
-def relate(left: GridIndex, right: GridIndex, wanted: str, carried: Sequence[str] = ()) -> DataFrame:
+def bounds_overlap() -> Column:
+    """Whether a piece is part of the border around the ground that both shapes share."""
+    return F.col("border") & ((F.col("lies") == "inside") | (F.col("lies") == "along") & F.col("of_left"))
+
+
+def relate(left: GridIndex, right: GridIndex, wanted: Column | str, carried: Sequence[str] = ()) -> DataFrame:
     """One row per wanted pair of shapes that have a point in common.
 
     Columns: left_id, right_id, left_contains, right_contains, surfaces_overlap, overlap_area, shared_length, and both
     shapes' `carried` columns. A shape contains another if none of that one is outside it and the interiors meet.
     """
-    bounds_overlap = "border AND (lies = 'inside' OR lies = 'along' AND of_left)"
+    of_left = F.col("of_left")
+    area = F.sum(F.when(bounds_overlap(), piece_area(baseline_shift())))
     return (
-        outline_pieces(left, right, wanted, carried)
+        outline_pieces(left, right, F.expr(wanted) if isinstance(wanted, str) else wanted, carried)
         .groupBy(*(f"{side}_{name}" for name in ("id", *carried) for side in ("left", "right")))
         .agg(
-            _contains("of_left", "NOT of_left", "right_n_edges").alias("left_contains"),
-            _contains("NOT of_left", "of_left", "left_n_edges").alias("right_contains"),
-            F.expr(f"any({bounds_overlap}) AS surfaces_overlap"),
-            F.expr(f"greatest(sum(if({bounds_overlap}, {piece_area()}, 0D)), 0D) AS overlap_area"),
-            F.expr("sum(if(of_left, shared_length, 0D)) AS shared_length"),
+            _contains(~of_left, "right_n_edges").alias("left_contains"),
+            _contains(of_left, "left_n_edges").alias("right_contains"),
+            F.bool_or(bounds_overlap()).alias("surfaces_overlap"),
+            F.greatest(area, F.lit(0.0)).alias("overlap_area"),
+            F.sum(F.when(of_left, F.col("shared_length")).otherwise(0.0)).alias("shared_length"),
         )
     )

@@ -12,7 +12,7 @@ from gazetile.operators.skew import spread
 from gazetile.schemas import BOOLEAN, DOUBLE, POLYGONS, STRING, struct
 
 FAULT = struct(reason=STRING, x=DOUBLE, y=DOUBLE)
-MENDED = struct(valid=BOOLEAN, polygons=POLYGONS)
+MENDED = struct(valid=BOOLEAN, polygons=POLYGONS, rounded=BOOLEAN)
 
 # Polygons that enclose nothing live on as the lines and points that their rings trace.
 _TRACES = """transform(if(size({mended}.polygons) = 0, flatten({geom}.polygons), array()),
@@ -39,15 +39,17 @@ REPAIRED = f"""if({{mended}}.valid, {{geom}},
 def find_invalid(shapes: DataFrame) -> DataFrame:
     """The rows whose `geom` is not valid by the OGC rules, with the `reason` and position (x, y) of one fault."""
     checked = spread(shapes).withColumn("_fault", computed_once(F.arrow_udf(first_fault, FAULT)("geom.polygons")))
-    return checked.where("_fault.reason IS NOT NULL").select(*shapes.columns, "_fault.*")
+    return checked.where(F.col("_fault.reason").isNotNull()).select(*shapes.columns, "_fault.*")
 
 
 def repair(shapes: DataFrame) -> DataFrame:
-    """Make every `geom` valid while keeping its even-odd surface, and add `was_valid`.
+    """Make every `geom` valid while keeping its even-odd surface, and add `was_valid` and `was_rounded`.
 
     Valid input stays as it is, vertex for vertex. A bow tie becomes two triangles, ground covered twice drops out,
-    a stray hole becomes land and spikes vanish.
+    a stray hole becomes land and spikes vanish. Only a shape whose rounded crossings keep causing new ones has its own
+    vertices rounded, to 13 decimals or as few as it takes, and is marked so.
     """
     mended = spread(shapes).withColumn("_mended", computed_once(F.arrow_udf(mend, MENDED)("geom.polygons")))
     repaired = computed_once(F.expr(REPAIRED.format(geom="geom", mended="_mended")))
-    return mended.withColumns({"geom": repaired, "was_valid": F.col("_mended.valid")}).drop("_mended")
+    flags = {"was_valid": F.col("_mended.valid"), "was_rounded": F.col("_mended.rounded")}
+    return mended.withColumns({"geom": repaired, **flags}).drop("_mended")

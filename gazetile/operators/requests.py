@@ -22,12 +22,13 @@ def lenient_positions(requests: DataFrame) -> DataFrame:
 
 def strict_positions(requests: DataFrame) -> DataFrame:
     """Add a `verdict`, and lon and lat if it is ok or wrapped. The others are missing, malformed and bad_latitude."""
-    verdict = F.expr(
-        """CASE WHEN coalesce(lon_text, '') = '' OR coalesce(lat_text, '') = '' THEN 'missing'
-            WHEN lon IS NULL OR lat IS NULL THEN 'malformed'
-            WHEN abs(lat) > 90 THEN 'bad_latitude'
-            WHEN abs(lon) > 180 THEN 'wrapped'
-            ELSE 'ok' END"""
+    lon_text, lat_text = (F.coalesce(name, F.lit("")) for name in ("lon_text", "lat_text"))
+    verdict = (
+        F.when((lon_text == "") | (lat_text == ""), "missing")
+        .when(F.isnull("lon") | F.isnull("lat"), "malformed")
+        .when(F.abs("lat") > 90, "bad_latitude")
+        .when(F.abs("lon") > 180, "wrapped")
+        .otherwise("ok")
     )
     usable = F.col("verdict").isin(*USABLE)
     position = {"lon": F.when(usable, wrap_longitude(F.col("lon"))), "lat": F.when(usable, F.col("lat"))}

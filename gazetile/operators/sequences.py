@@ -24,7 +24,7 @@ def _carried_over(sliced: DataFrame, key: str, value: Column) -> DataFrame:
         sliced.groupBy(key, "slice")
         .agg(F.max(value).alias("_carried"))
         .withColumn("_carried", F.max("_carried").over(earlier))
-        .where("_carried IS NOT NULL")
+        .where(F.col("_carried").isNotNull())
     )
     return sliced.join(F.broadcast(carried), [key, "slice"], "left")
 

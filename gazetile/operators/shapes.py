@@ -4,27 +4,27 @@ A shape is covered with disjoint grid cells. A cell outside it is not stored. An
 it, uncut so that nothing is rounded, plus upright stand-in edges to its east for the whole rest of the border. Counting
 the listed edges that an eastward ray crosses then gives the right answer anywhere in the cell.
 
-Only building the entries uses Python. The lookup itself is a hash join, an explode and an aggregate in generated code.
+Only building the entries uses Python, and a gazetteer can store them. The lookup itself is a hash join, an explode and
+an aggregate in generated code.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from gazetile.functions.geometry import surfaces
 from gazetile.kernels.entries import Entries, lookup_entries
 from gazetile.operators.edges import COVERED, LOCATION_COLUMNS, cast_rays, sum_hits
 from gazetile.operators.grid import GridIndex, box_holds, cell_at
 from gazetile.operators.skew import partitioned_by, spread
-from gazetile.schemas import BOX, DOUBLE, INT, struct
-
-_ENTRY = struct(grid_level=INT, **BOX, edges=ArrayType(struct(ax=DOUBLE, ay=DOUBLE, bx=DOUBLE, by=DOUBLE, role=INT)))
+from gazetile.schemas import CELL_ENTRY
 
 
 def cell_entries(shapes: DataFrame, cover: Callable[[pa.StructArray], Entries], entry: StructType) -> DataFrame:
@@ -41,41 +41,40 @@ def cell_entries(shapes: DataFrame, cover: Callable[[pa.StructArray], Entries],
 
 
 class ShapeIndex(GridIndex):
-    """An index of rows with a `geom`, whose other columns identify the shape.
-
-    Rows that agree in those columns, such as the tiles of one place, answer as one shape.
-    Invalid polygons count by their even-odd surface.
-    """
+    """An index of shapes whose other columns identify them. Invalid polygons count by their even-odd surface."""
 
     @staticmethod
     def entries_of(shapes: DataFrame) -> DataFrame:
-        return cell_entries(shapes, lookup_entries, _ENTRY)
+        return cell_entries(shapes, lookup_entries, CELL_ENTRY)
 
     @classmethod
     def of_shapes(cls, shapes: DataFrame) -> Self:
-        """Index polygons, lines and points."""
+        """Index the polygons, lines and points of rows with a `geom`. Stored entries are taken as they are."""
+        if "geom" not in shapes.columns:
+            return cls.of_stored(shapes.drop("shape_key"))
         return cls.of_computed(cls.entries_of(shapes))
 
     @classmethod
     def of_surfaces(cls, shapes: DataFrame) -> Self:
-        """Index only the polygons."""
-        return cls.of_shapes(surfaces(shapes))
+        """Like `of_shapes`, for tests that only polygons can pass."""
+        return cls.of_shapes(surfaces(shapes) if "geom" in shapes.columns else shapes)
 
     def locate(self, points: DataFrame, key: str = "point_id", condition: Column | None = None) -> DataFrame:
         """One row per point (key, lon, lat, ...) and shape that may hold it, with the columns of both and of the test.
 
-        The result is partitioned by `key`, so grouping or joining it by that needs no further shuffle. While the index
-        is broadcast, it is the bare points that are shuffled for this, and nothing else is.
+        A point meets a shape in one entry only, so its hits are summed in the task of the join and never shuffled.
+        Where the index is broadcast, the bare points are shuffled by `key` first, and the result stays partitioned so.
         """
-        shape_columns = [name for name in self.entries.columns if name not in (*_ENTRY.names, "cell")]
+        shape_columns = [name for name in self.entries.columns if name not in (*CELL_ENTRY.names, "cell")]
+        carried = [name for name in points.columns if name != key]
         near = box_holds("lon", "lat") if condition is None else box_holds("lon", "lat") & condition
-
-        def hits_of(rows: DataFrame) -> DataFrame:
-            return cast_rays(self.probe(rows, "lon", "lat", near).selectExpr("*", "inline(edges)"))
-
-        hits = hits_of(partitioned_by(points, key)) if self.is_broadcast else partitioned_by(hits_of(points), key)
-        return sum_hits(hits, [key, *shape_columns], [name for name in points.columns if name != key])
+        located = []
+        for part in self.parts():
+            rows, partitioning = (partitioned_by(points, key), []) if part.is_broadcast else (points, ["cell", "_lane"])
+            hits = cast_rays(part.join(rows, "lon", "lat", near).select("*", F.inline("edges")))
+            located.append(sum_hits(hits, [*partitioning, key, *shape_columns], carried).drop(*partitioning))
+        return reduce(DataFrame.union, located)
 
     def matches(self, points: DataFrame, test: str = COVERED, key: str = "point_id") -> DataFrame:
-        """The pairs of a point and a shape that pass `test`."""
-        return self.locate(points, key).where(test).drop(*LOCATION_COLUMNS)
+        """The pairs of a point and a shape for which the location column `test` is true."""
+        return self.locate(points, key).where(F.col(test)).drop(*LOCATION_COLUMNS)

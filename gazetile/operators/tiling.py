@@ -3,6 +3,9 @@
 A tile is keyed by (place_id, quad). Each digit of the quad names a quarter of the previous tile's own box:
 0 south-west, 1 south-east, 2 north-west, 3 north-east. Keys thus depend on the geometry alone, so reruns and merges
 never renumber anything. Columns other than those of `schemas.TILES` are passed on to a tile's pieces.
+
+A cut vertex has to be rounded, which bends a sloped edge by a hair. So a tile that was cut also lists, in `edges`, the
+place's own edges near its box. Lookups test those, and tiling changes no answer.
 """
 
 from __future__ import annotations
@@ -14,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from gazetile.functions.geometry import multipolygon, surfaces, vertex_count, with_box
-from gazetile.kernels.cutting import cut
+from gazetile.kernels.cutting import TILE_MARGIN, cut
+from gazetile.kernels.entries import BORDER
 from gazetile.operators.skew import partitioned_by, spread
-from gazetile.schemas import POLYGONS, STRING, struct
+from gazetile.schemas import EDGES, POLYGONS, STRING, struct
 
-_PIECES = ArrayType(struct(quad=STRING, polygons=POLYGONS))
+_PIECES = ArrayType(struct(quad=STRING, polygons=POLYGONS, edges=EDGES))
 _RECTANGLE_POINTS = 5
 
 # A tile with more vertices is first cut roughly, and its pieces are dealt out to other tasks.
@@ -48,18 +52,34 @@ def measured(tiles: DataFrame) -> DataFrame:
 def seed_tiles(places: DataFrame, *carried: str) -> DataFrame:
     """One level-0 tile of all the polygons of each place that has any."""
     seeds = surfaces(places).select(F.col("id").alias("place_id"), F.lit("").alias("quad"), "geom", *carried)
-    return measured(seeds)
+    return measured(seeds.withColumn("edges", F.lit(None).cast(EDGES)))
+
+
+def searchable(tiles: DataFrame) -> DataFrame:
+    """The tiles as lookups need them: each with `edges`, and with the box in which these give the right answer."""
+
+    def ring_edges(ring: Column) -> Column:
+        n_edges = F.size(ring) - 1
+        ends = F.slice(ring, 1, n_edges), F.slice(ring, 2, n_edges)
+        return F.zip_with(*ends, lambda a, b: F.struct(a.x, a.y, b.x, b.y, F.lit(BORDER)))
+
+    own_edges = F.flatten(F.transform(F.flatten("geom.polygons"), ring_edges)).cast(EDGES)
+    widened = {side: F.col(side) - TILE_MARGIN for side in ("xmin", "ymin")}
+    widened |= {side: F.col(side) + TILE_MARGIN for side in ("xmax", "ymax")}
+    return tiles.withColumns({"edges": F.coalesce("edges", own_edges), **widened})
 
 
 def _quartered(tiles: DataFrame, max_points: Column, depth: Column) -> DataFrame:
     """Quarter each tile over the limit, up to `depth` times. The geometry of the others never leaves the JVM."""
     too_complex = (F.col("complexity") > max_points) & (depth > 0)
-    whole = F.expr("array(struct('' AS quad, geom.polygons))")
-    pieces = F.arrow_udf(cut, _PIECES)(F.when(too_complex, F.col("geom.polygons")), max_points, depth)
+    whole = F.array(F.struct(F.lit("").alias("quad"), "geom.polygons", "edges"))
+    shape = (F.when(too_complex, F.col(name)) for name in ("geom.polygons", "edges"))
+    pieces = F.arrow_udf(cut, _PIECES)(*shape, max_points, depth)
     return measured(
         tiles.withColumn("_pieces", F.when(too_complex, pieces).otherwise(whole))
         .withColumn("_piece", F.explode_outer("_pieces"))
-        .where("_piece IS NOT NULL")
+        .where(F.col("_piece").isNotNull())
+        .withColumn("edges", F.col("_piece.edges"))
         .withColumns({"quad": F.concat("quad", "_piece.quad"), "geom": multipolygon("_piece.polygons")})
         .drop("_pieces", "_piece")
     )
@@ -89,15 +109,14 @@ def level_progress(tiles: DataFrame, max_points: int, last_level: int) -> DataFr
 
     The tiles that were split are exactly the proper prefixes of the final quads, so no level has to be replayed.
     """
-    ancestry = tiles.selectExpr(
-        "place_id", "quad", "complexity", f"explode(sequence(0, least(level, {int(last_level)}))) AS depth"
-    ).select(
+    depths = F.sequence(F.lit(0), F.least("level", F.lit(last_level)))
+    ancestry = tiles.withColumn("depth", F.explode(depths)).select(
         "place_id",
         F.left("quad", "depth").alias("quad"),
         ((F.col("depth") < F.length("quad")) | (F.col("complexity") > max_points)).alias("over"),
     )
     counted = ancestry.distinct().select(F.length("quad").alias("level"), "over")
-    levels = tiles.sparkSession.range(last_level + 1, numPartitions=1).selectExpr("int(id) AS level")
+    levels = tiles.sparkSession.range(last_level + 1, numPartitions=1).select(F.col("id").cast("int").alias("level"))
     return (
         counted.unionByName(levels, allowMissingColumns=True)
         .groupBy("level")

@@ -5,6 +5,7 @@
 
 Bundles are built in waves. A wave is one set of Spark jobs over the files of all its bundles, so a huge bundle and a
 hundred tiny ones share the cluster evenly. It is recorded in one transaction, and a restarted release skips it.
+A release can also start from the last one, and then builds only the bundles whose archives are new or have changed.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from gazetile.operators.simplify import FILE_TOLERANCE, LARGE_FILE_BYTES, simpli
 from gazetile.operators.skew import balanced_join
 from gazetile.operators.tiling import Tiling
 from gazetile.session import concurrently, materialize, materialize_measured, stage
-from gazetile.sources.bundles import archive_name, bundle_name, select_bundles, unpack
+from gazetile.sources.bundles import archive_digests, archive_name, bundle_name, select_bundles, unpack
 from gazetile.sources.filesystem import working_folder
 from gazetile.sources.gazetteer import PLACE_KEYS, GazetteerStore, as_stored_places, replace_gazetteer
 from gazetile.sources.jsonl import write_jsonl
@@ -48,11 +49,18 @@ class ReleaseSettings:
     tolerance: float = FILE_TOLERANCE
     large_file_bytes: int = LARGE_FILE_BYTES
     bundles_per_wave: int = 1_000
+    # Even a small release is built in this many waves, so that a stop never loses all the work.
+    min_waves: int = 3
+
+    def recipe(self) -> list:
+        """The settings that a bundle's rows depend on."""
+        return [self.tiling.max_points, self.tiling.last_level, self.tolerance, self.large_file_bytes]
 
 
 def _folder(name: str) -> Column:
     """A folder name that any file system takes, whatever the text in the column `name`."""
-    return F.expr(f"concat(left(regexp_replace({name}, '[^A-Za-z0-9-]', '_'), 80), '.', hex(crc32({name})))")
+    readable = F.substring(F.regexp_replace(name, "[^A-Za-z0-9-]", "_"), 1, 80)
+    return F.concat_ws(".", readable, F.hex(F.crc32(name)))
 
 
 def selected_bundles(index: DataFrame, archives: DataFrame, store: TableStore) -> DataFrame:
@@ -90,8 +98,15 @@ class Release:
         self.gazetteer = GazetteerStore(spark, f"{output}/{self.date}/gazetteer")
         self._version_at_start = self.bundles.version
 
-    def run(self, index: DataFrame, archives: DataFrame, publish_to: str | None = None) -> Release:
-        """Build what is missing, merge, export, and publish if a folder is given."""
+    def run(
+        self, index: DataFrame, archives: DataFrame, publish_to: str | None = None, last: str | None = None
+    ) -> Release:
+        """Build what is missing, merge, export, and publish if a folder is given.
+
+        `last` is the dated folder of an earlier release to take unchanged bundles from. It is only read.
+        """
+        if last is not None:
+            self.reuse(index, archives, TableStore(self.spark, f"{last.rstrip('/')}/bundles"))
         while self.build_wave(index, archives):
             pass
         self.merge()
@@ -99,17 +114,43 @@ class Release:
             self.publish(publish_to)
         return self
 
+    def reuse(self, index: DataFrame, archives: DataFrame, earlier: TableStore) -> None:
+        """Copy the finished bundles of an earlier release whose archives have the same bytes, without unpacking them.
+
+        Nothing is copied if that release was built with other settings, or if this one has finished bundles already.
+        """
+        finished_before = earlier.read("finished")
+        if self.bundles.has("finished") or earlier.notes.get("recipe") != self.settings.recipe():
+            return
+        selection = selected_bundles(index, archives, self.bundles)
+        unchanged = materialize(
+            archive_digests(archives.join(selection, F.col("file_name") == archive_name(), "semi"))
+            .join(finished_before.drop("first_line_no"), ["bundle", "digest"])
+            .join(selection, "bundle")
+            .withColumn("version", F.lit(0))
+            .select(*finished_before.columns)
+        )
+        with self.bundles.transaction(recipe=self.settings.recipe()) as changes:
+
+            def copy(name: str) -> None:
+                rows = balanced_join(earlier.read(name), unchanged.select("bundle"), "bundle", "semi")
+                changes.append(name, rows, "folder" if "folder" in rows.columns else None)
+
+            concurrently(self.spark, *(partial(copy, name) for name in (*PLACE_KEYS, "claims", "quarantine")))
+            changes.append("finished", unchanged)
+
     def build_wave(self, index: DataFrame, archives: DataFrame) -> bool:
         """Build the next bundles in the order of the listing, and tell whether any are left after them."""
         if self.bundles.notes.get("complete"):
             return False
         pending = selected_bundles(index, archives, self.bundles)
+        wave_size = min(self.settings.bundles_per_wave, -(-pending.count() // self.settings.min_waves))
         if self.bundles.has("finished"):
             pending = pending.join(self.bundles.read("finished"), "bundle", "anti")
         wave, found = materialize_measured(pending, n_pending=F.count("*"))
-        is_last = found["n_pending"] <= self.settings.bundles_per_wave
+        is_last = found["n_pending"] <= wave_size
         if not is_last:
-            wave = materialize(wave.orderBy("first_line_no").limit(self.settings.bundles_per_wave))
+            wave = materialize(wave.orderBy("first_line_no").limit(wave_size))
         with working_folder(self.spark, "unpacked") as folder:
             self._build(wave, archives.join(wave, F.col("file_name") == archive_name(), "semi"), folder, is_last)
         return not is_last
@@ -122,29 +163,32 @@ class Release:
         accepted = features.where(is_accepted())
         finished = (
             wave.join(damaged.select(bundle_name().alias("bundle"), "damage"), "bundle", "left")
+            .join(archive_digests(archives), "bundle", "left")
             .join(accepted.groupBy("bundle").agg(F.count("*").alias("n_places")), "bundle", "left")
-            .selectExpr(
+            .select(
                 "bundle",
                 "first_line_no",
-                "if(has_archive, damage, 'missing') AS problem",
-                "coalesce(n_places, 0) AS n_places",
-                f"{self.bundles.version + 1} AS version",
+                "digest",
+                F.when(F.col("has_archive"), F.col("damage")).otherwise("missing").alias("problem"),
+                F.zeroifnull("n_places").alias("n_places"),
+                F.lit(self.bundles.version + 1).alias("version"),
             )
         )
-        with self.bundles.transaction(complete=is_last) as changes:
+        with self.bundles.transaction(complete=is_last, recipe=self.settings.recipe()) as changes:
 
             def append_by_bundle(name: str, rows: DataFrame) -> None:
                 changes.append(name, rows.withColumn("folder", _folder("bundle")), "folder")
 
             def append_shapes() -> None:
-                places = materialize(as_stored_places(repair(accepted_places(features))))
+                places = stage(as_stored_places(repair(accepted_places(features))), f"{folder}/places")
                 tables = {"places": places, "tiles": self.settings.tiling(places, "bundle")}
                 concurrently(self.spark, *(partial(append_by_bundle, *table) for table in tables.items()))
 
+            blobs = accepted.select(F.col("id").alias("place_id"), "blob", "bundle")
             concurrently(
                 self.spark,
                 append_shapes,
-                lambda: append_by_bundle("properties", accepted.selectExpr("id AS place_id", "blob", "bundle")),
+                lambda: append_by_bundle("properties", blobs),
                 lambda: changes.append("claims", accepted.select("id", "bundle", "large")),
                 lambda: changes.append("quarantine", refused_files(features)),
                 lambda: changes.append("finished", finished),
@@ -171,8 +215,8 @@ class Release:
             self.bundles.read(name).join(origins.withColumnRenamed("id", key), [key, "bundle"], "semi")
             for name, key in PLACE_KEYS.items()
         )
-        problems = finished.where("problem IS NOT NULL").select("bundle", "problem")
-        with self.gazetteer.transaction() as changes:
+        problems = finished.where(F.col("problem").isNotNull()).select("bundle", "problem")
+        with self.gazetteer.transaction(indexed=True) as changes:
             replace_gazetteer(changes, *tables, origins=origins, problems=problems)
             write_jsonl(changes.written("places"), changes.new_folder("export"))
 
@@ -187,7 +231,7 @@ class Release:
             log.warning("Not publishing the %s: it has only %d bytes.", name, sizes[name])
         if passed:
             target, merged = GazetteerStore(self.spark, folder), self.gazetteer.load()
-            with target.transaction(release=str(self.date)) as changes:
+            with target.transaction(release=str(self.date), indexed=True) as changes:
                 if "gazetteer" in passed:
                     replace_gazetteer(changes, *merged)
                 if "export" in passed:
@@ -195,16 +239,21 @@ class Release:
         return passed
 
     def report(self) -> DataFrame:
-        """Per bundle: any problem, its places, those that made it into the merge, and whether this run reused it."""
+        """Per bundle: any problem, its places, those that made it into the merge, and whether this run reused it.
+
+        The `outcome` sums that up as missing, damaged, reused or built.
+        """
         merged = self.gazetteer.places().groupBy("bundle").agg(F.count("*").alias("n_merged"))
+        reused = F.col("version") <= self._version_at_start
+        outcome = (
+            F.when(F.isnull("digest"), "missing")
+            .when(F.isnotnull("problem"), "damaged")
+            .when(reused, "reused")
+            .otherwise("built")
+        )
         return (
             self.bundles.read("finished")
             .join(merged, "bundle", "left")
-            .selectExpr(
-                "bundle",
-                "problem",
-                "n_places",
-                "coalesce(n_merged, 0) AS n_merged",
-                f"version <= {self._version_at_start} AS reused",
-            )
+            .withColumns({"n_merged": F.zeroifnull("n_merged"), "reused": reused, "outcome": outcome})
+            .select("bundle", "problem", "n_places", "n_merged", "reused", "outcome")
         )

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gazetile.functions.geometry import BOX_COLUMNS
 from gazetile.operators.grid import GridIndex, box_cells
 from gazetile.operators.repair import repair
 from gazetile.operators.simplify import simplify, simplify_together
 from gazetile.operators.tiling import Tiling, seed_tiles, split_level, tessellate
-from gazetile.session import materialize
+from gazetile.session import stage
+from gazetile.sources.filesystem import working_folder
 from gazetile.sources.gazetteer import GazetteerStore
 from gazetile.sources.jsonl import write_jsonl
 from gazetile.sources.store import TableStore
@@ -18,9 +20,17 @@ _ROW_KEYS = ("id", "place_id", "quad")
 
 
 def repair_places(places: DataFrame, store: GazetteerStore) -> GazetteerStore:
-    """Store the places with valid geometry. The table `repaired` lists the ids that lacked it. Tiles are left alone."""
-    repaired = materialize(repair(places))
-    return store.update(places=repaired, repaired=repaired.where("NOT was_valid").select("id"))
+    """Store the places with valid geometry. Tiles are left alone.
+
+    The table `repaired` lists the ids that lacked it, and `rounded` those whose vertices had to be rounded for it.
+    """
+    with working_folder(store.spark, "repaired") as folder:
+        mended = stage(repair(places), folder)
+        return store.update(
+            places=mended,
+            repaired=mended.where(~F.col("was_valid")).select("id"),
+            rounded=mended.where(F.col("was_rounded")).select("id"),
+        )
 
 
 def simplify_places(
@@ -56,7 +66,7 @@ def read_box_index(store: TableStore, name: str = "box_index") -> GridIndex:
 
 
 def export_places(places: DataFrame, output: TableStore) -> str:
-    """Write the gzip export in place of any earlier one, and return its folder."""
+    """Write the gzip export to OUTPUT/export and return that folder. An earlier export is moved out of it."""
     with output.transaction() as changes:
         write_jsonl(places, changes.new_folder("export"))
     return output.paths("export")[0]

@@ -12,25 +12,29 @@ from gazetile.operators.lookup import PLACE_COLUMNS
 from gazetile.operators.repair import repair
 from gazetile.operators.tiling import Tiling
 from gazetile.plans import extracts, ingest, maintenance, steps
-from gazetile.plans.release import Release, ReleaseSettings, selected_bundles
-from gazetile.queries.scratch import new_gazetteer, new_store, stored_gazetteer
+from gazetile.plans.release import Release
 from gazetile.queries.shapes import COARSE_TOLERANCE
+from gazetile.schemas import INPUTS
 from gazetile.session import concurrently, scratch_path
-from gazetile.sources.dataset import table, tables
-from gazetile.sources.gazetteer import ExtractStore, Gazetteer
+from gazetile.sources.gazetteer import ExtractStore, Gazetteer, GazetteerStore
 from gazetile.sources.jsonl import read_jsonl
+from gazetile.sources.store import TableStore
 
 
 def build_gazetteer(spark: SparkSession, folder: str) -> DataFrame:
     """Import, repair and tile the feature files. Per place: its area, and the number, area and size of its tiles."""
-    store = ingest.build_gazetteer(table(spark, folder, "feature_files"), new_gazetteer(spark))
+    files = spark.read.schema(INPUTS["feature_files"]).parquet(f"{folder}/feature_files.parquet")
+    store = GazetteerStore(spark, scratch_path(spark, "gazetteer"))
+    ingest.build_gazetteer(files, store)
     overview = place_overview(store.load())
     return overview.select(*PLACE_COLUMNS, area().alias("area"), "n_tiles", "tiled_area", "max_complexity")
 
 
 def build_simplified_stepwise(spark: SparkSession, folder: str) -> DataFrame:
     """Build a coarse gazetteer one stored step at a time. Per place: its area before, and its final shape."""
-    store = ingest.import_files(table(spark, folder, "feature_files"), new_gazetteer(spark).create())
+    files = spark.read.schema(INPUTS["feature_files"]).parquet(f"{folder}/feature_files.parquet")
+    store = GazetteerStore(spark, scratch_path(spark, "gazetteer"))
+    ingest.import_files(files, store.create())
     repaired = steps.repair_places(store.places(), store).places().select("id", area().alias("area_before"))
     steps.simplify_places(store.places(), store, COARSE_TOLERANCE)
     steps.start_tiles(store.places(), store)
@@ -41,7 +45,9 @@ def build_simplified_stepwise(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_feature_files(spark: SparkSession, folder: str) -> DataFrame:
     """Import the feature files as they are. Per place: its file, kind, size, box and number of properties."""
-    store = ingest.import_files(table(spark, folder, "feature_files"), new_gazetteer(spark).create())
+    files = spark.read.schema(INPUTS["feature_files"]).parquet(f"{folder}/feature_files.parquet")
+    store = GazetteerStore(spark, scratch_path(spark, "gazetteer"))
+    ingest.import_files(files, store.create())
     n_properties = F.size(F.json_object_keys("blob")).alias("n_properties")
     overview = place_overview(store.load())
     return overview.select(*PLACE_COLUMNS, "path", "geom.kind", "n_vertices", *BOX_COLUMNS, n_properties)
@@ -49,14 +55,20 @@ def import_feature_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_feature_files(spark: SparkSession, folder: str) -> DataFrame:
     """Add the feature files with new ids to the stored places. `path` is null for the places that were there."""
-    store = ingest.import_files(table(spark, folder, "feature_files"), stored_gazetteer(spark, folder, tiled=False))
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    properties = spark.read.schema(INPUTS["place_properties"]).parquet(f"{folder}/place_properties.parquet")
+    files = spark.read.schema(INPUTS["feature_files"]).parquet(f"{folder}/feature_files.parquet")
+    store = GazetteerStore(spark, scratch_path(spark, "gazetteer"))
+    ingest.import_files(files, store.save(places, properties))
     return place_overview(store.load()).select(*PLACE_COLUMNS, "n_vertices", "path", "has_properties")
 
 
 def build_release(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the listed bundles into one gazetteer and its export. Per exported place: its bundle and its areas."""
+    index = spark.read.schema(INPUTS["bundle_index"]).parquet(f"{folder}/bundle_index.parquet")
+    archives = spark.read.schema(INPUTS["bundle_archives"]).parquet(f"{folder}/bundle_archives.parquet")
     release = Release(spark, scratch_path(spark, "release"))
-    release.run(*tables(spark, folder, "bundle_index", "bundle_archives"), publish_to=scratch_path(spark, "public"))
+    release.run(index, archives, publish_to=scratch_path(spark, "public"))
     store = release.gazetteer
     exported = read_jsonl(spark, store.paths("export")[0]).join(store.read("origins"), "id")
     overview = place_overview(store.load()._replace(places=exported))
@@ -64,69 +76,84 @@ def build_release(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_release(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop a release after half of its bundles and start it again. Per bundle: its places, and if it was reused."""
-    index, archives = tables(spark, folder, "bundle_index", "bundle_archives")
+    """Stop a release after its first wave of bundles and start it again. Per bundle: its places, and if it was reused."""
+    index = spark.read.schema(INPUTS["bundle_index"]).parquet(f"{folder}/bundle_index.parquet")
+    archives = spark.read.schema(INPUTS["bundle_archives"]).parquet(f"{folder}/bundle_archives.parquet")
     output = scratch_path(spark, "release")
-    planned = Release(spark, output)
-    half = ReleaseSettings(bundles_per_wave=selected_bundles(index, archives, planned.bundles).count() // 2 + 1)
-    Release(spark, output, planned.date, half).build_wave(index, archives)
-    return Release(spark, output, planned.date).run(index, archives).report().drop("problem")
+    stopped = Release(spark, output)
+    stopped.build_wave(index, archives)
+    report = Release(spark, output, stopped.date).run(index, archives).report()
+    return report.select("bundle", "n_places", "n_merged", "reused")
 
 
 def merge_gazetteers(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the staged gazetteer into the main one, which wins any clash. Per place: source, blob and tiled area."""
-    staged, staged_properties = tables(spark, folder, "staged_places", "staged_properties")
-    main, external = concurrently(
+    staged = spark.read.schema(INPUTS["staged_places"]).parquet(f"{folder}/staged_places.parquet")
+    staged_properties = spark.read.schema(INPUTS["staged_properties"]).parquet(f"{folder}/staged_properties.parquet")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    properties = spark.read.schema(INPUTS["place_properties"]).parquet(f"{folder}/place_properties.parquet")
+    main, external = (GazetteerStore(spark, scratch_path(spark, label)) for label in ("main", "external"))
+    concurrently(
         spark,
-        lambda: stored_gazetteer(spark, folder),
-        lambda: new_gazetteer(spark).save(repair(staged), staged_properties, Tiling()),
+        lambda: main.save(places, properties, Tiling()(places)),
+        lambda: external.save(repair(staged), staged_properties, Tiling()),
     )
     maintenance.merge([main.load(), external.load()], main)
     merged = place_overview(main.load()).join(main.read("origins"), "id")
-    source = "if(source_no = 0, 'main', 'external') AS source"
-    return merged.selectExpr(*PLACE_COLUMNS, source, "clash", "blob", "tiled_area")
+    source = F.when(F.col("source_no") == 0, "main").otherwise("external").alias("source")
+    return merged.select(*PLACE_COLUMNS, source, "clash", "blob", "tiled_area")
 
 
 def upsert_places(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the staged places to the stored ones. Per place: replaced, inserted or kept, and its areas."""
-    staged, staged_properties = tables(spark, folder, "staged_places", "staged_properties")
-    store = stored_gazetteer(spark, folder)
-    before = store.places().selectExpr("id", "true AS was_stored")
+    staged = spark.read.schema(INPUTS["staged_places"]).parquet(f"{folder}/staged_places.parquet")
+    staged_properties = spark.read.schema(INPUTS["staged_properties"]).parquet(f"{folder}/staged_properties.parquet")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    properties = spark.read.schema(INPUTS["place_properties"]).parquet(f"{folder}/place_properties.parquet")
+    store = GazetteerStore(spark, scratch_path(spark, "gazetteer"))
+    store.save(places, properties, Tiling()(places))
+    before = store.places().select("id", F.lit(True).alias("was_stored"))
     maintenance.upsert(store, staged, staged_properties)
-    outcome = F.expr("CASE WHEN is_staged IS NULL THEN 'kept' WHEN was_stored THEN 'replaced' ELSE 'inserted' END")
+    outcome = F.when(F.isnull("is_staged"), "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
     return (
         place_overview(store.load())
         .join(before, "id", "left")
-        .join(staged.selectExpr("id", "true AS is_staged"), "id", "left")
+        .join(staged.select("id", F.lit(True).alias("is_staged")), "id", "left")
         .select(*PLACE_COLUMNS, outcome.alias("outcome"), "blob", area().alias("area"), "tiled_area")
     )
 
 
 def export_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     """Export the places as gzip text and read it back: each line, and what it parses to."""
-    exported = read_jsonl(spark, steps.export_places(table(spark, folder, "places"), new_store(spark)))
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    output = TableStore(spark, scratch_path(spark, "output"))
+    exported = read_jsonl(spark, steps.export_places(places, output))
     return exported.select(*PLACE_COLUMNS, "geom.kind", vertex_count().alias("n_vertices"), "line")
 
 
 def extract_regions(spark: SparkSession, folder: str) -> DataFrame:
     """One gazetteer per place that an extract request names. Lists the places of each."""
-    places, requests = tables(spark, folder, "places", "place_requests")
-    roots = requests.where("command = 'extract'").selectExpr("place_id AS id")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    requests = spark.read.schema(INPUTS["place_requests"]).parquet(f"{folder}/place_requests.parquet")
+    roots = requests.where(F.col("command") == "extract").select(F.col("place_id").alias("id"))
     output = extracts.extract_regions(Gazetteer.of(places), roots, ExtractStore(spark, scratch_path(spark, "extracts")))
     return output.read("places").select("root_id", *PLACE_COLUMNS, "n_vertices")
 
 
 def extract_country_packs(spark: SparkSession, folder: str) -> DataFrame:
     """One complete gazetteer per country. Lists the places of each, with what they have of properties and tiles."""
-    places, properties = tables(spark, folder, "places", "place_properties")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    properties = spark.read.schema(INPUTS["place_properties"]).parquet(f"{folder}/place_properties.parquet")
     source = Gazetteer.of(places, properties, Tiling()(places))
     output = extracts.extract_packs(source, ExtractStore(spark, scratch_path(spark, "packs")))
     overview = place_overview(output.load_all(), "root_id")
-    return overview.selectExpr("root_id AS country_id", *PLACE_COLUMNS, "has_properties", "tiled_area")
+    return overview.select(F.col("root_id").alias("country_id"), *PLACE_COLUMNS, "has_properties", "tiled_area")
 
 
 def extract_around_points(spark: SparkSession, folder: str) -> DataFrame:
     """The smallest gazetteer, going by boxes, that answers lookups of the points as the whole one does."""
-    places, points = tables(spark, folder, "places", "points")
-    output = extracts.extract_around_points(Gazetteer.of(places), points, new_gazetteer(spark))
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    points = spark.read.schema(INPUTS["points"]).parquet(f"{folder}/points.parquet")
+    store = GazetteerStore(spark, scratch_path(spark, "gazetteer"))
+    output = extracts.extract_around_points(Gazetteer.of(places), points, store)
     return output.places().select(*PLACE_COLUMNS, "n_vertices")

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gazetile.analytics.audits import bundle_losses
 from gazetile.functions import properties
 from gazetile.operators.features import extract_json
 from gazetile.plans import ingest, release
-from gazetile.queries.scratch import new_store
-from gazetile.session import materialize
+from gazetile.schemas import INPUTS
+from gazetile.session import materialize, scratch_path
 from gazetile.sources.bundles import unpack
-from gazetile.sources.dataset import table, tables
 from gazetile.sources.filesystem import working_folder
+from gazetile.sources.store import TableStore
 
 EXTRACTED_FIELDS = {
     "id": (f"$.properties['{properties.ID}']", "integer"),
@@ -25,38 +26,50 @@ EXTRACTED_FIELDS = {
 
 def extract_json_paths(spark: SparkSession, folder: str) -> DataFrame:
     """The id, names and geometry of every feature file, pulled out by JSON path without importing anything."""
-    return extract_json(table(spark, folder, "feature_files"), EXTRACTED_FIELDS)
+    files = spark.read.schema(INPUTS["feature_files"]).parquet(f"{folder}/feature_files.parquet")
+    return extract_json(files, EXTRACTED_FIELDS)
 
 
 def validate_feature_files(spark: SparkSession, folder: str) -> DataFrame:
     """What an import would do with each feature file, and for a duplicate the file that wins instead."""
-    return ingest.validate_files(table(spark, folder, "feature_files"), new_store(spark)).read("verdicts")
+    files = spark.read.schema(INPUTS["feature_files"]).parquet(f"{folder}/feature_files.parquet")
+    output = TableStore(spark, scratch_path(spark, "output"))
+    return ingest.validate_files(files, output).read("verdicts")
 
 
 def drop_zero_area_files(spark: SparkSession, folder: str) -> DataFrame:
     """The path and size of the files that are left when features reporting an area of zero are removed."""
-    output = ingest.drop_zero_area_files(table(spark, folder, "feature_files"), new_store(spark))
-    return output.read("files").selectExpr("path", "bigint(octet_length(content)) AS size_bytes")
+    files = spark.read.schema(INPUTS["feature_files"]).parquet(f"{folder}/feature_files.parquet")
+    output = TableStore(spark, scratch_path(spark, "output"))
+    ingest.drop_zero_area_files(files, output)
+    return output.read("files").select("path", F.octet_length("content").cast("long").alias("size_bytes"))
 
 
 def simplify_large_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every feature file after those over 20 KiB have been simplified to 0.0001 degrees."""
-    return ingest.shrink_large_files(table(spark, folder, "feature_files"), new_store(spark)).read("files")
+    files = spark.read.schema(INPUTS["feature_files"]).parquet(f"{folder}/feature_files.parquet")
+    output = TableStore(spark, scratch_path(spark, "output"))
+    return ingest.shrink_large_files(files, output).read("files")
 
 
 def select_bundles(spark: SparkSession, folder: str) -> DataFrame:
     """The bundles that the download listing offers for a release, and whether their archives are there."""
-    return release.selected_bundles(*tables(spark, folder, "bundle_index", "bundle_archives"), new_store(spark))
+    index = spark.read.schema(INPUTS["bundle_index"]).parquet(f"{folder}/bundle_index.parquet")
+    archives = spark.read.schema(INPUTS["bundle_archives"]).parquet(f"{folder}/bundle_archives.parquet")
+    output = TableStore(spark, scratch_path(spark, "output"))
+    return release.selected_bundles(index, archives, output)
 
 
 def unpack_bundles(spark: SparkSession, folder: str) -> DataFrame:
     """The files inside all archives that can be read to their end."""
-    output = release.unpack_bundles(table(spark, folder, "bundle_archives"), new_store(spark))
+    archives = spark.read.schema(INPUTS["bundle_archives"]).parquet(f"{folder}/bundle_archives.parquet")
+    output = TableStore(spark, scratch_path(spark, "output"))
+    release.unpack_bundles(archives, output)
     return output.read("files").select("file_name", "path", "size_bytes", "content")
 
 
 def bundle_place_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per archive, how many feature files each import stage drops, and whether any place is left to merge."""
-    archives = table(spark, folder, "bundle_archives")
+    archives = spark.read.schema(INPUTS["bundle_archives"]).parquet(f"{folder}/bundle_archives.parquet")
     with working_folder(spark, "unpacked") as working_path:
         return materialize(bundle_losses(archives, *unpack(archives, working_path)))

@@ -15,9 +15,11 @@ from gazetile.operators.edges import IN_INTERIOR, STRICTLY_INSIDE
 from gazetile.operators.grid import box_index, box_join
 from gazetile.operators.lookup import PLACE_COLUMNS, Position
 from gazetile.operators.tiling import Tiling
-from gazetile.plans import geocoding
-from gazetile.queries.scratch import new_gazetteer, new_store
-from gazetile.sources.dataset import table
+from gazetile.plans import geocoding, maintenance
+from gazetile.schemas import INPUTS, POSITIONS
+from gazetile.session import scratch_path
+from gazetile.sources.gazetteer import GazetteerStore
+from gazetile.sources.store import TableStore
 
 PROBE_POSITIONS = ((50.0, 1.0), (0.0, 0.0), (0.05, 31.5), (180.0, 10.0))
 NEAREST_REACH = 0.05
@@ -26,34 +28,36 @@ LANGUAGES = ("qaa", "qab")
 LOCALIZED_LAYERS = ("country", "region", "locality")
 
 
-def _points_and_places(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return table(spark, folder, "points").select("point_id", "lon", "lat"), table(spark, folder, "places")
-
-
 def clean_lookup_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Each request once, with a verdict on its coordinates and, if they are usable, its position on the map."""
-    output = geocoding.clean_requests(table(spark, folder, "lookup_requests"), new_store(spark))
+    requests = spark.read.schema(INPUTS["lookup_requests"]).parquet(f"{folder}/lookup_requests.parquet")
+    output = TableStore(spark, scratch_path(spark, "output"))
+    geocoding.clean_requests(requests, output)
     both = output.read("points").unionByName(output.read("quarantine"), allowMissingColumns=True)
     return both.select("request_id", "verdict", "lon", "lat")
 
 
 def box_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Every point with the places whose box holds it: the cheap filter before any exact test."""
-    points, places = _points_and_places(spark, folder)
+    points = spark.read.schema(POSITIONS).parquet(f"{folder}/points.parquet")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
     index = box_index(with_box(places).select("id", "layer", *BOX_COLUMNS))
     return box_join(points, index).select("point_id", "id", "layer")
 
 
 def points_within_places(spark: SparkSession, folder: str) -> DataFrame:
     """Every point with the places whose interior holds it. Borders do not count, point and line places do."""
-    points, places = _points_and_places(spark, folder)
+    points = spark.read.schema(POSITIONS).parquet(f"{folder}/points.parquet")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
     return lookup.place_index(places).matches(points, IN_INTERIOR).select("point_id", *PLACE_COLUMNS)
 
 
 def points_on_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """Every point with the places that cover it, border included, answered from a stored tiles table."""
-    points, places = _points_and_places(spark, folder)
-    tiles = new_gazetteer(spark).update(tiles=Tiling()(places)).tiles()
+    points = spark.read.schema(POSITIONS).parquet(f"{folder}/points.parquet")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    store = GazetteerStore(spark, scratch_path(spark, "gazetteer"))
+    tiles = store.update(tiles=Tiling()(places)).tiles()
     return lookup.tile_index(tiles, places).matches(points).select("point_id", *PLACE_COLUMNS)
 
 
@@ -61,72 +65,105 @@ def probe_lookup_methods(
     spark: SparkSession, folder: str, positions: Sequence[Position] = PROBE_POSITIONS
 ) -> DataFrame:
     """A few positions asked by full scan, by box and by tiles, as a smoke test. The time of each is logged."""
-    places = table(spark, folder, "places")
-    answers, _ = geocoding.probe_methods(new_gazetteer(spark).save(places, tiles=Tiling()(places)).load(), positions)
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    store = GazetteerStore(spark, scratch_path(spark, "gazetteer"))
+    answers, _ = geocoding.probe_methods(store.save(places, tiles=Tiling()(places)).load(), positions)
     return answers
 
 
 def reverse_geocode_points(spark: SparkSession, folder: str) -> DataFrame:
     """Every point, none lost, with the list of places it is strictly inside, from widest to narrowest."""
-    output = geocoding.enrich_with_places(*_points_and_places(spark, folder), new_store(spark))
+    points = spark.read.schema(POSITIONS).parquet(f"{folder}/points.parquet")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    output = TableStore(spark, scratch_path(spark, "output"))
+    geocoding.enrich_with_places(points, places, output)
     return output.read("points").select("point_id", "n_places", "places")
 
 
 def map_point_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Each point's places in display order, after its longitude is wrapped as a scrolling map would."""
-    points, places = _points_and_places(spark, folder)
+    points = spark.read.schema(POSITIONS).parquet(f"{folder}/points.parquet")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
     wrapped = points.where(is_located()).withColumn("lon", wrap_longitude(F.col("lon")))
     ordered = lookup.order_hierarchy(lookup.ranked_index(places).matches(wrapped, STRICTLY_INSIDE))
-    placetype = "coalesce(layer, '') AS placetype"
-    return ordered.selectExpr("point_id", "lon", "id", "name", placetype, "layer_rank", "position")
+    placetype = F.coalesce("layer", F.lit("")).alias("placetype")
+    return ordered.select("point_id", "lon", "id", "name", placetype, "layer_rank", "position")
 
 
 def tile_seam_misses(spark: SparkSession, folder: str) -> DataFrame:
     """The matches that lie exactly on a cut between tiles, which a test of each tile's inside would lose."""
-    points, places = _points_and_places(spark, folder)
+    points = spark.read.schema(POSITIONS).parquet(f"{folder}/points.parquet")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
     return lookup.seam_misses(points, places, Tiling()(places)).select("point_id", "id", "layer", "lon", "lat")
 
 
 def lookup_self_test(spark: SparkSession, folder: str) -> DataFrame:
     """An inner point of every place, looked up in the tiles. A sound gazetteer finds each place at its own point."""
-    places = table(spark, folder, "places")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
     return audits.lookup_self_test(places, Tiling()(places))
 
 
 def build_and_look_up(spark: SparkSession, folder: str) -> DataFrame:
     """From raw feature files to each point's covering places in one run, with a flag for points on a border."""
-    files, points = table(spark, folder, "feature_files"), table(spark, folder, "points")
-    return geocoding.read_matches(geocoding.build_and_look_up(files, points, new_gazetteer(spark), new_store(spark)))
+    files = spark.read.schema(INPUTS["feature_files"]).parquet(f"{folder}/feature_files.parquet")
+    points = spark.read.schema(INPUTS["points"]).parquet(f"{folder}/points.parquet")
+    output = TableStore(spark, scratch_path(spark, "output"))
+    store = GazetteerStore(spark, scratch_path(spark, "gazetteer"))
+    return geocoding.read_matches(geocoding.build_and_look_up(files, points, store, output))
 
 
 def regeocode_after_update(spark: SparkSession, folder: str) -> DataFrame:
     """The matches that are gained and lost when stored matches are patched for the staged places."""
-    points, places = _points_and_places(spark, folder)
-    stored = geocoding.write_matches(points, places, new_store(spark))
-    return geocoding.patch_matches(points, table(spark, folder, "staged_places"), stored).read("changes")
+    points = spark.read.schema(POSITIONS).parquet(f"{folder}/points.parquet")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    staged = spark.read.schema(INPUTS["staged_places"]).parquet(f"{folder}/staged_places.parquet")
+    output = TableStore(spark, scratch_path(spark, "output"))
+    stored = geocoding.write_matches(points, places, output)
+    return geocoding.patch_matches(points, staged, stored).read("changes")
+
+
+def maintain_lookup_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the places with their index, apply the staged places, and answer points and requests from what is stored."""
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    staged = spark.read.schema(INPUTS["staged_places"]).parquet(f"{folder}/staged_places.parquet")
+    points = spark.read.schema(INPUTS["points"]).parquet(f"{folder}/points.parquet")
+    requests = spark.read.schema(INPUTS["place_requests"]).parquet(f"{folder}/place_requests.parquet")
+    location = scratch_path(spark, "gazetteer")
+    GazetteerStore(spark, location).save(places, tiles=Tiling(), indexed=True)
+    maintenance.upsert(GazetteerStore(spark, location), staged)
+    return geocoding.answer_questions(GazetteerStore(spark, location), points, requests)
 
 
 def admin_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Every point with one country, region, county, locality and neighbourhood id, and two of their names."""
-    output = geocoding.enrich_with_admin_columns(*_points_and_places(spark, folder), new_store(spark))
+    points = spark.read.schema(POSITIONS).parquet(f"{folder}/points.parquet")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    output = TableStore(spark, scratch_path(spark, "output"))
+    geocoding.enrich_with_admin_columns(points, places, output)
     return output.read("points").drop("lon", "lat")
 
 
 def nearest_locality(spark: SparkSession, folder: str) -> DataFrame:
     """A fallback for points in no locality: the nearest one within 0.05 degrees."""
-    return gaps.nearest_locality(*_points_and_places(spark, folder), NEAREST_REACH)
+    points = spark.read.schema(POSITIONS).parquet(f"{folder}/points.parquet")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    return gaps.nearest_locality(points, places, NEAREST_REACH)
 
 
 def localized_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """Each point's country, region and locality, with names in the preferred languages and populations."""
-    points, places = _points_and_places(spark, folder)
+    points = spark.read.schema(POSITIONS).parquet(f"{folder}/points.parquet")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    properties = spark.read.schema(INPUTS["place_properties"]).parquet(f"{folder}/place_properties.parquet")
     chosen = places.where(F.col("layer").isin(*LOCALIZED_LAYERS))
-    return activity.localized_matches(points, chosen, table(spark, folder, "place_properties"), LANGUAGES)
+    return activity.localized_matches(points, chosen, properties, LANGUAGES)
 
 
 def approx_reverse_geocode(spark: SparkSession, folder: str) -> DataFrame:
     """Each point's regions from a small stored index, which may be wrong within 0.002 degrees of a border."""
-    points, places = _points_and_places(spark, folder)
-    regions = places.where("layer = 'region'").select("id", "geom")
-    stored = geocoding.write_lookup_index(regions, new_store(spark), COARSE_ERROR)
-    return geocoding.read_lookup_index(stored).matches(points).selectExpr("point_id", "id AS region_id")
+    points = spark.read.schema(POSITIONS).parquet(f"{folder}/points.parquet")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    output = TableStore(spark, scratch_path(spark, "output"))
+    regions = places.where(F.col("layer") == "region").select("id", "geom")
+    stored = geocoding.write_lookup_index(regions, output, COARSE_ERROR)
+    return geocoding.read_lookup_index(stored).matches(points).select("point_id", F.col("id").alias("region_id"))

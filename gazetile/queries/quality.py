@@ -5,51 +5,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gazetile.analytics import audits, changes, hierarchy
-from gazetile.sources.dataset import table, tables
+from gazetile.schemas import INPUTS
 
 MIN_SIMILARITY = 0.5
 
 
 def diff_gazetteers(spark: SparkSession, folder: str) -> DataFrame:
     """What the staged places would add or change, id by id."""
-    return changes.diff(*tables(spark, folder, "places", "staged_places"))
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    staged = spark.read.schema(INPUTS["staged_places"]).parquet(f"{folder}/staged_places.parquet")
+    return changes.diff(places, staged)
 
 
 def measure_boundary_changes(spark: SparkSession, folder: str) -> DataFrame:
     """For each place that the staged gazetteer redraws: whether it really moves, and the area it gains and loses."""
-    return changes.boundary_changes(*tables(spark, folder, "places", "staged_places"))
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    staged = spark.read.schema(INPUTS["staged_places"]).parquet(f"{folder}/staged_places.parquet")
+    return changes.boundary_changes(places, staged)
 
 
 def find_staged_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Staged places under a new id that share most of their ground with a stored place of the same layer."""
-    return changes.likely_duplicates(*tables(spark, folder, "places", "staged_places"), MIN_SIMILARITY)
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    staged = spark.read.schema(INPUTS["staged_places"]).parquet(f"{folder}/staged_places.parquet")
+    return changes.likely_duplicates(places, staged, MIN_SIMILARITY)
 
 
 def check_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Places and properties rows that lack or contradict each other. A sound gazetteer gives no rows."""
-    return audits.integrity_problems(*tables(spark, folder, "places", "place_properties"))
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    properties = spark.read.schema(INPUTS["place_properties"]).parquet(f"{folder}/place_properties.parquet")
+    return audits.integrity_problems(places, properties)
 
 
 def property_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Which members the properties have in each layer, with their JSON types and frequency."""
-    return audits.property_profile(*tables(spark, folder, "places", "place_properties"))
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    properties = spark.read.schema(INPUTS["place_properties"]).parquet(f"{folder}/place_properties.parquet")
+    return audits.property_profile(places, properties)
 
 
 def audit_declared_parents(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each place really lies in the parent that its properties declare."""
-    return audits.audit_declared_parents(*tables(spark, folder, "places", "place_properties"))
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    properties = spark.read.schema(INPUTS["place_properties"]).parquet(f"{folder}/place_properties.parquet")
+    return audits.audit_declared_parents(places, properties)
 
 
 def audit_reported_geometry(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each place's reported area and label position fit its shape."""
-    return audits.audit_reported_geometry(*tables(spark, folder, "places", "place_properties"))
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    properties = spark.read.schema(INPUTS["place_properties"]).parquet(f"{folder}/place_properties.parquet")
+    return audits.audit_reported_geometry(places, properties)
 
 
 def declared_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Each place's declared parents up to the top, which shows broken and circular chains."""
-    return hierarchy.declared_lineage(*tables(spark, folder, "places", "place_properties"))
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    properties = spark.read.schema(INPUTS["place_properties"]).parquet(f"{folder}/place_properties.parquet")
+    return hierarchy.declared_lineage(places, properties)
 
 
 def resolve_superseded(spark: SparkSession, folder: str) -> DataFrame:
     """For each superseded id in the feature files, the id that finally replaces it."""
-    return hierarchy.resolve_superseded(table(spark, folder, "feature_files"))
+    files = spark.read.schema(INPUTS["feature_files"]).parquet(f"{folder}/feature_files.parquet")
+    return hierarchy.resolve_superseded(files)

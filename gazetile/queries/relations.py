@@ -3,81 +3,93 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gazetile.analytics import audits, hierarchy, twins
 from gazetile.operators import overlaps
 from gazetile.operators.containment import all_containment, ancestors, descendants, with_names
-from gazetile.queries.scratch import new_store
-from gazetile.sources.dataset import table
-
-
-def _asked(spark: SparkSession, folder: str, command: str) -> DataFrame:
-    requests = table(spark, folder, "place_requests")
-    return requests.where(requests.command == command).selectExpr("place_id AS id")
+from gazetile.schemas import INPUTS
+from gazetile.session import scratch_path
+from gazetile.sources.store import TableStore
 
 
 def place_descendants(spark: SparkSession, folder: str) -> DataFrame:
     """For each place that a contains request names, all other places inside it."""
-    places = table(spark, folder, "places")
-    return with_names(descendants(places, _asked(spark, folder, "contains")), places, "child_id")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    requests = spark.read.schema(INPUTS["place_requests"]).parquet(f"{folder}/place_requests.parquet")
+    asked = requests.where(F.col("command") == "contains").select(F.col("place_id").alias("id"))
+    return with_names(descendants(places, asked), places, "child_id")
 
 
 def place_ancestors(spark: SparkSession, folder: str) -> DataFrame:
     """For each place that a within request names, all other places around it."""
-    places = table(spark, folder, "places")
-    pairs = ancestors(places, _asked(spark, folder, "within")).select("child_id", "parent_id")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    requests = spark.read.schema(INPUTS["place_requests"]).parquet(f"{folder}/place_requests.parquet")
+    asked = requests.where(F.col("command") == "within").select(F.col("place_id").alias("id"))
+    pairs = ancestors(places, asked).select("child_id", "parent_id")
     return with_names(pairs, places, "parent_id")
 
 
 def containment_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The whole containment relation, stored as a table. Equal shapes appear in both roles and are `mutual`."""
-    return new_store(spark).publish(pairs=all_containment(table(spark, folder, "places"), ["layer"])).read("pairs")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    output = TableStore(spark, scratch_path(spark, "output"))
+    return output.publish(pairs=all_containment(places, ["layer"])).read("pairs")
 
 
 def hierarchy_tree(spark: SparkSession, folder: str) -> DataFrame:
     """One parent per place from geometry and layer order, with its depth, root and number of descendants."""
-    return hierarchy.hierarchy_tree(table(spark, folder, "places"))
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    return hierarchy.hierarchy_tree(places)
 
 
 def place_labels(spark: SparkSession, folder: str) -> DataFrame:
     """A display label for each place from the places around it, and how many places share that label."""
-    return hierarchy.place_labels(table(spark, folder, "places"))
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    return hierarchy.place_labels(places)
 
 
 def equal_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of places that occupy exactly the same ground."""
-    return twins.equal_shapes(table(spark, folder, "places"))
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    return twins.equal_shapes(places)
 
 
 def same_layer_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Places of one layer that share ground and so make lookups ambiguous, with the share of the smaller one."""
-    return overlaps.overlaps_within_layers(table(spark, folder, "places"))
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    return overlaps.overlaps_within_layers(places)
 
 
 def postalcode_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     """Each postal code with the localities it overlaps, and what share of either the overlap is."""
-    index = overlaps.area_index(table(spark, folder, "places").where("layer IN ('postalcode', 'locality')"))
-    return overlaps.overlaps(index.where("layer = 'postalcode'"), index.where("layer = 'locality'")).selectExpr(
-        "left_id AS postalcode_id",
-        "right_id AS locality_id",
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    index = overlaps.area_index(places.where(F.col("layer").isin("postalcode", "locality")))
+    postalcodes, localities = index.where(F.col("layer") == "postalcode"), index.where(F.col("layer") == "locality")
+    return overlaps.overlaps(postalcodes, localities).select(
+        F.col("left_id").alias("postalcode_id"),
+        F.col("right_id").alias("locality_id"),
         "overlap_area",
-        "overlap_area / left_area AS postalcode_share",
-        "overlap_area / right_area AS locality_share",
+        (F.col("overlap_area") / F.col("left_area")).alias("postalcode_share"),
+        (F.col("overlap_area") / F.col("right_area")).alias("locality_share"),
     )
 
 
 def place_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Places of one layer that border each other, and the length of their common border."""
-    return overlaps.neighbours(table(spark, folder, "places"))
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    return overlaps.neighbours(places)
 
 
 def region_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How completely each region is mapped by counties and by localities."""
-    coverage = audits.layer_coverage(table(spark, folder, "places"), "region", ("county", "locality"))
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    coverage = audits.layer_coverage(places, "region", ("county", "locality"))
     return coverage.withColumnsRenamed({"parent_id": "region_id", "layer": "child_layer"})
 
 
 def connected_landmasses(spark: SparkSession, folder: str) -> DataFrame:
     """Each county with the connected stretch of counties that it belongs to, to find islands and mapping gaps."""
-    counties = table(spark, folder, "places").where("layer = 'county'")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    counties = places.where(F.col("layer") == "county")
     return overlaps.landmasses(counties).withColumnRenamed("n_places", "n_counties")

@@ -11,9 +11,10 @@ from gazetile.functions.geometry import BOX_COLUMNS, area, perimeter, vertex_cou
 from gazetile.operators.repair import find_invalid
 from gazetile.operators.tiling import Tiling, level_progress, seed_tiles
 from gazetile.plans import steps
-from gazetile.queries.scratch import new_gazetteer, new_store
-from gazetile.sources.dataset import table, tables
+from gazetile.schemas import INPUTS
+from gazetile.session import scratch_path
 from gazetile.sources.gazetteer import GazetteerStore
+from gazetile.sources.store import TableStore
 
 COARSE_TOLERANCE = 0.1
 FINE_TOLERANCE = 0.0001
@@ -26,13 +27,16 @@ QUANTILES = (0.5, 0.9, 0.99)
 
 def find_invalid_geometry(spark: SparkSession, folder: str) -> DataFrame:
     """The staged places that need repair, each with one fault and its position."""
-    invalid = find_invalid(table(spark, folder, "staged_places"))
+    staged = spark.read.schema(INPUTS["staged_places"]).parquet(f"{folder}/staged_places.parquet")
+    invalid = find_invalid(staged)
     return invalid.select("id", "layer", vertex_count().alias("n_vertices"), "reason", "x", "y")
 
 
 def repair_places(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged place after repair: whether it was valid, its measures and its geometry."""
-    store = steps.repair_places(table(spark, folder, "staged_places"), new_gazetteer(spark))
+    staged = spark.read.schema(INPUTS["staged_places"]).parquet(f"{folder}/staged_places.parquet")
+    store = GazetteerStore(spark, scratch_path(spark, "gazetteer"))
+    steps.repair_places(staged, store)
     return (
         store.places()
         .join(store.read("repaired").withColumn("repaired", F.lit(True)), "id", "left")
@@ -47,38 +51,53 @@ def repair_places(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _simplified(spark: SparkSession, folder: str, tolerance: float, keep_borders: bool) -> DataFrame:
-    places = table(spark, folder, "places")
-    before = places.select("id", vertex_count().alias("n_before"))
-    after = steps.simplify_places(places, new_gazetteer(spark), tolerance, keep_borders).places()
-    return after.join(before, "id").withColumns({"n_after": F.col("n_vertices"), "geometry": to_geojson()})
-
-
 def simplify_places(spark: SparkSession, folder: str) -> DataFrame:
     """Every place simplified on its own to 0.1 degrees, with its vertex counts before and after."""
-    simplified = _simplified(spark, folder, COARSE_TOLERANCE, keep_borders=False)
-    return simplified.selectExpr("id", "n_before", "n_after", "size(flatten(geom.polygons)) AS n_rings", "geometry")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    store = GazetteerStore(spark, scratch_path(spark, "gazetteer"))
+    after = steps.simplify_places(places, store, COARSE_TOLERANCE).places()
+    return after.join(places.select("id", vertex_count().alias("n_before")), "id").select(
+        "id",
+        "n_before",
+        F.col("n_vertices").alias("n_after"),
+        F.size(F.flatten("geom.polygons")).alias("n_rings"),
+        to_geojson().alias("geometry"),
+    )
 
 
 def realign_simplified_borders(spark: SparkSession, folder: str) -> DataFrame:
-    """Every place simplified to 0.01 degrees so that neighbours and parents keep their common borders in common."""
-    simplified = _simplified(spark, folder, BORDER_TOLERANCE, keep_borders=True)
-    return simplified.select("id", "layer", "n_before", "n_after", area().alias("area"), "geometry")
+    """Every place simplified to 0.01 degrees so that it still meets its neighbours and lies inside its parents."""
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    store = GazetteerStore(spark, scratch_path(spark, "gazetteer"))
+    after = steps.simplify_places(places, store, BORDER_TOLERANCE, keep_borders=True).places()
+    return after.join(places.select("id", vertex_count().alias("n_before")), "id").select(
+        "id",
+        "layer",
+        "n_before",
+        F.col("n_vertices").alias("n_after"),
+        area().alias("area"),
+        to_geojson().alias("geometry"),
+    )
 
 
 def simplification_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How many points each place would lose and gain at a fine and at a coarse tolerance."""
-    return tuning.simplification_drift(*tables(spark, folder, "places", "points"), (FINE_TOLERANCE, COARSE_TOLERANCE))
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    points = spark.read.schema(INPUTS["points"]).parquet(f"{folder}/points.parquet")
+    return tuning.simplification_drift(places, points, (FINE_TOLERANCE, COARSE_TOLERANCE))
 
 
 def approx_complexity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated median and upper quantiles of vertex count and area in each layer."""
-    return tuning.complexity_quantiles(table(spark, folder, "places"), QUANTILES)
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    return tuning.complexity_quantiles(places, QUANTILES)
 
 
 def build_box_index(spark: SparkSession, folder: str) -> DataFrame:
     """Store a box index of the places, and list each place's box from it."""
-    index = steps.write_box_index(with_box(table(spark, folder, "places")), new_store(spark))
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    output = TableStore(spark, scratch_path(spark, "output"))
+    index = steps.write_box_index(with_box(places), output)
     return index.entries.select("id", *BOX_COLUMNS).distinct()
 
 
@@ -88,26 +107,35 @@ def _tile_listing(store: GazetteerStore) -> DataFrame:
 
 def start_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """The level-0 tile of each place that has polygons."""
-    return _tile_listing(steps.start_tiles(table(spark, folder, "places"), new_gazetteer(spark)))
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    store = GazetteerStore(spark, scratch_path(spark, "gazetteer"))
+    return _tile_listing(steps.start_tiles(places, store))
 
 
 def split_tiles_once(spark: SparkSession, folder: str) -> DataFrame:
     """The tiles after level 0 alone has been split at 200 vertices."""
-    store = steps.start_tiles(table(spark, folder, "places"), new_gazetteer(spark))
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    store = GazetteerStore(spark, scratch_path(spark, "gazetteer"))
+    steps.start_tiles(places, store)
     return _tile_listing(steps.split_tiles(store.tiles(), store, 0, FIRST_SPLIT_MAX_POINTS))
 
 
 def tessellate_places(spark: SparkSession, folder: str) -> DataFrame:
     """The final tiles of all places, none with more than 100 vertices."""
-    return _tile_listing(steps.finish_tiles(seed_tiles(table(spark, folder, "places")), new_gazetteer(spark)))
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    store = GazetteerStore(spark, scratch_path(spark, "gazetteer"))
+    return _tile_listing(steps.finish_tiles(seed_tiles(places), store))
 
 
 def tile_level_progress(spark: SparkSession, folder: str) -> DataFrame:
     """How tiling converges: the tiles at each level from 0 to 30, and how many of them had to be split."""
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
     tiling = Tiling(last_level=REPORTED_LEVELS)
-    return level_progress(tiling(table(spark, folder, "places")), tiling.max_points, tiling.last_level)
+    return level_progress(tiling(places), tiling.max_points, tiling.last_level)
 
 
 def compare_tile_limits(spark: SparkSession, folder: str) -> DataFrame:
     """Storage against lookup work for tiles of at most 50, 100 and 200 vertices."""
-    return tuning.compare_tile_limits(*tables(spark, folder, "places", "points"), COMPARED_LIMITS)
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    points = spark.read.schema(INPUTS["points"]).parquet(f"{folder}/points.parquet")
+    return tuning.compare_tile_limits(places, points, COMPARED_LIMITS)

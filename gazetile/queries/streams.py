@@ -2,62 +2,81 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from gazetile.analytics.audits import place_overview
 from gazetile.operators.lookup import PLACE_COLUMNS
-from gazetile.queries.scratch import new_store, stored_gazetteer
-from gazetile.sources.dataset import stream, table
+from gazetile.operators.tiling import Tiling
+from gazetile.schemas import INPUTS
+from gazetile.session import scratch_path
+from gazetile.sources.dataset import read_stream
+from gazetile.sources.gazetteer import GazetteerStore
 from gazetile.sources.store import TableStore
 from gazetile.streaming import points, service
 from gazetile.streaming.features import apply_feature_stream
 
-StreamingJob = Callable[[DataFrame, DataFrame, TableStore], StreamingQuery]
-
-
-def _caught_up(job: StreamingJob, spark: SparkSession, folder: str, source: str) -> TableStore:
-    output = new_store(spark)
-    job(stream(spark, folder, source), table(spark, folder, "places"), output).awaitTermination()
-    return output
-
 
 def serve_lookup_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The service's reply to every request, once however often it was delivered."""
-    return _caught_up(service.serve_lookups, spark, folder, "lookup_requests").read("replies")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    output = TableStore(spark, scratch_path(spark, "output"))
+    requests = read_stream(spark, f"{folder}/lookup_requests.parquet", "lookup_requests")
+    service.serve_lookups(requests, places, output).awaitTermination()
+    return output.read("replies")
 
 
 def stream_request_health(spark: SparkSession, folder: str) -> DataFrame:
     """The service's hourly traffic, unreadable coordinates and empty answers."""
-    return _caught_up(service.watch_health, spark, folder, "lookup_requests").read("health")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    output = TableStore(spark, scratch_path(spark, "output"))
+    requests = read_stream(spark, f"{folder}/lookup_requests.parquet", "lookup_requests")
+    service.watch_health(requests, places, output).awaitTermination()
+    return output.read("health")
 
 
 def stream_geocode_points(spark: SparkSession, folder: str) -> DataFrame:
     """Every position report with the most specific place that covers it."""
-    tagged = _caught_up(points.geocode_points, spark, folder, "points").read("points")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    output = TableStore(spark, scratch_path(spark, "output"))
+    reports = read_stream(spark, f"{folder}/points.parquet", "points")
+    points.geocode_points(reports, places, output).awaitTermination()
+    tagged = output.read("points")
     return tagged.select("point_id", "n_places", *PLACE_COLUMNS)
 
 
 def stream_hourly_country_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Points and distinct devices per hour and country."""
-    return _caught_up(points.count_hourly_by_country, spark, folder, "points").read("counts")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    output = TableStore(spark, scratch_path(spark, "output"))
+    reports = read_stream(spark, f"{folder}/points.parquet", "points")
+    points.count_hourly_by_country(reports, places, output).awaitTermination()
+    return output.read("counts")
 
 
 def stream_geofence_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each time that a device enters or exits a locality."""
-    output = _caught_up(points.report_geofence_events, spark, folder, "points")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    output = TableStore(spark, scratch_path(spark, "output"))
+    reports = read_stream(spark, f"{folder}/points.parquet", "points")
+    points.report_geofence_events(reports, places, output).awaitTermination()
     return points.read_geofence_events(output).withColumnRenamed("place_id", "locality_id")
 
 
 def stream_place_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """How many devices were last seen in each place."""
-    return _caught_up(points.track_occupancy, spark, folder, "points").read("occupancy")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    output = TableStore(spark, scratch_path(spark, "output"))
+    reports = read_stream(spark, f"{folder}/points.parquet", "points")
+    points.track_occupancy(reports, places, output).awaitTermination()
+    return output.read("occupancy")
 
 
 def stream_feature_upserts(spark: SparkSession, folder: str) -> DataFrame:
     """The stored places after all new, revised and retired feature files have been applied."""
-    store = stored_gazetteer(spark, folder)
-    apply_feature_stream(stream(spark, folder, "feature_files"), store).awaitTermination()
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    properties = spark.read.schema(INPUTS["place_properties"]).parquet(f"{folder}/place_properties.parquet")
+    store = GazetteerStore(spark, scratch_path(spark, "gazetteer"))
+    files = read_stream(spark, f"{folder}/feature_files.parquet", "feature_files")
+    store.save(places, properties, Tiling()(places))
+    apply_feature_stream(files, store).awaitTermination()
     return place_overview(store.load()).select(*PLACE_COLUMNS, "path", "tiled_area")

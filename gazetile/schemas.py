@@ -36,13 +36,27 @@ POLYGONS = ArrayType(LINES)
 GEOM = struct(kind=STRING, polygons=POLYGONS, lines=LINES, points=POINTS)
 BOX = {"xmin": DOUBLE, "ymin": DOUBLE, "xmax": DOUBLE, "ymax": DOUBLE}
 
+# The uncut edges of a shape near some box, with stand-ins for all its others: enough to test any point in that box.
+EDGES = ArrayType(struct(ax=DOUBLE, ay=DOUBLE, bx=DOUBLE, by=DOUBLE, role=INT))
+
 # The three tables of a stored gazetteer. `bundle` and `path` say which file a place came from.
 PLACES = struct(id=LONG, name=STRING, layer=STRING, geom=GEOM, n_vertices=INT, **BOX, bundle=STRING, path=STRING)
 PROPERTIES = struct(place_id=LONG, blob=STRING)
-TILES = struct(place_id=LONG, quad=STRING, level=INT, complexity=INT, geom=GEOM, **BOX)
+TILES = struct(place_id=LONG, quad=STRING, level=INT, complexity=INT, geom=GEOM, **BOX, edges=EDGES)
+
+# What an index holds for each grid cell that a shape touches: for locating points, and for relating shapes.
+CELL_ENTRY = struct(grid_level=INT, **BOX, edges=EDGES)
+OUTLINE_ENTRY = struct(
+    grid_level=INT, **BOX, edges=BINARY, has_outline=BOOLEAN, has_path_end=BOOLEAN, n_edges=INT, baseline=DOUBLE
+)
+# The box of the whole shape, which its outline entries carry beside their own.
+SHAPE_BOX = {"west": DOUBLE, "south": DOUBLE, "east": DOUBLE, "north": DOUBLE}
 
 _PLAIN_PLACES = struct(id=LONG, name=STRING, layer=STRING, geom=GEOM)
 
+# The columns of a points table that a plain lookup reads.
+POSITIONS = struct(point_id=LONG, lon=DOUBLE, lat=DOUBLE)
+
 # The input tables of a dataset folder, each stored as NAME.parquet. The first column identifies a row.
 INPUTS = {
     "places": _PLAIN_PLACES,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bz2
+import hashlib
 import io
 import re
 import tarfile
@@ -10,17 +11,14 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gazetile.operators.skew import balanced_join, partitioned_by, spread
-from gazetile.schemas import BINARY, LONG, STRING, struct
+from gazetile.schemas import BINARY, INPUTS, LONG, STRING, struct
 from gazetile.session import stage
-from gazetile.sources.dataset import read_table
-from gazetile.sources.feature_files import BINARY_FILE
-from gazetile.sources.filesystem import literal_glob
+from gazetile.sources.filesystem import literal_glob, storage_in_task
 
 # An archive's file name is its bundle's name between these two.
 ARCHIVE_PREFIX = "wof-"
@@ -31,15 +29,16 @@ EXCLUDED_KINDS = ("address", "building", "venue", "constituency", "intersection"
 
 _SKIPPED_FILE = "README.txt"
 _BATCH_BYTES = 16 << 20
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _MEMBER = struct(file_name=STRING, path=STRING, member_no=LONG, content=BINARY, damage=STRING)
 
 
 def read_bundle_index(spark: SparkSession, source: str) -> DataFrame:
     """The listing as rows (line_no, line), from a text file or a `.parquet` table."""
     if source.rstrip("/").endswith(".parquet"):
-        return read_table(spark, source, "bundle_index")
+        return spark.read.schema(INPUTS["bundle_index"]).parquet(source)
     lines = spark.read.text(literal_glob(source), wholetext=True).select(F.posexplode(F.split("value", "\r?\n")))
-    return lines.selectExpr("pos + 1L AS line_no", "col AS line")
+    return lines.select((F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("line"))
 
 
 def read_archives(spark: SparkSession, source: str) -> DataFrame:
@@ -48,10 +47,10 @@ def read_archives(spark: SparkSession, source: str) -> DataFrame:
     Archives in a folder are streamed by the tasks that unpack them, so they may be of any size.
     """
     if source.rstrip("/").endswith(".parquet"):
-        return read_table(spark, source, "bundle_archives")
-    files = spark.read.format("binaryFile").schema(BINARY_FILE).option("pathGlobFilter", "*.tar.bz2")
+        return spark.read.schema(INPUTS["bundle_archives"]).parquet(source)
+    files = spark.read.format("binaryFile").schema(_BINARY_FILE).option("pathGlobFilter", "*.tar.bz2")
     listed = files.load(literal_glob(source))
-    return listed.selectExpr("substring_index(path, '/', -1) AS file_name", "path AS location")
+    return listed.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("path").alias("location"))
 
 
 def archive_name() -> Column:
@@ -90,11 +89,26 @@ class _StrictHeader(tarfile.TarInfo):
 def _open(archive: dict) -> BinaryIO:
     if "content" in archive:
         return io.BytesIO(archive["content"])
-    scheme, _, path = archive["location"].partition(":")
-    storage, path = FileSystem.from_uri(path if scheme == "file" else f"{'s3' if scheme == 's3a' else scheme}:{path}")
+    storage, path = storage_in_task(archive["location"])
     return storage.open_input_stream(path, compression=None)
 
 
+def archive_digests(archives: DataFrame) -> DataFrame:
+    """Rows (bundle, digest) with the SHA-256 of each archive's bytes."""
+
+    @F.arrow_udf("string")
+    def digest_at(locations: pa.Array) -> pa.Array:
+        digests = [hashlib.sha256() for _ in locations]
+        for digest, location in zip(digests, locations.to_pylist()):
+            with _open({"location": location}) as stream:
+                while block := stream.read(_BATCH_BYTES):
+                    digest.update(block)
+        return pa.array([digest.hexdigest() for digest in digests], pa.string())
+
+    digest = F.sha2("content", 256) if "content" in archives.columns else digest_at("location")
+    return archives.select(bundle_name().alias("bundle"), digest.alias("digest"))
+
+
 def _members(compressed: BinaryIO) -> Iterator[dict]:
     """The members of an archive, one at a time. Those that are not regular files have no content."""
     options = {"mode": "r|", "tarinfo": _StrictHeader, "encoding": "utf-8", "errors": "replace"}
@@ -143,12 +157,13 @@ def unpack(archives: DataFrame, working_path: str) -> tuple[DataFrame, DataFrame
     to end by one task, but that task only streams its members to `working_path`. All later work is spread by file.
     """
     members = stage(spread(archives).mapInArrow(_unpack_batches, _MEMBER), working_path)
-    damaged = members.where("damage IS NOT NULL").select("file_name", "damage")
+    damaged = members.where(F.col("damage").isNotNull()).select("file_name", "damage")
     latest_first = Window.partitionBy("file_name", "path").orderBy(F.desc("member_no"))
     files = (
         partitioned_by(balanced_join(members, damaged.select("file_name"), "file_name", "anti"), "file_name", "path")
         .withColumn("rank", F.row_number().over(latest_first))
-        .where("rank = 1 AND content IS NOT NULL")
-        .selectExpr("path", "file_name", "bigint(octet_length(content)) AS size_bytes", "string(content) AS content")
+        .where((F.col("rank") == 1) & F.col("content").isNotNull())
+        .withColumn("size_bytes", F.octet_length("content").cast("long"))
+        .select("path", "file_name", "size_bytes", F.col("content").cast("string"))
     )
     return files, damaged

@@ -1,4 +1,4 @@
-"""Input tables, read with their declared schemas as batches or as streams."""
+"""Input tables as streams."""
 
 from __future__ import annotations
 
@@ -8,11 +8,6 @@ from gazetile import schemas
 from gazetile.sources.filesystem import StoragePath, literal_glob
 
 
-def read_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """A Parquet file or folder with the columns of the input table `kind`. Missing columns are null."""
-    return spark.read.schema(schemas.INPUTS[kind]).parquet(path)
-
-
 def read_stream(spark: SparkSession, path: str, kind: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, or a single file, as a stream."""
     reader = spark.readStream.schema(schemas.INPUTS[kind])
@@ -24,17 +19,3 @@ def read_stream(spark: SparkSession, path: str, kind: str, files_per_batch: int
         folder, _, name = literal_glob(str(source)).rpartition("/")
         path = f"{folder}/{{{name}}}"
     return reader.parquet(path)
-
-
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The input table `name` of a dataset folder."""
-    return read_table(spark, f"{folder}/{name}.parquet", name)
-
-
-def tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [table(spark, folder, name) for name in names]
-
-
-def stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The input table `name` of a dataset folder as a stream."""
-    return read_stream(spark, f"{folder}/{name}.parquet", name)

@@ -1,38 +1,108 @@
-"""Folder trees of GeoJSON files, one Feature per file."""
+"""Folder trees of GeoJSON files, one Feature per file.
+
+Spark's file sources skip empty files and all names that start with a dot or an underscore. An import has to account for
+every file, so tasks list and open the tree themselves.
+"""
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gazetile.operators.features import FEATURE_SUFFIX
-from gazetile.sources.dataset import read_table
-from gazetile.sources.filesystem import StoragePath, literal_glob
+from gazetile.schemas import BINARY, BOOLEAN, INPUTS, LONG, STRING, TIMESTAMP, struct
+from gazetile.session import materialize_measured, scratch_path, stage, task_count
+from gazetile.sources.filesystem import StoragePath, storage_in_task
 from gazetile.sources.store import TableStore
 
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTED = struct(path=STRING, modified_at=TIMESTAMP, size=LONG, is_folder=BOOLEAN)
+_READ = struct(path=STRING, modified_at=TIMESTAMP, content=BINARY)
+
+_FOLDERS_PER_TASK = 1024
+_BYTES_PER_TASK = 128 << 20
+_BYTES_PER_BATCH = 16 << 20
+# Opening a file takes about as long as reading this much.
+_OPEN_BYTES = 64 << 10
+
+
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The feature files in and below some folders. A task lists only its share, and hands the other folders back."""
+    storage, top = storage_in_task(root)
+    schema = to_arrow_schema(_LISTED)
+    pending = deque(path for batch in batches for path in batch["path"].to_pylist())
+    files, n_left = [], max(_FOLDERS_PER_TASK, 8 * len(pending))
+    while pending and n_left:
+        folder, n_left = pending.popleft(), n_left - 1
+        for entry in storage.get_file_info(FileSelector(f"{top}/{folder}")):
+            path = folder + entry.base_name
+            if entry.type == FileType.Directory:
+                pending.append(f"{path}/")
+            elif entry.is_file and path.endswith(FEATURE_SUFFIX):
+                files.append({"path": path, "modified_at": entry.mtime, "size": entry.size, "is_folder": False})
+        if len(files) >= 10_000:
+            yield pa.RecordBatch.from_pylist(files, schema)
+            files = []
+    yield pa.RecordBatch.from_pylist(files + [{"path": path, "is_folder": True} for path in pending], schema)
+
+
+def _list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """All feature files below `root`. The walk starts in one task and spreads over the cluster as the tree widens."""
+    folders, steps = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), []
+    while True:
+        listed = folders.mapInArrow(partial(_list_folders, root), _LISTED)
+        listed, found = materialize_measured(listed, n_folders=F.count_if("is_folder"))
+        steps.append(listed.where(~F.col("is_folder")))
+        if not found["n_folders"]:
+            return reduce(DataFrame.union, steps)
+        folders = listed.where(F.col("is_folder")).select("path").repartition(task_count(spark), "path")
+
+
+def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage, top = storage_in_task(root)
+    schema, rows, n_bytes = to_arrow_schema(_READ), [], 0
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        with storage.open_input_stream(f"{top}/{file['path']}", compression=None) as stream:
+            rows.append({**file, "content": stream.read()})
+        n_bytes += len(rows[-1]["content"]) + 1024
+        if n_bytes > _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def read_feature_files(spark: SparkSession, source: str) -> DataFrame:
-    """One row (path, modified_at, content) per feature file, with the path relative to `source`.
+    """One row (path, modified_at, content) per feature file, whatever its name or size, with the path relative to `source`.
 
     The source is a folder, searched at any depth, or a single file. It may also be a `.parquet` table of these columns,
-    or the output of a job that wrote a table `files`. As everywhere in Spark, names starting with . or _ are hidden.
+    or the output of a job that wrote a table `files`. Each file is opened once, however often the result is read.
     """
     if source.rstrip("/").endswith(".parquet"):
-        return read_table(spark, source, "feature_files")
+        return spark.read.schema(INPUTS["feature_files"]).parquet(source)
     if (store := TableStore(spark, source)).has("files"):
         return store.read("files")
-    root = StoragePath(spark, source)
-    folder = str(root).rpartition("/")[0] if root.is_file() else str(root).rstrip("/")
+
+    location = StoragePath(spark, source)
+    if not location.exists():
+        raise FileNotFoundError(f"{source} does not exist.")
+    if location.is_file():
+        root, _, name = str(location).rpartition("/")
+        listing = spark.createDataFrame([(name, location.modified_at(), location.size(), False)], _LISTED)
+    else:
+        root = str(location).rstrip("/")
+        listing = _list_tree(spark, root)
+
+    n_bytes = listing.agg(F.sum(F.col("size") + _OPEN_BYTES)).first()[0] or 0
     files = (
-        spark.read.format("binaryFile")
-        .schema(BINARY_FILE)
-        .options(recursiveFileLookup=True, pathGlobFilter=f"*{FEATURE_SUFFIX}")
-        .load(literal_glob(str(root)))
-    )
-    return files.select(
-        F.substr("path", F.lit(len(folder) + 2)).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string"),
+        listing.select("path", "modified_at")
+        .repartition(max(task_count(spark), n_bytes // _BYTES_PER_TASK), "path")
+        .mapInArrow(partial(_read_files, root), _READ)
+        .withColumn("content", F.col("content").cast("string"))
     )
+    return stage(files, scratch_path(spark, "delivery"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 from gazetile.session import scratch_path
@@ -38,6 +40,16 @@ class StoragePath:
         """The bytes of all files at or below the path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def modified_at(self) -> datetime.datetime:
+        milliseconds = self._fs.getFileStatus(self._path).getModificationTime()
+        return datetime.datetime.fromtimestamp(milliseconds / 1000, datetime.UTC)
+
+    def move_to(self, path: str) -> None:
+        """Give the file or folder a name that nothing has yet."""
+        target = StoragePath(self._spark, path)
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"{self} could not be moved to {target}.")
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -57,6 +69,12 @@ class StoragePath:
             raise FileExistsError(f"{self} was written by another job in the meantime.")
 
 
+def storage_in_task(location: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for `str(StoragePath)`, since a Python task cannot call Hadoop."""
+    scheme, _, path = location.partition(":")
+    return FileSystem.from_uri(path if scheme == "file" else f"{'s3' if scheme == 's3a' else scheme}:{path}")
+
+
 def literal_glob(path: str) -> str:
     """Spark reads every path as a glob pattern. This is the pattern that matches just `path`."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -1,4 +1,4 @@
-"""A gazetteer's three tables, as DataFrames and in storage."""
+"""A gazetteer's three tables, as DataFrames and in storage, and the lookup index that is stored beside them."""
 
 from __future__ import annotations
 
@@ -7,16 +7,24 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gazetile import schemas
 from gazetile.functions.geometry import vertex_count, with_box, z_order
+from gazetile.operators.copies import shape_key
+from gazetile.operators.relations import outline_rows
+from gazetile.operators.shapes import ShapeIndex
 from gazetile.session import concurrently
 from gazetile.sources.store import TableStore, Transaction, empty_table
 
 SCHEMAS = {"places": schemas.PLACES, "properties": schemas.PROPERTIES, "tiles": schemas.TILES}
 PLACE_KEYS = {"places": "id", "properties": "place_id", "tiles": "place_id"}
 
+# The tables of the lookup index, and what makes their rows. A store that has the note `indexed` writes them whenever it
+# writes places, for just those places, so they are never out of date.
+INDEXES = {"cells": ShapeIndex.entries_of, "outlines": outline_rows}
+
 # Tiles may be given as a function of the places, such as a `Tiling`. It then runs on the places as written.
 Tiles = DataFrame | Callable[[DataFrame], DataFrame]
 
@@ -25,10 +33,9 @@ _FILE_BITS = 10
 
 
 def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the columns of `schema`. Those that `rows` lacks are null."""
     present = set(rows.columns)
-    return rows.selectExpr(
-        *(f.name if f.name in present else f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
-    )
+    return rows.select(*(f.name if f.name in present else F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
 
 def as_stored_places(places: DataFrame) -> DataFrame:
@@ -50,7 +57,7 @@ class Gazetteer(NamedTuple):
         return cls(
             as_stored_places(places),
             empty_table(spark, schemas.PROPERTIES) if properties is None else properties,
-            empty_table(spark, schemas.TILES) if tiles is None else tiles.select(*schemas.TILES.names),
+            empty_table(spark, schemas.TILES) if tiles is None else _conformed(tiles, schemas.TILES),
         )
 
     def joined(self, ids: DataFrame, how: str) -> Gazetteer:
@@ -59,30 +66,42 @@ class Gazetteer(NamedTuple):
         return Gazetteer(*(table.join(ids.withColumnRenamed("id", key), key, how) for table, key in tables))
 
 
-def _laid_out(name: str, rows: DataFrame) -> DataFrame:
-    """Rows as they are written: nearby shapes next to each other, so that a search by box skips most row groups."""
-    if name == "properties":
-        return rows.select(*SCHEMAS[name].names).hint("rebalance")
-    rows = as_stored_places(rows) if name == "places" else rows.select(*SCHEMAS[name].names)
+def laid_out(rows: DataFrame) -> DataFrame:
+    """Rows as they are written: nearby boxes next to each other, so that a search by box skips most row groups."""
+    if "xmin" not in rows.columns:
+        return rows.hint("rebalance")
     in_files = rows.withColumn("_square", z_order(_FILE_BITS)).hint("rebalance", "_square")
     return in_files.sortWithinPartitions(z_order()).drop("_square")
 
 
+def _index_entries(places: DataFrame) -> dict[str, DataFrame]:
+    keyed = places.select("id", "name", "layer", shape_key().alias("shape_key"), "geom")
+    return {name: make_entries(keyed) for name, make_entries in INDEXES.items()}
+
+
 def _write(changes: Transaction, write: Callable[[str, DataFrame], None], tables: dict[str, Tiles | None]) -> None:
-    """Write the gazetteer's own tables with `write` and replace any others, all side by side."""
+    """Write the gazetteer's own tables with `write` and replace any others, all side by side.
+
+    What follows from the places is computed from their new files.
+    """
+
+    def write_tables(given: dict[str, DataFrame]) -> None:
+        concurrently(changes.spark, *(partial(write_table, name, rows) for name, rows in given.items()))
 
     def write_table(name: str, rows: DataFrame) -> None:
-        if name in SCHEMAS:
-            write(name, _laid_out(name, rows))
+        if name == "places":
+            write(name, laid_out(as_stored_places(rows)))
+            places = changes.written("places")
+            derived = _index_entries(places) if changes.notes.get("indexed") else {}
+            write_tables(derived | ({"tiles": tables["tiles"](places)} if callable(tables.get("tiles")) else {}))
+        elif name in SCHEMAS or name in INDEXES:
+            write(name, laid_out(_conformed(rows, SCHEMAS.get(name, rows.schema))))
         else:
             changes.replace(name, rows)
-        if name == "places" and callable(make_tiles := tables.get("tiles")):
-            write_table("tiles", make_tiles(changes.written("places")))
 
     for name in SCHEMAS.keys() - changes.tables.keys():
         changes.clear(name, SCHEMAS[name])
-    given = {name: rows for name, rows in tables.items() if isinstance(rows, DataFrame)}
-    concurrently(changes.spark, *(partial(write_table, name, rows) for name, rows in given.items()))
+    write_tables({name: rows for name, rows in tables.items() if isinstance(rows, DataFrame)})
 
 
 def add_to_gazetteer(
@@ -98,6 +117,8 @@ def replace_gazetteer(
     """Replace all three tables as part of a transaction."""
     for name, schema in SCHEMAS.items():
         changes.clear(name, schema)
+    for name in INDEXES:
+        changes.tables.pop(name, None)
     changes.forget_withdrawn()
     add_to_gazetteer(changes, places, properties, tiles, **reports)
 
@@ -115,7 +136,22 @@ class GazetteerStore(TableStore):
         return self.read("places", key="id")
 
     def tiles(self) -> DataFrame:
-        return self.read("tiles", key="place_id")
+        return _conformed(self.read("tiles", key="place_id"), schemas.TILES)
+
+    def cells(self) -> DataFrame:
+        """What to give a point lookup as its places: the stored index, or the places themselves if there is none."""
+        return self.read("cells", key="id") if self.has("cells") else self.places()
+
+    def outlines(self) -> DataFrame:
+        """The same for questions of containment."""
+        return self.read("outlines", key="id") if self.has("outlines") else self.places()
+
+    def index(self) -> GazetteerStore:
+        """Store the lookup index, and keep it current from now on."""
+        with self.transaction(indexed=True) as changes:
+            entries = _index_entries(self.places())
+            changes.replace_all(**{name: laid_out(rows) for name, rows in entries.items()})
+        return self
 
     def load(self) -> Gazetteer:
         return Gazetteer(self.places(), self.read("properties", key="place_id"), self.tiles())
@@ -127,10 +163,15 @@ class GazetteerStore(TableStore):
         return self
 
     def save(
-        self, places: DataFrame, properties: DataFrame | None = None, tiles: Tiles | None = None, **reports: DataFrame
+        self,
+        places: DataFrame,
+        properties: DataFrame | None = None,
+        tiles: Tiles | None = None,
+        indexed: bool = False,
+        **reports: DataFrame,
     ) -> GazetteerStore:
-        """Replace the whole gazetteer. Tables that are not given end up empty."""
-        with self.transaction() as changes:
+        """Replace the whole gazetteer. Tables that are not given end up empty. It is `indexed` if asked, or if it was."""
+        with self.transaction(indexed=indexed or self.notes.get("indexed", False)) as changes:
             replace_gazetteer(changes, places, properties, tiles, **reports)
         return self
 
@@ -157,6 +198,12 @@ class ExtractStore(TableStore):
         return Gazetteer(*map(self.read, SCHEMAS))
 
 
+def open_index(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The stored index table `name` at a location of `open_gazetteer`, or the places if there is none."""
+    store = GazetteerStore(spark, location)
+    return store.read(name, key="id") if store.has(name) else open_gazetteer(spark, location).places
+
+
 def open_gazetteer(spark: SparkSession, location: str) -> Gazetteer:
     """Read the gazetteer in a folder, or with `FOLDER#ID` one of the extracts there."""
     folder, _, root_id = location.rpartition("#")

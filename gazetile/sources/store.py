@@ -2,6 +2,8 @@
 
     ROOT/TABLE/segment=00000007-1f3a9c2e/part-*.parquet    written once, never changed
     ROOT/_versions/00000007.json                           which segments make up each table
+    ROOT/export/, ROOT/model/                              files for other tools: always just the current ones
+    ROOT/_aside/                                           drafts of those, and what they have replaced
 
 A job writes new segments and then one version file. Readers follow the newest version file, so they see all of a job's
 changes or none, and a job that stopped half-way can simply be run again. Nothing is ever overwritten or deleted.
@@ -13,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -24,16 +26,17 @@ from pyspark.sql.types import StructType
 
 from gazetile import schemas
 from gazetile.operators.skew import rebalanced_by
-from gazetile.session import concurrently
-from gazetile.sources.filesystem import StoragePath, literal_glob
+from gazetile.session import concurrently, stage
+from gazetile.sources.filesystem import StoragePath, literal_glob, working_folder
 
 _SEGMENT = "segment"
 _WITHDRAWN = "withdrawn"
+_ASIDE = "_aside"
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-    return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
+    """No rows, in a form that Spark knows to be empty when it plans."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
 class TableStore:
@@ -59,14 +62,18 @@ class TableStore:
         return name in self._tables
 
     def paths(self, name: str) -> list[str]:
-        """The folders that hold a table now."""
-        return [f"{self.root}/{name}/{folder}" for folder in self._tables.get(name, {}).get("folders", [])]
+        """The folders that hold a table now, oldest first."""
+        return [f"{self.root}/{name}/{folder}".rstrip("/") for folder in self._tables.get(name, {}).get("folders", [])]
 
     def unused_paths(self) -> list[str]:
         """The folders of earlier versions and of stopped jobs. They can go once no job is reading or writing them."""
-        folders = {name: StoragePath(self.spark, f"{self.root}/{name}") for name in (*self._tables, _WITHDRAWN)}
-        present = {f"{self.root}/{name}/{child}" for name, folder in folders.items() for child in folder.names()}
-        return sorted(present.difference(*map(self.paths, folders)))
+        unused = []
+        for name in {*self._tables, _WITHDRAWN, _ASIDE}:
+            used = {folder.partition("/")[0] for folder in self._tables.get(name, {}).get("folders", [])}
+            if "" not in used:
+                children = StoragePath(self.spark, f"{self.root}/{name}").names()
+                unused += [f"{self.root}/{name}/{child}" for child in children if child not in used]
+        return sorted(unused)
 
     def size(self, name: str) -> int:
         """The bytes that a table takes in storage."""
@@ -79,6 +86,20 @@ class TableStore:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
         return reader.parquet(*map(literal_glob, paths))
 
+    def _withdrawals(self, paths: list[str]) -> DataFrame:
+        """Keys with the segment that withdrew them: the one they lie in, unless they were folded into a later one."""
+        rows = self._scan(_WITHDRAWN, schemas.struct(key=schemas.LONG, withdrawn_in=schemas.STRING), paths)
+        return rows.select("key", F.coalesce("withdrawn_in", _SEGMENT).alias("withdrawn_in"))
+
+    def _rows(self, name: str, paths: list[str], key: str | None) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name]["schema"])
+        rows = self._scan(name, schema, paths)
+        if key is not None and self.paths(_WITHDRAWN):
+            withdrawn = self._withdrawals(self.paths(_WITHDRAWN)).toDF("_key", "_withdrawn_in")
+            outdated = (F.col(key) == F.col("_key")) & (F.col(_SEGMENT) < F.col("_withdrawn_in"))
+            rows = rows.join(withdrawn, outdated, "anti")
+        return rows.select(*schema.names)
+
     def read(self, name: str, key: str | None = None, partition: tuple[str, Any] | None = None) -> DataFrame:
         """A table with its stored schema.
 
@@ -87,16 +108,11 @@ class TableStore:
         """
         if not self.has(name):
             raise FileNotFoundError(f"{self.root} has no table {name}.")
-        schema, paths = StructType.fromJson(self._tables[name]["schema"]), self.paths(name)
+        paths = self.paths(name)
         if partition is not None:
             paths = [f"{path}/{partition[0]}={partition[1]}" for path in paths]
             paths = [path for path in paths if StoragePath(self.spark, path).exists()]
-        rows = self._scan(name, schema, paths)
-        if key is not None and self.paths(_WITHDRAWN):
-            withdrawn = self._scan(_WITHDRAWN, schemas.struct(key=schemas.LONG), self.paths(_WITHDRAWN))
-            outdated = (F.col(key) == F.col("_key")) & (F.col(_SEGMENT) < F.col("_withdrawn_in"))
-            rows = rows.join(withdrawn.toDF("_key", "_withdrawn_in"), outdated, "anti")
-        return rows.select(*schema.names)
+        return self._rows(name, paths, key)
 
     def read_like(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
         """A table, or no rows with the columns of `rows` if it has never been written."""
@@ -107,6 +123,11 @@ class TableStore:
         """Changes that become visible together, along with `notes`, if the block ends without an error."""
         changes = Transaction(self, dict(self._tables), {**self.notes, **notes})
         yield changes
+        for name, draft in changes.drafts.items():
+            current = StoragePath(self.spark, f"{self.root}/{name}")
+            if current.exists():
+                current.move_to(f"{draft}-replaced")
+            StoragePath(self.spark, draft).move_to(f"{self.root}/{name}")
         listing = json.dumps({"tables": changes.tables, "notes": changes.notes})
         self._version_file(self.version + 1).create_text(listing)
         self.version, self._tables, self.notes = self.version + 1, changes.tables, changes.notes
@@ -123,7 +144,9 @@ class Transaction:
 
     def __init__(self, store: TableStore, tables: dict[str, dict], notes: dict[str, Any]) -> None:
         self._store, self.spark, self.tables, self.notes = store, store.spark, tables, notes
-        self._segment = f"{_SEGMENT}={store.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        self._id = f"{store.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        self._segment = f"{_SEGMENT}={self._id}"
+        self.drafts: dict[str, str] = {}
 
     def _folders(self, name: str) -> list[str]:
         return self.tables.get(name, {}).get("folders", [])
@@ -135,8 +158,11 @@ class Transaction:
         if partition_by is None:
             rows.write.parquet(self._path(name))
         else:
-            rebalanced_by(rows, partition_by).write.partitionBy(partition_by).parquet(self._path(name))
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": [*kept, self._segment]}
+            with working_folder(self.spark, "unsorted") as folder:
+                balanced = rebalanced_by(stage(rows, folder), partition_by)
+                balanced.write.partitionBy(partition_by).parquet(self._path(name))
+        folders = [*kept, self._segment]
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": folders, "partition_by": partition_by}
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         self._write(name, rows, partition_by, kept=[])
@@ -144,10 +170,28 @@ class Transaction:
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         self._write(name, rows, partition_by, kept=self._folders(name))
 
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
+        """Replace the partitions that `rows` has a value of. The files of all others stay where they are."""
+        folders = {folder.partition("/")[2]: folder for folder in self._folders(name)}
+        self.replace(name, rows, partition_by)
+        written = (child for child in StoragePath(self.spark, self._path(name)).names() if "=" in child)
+        folders.update({child: f"{self._segment}/{child}" for child in written})
+        self.tables[name]["folders"] = sorted(folders.values())
+
     def replace_all(self, **tables: DataFrame) -> None:
         """Replace several tables, writing them side by side."""
         concurrently(self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
 
+    def fold(self, name: str, first: int, key: str | None, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite a table's segments from number `first` on as one. `key` must be the one that the table is read by."""
+        paths = self._store.paths(name)[first:]
+        if name == _WITHDRAWN:
+            rows = self._store._withdrawals(paths).groupBy("key").agg(F.max("withdrawn_in").alias("withdrawn_in"))
+        else:
+            rows = self._store._rows(name, paths, key)
+        partition_by = self.tables[name].get("partition_by")
+        self._write(name, rows if partition_by else arrange(rows), partition_by, kept=self._folders(name)[:first])
+
     def written(self, name: str) -> DataFrame:
         """The rows that this transaction has written to a table, read back from the new files."""
         schema = StructType.fromJson(self.tables[name]["schema"])
@@ -158,9 +202,10 @@ class Transaction:
         self.tables[name] = {"schema": schema.jsonValue(), "folders": []}
 
     def new_folder(self, name: str) -> str:
-        """A path for files of any format, which take the place of what `name` held."""
-        self.tables[name] = {"schema": None, "folders": [self._segment]}
-        return self._path(name)
+        """A path for files of any format. At the end they move to ROOT/NAME, and what was there is set aside."""
+        self.tables[name] = {"schema": None, "folders": [""]}
+        self.drafts[name] = f"{self._store.root}/{_ASIDE}/{name}-{self._id}"
+        return self.drafts[name]
 
     def withdraw(self, keys: DataFrame) -> None:
         """Hide the rows written so far under these keys, so that an update costs as much as what it changes."""

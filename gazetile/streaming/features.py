@@ -18,7 +18,7 @@ from gazetile.operators.repair import repair
 from gazetile.operators.tiling import Tiling
 from gazetile.session import concurrently, stage
 from gazetile.sources.filesystem import working_folder
-from gazetile.sources.gazetteer import GazetteerStore, add_to_gazetteer
+from gazetile.sources.gazetteer import INDEXES, PLACE_KEYS, GazetteerStore, add_to_gazetteer
 from gazetile.sources.store import Transaction
 from gazetile.streaming.sink import start_sink
 
@@ -44,7 +44,7 @@ def apply_feature_stream(
                 proposed.withColumn("is_new", F.lit(True))
                 .union(earlier.withColumn("is_new", F.lit(False)))
                 .withColumn("rank", F.row_number().over(precedence))
-                .where("rank = 1 AND is_new")
+                .where((F.col("rank") == 1) & F.col("is_new"))
                 .select(*proposed.columns),
             )
             decisions = changes.written("decisions")
@@ -57,4 +57,5 @@ def apply_feature_stream(
                 lambda: add_to_gazetteer(changes, places, accepted_properties(winners), tiling),
             )
 
-    return start_sink(files, store, apply, interval)
+    appended = {**PLACE_KEYS, **dict.fromkeys(INDEXES, "id"), "decisions": None, "stream_quarantine": None}
+    return start_sink(files, store, apply, interval, appended=appended)

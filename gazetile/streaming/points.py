@@ -1,4 +1,7 @@
-"""Jobs on a stream of position reports (point_id, device_id, ts, lon, lat) against places that do not change."""
+"""Jobs on a stream of position reports (point_id, device_id, ts, lon, lat) against places that do not change.
+
+`places` may be rows with a `geom`, or the `cells` that a gazetteer has stored, from which a job starts without Python.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gazetile.analytics.movement import TRACK_ORDER, trackable
 from gazetile.functions.coordinates import is_located
+from gazetile.functions.geometry import shape_columns
 from gazetile.functions.times import utc_day, utc_hour
 from gazetile.operators.copies import Copies
 from gazetile.operators.lookup import most_specific_place, surface_index, weighted_index, with_place_ids
@@ -17,6 +21,9 @@ from gazetile.session import concurrently, materialize, materialize_measured
 from gazetile.sources.store import TableStore, Transaction
 from gazetile.streaming.sink import add_to_totals, start_sink
 
+# What is kept per device lies in this many buckets, and a batch reads and rewrites only those of its own devices.
+DEVICE_BUCKETS = 32
+
 
 def geocode_points(
     points: DataFrame, places: DataFrame, output: TableStore, interval: str | None = None
@@ -27,7 +34,7 @@ def geocode_points(
     def tag(batch: DataFrame, changes: Transaction) -> None:
         changes.append("points", most_specific_place(batch, index))
 
-    return start_sink(points, output, tag, interval)
+    return start_sink(points, output, tag, interval, appended={"points": None})
 
 
 def count_hourly_by_country(
@@ -37,26 +44,26 @@ def count_hourly_by_country(
 
     The table `seen` remembers each device's hours and countries by day, and a batch reads only its own days of it.
     """
-    index = surface_index(places.where("layer = 'country'"), ["id"])
+    index = surface_index(places.where(F.col("layer") == "country"), ["id"])
     keys = ["hour_start", "country_id"]
 
     def count(batch: DataFrame, changes: Transaction) -> None:
-        by_device, days = materialize_measured(
+        by_device, found = materialize_measured(
             with_place_ids(batch, index)
             .select(utc_hour("ts").alias("hour_start"), F.explode_outer("place_ids").alias("country_id"), "device_id")
             .groupBy(utc_day("hour_start").alias("day"), F.struct(*keys, "device_id").alias("sighting"))
-            .count(),
-            first=F.min("day").cast("string"),
-            last=F.max("day").cast("string"),
+            .agg(F.count("*").alias("n_points")),
+            days=F.collect_set(F.unix_date("day")),
         )
-        sightings = by_device.where("sighting.device_id IS NOT NULL").select("sighting", "day")
-        known = output.read_like("seen", sightings).where(F.col("day").between(days["first"], days["last"]))
+        sightings = by_device.where(F.col("sighting.device_id").isNotNull()).select("sighting", "day")
+        known = output.read_like("seen", sightings).where(F.unix_date("day").isin(found["days"]))
         changes.append("seen", sightings.join(known, "sighting", "anti"), partition_by="day")
-        new_points = by_device.selectExpr("sighting.*", "count AS n_points", "0L AS n_devices")
-        new_devices = changes.written("seen").selectExpr("sighting.*", "0L", "1L")
-        add_to_totals(output, changes, "counts", new_points.union(new_devices).drop("device_id"), keys)
+        new_points = by_device.select("sighting.*", "n_points", F.lit(0).alias("n_devices"))
+        new_devices = changes.written("seen").select("sighting.*", F.lit(0), F.lit(1))
+        counts = new_points.union(new_devices).drop("device_id")
+        add_to_totals(output, changes, "counts", counts, keys)
 
-    return start_sink(points.where(is_located() & F.isnotnull("ts")), output, count, interval)
+    return start_sink(points.where(is_located() & F.isnotnull("ts")), output, count, interval, appended={"seen": None})
 
 
 def track_occupancy(
@@ -65,43 +72,64 @@ def track_occupancy(
     """Keep `last_positions` per device, and `occupancy`: how many devices were last seen in each place, and when.
 
     Spark's state holds each device's newest report, so a batch geocodes one point per device that it has heard from.
-    In `last_positions`, a pile of identical places is listed by its lowest id alone.
+    In `last_positions`, a pile of identical places is listed by its lowest id alone. `bucket_occupancy` has the counts
+    of each bucket of devices, so that the totals need no look at the buckets that a batch leaves alone.
     """
-    copies = Copies(places.select("id", "geom"))
+    copies = Copies(places.select("id", *shape_columns(places)))
     index = surface_index(copies.originals, ["id"])
+    layers = places.select("id", "layer").distinct()
     newest = trackable(points).groupBy("device_id").agg(F.max(F.struct(*TRACK_ORDER, "lon", "lat")).alias("newest"))
 
     def move(batch: DataFrame, changes: Transaction) -> None:
+        batch = batch.withColumn("bucket", F.pmod(F.hash("device_id"), F.lit(DEVICE_BUCKETS)))
+        is_touched = F.col("bucket").isin(batch.agg(F.collect_set("bucket")).first()[0])
         moved = with_place_ids(batch, index)
-        unmoved = output.read_like("last_positions", moved).join(batch, "device_id", "anti")
-        changes.replace("last_positions", unmoved.unionByName(moved))
-        occupancy = (
+        unmoved = output.read_like("last_positions", moved).where(is_touched).join(batch, "device_id", "anti")
+        changes.replace_partitions("last_positions", unmoved.unionByName(moved), "bucket")
+
+        by_bucket = (
             changes.written("last_positions")
-            .select(F.explode("place_ids").alias("id"), "ts")
-            .groupBy("id")
+            .select("bucket", F.explode("place_ids").alias("id"), "ts")
+            .groupBy("bucket", "id")
             .agg(F.count("*").alias("n_devices"), F.max("ts").alias("latest_ts"))
         )
-        changes.replace("occupancy", places.select("id", "layer").join(copies.restore(occupancy, "id"), "id"))
+        changes.replace_partitions("bucket_occupancy", by_bucket, "bucket")
+        occupancy = (
+            output.read_like("bucket_occupancy", by_bucket)
+            .where(~is_touched)
+            .unionByName(changes.written("bucket_occupancy"))
+            .groupBy("id")
+            .agg(F.sum("n_devices").alias("n_devices"), F.max("latest_ts").alias("latest_ts"))
+        )
+        changes.replace("occupancy", layers.join(copies.restore(occupancy, "id"), "id"))
 
     return start_sink(newest.select("device_id", "newest.*"), output, move, interval, output_mode="update")
 
 
-def _to_replay(arrived: DataFrame, first_day: str, store: TableStore) -> DataFrame:
-    """The stored points that come after a device's earliest new one, and a seed with its places just before that.
+def _stored_neighbours(arrived: DataFrame, latest: DataFrame, store: TableStore) -> DataFrame:
+    """Stored points that include the one just before and the one just after each new point, with their `before`.
 
-    The seed has no time, so it sorts first. Only the days from `first_day` on are read.
+    For a point that is not late, that is its device's last. For a late one, they are on its own day or on the nearest
+    days either side on which the device has reported, and only those days are read.
     """
-    since = arrived.groupBy("device_id").agg(F.min(F.struct(*TRACK_ORDER)).alias("since"))
-    recent = store.read("tracks", key="point_id").where(F.col("day") >= first_day)
-    later = materialize(balanced_join(recent, since, "device_id", "semi", F.struct(*TRACK_ORDER) > F.col("since")))
-    overtaken = later.groupBy("device_id").agg(F.min_by("before", F.struct(*TRACK_ORDER)).alias("before"))
-    seeds = (
-        store.read("latest")
-        .join(since, "device_id", "semi")
-        .join(overtaken, "device_id", "left")
-        .select("device_id", F.coalesce("before", "place_ids").alias("place_ids"))
+    point, day = ["device_id", *TRACK_ORDER, "place_ids"], F.col("day")
+    earlier = F.array_max(F.filter("days", lambda active: active < day))
+    later = F.array_min(F.filter("days", lambda active: active > day))
+    needed, found = materialize_measured(
+        arrived.groupBy("device_id", "day")
+        .agg(F.min(F.struct(*TRACK_ORDER)).alias("since"))
+        .join(latest, "device_id")
+        .where(F.col("since") < F.struct(*TRACK_ORDER))
+        .select("device_id", F.explode(F.array_compact(F.array(earlier, day, later))).alias("day"))
+        .select(F.struct("device_id", "day").alias("device_day"))
+        .distinct(),
+        days=F.collect_set(F.unix_date("device_day.day")),
     )
-    return later.drop("day").withColumnRenamed("before", "stored_before").unionByName(seeds, allowMissingColumns=True)
+    tracks = store.read("tracks", key="point_id").where(F.unix_date("day").isin(found["days"]))
+    nearby = balanced_join(tracks.withColumn("device_day", F.struct("device_id", "day")), needed, "device_day", "semi")
+    last_points = latest.join(arrived.select("device_id").distinct(), "device_id", "semi").select(*point)
+    both = nearby.select(*point, "before").unionByName(last_points, allowMissingColumns=True)
+    return both.groupBy(*point).agg(F.max("before").alias("stored_before"))
 
 
 def report_geofence_events(
@@ -111,39 +139,55 @@ def report_geofence_events(
 
     A late report takes its proper position in its device's track, which can change the events of the report after it.
     Those are withdrawn and written anew. `tracks` keeps each point's places and those before it, and `latest` each
-    device's last point, so a batch costs as much as it is late and never rereads the whole history.
+    device's last point and active days, so a report costs the same however late it is.
     """
     index = surface_index(places.where(F.col("layer") == layer), ["id"])
     point = ["device_id", *TRACK_ORDER, "place_ids"]
 
     def advance(batch: DataFrame, changes: Transaction) -> None:
-        arrived, days = materialize_measured(
-            with_place_ids(batch, index).select(*point), first=F.min(utc_day("ts")).cast("string")
+        bucket = F.pmod(F.hash("device_id"), F.lit(DEVICE_BUCKETS)).alias("bucket")
+        arrived, found = materialize_measured(
+            with_place_ids(batch, index).select(*point, utc_day("ts").alias("day"), bucket),
+            buckets=F.collect_set("bucket"),
+        )
+        heard_from = (
+            arrived.groupBy("device_id", "bucket")
+            .agg(F.max(F.struct(*point)).alias("last"), F.collect_set("day").alias("days"))
+            .select("last.*", "days", "bucket")
         )
-        track = arrived.withColumn("stored_before", F.lit(None).cast("array<bigint>"))
+        known = output.read_like("latest", heard_from).where(F.col("bucket").isin(found["buckets"]))
+        latest = (
+            known.unionByName(heard_from)
+            .groupBy("device_id", "bucket")
+            .agg(F.max(F.struct(*point)).alias("last"), F.flatten(F.collect_list("days")).alias("days"))
+            .select("last.*", F.array_distinct("days").alias("days"), "bucket")
+        )
+
+        track = arrived.select(*point, F.lit(None).cast("array<long>").alias("stored_before"), F.lit(True).alias("is_new"))
         if output.has("tracks"):
-            track = track.unionByName(_to_replay(arrived, days["first"], output))
+            track = track.unionByName(_stored_neighbours(arrived, known, output).withColumn("is_new", F.lit(False)))
+        overtaken = F.col("previous.is_new") & (F.col("before") != F.col("stored_before"))
         changed = materialize(
-            with_previous(track, "device_id", TRACK_ORDER, ["place_ids"])
+            with_previous(track, "device_id", TRACK_ORDER, ["place_ids", "is_new"])
             .withColumn("before", F.coalesce("previous.place_ids", F.array()))
-            .where("point_id IS NOT NULL AND NOT before <=> stored_before")
-            .select(*point, "before", F.isnotnull("stored_before").alias("was_stored"))
+            .where(F.col("is_new") | overtaken)
+            .select(*point, "before", "is_new")
         )
-        crossings = """stack(2, 'enter', array_except(place_ids, before), 'exit', array_except(before, place_ids))"""
-        events = changed.selectExpr("*", f"{crossings} AS (event, ids)").selectExpr(
-            "point_id", "device_id", "ts", "explode(ids) AS place_id", "event"
+        crossings = {"enter": F.array_except("place_ids", "before"), "exit": F.array_except("before", "place_ids")}
+        events = (
+            changed.withColumns(crossings)
+            .unpivot(["point_id", "device_id", "ts"], list(crossings), "event", "ids")
+            .select("point_id", "device_id", "ts", F.explode("ids").alias("place_id"), "event")
         )
-        candidates = output.read_like("latest", arrived).unionByName(arrived)
-        latest = candidates.groupBy("device_id").agg(F.max(F.struct(*point)).alias("latest")).select("latest.*")
         concurrently(
             output.spark,
-            lambda: changes.withdraw(changed.where("was_stored").select("point_id")),
+            lambda: changes.withdraw(changed.where(~F.col("is_new")).select("point_id")),
             lambda: changes.append("tracks", changed.select(*point, "before", utc_day("ts").alias("day")), "day"),
             lambda: changes.append("events", events),
-            lambda: changes.replace("latest", latest),
+            lambda: changes.replace_partitions("latest", latest, "bucket"),
         )
 
-    return start_sink(trackable(points), output, advance, interval)
+    return start_sink(trackable(points), output, advance, interval, appended={"tracks": "point_id", "events": "point_id"})
 
 
 def read_geofence_events(store: TableStore) -> DataFrame:

@@ -1,7 +1,7 @@
 """The lookup service as a stream of raw requests (request_id, requested_at, lon_text, lat_text, ...).
 
 Requests that are delivered again are dropped by id in Spark's state store. Since a repeat may come at any time that
-state only grows, so use the RocksDB provider, as `gazetile.session.get_session` does.
+state only grows, which is why it is kept in RocksDB. `places` may be rows with a `geom`, or a gazetteer's stored `cells`.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gazetile.functions.coordinates import is_on_map
+from gazetile.functions.geometry import shape_columns
 from gazetile.functions.times import utc_hour
-from gazetile.operators.copies import lowest_id_per_shape
+from gazetile.operators.copies import Copies
 from gazetile.operators.edges import STRICTLY_INSIDE
 from gazetile.operators.lookup import ranked_index, reverse_geocode, summarize_matches, surface_index
 from gazetile.operators.requests import lenient_positions
@@ -28,28 +29,28 @@ def serve_lookups(
 
     def answer(batch: DataFrame, changes: Transaction) -> None:
         answered = reverse_geocode(lenient_positions(batch).select("request_id", "lon", "lat"), index, key="request_id")
-        columns = ("request_id", "lon", "lat", "sort_array(places.id) AS place_ids", "to_json(places) AS reply")
-        changes.append("replies", answered.selectExpr(*columns))
+        replies = answered.withColumns({"place_ids": F.sort_array("places.id"), "reply": F.to_json("places")})
+        changes.append("replies", replies.select("request_id", "lon", "lat", "place_ids", "reply"))
 
-    return start_sink(requests.dropDuplicates(["request_id"]), output, answer, interval)
+    return start_sink(requests.dropDuplicates(["request_id"]), output, answer, interval, appended={"replies": None})
 
 
 def watch_health(
     requests: DataFrame, places: DataFrame, output: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `health`: per hour, the requests, and those that were unreadable, off the map or without an answer."""
-    index = surface_index(lowest_id_per_shape(places.select("id", "geom")), ["id"])
+    index = surface_index(Copies(places.select("id", *shape_columns(places))).originals, ["id"])
 
     def count(batch: DataFrame, changes: Transaction) -> None:
         asked = lenient_positions(batch).select("request_id", "requested_at", "defaulted", "lon", "lat")
         counts = (
-            summarize_matches(asked, index, STRICTLY_INSIDE, "request_id", n_places=F.count("*"))
+            summarize_matches(asked, index, STRICTLY_INSIDE, "request_id", n_places=F.count("id"))
             .groupBy(utc_hour("requested_at").alias("hour_start"))
             .agg(
                 F.count("*").alias("n_requests"),
                 F.count_if("defaulted").alias("n_defaulted"),
                 F.count_if(~is_on_map()).alias("n_out_of_range"),
-                F.count_if(F.isnull("n_places")).alias("n_empty"),
+                F.count_if(F.col("n_places") == 0).alias("n_empty"),
             )
         )
         add_to_totals(output, changes, "health", counts, ["hour_start"])

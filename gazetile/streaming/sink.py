@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gazetile.plans.maintenance import fold_segments
 from gazetile.sources.filesystem import working_folder
 from gazetile.sources.store import TableStore, Transaction
 
 _LAST_BATCH = "last_batch"
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_sink(
@@ -20,11 +23,14 @@ def start_sink(
     apply_batch: Callable[[DataFrame, Transaction], None],
     interval: str | None = None,
     output_mode: str = "append",
+    appended: Mapping[str, str | None] | None = None,
 ) -> StreamingQuery:
     """Start a query that turns each batch into one transaction.
 
     The batch number is committed with the tables, so a batch that is replayed after a stop is not applied again.
     The query runs every `interval`, such as "1 minute". Without one it stops when it has caught up with its source.
+    `appended` names the tables that gain a segment with every batch, each with the key it is read by, to have them
+    folded as they grow. State is kept off the heap in RocksDB, unless the session has chosen a provider.
     """
 
     def commit(batch: DataFrame, batch_no: int) -> None:
@@ -34,9 +40,12 @@ def start_sink(
             if batch_no > store.notes.get(_LAST_BATCH, -1):
                 with store.transaction(**{_LAST_BATCH: batch_no}) as changes:
                     apply_batch(store.spark.read.schema(batch.schema).parquet(folder), changes)
+        fold_segments(store, appended or {})
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
     writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
+    conf = stream.sparkSession.conf
+    conf.set(_STATE_PROVIDER, conf.get(_STATE_PROVIDER, _ROCKSDB))
     return writer.start(checkpointLocation=f"{store.root}/_stream")
 
 

@@ -4,7 +4,6 @@ from collections import Counter
 
 from gazetile.operators.repair import repair
 from gazetile.queries import quality
-from gazetile.sources.dataset import table
 from tests.support import brute_force, documents
 from tests.support.compare import assert_rows, rows
 from tests.support.documents import typed
@@ -28,7 +27,7 @@ def test_diff_gazetteers(spark, folder, world):
 
 def repaired_staged(spark, folder) -> dict[int, dict]:
     """Repair is tested on its own, so it can be trusted here."""
-    return dict(rows(repair(table(spark, folder, "staged_places")).select("id", "geom")))
+    return dict(rows(repair(spark.read.parquet(f"{folder}/staged_places.parquet")).select("id", "geom")))
 
 
 def test_measure_boundary_changes(spark, folder, world, jts):

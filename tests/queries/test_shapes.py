@@ -11,6 +11,7 @@ from tests.support import brute_force
 from tests.support.compare import assert_rows, assert_simplified, records, rows
 from tests.support.documents import read_geometry
 from tests.support.drawing import multipolygon
+from tests.support.jts import contains, intersects
 from tests.support.world import in_boxes, look_up
 
 
@@ -57,6 +58,12 @@ def test_realign_simplified_borders(spark, folder, world, jts):
         assert set(brute_force.vertices(simple[number])) == set(brute_force.vertices(geom)) & kept
     assert len(kept) < len({vertex for geom in world.geoms.values() for vertex in brute_force.vertices(geom)}) / 2
 
+    after = {number: jts.read(geom) for number, geom in simple.items()}
+    assert all(contains(jts.matrix(after[parent], after[child])) for parent, child in world.containment)
+    for (a, b), matrix in world.matrices.items():
+        if world.places[a].layer == world.places[b].layer is not None and intersects(matrix) and matrix[0] == "F":
+            assert intersects(now := jts.matrix(after[a], after[b])) and now[0] == "F"
+
 
 def test_simplification_drift(spark, folder, world):
     def points_by_place(covered: dict) -> dict[int, set]:

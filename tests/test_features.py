@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from gazetile.functions.geojson import from_geojson, to_geojson
 from gazetile.operators.features import extract_json, flag_zero_area, mark_duplicates, parse_features
 from gazetile.session import materialize
+from gazetile.sources.feature_files import read_feature_files
 from tests.support.compare import records, rows
 from tests.support.documents import feature_text, read_geometry
 
@@ -86,6 +89,37 @@ def test_verdicts(spark):
     assert column(judged, "verdict") == [verdict for verdict, contents in cases.items() for _ in contents]
 
 
+def test_the_last_of_repeated_members_counts(spark):
+    content = feature_text(1, src__x="?").replace('"?"', '{"k":1,"k":2},"wof:name":"Last"')
+    assert rows(parse_features(files_table(spark, [content])).select("verdict", "name")) == [("accepted", "Last")]
+
+
+def test_size_does_not_make_json_unreadable(spark):
+    too_deep = feature_text(4).replace('"Polygon"', "[" * 1100 + "]" * 1100)
+    cases = [
+        (feature_text(1, "?"), 21_000_000, ("accepted", 21_000_000, 21)),
+        (feature_text(2, src__x="?"), 135_000_000, ("accepted", 9, 135)),
+        (feature_text(3, src__x="?")[:-1], 21_000_000, ("bad_json", None, None)),
+        (too_deep, 0, ("too_large", None, None)),
+    ]
+    files = spark.createDataFrame([(f"{k}.geojson", *case[:2]) for k, case in enumerate(cases)], ["path", "content", "n"])
+    parts = F.split("content", "[?]")
+    files = files.withColumn("content", F.concat_ws("", parts[0], F.repeat(F.lit("x"), "n"), F.get(parts, 1)))
+    sizes = F.length("name"), F.floor(F.length("blob") / 1e6)
+    assert [row[1:] for row in sorted(rows(parse_features(files).select("path", "verdict", *sizes)))] == [
+        case[2] for case in cases
+    ]
+
+
+def test_a_folder_tree_gives_every_feature_file_whatever_its_name_or_size(spark, tmp_path):
+    contents = {"1.geojson": "{}", "_alt/2.geojson": "é", "a/_3.geojson": "3", ".h/.4.geojson": "4", "a/empty.geojson": ""}
+    contents |= {f"wide/{k}/x.geojson/[{k}] %:.geojson": str(k) for k in range(1100)}
+    for path, content in {**contents, "a/other.GEOJSON": "{}"}.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(content)
+    assert sorted(rows(read_feature_files(spark, str(tmp_path)).select("path", "content"))) == sorted(contents.items())
+
+
 def test_stored_properties_keep_the_types_of_their_numbers(spark):
     (blob,) = column(parse_features(files_table(spark, [feature_text(1, wof__parent_id=5.0, note=None)])), "blob")
     assert '"wof:parent_id":5.0' in blob and '"note":null' in blob

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from gazetile import schemas
 from gazetile.analytics.movement import flows, visits
 from gazetile.operators.graphs import chain_ends, connected_components, lineages
-from gazetile.operators.sequences import with_previous
-from gazetile.operators.skew import balanced_join, salted_join, with_group_totals
+from gazetile.operators.sequences import with_previous, with_total_before
+from gazetile.operators.skew import ROWS_PER_TASK, balanced_join, salted_join, with_group_totals
 from tests.support.compare import assert_rows, rows
 from tests.support.drawing import box, places_table
 from tests.support.world import connected_groups, grouped
@@ -97,3 +97,16 @@ def test_salting_spreads_hot_and_null_keys_without_changing_a_join(spark, withou
 def test_group_totals(spark, either_join):
     totalled = with_group_totals(spark.range(600).selectExpr("id", "least(id, 400) AS key"), "key", n=F.count("*"))
     assert_rows(totalled.select("id", "n"), [(n, 1 if n < 400 else 200) for n in range(600)])
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark, without_broadcasts):
+    spark.conf.set(ROWS_PER_TASK, "2")
+    facts = spark.range(360_000).withColumn("key", F.col("id") % 12_000)
+    joined = salted_join(facts, spark.range(12_000).toDF("key"), "key", keep_lane=True)
+    by_key = joined.groupBy("key").agg(F.count("*").alias("n_rows"), (F.count_distinct("_lane") > 1).alias("split"))
+    assert rows(by_key.groupBy("n_rows", "split").count()) == [(30, True, 12_000)]
+
+
+def test_a_running_total_continues_across_slices(spark, many_partitions):
+    totals = with_total_before(spark.range(1000), [F.desc("id")], F.col("id"), "before")
+    assert_rows(totals, [(n, sum(range(n + 1, 1000))) for n in range(1000)])

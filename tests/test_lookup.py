@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +13,11 @@ from gazetile.operators import lookup
 from gazetile.operators.edges import COVERED, IN_INTERIOR, STRICTLY_INSIDE
 from gazetile.operators.grid import box_index, box_join
 from gazetile.operators.nearest import nearest_shapes
-from gazetile.operators.tiling import Tiling
+from gazetile.operators.tiling import Tiling, seed_tiles, split_level, tessellate
+from gazetile.plans import geocoding
+from gazetile.plans.sql import run_query
 from gazetile.session import materialize
+from gazetile.sources.gazetteer import Gazetteer
 from tests.support import brute_force
 from tests.support.compare import assert_rows, rows
 from tests.support.drawing import (
@@ -21,15 +25,18 @@ from tests.support.drawing import (
     SQUARE,
     blob,
     box,
+    geometry,
     line,
     moved,
     multipolygon,
+    path,
     places_table,
     point,
     points_table,
     polygon,
     random_lines,
     random_polygons,
+    ring,
 )
 from tests.support.world import in_boxes, look_up
 
@@ -82,6 +89,49 @@ def test_a_cut_between_tiles_neither_hides_nor_repeats_a_match(spark):
     assert rows(lookup.seam_misses(points, places, tiles).select("point_id")) == [(0,)]
 
 
+def test_points_on_a_sloped_border_that_was_cut_match_both_sides(spark):
+    def teeth(y: float, n: int) -> list[float]:
+        return [value for k in range(n + 1) for value in (5 - 5 * k / n, y + 0.1 * (k % 2))]
+
+    geoms = [polygon(ring(0, 0, 3, 1, *teeth(4, 150))), polygon(ring(0, 0, 3, 1, *teeth(-3, 130)))]
+    on_edge = [(3 * k / 16, k / 16) for k in range(1, 16)]
+    beside = [(x, math.nextafter(y, toward)) for x, y in [*on_edge, (2.5, 2.5 / 3)] for toward in (-9, 9)]
+    positions, places = [*on_edge, *beside, (2.5, 2.5 / 3)], places_table(spark, geoms)
+    covered = look_up(dict(enumerate(geoms)), dict(enumerate(positions))).covered
+    expected = sorted((*positions[key], number) for key, ids in covered.items() for number in ids)
+    assert sum(row[:2] in on_edge for row in expected) == 30
+
+    cut_twice = tessellate(materialize(split_level(seed_tiles(places), 0, 100)), max_points=4, last_level=2)
+    for tiles in map(materialize, (Tiling()(places), cut_twice)):
+        indexed = lookup.tile_index(tiles, places).matches(points_table(spark, positions))
+        for found in (indexed, geocoding.look_up(Gazetteer.of(places, tiles=tiles), positions, "tiled")):
+            assert sorted(rows(found.select("lon", "lat", "id"))) == expected
+
+
+def test_a_line_that_ends_on_itself_does_not_hold_that_end(spark):
+    crossing = geometry("MultiLineString", lines=[path(0, 0, 2, 0), path(1, 1, 1, 0)])
+    geoms = [line(0, 0, 2, 0, 2, 1, 1, 1, 1, 0), line(1, 0, 1, 1, 2, 0, 1, 0, 0, 0), crossing, point(1, 0)]
+    gazetteer, positions = Gazetteer.of(places_table(spark, geoms)), [(1, 0), (0.5, 0)]
+    points = points_table(spark, positions)
+    statement = "SELECT * FROM points JOIN places ON geo_contains_point(geom, geo_point(lon, lat))"
+    for found in (
+        lookup.place_index(gazetteer.places).matches(points, IN_INTERIOR),
+        geocoding.look_up(gazetteer, positions, "scan"),
+        run_query(gazetteer, statement, tables={"points": points}),
+    ):
+        assert sorted(rows(found.select("lon", "id"))) == [(0.5, 0), (0.5, 1), (0.5, 2), (1, 2), (1, 3)]
+
+
+@pytest.mark.parametrize("method", geocoding.METHODS)
+def test_thousands_of_positions_by_every_method(spark, method):
+    geoms, positions = [DONUT, polygon(blob(9, 4, 3, 400))], [(x / 8, y / 5) for x in range(100) for y in range(50)]
+    places, truth = places_table(spark, geoms), look_up(dict(enumerate(geoms)), dict(enumerate(positions)))
+    matches = truth.covered if method == "tiled" else truth.interior
+    found = geocoding.look_up(Gazetteer.of(places, tiles=Tiling()(places)), positions + NOT_LOCATED, method)
+    expected = [(*positions[key], number) for key, ids in matches.items() for number in ids]
+    assert_rows(found.select("lon", "lat", "id"), expected, n_keys=3)
+
+
 def test_every_point_gets_a_list_in_layer_order(spark, either_join):
     places = places_table(spark, [SQUARE] * 5, ["locality", "country", "moonbase", None, "country"])
     listed = lookup.reverse_geocode(points_table(spark, [(1, 1), (0, 0), *NOT_LOCATED]), lookup.ranked_index(places))
@@ -128,6 +178,14 @@ def test_an_index_over_the_limit_is_shuffled_with_hot_cells_salted(spark, withou
     assert not index.is_broadcast and "SortMergeJoin" in plan and "_lane" in plan
 
 
+def test_no_hit_of_an_edge_is_shuffled_even_with_a_large_index(spark, without_broadcasts):
+    index = lookup.ranked_index(places_table(spark, [polygon(blob(0, 0, 1, 500)), box(-90, -90, 90, 90)]))
+    plan = plan_of(lookup.reverse_geocode(points_table(spark, [(0.1, 0.1)] * 500), index))
+    summed_in_place = re.findall(r"functions=\[bit_.*\n.*functions=\[partial_bit_", plan)
+    assert len(summed_in_place) == plan.count("partial_bit_xor") == len(index.parts()) == 2
+    assert plan.count("SortMergeJoin") == 1
+
+
 def test_nearest_shape_by_border_line_or_point(spark, either_join):
     places = places_table(spark, [point(11, 4), DONUT, line(20, 0, 20, 9), polygon(blob(50, 0, 5, 3000))])
     found = nearest_shapes(points_table(spark, [(3, 4), (9.5, 4), (19, 10), (14, 4), (55, 0)]), places, reach=2)

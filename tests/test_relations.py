@@ -6,7 +6,8 @@ from itertools import combinations
 
 import pytest
 
-from gazetile.operators.containment import all_containment, ancestors, descendants, members
+from gazetile.functions.geometry import with_box
+from gazetile.operators.containment import all_containment, ancestors, candidates, descendants, members
 from gazetile.operators.coverage import covered_areas
 from gazetile.operators.overlaps import landmasses, neighbours, overlaps_within_layers
 from gazetile.operators.relations import outline_index, relate
@@ -110,6 +111,15 @@ def test_questions_about_single_places(spark):
     assert descendants(places, ids.where("id = 99")).isEmpty()
 
 
+@pytest.mark.parametrize("boxed", [False, True])
+def test_asking_about_two_distant_towns_leaves_out_what_lies_between(spark, boxed):
+    towns, between = [box(0, 0, 2, 2), box(50, 50, 52, 52)], [box(k, k, k + 2, k + 2) for k in range(1, 50)]
+    places = places_table(spark, [*towns, point(1, 0.5), box(49, 49, 60, 60), *between])
+    places, ids = with_box(places) if boxed else places, spark.range(2)
+    assert sorted(rows(candidates(places, ids, inside_asked=True).select("id"))) == [(0,), (1,), (2,)]
+    assert sorted(rows(candidates(places, ids, inside_asked=False).select("id"))) == [(0,), (1,), (3,)]
+
+
 def test_a_group_of_copies_is_compared_once_and_still_gives_all_its_pairs(spark, either_join):
     places = places_table(
         spark, [polygon(blob(0, 0, 1, 500))] * 300 + [box(-2, -2, 2, 2)] + [polygon(blob(0, 0, 1, 500))]

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from gazetile.plans import release as release_module
 from gazetile.plans.release import Release, ReleaseSettings, selected_bundles
 from gazetile.sources.bundles import read_archives, read_bundle_index, unpack
 from gazetile.sources.gazetteer import GazetteerStore
@@ -128,3 +129,30 @@ def test_a_release_survives_a_stop_and_a_failure_and_is_merged_once(spark, tmp_p
 def test_a_release_of_nothing_is_an_empty_gazetteer(spark, tmp_path, inputs):
     release = Release(spark, str(tmp_path)).run(inputs[0].where("false"), inputs[1])
     assert release.report().isEmpty() and release.gazetteer.load().places.isEmpty()
+
+
+def test_a_default_release_keeps_a_wave_and_the_next_one_builds_only_what_changed(spark, tmp_path, inputs, monkeypatch):
+    index, archives = inputs
+    settings, tomorrow = ReleaseSettings(min_waves=1), DATE + datetime.timedelta(days=1)
+    without_first = archives.where("file_name NOT LIKE '%région%'")
+    assert Release(spark, str(tmp_path), DATE).build_wave(index, without_first)
+    last = Release(spark, str(tmp_path), DATE, settings).run(index, without_first)
+    assert ("country", 2, "reused") in rows(last.report().select("bundle", "n_merged", "outcome"))
+
+    unpacked, files_before = [], sorted((tmp_path / str(DATE)).rglob("*"))
+
+    def note_archives(chosen, path):
+        unpacked.extend(name.split("-")[1] for (name,) in rows(chosen.select("file_name")))
+        return unpack(chosen, path)
+
+    monkeypatch.setattr(release_module, "unpack", note_archives)
+    refreshed = Release(spark, str(tmp_path), tomorrow, settings).run(index, archives, last=f"{tmp_path}/{DATE}")
+    assert unpacked == ["région/β"] and sorted((tmp_path / str(DATE)).rglob("*")) == files_before
+    assert sorted(rows(refreshed.report().select("bundle", "n_merged", "outcome"))) == [
+        ("broken", 0, "damaged"),
+        ("campus", 0, "reused"),
+        ("country", 1, "reused"),
+        ("lost", 0, "missing"),
+        ("région/β", 1, "built"),
+    ]
+    assert [table.count() for table in refreshed.gazetteer.load()] == [2, 2, 2]

@@ -1,10 +1,15 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from gazetile.functions.geometry import area
+from gazetile.kernels import rings
+from gazetile.kernels.arrays import polygons_array
+from gazetile.kernels.mending import mend
 from gazetile.operators.repair import find_invalid, repair
 from tests.support import brute_force
 from tests.support.compare import records
@@ -83,3 +88,22 @@ def test_random_rings_agree_with_jts_and_the_even_odd_rule(spark, jts, placement
         assert jts.is_valid(row["geom"])
         assert row["area"] == pytest.approx(brute_force.even_odd_area(geoms[row["id"]]), abs=1e-9)
     assert find_invalid(repaired).isEmpty()
+
+
+def test_a_long_jagged_border_is_repaired_in_little_memory(jts):
+    border = np.linspace(0, 10, 60_000) + 0.01j * np.random.default_rng(0).random(60_000)
+    with_spike = np.append(border, [10 + 5j, 12 + 7j, 10 + 5j, 5j, border[0]])
+    tracemalloc.start()
+    mended = mend(polygons_array([[[with_spike]]]))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    (shape,) = mended.field("polygons").to_pylist()
+    assert peak_bytes < 200 << 20 and len(shape[0][0]) == 60_003 and jts.is_valid(multipolygon(*shape))
+
+
+def test_only_a_shape_that_does_not_settle_is_rounded(monkeypatch):
+    monkeypatch.setattr(rings, "_EXACT_PASSES", 1)
+    crossed, spiked = (np.array([complex(*xy) / 3 for xy in brute_force.vertices(geom)]) for geom in (BOW_TIE, SPIKE))
+    together = mend(polygons_array([[[crossed]], [[spiked]]])).to_pylist()
+    assert [row["rounded"] for row in together] == [True, False]
+    assert together[1:] == mend(polygons_array([[[spiked]]])).to_pylist()

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 from gazetile import schemas
 from gazetile.analytics.audits import place_overview
+from gazetile.operators import relations, shapes
 from gazetile.operators.grid import box_join
 from gazetile.operators.tiling import Tiling
 from gazetile.plans import extracts, geocoding, ingest, maintenance, steps
-from gazetile.sources.filesystem import working_folder
+from gazetile.session import materialize
+from gazetile.sources.filesystem import literal_glob, working_folder
 from gazetile.sources.gazetteer import SCHEMAS, ExtractStore, GazetteerStore, open_gazetteer
 from gazetile.sources.jsonl import read_jsonl
 from gazetile.sources.store import TableStore
 from tests.support.compare import rows
 from tests.support.documents import feature_text
-from tests.support.drawing import BOW_TIE, DONUT, SQUARE, box, places_table, point, points_table
+from tests.support.drawing import BOW_TIE, DONUT, SQUARE, blob, box, places_table, point, points_table, polygon
 
 
 def properties_table(spark, blobs: dict):
@@ -160,3 +162,61 @@ def test_an_export_replaces_the_last_one_and_reads_back_exactly(spark, tmp_path)
     text = "".join(gzip.decompress(file.read_bytes()).decode() for file in Path(folder).glob("*.gz"))
     assert output.paths("export") == [folder] and len(text.splitlines()) == 2 and '"wof:placetype":null' in text
     assert sorted(rows(read_jsonl(spark, folder).drop("line"))) == awkward
+    assert spark.read.text(f"{tmp_path}/export").count() == 2 and len(output.unused_paths()) == 1
+
+
+def test_a_partitioned_write_spreads_a_hot_key_over_tasks_and_keeps_rare_ones_together(spark, tmp_path):
+    day = F.when(F.col("id") % 100 > 0, 0).otherwise(F.col("id") % 7 + 1)
+    store = TableStore(spark, str(tmp_path))
+    with store.transaction() as changes:
+        changes.replace("reports", materialize(spark.range(50_000, numPartitions=1).withColumn("day", day)), "day")
+    files = rows(store.read("reports").groupBy("day", F.input_file_name()).count())
+    assert max(n_rows for *_, n_rows in files) < 30_000 and sum(day > 0 for day, *_ in files) <= 8
+
+
+def test_the_stored_index_follows_every_change_and_answers_without_being_rebuilt(spark, store, monkeypatch):
+    points = points_table(spark, [(1, 1), (4, 4), (20.5, 20.5)])
+    requests = spark.createDataFrame([("contains", 1), ("within", 2), ("within", None)], "command string, place_id long")
+
+    def answers() -> list[tuple]:
+        with monkeypatch.context() as patched:
+            for module in (shapes, relations):
+                patched.setattr(module, "cell_entries", None)
+            return sorted(rows(geocoding.answer_questions(store, points, requests).select("command", "asked_id", "id")))
+
+    unchanged = [("contains", 1, 2), ("point", 0, 1), ("within", 2, 1)]
+    store.index()
+    assert answers() == sorted([*unchanged, ("point", 0, 0), ("point", 1, 0), ("within", 2, 0)])
+
+    for _ in range(2):
+        maintenance.upsert(store, places_table(spark, [box(20, 20, 21, 21)]))
+    assert rows(spark.read.parquet(literal_glob(store.paths("cells")[-1])).select("id").distinct()) == [(0,)]
+    maintenance.compact(store)
+    version = store.version
+    assert answers() == sorted([*unchanged, ("point", 2, 0)]) and GazetteerStore(spark, store.root).version == version
+
+    store.update(places=store.places().where("id = 0"))
+    assert [rows(table.select("id").distinct()) for table in (store.cells(), store.outlines())] == [[(0,)]] * 2
+
+
+def test_tiles_are_judged_by_their_ground_and_only_wrong_ones_are_redone(spark, tmp_path):
+    island, halves = polygon(blob(0, 0, 30, 900)), [box(0, 0, 4, 8), box(4, 0, 8, 8)]
+    cases = [
+        (island, [island], "ok"),
+        (SQUARE, halves, "ok"),
+        (point(1, 1), [], "ok"),
+        (SQUARE, [], "missing"),
+        (SQUARE, [box(1e-9, 0, 8 + 1e-9, 8)], "stale"),
+        (SQUARE, halves[:1] * 2, "stale"),
+        (SQUARE, [SQUARE] * 2, "stale"),
+        (point(1, 1), [SQUARE], "stale"),
+        (None, [SQUARE], "orphan"),
+    ]
+    tiled = [(number, "", None, geom) for number, case in enumerate(cases) for geom in case[1]]
+    tiles = Tiling()(spark.createDataFrame(tiled, schemas.INPUTS["places"]))
+    store = GazetteerStore(spark, str(tmp_path)).save(places_table(spark, [case[0] for case in cases[:-1]]), tiles=tiles)
+    place_files = store.paths("places")
+    maintenance.mend_tiles(store)
+    assert dict(rows(store.read("tile_verdicts").select("id", "verdict"))) == {n: case[2] for n, case in enumerate(cases)}
+    assert store.paths("places") == place_files and store.tiles().where("place_id = 1").count() == 2
+    assert rows(maintenance.judge_tiles(store.places(), store.tiles()).groupBy("verdict").count()) == [("ok", 8)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import random
 from contextlib import contextmanager
+from itertools import batched
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from gazetile import schemas
 from gazetile.analytics.audits import place_overview
 from gazetile.operators.tiling import Tiling
+from gazetile.plans import maintenance
 from gazetile.sources.dataset import read_stream
 from gazetile.sources.gazetteer import GazetteerStore
 from gazetile.sources.store import TableStore
@@ -83,9 +85,11 @@ def test_batches_and_restarts_do_not_matter(spark, tmp_path, job, kind, arriving
     at_once = TableStore(spark, str(tmp_path / "at_once"))
     job(deliver(spark, tmp_path / "all", kind, arriving), places, at_once).awaitTermination()
 
+    stored_index = GazetteerStore(spark, str(tmp_path / "gazetteer")).save(places, indexed=True).cells()
+
     def run(store_type: type[TableStore], part: list[tuple]) -> TableStore:
         store = store_type(spark, str(tmp_path / "in_parts"))
-        job(deliver(spark, tmp_path / "parts", kind, part), places, store).awaitTermination()
+        job(deliver(spark, tmp_path / "parts", kind, part), stored_index, store).awaitTermination()
         return store
 
     run(TableStore, [])
@@ -123,3 +127,30 @@ def test_a_late_older_file_neither_revives_nor_reverts_a_place(spark, tmp_path):
     ]
     assert store.load().tiles.count() == 3
     assert rows(store.read("stream_quarantine").select("path", "reason")) == [("g.geojson", "no_name")]
+
+
+def test_many_batches_leave_few_segments_and_rewrite_only_their_own_devices(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(maintenance, "MAX_SEGMENTS", 2)
+    places, arriving = places_table(spark, [box(0, 0, 4, 4), box(2, 0, 6, 2)]), reports()
+    very_late = (300, 1, at_hour(-500), 3.0, 1.0)
+    at_once, in_parts = (TableStore(spark, str(tmp_path / name)) for name in ("at_once", "in_parts"))
+    everything = deliver(spark, tmp_path / "all", "points", [*arriving, very_late])
+    points.report_geofence_events(everything, places, at_once).awaitTermination()
+
+    for part in batched(arriving, 50):
+        deliver(spark, tmp_path / "parts", "points", list(part))
+    one_by_one = read_stream(spark, str(tmp_path / "parts"), "points", files_per_batch=1)
+    points.report_geofence_events(one_by_one, places, in_parts).awaitTermination()
+    buckets_before = set(in_parts.paths("latest"))
+    points.report_geofence_events(deliver(spark, tmp_path / "parts", "points", [very_late]), places, in_parts).awaitTermination()
+
+    assert sorted(rows(points.read_geofence_events(in_parts))) == sorted(rows(points.read_geofence_events(at_once)))
+    assert in_parts.notes["last_batch"] == 6 and max(len(in_parts.paths(n)) for n in ("tracks", "events", "withdrawn")) <= 3
+    assert len(buckets_before) > 2 and len(buckets_before - set(in_parts.paths("latest"))) == 1
+
+
+def test_state_is_kept_in_rocksdb(spark, tmp_path):
+    arriving = deliver(spark, tmp_path / "requests", "lookup_requests", requests())
+    query = service.serve_lookups(arriving, places_table(spark, [SQUARE]), TableStore(spark, str(tmp_path / "output")))
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
