@@ -35,8 +35,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents that lose nothing, null and empty ones included, stay as they are.
     """
-    others = [name for name in docs.columns if name != "text"]
-    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct(*others).alias("others")))
+    others = F.struct(*(f"`{name}`" for name in docs.drop("text").columns))
+    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", others.alias("others")))
     is_changed = F.col("n_lines_removed") > 0
     columns = {name: F.col("others")[name] for name in others} | {"text": F.col("text")}
     if "n_chars" in columns:
