@@ -15,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -32,7 +32,10 @@ _VERIFY_COST = 0.02
 # The list of the documents with one shingle in their prefix is split over tasks into lanes of this length.
 _LANE_ENTRIES = 256
 
-_SETS_SCHEMA = "digest binary, n_shingles long, n_matches int, prefix_length int, shared array<long>"
+_SETS_SCHEMA = (
+    "digest binary, n_shingles long, n_matches int, prefix_length int, shared array<long>, "
+    "parity struct<low: long, high: long>"
+)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +131,8 @@ def _order_block(block: pa.Table, totals: pa.Table, width: int, n_buckets: int,
     """Sort the sets of one block rarest first and choose their prefixes.
 
     Shingles that no other text has come first and can match nothing, so they are only counted. If they fill the whole
-    prefix, as in most documents, the text has no near duplicate and `shared` is left empty.
+    prefix, as in most documents, the text has no near duplicate and `shared` is left empty. Each shared shingle flips one
+    of the 128 bits of `parity`, so two sets differ in at least as many shingles as bits (Sandes et al., 2020).
     """
     texts = _one_row_per_text(block)
     hashes, owners = _shingle_sets(texts["text"], width)
@@ -150,6 +154,8 @@ def _order_block(block: pa.Table, totals: pa.Table, width: int, n_buckets: int,
     for text in np.flatnonzero(can_link):
         own = frequencies[bounds[text] : bounds[text + 1]]
         n_matches[text] = choose_matches(own, shortest_prefix[text], n_shingles[text])
+    flips = np.bincount(owners[needed] * 128 + (hashes[needed] & 127).view(np.int64), minlength=128 * len(texts))
+    parity = np.packbits(flips % 2).view(np.int64)
     return pa.table(
         {
             "digest": texts["digest"],
@@ -157,6 +163,7 @@ def _order_block(block: pa.Table, totals: pa.Table, width: int, n_buckets: int,
             "n_matches": n_matches,
             "prefix_length": ((shortest_prefix + n_matches - 1) * can_link).astype(np.int32),
             "shared": pa.ListArray.from_arrays(bounds, hashes[needed[order]].view(np.int64)),
+            "parity": pa.StructArray.from_arrays([parity[::2], parity[1::2]], ["low", "high"]),
         }
     )
 
@@ -182,18 +189,20 @@ def _prefix_entries(pending: DataFrame, percent: int, max_outsiders: int) -> Dat
     """A stored row for each pending document and prefix shingle, if that shingle's list spans several components.
 
     Members of a list's largest component need no comparing with each other, so the list costs its length times the
-    number of its other entries, the outsiders. With more than `max_outsiders` it is `crowded`, and only its `leader`
-    is compared in this pass: the member with the fewest shingles of its own, which is the likeliest original.
+    number of its other entries, the outsiders, which do the probing. With more than `max_outsiders` it is crowded. Then
+    only the member with the fewest shingles of its own probes it, as the likeliest original, and only if that one leads
+    all its crowded lists. The others are `unfinished`.
     """
     n_shingles, n_shared = F.col("n_shingles"), F.col("n_shared")
     # If the last required match is here, the overlap is at most the matches before it and all shingles from here on.
-    best_overlap = n_shared - F.col("position") + F.col("n_matches") - 1
+    best_overlap = n_shared - F.col("position") + F.least("position", F.col("n_matches") - 1)
     entries = pending.select("*", F.posexplode("prefix").alias("position", "shingle")).select(
         "shingle",
         "node",
         "component",
         "n_shingles",
         "n_matches",
+        "parity",
         (F.floor(best_overlap.cast("long") * (100 + percent) / percent) - n_shingles).alias("largest_partner"),
         (n_shingles - n_shared).alias("n_own"),
     )
@@ -211,26 +220,25 @@ def _prefix_entries(pending: DataFrame, percent: int, max_outsiders: int) -> Dat
             F.ceil(F.col("n") / _LANE_ENTRIES).alias("n_lanes"),
         )
     )
-    leads = F.col("crowded") & (F.col("node") == F.col("leader"))
-    probes = ~F.col("crowded") & (F.col("component") != F.col("main"))
-    listed = salted_join(entries, lists, "shingle").withColumns({"leads": leads, "probes": probes})
-    return stage(listed.drop("n_own", "main", "leader"), scratch_path(pending.sparkSession, "prefix-entries"))
+    leads = F.bool_and(F.when(F.col("crowded"), F.col("node") == F.col("leader"))).over(Window.partitionBy("node"))
+    probes = leads.eqNullSafe(True) | ~F.col("crowded") & (F.col("component") != F.col("main"))
+    listed = salted_join(entries, lists, "shingle").withColumns({"probes": probes, "unfinished": leads.eqNullSafe(False)})
+    return stage(listed.drop("main", "leader", "crowded"), scratch_path(pending.sparkSession, "prefix-entries"))
 
 
-def _candidates(entries: DataFrame) -> DataFrame:
+def _candidates(entries: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes in different components that have as many prefix matches as they require."""
-    leaders = entries.where(F.col("leads")).select("node").distinct().withColumn("is_leader", F.lit(True))
-    entries = entries.join(leaders, "node", "left").withColumn("probes", F.col("probes") | F.isnotnull("is_leader"))
-
-    entry = F.struct("node", "component", "n_shingles", "n_matches", "largest_partner", "probes")
+    entry = F.struct("node", "component", "n_shingles", "n_own", "n_matches", "parity", "largest_partner", "probes")
     all_lanes = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_lanes") - 1))
     probing = entries.where(F.col("probes")).select("shingle", all_lanes.alias("lane"), entry.alias("x"))
     indexed = entries.select("shingle", F.pmod(F.xxhash64("node"), F.col("n_lanes")).alias("lane"), entry.alias("y"))
     x, y = F.col("x"), F.col("y")
+    least_difference = x.n_own + y.n_own + sum(F.bit_count(x.parity[n].bitwiseXOR(y.parity[n])) for n in ("low", "high"))
     return (
         probing.join(indexed.hint("merge"), ["shingle", "lane"])
         .where((x.component != y.component) & (~y.probes | (x.node < y.node)))
         .where((x.n_shingles <= y.largest_partner) & (y.n_shingles <= x.largest_partner))
+        .where((100 + percent) * least_difference <= (100 - percent) * (x.n_shingles + y.n_shingles))
         .groupBy(F.least(x.node, y.node).alias("a"), F.greatest(x.node, y.node).alias("b"))
         .agg(F.count("*").alias("found"), F.min(F.least(x.n_matches, y.n_matches)).alias("required"))
         .where(F.col("found") >= F.col("required"))
@@ -257,18 +265,17 @@ def _link_groups(sets: DataFrame, percent: int, max_outsiders: int) -> DataFrame
     spark = sets.sparkSession
     sets = sets.where(F.col("prefix_length") > 0)
     prefix = F.slice("shared", 1, F.col("prefix_length")).alias("prefix")
-    prefixes = sets.select("node", "n_shingles", "n_matches", F.size("shared").alias("n_shared"), prefix)
+    prefixes = sets.select("node", "n_shingles", "n_matches", "parity", F.size("shared").alias("n_shared"), prefix)
     pending = prefixes.withColumn("component", F.col("node"))
     links = spark.createDataFrame([], "a long, b long").limit(0)
     while True:
         entries = _prefix_entries(pending, percent, max_outsiders)
-        links = links.union(materialize(_verified(materialize(_candidates(entries)), sets, percent)))
+        links = links.union(materialize(_verified(materialize(_candidates(entries, percent)), sets, percent)))
         components = connected_components(links)
         unfinished, found = materialize_measured(
-            entries.where(F.col("crowded"))
-            .groupBy("node")
-            .agg(F.max("leads").alias("leads"))
-            .where(~F.col("leads"))
+            entries.where(F.col("unfinished"))
+            .select("node")
+            .distinct()
             .join(components, "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")),
             n=F.count("*"),
