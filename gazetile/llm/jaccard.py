@@ -6,12 +6,14 @@ document picks the k with the lowest estimated cost, and only pairs with enough
 
 1. `_ordered_sets` counts every shingle over all distinct texts, sorts each set and chooses its prefix.
 2. `_candidates` joins the prefixes, and `_verified` intersects the whole sets of the pairs that it finds.
-3. `_link_groups` repeats step 2 in passes and skips pairs that are already connected. So a group of m near copies costs
-   about m comparisons and not m squared, while the groups are exactly those that comparing all pairs would give.
+3. `_spanning_links` repeats step 2 in passes and skips pairs that are already connected. So a group of m near copies
+   costs about m comparisons and not m squared, while the groups are exactly those that comparing all pairs would give.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -222,12 +224,13 @@ def _prefix_entries(pending: DataFrame, percent: int, max_outsiders: int) -> Dat
     )
     leads = F.bool_and(F.when(F.col("crowded"), F.col("node") == F.col("leader"))).over(Window.partitionBy("node"))
     probes = leads.eqNullSafe(True) | ~F.col("crowded") & (F.col("component") != F.col("main"))
-    listed = salted_join(entries, lists, "shingle").withColumns({"probes": probes, "unfinished": leads.eqNullSafe(False)})
+    listed = salted_join(entries, materialize(lists), "shingle")
+    listed = listed.withColumns({"probes": probes, "unfinished": leads.eqNullSafe(False)})
     return stage(listed.drop("main", "leader", "crowded"), scratch_path(pending.sparkSession, "prefix-entries"))
 
 
 def _candidates(entries: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes in different components that have as many prefix matches as they require."""
+    """The pairs (a, b) of nodes in different components that have the prefix matches they require, with the better one."""
     entry = F.struct("node", "component", "n_shingles", "n_own", "n_matches", "parity", "largest_partner", "probes")
     all_lanes = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_lanes") - 1))
     probing = entries.where(F.col("probes")).select("shingle", all_lanes.alias("lane"), entry.alias("x"))
@@ -239,10 +242,11 @@ def _candidates(entries: DataFrame, percent: int) -> DataFrame:
         .where((x.component != y.component) & (~y.probes | (x.node < y.node)))
         .where((x.n_shingles <= y.largest_partner) & (y.n_shingles <= x.largest_partner))
         .where((100 + percent) * least_difference <= (100 - percent) * (x.n_shingles + y.n_shingles))
-        .groupBy(F.least(x.node, y.node).alias("a"), F.greatest(x.node, y.node).alias("b"))
+        .withColumns({"a": F.least(x.node, y.node), "b": F.greatest(x.node, y.node)})
+        .groupBy("a", "b", F.least(x.component, y.component).alias("component"))
         .agg(F.count("*").alias("found"), F.min(F.least(x.n_matches, y.n_matches)).alias("required"))
         .where(F.col("found") >= F.col("required"))
-        .select("a", "b")
+        .select("a", "b", "component")
     )
 
 
@@ -253,36 +257,43 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         candidates = salted_join(candidates, sets.select(F.col("node").alias(end), whole_set), end)
     overlap = F.size(F.array_intersect("set_a.shared", "set_b.shared")).cast("long")
     both_sizes = F.col("set_a.n_shingles") + F.col("set_b.n_shingles")
-    return candidates.where((100 + percent) * overlap >= percent * both_sizes).select("a", "b")
+    return candidates.where((100 + percent) * overlap >= percent * both_sizes).select("a", "b", "component")
 
 
-def _link_groups(sets: DataFrame, percent: int, max_outsiders: int) -> DataFrame:
-    """Rows (node, component) for the nodes that have a link.
+def _spanning_links(sets: DataFrame, percent: int, max_outsiders: int) -> DataFrame:
+    """Enough of the links (a, b) to connect all nodes that any links connect.
 
     A document is finished once it has met all its lists in one pass, as a leader or because none was crowded. The
-    others go on among themselves, and each pass admits longer lists, so the passes end however the data lies.
+    others go on among themselves, and each pass admits longer lists, so the passes end however the data lies. Between
+    passes, a document just joins the best component that it has linked to: skipping needs no more than that all
+    documents of one component are connected.
     """
-    spark = sets.sparkSession
     sets = sets.where(F.col("prefix_length") > 0)
-    prefix = F.slice("shared", 1, F.col("prefix_length")).alias("prefix")
-    prefixes = sets.select("node", "n_shingles", "n_matches", "parity", F.size("shared").alias("n_shared"), prefix)
-    pending = prefixes.withColumn("component", F.col("node"))
-    links = spark.createDataFrame([], "a long, b long").limit(0)
+    n_shared = F.size("shared")
+    pending = sets.select(
+        "node",
+        "n_shingles",
+        "n_matches",
+        "parity",
+        n_shared.alias("n_shared"),
+        F.slice("shared", 1, F.col("prefix_length")).alias("prefix"),
+        F.struct((F.col("n_shingles") - n_shared).alias("n_own"), "node").alias("component"),
+    )
+    prefixes, all_links = pending.drop("component"), []
     while True:
         entries = _prefix_entries(pending, percent, max_outsiders)
-        links = links.union(materialize(_verified(materialize(_candidates(entries, percent)), sets, percent)))
-        components = connected_components(links)
-        unfinished, found = materialize_measured(
-            entries.where(F.col("unfinished"))
-            .select("node")
-            .distinct()
-            .join(components, "node", "left")
-            .select("node", F.coalesce("component", "node").alias("component")),
-            n=F.count("*"),
+        links = materialize(_verified(materialize(_candidates(entries, percent)), sets, percent))
+        all_links.append(links.select("a", "b"))
+        unfinished = entries.where(F.col("unfinished")).select("node", "component", "unfinished")
+        if unfinished.isEmpty():
+            return reduce(DataFrame.union, all_links)
+        components = (
+            unfinished.union(links.select(F.explode(F.array("a", "b")), "component", F.lit(False)))
+            .groupBy("node")
+            .agg(F.min("component").alias("component"), F.bool_or("unfinished").alias("unfinished"))
+            .where(F.col("unfinished"))
         )
-        if not found["n"]:
-            return components
-        pending, max_outsiders = prefixes.join(unfinished, "node"), 16 * max_outsiders
+        pending, max_outsiders = materialize(prefixes.join(components.drop("unfinished"), "node")), 256 * max_outsiders
 
 
 def group_near_duplicates(
@@ -315,7 +326,7 @@ def group_near_duplicates(
 
     members = materialize(
         sets.select("digest", "node", "n_shingles")
-        .join(_link_groups(sets, percent, max_outsiders), "node", "left")
+        .join(connected_components(_spanning_links(sets, percent, max_outsiders)), "node", "left")
         .join(copies, "digest")
         .select("digest", "n_shingles", "first_id", "n_copies", F.coalesce("component", "node").alias("component"))
     )
