@@ -12,6 +12,8 @@ document picks the k with the lowest estimated cost, and only pairs with enough
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -24,7 +26,8 @@ from xxhash import xxh3_64_intdigest
 from gazetile.llm.batches import split_words, text_bytes
 from gazetile.operators.graphs import connected_components
 from gazetile.operators.skew import balanced_join, salted_join
-from gazetile.session import materialize, materialize_measured, scratch_path, stage, task_count
+from gazetile.session import materialize, materialize_measured, stage, task_count
+from gazetile.sources.filesystem import working_folder
 
 # Texts are dealt into blocks of about this size, and their shingles into as many buckets.
 _BLOCK_BYTES = 4 << 20
@@ -38,6 +41,19 @@ _SETS_SCHEMA = (
     "digest binary, n_shingles long, n_matches int, prefix_length int, shared array<long>, "
     "parity struct<low: long, high: long>"
 )
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _work_space(spark: SparkSession) -> Iterator[str]:
+    """A folder for the tables between the steps. As each step is stored, its shuffle files can go as soon as it ends."""
+    before = spark.conf.get(_CLEAN_SHUFFLES)
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        with working_folder(spark, "near-duplicates") as folder:
+            yield folder
+    finally:
+        spark.conf.set(_CLEAN_SHUFFLES, before)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -171,24 +187,22 @@ def _order_block(block: pa.Table, totals: pa.Table, width: int, n_buckets: int,
 
 
 def _ordered_sets(texts: DataFrame, n_bytes: int, width: int, percent: int) -> DataFrame:
-    """From rows (digest, text), one stored row per digest with the columns of `_SETS_SCHEMA` and a unique `node`."""
-    spark = texts.sparkSession
-    n_blocks = max(n_bytes // _BLOCK_BYTES, 4 * task_count(spark))
+    """From rows (digest, text), one row per digest with the columns of `_SETS_SCHEMA` and a unique `node`."""
+    n_blocks = max(n_bytes // _BLOCK_BYTES, 4 * task_count(texts.sparkSession))
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks))).repartition("block")
     counts_schema = "block long, bucket long, slots binary, counts binary"
     tallies = blocks.groupBy("block").applyInArrow(lambda block: _tally_block(block, width, n_blocks), counts_schema)
     totals = tallies.groupBy("bucket").applyInArrow(_total_bucket, counts_schema)
-    sets = (
+    return (
         blocks.groupBy("block")
         .cogroup(totals.groupBy("block"))
         .applyInArrow(lambda block, counts: _order_block(block, counts, width, n_blocks, percent), _SETS_SCHEMA)
         .withColumn("node", F.monotonically_increasing_id())
     )
-    return stage(sets, scratch_path(spark, "shingle-sets"))
 
 
 def _prefix_entries(pending: DataFrame, percent: int, max_outsiders: int) -> DataFrame:
-    """A stored row for each pending document and prefix shingle, if that shingle's list spans several components.
+    """A row for each pending document and prefix shingle, if that shingle's list spans several components.
 
     Members of a list's largest component need no comparing with each other, so the list costs its length times the
     number of its other entries, the outsiders, which do the probing. With more than `max_outsiders` it is crowded. Then
@@ -226,7 +240,7 @@ def _prefix_entries(pending: DataFrame, percent: int, max_outsiders: int) -> Dat
     probes = leads.eqNullSafe(True) | ~F.col("crowded") & (F.col("component") != F.col("main"))
     listed = salted_join(entries, materialize(lists), "shingle")
     listed = listed.withColumns({"probes": probes, "unfinished": leads.eqNullSafe(False)})
-    return stage(listed.drop("main", "leader", "crowded"), scratch_path(pending.sparkSession, "prefix-entries"))
+    return listed.drop("main", "leader", "crowded")
 
 
 def _candidates(entries: DataFrame, percent: int) -> DataFrame:
@@ -260,7 +274,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return candidates.where((100 + percent) * overlap >= percent * both_sizes).select("a", "b", "component")
 
 
-def _spanning_links(sets: DataFrame, percent: int, max_outsiders: int) -> DataFrame:
+def _spanning_links(sets: DataFrame, percent: int, max_outsiders: int, folder: str) -> DataFrame:
     """Enough of the links (a, b) to connect all nodes that any links connect.
 
     A document is finished once it has met all its lists in one pass, as a leader or because none was crowded. The
@@ -281,7 +295,7 @@ def _spanning_links(sets: DataFrame, percent: int, max_outsiders: int) -> DataFr
     )
     prefixes, all_links = pending.drop("component"), []
     while True:
-        entries = _prefix_entries(pending, percent, max_outsiders)
+        entries = stage(_prefix_entries(pending, percent, max_outsiders), f"{folder}/entries-{len(all_links)}")
         links = materialize(_verified(materialize(_candidates(entries, percent)), sets, percent))
         all_links.append(links.select("a", "b"))
         unfinished = entries.where(F.col("unfinished")).select("node", "component", "unfinished")
@@ -322,16 +336,17 @@ def group_near_duplicates(
     repeated = copies.where(F.col("n_copies") > 1).select("digest", "first_id")
     is_first = F.col("first_id").isNull() | (F.col("doc_id") == F.col("first_id"))
     texts = balanced_join(hashed, repeated, "digest", "left").where(is_first).select("digest", "text")
-    sets = _ordered_sets(texts, found["n_bytes"] or 0, shingle_words, percent)
 
-    members = materialize(
-        sets.select("digest", "node", "n_shingles")
-        .join(connected_components(_spanning_links(sets, percent, max_outsiders)), "node", "left")
-        .join(copies, "digest")
-        .select("digest", "n_shingles", "first_id", "n_copies", F.coalesce("component", "node").alias("component"))
-    )
+    with _work_space(documents.sparkSession) as folder:
+        sets = stage(_ordered_sets(texts, found["n_bytes"] or 0, shingle_words, percent), f"{folder}/sets")
+        members = materialize(
+            sets.select("digest", "node", "n_shingles")
+            .join(connected_components(_spanning_links(sets, percent, max(max_outsiders, 1), folder)), "node", "left")
+            .join(copies, "digest")
+            .select("digest", "n_shingles", "first_id", "n_copies", F.coalesce("component", "node").alias("component"))
+        )
     groups = members.groupBy("component").agg(F.min("first_id").alias("least_id"), F.sum("n_copies").alias("n_rows"))
-    named = salted_join(members, groups, "component").select("digest", "n_shingles", "least_id", "n_rows")
+    named = salted_join(members, materialize(groups), "component").select("digest", "n_shingles", "least_id", "n_rows")
     has_words = F.col("n_shingles") > 0
     return salted_join(rows, named, "digest").select(
         "doc_id",
