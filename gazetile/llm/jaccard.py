@@ -26,7 +26,7 @@ from xxhash import xxh3_64_intdigest
 from gazetile.llm.batches import split_words, text_bytes
 from gazetile.operators.graphs import connected_components
 from gazetile.operators.skew import balanced_join, salted_join
-from gazetile.session import materialize, materialize_measured, stage, task_count
+from gazetile.session import materialize, stage, task_count
 from gazetile.sources.filesystem import working_folder
 
 # Texts are dealt into blocks of about this size, and their shingles into as many buckets.
@@ -186,8 +186,30 @@ def _order_block(block: pa.Table, totals: pa.Table, width: int, n_buckets: int,
     )
 
 
-def _ordered_sets(texts: DataFrame, n_bytes: int, width: int, percent: int) -> DataFrame:
-    """From rows (digest, text), one row per digest with the columns of `_SETS_SCHEMA` and a unique `node`."""
+def _distinct_texts(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All rows (doc_id, digest), each digest with its first_id, n_copies and n_bytes, and its text (digest, text).
+
+    Of equal texts only the first goes on, so that a large group of them does not fill one block.
+    """
+    text = F.coalesce("text", F.lit(""))
+    hashed = documents.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    rows = materialize(hashed.select("doc_id", "digest", (F.octet_length("text") + 64).alias("n_bytes")))
+    copies = materialize(
+        rows.groupBy("digest").agg(
+            F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"), F.max("n_bytes").alias("n_bytes")
+        )
+    )
+    repeated = copies.where(F.col("n_copies") > 1).select("digest", "first_id")
+    is_first = F.col("first_id").isNull() | (F.col("doc_id") == F.col("first_id"))
+    texts = balanced_join(hashed, repeated, "digest", "left").where(is_first).select("digest", "text")
+    return rows.drop("n_bytes"), copies, texts
+
+
+def _ordered_sets(texts: DataFrame, copies: DataFrame, width: int, percent: int) -> DataFrame:
+    """From the result of `_distinct_texts`, a row per digest with the columns of `_SETS_SCHEMA` and a unique `node`."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("A shingle needs at least one word, and percent must be from 1 to 100.")
+    n_bytes = copies.agg(F.sum("n_bytes")).first()[0] or 0
     n_blocks = max(n_bytes // _BLOCK_BYTES, 4 * task_count(texts.sparkSession))
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks))).repartition("block")
     counts_schema = "block long, bucket long, slots binary, counts binary"
@@ -201,6 +223,20 @@ def _ordered_sets(texts: DataFrame, n_bytes: int, width: int, percent: int) -> D
     )
 
 
+def _prefixes(sets: DataFrame) -> DataFrame:
+    """Each set's prefix, in a component of its own. The better of two components has fewer shingles of its own."""
+    n_shared = F.size("shared")
+    return sets.select(
+        "node",
+        "n_shingles",
+        "n_matches",
+        "parity",
+        n_shared.alias("n_shared"),
+        F.slice("shared", 1, F.col("prefix_length")).alias("prefix"),
+        F.struct((F.col("n_shingles") - n_shared).alias("n_own"), "node").alias("component"),
+    )
+
+
 def _prefix_entries(pending: DataFrame, percent: int, max_outsiders: int) -> DataFrame:
     """A row for each pending document and prefix shingle, if that shingle's list spans several components.
 
@@ -271,7 +307,8 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         candidates = salted_join(candidates, sets.select(F.col("node").alias(end), whole_set), end)
     overlap = F.size(F.array_intersect("set_a.shared", "set_b.shared")).cast("long")
     both_sizes = F.col("set_a.n_shingles") + F.col("set_b.n_shingles")
-    return candidates.where((100 + percent) * overlap >= percent * both_sizes).select("a", "b", "component")
+    links = candidates.where((100 + percent) * overlap >= percent * both_sizes)
+    return links.select("a", "b", "component", F.try_divide(overlap, both_sizes - overlap).alias("similarity"))
 
 
 def _spanning_links(sets: DataFrame, percent: int, max_outsiders: int, folder: str) -> DataFrame:
@@ -283,20 +320,10 @@ def _spanning_links(sets: DataFrame, percent: int, max_outsiders: int, folder: s
     documents of one component are connected.
     """
     sets = sets.where(F.col("prefix_length") > 0)
-    n_shared = F.size("shared")
-    pending = sets.select(
-        "node",
-        "n_shingles",
-        "n_matches",
-        "parity",
-        n_shared.alias("n_shared"),
-        F.slice("shared", 1, F.col("prefix_length")).alias("prefix"),
-        F.struct((F.col("n_shingles") - n_shared).alias("n_own"), "node").alias("component"),
-    )
-    prefixes, all_links = pending.drop("component"), []
+    pending, prefixes, all_links = _prefixes(sets), _prefixes(sets).drop("component"), []
     while True:
         entries = stage(_prefix_entries(pending, percent, max_outsiders), f"{folder}/entries-{len(all_links)}")
-        links = materialize(_verified(materialize(_candidates(entries, percent)), sets, percent))
+        links = materialize(_verified(materialize(_candidates(entries, percent)), sets, percent).drop("similarity"))
         all_links.append(links.select("a", "b"))
         unfinished = entries.where(F.col("unfinished")).select("node", "component", "unfinished")
         if unfinished.isEmpty():
@@ -323,22 +350,9 @@ def group_near_duplicates(
     A null text, or one without words, has an empty set and links with nothing. Repeated rows are copies and each get a
     result. A row with a null id links like any other but never names a component. Other columns are ignored.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("percent must be from 1 to 100.")
-    text = F.coalesce("text", F.lit(""))
-    hashed = documents.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
-    rows, found = materialize_measured(
-        hashed.select("doc_id", "digest", (F.octet_length("text") + 64).alias("n_bytes")), n_bytes=F.sum("n_bytes")
-    )
-    copies = materialize(rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")))
-
-    # Of equal texts only the first goes on, so that a large group of them does not fill one block.
-    repeated = copies.where(F.col("n_copies") > 1).select("digest", "first_id")
-    is_first = F.col("first_id").isNull() | (F.col("doc_id") == F.col("first_id"))
-    texts = balanced_join(hashed, repeated, "digest", "left").where(is_first).select("digest", "text")
-
+    rows, copies, texts = _distinct_texts(documents)
     with _work_space(documents.sparkSession) as folder:
-        sets = stage(_ordered_sets(texts, found["n_bytes"] or 0, shingle_words, percent), f"{folder}/sets")
+        sets = stage(_ordered_sets(texts, copies, shingle_words, percent), f"{folder}/sets")
         members = materialize(
             sets.select("digest", "node", "n_shingles")
             .join(connected_components(_spanning_links(sets, percent, max(max_outsiders, 1), folder)), "node", "left")
@@ -357,6 +371,27 @@ def group_near_duplicates(
     )
 
 
+def near_duplicate_pairs(documents: DataFrame, shingle_words: int = 5, percent: int = 75) -> tuple[DataFrame, DataFrame]:
+    """Every link (id_a, id_b, similarity) between different texts, and the rows (doc_id, text_id) of who has which text.
+
+    A text is named by the smallest id that has it. The rules for links and odd rows are those of
+    `group_near_duplicates`, which is the cheaper choice where only the groups matter: m near copies can have m squared
+    links, and this lists them all.
+    """
+    rows, copies, texts = _distinct_texts(documents)
+    with _work_space(documents.sparkSession) as folder:
+        sets = stage(_ordered_sets(texts, copies, shingle_words, percent), f"{folder}/sets")
+        sets = sets.where(F.col("prefix_length") > 0)
+        entries = stage(_prefix_entries(_prefixes(sets), percent, max_outsiders=2**62), f"{folder}/entries")
+        links = materialize(_verified(materialize(_candidates(entries, percent)), sets, percent).drop("component"))
+        names = sets.join(copies, "digest").select("node", "first_id")
+        for end in "ab":
+            links = salted_join(links, names.toDF(end, f"first_{end}"), end)
+        ids = F.least("first_a", "first_b").alias("id_a"), F.greatest("first_a", "first_b").alias("id_b")
+        pairs = materialize(links.select(*ids, "similarity"))
+    return pairs, salted_join(rows, copies, "digest").select("doc_id", F.col("first_id").alias("text_id"))
+
+
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
     """Keep of each group of `group_near_duplicates` the document with the smallest id, with all its columns.
 

@@ -65,6 +65,15 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(n_candidates) < 900 * 899 / 2 / 5
 
 
+def test_all_links_between_different_texts_can_be_listed(spark):
+    rows = [(doc_id, numbered(doc_id % 40, 100 + doc_id % 40)) for doc_id in range(45)]
+    sets = [shingles(text) for _, text in rows[:40]]
+    similarities = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(range(40), 2)]
+    pairs, members = jaccard.near_duplicate_pairs(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(pairs.collect()) == [pair for pair in similarities if pair[2] >= 0.75]
+    assert sorted(members.collect()) == [(doc_id, doc_id % 40) for doc_id in range(45)]
+
+
 def test_ties_chains_and_odd_texts(spark):
     rows = [
         (1, numbered(0, 7)),  # 3 of the 4 shingles of the next: exactly at the threshold
