@@ -59,7 +59,7 @@ def test_odd_rows(spark, many_partitions):
         (1, "😀", "a b"),
         (1, "😀", "a b"),
         (2, "Ａ", "word " * 300_000),
-        (3, None, "a\vb c d"),
+        (3, None, "a\vb\N{NO-BREAK SPACE}c d"),
         (4, "empty", None),
         (5, "empty", ""),
         (None, "", "no id"),

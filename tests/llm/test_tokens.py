@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from gazetile.llm import tokens
 
 # Made-up texts that strain the split pattern and the joins of the tree.
-ALPHABET = [*"ab'stdlm  \n\t\r.,1é€中😀", " ", "\u0085", " ", "　", "\x1c", "\x00", "́", "'ll", " the"]
+ALPHABET = [*"ab'stdlm  \n\t\r.,1é€中😀", "'ll", " the", *map(chr, (0, 0x1C, 0x85, 0xA0, 0x301, 0x1680, 0x2028, 0x3000))]
 ODD_TEXTS = [
     None,
     "",
