@@ -30,7 +30,8 @@ def diff(stored: DataFrame, staged: DataFrame) -> DataFrame:
     )
     in_both = F.isnotnull("old") & F.isnotnull("new")
     changes = (
-        F.when(in_both, ~F.col("old")[name].eqNullSafe(F.col("new")[name])).alias(f"{name}_changed") for name in _COMPARED
+        F.when(in_both, ~F.col("old")[name].eqNullSafe(F.col("new")[name])).alias(f"{name}_changed")
+        for name in _COMPARED
     )
     return old.join(new, "id", "full").select("id", status.alias("status"), *changes)
 

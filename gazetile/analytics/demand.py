@@ -40,7 +40,8 @@ def _clusters(positions: DataFrame, centres: Sequence[Position]) -> DataFrame:
     """Per centre that is nearest to any position: the count, cost and mean of these, and the farthest of them."""
     lon, lat = F.col("lon"), F.col("lat")
     costs = F.array(*((lon - x) * (lon - x) + (lat - y) * (lat - y) for x, y in centres)).cast("array<double>")
-    listed = F.array(*(F.struct(F.lit(x), F.lit(y)) for x, y in centres)).cast("array<struct<lon: double, lat: double>>")
+    listed = F.array(*(F.struct(F.lit(x), F.lit(y)) for x, y in centres))
+    listed = listed.cast("array<struct<lon: double, lat: double>>")
     return (
         positions.withColumn("costs", costs)
         .withColumn("cost", F.array_min("costs"))

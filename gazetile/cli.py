@@ -155,7 +155,7 @@ def build(context: Context, source: str, max_points: int, last_level: int, toler
     argument("--date", "the release to make or resume, by default today's", type=datetime.date.fromisoformat),
     argument("--publish", "a folder to copy the release to if it is large enough to be complete"),
     argument("--last", "the dated folder of the last release, to build only new and changed bundles"),
-    argument("--wave-size", "the most bundles that a stop can lose", type=int, default=ReleaseSettings.bundles_per_wave),
+    argument("--wave-size", "the most bundles a stop can lose", type=int, default=ReleaseSettings.bundles_per_wave),
 )
 def release(
     context: Context,
@@ -361,7 +361,8 @@ def match(context: Context, index: str, points: str) -> DataFrame:
 @command("build-and-geocode", SOURCE, POINTS, OUTPUT)
 def build_and_geocode(context: Context, source: str, points: str, output: str) -> None:
     """Build the gazetteer from feature files, then store the matches of a table of points."""
-    files, asked = read_feature_files(context.spark, source), context.spark.read.schema(INPUTS["points"]).parquet(points)
+    files = read_feature_files(context.spark, source)
+    asked = context.spark.read.schema(INPUTS["points"]).parquet(points)
     geocoding.build_and_look_up(files, asked, context.store(), TableStore(context.spark, output))
 
 

@@ -35,7 +35,7 @@ def _with_end_mark(text: Column) -> Column:
 def parse_object(spark: SparkSession, text: Column) -> Column:
     """The variant of a text that is exactly one JSON object and fits into a variant's 128 MiB, else null.
 
-    Of members with the same name the last counts. Spark has only a setting of the session for that, which this turns on.
+    Of members with the same name the last counts. Spark has only a session setting for that, which this turns on.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
@@ -57,7 +57,8 @@ def parse_members(text: Column, schema: str) -> Column:
 
     All other members are skipped, however large they are.
     """
-    members = F.from_json(text, f"{schema}, `refused text` string", {**_STRICT, "columnNameOfCorruptRecord": "refused text"})
+    options = {**_STRICT, "columnNameOfCorruptRecord": "refused text"}
+    members = F.from_json(text, f"{schema}, `refused text` string", options)
     return F.get(F.filter(F.array(members), lambda found: found["refused text"].isNull()), 0)
 
 

@@ -99,7 +99,7 @@ def _borders(polygons: pa.Array) -> Iterator[tuple[int, Edges]]:
 
 
 def _uncut_edges(border: Edges, inherited: pa.Scalar, shapes: list[list]) -> tuple[np.ndarray, np.ndarray]:
-    """For each piece, how many of the place's own edges it lists, and which. A tile that was cut before hands its on."""
+    """For each piece, how many of the place's own edges it lists, and which. A tile cut before has `inherited`."""
     a, b = border.a, border.b
     if inherited.is_valid:
         ax, ay, bx, by, _ = (field.to_numpy() for field in inherited.values.flatten())

@@ -69,8 +69,8 @@ def parse_features(files: DataFrame, drop_zero_area: bool = False) -> DataFrame:
 
     The verdict is the first that applies of bad_json, zero_area (if asked for), retired, no_id, no_name and
     bad_geometry, or else accepted. Sound JSON is too_large only if its geometry and name alone exceed 128 MiB, or it
-    nests over 1,000 deep or has a number of over 1,000 digits. Store the result before filtering it, or Spark will parse
-    more than once.
+    nests over 1,000 deep or has a number of over 1,000 digits. Store the result before filtering it, or Spark will
+    parse more than once.
     """
     verdict = (
         F.when(F.col("document").isNull(), F.when(is_one_object(F.col("content")), "too_large").otherwise("bad_json"))

@@ -97,8 +97,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     contractions, share = [], F.col("a")
     reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
     for seed in count():
-        both_ways = edges.select(F.inline(F.array(F.struct("a", "b"), reverse)))
-        grouped = both_ways.withColumn("share", share).hint("rebalance", "share").drop("share").sortWithinPartitions("a")
+        both_ways = edges.select(F.inline(F.array(F.struct("a", "b"), reverse))).withColumn("share", share)
+        grouped = both_ways.hint("rebalance", "share").drop("share").sortWithinPartitions("a")
         roots = materialize(grouped.mapInArrow(partial(_local_roots, seed), "node bigint, root bigint"))
         labels, found = materialize_measured(
             roots.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("rival")),

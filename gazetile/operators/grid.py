@@ -46,7 +46,7 @@ def _cell_key(level: str, column: str, row: str) -> str:
 
 
 def cell_at(level: str, x: str, y: str) -> str:
-    """The key of the cell that holds a position. It is SQL text because the function `geo_cells` is made from it too."""
+    """The key of the cell that holds a position. It is SQL text because it also defines `geo_cells`."""
     return _cell_key(level, _grid_number(x, level), _grid_number(y, level))
 
 
@@ -116,7 +116,7 @@ class GridIndex:
         return sum(self.level_bytes.values()) <= broadcast_limit(self.entries.sparkSession)
 
     def parts(self) -> list[Self]:
-        """The smallest levels that fit in one broadcast together, then the rest. Coarse levels are small but hottest."""
+        """The smallest levels that fit in one broadcast together, then the rest. Coarse levels are small and hot."""
         levels = sorted(self.level_bytes, key=self.level_bytes.get)
         limit = broadcast_limit(self.entries.sparkSession)
         n_small = sum(total <= limit for total in accumulate(self.level_bytes[level] for level in levels))
@@ -127,7 +127,9 @@ class GridIndex:
             for group in (levels[:n_small], levels[n_small:])
         ]
 
-    def join(self, rows: DataFrame, x: str, y: str, condition: Column, finest: Column | int = FINEST_LEVEL) -> DataFrame:
+    def join(
+        self, rows: DataFrame, x: str, y: str, condition: Column, finest: Column | int = FINEST_LEVEL
+    ) -> DataFrame:
         """`probe` as a single join. Its key `cell` stays in the result, and so does `_lane` if it takes a shuffle."""
         levels = sorted(self.level_bytes, key=self.level_bytes.get) or [0]
         if self.is_broadcast:
@@ -144,7 +146,9 @@ class GridIndex:
             return balanced_join(probes, self.entries, "cell", "inner", condition, sum(self.level_bytes.values()))
         return salted_join(probes, self.entries, "cell", "inner", condition, keep_lane=True)
 
-    def probe(self, rows: DataFrame, x: str, y: str, condition: Column, finest: Column | int = FINEST_LEVEL) -> DataFrame:
+    def probe(
+        self, rows: DataFrame, x: str, y: str, condition: Column, finest: Column | int = FINEST_LEVEL
+    ) -> DataFrame:
         """Join `rows` to the entries that share a cell with the position (x, y) and meet `condition`.
 
         Levels within the broadcast limit are broadcast, and the others take a salted shuffle join. `finest` is the last

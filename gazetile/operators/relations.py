@@ -82,7 +82,9 @@ def outline_index(shapes: DataFrame) -> GridIndex:
     return GridIndex.of_computed(outline_rows(shapes))
 
 
-def _probe_with(finer: GridIndex, own: str, coarser: GridIndex, other: str, wanted: Column, finest: Column) -> DataFrame:
+def _probe_with(
+    finer: GridIndex, own: str, coarser: GridIndex, other: str, wanted: Column, finest: Column
+) -> DataFrame:
     probes = finer.entries.withColumnsRenamed({name: f"{own}_{name}" for name in finer.entries.columns})
     entries = coarser.entries.withColumnsRenamed({name: f"{other}_{name}" for name in coarser.entries.columns})
     entries = entries.withColumns({name: F.col(f"{other}_{name}") for name in ("grid_level", "cell")})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, StringType, StructType
 
 from gazetile.session import materialize, task_count
 from gazetile.sources.filesystem import StoragePath
@@ -86,16 +86,18 @@ def rebalanced_by(df: DataFrame, key: str) -> DataFrame:
 
     Finding the ranges reads `df` once more, so it should be stored.
     """
-    order = (key, F.xxhash64(*df.columns))
-    return df.repartitionByRange(task_count(df.sparkSession), *order) if _is_small(df) else df.repartitionByRange(*order)
+    n_tasks = [task_count(df.sparkSession)] if _is_small(df) else []
+    return df.repartitionByRange(*n_tasks, key, F.xxhash64(*df.columns))
 
 
-def _slot(key: str) -> Column:
-    return F.pmod(F.hash(key), F.lit(_HOT_SLOTS))
+def _slot(df: DataFrame, key: str) -> Column:
+    """Integers are widened first, because equal ones of different widths join but hash differently."""
+    value = F.col(key).cast("long") if isinstance(df.schema[key].dataType, IntegralType) else F.col(key)
+    return F.pmod(F.hash(value), F.lit(_HOT_SLOTS))
 
 
 def _hot_slots(rows: DataFrame, key: str) -> list[tuple]:
-    """The slots of the keys with more rows than one task should take, each with the tasks that its hottest key needs."""
+    """The slots of the keys with more rows than one task should take, each with the tasks its hottest key needs."""
     rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
     fraction = min(_SAMPLES_PER_TASK / rows_per_task, 1.0)
     return (
@@ -104,7 +106,7 @@ def _hot_slots(rows: DataFrame, key: str) -> list[tuple]:
         .groupBy(key)
         .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).alias("_lanes"))
         .where(F.col("_lanes") > 1)
-        .groupBy(_slot(key))
+        .groupBy(_slot(rows, key))
         .agg(F.max("_lanes"))
         .collect()
     )
@@ -138,7 +140,8 @@ def salted_join(
         n_lanes = F.coalesce("_lanes", F.lit(1))
 
         def with_lane(df: DataFrame, lane: Column) -> DataFrame:
-            return df.join(lanes, _slot(key) == F.col("_slot"), "left").withColumn("_lane", lane).drop(*lanes.columns)
+            marked = df.join(lanes, _slot(df, key) == F.col("_slot"), "left")
+            return marked.withColumn("_lane", lane).drop(*lanes.columns)
 
         dealt = with_lane(rows, F.pmod(F.hash(*rows.columns), n_lanes))
         copied = with_lane(other, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
@@ -156,8 +159,7 @@ def balanced_join(
 ) -> DataFrame:
     """Join on a key that may be hot in `rows`: broadcast `other` if it measures small enough, else salt.
 
-    The key must have the same type on both sides. Measuring reads `other` once more, so pass `other_bytes` where its
-    size is already known.
+    Measuring reads `other` once more, so pass `other_bytes` where its size is already known.
     """
     if other_bytes is None:
         other_bytes = other.agg(F.sum(row_bytes(other))).first()[0] or 0

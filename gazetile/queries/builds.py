@@ -76,7 +76,7 @@ def build_release(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_release(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop a release after its first wave of bundles and start it again. Per bundle: its places, and if it was reused."""
+    """Stop a release after its first wave and start it again. Per bundle: its places, and if it was reused."""
     index = spark.read.schema(INPUTS["bundle_index"]).parquet(f"{folder}/bundle_index.parquet")
     archives = spark.read.schema(INPUTS["bundle_archives"]).parquet(f"{folder}/bundle_archives.parquet")
     output = scratch_path(spark, "release")

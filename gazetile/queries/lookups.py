@@ -123,7 +123,7 @@ def regeocode_after_update(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def maintain_lookup_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the places with their index, apply the staged places, and answer points and requests from what is stored."""
+    """Store the places with their index, apply the staged places, and answer points and requests from the store."""
     places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
     staged = spark.read.schema(INPUTS["staged_places"]).parquet(f"{folder}/staged_places.parquet")
     points = spark.read.schema(INPUTS["points"]).parquet(f"{folder}/points.parquet")

@@ -78,10 +78,11 @@ def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def read_feature_files(spark: SparkSession, source: str) -> DataFrame:
-    """One row (path, modified_at, content) per feature file, whatever its name or size, with the path relative to `source`.
+    """One row (path, modified_at, content) per feature file, whatever its name or size.
 
-    The source is a folder, searched at any depth, or a single file. It may also be a `.parquet` table of these columns,
-    or the output of a job that wrote a table `files`. Each file is opened once, however often the result is read.
+    The source is a folder, searched at any depth, or a single file, and paths are relative to it. Each file is opened
+    once, however often the result is read. The source may also be a `.parquet` table of these columns, or the output of
+    a job that wrote a table `files`.
     """
     if source.rstrip("/").endswith(".parquet"):
         return spark.read.schema(INPUTS["feature_files"]).parquet(source)

@@ -170,7 +170,7 @@ class GazetteerStore(TableStore):
         indexed: bool = False,
         **reports: DataFrame,
     ) -> GazetteerStore:
-        """Replace the whole gazetteer. Tables that are not given end up empty. It is `indexed` if asked, or if it was."""
+        """Replace the whole gazetteer. Tables that are not given end up empty. Once `indexed`, it stays so."""
         with self.transaction(indexed=indexed or self.notes.get("indexed", False)) as changes:
             replace_gazetteer(changes, places, properties, tiles, **reports)
         return self

@@ -29,8 +29,8 @@ from gazetile.operators.skew import rebalanced_by
 from gazetile.session import concurrently, stage
 from gazetile.sources.filesystem import StoragePath, literal_glob, working_folder
 
+WITHDRAWN = "withdrawn"
 _SEGMENT = "segment"
-_WITHDRAWN = "withdrawn"
 _ASIDE = "_aside"
 
 
@@ -68,7 +68,7 @@ class TableStore:
     def unused_paths(self) -> list[str]:
         """The folders of earlier versions and of stopped jobs. They can go once no job is reading or writing them."""
         unused = []
-        for name in {*self._tables, _WITHDRAWN, _ASIDE}:
+        for name in {*self._tables, WITHDRAWN, _ASIDE}:
             used = {folder.partition("/")[0] for folder in self._tables.get(name, {}).get("folders", [])}
             if "" not in used:
                 children = StoragePath(self.spark, f"{self.root}/{name}").names()
@@ -88,14 +88,14 @@ class TableStore:
 
     def _withdrawals(self, paths: list[str]) -> DataFrame:
         """Keys with the segment that withdrew them: the one they lie in, unless they were folded into a later one."""
-        rows = self._scan(_WITHDRAWN, schemas.struct(key=schemas.LONG, withdrawn_in=schemas.STRING), paths)
+        rows = self._scan(WITHDRAWN, schemas.struct(key=schemas.LONG, withdrawn_in=schemas.STRING), paths)
         return rows.select("key", F.coalesce("withdrawn_in", _SEGMENT).alias("withdrawn_in"))
 
     def _rows(self, name: str, paths: list[str], key: str | None) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
         rows = self._scan(name, schema, paths)
-        if key is not None and self.paths(_WITHDRAWN):
-            withdrawn = self._withdrawals(self.paths(_WITHDRAWN)).toDF("_key", "_withdrawn_in")
+        if key is not None and self.paths(WITHDRAWN):
+            withdrawn = self._withdrawals(self.paths(WITHDRAWN)).toDF("_key", "_withdrawn_in")
             outdated = (F.col(key) == F.col("_key")) & (F.col(_SEGMENT) < F.col("_withdrawn_in"))
             rows = rows.join(withdrawn, outdated, "anti")
         return rows.select(*schema.names)
@@ -185,7 +185,7 @@ class Transaction:
     def fold(self, name: str, first: int, key: str | None, arrange: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite a table's segments from number `first` on as one. `key` must be the one that the table is read by."""
         paths = self._store.paths(name)[first:]
-        if name == _WITHDRAWN:
+        if name == WITHDRAWN:
             rows = self._store._withdrawals(paths).groupBy("key").agg(F.max("withdrawn_in").alias("withdrawn_in"))
         else:
             rows = self._store._rows(name, paths, key)
@@ -209,8 +209,8 @@ class Transaction:
 
     def withdraw(self, keys: DataFrame) -> None:
         """Hide the rows written so far under these keys, so that an update costs as much as what it changes."""
-        self.append(_WITHDRAWN, keys.toDF("key"))
+        self.append(WITHDRAWN, keys.toDF("key"))
 
     def forget_withdrawn(self) -> None:
         """For when all tables that are read by key have been rewritten."""
-        self.tables.pop(_WITHDRAWN, None)
+        self.tables.pop(WITHDRAWN, None)

@@ -163,7 +163,8 @@ def report_geofence_events(
             .select("last.*", F.array_distinct("days").alias("days"), "bucket")
         )
 
-        track = arrived.select(*point, F.lit(None).cast("array<long>").alias("stored_before"), F.lit(True).alias("is_new"))
+        not_stored = F.lit(None).cast("array<long>").alias("stored_before")
+        track = arrived.select(*point, not_stored, F.lit(True).alias("is_new"))
         if output.has("tracks"):
             track = track.unionByName(_stored_neighbours(arrived, known, output).withColumn("is_new", F.lit(False)))
         overtaken = F.col("previous.is_new") & (F.col("before") != F.col("stored_before"))
@@ -187,7 +188,8 @@ def report_geofence_events(
             lambda: changes.replace_partitions("latest", latest, "bucket"),
         )
 
-    return start_sink(trackable(points), output, advance, interval, appended={"tracks": "point_id", "events": "point_id"})
+    appended = {"tracks": "point_id", "events": "point_id"}
+    return start_sink(trackable(points), output, advance, interval, appended=appended)
 
 
 def read_geofence_events(store: TableStore) -> DataFrame:

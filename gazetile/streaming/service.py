@@ -1,7 +1,9 @@
 """The lookup service as a stream of raw requests (request_id, requested_at, lon_text, lat_text, ...).
 
 Requests that are delivered again are dropped by id in Spark's state store. Since a repeat may come at any time that
-state only grows, which is why it is kept in RocksDB. `places` may be rows with a `geom`, or a gazetteer's stored `cells`.
+state only grows, which is why it is kept in RocksDB.
+
+`places` may be rows with a `geom`, or a gazetteer's stored `cells`.
 """
 
 from __future__ import annotations

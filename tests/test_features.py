@@ -102,7 +102,8 @@ def test_size_does_not_make_json_unreadable(spark):
         (feature_text(3, src__x="?")[:-1], 21_000_000, ("bad_json", None, None)),
         (too_deep, 0, ("too_large", None, None)),
     ]
-    files = spark.createDataFrame([(f"{k}.geojson", *case[:2]) for k, case in enumerate(cases)], ["path", "content", "n"])
+    named = [(f"{k}.geojson", *case[:2]) for k, case in enumerate(cases)]
+    files = spark.createDataFrame(named, "path string, content string, n int")
     parts = F.split("content", "[?]")
     files = files.withColumn("content", F.concat_ws("", parts[0], F.repeat(F.lit("x"), "n"), F.get(parts, 1)))
     sizes = F.length("name"), F.floor(F.length("blob") / 1e6)
@@ -112,7 +113,7 @@ def test_size_does_not_make_json_unreadable(spark):
 
 
 def test_a_folder_tree_gives_every_feature_file_whatever_its_name_or_size(spark, tmp_path):
-    contents = {"1.geojson": "{}", "_alt/2.geojson": "é", "a/_3.geojson": "3", ".h/.4.geojson": "4", "a/empty.geojson": ""}
+    contents = {"1.geojson": "{}", "_alt/2.geojson": "é", "a/_3.geojson": "3", ".h/.4.geojson": "4", "a/5.geojson": ""}
     contents |= {f"wide/{k}/x.geojson/[{k}] %:.geojson": str(k) for k in range(1100)}
     for path, content in {**contents, "a/other.GEOJSON": "{}"}.items():
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)

@@ -176,7 +176,7 @@ def test_a_partitioned_write_spreads_a_hot_key_over_tasks_and_keeps_rare_ones_to
 
 def test_the_stored_index_follows_every_change_and_answers_without_being_rebuilt(spark, store, monkeypatch):
     points = points_table(spark, [(1, 1), (4, 4), (20.5, 20.5)])
-    requests = spark.createDataFrame([("contains", 1), ("within", 2), ("within", None)], "command string, place_id long")
+    requests = spark.createDataFrame([("contains", 1), ("within", 2), ("within", None)], ["command", "place_id"])
 
     def answers() -> list[tuple]:
         with monkeypatch.context() as patched:
@@ -214,9 +214,10 @@ def test_tiles_are_judged_by_their_ground_and_only_wrong_ones_are_redone(spark,
     ]
     tiled = [(number, "", None, geom) for number, case in enumerate(cases) for geom in case[1]]
     tiles = Tiling()(spark.createDataFrame(tiled, schemas.INPUTS["places"]))
-    store = GazetteerStore(spark, str(tmp_path)).save(places_table(spark, [case[0] for case in cases[:-1]]), tiles=tiles)
+    places = places_table(spark, [case[0] for case in cases[:-1]])
+    store = GazetteerStore(spark, str(tmp_path)).save(places, tiles=tiles)
     place_files = store.paths("places")
     maintenance.mend_tiles(store)
-    assert dict(rows(store.read("tile_verdicts").select("id", "verdict"))) == {n: case[2] for n, case in enumerate(cases)}
+    assert [row[1] for row in sorted(rows(store.read("tile_verdicts")))] == [case[2] for case in cases]
     assert store.paths("places") == place_files and store.tiles().where("place_id = 1").count() == 2
     assert rows(maintenance.judge_tiles(store.places(), store.tiles()).groupBy("verdict").count()) == [("ok", 8)]

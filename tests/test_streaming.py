@@ -142,10 +142,12 @@ def test_many_batches_leave_few_segments_and_rewrite_only_their_own_devices(spar
     one_by_one = read_stream(spark, str(tmp_path / "parts"), "points", files_per_batch=1)
     points.report_geofence_events(one_by_one, places, in_parts).awaitTermination()
     buckets_before = set(in_parts.paths("latest"))
-    points.report_geofence_events(deliver(spark, tmp_path / "parts", "points", [very_late]), places, in_parts).awaitTermination()
+    with_late_report = deliver(spark, tmp_path / "parts", "points", [very_late])
+    points.report_geofence_events(with_late_report, places, in_parts).awaitTermination()
 
     assert sorted(rows(points.read_geofence_events(in_parts))) == sorted(rows(points.read_geofence_events(at_once)))
-    assert in_parts.notes["last_batch"] == 6 and max(len(in_parts.paths(n)) for n in ("tracks", "events", "withdrawn")) <= 3
+    assert in_parts.notes["last_batch"] == 6
+    assert max(len(in_parts.paths(name)) for name in ("tracks", "events", "withdrawn")) <= 3
     assert len(buckets_before) > 2 and len(buckets_before - set(in_parts.paths("latest"))) == 1
 
 
