@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from gazetile.session import scratch_path, stage
+from gazetile.session import materialize, stage
+from gazetile.sources.filesystem import working_folder
 
 _MASK = (1 << 63) - 1
 _BASE = 0x1E3779B97F4A7C15
@@ -64,29 +65,31 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, passage_words:
 
     # The key tells documents apart even if their ids are null or repeated.
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
-    chunks = documents.select(key, F.inline(chunks_of(F.col("text").cast("binary"))))
-    chunks = stage(chunks, scratch_path(documents.sparkSession, "line-chunks"))
+    position = ["key", "first_line", "n_lines"]
 
     # Groups are only ever aggregated, and what they decide is joined back by position. So a chunk that a third of the
     # corpus repeats is combined before each shuffle, and is no hot key in any join.
-    position = ["key", "first_line", "n_lines"]
-    unrepeated = (
-        chunks.groupBy("fingerprint")
-        .agg(F.count("*").alias("n"), F.min(F.struct(*position)).alias("only"))
-        .where(F.col("n") == 1)
-        .select("only.*")
-    )
-    suspects = (
-        chunks.join(unrepeated, position, "left_anti")
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("fingerprint", "first_line", "n_lines")).alias("suspects"))
-    )
-
-    # Only chunks with a repeated fingerprint are shuffled as text, and there the bytes decide.
-    keyed = documents.select(key, F.struct("*").alias("document"))
+    with working_folder(documents.sparkSession, "line-chunks") as folder:
+        chunks = stage(documents.select(key, F.inline(chunks_of(F.col("text").cast("binary")))), folder)
+        unrepeated = (
+            chunks.groupBy("fingerprint")
+            .agg(F.count("*").alias("n"), F.min(F.struct(*position)).alias("only"))
+            .where(F.col("n") == 1)
+            .select("only.*")
+        )
+        suspects = materialize(
+            chunks.join(unrepeated, position, "left_anti")
+            .groupBy("key")
+            .agg(F.collect_set(F.struct("fingerprint", "first_line", "n_lines")).alias("suspects"))
+        )
+
+    # Only chunks with a repeated fingerprint are shuffled as text, and there the bytes decide. The documents are joined
+    # twice by their key, and Spark shuffles them once for both joins unless they have further columns.
+    others = F.struct(*(f"`{name}`" for name in documents.drop("doc_id", "text").columns))
+    keyed = documents.select(key, "text", others.alias("others"))
     spelled_out = (
         keyed.join(suspects, "key")
-        .select("key", "suspects", F.split("document.text", "\n").alias("lines"))
+        .select("key", "suspects", F.split("text", "\n").alias("lines"))
         .select("key", "lines", F.inline("suspects"))
         .select(*position, "fingerprint", F.array_join(F.slice("lines", "first_line", "n_lines"), "\n").alias("chunk"))
     )
@@ -99,13 +102,15 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, passage_words:
         .agg(F.array_distinct(F.flatten(F.collect_list(line_numbers))).alias("removed"))
     )
 
-    marked = keyed.join(removals, "key", "left").withColumn("lines", F.split("document.text", "\n"))
+    marked = keyed.join(removals, "key", "left").withColumn("lines", F.split("text", "\n"))
     kept_numbers = F.array_except(F.sequence(F.lit(1), F.size("lines")), "removed")
     kept_lines = F.array_join(F.transform(kept_numbers, lambda number: F.element_at("lines", number)), "\n")
-    text = F.when(F.col("removed").isNull(), F.col("document.text")).otherwise(kept_lines)
-    n_removed = F.coalesce(F.array_size("removed"), F.lit(0)).cast("long")
-    cleaned = F.col("document").withField("text", text).withField("n_lines_removed", n_removed)
-    return marked.select(cleaned.alias("document")).select("document.*")
+    columns = {name: F.col("others")[name] for name in documents.drop("n_lines_removed").columns} | {
+        "doc_id": F.col("key.doc_id"),
+        "text": F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept_lines),
+        "n_lines_removed": F.zeroifnull(F.array_size("removed")).cast("long"),
+    }
+    return marked.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
