@@ -33,6 +33,7 @@ _STARTS_NO_SPACE = (_BYTES > 0x20) & ~np.isin(_BYTES, (0xC2, 0xE1, 0xE2, 0xE3))
 
 _SLICE_BYTES = 2 << 20
 _WORD_CACHE_BYTES = 32 << 20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class _WordwiseEncoder:
@@ -160,8 +161,13 @@ def encode_bpe(documents: DataFrame, ranks_path: str) -> DataFrame:
 
     A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD. Each row is encoded on its own,
     so repeated rows stay repeated. Other columns pass through, null or not; one named `token_ids` is replaced.
+
+    Ids take more room than their text in every Python worker that they pass through, so this limits Arrow batches to
+    8 MiB unless the session has set a limit.
     """
-    ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    spark = documents.sparkSession
+    spark.conf.set(_ARROW_BATCH_BYTES, spark.conf.get(_ARROW_BATCH_BYTES, "8m"))
+    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -398,11 +404,12 @@ def tokens_at(positions: DataFrame, path: str) -> DataFrame:
     return needed.mapInArrow(look_up, "position long, token_id int")
 
 
-def _little_endian(id_lists: pa.Array) -> pa.Array:
+def _little_endian(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Each list of ids as the bytes of its unsigned 32-bit integers."""
-    offsets = id_lists.offsets.to_numpy()
-    buffers = [None, pa.py_buffer(4 * (offsets - offsets[0])), pa.py_buffer(id_lists.flatten().to_numpy().view("<u4"))]
-    return pa.Array.from_buffers(pa.binary(), len(id_lists), buffers)
+    for id_lists in batches:
+        offsets, ids = id_lists.offsets.to_numpy(), id_lists.flatten().to_numpy().view("<u4")
+        buffers = [None, pa.py_buffer(4 * (offsets - offsets[0])), pa.py_buffer(ids)]
+        yield pa.Array.from_buffers(pa.binary(), len(id_lists), buffers)
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
