@@ -46,7 +46,7 @@ _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @contextmanager
 def _work_space(spark: SparkSession) -> Iterator[str]:
-    """A folder for the tables between the steps. As each step is stored, its shuffle files can go as soon as it ends."""
+    """A folder for the tables between the steps. As each step is stored, its shuffle files can go when it ends."""
     before = spark.conf.get(_CLEAN_SHUFFLES)
     spark.conf.set(_CLEAN_SHUFFLES, "true")
     try:
@@ -149,8 +149,8 @@ def _order_block(block: pa.Table, totals: pa.Table, width: int, n_buckets: int,
     """Sort the sets of one block rarest first and choose their prefixes.
 
     Shingles that no other text has come first and can match nothing, so they are only counted. If they fill the whole
-    prefix, as in most documents, the text has no near duplicate and `shared` is left empty. Each shared shingle flips one
-    of the 128 bits of `parity`, so two sets differ in at least as many shingles as bits (Sandes et al., 2020).
+    prefix, as in most documents, the text has no near duplicate and `shared` is left empty. Each shared shingle flips
+    one of the 128 bits of `parity`, so two sets differ in at least as many shingles as bits (Sandes et al., 2020).
     """
     texts = _one_row_per_text(block)
     hashes, owners = _shingle_sets(texts["text"], width)
@@ -280,13 +280,14 @@ def _prefix_entries(pending: DataFrame, percent: int, max_outsiders: int) -> Dat
 
 
 def _candidates(entries: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes in different components that have the prefix matches they require, with the better one."""
+    """The pairs (a, b) across components that have the prefix matches they require, with the better `component`."""
     entry = F.struct("node", "component", "n_shingles", "n_own", "n_matches", "parity", "largest_partner", "probes")
     all_lanes = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_lanes") - 1))
     probing = entries.where(F.col("probes")).select("shingle", all_lanes.alias("lane"), entry.alias("x"))
     indexed = entries.select("shingle", F.pmod(F.xxhash64("node"), F.col("n_lanes")).alias("lane"), entry.alias("y"))
     x, y = F.col("x"), F.col("y")
-    least_difference = x.n_own + y.n_own + sum(F.bit_count(x.parity[n].bitwiseXOR(y.parity[n])) for n in ("low", "high"))
+    unequal_bits = sum(F.bit_count(x.parity[half].bitwiseXOR(y.parity[half])) for half in ("low", "high"))
+    least_difference = x.n_own + y.n_own + unequal_bits
     return (
         probing.join(indexed.hint("merge"), ["shingle", "lane"])
         .where((x.component != y.component) & (~y.probes | (x.node < y.node)))
@@ -371,8 +372,10 @@ def group_near_duplicates(
     )
 
 
-def near_duplicate_pairs(documents: DataFrame, shingle_words: int = 5, percent: int = 75) -> tuple[DataFrame, DataFrame]:
-    """Every link (id_a, id_b, similarity) between different texts, and the rows (doc_id, text_id) of who has which text.
+def near_duplicate_pairs(
+    documents: DataFrame, shingle_words: int = 5, percent: int = 75
+) -> tuple[DataFrame, DataFrame]:
+    """Every link (id_a, id_b, similarity) between different texts, and rows (doc_id, text_id) of who has which text.
 
     A text is named by the smallest id that has it. The rules for links and odd rows are those of
     `group_near_duplicates`, which is the cheaper choice where only the groups matter: m near copies can have m squared

@@ -40,7 +40,8 @@ def line_chunks(text: bytes, window: int = 2, passage_words: int | None = 50) ->
         value = (value * _BASE + entering - leaving * outgoing) & _MASK
         rolling.append(value)
     cuts = [at + 1 for at in range(1, len(filled) - 2) if rolling[at - 1] > rolling[at] < rolling[at + 1]]
-    spans = [(filled[start], filled[end - 1] + 1) for start, end in pairwise([0, *cuts, len(filled)]) if end - start > 1]
+    runs = pairwise([0, *cuts, len(filled)])
+    spans = [(filled[start], filled[end - 1] + 1) for start, end in runs if end - start > 1]
 
     if passage_words is not None:
         spans += [(at, at + 1) for at in filled if len(lines[at].split(None, passage_words)) > passage_words]

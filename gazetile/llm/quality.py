@@ -184,7 +184,7 @@ def score_quality(documents: DataFrame, network: ByteConvNet) -> DataFrame:
 
 
 def classify_with_holdout(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Train on two thirds of the labels and score all documents. `held_out` marks the third that is left for testing."""
+    """Train on two thirds of the labels and score all documents. `held_out` marks the third left for testing."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     network = train_quality_classifier(documents, labels.where(~held_out))
     return score_quality(documents, network).withColumn("held_out", held_out)

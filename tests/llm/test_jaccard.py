@@ -60,7 +60,12 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
         rows.append((doc_id, " ".join(words)))
 
     n_candidates, verified = [], jaccard._verified
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: n_candidates.append(pairs.count()) or verified(pairs, *rest))
+
+    def count_and_verify(pairs, *arguments):
+        n_candidates.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard, "_verified", count_and_verify)
     assert grouped(spark.createDataFrame(rows, SCHEMA)) == brute_force(rows)
     assert sum(n_candidates) < 900 * 899 / 2 / 5
 

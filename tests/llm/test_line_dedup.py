@@ -49,8 +49,9 @@ def test_shared_runs_and_long_passages_go_and_everything_else_stays(spark):
     shared, passage = numbered("shared", 40), " ".join(f"word{number}" for number in range(51))
     rows = [(n, "\n".join([*numbered(f"own {n}", 1 + n % 7), *shared, f"end {n}"])) for n in range(600)]
     rows += [(600 + n, f"before {n}\n{passage}\nafter {n}\nShort and common.") for n in range(2)]
-    found = dict(line_dedup.remove_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).select("doc_id", "text").collect())
-    assert [found[doc_id] for doc_id in (0, 600, 601)] == [rows[0][1], rows[600][1], "before 1\nafter 1\nShort and common."]
+    cleaned = line_dedup.remove_repeated_chunks(spark.createDataFrame(rows, SCHEMA))
+    found = dict(cleaned.select("doc_id", "text").collect())
+    assert (found[0], found[600], found[601]) == (rows[0][1], rows[600][1], "before 1\nafter 1\nShort and common.")
     for doc_id in range(1, 600):
         assert found[doc_id].count("shared") < 12 and found[doc_id].count("own") == 1 + doc_id % 7
 

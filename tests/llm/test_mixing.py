@@ -43,7 +43,7 @@ def test_source_mix(spark, folder, corpus):
 
 def test_a_hot_source_is_thinned_and_the_copies_do_not_depend_on_partitions(spark, either_join):
     source = F.when(F.col("id") < 12_000, "hot").when(F.col("id") < 19_000, "books").otherwise("unlisted")
-    documents = spark.range(20_000).select(F.col("id").alias("doc_id"), source.alias("source"), F.lit("a").alias("text"))
+    documents = spark.range(20_000).select("id", source, F.lit("a")).toDF("doc_id", "source", "text")
 
     def mixed(rows, seed: int = 0) -> list[tuple]:
         result = mixing.mix_sources(rows, {"hot": 1, "books": 3}, total_share=0.6, seed=seed)
@@ -64,7 +64,7 @@ def test_odd_rows(spark, many_partitions):
         (5, "empty", ""),
         (None, "", "no id"),
     ]
-    documents = spark.createDataFrame([(*row, "x", "y", "z") for row in rows], f"{SCHEMA}, key string, Size string, copy string")
+    documents = spark.createDataFrame(rows, SCHEMA).withColumns(dict.fromkeys(("key", "Size", "copy"), F.lit("x")))
     targets = plain_targets({"😀": 4, "Ａ": 300_000, None: 3, "empty": 0, "": 2})
     found = mixing.mix_sources(documents, keep_unused=True).collect()
     assert {row.source: row.target for row in found} == pytest.approx(targets) and {row.key for row in found} == {"x"}

@@ -25,7 +25,8 @@ def test_every_decision_takes_effect(spark, folder, corpus, quality_labels, tmp_
     assert all(list(rows[0]) == list(corpus[0]) for rows in (good, cleaned, distinct, mixed))
 
     labels, kept_labels = Counter(quality_labels.values()), Counter(quality_labels.get(row["doc_id"]) for row in good)
-    assert set(texts(good)) < set(texts(corpus)) and kept_labels[1] > 0.97 * labels[1] and kept_labels[0] < 0.1 * labels[0]
+    assert set(texts(good)) < set(texts(corpus))
+    assert kept_labels[1] > 0.97 * labels[1] and kept_labels[0] < 0.1 * labels[0]
 
     assert texts(cleaned) == [(doc_id, text) for doc_id, text, n in in_one_pass(texts(good)) if not n or text.strip()]
     assert all(row["n_chars"] == len(row["text"]) for row in cleaned if row["text"] and row["n_chars"])

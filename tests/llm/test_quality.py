@@ -58,7 +58,8 @@ def test_the_classifier_reads_whole_texts_and_ignores_held_out_labels(spark, cor
 
     def scores(flip_held_out: bool) -> list[tuple]:
         flipped = [flip_held_out and zlib.crc32(b"%d" % doc_id) % 3 == 1 for doc_id in range(80)]
-        labels = [(doc_id, int((doc_id < 40) != flip)) for doc_id, flip in enumerate(flipped)] + [(None, 1), (102, None)]
+        labels = [(doc_id, int((doc_id < 40) != flip)) for doc_id, flip in enumerate(flipped)]
+        labels += [(None, 1), (102, None)]
         scored = quality.classify_with_holdout(documents, spark.createDataFrame(labels * 2, "doc_id long, quality int"))
         return scored.select("doc_id", "score").collect()
 
@@ -106,7 +107,7 @@ def test_rules_on_odd_rows(spark, corpus, quality_labels):
     ]
     judged = [(good[0], None), (good[0], "unknown"), (good[0].upper(), "en"), (good[0].upper(), None)]
     rows = [(text, "en") for text in good + odd + odd] + judged
-    documents = spark.createDataFrame([(*row, "old") for row in rows], "text string, lang string, kept string").coalesce(2)
+    documents = spark.createDataFrame([(*row, "old") for row in rows], ["text", "lang", "kept"]).coalesce(2)
     references = quality.language_references(documents, min_chars=50_000)
     assert list(references) == ["en"] and "the" in references["en"].common_words
 
