@@ -24,7 +24,7 @@ from gazetile.session import get_session, scratch_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. A null text is judged as an empty one; without labels, all stay."""
+    """Drop the documents that the classifier rejects. A null text is judged as empty; without labels, all stay."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     scored = classify_with_holdout(docs.select("doc_id", "text", F.struct("*").alias("document")), labels)
     return scored.where(F.col("predicted") == 1).select("document.*")
@@ -80,7 +80,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the dataset's documents. Each writes a folder under `output`, or else in shared scratch space."""
+    """Apply all stages to the dataset's documents. Each writes a folder under `output`, or in scratch space."""
     output = output or scratch_path(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
