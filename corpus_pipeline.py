@@ -38,7 +38,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     others = F.struct(*(f"`{name}`" for name in docs.drop("text").columns))
     cleaned = remove_repeated_chunks(docs.select("doc_id", "text", others.alias("others")))
     is_changed = F.col("n_lines_removed") > 0
-    columns = {name: F.col("others")[name] for name in others} | {"text": F.col("text")}
+    columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(is_changed, F.length("text")).otherwise(columns["n_chars"])
     kept = cleaned.where(~is_changed | F.col("text").rlike(r"\S"))
