@@ -142,7 +142,7 @@ def _split_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, lis
     origin = F.array_repeat(F.lit(0.0), F.col("dimensions"))
     points = points.withColumns({"node": F.col("root"), "distance": F.lit(1.0)})
     nodes = points.groupBy("node").agg(F.count("*").alias("size"), F.max(F.size("unit")).alias("dimensions"))
-    nodes = nodes.select("node", F.col("node").alias("parent"), "size", F.lit(1.0).alias("radius"), origin.alias("centre"))
+    nodes = nodes.select("node", "size", F.lit(1.0).alias("radius"), origin.alias("centre"))
 
     cells, levels = None, []
     while True:
@@ -150,7 +150,8 @@ def _split_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, lis
         levels.append(nodes)
         is_last = (found["largest"] or 0) <= cell_size
         sized = points if is_last else balanced_join(points, nodes.select("node", "size"), "node")
-        settled = (sized if is_last else sized.where(F.col("size") <= cell_size)).select("node", "point", "weight", "unit")
+        settled = sized if is_last else sized.where(F.col("size") <= cell_size)
+        settled = settled.select("node", "point", "weight", "unit")
         cells = settled if cells is None else cells.union(settled)
         if is_last:
             return cells, levels
@@ -313,7 +314,7 @@ def group_similar_embeddings(embeddings: DataFrame, threshold: float = 0.98, cel
     summaries = materialize(cell_pairs.applyInArrow(lambda rows: _summarise_links(rows, threshold), schema))
     counts = summaries.groupBy("point").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(summaries.select(F.col("point").alias("a"), F.col("connected_to").alias("b")))
-    names = components.groupBy("component").agg(F.min("node").alias("component_id"))
+    names = materialize(components.groupBy("component").agg(F.min("node").alias("component_id")))
     linked = salted_join(components, names, "component").withColumnRenamed("node", "point").join(counts, "point")
 
     results = salted_join(members, linked, "point", "left")
