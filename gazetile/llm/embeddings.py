@@ -110,7 +110,9 @@ def threshold_links(left: np.ndarray, right: np.ndarray, threshold: float) -> np
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["unit"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    """The unit vectors in double precision. Embeddings travel in their own, smaller type, beside their norm."""
+    vectors = rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    return vectors / rows["norm"].to_numpy()[:, None]
 
 
 def _distance(a: Column, b: Column) -> Column:
@@ -132,7 +134,7 @@ def _choose_centres(sample: pa.Table) -> pa.Table:
 
 
 def _split_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """The points (point, weight, unit) with the `node` of their cell, and the nodes of each level from the roots down.
+    """The points with the `node` of their cell, and the nodes of each level from the roots down.
 
     A point of a node that is too large goes to the nearest child centre that covers it. Points that none covers are
     dealt evenly to further children, which keep their parent's centre, so every step shrinks the radius or the size.
@@ -141,7 +143,7 @@ def _split_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, lis
     # A root holds the vectors of one label and length, in the unit ball around the origin.
     origin = F.array_repeat(F.lit(0.0), F.col("dimensions"))
     points = points.withColumns({"node": F.col("root"), "distance": F.lit(1.0)})
-    nodes = points.groupBy("node").agg(F.count("*").alias("size"), F.max(F.size("unit")).alias("dimensions"))
+    nodes = points.groupBy("node").agg(F.count("*").alias("size"), F.max(F.size("embedding")).alias("dimensions"))
     nodes = nodes.select("node", "size", F.lit(1.0).alias("radius"), origin.alias("centre"))
 
     cells, levels = None, []
@@ -151,7 +153,7 @@ def _split_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, lis
         is_last = (found["largest"] or 0) <= cell_size
         sized = points if is_last else balanced_join(points, nodes.select("node", "size"), "node")
         settled = sized if is_last else sized.where(F.col("size") <= cell_size)
-        settled = settled.select("node", "point", "weight", "unit")
+        settled = settled.select("node", "point", "weight", "embedding", "norm")
         cells = settled if cells is None else cells.union(settled)
         if is_last:
             return cells, levels
@@ -160,14 +162,15 @@ def _split_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, lis
         lot = F.xxhash64("point", F.lit(len(levels)))
         proposed = (
             crowd.where(F.pmod(lot, F.col("size")) < _SAMPLE_SIZE)
-            .select("node", "point", "unit")
+            .select("node", "point", "embedding", "norm")
             .groupBy("node")
             .applyInArrow(_choose_centres, "node string, child_radius double, centres array<array<double>>")
         )
         proposed = materialize(proposed)
 
+        unit = F.transform("embedding", lambda x: x.cast("double") / F.col("norm"))
         to_centres = F.transform(
-            "centres", lambda centre, at: F.struct(_distance(F.col("unit"), centre).alias("distance"), at.alias("at"))
+            "centres", lambda centre, at: F.struct(_distance(unit, centre).alias("distance"), at.alias("at"))
         )
         covered = F.col("nearest.distance") <= F.col("child_radius")
         n_parts = F.least(F.ceil(F.col("size") * 1.1 / cell_size), F.lit(_FAN_OUT))
@@ -178,7 +181,8 @@ def _split_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, lis
             .select(
                 "point",
                 "weight",
-                "unit",
+                "embedding",
+                "norm",
                 F.col("node").alias("parent"),
                 child.alias("child"),
                 F.concat_ws("/", "node", child).alias("node"),
@@ -214,38 +218,32 @@ def _close_cells(levels: list[DataFrame], threshold: float) -> DataFrame:
 def _cell_pairs(embeddings: DataFrame, threshold: float, cell_size: int) -> tuple[DataFrame, GroupedData]:
     """Rows (vec_id, point, weight) for the usable vectors, and the points grouped by close pairs of cells.
 
-    Vectors of one label and one direction are a single point, named after their smallest id; `weight` counts them.
+    Equal vectors of one label are a single point, named after their smallest id; `weight` counts them.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine.")
-    vector = F.col("row.embedding").cast("array<double>")
-    unit = F.aggregate(
-        vector,
-        F.lit(0.0),
-        lambda total, x: total + x * x,
-        # A null component makes the sum null, and Spark sorts NaN above infinity.
-        lambda total: F.when((total > 0) & (total < math.inf), F.transform(vector, lambda x: x / F.sqrt(total))),
-    )
-    root = F.concat_ws(":", F.hex(F.col("label").cast("string")), F.size("unit")).alias("root")
-    vectors = (
+    squares = F.aggregate(F.col("row.embedding").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
+    root = F.concat_ws(":", F.hex(F.col("label").cast("string")), F.size("embedding"))
+    fingerprint = F.struct(F.xxhash64("root", "embedding").alias("high"), F.xxhash64("embedding", "root").alias("low"))
+    vectors = materialize(
         embeddings.where(F.col("vec_id").isNotNull())
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.max(F.struct("label", "embedding")).alias("row"))
-        .where(F.col("row.label").isNotNull())
-        .select("vec_id", "row.label", F.explode(F.array(unit)).alias("unit"))
-        .where(F.col("unit").isNotNull())
-        .select("vec_id", root, "unit")
+        .select("vec_id", "row.label", "row.embedding", F.sqrt(squares).alias("norm"))
+        # A null component makes the norm null, and Spark sorts NaN above infinity.
+        .where(F.col("label").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < math.inf))
+        .withColumn("root", root)
+        .withColumn("fingerprint", fingerprint)
     )
-    direction = F.struct(F.xxhash64("root", "unit").alias("high"), F.xxhash64("unit", "root").alias("low"))
-    vectors = materialize(vectors.withColumn("direction", direction))
-    points = materialize(
-        vectors.groupBy("direction", "root", "unit").agg(F.min("vec_id").alias("point"), F.count("*").alias("weight"))
+    equal_vectors = vectors.groupBy("fingerprint", "root", "embedding", "norm")
+    points = materialize(equal_vectors.agg(F.min("vec_id").alias("point"), F.count("*").alias("weight")))
+    members = salted_join(
+        vectors.select("vec_id", "fingerprint"), points.select("fingerprint", "point", "weight"), "fingerprint"
     )
-    members = salted_join(vectors.select("vec_id", "direction"), points.drop("root", "unit"), "direction")
 
     cells, levels = _split_into_cells(points, cell_size)
     visits = _close_cells(levels, threshold).withColumn("node", F.explode(F.array_distinct(F.array("a", "b"))))
-    return members.drop("direction"), cells.join(visits, "node").groupBy("a", "b")
+    return members.drop("fingerprint"), cells.join(visits, "node").groupBy("a", "b")
 
 
 def _compare_cells(rows: pa.Table, threshold: float) -> tuple[pa.Table, pa.Table, np.ndarray]:
@@ -291,7 +289,7 @@ def similar_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """All links as pairs (a, b) of points with a < b, and the rows (vec_id, point) that say who belongs to each point.
 
-    Vectors of one label and one direction are one point and all link with each other. The rules for links and odd
+    Equal vectors of one label are one point and all link with each other. The rules for links and odd
     rows are those of `group_similar_embeddings`, which is the cheaper choice where only the groups matter.
     """
     members, cell_pairs = _cell_pairs(embeddings, threshold, cell_size)
