@@ -293,7 +293,7 @@ def write_token_files(
     That table is written last, so an unfinished run cannot be read.
 
     A null or empty text is just the end id, and the spelling of a special token in a text is ordinary text. Rows with
-    equal ids are all stored, ordered by text; null ids come last. Other columns are ignored.
+    equal ids are all stored, ordered by a hash of their text; null ids come last. Other columns are ignored.
     """
     if any(width not in (1, 2, 4, 8) for width in widths):
         raise ValueError("A chunk must be 1, 2, 4 or 8 bits wide.")
@@ -332,8 +332,8 @@ def write_token_files(
 
     (
         documents.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange(F.asc_nulls_last("doc_id"), F.asc_nulls_last("text"))
-        .sortWithinPartitions(F.asc_nulls_last("doc_id"), F.asc_nulls_last("text"))
+        .repartitionByRange(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+        .sortWithinPartitions(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
         .select(F.spark_partition_id().alias("shard"), "doc_id", F.make_valid_utf8("text").alias("text"))
         .mapInArrow(to_segments, _SEGMENTS_SCHEMA)
         .write.option("parquet.block.size", 16 << 20)
