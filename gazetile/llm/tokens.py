@@ -65,7 +65,10 @@ class _WordwiseEncoder:
 
         if self._words.nbytes + self._ids.nbytes > _WORD_CACHE_BYTES:
             self._forget()
-        slots = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy().copy()
+        # The remembered words are looked up among the few of this batch, whose hash table is cheap to build.
+        found = pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()
+        slots = np.full(len(words.dictionary), -1)
+        slots[found[found >= 0]] = np.flatnonzero(found >= 0)
         new_words = words.dictionary.filter(slots < 0)
         if len(new_words):
             slots[slots < 0] = len(self._words) + np.arange(len(new_words))
@@ -108,19 +111,20 @@ class TreeEncoder:
         """The encoding of two adjacent stretches of bytes, from the encoding of each.
 
         A token sequence is the encoding of its bytes exactly if each two neighbours are the encoding of theirs
-        (Berglund and van der Merwe, 2023). Once a re-encoded window around the seam begins and ends with the tokens it
-        had before, all neighbours stem from true encodings, so nothing outside the window can change.
+        (Berglund and van der Merwe, 2023). That holds within both sides and within a re-encoded window around the seam.
+        The window grows until it holds at its two edges as well, and then nothing outside it can change.
         """
         if not left or not right:
             return left + right
-        n_left = n_right = 1
+        n_left, n_right, merge_short = 1, 1, self._merge_short
         while True:
-            window = b"".join(left[-n_left:] + right[:n_right])
-            tokens = self._merge_short(window) if len(window) < self._MEMO_BYTES else self._merge(window)
-            left_stable = n_left >= len(left) or tokens[0] == left[-n_left]
-            right_stable = n_right >= len(right) or tokens[-1] == right[n_right - 1]
+            before, window, after = left[:-n_left], b"".join(left[-n_left:] + right[:n_right]), right[n_right:]
+            tokens = merge_short(window) if len(window) < self._MEMO_BYTES else self._merge(window)
+            first, last = tokens[0], tokens[-1]
+            left_stable = not before or first == left[-n_left] or merge_short(before[-1] + first) == (before[-1], first)
+            right_stable = not after or last == right[n_right - 1] or merge_short(last + after[0]) == (last, after[0])
             if left_stable and right_stable:
-                return left[:-n_left] + tokens + right[n_right:]
+                return before + tokens + after
             n_left *= 1 if left_stable else 2
             n_right *= 1 if right_stable else 2
 
@@ -128,7 +132,7 @@ class TreeEncoder:
         """Encode a window from its bytes: merge the neighbours of lowest rank, leftmost first, until none are left."""
         rank_of, size = self._ranks.get, len(window)
         end_of, before = list(range(1, size + 2)), list(range(-1, size))
-        queue = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(window[at : at + 2], -1)) >= 0]
+        queue = [(rank, i, i + 1, i + 2) for i in range(size - 1) if (rank := rank_of(window[i : i + 2], -1)) >= 0]
         heapq.heapify(queue)
         while queue:
             _, start, middle, end = heapq.heappop(queue)
@@ -262,7 +266,9 @@ def _splits_by_pattern(tokenizer: Tokenizer) -> bool:
     config = json.loads(tokenizer.to_str())
     splitter, model = config["pre_tokenizer"] or {}, config["model"]
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        splitter.get("type") == "ByteLevel"
+        and splitter["use_regex"]
+        and not splitter["add_prefix_space"]
         and model["type"] == "BPE"
         and not (config["normalizer"] or model["continuing_subword_prefix"] or model["end_of_word_suffix"])
         and all(token["special"] for token in config["added_tokens"])
