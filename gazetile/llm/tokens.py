@@ -310,13 +310,15 @@ def write_token_files(
     wordwise = _splits_by_pattern(loaded)
     # A byte-level vocabulary spells each byte as one character.
     sizes = np.array([len(loaded.id_to_token(number) or "") for number in range(max(loaded.get_vocab().values()) + 1)])
-    vocabulary = spark.sparkContext.broadcast((loaded, sizes))
+    vocabulary = spark.sparkContext.broadcast({"tokenizer": loaded, "sizes": sizes})
 
     def to_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, token_sizes = vocabulary.value
+        # A Python worker keeps a broadcast between its tasks, and with it the words that it has already encoded.
+        kept = vocabulary.value
+        tokenizer = kept["tokenizer"]
         tokenizer.encode_special_tokens = True
-        by_words = _WordwiseEncoder(partial(_tokenize_words, tokenizer, token_sizes))
+        by_words = kept.setdefault("encoder", _WordwiseEncoder(partial(_tokenize_words, tokenizer, kept["sizes"])))
         shard_offset = 0
         for batch in batches:
             for rows in text_slices(batch["text"], _SLICE_BYTES):
