@@ -296,7 +296,7 @@ def write_token_files(
 
     `path/segments` has a row for each run of whole documents, with its ids as directly addressable codes in chunks of
     `widths` bits. Each task writes one shard of such rows, and `path/shards` says where in the corpus a shard starts.
-    That table is written last, so an unfinished run cannot be read.
+    That table is written last, so an unfinished run cannot be read. Arrow batches are limited as in `encode_bpe`.
 
     A null or empty text is just the end id, and the spelling of a special token in a text is ordinary text. Rows with
     equal ids are all stored, ordered by a hash of their text; null ids come last. Other columns are ignored.
@@ -304,6 +304,7 @@ def write_token_files(
     if any(width not in (1, 2, 4, 8) for width in widths):
         raise ValueError("A chunk must be 1, 2, 4 or 8 bits wide.")
     spark = documents.sparkSession
+    spark.conf.set(_ARROW_BATCH_BYTES, spark.conf.get(_ARROW_BATCH_BYTES, "8m"))
     loaded = Tokenizer.from_file(tokenizer_path)
     loaded.no_truncation()
     loaded.no_padding()
