@@ -54,6 +54,18 @@ def test_a_hot_source_is_thinned_and_the_copies_do_not_depend_on_partitions(spar
     assert found == mixed(documents.repartition(3)) != mixed(documents, seed=1) and len(set(found)) == len(found)
 
 
+def test_sources_of_few_uneven_documents_come_near_their_targets(spark):
+    rows = [(doc_id, f"source {doc_id % 12}", "word " * (1 + doc_id // 12) ** 2) for doc_id in range(240)]
+    documents = spark.createDataFrame(rows, SCHEMA)
+
+    def worst_miss(**parameters) -> float:
+        mixed = mixing.mix_sources(documents, [1], total_share=0.5, **parameters)
+        totals = mixed.groupBy("source", "target").agg(F.sum("size").alias("taken")).collect()
+        return max(abs(row.taken / row.target - 1) for row in totals)
+
+    assert worst_miss() < 0.05 < 0.2 < worst_miss(n_trials=1)
+
+
 def test_odd_rows(spark, many_partitions):
     rows = [
         (1, "😀", "a b"),
