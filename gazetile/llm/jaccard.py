@@ -102,14 +102,9 @@ def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data.view(np.uint32), np.diff(offsets) // 4
 
 
-def _one_row_per_text(block: pa.Table) -> pa.RecordBatch:
-    first_rows = pc.index_in(block["digest"].unique(), block["digest"].combine_chunks())
-    return block.take(first_rows).combine_chunks().to_batches()[0]
-
-
 def _tally_block(block: pa.Table, width: int, n_buckets: int) -> pa.Table:
     """Count the shingles of one block, in a row for each bucket. However common a shingle is, a block sends it once."""
-    hashes, _ = _shingle_sets(_one_row_per_text(block)["text"], width)
+    hashes, _ = _shingle_sets(block["text"].combine_chunks(), width)
     counters, counts = np.unique(_counters(hashes, n_buckets), return_counts=True)
     starts = np.flatnonzero(np.diff((counters >> 32).view(np.int64), prepend=-1))
     bounds = np.append(starts, len(counters))
@@ -152,8 +147,8 @@ def _order_block(block: pa.Table, totals: pa.Table, width: int, n_buckets: int,
     prefix, as in most documents, the text has no near duplicate and `shared` is left empty. Each shared shingle flips
     one of the 128 bits of `parity`, so two sets differ in at least as many shingles as bits (Sandes et al., 2020).
     """
-    texts = _one_row_per_text(block)
-    hashes, owners = _shingle_sets(texts["text"], width)
+    texts = block["text"].combine_chunks()
+    hashes, owners = _shingle_sets(texts, width)
     n_shingles = np.bincount(owners, minlength=len(texts))
 
     slots, lengths = _unpacked(totals["slots"])
@@ -176,7 +171,7 @@ def _order_block(block: pa.Table, totals: pa.Table, width: int, n_buckets: int,
     parity = np.packbits(flips % 2).view(np.int64)
     return pa.table(
         {
-            "digest": texts["digest"],
+            "digest": block["digest"],
             "n_shingles": n_shingles,
             "n_matches": n_matches,
             "prefix_length": ((shortest_prefix + n_matches - 1) * can_link).astype(np.int32),
@@ -189,19 +184,28 @@ def _order_block(block: pa.Table, totals: pa.Table, width: int, n_buckets: int,
 def _distinct_texts(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All rows (doc_id, digest), each digest with its first_id, n_copies and n_bytes, and its text (digest, text).
 
-    Of equal texts only the first goes on, so that a large group of them does not fill one block.
+    Of equal texts only one goes on, so that a large group of them does not fill one block.
     """
     text = F.coalesce("text", F.lit(""))
     hashed = documents.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
     rows = materialize(hashed.select("doc_id", "digest", (F.octet_length("text") + 64).alias("n_bytes")))
     copies = materialize(
         rows.groupBy("digest").agg(
-            F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"), F.max("n_bytes").alias("n_bytes")
+            F.min("doc_id").alias("first_id"),
+            F.count("*").alias("n_copies"),
+            F.max("n_bytes").alias("n_bytes"),
+            (F.count_distinct("doc_id") == F.count("*")).alias("ids_differ"),
         )
     )
-    repeated = copies.where(F.col("n_copies") > 1).select("digest", "first_id")
-    is_first = F.col("first_id").isNull() | (F.col("doc_id") == F.col("first_id"))
+    repeated = copies.where(F.col("n_copies") > 1).select("digest", "first_id", "ids_differ")
+    is_first = F.col("ids_differ").isNull() | F.col("ids_differ") & (F.col("doc_id") == F.col("first_id"))
     texts = balanced_join(hashed, repeated, "digest", "left").where(is_first).select("digest", "text")
+
+    # A repeated or null id cannot single out one copy. Such copies are thinned in each task and again after a shuffle.
+    tied = repeated.where(~F.col("ids_differ")).select("digest")
+    if not tied.isEmpty():
+        tied_rows = balanced_join(hashed, tied, "digest", "left_semi")
+        texts = texts.union(tied_rows.select("digest", "text").dropDuplicates(["digest"]))
     return rows.drop("n_bytes"), copies, texts
 
 

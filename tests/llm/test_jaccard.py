@@ -119,6 +119,12 @@ def test_one_row_of_each_group_stays_even_with_null_and_repeated_ids(spark):
     assert kept == [(*rows[at], "extra") for at in (4, 0, 5, 6)]
 
 
+def test_a_pile_of_repeated_rows_sends_its_text_on_only_once(spark):
+    rows = [(1, "same id"), (None, "no id"), (2, "same id")] * 500 + [(3, "two ids"), (4, "two ids"), (None, "single")]
+    *_, texts = jaccard._distinct_texts(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(row.text for row in texts.collect()) == ["no id", "same id", "single", "two ids"]
+
+
 def test_no_documents(spark):
     assert grouped(spark.createDataFrame([], SCHEMA)) == []
 
