@@ -26,7 +26,7 @@ from xxhash import xxh3_64_intdigest
 from gazetile.llm.batches import split_words, text_bytes
 from gazetile.operators.graphs import connected_components
 from gazetile.operators.skew import balanced_join, salted_join
-from gazetile.session import materialize, stage, task_count
+from gazetile.session import materialize, task_count
 from gazetile.sources.filesystem import working_folder
 
 # Texts are dealt into blocks of about this size, and their shingles into as many buckets.
@@ -327,7 +327,9 @@ def _spanning_links(sets: DataFrame, percent: int, max_outsiders: int, folder: s
     sets = sets.where(F.col("prefix_length") > 0)
     pending, prefixes, all_links = _prefixes(sets), _prefixes(sets).drop("component"), []
     while True:
-        entries = stage(_prefix_entries(pending, percent, max_outsiders), f"{folder}/entries-{len(all_links)}")
+        entries_path = f"{folder}/entries-{len(all_links)}"
+        _prefix_entries(pending, percent, max_outsiders).write.parquet(entries_path)
+        entries = sets.sparkSession.read.parquet(entries_path)
         links = materialize(_verified(materialize(_candidates(entries, percent)), sets, percent).drop("similarity"))
         all_links.append(links.select("a", "b"))
         unfinished = entries.where(F.col("unfinished")).select("node", "component", "unfinished")
@@ -356,8 +358,10 @@ def group_near_duplicates(
     result. A row with a null id links like any other but never names a component. Other columns are ignored.
     """
     rows, copies, texts = _distinct_texts(documents)
-    with _work_space(documents.sparkSession) as folder:
-        sets = stage(_ordered_sets(texts, copies, shingle_words, percent), f"{folder}/sets")
+    spark = documents.sparkSession
+    with _work_space(spark) as folder:
+        _ordered_sets(texts, copies, shingle_words, percent).write.parquet(f"{folder}/sets")
+        sets = spark.read.parquet(f"{folder}/sets")
         members = materialize(
             sets.select("digest", "node", "n_shingles")
             .join(connected_components(_spanning_links(sets, percent, max(max_outsiders, 1), folder)), "node", "left")
@@ -386,10 +390,12 @@ def near_duplicate_pairs(
     links, and this lists them all.
     """
     rows, copies, texts = _distinct_texts(documents)
-    with _work_space(documents.sparkSession) as folder:
-        sets = stage(_ordered_sets(texts, copies, shingle_words, percent), f"{folder}/sets")
-        sets = sets.where(F.col("prefix_length") > 0)
-        entries = stage(_prefix_entries(_prefixes(sets), percent, max_outsiders=2**62), f"{folder}/entries")
+    spark = documents.sparkSession
+    with _work_space(spark) as folder:
+        _ordered_sets(texts, copies, shingle_words, percent).write.parquet(f"{folder}/sets")
+        sets = spark.read.parquet(f"{folder}/sets").where(F.col("prefix_length") > 0)
+        _prefix_entries(_prefixes(sets), percent, max_outsiders=2**62).write.parquet(f"{folder}/entries")
+        entries = spark.read.parquet(f"{folder}/entries")
         links = materialize(_verified(materialize(_candidates(entries, percent)), sets, percent).drop("component"))
         names = sets.join(copies, "digest").select("node", "first_id")
         for end in "ab":

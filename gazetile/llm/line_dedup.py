@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from gazetile.session import materialize, stage
+from gazetile.session import materialize
 from gazetile.sources.filesystem import working_folder
 
 _MASK = (1 << 63) - 1
@@ -71,7 +71,8 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, passage_words:
     # Groups are only ever aggregated, and what they decide is joined back by position. So a chunk that a third of the
     # corpus repeats is combined before each shuffle, and is no hot key in any join.
     with working_folder(documents.sparkSession, "line-chunks") as folder:
-        chunks = stage(documents.select(key, F.inline(chunks_of(F.col("text").cast("binary")))), folder)
+        documents.select(key, F.inline(chunks_of(F.col("text").cast("binary")))).write.parquet(folder)
+        chunks = documents.sparkSession.read.parquet(folder)
         unrepeated = (
             chunks.groupBy("fingerprint")
             .agg(F.count("*").alias("n"), F.min(F.struct(*position)).alias("only"))
