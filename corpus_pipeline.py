@@ -20,7 +20,7 @@ from gazetile.llm.line_dedup import remove_repeated_chunks
 from gazetile.llm.mixing import mix_sources
 from gazetile.llm.quality import classify_with_holdout
 from gazetile.llm.tokens import decode_bpe, encode_bpe
-from gazetile.session import get_session, scratch_path
+from gazetile.session import scratch_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -95,4 +95,11 @@ if __name__ == "__main__":
     parser.add_argument("dataset", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the result of each stage")
     arguments = parser.parse_args()
-    run(get_session("corpus-pipeline"), arguments.dataset, arguments.output)
+    session = (
+        SparkSession.builder.appName("corpus-pipeline")
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
+    run(session, arguments.dataset, arguments.output)
