@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gazetile.functions.geometry import box
-from gazetile.functions.orientation import side_sql
+from gazetile.functions.geometry import box, side_of_line
 from gazetile.operators.containment import containment
 from gazetile.operators.copies import fingerprint
 from gazetile.operators.relations import outline_index
@@ -20,14 +19,28 @@ from gazetile.session import materialize
 
 def _ground_fingerprint() -> Column:
     """The same for polygons or point sets on the same ground, however drawn, and for identical lines."""
-    before, after = "ring[pmod(i - 1, size(ring))]", "ring[(i + 1) % size(ring)]"
-    turn = side_sql(f"{before}.x", f"{before}.y", "p.x", "p.y", f"{after}.x", f"{after}.y")
-    rings = "transform(flatten(geom.polygons), ring -> filter(ring, (p, i) -> i > 0 AND p != ring[i - 1]))"
-    corners = f"transform({rings}, ring -> filter(ring, (p, i) -> {turn} != 0))"
-    sides = f"flatten(transform({corners}, ring -> transform(ring, (p, i) -> sort_array(array(p, {after})))))"
-    lines = "sort_array(array_distinct(transform(geom.lines, line -> (size(line), least(line, reverse(line))))))"
+
+    def following(ring: Column, i: Column) -> Column:
+        return ring[(i + 1) % F.size(ring)]
+
+    def corners_of(ring: Column) -> Column:
+        def turns(vertex: Column, i: Column) -> Column:
+            before, after = ring[F.pmod(i - 1, F.size(ring))], following(ring, i)
+            return side_of_line(before.x, before.y, vertex.x, vertex.y, after.x, after.y) != 0
+
+        return F.filter(ring, turns)
+
+    def sides_of(ring: Column) -> Column:
+        return F.transform(ring, lambda corner, i: F.sort_array(F.array(corner, following(ring, i))))
+
+    rings = F.transform(
+        F.flatten("geom.polygons"), lambda ring: F.filter(ring, lambda vertex, i: (i > 0) & (vertex != ring[i - 1]))
+    )
+    sides = F.sort_array(F.flatten(F.transform(F.transform(rings, corners_of), sides_of)))
+    undirected = F.transform("geom.lines", lambda line: F.struct(F.size(line), F.least(line, F.reverse(line))))
+    lines = F.sort_array(F.array_distinct(undirected))
     points = F.sort_array(F.array_distinct("geom.points"))
-    return fingerprint(F.sort_array(F.expr(sides)), F.lit("lines"), F.expr(lines), F.lit("points"), points)
+    return fingerprint(sides, F.lit("lines"), lines, F.lit("points"), points)
 
 
 def _groups(drawn: DataFrame) -> DataFrame:

@@ -1,8 +1,4 @@
-"""Column expressions. All of them run in the JVM.
-
-The larger ones are SQL templates, so that the same text also defines the `geo_*` functions of Spark SQL.
-Functions built on a template take column names or SQL text instead of Column objects.
-"""
+"""Column expressions. All of them run in the JVM."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

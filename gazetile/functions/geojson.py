@@ -2,86 +2,104 @@
 
 from __future__ import annotations
 
+import math
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gazetile.functions.geometry import VERTEX_COUNT, geometry_sql
-
-_KIND = "try_variant_get({0}, '$.type', 'string')"
-
-# The simple geometries inside a collection, however deeply collections nest.
-_MEMBERS = f"""if({_KIND.format("root")} = 'GeometryCollection',
-    aggregate(sequence(1, regexp_count(to_json(root), 'GeometryCollection')), array(root), (members, pass) ->
-        flatten(transform(members, member -> if({_KIND.format("member")} = 'GeometryCollection',
-            try_variant_get(member, '$.geometries', 'array<variant>'), array(member))))),
-    array(root))"""
+from gazetile.schemas import GEOM
 
 # How many lists deep each type's coordinates are.
-_DEPTHS = {"Point": 1, "MultiPoint": 2, "LineString": 2, "MultiLineString": 3, "Polygon": 3, "MultiPolygon": 4}
-
-
-def _as_multipolygon(depth: int) -> str:
-    read = f"try_variant_get(member, '$.coordinates', '{'array<' * depth}double{'>' * depth}')"
-    return f"{'array(' * (4 - depth)}{read}{')' * (4 - depth)}"
+DEPTHS = {"Point": 1, "MultiPoint": 2, "LineString": 2, "MultiLineString": 3, "Polygon": 3, "MultiPolygon": 4}
+COLLECTION = "GeometryCollection"
 
 
-# Every member's coordinates are nested like a multipolygon's. Anything that is not a finite position becomes null.
-_PART = f"""struct({_KIND.format("member")} AS kind, transform(
-    CASE WHEN schema_of_variant(try_variant_get(member, '$.coordinates')) RLIKE 'STRING|BOOLEAN|VARIANT' THEN NULL
-    {" ".join(f"WHEN {_KIND.format('member')} = '{kind}' THEN {_as_multipolygon(n)}" for kind, n in _DEPTHS.items())}
-    END,
-    paths -> transform(paths, path -> transform(path, xyz ->
-        if(size(xyz) >= 2 AND forall(xyz, v -> abs(v) < double('inf')), struct(xyz[0] AS x, xyz[1] AS y), NULL)))
-    ) AS nested)"""
+def _members(root: Column) -> Column:
+    """The simple geometries inside a collection, however deeply collections nest."""
 
-_READABLE = """forall(parts, part -> forall(flatten(part.nested), path -> forall(path, xy -> xy IS NOT NULL) AND CASE
-    WHEN part.kind LIKE '%Polygon' THEN size(path) >= 4 AND path[0] = path[size(path) - 1]
-    WHEN part.kind LIKE '%LineString' THEN size(path) >= 2
-    ELSE true END))"""
+    def opened(member: Column) -> Column:
+        inner = F.try_variant_get(member, "$.geometries", "array<variant>")
+        return F.when(F.try_variant_get(member, "$.type", "string") == COLLECTION, inner).otherwise(F.array(member))
 
-_JOINED = geometry_sql(
-    _KIND.format("root"),
-    polygons="filter(flatten(filter(parts, part -> part.kind LIKE '%Polygon').nested), rings -> size(rings) > 0)",
-    lines="flatten(flatten(filter(parts, part -> part.kind LIKE '%LineString').nested))",
-    points="flatten(flatten(flatten(filter(parts, part -> part.kind LIKE '%Point').nested)))",
-)
+    passes = F.sequence(F.lit(1), F.regexp_count(F.to_json(root), F.lit(COLLECTION)))
+    return F.aggregate(passes, F.array(root), lambda members, _: F.flatten(F.transform(members, opened)))
 
-FROM_GEOJSON = f"""transform(array({{variant}}), root ->
-    get(filter(
-        transform(filter(array(transform({_MEMBERS}, member -> {_PART})), parts -> {_READABLE}), parts -> {_JOINED}),
-        joined -> {VERTEX_COUNT.format(geom="joined")} > 0), 0))[0]"""
 
-_PAIRS = "transform({0}, xy -> array(xy.x, xy.y))"
-_COORDINATES = {
-    "Polygon": f"transform({{geom}}.polygons, rings -> transform(rings, ring -> {_PAIRS.format('ring')}))",
-    "LineString": f"transform({{geom}}.lines, line -> {_PAIRS.format('line')})",
-    "Point": _PAIRS.format("{geom}.points"),
-}
+def _part(member: Column) -> Column:
+    """A simple geometry's `kind`, and its positions `nested` like a multipolygon's. One that is not finite is null."""
 
+    def position(xyz: Column) -> Column:
+        is_finite = (F.size(xyz) >= 2) & F.forall(xyz, lambda value: F.abs(value) < math.inf)
+        return F.when(is_finite, F.struct(xyz[0].alias("x"), xyz[1].alias("y")))
 
-def _object(kind: str, coordinates: str) -> str:
-    return f"to_json(struct('{kind}' AS type, {coordinates} AS coordinates))"
+    kind = F.try_variant_get(member, "$.type", "string")
+    value_types = F.schema_of_variant(F.try_variant_get(member, "$.coordinates", "variant"))
+    numbers = F.when(value_types.rlike("STRING|BOOLEAN|VARIANT"), None)
+    for name, depth in DEPTHS.items():
+        coordinates = F.try_variant_get(member, "$.coordinates", "array<" * depth + "double" + ">" * depth)
+        for _ in range(DEPTHS["MultiPolygon"] - depth):
+            coordinates = F.array(coordinates)
+        numbers = numbers.when(kind == name, coordinates)
+    nested = F.transform(numbers, lambda paths: F.transform(paths, lambda path: F.transform(path, position)))
+    return F.struct(kind.alias("kind"), nested.alias("nested"))
 
 
-_SINGLES = ", ".join(f"transform({each}, one -> {_object(kind, 'one')})" for kind, each in _COORDINATES.items())
+def _are_readable(parts: Column) -> Column:
+    def is_sound(kind: Column, path: Column) -> Column:
+        is_complete = (
+            F.when(kind.endswith("Polygon"), (F.size(path) >= 4) & (path[0] == F.element_at(path, -1)))
+            .when(kind.endswith("LineString"), F.size(path) >= 2)
+            .otherwise(True)
+        )
+        return F.forall(path, lambda xy: xy.isNotNull()) & is_complete
 
-TO_GEOJSON = f"""CASE {{geom}}.kind
-    {" ".join(f"WHEN 'Multi{kind}' THEN {_object(f'Multi{kind}', each)}" for kind, each in _COORDINATES.items())}
-    ELSE format_string(
-        if({{geom}}.kind = 'GeometryCollection', '{{{{"type":"GeometryCollection","geometries":[%s]}}}}', '%s'),
-        array_join(concat({_SINGLES}), ','))
-END"""
+    has_vertex = F.exists(parts, lambda part: F.exists(F.flatten(part.nested), lambda path: F.size(path) > 0))
+    return F.forall(parts, lambda part: F.forall(F.flatten(part.nested), partial(is_sound, part.kind))) & has_vertex
 
 
-def from_geojson(variant: str) -> Column:
+def from_geojson(variant: Column | str) -> Column:
     """The geometry in a variant column, without third coordinates, or null if it is not readable.
 
     Readable means one of the seven types, at least one vertex, finite numbers only, closed rings of four or more
     vertices and lines of two or more. It does not mean valid.
     """
-    return F.expr(FROM_GEOJSON.format(variant=variant))
+
+    def joined(kind: Column, parts: Column) -> Column:
+        def all_of(suffix: str) -> Column:
+            return F.flatten(F.filter(parts, lambda part: part.kind.endswith(suffix)).nested)
+
+        polygons = F.filter(all_of("Polygon"), lambda rings: F.size(rings) > 0)
+        lines, points = F.flatten(all_of("LineString")), F.flatten(F.flatten(all_of("Point")))
+        return F.struct(kind, polygons, lines, points).cast(GEOM)
+
+    def read(root: Column) -> Column:
+        kind = F.try_variant_get(root, "$.type", "string")
+        parts = F.transform(F.when(kind == COLLECTION, _members(root)).otherwise(F.array(root)), _part)
+        return F.get(F.transform(F.filter(F.array(parts), _are_readable), partial(joined, kind)), 0)
+
+    # Transforming a one-element array has Spark compute that element once, however often the function uses it.
+    return F.transform(F.array(variant), read)[0]
 
 
 def to_geojson(geom: str = "geom") -> Column:
     """GeoJSON text whose numbers read back as the same doubles. A collection lists polygons, lines, then points."""
-    return F.expr(TO_GEOJSON.format(geom=geom))
+
+    def pairs(path: Column) -> Column:
+        return F.transform(path, lambda xy: F.array(xy.x, xy.y))
+
+    def as_text(kind: str, coordinates: Column) -> Column:
+        return F.to_json(F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates")))
+
+    shape = F.col(geom)
+    by_kind = {
+        "Polygon": F.transform(shape.polygons, lambda rings: F.transform(rings, pairs)),
+        "LineString": F.transform(shape.lines, pairs),
+        "Point": pairs(shape.points),
+    }
+    singles = F.concat(*(F.transform(each, partial(as_text, kind)) for kind, each in by_kind.items()))
+    listed = F.array_join(singles, ",")
+    text = F.when(shape.kind == COLLECTION, F.format_string('{"type":"GeometryCollection","geometries":[%s]}', listed))
+    for kind, each in by_kind.items():
+        text = text.when(shape.kind == f"Multi{kind}", as_text(f"Multi{kind}", each))
+    return text.otherwise(listed)

@@ -1,7 +1,9 @@
-"""Measures and simple constructions on the geometry struct."""
+"""Measures, simple constructions and the side test for the geometry struct."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,45 +11,13 @@ from gazetile import schemas
 
 BOX_COLUMNS = tuple(schemas.BOX)
 
-VERTICES = "concat(flatten(flatten({geom}.polygons)), flatten({geom}.lines), {geom}.points)"
-
-VERTEX_COUNT = f"size({VERTICES})"
-
-BOX_SIDES = {f"{axis}{end}": f"array_{end}({VERTICES}.{axis})" for end in ("min", "max") for axis in "xy"}
-
-BOX = f"struct({', '.join(f'{side} AS {name}' for name, side in BOX_SIDES.items())})"
-
-# Heights count from each ring's first vertex, which keeps small rings far from the equator accurate.
-AREA = """aggregate(
-    flatten(transform({geom}.polygons, polygon -> transform(polygon, (ring, number) ->
-        if(number = 0, 0.5D, -0.5D) * abs(aggregate(sequence(1, size(ring) - 1), 0D, (swept, i) ->
-            swept + (ring[i - 1].x - ring[i].x) * ((ring[i - 1].y - ring[0].y) + (ring[i].y - ring[0].y))))))),
-    0D, (total, ring_area) -> total + ring_area)"""
-
-PERIMETER = """aggregate(flatten({geom}.polygons), 0D, (total, ring) ->
-    aggregate(sequence(1, size(ring) - 1), total, (walked, i) ->
-        walked + hypot(ring[i].x - ring[i - 1].x, ring[i].y - ring[i - 1].y)))"""
-
-_TALLEST_POLYGON = """array_max(transform({geom}.polygons, polygon ->
-    struct(array_max(polygon[0].y) - array_min(polygon[0].y) AS height, polygon AS rings))).rings"""
-
-_MIDDLE_OF_WIDEST_GAP = """transform(array(array_sort({values})), stops ->
-    array_max(transform(sequence(1, size(stops) - 1, {step}), k ->
-        struct(stops[k] - stops[k - 1] AS width, (stops[k - 1] + stops[k]) / 2 AS middle))).middle)[0]"""
-
-_CROSSINGS_AT_HEIGHT = """flatten(transform(rings, ring -> transform(
-    filter(sequence(1, size(ring) - 1), i -> (ring[i - 1].y > height) != (ring[i].y > height)),
-    i -> ring[i].x + (height - ring[i].y) / (ring[i - 1].y - ring[i].y) * (ring[i - 1].x - ring[i].x))))"""
-
-
-def geometry_sql(kind: str, polygons: str = "array()", lines: str = "array()", points: str = "array()") -> str:
-    """SQL for a geometry struct, from the SQL of its members."""
-    return f"CAST(struct({kind}, {polygons}, {lines}, {points}) AS {schemas.GEOM.simpleString()})"
+# Above this share of its two products, the sign of a floating-point cross product is certain (Shewchuk, 1997).
+CERTAIN = 4e-16
 
 
 def multipolygon(polygons: str = "geom.polygons") -> Column:
     """A geometry of just these polygons: by default the surface of `geom`, without its lines and points."""
-    return F.expr(geometry_sql("'MultiPolygon'", polygons))
+    return F.struct(F.lit("MultiPolygon"), polygons, F.array(), F.array()).cast(schemas.GEOM)
 
 
 def has_surface(geom: str = "geom") -> Column:
@@ -67,48 +37,125 @@ def shape_columns(shapes: DataFrame) -> list[str]:
     return [name for name in shapes.columns if name in entry_columns]
 
 
-def vertex_count(geom: str = "geom") -> Column:
+def vertices_of(geom: str = "geom") -> Column:
     """All vertices, closing and repeated ones included."""
-    return F.expr(VERTEX_COUNT.format(geom=geom))
+    return F.concat(F.flatten(F.flatten(f"{geom}.polygons")), F.flatten(f"{geom}.lines"), f"{geom}.points")
+
+
+def vertex_count(geom: str = "geom") -> Column:
+    return F.size(vertices_of(geom))
+
+
+def _box_sides(geom: str) -> dict[str, Column]:
+    vertices = vertices_of(geom)
+    xs, ys = vertices.x, vertices.y
+    return {"xmin": F.array_min(xs), "ymin": F.array_min(ys), "xmax": F.array_max(xs), "ymax": F.array_max(ys)}
 
 
 def box(geom: str = "geom") -> Column:
     """The struct (xmin, ymin, xmax, ymax) around all vertices."""
-    return F.expr(BOX.format(geom=geom))
+    return F.struct(*(side.alias(name) for name, side in _box_sides(geom).items()))
+
+
+def with_box(df: DataFrame) -> DataFrame:
+    """Add or refresh the top-level box columns of `geom`, which Parquet can skip row groups by."""
+    # If the sides could be null, Spark would compute them all once more just to filter out nulls before a join.
+    return df.withColumns({name: F.coalesce(side, F.lit(math.nan)) for name, side in _box_sides("geom").items()})
 
 
 def area(geom: str = "geom") -> Column:
     """The area of a valid geometry in square degrees, holes taken off."""
-    return F.expr(AREA.format(geom=geom))
+
+    def ring_area(ring: Column, number: Column) -> Column:
+        # Heights count from the ring's first vertex, which keeps small rings far from the equator accurate.
+        def add_edge(swept: Column, i: Column) -> Column:
+            a, b, base = ring[i - 1], ring[i], ring[0].y
+            return swept + (a.x - b.x) * ((a.y - base) + (b.y - base))
+
+        doubled = F.aggregate(F.sequence(F.lit(1), F.size(ring) - 1), F.lit(0.0), add_edge)
+        return F.when(number == 0, 0.5).otherwise(-0.5) * F.abs(doubled)
+
+    ring_areas = F.flatten(F.transform(f"{geom}.polygons", lambda rings: F.transform(rings, ring_area)))
+    return F.aggregate(ring_areas, F.lit(0.0), lambda total, part: total + part)
 
 
 def perimeter(geom: str = "geom") -> Column:
     """The length of all rings in degrees."""
-    return F.expr(PERIMETER.format(geom=geom))
+
+    def add_ring(total: Column, ring: Column) -> Column:
+        return F.aggregate(
+            F.sequence(F.lit(1), F.size(ring) - 1),
+            total,
+            lambda walked, i: walked + F.hypot(ring[i].x - ring[i - 1].x, ring[i].y - ring[i - 1].y),
+        )
+
+    return F.aggregate(F.flatten(f"{geom}.polygons"), F.lit(0.0), add_ring)
+
+
+def _middle_of_widest_gap(values: Column, step: int) -> Column:
+    """Among the gaps between the sorted values, or with a `step` of 2 every other one, the middle of the widest."""
+
+    def middle(stops: Column) -> Column:
+        def gap(end: Column) -> Column:
+            low, high = stops[end - 1], stops[end]
+            return F.struct((high - low).alias("width"), ((low + high) / 2).alias("middle"))
+
+        return F.array_max(F.transform(F.sequence(F.lit(1), F.size(stops) - 1, F.lit(step)), gap)).middle
+
+    # Transforming a one-element array has Spark compute that element once, however often the function uses it.
+    return F.transform(F.array(F.array_sort(values)), middle)[0]
 
 
 def inner_point(geom: str = "geom") -> Column:
     """A position (x, y) strictly inside a valid surface: the middle of the widest span on a vertex-free latitude."""
-    height = _MIDDLE_OF_WIDEST_GAP.format(values="flatten(rings).y", step=1)
-    middle = _MIDDLE_OF_WIDEST_GAP.format(values=_CROSSINGS_AT_HEIGHT, step=2)
-    return F.expr(
-        f"""transform(array({_TALLEST_POLYGON.format(geom=geom)}), rings ->
-            transform(array({height}), height -> struct({middle} AS x, height AS y))[0])[0]"""
-    )
 
+    def with_height(rings: Column) -> Column:
+        return F.struct((F.array_max(rings[0].y) - F.array_min(rings[0].y)).alias("height"), rings.alias("rings"))
 
-def with_box(df: DataFrame) -> DataFrame:
-    """Add or refresh the top-level box columns of `geom`, which Parquet can skip row groups by."""
-    # If the sides could be null, Spark would compute them all once more just to filter out nulls before a join.
-    sides = {name: f"coalesce({side.format(geom='geom')}, double('nan'))" for name, side in BOX_SIDES.items()}
-    return df.withColumns({name: F.expr(side) for name, side in sides.items()})
+    def crossings(ring: Column, y: Column) -> Column:
+        def crossing(i: Column) -> Column:
+            a, b = ring[i - 1], ring[i]
+            return b.x + (y - b.y) / (a.y - b.y) * (a.x - b.x)
+
+        edges = F.sequence(F.lit(1), F.size(ring) - 1)
+        return F.transform(F.filter(edges, lambda i: (ring[i - 1].y > y) != (ring[i].y > y)), crossing)
+
+    def point_in(rings: Column) -> Column:
+        def point_at(y: Column) -> Column:
+            xs = F.flatten(F.transform(rings, lambda ring: crossings(ring, y)))
+            return F.struct(_middle_of_widest_gap(xs, step=2).alias("x"), y.alias("y"))
+
+        return F.transform(F.array(_middle_of_widest_gap(F.flatten(rings).y, step=1)), point_at)[0]
+
+    tallest = F.array_max(F.transform(f"{geom}.polygons", with_height)).rings
+    return F.transform(F.array(tallest), point_in)[0]
+
+
+def side_of_line(ax: Column, ay: Column, bx: Column, by: Column, x: Column, y: Column) -> Column:
+    """1 if (x, y) is left of the line from (ax, ay) to (bx, by), -1 if right of it and 0 if on it.
+
+    Plain doubles settle all but nearly collinear cases. For those, each axis is scaled to 61-bit integers and the
+    products are taken as 38-digit decimals. That loses nothing unless one of an axis' three values is over 256 times
+    smaller than another, and then only the bits of that value below 2 ** -60 of the largest.
+    """
+
+    def exact_differences(origin: Column, *others: Column) -> list[Column]:
+        scale = F.pow(2.0, 60 - F.floor(F.log2(F.greatest(F.abs(origin), *map(F.abs, others)))))
+        start = (origin * scale).cast("long")
+        return [((value * scale).cast("long") - start).cast("decimal(19, 0)") for value in others]
+
+    first, second = (bx - ax) * (y - ay), (by - ay) * (x - ax)
+    (along_x, toward_x), (along_y, toward_y) = exact_differences(ax, bx, x), exact_differences(ay, by, y)
+    rounded, exact = first - second, (along_x * toward_y - along_y * toward_x).cast("double")
+    return F.signum(F.when(F.abs(rounded) >= CERTAIN * (F.abs(first) + F.abs(second)), rounded).otherwise(exact))
 
 
 def z_order(bits: int = 24) -> Column:
     """The position of the box columns' centre on a Morton curve over the map, with `bits` bits per axis."""
 
-    def spaced(low: str, high: str) -> str:
-        step = f"floor((least(greatest({low} / 2 + {high} / 2, -180), 180) + 180) / 361 * {2**bits})"
-        return f"bigint(conv(bin({step}), 4, 10))"
+    def spaced(low: str, high: str) -> Column:
+        """Reading binary digits in base 4 puts a zero bit between each two."""
+        centre = F.least(F.greatest(F.col(low) / 2 + F.col(high) / 2, F.lit(-180)), F.lit(180))
+        return F.conv(F.bin(F.floor((centre + 180) / 361 * 2**bits)), 4, 10).cast("long")
 
-    return F.expr(f"{spaced('xmin', 'xmax')} + 2 * {spaced('ymin', 'ymax')}")
+    return spaced("xmin", "xmax") + 2 * spaced("ymin", "ymax")

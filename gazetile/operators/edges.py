@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gazetile.functions.orientation import side_sql
+from gazetile.functions.geometry import side_of_line
 from gazetile.kernels.entries import BORDER, FIRST, LAST, LINE
 
 # The bits of a hit.
@@ -60,7 +60,7 @@ def cast_rays(pairs: DataFrame) -> DataFrame:
     )
     return (
         pairs.where(lat.between(F.least(ay, by), F.greatest(ay, by)) & (lon <= F.greatest(ax, bx)))
-        .withColumn("side", F.expr(side_sql("ax", "ay", "bx", "by", "lon", "lat")))
+        .withColumn("side", side_of_line(ax, ay, bx, by, lon, lat))
         .withColumn("hit", hit)
         .drop("ax", "ay", "bx", "by", "role", "side")
     )

@@ -22,7 +22,7 @@ from gazetile.kernels.cells import FANOUT, FINEST_LEVEL
 from gazetile.operators.skew import balanced_join, broadcast_limit, row_bytes, salted_join, spread
 from gazetile.session import materialize_measured
 
-_BITS_PER_AXIS = 27
+BITS_PER_AXIS = 27
 
 # One cell of this level spans the map. Any coarser levels are measured together with it.
 _WORLD_LEVEL = -3
@@ -32,22 +32,20 @@ _MEASURED_LEVELS = range(_WORLD_LEVEL, FINEST_LEVEL + 1)
 PUSHED_BOXES = 32
 
 
-def _grid_number(value: str, level: str) -> str:
-    return f"floor({value} * power({FANOUT}D, {level}))"
-
-
-def _cell_key(level: str, column: str, row: str) -> str:
+def _cell_key(level: Column, column: Column, row: Column) -> Column:
     """One long per cell. Cells far off the map may share a key, which only adds candidates."""
-    mask = 2**_BITS_PER_AXIS - 1
+    mask = 2**BITS_PER_AXIS - 1
     return (
-        f"shiftleft(bigint({level}), {2 * _BITS_PER_AXIS})"
-        f" | shiftleft({column} & {mask}, {_BITS_PER_AXIS}) | ({row} & {mask})"
+        F.shiftleft(level.cast("long"), 2 * BITS_PER_AXIS)
+        .bitwiseOR(F.shiftleft(column.bitwiseAND(mask), BITS_PER_AXIS))
+        .bitwiseOR(row.bitwiseAND(mask))
     )
 
 
-def cell_at(level: str, x: str, y: str) -> str:
-    """The key of the cell that holds a position. It is SQL text because it also defines `geo_cells`."""
-    return _cell_key(level, _grid_number(x, level), _grid_number(y, level))
+def cell_at(level: Column, x: str, y: str) -> Column:
+    """The key of the cell of a level that holds the position in the columns `x` and `y`."""
+    scale = F.pow(float(FANOUT), level)
+    return _cell_key(level, F.floor(F.col(x) * scale), F.floor(F.col(y) * scale))
 
 
 def box_holds(x: Column | str, y: Column | str) -> Column:
@@ -78,7 +76,7 @@ def box_cells(boxes: DataFrame) -> DataFrame:
         boxes.withColumn("grid_level", F.floor(-F.log(float(FANOUT), extent)).cast("int"))
         .withColumn("_column", F.explode(F.sequence(F.floor(xmin * scale), F.floor(xmax * scale))))
         .withColumn("_row", F.explode(F.sequence(F.floor(ymin * scale), F.floor(ymax * scale))))
-        .withColumn("cell", F.expr(_cell_key("grid_level", "_column", "_row")))
+        .withColumn("cell", _cell_key(F.col("grid_level"), F.col("_column"), F.col("_row")))
         .drop("_column", "_row")
     )
 
@@ -134,12 +132,13 @@ class GridIndex:
         levels = sorted(self.level_bytes, key=self.level_bytes.get) or [0]
         if self.is_broadcast:
             # Neighbouring rows probe the same entries, which keeps those in the processor's cache.
-            rows = rows.sortWithinPartitions(F.expr(cell_at(str(levels[-1]), x, y)))
+            rows = rows.sortWithinPartitions(cell_at(F.lit(levels[-1]), x, y))
         scales = F.array(*(F.struct(F.lit(level), F.lit(float(FANOUT) ** level)) for level in levels))
+        column, row = (F.floor(F.col(axis) * F.col("_scale")) for axis in (x, y))
         probes = (
             rows.select("*", F.inline(scales).alias("_level", "_scale"))
             .where(F.col("_level") <= finest)
-            .withColumn("cell", F.expr(_cell_key("_level", f"floor({x} * _scale)", f"floor({y} * _scale)")))
+            .withColumn("cell", _cell_key(F.col("_level"), column, row))
             .drop("_level", "_scale")
         )
         if self.is_broadcast:

@@ -174,7 +174,7 @@ def bounds_overlap() -> Column:
     return F.col("border") & ((F.col("lies") == "inside") | (F.col("lies") == "along") & F.col("of_left"))
 
 
-def relate(left: GridIndex, right: GridIndex, wanted: Column | str, carried: Sequence[str] = ()) -> DataFrame:
+def relate(left: GridIndex, right: GridIndex, wanted: Column, carried: Sequence[str] = ()) -> DataFrame:
     """One row per wanted pair of shapes that have a point in common.
 
     Columns: left_id, right_id, left_contains, right_contains, surfaces_overlap, overlap_area, shared_length, and both
@@ -183,7 +183,7 @@ def relate(left: GridIndex, right: GridIndex, wanted: Column | str, carried: Seq
     of_left = F.col("of_left")
     area = F.sum(F.when(bounds_overlap(), piece_area(baseline_shift())))
     return (
-        outline_pieces(left, right, F.expr(wanted) if isinstance(wanted, str) else wanted, carried)
+        outline_pieces(left, right, wanted, carried)
         .groupBy(*(f"{side}_{name}" for name in ("id", *carried) for side in ("left", "right")))
         .agg(
             _contains(~of_left, "right_n_edges").alias("left_contains"),

@@ -2,38 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazetile.functions import computed_once
-from gazetile.functions.geometry import geometry_sql
+from gazetile.functions.geojson import COLLECTION
 from gazetile.kernels.mending import first_fault, mend
 from gazetile.operators.skew import spread
-from gazetile.schemas import BOOLEAN, DOUBLE, POLYGONS, STRING, struct
+from gazetile.schemas import BOOLEAN, DOUBLE, GEOM, POLYGONS, STRING, struct
 
 FAULT = struct(reason=STRING, x=DOUBLE, y=DOUBLE)
 MENDED = struct(valid=BOOLEAN, polygons=POLYGONS, rounded=BOOLEAN)
 
-# Polygons that enclose nothing live on as the lines and points that their rings trace.
-_TRACES = """transform(if(size({mended}.polygons) = 0, flatten({geom}.polygons), array()),
-    ring -> filter(ring, (vertex, i) -> i = 0 OR vertex != ring[i - 1]))"""
 
-_PARTS = geometry_sql(
-    "{geom}.kind",
-    "{mended}.polygons",
-    lines=f"concat({{geom}}.lines, filter({_TRACES}, trace -> size(trace) > 1))",
-    points=f"concat({{geom}}.points, flatten(filter({_TRACES}, trace -> size(trace) = 1)))",
-)
+def _with_polygons(geom: Column, polygons: Column) -> Column:
+    """`geom` with its mended polygons and the kind that fits them.
 
-_KIND = """if(
-    g.kind = 'GeometryCollection' OR sign(size(g.polygons)) + sign(size(g.lines)) + sign(size(g.points)) > 1,
-    'GeometryCollection',
-    concat(
-        if(g.kind LIKE 'Multi%' OR size(g.polygons) + size(g.lines) + size(g.points) > 1, 'Multi', ''),
-        CASE WHEN size(g.polygons) > 0 THEN 'Polygon' WHEN size(g.lines) > 0 THEN 'LineString' ELSE 'Point' END))"""
+    Polygons that enclose nothing live on as the lines and points that their rings trace.
+    """
+    collapsed = F.when(F.size(polygons) == 0, F.flatten(geom.polygons)).otherwise(F.array())
+    traces = F.transform(collapsed, lambda ring: F.filter(ring, lambda vertex, i: (i == 0) | (vertex != ring[i - 1])))
+    lines = F.concat(geom.lines, F.filter(traces, lambda trace: F.size(trace) > 1))
+    points = F.concat(geom.points, F.flatten(F.filter(traces, lambda trace: F.size(trace) == 1)))
 
-REPAIRED = f"""if({{mended}}.valid, {{geom}},
-    transform(array({_PARTS}), g -> {geometry_sql(_KIND, "g.polygons", "g.lines", "g.points")})[0])"""
+    n_polygons, n_lines, n_points = F.size(polygons), F.size(lines), F.size(points)
+    is_collection = (geom.kind == COLLECTION) | (F.sign(n_polygons) + F.sign(n_lines) + F.sign(n_points) > 1)
+    is_multiple = geom.kind.startswith("Multi") | (n_polygons + n_lines + n_points > 1)
+    simple = F.when(n_polygons > 0, "Polygon").when(n_lines > 0, "LineString").otherwise("Point")
+    kind = F.when(is_collection, COLLECTION).when(is_multiple, F.concat(F.lit("Multi"), simple)).otherwise(simple)
+    return F.struct(kind, polygons, lines, points).cast(GEOM)
 
 
 def find_invalid(shapes: DataFrame) -> DataFrame:
@@ -50,6 +47,7 @@ def repair(shapes: DataFrame) -> DataFrame:
     vertices rounded, to 13 decimals or as few as it takes, and is marked so.
     """
     mended = spread(shapes).withColumn("_mended", computed_once(F.arrow_udf(mend, MENDED)("geom.polygons")))
-    repaired = computed_once(F.expr(REPAIRED.format(geom="geom", mended="_mended")))
+    rebuilt = _with_polygons(F.col("geom"), F.col("_mended.polygons"))
+    repaired = computed_once(F.when(F.col("_mended.valid"), F.col("geom")).otherwise(rebuilt))
     flags = {"was_valid": F.col("_mended.valid"), "was_rounded": F.col("_mended.rounded")}
     return mended.withColumns({"geom": repaired, **flags}).drop("_mended")

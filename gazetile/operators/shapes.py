@@ -37,7 +37,7 @@ def cell_entries(shapes: DataFrame, cover: Callable[[pa.StructArray], Entries],
             yield pa.record_batch({**{name: batch[name].take(row) for name in carried.names}, **columns})
 
     entries = spread(shapes).mapInArrow(cover_batches, StructType([*carried, *entry]))
-    return entries.withColumn("cell", F.expr(cell_at("grid_level", "xmin", "ymin")))
+    return entries.withColumn("cell", cell_at(F.col("grid_level"), "xmin", "ymin"))
 
 
 class ShapeIndex(GridIndex):

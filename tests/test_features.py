@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gazetile.functions.geojson import from_geojson, to_geojson
 from gazetile.operators.features import extract_json, flag_zero_area, mark_duplicates, parse_features
+from gazetile.plans.sql_functions import register_functions
 from gazetile.session import materialize
 from gazetile.sources.feature_files import read_feature_files
 from tests.support.compare import records, rows
@@ -54,12 +55,18 @@ def column(df, name: str) -> list:
 def test_geometries_are_read_strictly_and_written_back_exactly(spark):
     parsed = files_table(
         spark, map(json.dumps, READABLE + UNREADABLE)
-    ).withColumn("geom", from_geojson("parse_json(content)"))
+    ).withColumn("geom", from_geojson(F.parse_json("content")))
     expected = list(map(read_geometry, READABLE))
     assert None not in expected and column(parsed, "geom") == expected + [None] * len(UNREADABLE)
     written = column(materialize(parsed).where("geom IS NOT NULL").withColumn("text", to_geojson()), "text")
     assert [read_geometry(json.loads(text)) for text in written] == expected
 
+    register_functions(spark, "geo_from_geojson geo_to_geojson")
+    in_sql = materialize(parsed.withColumn("geom", F.expr("geo_from_geojson(content)")))
+    assert column(in_sql, "geom") == expected + [None] * len(UNREADABLE)
+    rewritten = in_sql.where("geom IS NOT NULL").withColumn("text", F.expr("geo_to_geojson(geom)"))
+    assert column(rewritten, "text") == written
+
 
 def test_verdicts(spark):
     good = feature_text(1)

@@ -5,6 +5,7 @@ from functools import reduce
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from gazetile.functions.geometry import with_box
 from gazetile.operators.containment import all_containment, ancestors, candidates, descendants, members
@@ -61,7 +62,7 @@ CASES = {
 
 def test_containment_by_case(spark):
     index = outline_index(places_table(spark, [geom for case in CASES.values() for geom in case[:2]]))
-    related = relate(index, index, "left_id % 2 = 0 AND right_id = left_id + 1").where("left_contains")
+    related = relate(index, index, F.expr("left_id % 2 = 0 AND right_id = left_id + 1")).where("left_contains")
     found = {list(CASES)[number // 2] for (number,) in rows(related.select("left_id"))}
     assert found == {name for name, case in CASES.items() if case[2]}
 
@@ -82,7 +83,7 @@ def assert_relations_match_jts(spark, jts, geoms):
         shared = jts.intersection(shapes[a], shapes[b]).getArea() if matrix[0] == "2" else 0.0
         expected += [(a, b, contains(matrix), within(matrix), matrix[0] == "2", shared)] * intersects(matrix)
     index = outline_index(places_table(spark, geoms))
-    assert_rows(relate(index, index, "left_id < right_id").drop("shared_length"), expected, n_keys=2)
+    assert_rows(relate(index, index, F.expr("left_id < right_id")).drop("shared_length"), expected, n_keys=2)
 
 
 def test_lattice_shapes_of_every_kind_agree_with_jts(spark, jts, either_join):
