@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import datetime
+import inspect
 import json
 import logging
 import os
@@ -19,13 +20,13 @@ from gazetile.operators import containment
 from gazetile.operators.features import extract_json
 from gazetile.operators.lookup import PLACE_COLUMNS
 from gazetile.operators.simplify import FILE_TOLERANCE, LARGE_FILE_BYTES
+from gazetile.operators.skew import balanced_join
 from gazetile.operators.tiling import Tiling, level_progress
 from gazetile.plans import extracts, geocoding, ingest, maintenance, steps
 from gazetile.plans.release import Release, ReleaseSettings, unpack_bundles
 from gazetile.plans.sql import run_script
-from gazetile.queries.registry import ready_made_runs
+from gazetile.queries import builds, files, lookups, quality, relations, shapes, statements, streams, traffic
 from gazetile.schemas import INPUTS
-from gazetile.session import get_session
 from gazetile.sources.bundles import read_archives, read_bundle_index
 from gazetile.sources.dataset import read_stream
 from gazetile.sources.feature_files import read_feature_files
@@ -42,6 +43,16 @@ Argument = tuple[str, dict[str, Any]]
 COMMANDS: dict[str, tuple[Callable, tuple[Argument, ...]]] = {}
 
 
+def ready_made_runs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The jobs of `gazetile.queries` by name."""
+    return {
+        name: function
+        for module in (files, builds, shapes, lookups, relations, quality, statements, traffic, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def argument(name: str, description: str, **options: Any) -> Argument:
     return name, {"help": description, **options}
 
@@ -326,14 +337,16 @@ def lookup(context: Context, lon: float, lat: float, method: str | None) -> Data
 def descendants(context: Context, ids: list[int]) -> DataFrame:
     """Show the places that lie inside the given ones."""
     pairs = containment.descendants(context.index("outlines"), context.ids(ids))
-    return containment.with_names(pairs, context.gazetteer().places, "child_id")
+    names = context.gazetteer().places.select(F.col("id").alias("child_id"), "name", "layer")
+    return balanced_join(pairs, names, "child_id")
 
 
 @command("ancestors", IDS)
 def ancestors(context: Context, ids: list[int]) -> DataFrame:
     """Show the places that contain the given ones."""
     pairs = containment.ancestors(context.index("outlines"), context.ids(ids))
-    return containment.with_names(pairs, context.gazetteer().places, "parent_id")
+    names = context.gazetteer().places.select(F.col("id").alias("parent_id"), "name", "layer")
+    return balanced_join(pairs, names, "parent_id")
 
 
 @command("ask", POINTS, argument("requests", "a Parquet table with command (contains or within) and place_id"))
@@ -433,7 +446,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("gazetile").setLevel(logging.INFO)
     (function, _), save_to = COMMANDS[options.pop("command")], options.pop("save")
-    spark = SparkSession.getActiveSession() or get_session()
+    # Master and resources come from spark-submit.
+    spark = SparkSession.getActiveSession() or (
+        SparkSession.builder.appName("gazetile")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = function(Context(spark, options.pop("gazetteer")), **options)
     if isinstance(result, str):
         print(result)

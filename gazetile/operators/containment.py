@@ -93,8 +93,3 @@ def members(places: DataFrame, roots: DataFrame) -> DataFrame:
     """Rows (root_id, id) for each known place in the `id` column of `roots`: itself, and all that it contains."""
     own = roots.select("id").distinct().join(places, "id", "semi").select(F.col("id").alias("root_id"), "id")
     return own.union(descendants(places, roots))
-
-
-def with_names(pairs: DataFrame, places: DataFrame, key: str) -> DataFrame:
-    """Add the name and layer of the place in the column `key`, in which one continent may fill most rows."""
-    return balanced_join(pairs, places.select(F.col("id").alias(key), "name", "layer"), key)

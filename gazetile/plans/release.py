@@ -29,7 +29,7 @@ from gazetile.operators.repair import repair
 from gazetile.operators.simplify import FILE_TOLERANCE, LARGE_FILE_BYTES, simplify_large_features
 from gazetile.operators.skew import balanced_join
 from gazetile.operators.tiling import Tiling
-from gazetile.session import concurrently, materialize, materialize_measured, stage
+from gazetile.session import concurrently, materialize, materialize_measured
 from gazetile.sources.bundles import archive_digests, archive_name, bundle_name, select_bundles, unpack
 from gazetile.sources.filesystem import working_folder
 from gazetile.sources.gazetteer import PLACE_KEYS, GazetteerStore, as_stored_places, replace_gazetteer
@@ -159,7 +159,9 @@ class Release:
         files, damaged = unpack(archives, f"{folder}/members")
         parsed = parse_features(files.select("path", bundle_name().alias("bundle"), "content"), drop_zero_area=True)
         thinned = simplify_large_features(parsed, self.settings.tolerance, self.settings.large_file_bytes)
-        features = mark_duplicates(stage(thinned, f"{folder}/features"), within=("bundle",))
+        thinned.write.parquet(f"{folder}/features")
+        thinned = self.spark.read.schema(thinned.schema).parquet(f"{folder}/features")
+        features = mark_duplicates(thinned, within=("bundle",))
         accepted = features.where(is_accepted())
         finished = (
             wave.join(damaged.select(bundle_name().alias("bundle"), "damage"), "bundle", "left")
@@ -180,7 +182,9 @@ class Release:
                 changes.append(name, rows.withColumn("folder", _folder("bundle")), "folder")
 
             def append_shapes() -> None:
-                places = stage(as_stored_places(repair(accepted_places(features))), f"{folder}/places")
+                repaired = as_stored_places(repair(accepted_places(features)))
+                repaired.write.parquet(f"{folder}/places")
+                places = self.spark.read.schema(repaired.schema).parquet(f"{folder}/places")
                 tables = {"places": places, "tiles": self.settings.tiling(places, "bundle")}
                 concurrently(self.spark, *(partial(append_by_bundle, *table) for table in tables.items()))
 

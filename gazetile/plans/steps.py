@@ -10,7 +10,6 @@ from gazetile.operators.grid import GridIndex, box_cells
 from gazetile.operators.repair import repair
 from gazetile.operators.simplify import simplify, simplify_together
 from gazetile.operators.tiling import Tiling, seed_tiles, split_level, tessellate
-from gazetile.session import stage
 from gazetile.sources.filesystem import working_folder
 from gazetile.sources.gazetteer import GazetteerStore
 from gazetile.sources.jsonl import write_jsonl
@@ -25,7 +24,8 @@ def repair_places(places: DataFrame, store: GazetteerStore) -> GazetteerStore:
     The table `repaired` lists the ids that lacked it, and `rounded` those whose vertices had to be rounded for it.
     """
     with working_folder(store.spark, "repaired") as folder:
-        mended = stage(repair(places), folder)
+        repair(places).write.parquet(folder)
+        mended = store.spark.read.parquet(folder)
         return store.update(
             places=mended,
             repaired=mended.where(~F.col("was_valid")).select("id"),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gazetile.analytics import audits, hierarchy, twins
 from gazetile.operators import overlaps
-from gazetile.operators.containment import all_containment, ancestors, descendants, with_names
+from gazetile.operators.containment import all_containment, ancestors, descendants
+from gazetile.operators.skew import balanced_join
 from gazetile.schemas import INPUTS
 from gazetile.session import scratch_path
 from gazetile.sources.store import TableStore
@@ -18,7 +19,8 @@ def place_descendants(spark: SparkSession, folder: str) -> DataFrame:
     places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
     requests = spark.read.schema(INPUTS["place_requests"]).parquet(f"{folder}/place_requests.parquet")
     asked = requests.where(F.col("command") == "contains").select(F.col("place_id").alias("id"))
-    return with_names(descendants(places, asked), places, "child_id")
+    names = places.select(F.col("id").alias("child_id"), "name", "layer")
+    return balanced_join(descendants(places, asked), names, "child_id")
 
 
 def place_ancestors(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +29,7 @@ def place_ancestors(spark: SparkSession, folder: str) -> DataFrame:
     requests = spark.read.schema(INPUTS["place_requests"]).parquet(f"{folder}/place_requests.parquet")
     asked = requests.where(F.col("command") == "within").select(F.col("place_id").alias("id"))
     pairs = ancestors(places, asked).select("child_id", "parent_id")
-    return with_names(pairs, places, "parent_id")
+    return balanced_join(pairs, places.select(F.col("id").alias("parent_id"), "name", "layer"), "parent_id")
 
 
 def containment_pairs(spark: SparkSession, folder: str) -> DataFrame:

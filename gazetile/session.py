@@ -1,4 +1,4 @@
-"""Session set-up, shared scratch space and lineage cuts."""
+"""Shared scratch space and lineage cuts."""
 
 from __future__ import annotations
 
@@ -15,17 +15,6 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 LOCAL_SCRATCH_VARIABLE = "GAZETILE_LOCAL_SCRATCH"
 
 
-def get_session(app_name: str = "gazetile") -> SparkSession:
-    """The session of the command line. Master and resources come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
-
-
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
 
@@ -59,12 +48,6 @@ def materialize_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, d
     return stored, observation.get
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Like `materialize`, but as a Parquet table at a new path, for wide rows whose readers each need a few columns."""
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def task_count(spark: SparkSession) -> int:
     """How many tasks a CPU-heavy stage should be spread over."""
     return max(spark.sparkContext.defaultParallelism, 2)

@@ -17,7 +17,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from gazetile.operators.skew import balanced_join, partitioned_by, spread
 from gazetile.schemas import BINARY, INPUTS, LONG, STRING, struct
-from gazetile.session import stage
 from gazetile.sources.filesystem import literal_glob, storage_in_task
 
 # An archive's file name is its bundle's name between these two.
@@ -156,7 +155,8 @@ def unpack(archives: DataFrame, working_path: str) -> tuple[DataFrame, DataFrame
     Paths lose their top folder, and of two members with one path the later wins. An archive has to be read from start
     to end by one task, but that task only streams its members to `working_path`. All later work is spread by file.
     """
-    members = stage(spread(archives).mapInArrow(_unpack_batches, _MEMBER), working_path)
+    spread(archives).mapInArrow(_unpack_batches, _MEMBER).write.parquet(working_path)
+    members = archives.sparkSession.read.schema(_MEMBER).parquet(working_path)
     damaged = members.where(F.col("damage").isNotNull()).select("file_name", "damage")
     latest_first = Window.partitionBy("file_name", "path").orderBy(F.desc("member_no"))
     files = (

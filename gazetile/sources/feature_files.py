@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from gazetile.operators.features import FEATURE_SUFFIX
 from gazetile.schemas import BINARY, BOOLEAN, INPUTS, LONG, STRING, TIMESTAMP, struct
-from gazetile.session import materialize_measured, scratch_path, stage, task_count
+from gazetile.session import materialize_measured, scratch_path, task_count
 from gazetile.sources.filesystem import StoragePath, storage_in_task
 from gazetile.sources.store import TableStore
 
@@ -106,4 +106,6 @@ def read_feature_files(spark: SparkSession, source: str) -> DataFrame:
         .mapInArrow(partial(_read_files, root), _READ)
         .withColumn("content", F.col("content").cast("string"))
     )
-    return stage(files, scratch_path(spark, "delivery"))
+    table_path = scratch_path(spark, "delivery")
+    files.write.parquet(table_path)
+    return spark.read.schema(files.schema).parquet(table_path)

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from gazetile import schemas
 from gazetile.operators.skew import rebalanced_by
-from gazetile.session import concurrently, stage
+from gazetile.session import concurrently
 from gazetile.sources.filesystem import StoragePath, literal_glob, working_folder
 
 WITHDRAWN = "withdrawn"
@@ -159,7 +159,8 @@ class Transaction:
             rows.write.parquet(self._path(name))
         else:
             with working_folder(self.spark, "unsorted") as folder:
-                balanced = rebalanced_by(stage(rows, folder), partition_by)
+                rows.write.parquet(folder)
+                balanced = rebalanced_by(rows.sparkSession.read.schema(rows.schema).parquet(folder), partition_by)
                 balanced.write.partitionBy(partition_by).parquet(self._path(name))
         folders = [*kept, self._segment]
         self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": folders, "partition_by": partition_by}

@@ -16,7 +16,7 @@ from gazetile.operators.features import (
 )
 from gazetile.operators.repair import repair
 from gazetile.operators.tiling import Tiling
-from gazetile.session import concurrently, stage
+from gazetile.session import concurrently
 from gazetile.sources.filesystem import working_folder
 from gazetile.sources.gazetteer import INDEXES, PLACE_KEYS, GazetteerStore, add_to_gazetteer
 from gazetile.sources.store import Transaction
@@ -34,7 +34,9 @@ def apply_feature_stream(
 
     def apply(batch: DataFrame, changes: Transaction) -> None:
         with working_folder(store.spark, "features") as folder:
-            features = stage(parse_features(batch), folder)
+            parsed = parse_features(batch)
+            parsed.write.parquet(folder)
+            features = batch.sparkSession.read.schema(parsed.schema).parquet(folder)
             decides = is_accepted() | ((F.col("verdict") == RETIRED) & F.isnotnull("id"))
             proposed = features.where(decides).select("id", "modified_at", "path")
             earlier = store.read_like("decisions", proposed).join(proposed, "id", "semi")
