@@ -1,4 +1,7 @@
-"""Column expressions. All of them run in the JVM."""
+"""Column expressions. All of them run in the JVM.
+
+Building a large one takes hundreds of calls from Python to the JVM. Columns are immutable, so those are cached.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,7 +58,8 @@ def _are_readable(parts: Column) -> Column:
     return F.forall(parts, lambda part: F.forall(F.flatten(part.nested), partial(is_sound, part.kind))) & has_vertex
 
 
-def from_geojson(variant: Column | str) -> Column:
+@cache
+def from_geojson(variant: str) -> Column:
     """The geometry in a variant column, without third coordinates, or null if it is not readable.
 
     Readable means one of the seven types, at least one vertex, finite numbers only, closed rings of four or more
@@ -82,6 +83,7 @@ def from_geojson(variant: Column | str) -> Column:
     return F.transform(F.array(variant), read)[0]
 
 
+@cache
 def to_geojson(geom: str = "geom") -> Column:
     """GeoJSON text whose numbers read back as the same doubles. A collection lists polygons, lines, then points."""
 

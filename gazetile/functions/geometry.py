@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +64,7 @@ def with_box(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.coalesce(side, F.lit(math.nan)) for name, side in _box_sides("geom").items()})
 
 
+@cache
 def area(geom: str = "geom") -> Column:
     """The area of a valid geometry in square degrees, holes taken off."""
 
@@ -150,6 +152,7 @@ def side_of_line(ax: Column, ay: Column, bx: Column, by: Column, x: Column, y: C
     return F.signum(F.when(F.abs(rounded) >= CERTAIN * (F.abs(first) + F.abs(second)), rounded).otherwise(exact))
 
 
+@cache
 def z_order(bits: int = 24) -> Column:
     """The position of the box columns' centre on a Morton curve over the map, with `bits` bits per axis."""
 

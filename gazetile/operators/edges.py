@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazetile.functions.geometry import side_of_line
@@ -42,6 +43,11 @@ def explode_edges(paths: DataFrame) -> DataFrame:
     return paths.select("*", F.inline(ends)).withColumns(coordinates).drop("vertices", "_a", "_b")
 
 
+@cache
+def _side_of_edge() -> Column:
+    return side_of_line(*map(F.col, ("ax", "ay", "bx", "by", "lon", "lat")))
+
+
 def cast_rays(pairs: DataFrame) -> DataFrame:
     """From rows of a position (lon, lat) and an edge (ax, ay, bx, by, role), keep those near a ray to the east.
 
@@ -60,7 +66,7 @@ def cast_rays(pairs: DataFrame) -> DataFrame:
     )
     return (
         pairs.where(lat.between(F.least(ay, by), F.greatest(ay, by)) & (lon <= F.greatest(ax, bx)))
-        .withColumn("side", side_of_line(ax, ay, bx, by, lon, lat))
+        .withColumn("side", _side_of_edge())
         .withColumn("hit", hit)
         .drop("ax", "ay", "bx", "by", "role", "side")
     )

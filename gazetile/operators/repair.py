@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,13 @@ FAULT = struct(reason=STRING, x=DOUBLE, y=DOUBLE)
 MENDED = struct(valid=BOOLEAN, polygons=POLYGONS, rounded=BOOLEAN)
 
 
-def _with_polygons(geom: Column, polygons: Column) -> Column:
+@cache
+def _mended_geometry() -> Column:
     """`geom` with its mended polygons and the kind that fits them.
 
     Polygons that enclose nothing live on as the lines and points that their rings trace.
     """
+    geom, polygons = F.col("geom"), F.col("_mended.polygons")
     collapsed = F.when(F.size(polygons) == 0, F.flatten(geom.polygons)).otherwise(F.array())
     traces = F.transform(collapsed, lambda ring: F.filter(ring, lambda vertex, i: (i == 0) | (vertex != ring[i - 1])))
     lines = F.concat(geom.lines, F.filter(traces, lambda trace: F.size(trace) > 1))
@@ -47,7 +51,6 @@ def repair(shapes: DataFrame) -> DataFrame:
     vertices rounded, to 13 decimals or as few as it takes, and is marked so.
     """
     mended = spread(shapes).withColumn("_mended", computed_once(F.arrow_udf(mend, MENDED)("geom.polygons")))
-    rebuilt = _with_polygons(F.col("geom"), F.col("_mended.polygons"))
-    repaired = computed_once(F.when(F.col("_mended.valid"), F.col("geom")).otherwise(rebuilt))
+    repaired = computed_once(F.when(F.col("_mended.valid"), F.col("geom")).otherwise(_mended_geometry()))
     flags = {"was_valid": F.col("_mended.valid"), "was_rounded": F.col("_mended.rounded")}
     return mended.withColumns({"geom": repaired, **flags}).drop("_mended")

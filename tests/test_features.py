@@ -53,9 +53,8 @@ def column(df, name: str) -> list:
 
 
 def test_geometries_are_read_strictly_and_written_back_exactly(spark):
-    parsed = files_table(
-        spark, map(json.dumps, READABLE + UNREADABLE)
-    ).withColumn("geom", from_geojson(F.parse_json("content")))
+    files = files_table(spark, map(json.dumps, READABLE + UNREADABLE))
+    parsed = files.withColumn("geom", F.parse_json("content")).withColumn("geom", from_geojson("geom"))
     expected = list(map(read_geometry, READABLE))
     assert None not in expected and column(parsed, "geom") == expected + [None] * len(UNREADABLE)
     written = column(materialize(parsed).where("geom IS NOT NULL").withColumn("text", to_geojson()), "text")
