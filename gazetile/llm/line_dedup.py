@@ -1,13 +1,15 @@
 """Removing runs of lines that the corpus repeats, such as boilerplate and quoted passages.
 
 Each document is cut into chunks of lines at boundaries that depend only on the lines nearby. A run that two documents
-share is therefore cut alike in both, wherever it stands, and its chunks are found by grouping.
+share is therefore cut alike in both, wherever it stands, and its chunks are found by grouping. The lines at the ends of
+such a run can fall into chunks with unrelated lines, so overlapping chunks that need no boundary are compared as well.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +24,12 @@ _BASE = 0x1E3779B97F4A7C15
 _CHUNKS = pa.list_(pa.struct({"fingerprint": pa.int64(), "first_line": pa.int32(), "n_lines": pa.int32()}))
 
 
-def line_chunks(text: bytes, window: int = 2, passage_words: int | None = 50) -> list[tuple[int, int, int]]:
+def line_chunks(text: bytes, window: int = 2) -> list[tuple[int, int, int]]:
     """The chunks of a text, each as its fingerprint, its first line (from 1) and its number of lines.
 
     A hash rolls over the hashes of the last `window` lines that are not blank, and a chunk ends where that is lower
     than just before and just after. Two such minima are never adjacent, so a chunk has two or more lines that are not
-    blank, three on average. A line of more than `passage_words` words is a paragraph that was never wrapped, and is
-    offered as a chunk of its own besides.
+    blank, three on average.
     """
     lines = text.split(b"\n")
     filled = [number for number, line in enumerate(lines) if line.strip()]
@@ -42,17 +43,39 @@ def line_chunks(text: bytes, window: int = 2, passage_words: int | None = 50) ->
     cuts = [at + 1 for at in range(1, len(filled) - 2) if rolling[at - 1] > rolling[at] < rolling[at + 1]]
     runs = pairwise([0, *cuts, len(filled)])
     spans = [(filled[start], filled[end - 1] + 1) for start, end in runs if end - start > 1]
+    return [(xxh3_64_intdigest(b"\n".join(lines[start:end])) & _MASK, start + 1, end - start) for start, end in spans]
+
+
+def overlapping_chunks(text: bytes, passage_words: int | None = 50) -> list[tuple[int, int, int]]:
+    """Chunks in the form of `line_chunks` that do not depend on the lines around them.
+
+    These are the shortest run of more than `passage_words` words that starts at each line, and the shortest that ends
+    at it. They cover any passage of that many words without reaching beyond it: a line either ends such a run within
+    the passage, or lies in the one that starts at the passage's first line. No chunk starts or ends with a blank line.
+    """
+    lines = text.split(b"\n")
+    filled = [number for number, line in enumerate(lines) if line.strip()]
+    spans = set()
 
     if passage_words is not None:
-        spans += [(at, at + 1) for at in filled if len(lines[at].split(None, passage_words)) > passage_words]
+        words_before = [0, *accumulate(len(line.split(None, passage_words)) for line in lines)]
+        for at in filled:
+            end = bisect_right(words_before, words_before[at] + passage_words)
+            if end <= len(lines):
+                spans.add((at, end))
+            start = bisect_left(words_before, words_before[at + 1] - passage_words) - 1
+            if start >= 0:
+                spans.add((start, at + 1))
     return [(xxh3_64_intdigest(b"\n".join(lines[start:end])) & _MASK, start + 1, end - start) for start, end in spans]
 
 
 def remove_repeated_chunks(documents: DataFrame, window: int = 2, passage_words: int | None = 50) -> DataFrame:
-    """Remove from `text` every chunk of `line_chunks` whose bytes also come earlier in the corpus.
+    """Remove from `text` every chunk of `line_chunks` or `overlapping_chunks` whose bytes come earlier in the corpus.
 
-    The first occurrence, by `doc_id` and then by line, stays. A single short line is never removed on its own, and
-    with `passage_words=None` neither is a long one. Adds `n_lines_removed`, replacing any column of that name.
+    A repeated run of whole lines with more than `passage_words` words goes entirely, whatever surrounds it. The first
+    occurrence, by `doc_id` and then by line, stays, except for lines that also lie in a repeat. So the first copy of
+    every line stays. A single short line is never removed on its own, and with `passage_words=None` neither is a long
+    one. Adds `n_lines_removed`, replacing any column of that name.
 
     Every row is returned. A text without repeated chunks, null and empty ones included, is unchanged, and one that
     consists of them becomes empty. Rows equal in id and text are one document and get the same result. A null id counts
@@ -61,8 +84,10 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, passage_words:
 
     @F.arrow_udf("array<struct<fingerprint: long, first_line: int, n_lines: int>>")
     def chunks_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([line_chunks(text.as_py() or b"", window, passage_words) for text in texts], _CHUNKS)
+        for batch in batches:
+            texts = (text.as_py() or b"" for text in batch)
+            distinct = [list({*line_chunks(text, window), *overlapping_chunks(text, passage_words)}) for text in texts]
+            yield pa.array(distinct, _CHUNKS)
 
     # The key tells documents apart even if their ids are null or repeated.
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
@@ -100,8 +125,9 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, passage_words:
     removals = (
         suspects.select("key", F.inline("suspects"))
         .join(firsts.select("first.*"), position, "left_anti")
+        .select("key", F.explode(line_numbers).alias("line"))
         .groupBy("key")
-        .agg(F.array_distinct(F.flatten(F.collect_list(line_numbers))).alias("removed"))
+        .agg(F.collect_set("line").alias("removed"))
     )
 
     marked = keyed.join(removals, "key", "left").withColumn("lines", F.split("text", "\n"))

@@ -1,5 +1,7 @@
 """Removal is compared with one pass over the documents in order that remembers every chunk by its text."""
 
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from gazetile.llm import line_dedup
@@ -11,10 +13,27 @@ def numbered(label: str, n_lines: int) -> list[str]:
     return [f"{label} line {number}" for number in range(n_lines)]
 
 
+def in_repeated_passages(lines: list[str], earlier: dict[str, list]) -> set[int]:
+    """Extend the match of each line with each earlier copy as far as it goes, and mark those of over 50 words."""
+    marked = set()
+    for at, line in enumerate(lines):
+        for other, start in earlier[line]:
+            if at and start and lines[at - 1] == other[start - 1]:
+                continue
+            most = min(len(lines) - at, len(other) - start)
+            length = next((n for n in range(most) if lines[at + n] != other[start + n]), most)
+            if len("\n".join(lines[at : at + length]).encode().split()) > 50:
+                filled = [number for number in range(at, at + length) if lines[number].encode().strip()]
+                marked.update(range(filled[0], filled[-1] + 1))
+        earlier[line].append((lines, at))
+    return marked
+
+
 def in_one_pass(rows: list[tuple]) -> list[tuple]:
-    seen, results = set(), []
+    seen, earlier, results = set(), defaultdict(list), []
     for doc_id, text in sorted(rows):
-        lines, removed = (text or "").split("\n"), set()
+        lines = (text or "").split("\n")
+        removed = in_repeated_passages(lines, earlier)
         for _, first, n_lines in sorted(line_dedup.line_chunks((text or "").encode()), key=lambda chunk: chunk[1]):
             numbers = range(first - 1, first - 1 + n_lines)
             if (chunk := tuple(lines[number] for number in numbers)) in seen:
@@ -56,6 +75,19 @@ def test_shared_runs_and_long_passages_go_and_everything_else_stays(spark):
         assert found[doc_id].count("shared") < 12 and found[doc_id].count("own") == 1 + doc_id % 7
 
 
+def test_a_passage_goes_entirely_between_any_neighbours(spark):
+    layouts = [[60 // n_lines] * n_lines for n_lines in range(2, 9)] + [[2, 60, 3], [49, 2, 1], [25, 0, 26], [1] * 51]
+    rows, expected = [], []
+    for kind, layout in enumerate(layouts):
+        passage = [" ".join(f"w{kind}.{line}.{n}" for n in range(n_words)) for line, n_words in enumerate(layout)]
+        for copy in range(20):
+            doc_id = len(rows)
+            before, after = numbered(f"before {doc_id}", copy % 4), numbered(f"after {doc_id}", copy % 5)
+            rows.append((doc_id, "\n".join(before + passage + after)))
+            expected.append((doc_id, "\n".join(before + after), len(passage)) if copy else (*rows[-1], 0))
+    assert sorted(line_dedup.remove_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).collect()) == expected
+
+
 def test_bytes_decide_where_fingerprints_collide(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "xxh3_64_intdigest", len)
     rows = [(1, "aa\nbb"), (2, "cc\ndd"), (3, "cc\ndd")]
