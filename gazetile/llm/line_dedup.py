@@ -52,10 +52,13 @@ def overlapping_chunks(text: bytes, passage_words: int | None = 50) -> list[tupl
     These are the shortest run of more than `passage_words` words that starts at each line, and the shortest that ends
     at it. They cover any passage of that many words without reaching beyond it: a line either ends such a run within
     the passage, or lies in the one that starts at the passage's first line. No chunk starts or ends with a blank line.
+
+    Every two equal lines in a row are a chunk too. The rolling hash is constant over a run of equal lines and finds no
+    boundary there, but the pairs match each other and those of any other run of that line, whatever its length.
     """
     lines = text.split(b"\n")
     filled = [number for number, line in enumerate(lines) if line.strip()]
-    spans = set()
+    spans = {(above, below + 1) for above, below in pairwise(filled) if lines[above] == lines[below]}
 
     if passage_words is not None:
         words_before = [0, *accumulate(len(line.split(None, passage_words)) for line in lines)]
@@ -74,8 +77,8 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, passage_words:
 
     A repeated run of whole lines with more than `passage_words` words goes entirely, whatever surrounds it. The first
     occurrence, by `doc_id` and then by line, stays, except for lines that also lie in a repeat. So the first copy of
-    every line stays. A single short line is never removed on its own, and with `passage_words=None` neither is a long
-    one. Adds `n_lines_removed`, replacing any column of that name.
+    every line stays, and of three or more equal lines in a row no other does. A single short line is never removed on
+    its own, and with `passage_words=None` neither is a long one. Adds or replaces the column `n_lines_removed`.
 
     Every row is returned. A text without repeated chunks, null and empty ones included, is unchanged, and one that
     consists of them becomes empty. Rows equal in id and text are one document and get the same result. A null id counts

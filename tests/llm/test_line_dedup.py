@@ -1,7 +1,9 @@
 """Removal is compared with one pass over the documents in order that remembers every chunk by its text."""
 
 from collections import defaultdict
+from itertools import pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from gazetile.llm import line_dedup
@@ -34,7 +36,9 @@ def in_one_pass(rows: list[tuple]) -> list[tuple]:
     for doc_id, text in sorted(rows):
         lines = (text or "").split("\n")
         removed = in_repeated_passages(lines, earlier)
-        for _, first, n_lines in sorted(line_dedup.line_chunks((text or "").encode()), key=lambda chunk: chunk[1]):
+        filled = [number for number, line in enumerate(lines) if line.encode().strip()]
+        pairs = {(above + 1, below - above + 1) for above, below in pairwise(filled) if lines[above] == lines[below]}
+        for first, n_lines in sorted(pairs | {chunk[1:] for chunk in line_dedup.line_chunks((text or "").encode())}):
             numbers = range(first - 1, first - 1 + n_lines)
             if (chunk := tuple(lines[number] for number in numbers)) in seen:
                 removed.update(numbers)
@@ -88,6 +92,20 @@ def test_a_passage_goes_entirely_between_any_neighbours(spark):
     assert sorted(line_dedup.remove_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).collect()) == expected
 
 
+@pytest.mark.parametrize("passage_words", [50, None])
+def test_runs_of_equal_lines_leave_one_line(spark, passage_words):
+    rows, expected = [], []
+    for n_lines in (3, 6, 7, 181, 200):
+        line = f"one of {n_lines} equal short lines"
+        for copy in range(3):
+            doc_id = len(rows)
+            before, after, kept = f"before {doc_id}", f"after {doc_id}", [] if copy else [line]
+            rows.append((doc_id, "\n".join([before, *[line] * (n_lines + copy), after])))
+            expected.append((doc_id, "\n".join([before, *kept, after]), n_lines + copy - len(kept)))
+    found = line_dedup.remove_repeated_chunks(spark.createDataFrame(rows, SCHEMA), passage_words=passage_words)
+    assert sorted(found.collect()) == expected
+
+
 def test_bytes_decide_where_fingerprints_collide(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "xxh3_64_intdigest", len)
     rows = [(1, "aa\nbb"), (2, "cc\ndd"), (3, "cc\ndd")]
