@@ -208,14 +208,6 @@ class QualityLimits:
     min_words_to_compare: int = 40
 
 
-class LanguageReference(NamedTuple):
-    """How a language spreads over the character classes, and over its common words and (last) all other words."""
-
-    char_shares: np.ndarray
-    common_words: list[str]
-    word_shares: np.ndarray
-
-
 def _character_class(character: str) -> str:
     if character in " \t\n\v\f\r":
         return "space"
@@ -280,16 +272,12 @@ def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 
 def language_references(
-    documents: DataFrame,
-    limits: QualityLimits = QualityLimits(),
-    n_common_words: int = 16,
-    min_chars: int = 2000,
-    max_languages: int = 1000,
-) -> dict[str, LanguageReference]:
+    documents: DataFrame, limits: QualityLimits = QualityLimits(), n_common_words: int = 16, min_chars: int = 2000
+) -> DataFrame:
     """Count the character classes and words of each `lang` over all documents that pass the base rules.
 
-    Common words are the most frequent ones made of letters. A language gets a reference if it has `min_chars`
-    characters and is among the `max_languages` largest, which bounds the size of the result.
+    Every language whose `n_chars` reaches `min_chars` gets a row. `char_shares` follows `CHARACTER_CLASSES`.
+    `common_words` are the most frequent ones made of letters, and `word_shares` has theirs and (last) that of the rest.
     """
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -324,26 +312,29 @@ def language_references(
         .withColumn("rank", F.row_number().over(by_frequency))
         .where(F.col("rank") <= max(n_common_words, len(CHARACTER_CLASSES)))
     )
-    languages = (
+    is_class = F.col("kind") == "class"
+    is_common_word = (F.col("kind") == "word") & (F.col("rank") <= n_common_words)
+    class_number = F.array_position(F.lit(list(CHARACTER_CLASSES)), F.col("term")).alias("number")
+    word_shares = F.transform("words.n", lambda n: n / F.col("n_words"))
+    other_share = F.greatest(1 - F.aggregate(word_shares, F.lit(0.0), lambda total, share: total + share), F.lit(0.0))
+    return materialize(
         frequent.groupBy("lang")
         .agg(
-            F.sum(F.when(F.col("kind") == "class", F.col("n"))).alias("n_chars"),
-            F.sort_array(F.collect_list(F.struct("rank", "kind", "term", "n"))).alias("terms"),
+            F.sum(F.when(is_class, F.col("n"))).alias("n_chars"),
+            F.sum(F.when(F.col("kind") == "total", F.col("n"))).alias("n_words"),
+            F.sort_array(F.collect_list(F.when(is_class, F.struct(class_number, "n")))).alias("classes"),
+            F.sort_array(F.collect_list(F.when(is_common_word, F.struct("rank", "term", "n")))).alias("words"),
         )
         .where(F.col("n_chars") >= min_chars)
-        .orderBy(F.desc("n_chars"), "lang")
-        .take(max_languages)
+        .select(
+            "lang",
+            "n_chars",
+            F.transform("classes.n", lambda n: n / F.col("n_chars")).alias("char_shares"),
+            F.col("words.term").alias("common_words"),
+            F.array_append(word_shares, other_share).alias("word_shares"),
+        )
     )
 
-    references = {}
-    for lang, n_chars, terms in languages:
-        count = {(term.kind, term.term): term.n for term in terms}
-        words = [term.term for term in terms if term.kind == "word"][:n_common_words]
-        shares = [count["word", word] / count["total", "words"] for word in words]
-        char_shares = np.array([count["class", name] / n_chars for name in CHARACTER_CLASSES])
-        references[lang] = LanguageReference(char_shares, words, np.array([*shares, max(1 - sum(shares), 0)]))
-    return references
-
 
 _VERDICT_FIELDS = {
     "n_words": "long",
@@ -359,22 +350,26 @@ _VERDICT_FIELDS = {
 
 
 def _judge(
-    texts: pa.Array, langs: pa.Array, references: dict[str, LanguageReference], limits: QualityLimits
+    texts: pa.Array, own_references: pa.StructArray, fallbacks: list[dict], limits: QualityLimits
 ) -> pa.StructArray:
     profile = _TextProfile(texts, limits)
     n_chars = profile.char_counts.sum(axis=1)
 
-    # Each text takes the distances to its own language if that has a reference, else to the nearest one.
-    own = pc.index_in(langs, pa.array(list(references), langs.type)).fill_null(-1).to_numpy()
+    # Each text takes the distances to its own language if that has a reference, else to the nearest fallback.
+    own = pc.struct_field(own_references, "lang").dictionary_encode().indices.fill_null(-1).to_numpy()
+    comparisons = []
+    for number, first_row in zip(*np.unique(own, return_index=True)):
+        candidates, references = own == number, fallbacks if number < 0 else [own_references[first_row].as_py()]
+        comparisons += [(candidates, reference) for reference in references]
+
     char_distance, word_distance, word_bins = np.full((3, len(texts)), np.nan)
-    for number, reference in enumerate(references.values()):
-        if not (candidates := (own == number) | (own < 0)).any():
-            continue
-        n_bins = len(reference.word_shares)
-        bins = pc.index_in(profile.vocabulary, pa.array(reference.common_words, profile.vocabulary.type))
+    for candidates, reference in comparisons:
+        char_shares, word_shares = np.array(reference["char_shares"]), np.array(reference["word_shares"])
+        n_bins = len(word_shares)
+        bins = pc.index_in(profile.vocabulary, pa.array(reference["common_words"], profile.vocabulary.type))
         bins = bins.fill_null(n_bins - 1).to_numpy()[profile.words]
-        by_chars = jensen_shannon(profile.char_counts, reference.char_shares)
-        by_words = jensen_shannon(_count_table(profile.text_of_word, bins, len(texts), n_bins), reference.word_shares)
+        by_chars = jensen_shannon(profile.char_counts, char_shares)
+        by_words = jensen_shannon(_count_table(profile.text_of_word, bins, len(texts), n_bins), word_shares)
         nearer = candidates & (profile.n_words > 0) & ~(char_distance + word_distance <= by_chars + by_words)
         char_distance[nearer], word_distance[nearer], word_bins[nearer] = by_chars[nearer], by_words[nearer], n_bins
 
@@ -406,7 +401,7 @@ def _judge(
 
 
 def apply_quality_rules(
-    documents: DataFrame, references: dict[str, LanguageReference], limits: QualityLimits = QualityLimits()
+    documents: DataFrame, references: DataFrame, limits: QualityLimits = QualityLimits(), max_fallbacks: int = 1000
 ) -> DataFrame:
     """Measure every whole `text`, and keep those that pass the base rules and are distributed like their language.
 
@@ -415,19 +410,27 @@ def apply_quality_rules(
     - `n_repeat_words`: words in a window of eight that the text has twice or more.
     - `base_failed`: too few words, or too many repeated ones.
     - `char_distance`, `word_distance`: Jensen-Shannon distances from the reference of `lang`. Where `lang` is null or
-      has no reference, the nearest one serves. Without words or without any reference they are null and reject nothing.
+      has no reference, the nearest of the `max_fallbacks` largest languages serves. Without words or without any
+      reference they are null and reject nothing.
     - `kept`: not `base_failed`, and no distance is beyond its limit by more than chance explains at this length.
 
     A null or empty text has no words and fails. Equal rows get equal verdicts. Other columns pass through, except that
     columns with these names are replaced.
     """
+    largest = references.orderBy(F.desc("n_chars"), "lang").take(max_fallbacks + 1)
+    fallbacks = [row.asDict() for row in largest[:max_fallbacks]]
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _VERDICT_FIELDS.items()))
-    def judge(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_judge(texts[rows], langs[rows], references, limits) for rows in text_slices(texts)])
-
-    verdict = judge(F.make_valid_utf8("text"), F.col("lang").cast("string"))
-    return documents.drop(*_VERDICT_FIELDS).select("*", F.inline(F.array(verdict)))
+    def judge(texts: pa.Array, own: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_judge(texts[rows], own[rows], fallbacks, limits) for rows in text_slices(texts)])
+
+    # Spark cannot tell how few references there usually are, and without the hint would shuffle all texts by language.
+    by_lang = references.select(F.struct("lang", "char_shares", "common_words", "word_shares").alias("_reference"))
+    if len(largest) <= max_fallbacks:
+        by_lang = F.broadcast(by_lang)
+    unjudged, reference = documents.drop(*_VERDICT_FIELDS), by_lang["_reference"]
+    joined = unjudged.join(by_lang, F.col("lang").cast("string") == reference["lang"], "left")
+    return joined.select("*", F.inline(F.array(judge(F.make_valid_utf8("text"), reference)))).drop(reference)
 
 
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 import re
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -109,13 +110,27 @@ def test_rules_on_odd_rows(spark, corpus, quality_labels):
     rows = [(text, "en") for text in good + odd + odd] + judged
     documents = spark.createDataFrame([(*row, "old") for row in rows], ["text", "lang", "kept"]).coalesce(2)
     references = quality.language_references(documents, min_chars=50_000)
-    assert list(references) == ["en"] and "the" in references["en"].common_words
+    (reference,) = references.collect()
+    assert reference.lang == "en" and "the" in reference.common_words
 
     found = quality.apply_quality_rules(documents, references).collect()
     assert [row[2:8] for row in found] == [base_measures(text) for text, _ in rows]
     assert [row.kept for row in found[-4:]] == [True, True, False, False]
     assert all((row.char_distance is None) == (row.n_words == 0) for row in found)
-    assert all(row.kept != row.base_failed for row in quality.apply_quality_rules(documents, {}).collect())
+    unreferenced = quality.apply_quality_rules(documents, references.limit(0)).collect()
+    assert all(row.kept != row.base_failed for row in unreferenced)
+
+
+def test_the_smallest_of_many_languages_is_judged_by_its_own_reference(spark, tmp_path, either_join):
+    # Made-up languages: a thousand that are alike, and a smaller one in another script.
+    latin = " ".join(map("".join, product("abcdefghi", repeat=3)))
+    hebrew = " ".join(map("".join, product("אבגדהוזח", repeat=3)))
+    rows = [(number, latin, f"lang{number}") for number in range(1000)] + [(1000, hebrew, "small"), (1001, latin, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    documents.coalesce(2).write.parquet(f"{tmp_path}/documents.parquet")
+    found = quality.quality_rules(spark, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in found if row.kept) == list(range(1002))
+    assert all(row.char_distance < 1e-6 and row.word_distance < 1e-6 for row in found)
 
 
 def test_rules_on_no_documents(spark):
