@@ -10,3 +10,8 @@ from pyspark.sql import functions as F
 def computed_once(value: Column) -> Column:
     """`value` as a one-row generator, so that Spark cannot copy it into later filters or expressions."""
     return F.explode(F.array(value))
+
+
+def named(name: str) -> Column:
+    """The column with exactly this name, whatever dots or back-quotes are in it."""
+    return F.col(f"`{name.replace('`', '``')}`")

@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, StringType, StructType
-
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructType,
+    VariantType,
+)
+
+from gazetile.functions import named
 from gazetile.session import materialize, task_count
 from gazetile.sources.filesystem import StoragePath
 
@@ -52,7 +62,7 @@ def _varying_bytes(value: Column, data_type: DataType) -> Column:
 def row_bytes(df: DataFrame) -> Column:
     """About how many bytes a row of `df` takes in a broadcast table."""
     fixed = sum(_fixed_bytes(field.dataType) or 0 for field in df.schema)
-    varying = (_varying_bytes(F.col(f.name), f.dataType) for f in df.schema if not _fixed_bytes(f.dataType))
+    varying = (_varying_bytes(named(f.name), f.dataType) for f in df.schema if not _fixed_bytes(f.dataType))
     return sum(varying, F.lit(32 + fixed).cast("long"))
 
 
@@ -81,13 +91,26 @@ def partitioned_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *keys) if _is_small(df) else df.repartition(*keys)
 
 
+def _is_hashable(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_is_hashable(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return _is_hashable(data_type.elementType)
+    return not isinstance(data_type, (MapType, VariantType))
+
+
+def row_hash(df: DataFrame) -> Column:
+    """A hash of all columns. Spark hashes no maps or variants, so columns that hold any count by their text."""
+    return F.xxhash64(*(named(f.name).cast(f.dataType if _is_hashable(f.dataType) else "string") for f in df.schema))
+
+
 def rebalanced_by(df: DataFrame, key: str) -> DataFrame:
     """Deal the rows into even tasks for writing: a rare key stays together and a hot one spans as many as it fills.
 
     Finding the ranges reads `df` once more, so it should be stored.
     """
     n_tasks = [task_count(df.sparkSession)] if _is_small(df) else []
-    return df.repartitionByRange(*n_tasks, key, F.xxhash64(*df.columns))
+    return df.repartitionByRange(*n_tasks, key, row_hash(df))
 
 
 def _slot(df: DataFrame, key: str) -> Column:
@@ -143,7 +166,7 @@ def salted_join(
             marked = df.join(lanes, _slot(df, key) == F.col("_slot"), "left")
             return marked.withColumn("_lane", lane).drop(*lanes.columns)
 
-        dealt = with_lane(rows, F.pmod(F.hash(*rows.columns), n_lanes))
+        dealt = with_lane(rows, F.pmod(row_hash(rows), n_lanes).cast("int"))
         copied = with_lane(other, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
         joined = _join(dealt, copied.hint("merge"), [key, "_lane"], how, condition)
     return joined if keep_lane else joined.drop("_lane")
@@ -168,6 +191,11 @@ def balanced_join(
     return salted_join(rows, other, key, how, condition)
 
 
+def cogrouped(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
+    """Group two tables by the same keys. They may stem from one table, which Spark accepts only under fresh names."""
+    return left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
+
+
 def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     """Add aggregates by a non-null key, as a window would, but without putting a group into one task."""
     rows = materialize(rows)
