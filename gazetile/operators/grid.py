@@ -25,8 +25,8 @@ from gazetile.session import materialize_measured
 BITS_PER_AXIS = 27
 
 # One cell of this level spans the map. Any coarser levels are measured together with it.
-_WORLD_LEVEL = -3
-_MEASURED_LEVELS = range(_WORLD_LEVEL, FINEST_LEVEL + 1)
+WORLD_LEVEL = -3
+MAP_LEVELS = range(WORLD_LEVEL, FINEST_LEVEL + 1)
 
 # A filter that is to reach Parquet lists at most this many boxes.
 PUSHED_BOXES = 32
@@ -48,6 +48,20 @@ def cell_at(level: Column, x: str, y: str) -> Column:
     return _cell_key(level, F.floor(F.col(x) * scale), F.floor(F.col(y) * scale))
 
 
+def with_cells(
+    rows: DataFrame, x: str, y: str, levels: Iterable[int], finest: Column | int = FINEST_LEVEL
+) -> DataFrame:
+    """Repeat each row with the `cell` of its position on each of the levels, up to its own `finest` one."""
+    scales = F.array(*(F.struct(F.lit(level), F.lit(float(FANOUT) ** level)) for level in levels))
+    column, row = (F.floor(F.col(axis) * F.col("_scale")) for axis in (x, y))
+    return (
+        rows.select("*", F.inline(scales).alias("_level", "_scale"))
+        .where(F.col("_level") <= finest)
+        .withColumn("cell", _cell_key(F.col("_level"), column, row))
+        .drop("_level", "_scale")
+    )
+
+
 def box_holds(x: Column | str, y: Column | str) -> Column:
     """Whether the box columns hold a position, edges included. Never true for null, NaN or infinity."""
     x, y = (F.col(axis) if isinstance(axis, str) else axis for axis in (x, y))
@@ -97,10 +111,10 @@ class GridIndex:
     def of_computed(cls, entries: DataFrame) -> Self:
         """Compute entries once into shared storage, and index them."""
         sized = entries.withColumn("_bytes", row_bytes(entries))
-        level, n_bytes = F.greatest("grid_level", F.lit(_WORLD_LEVEL)), F.col("_bytes")
-        sums = F.array(*(F.sum(F.when(level == measured, n_bytes)) for measured in _MEASURED_LEVELS))
+        level, n_bytes = F.greatest("grid_level", F.lit(WORLD_LEVEL)), F.col("_bytes")
+        sums = F.array(*(F.sum(F.when(level == measured, n_bytes)) for measured in MAP_LEVELS))
         stored, found = materialize_measured(sized, bytes=sums, levels=F.collect_set("grid_level"))
-        sizes = {level: found["bytes"][max(level - _WORLD_LEVEL, 0)] for level in found["levels"]}
+        sizes = {level: found["bytes"][max(level - WORLD_LEVEL, 0)] for level in found["levels"]}
         return cls(stored.drop("_bytes"), sizes)
 
     def where(self, condition: Column) -> Self:
@@ -133,14 +147,7 @@ class GridIndex:
         if self.is_broadcast:
             # Neighbouring rows probe the same entries, which keeps those in the processor's cache.
             rows = rows.sortWithinPartitions(cell_at(F.lit(levels[-1]), x, y))
-        scales = F.array(*(F.struct(F.lit(level), F.lit(float(FANOUT) ** level)) for level in levels))
-        column, row = (F.floor(F.col(axis) * F.col("_scale")) for axis in (x, y))
-        probes = (
-            rows.select("*", F.inline(scales).alias("_level", "_scale"))
-            .where(F.col("_level") <= finest)
-            .withColumn("cell", _cell_key(F.col("_level"), column, row))
-            .drop("_level", "_scale")
-        )
+        probes = with_cells(rows, x, y, levels, finest)
         if self.is_broadcast:
             return balanced_join(probes, self.entries, "cell", "inner", condition, sum(self.level_bytes.values()))
         return salted_join(probes, self.entries, "cell", "inner", condition, keep_lane=True)

@@ -29,7 +29,7 @@ _DEFAULT_BYTES_PER_CORE = 32 << 20
 
 _SAMPLES_PER_TASK = 200
 # Hot keys are listed by a hash in this range, so the list stays small however many of them there are.
-_HOT_SLOTS = 1 << 16
+HOT_SLOTS = 1 << 16
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -116,10 +116,10 @@ def rebalanced_by(df: DataFrame, key: str) -> DataFrame:
 def _slot(df: DataFrame, key: str) -> Column:
     """Integers are widened first, because equal ones of different widths join but hash differently."""
     value = F.col(key).cast("long") if isinstance(df.schema[key].dataType, IntegralType) else F.col(key)
-    return F.pmod(F.hash(value), F.lit(_HOT_SLOTS))
+    return F.pmod(F.hash(value), F.lit(HOT_SLOTS))
 
 
-def _hot_slots(rows: DataFrame, key: str) -> list[tuple]:
+def hot_slots(rows: DataFrame, key: str) -> list[tuple]:
     """The slots of the keys with more rows than one task should take, each with the tasks its hottest key needs."""
     rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
     fraction = min(_SAMPLES_PER_TASK / rows_per_task, 1.0)
@@ -155,7 +155,7 @@ def salted_join(
     therefore the same when a lost task is run again. `how` must not preserve the rows of `other`. With `keep_lane` the
     salt stays as `_lane`, and grouping by the key, the lane and anything else needs no further shuffle.
     """
-    hot = _hot_slots(rows, key)
+    hot = hot_slots(rows, key)
     if not hot:
         joined = _join(rows, other.hint("merge"), [key], how, condition).withColumn("_lane", F.lit(0))
     else:

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from gazetile.operators.skew import MAX_BROADCAST_BYTES, MIN_BYTES_PER_CORE, ROWS_PER_TASK
 from tests.support.jts import Jts
+from tests.support.session import settings
 from tests.support.world import World
 
 # These make small inputs take the paths meant for huge ones: no spreading, and shuffle joins with hot keys salted.
@@ -34,6 +35,7 @@ def spark(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFacto
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Not UTC, to show that days and hours do not depend on the session's zone.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
@@ -57,27 +59,17 @@ def world(folder: str, jts: Jts) -> World:
     return World(folder, jts)
 
 
-def _with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
 @pytest.fixture
 def without_broadcasts(spark: SparkSession) -> Iterator[None]:
-    yield from _with_settings(spark, AS_IF_HUGE)
+    with settings(spark, AS_IF_HUGE):
+        yield
 
 
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep Spark from merging the tiny partitions of a test into one."""
-    yield from _with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 @pytest.fixture(params=["broadcast", "shuffle"])
