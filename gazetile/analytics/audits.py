@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gazetile.analytics.hierarchy import declared_parents
 from gazetile.functions import properties
 from gazetile.functions.geometry import area, has_surface, inner_point, surfaces
-from gazetile.functions.json_values import json_type
 from gazetile.operators.containment import containment
 from gazetile.operators.copies import Copies
 from gazetile.operators.coverage import covered_areas
@@ -48,7 +47,7 @@ def integrity_problems(places: DataFrame, stored_properties: DataFrame) -> DataF
     """Rows (id, problem) wherever a place and its properties are missing, unreadable or in disagreement."""
     claimed = read_members(
         stored_properties,
-        readable=F.col("properties").isNotNull(),
+        readable=properties.is_readable(),
         own_id=properties.place_id(),
         own_name=properties.place_name(),
         own_layer=properties.place_layer(),
@@ -68,12 +67,12 @@ def integrity_problems(places: DataFrame, stored_properties: DataFrame) -> DataF
 
 def property_profile(places: DataFrame, stored_properties: DataFrame) -> DataFrame:
     """How many places of each layer have each top-level member with each JSON type."""
-    members = read_members(stored_properties, members=F.col("properties").cast("map<string, variant>"))
+    members = read_members(stored_properties, members=properties.member_types())
     return (
         members.join(places.select("id", "layer"), "id")
-        .select("layer", F.explode_outer("members").alias("member", "value"))
+        .select("layer", F.explode_outer("members").alias("member", "json_type"))
         .where(F.col("member").isNotNull())
-        .groupBy("layer", "member", json_type(F.col("value")).alias("json_type"))
+        .groupBy("layer", "member", "json_type")
         .agg(F.count("*").alias("n_places"))
     )
 

@@ -27,12 +27,7 @@ def _members(root: Column) -> Column:
 
 
 def _part(member: Column) -> Column:
-    """A simple geometry's `kind`, and its positions `nested` like a multipolygon's. One that is not finite is null."""
-
-    def position(xyz: Column) -> Column:
-        is_finite = (F.size(xyz) >= 2) & F.forall(xyz, lambda value: F.abs(value) < math.inf)
-        return F.when(is_finite, F.struct(xyz[0].alias("x"), xyz[1].alias("y")))
-
+    """A simple geometry's `kind`, and its `numbers` nested like a multipolygon's."""
     kind = F.try_variant_get(member, "$.type", "string")
     value_types = F.schema_of_variant(F.try_variant_get(member, "$.coordinates", "variant"))
     numbers = F.when(value_types.rlike("STRING|BOOLEAN|VARIANT"), None)
@@ -41,8 +36,18 @@ def _part(member: Column) -> Column:
         for _ in range(DEPTHS["MultiPolygon"] - depth):
             coordinates = F.array(coordinates)
         numbers = numbers.when(kind == name, coordinates)
-    nested = F.transform(numbers, lambda paths: F.transform(paths, lambda path: F.transform(path, position)))
-    return F.struct(kind.alias("kind"), nested.alias("nested"))
+    return F.struct(kind.alias("kind"), numbers.alias("numbers"))
+
+
+def _with_positions(part: Column) -> Column:
+    """A part's `kind`, and its numbers as `nested` positions. One that is not finite is null."""
+
+    def position(xyz: Column) -> Column:
+        is_finite = (F.size(xyz) >= 2) & F.forall(xyz, lambda value: F.abs(value) < math.inf)
+        return F.when(is_finite, F.struct(xyz[0].alias("x"), xyz[1].alias("y")))
+
+    nested = F.transform(part.numbers, lambda paths: F.transform(paths, lambda path: F.transform(path, position)))
+    return F.struct(part.kind.alias("kind"), nested.alias("nested"))
 
 
 def _are_readable(parts: Column) -> Column:
@@ -59,11 +64,12 @@ def _are_readable(parts: Column) -> Column:
 
 
 @cache
-def from_geojson(variant: str) -> Column:
+def from_geojson(variant: str, decoded: str | None = None) -> Column:
     """The geometry in a variant column, without third coordinates, or null if it is not readable.
 
     Readable means one of the seven types, at least one vertex, finite numbers only, closed rings of four or more
-    vertices and lines of two or more. It does not mean valid.
+    vertices and lines of two or more. It does not mean valid. Where the struct column `decoded` is not null, its `kind`
+    and `parts` are taken instead of the variant's.
     """
 
     def joined(kind: Column, parts: Column) -> Column:
@@ -77,7 +83,10 @@ def from_geojson(variant: str) -> Column:
     def read(root: Column) -> Column:
         kind = F.try_variant_get(root, "$.type", "string")
         parts = F.transform(F.when(kind == COLLECTION, _members(root)).otherwise(F.array(root)), _part)
-        return F.get(F.transform(F.filter(F.array(parts), _are_readable), partial(joined, kind)), 0)
+        if decoded is not None:
+            kind, parts = F.coalesce(f"{decoded}.kind", kind), F.coalesce(f"{decoded}.parts", parts)
+        readable = F.filter(F.array(F.transform(parts, _with_positions)), _are_readable)
+        return F.get(F.transform(readable, partial(joined, kind)), 0)
 
     # Transforming a one-element array has Spark compute that element once, however often the function uses it.
     return F.transform(F.array(variant), read)[0]

@@ -32,12 +32,11 @@ def _with_end_mark(text: Column) -> Column:
     return F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, mark))
 
 
-def parse_object(spark: SparkSession, text: Column) -> Column:
-    """The variant of a text that is exactly one JSON object and fits into a variant's 128 MiB, else null.
+def parse_object(text: Column) -> Column:
+    """The variant of a text that is exactly one JSON object, else null.
 
-    Of members with the same name the last counts. Spark has only a session setting for that, which this turns on.
+    It is also null for an object beyond the limits of Spark's parser, which `gazetile.kernels.documents` lists.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def unless_more_follows(pair: Column) -> Column:
         return F.when(F.try_variant_get(F.get(pair, 1), "$['end of text']", "long") == F.xxhash64(text), pair[0])
@@ -45,21 +44,15 @@ def parse_object(spark: SparkSession, text: Column) -> Column:
     return F.transform(F.array(F.from_json(_with_end_mark(text), "array<variant>", _STRICT)), unless_more_follows)[0]
 
 
-def is_one_object(text: Column) -> Column:
-    """Whether a text is exactly one JSON object, of any size and depth. Nothing of it is kept. Never null."""
-    options = {**_STRICT, "maxNestingDepth": _NO_LIMIT, "maxNumLen": _NO_LIMIT}
-    marks = F.from_json(_with_end_mark(text), "array<struct<`end of text`: long>>", options)
-    return F.get(marks, 1)["end of text"].eqNullSafe(F.xxhash64(text))
+def member_text(text: Column, name: str) -> Column:
+    """The JSON text of an object's member that is itself an object. A variant would turn a 5.0 in it into 5."""
+    return F.from_json(text, f"`{name}` string", _STRICT)[name]
 
 
-def parse_members(text: Column, schema: str) -> Column:
-    """Just the members in `schema` of a text that is known to be one object, or null if one of them is too large.
-
-    All other members are skipped, however large they are.
-    """
-    options = {**_STRICT, "columnNameOfCorruptRecord": "refused text"}
-    members = F.from_json(text, f"{schema}, `refused text` string", options)
-    return F.get(F.filter(F.array(members), lambda found: found["refused text"].isNull()), 0)
+def path_steps(path: str) -> list[str | int]:
+    """The member names and list positions of a JSON path, spelt as for `at_path`."""
+    steps = re.finditer(r"""\[(\d+)\]|\['([^']*)'\]|\["([^"]*)"\]|\."([^"]*)"|\.([^.\[]+)""", path)
+    return [int(step[1]) if step[1] else step[step.lastindex] for step in steps]
 
 
 def at_path(value: Column | str, path: str) -> Column:

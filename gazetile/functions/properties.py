@@ -1,4 +1,8 @@
-"""What the members of a feature's properties mean. Each function reads a variant column named `properties`."""
+"""What the members of a feature's properties mean.
+
+Each function reads the columns that `gazetile.operators.features` adds: the variant `properties`, or where Spark's
+parser refused the text, the `members` of the struct `reread`.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gazetile.functions.coordinates import parse_decimal
-from gazetile.functions.json_values import as_boolean, as_integer, as_number, as_text, at_path
+from gazetile.functions.json_values import as_boolean, as_integer, as_number, as_text, at_path, json_type
 
 # Member names of the delivery format.
 ID = "wof:id"
@@ -25,8 +29,32 @@ PREFERRED_NAMES = "name:{language}_x_preferred"
 DECISIVE = (ID, NAME, PLACETYPE, SUPERSEDED_BY, IS_CURRENT, AREA)
 
 
-def _member(name: str, element: str = "") -> Column:
-    return at_path("properties", f"$['{name}']{element}")
+def _parsed(name: str, first: bool) -> Column:
+    return at_path("properties", f"$['{name}'][0]" if first else f"$['{name}']")
+
+
+def _reread(name: str, first: bool) -> Column:
+    return F.try_element_at("reread.members", F.lit(name))["first" if first else "own"]
+
+
+def _member(name: str, first: bool = False) -> Column:
+    """A member or its `first` element, as a variant to read anything but text from."""
+    return F.coalesce(_parsed(name, first), F.parse_json(_reread(name, first)["stand_in"]))
+
+
+def _text(name: str, first: bool = False) -> Column:
+    return F.coalesce(as_text(_parsed(name, first)), _reread(name, first)["text"])
+
+
+def is_readable() -> Column:
+    return F.isnotnull("properties") | F.isnotnull("reread")
+
+
+def member_types() -> Column:
+    """A map from the name of every member to its JSON type."""
+    reread = F.transform_values("reread.members", lambda _, member: F.parse_json(member["own"]["stand_in"]))
+    members = F.coalesce(F.col("properties").cast("map<string, variant>"), reread)
+    return F.transform_values(members, lambda _, value: json_type(value))
 
 
 def _positive_integer(name: str) -> Column:
@@ -39,22 +67,22 @@ def place_id() -> Column:
 
 
 def place_name() -> Column:
-    return as_text(_member(NAME))
+    return _text(NAME)
 
 
 def place_layer() -> Column:
-    return as_text(_member(PLACETYPE))
+    return _text(PLACETYPE)
 
 
 def is_retired() -> Column:
     """True only for the integer 0, the text "0" and false. Never null."""
     flag = _member(IS_CURRENT)
-    return F.coalesce(as_integer(flag) == 0, as_text(flag) == "0", ~as_boolean(flag), F.lit(False))
+    return F.coalesce(as_integer(flag) == 0, _text(IS_CURRENT) == "0", ~as_boolean(flag), F.lit(False))
 
 
 def reported_area() -> Column:
     """The area that the source claims, as a number or as decimal text."""
-    return F.coalesce(as_number(_member(AREA)), parse_decimal(as_text(_member(AREA))))
+    return F.coalesce(as_number(_member(AREA)), parse_decimal(_text(AREA)))
 
 
 def declared_parent() -> Column:
@@ -68,7 +96,7 @@ def population() -> Column:
 
 def successor() -> Column:
     """The first id that supersedes this one."""
-    return as_integer(_member(SUPERSEDED_BY, "[0]"))
+    return as_integer(_member(SUPERSEDED_BY, first=True))
 
 
 def label_longitude() -> Column:
@@ -81,5 +109,5 @@ def label_latitude() -> Column:
 
 def preferred_name(language: str) -> Column:
     """The first name listed for a language, unless it is empty."""
-    name = as_text(_member(PREFERRED_NAMES.format(language=language), "[0]"))
+    name = _text(PREFERRED_NAMES.format(language=language), first=True)
     return F.when(name != "", name)

@@ -1,16 +1,27 @@
-"""From raw feature files (path, content) to places, with a verdict on every file."""
+"""From raw feature files (path, content) to places, with a verdict on every file.
+
+Spark parses all JSON. Only the texts that it refuses go to Python for a second read without limits, so that neither the
+size nor the shape of sound JSON changes a result.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, MapType
 
 from gazetile.functions import computed_once, properties
 from gazetile.functions.geojson import from_geojson
-from gazetile.functions.json_values import READERS, at_path, is_one_object, parse_members, parse_object
+from gazetile.functions.json_values import READERS, at_path, member_text, parse_object, path_steps
+from gazetile.kernels import documents
 from gazetile.operators.skew import balanced_join, row_bytes, spread
+from gazetile.schemas import DOUBLE, INT, STRING, struct
 from gazetile.session import materialize_measured
 
 FEATURE_SUFFIX = ".geojson"
@@ -19,7 +30,12 @@ ACCEPTED = "accepted"
 RETIRED = "retired"
 ZERO_AREA = "zero_area"
 DUPLICATE = "duplicate_id"
-FAULTY = ("bad_json", "too_large", "no_id", "no_name", "bad_geometry")
+FAULTY = ("bad_json", "no_id", "no_name", "bad_geometry")
+
+_SUMMARY = struct(stand_in=STRING, text=STRING)
+_MEMBERS = MapType(STRING, struct(own=_SUMMARY, first=_SUMMARY))
+_PART = struct(kind=STRING, numbers=ArrayType(ArrayType(ArrayType(ArrayType(DOUBLE)))))
+_FEATURE = struct(members=_MEMBERS, blob=STRING, geometry=struct(kind=STRING, parts=ArrayType(_PART)))
 
 
 def is_feature_file() -> Column:
@@ -30,32 +46,76 @@ def is_accepted() -> Column:
     return F.col("verdict") == ACCEPTED
 
 
+def _second_read(text: Column, parsed: str, describe: Callable[[dict], Any], result: DataType) -> Column:
+    """What `describe` makes of a text that is one JSON object although the column `parsed` is null. Else null."""
+
+    def read(refused: pa.Array) -> pa.Array:
+        objects = (documents.read_object(content) if content else None for content in refused.to_pylist())
+        return pa.array([None if found is None else describe(found) for found in objects], to_arrow_type(result))
+
+    return computed_once(F.arrow_udf(read, result)(F.when(F.isnull(parsed), text.cast("binary"))))
+
+
 def with_document(files: DataFrame, content: str = "content") -> DataFrame:
-    """Add the variants `document`, `properties` and `geometry`. All are null unless the content is one JSON object.
+    """Add the columns that `gazetile.functions.properties`, `feature_geometry` and `properties_text` read.
 
-    Of an object too large for one variant, they hold the geometry and the properties that an import decides by.
+    These are the variants `document`, `properties` and `geometry`, or else the struct `reread`. All are null unless the
+    content is one JSON object.
     """
-    spark, text = files.sparkSession, F.col(content)
-    decisive = ", ".join(f"`{name}`: variant" for name in properties.DECISIVE)
-    essentials = F.to_json(parse_members(text, f"properties struct<{decisive}>, geometry variant"))
-    document = F.coalesce(parse_object(spark, text), F.when(is_one_object(text), parse_object(spark, essentials)))
-    parsed = files.withColumn("document", computed_once(document))
-    return parsed.withColumns({name: at_path("document", f"$.{name}") for name in ("properties", "geometry")})
+    text, describe = F.col(content), partial(documents.feature, properties.DECISIVE)
+    return (
+        files.withColumn("document", computed_once(parse_object(text)))
+        .withColumn("reread", _second_read(text, "document", describe, _FEATURE))
+        .withColumns({name: at_path("document", f"$.{name}") for name in ("properties", "geometry")})
+    )
+
+
+def feature_geometry() -> Column:
+    return from_geojson("geometry", "reread.geometry")
+
+
+def properties_text() -> Column:
+    """The whole properties object of `content` as JSON."""
+    return F.coalesce("reread.blob", F.when(F.isnotnull("document"), member_text(F.col("content"), "properties")))
 
 
 def read_members(stored: DataFrame, **members: Column) -> DataFrame:
     """From a properties table, `id` and the given `gazetile.functions.properties` columns. Blobs are parsed once."""
-    parsed = spread(stored).withColumn("properties", computed_once(parse_object(stored.sparkSession, F.col("blob"))))
-    return parsed.select(F.col("place_id").alias("id"), *(member.alias(name) for name, member in members.items()))
+    return (
+        spread(stored)
+        .withColumn("properties", computed_once(parse_object(F.col("blob"))))
+        .withColumn("reread", _second_read(F.col("blob"), "properties", documents.members, struct(members=_MEMBERS)))
+        .select(F.col("place_id").alias("id"), *(member.alias(name) for name, member in members.items()))
+    )
+
+
+def with_member_count(rows: DataFrame, name: str) -> DataFrame:
+    """Add the number of members of the object in `blob`, which is null for anything else."""
+    counted = rows.withColumn(name, F.array_size(F.array_distinct(F.json_object_keys("blob"))))
+    recounted = counted.withColumn("_recounted", _second_read(F.col("blob"), name, len, INT))
+    return recounted.withColumn(name, F.coalesce(name, "_recounted")).drop("_recounted")
 
 
 def extract_json(files: DataFrame, fields: Mapping[str, tuple[str, str]]) -> DataFrame:
     """One row per feature file: its path, and a column for each `name: (JSON path, type)` of `fields`.
 
-    The types are integer, number, text, boolean and json. A value of another type gives null.
+    The types are integer, number, text, boolean and json. A value of another type gives null. Of a document that is too
+    much for Spark's parser, the second read brings back just the values at these paths, however large they are.
     """
-    values = [READERS[kind](at_path("document", path)).alias(name) for name, (path, kind) in fields.items()]
-    return with_document(spread(files.where(is_feature_file()))).select("path", *values)
+
+    def value(number: int, path: str, kind: str) -> Column:
+        parsed, reread = at_path("document", path), F.get("reread", number)
+        if kind in ("text", "json"):
+            return F.coalesce(READERS[kind](parsed), reread["text"])
+        return READERS[kind](F.coalesce(parsed, F.parse_json(reread["stand_in"])))
+
+    describe = partial(documents.chosen_values, [(path_steps(path), kind == "json") for path, kind in fields.values()])
+    return (
+        spread(files.where(is_feature_file()))
+        .withColumn("document", computed_once(parse_object(F.col("content"))))
+        .withColumn("reread", _second_read(F.col("content"), "document", describe, ArrayType(_SUMMARY)))
+        .select("path", *(value(number, *field).alias(name) for number, (name, field) in enumerate(fields.items())))
+    )
 
 
 def flag_zero_area(files: DataFrame) -> DataFrame:
@@ -68,12 +128,10 @@ def parse_features(files: DataFrame, drop_zero_area: bool = False) -> DataFrame:
     """Add id, name, layer, geom, blob and a `verdict` to each feature file, judging every file on its own.
 
     The verdict is the first that applies of bad_json, zero_area (if asked for), retired, no_id, no_name and
-    bad_geometry, or else accepted. Sound JSON is too_large only if its geometry and name alone exceed 128 MiB, or it
-    nests over 1,000 deep or has a number of over 1,000 digits. Store the result before filtering it, or Spark will
-    parse more than once.
+    bad_geometry, or else accepted. Store the result before filtering it, or Spark will parse more than once.
     """
     verdict = (
-        F.when(F.col("document").isNull(), F.when(is_one_object(F.col("content")), "too_large").otherwise("bad_json"))
+        F.when(F.isnull("document") & F.isnull("reread"), "bad_json")
         .when(properties.reported_area() == 0 if drop_zero_area else F.lit(False), ZERO_AREA)
         .when(properties.is_retired(), RETIRED)
         .when(F.col("id").isNull(), "no_id")
@@ -85,9 +143,8 @@ def parse_features(files: DataFrame, drop_zero_area: bool = False) -> DataFrame:
         "id": properties.place_id(),
         "name": properties.place_name(),
         "layer": properties.place_layer(),
-        "geom": from_geojson("geometry"),
-        # Taken from the text, because a variant would turn 5.0 into 5 and so into an integer.
-        "blob": F.when(F.col("document").isNotNull(), parse_members(F.col("content"), "properties string").properties),
+        "geom": feature_geometry(),
+        "blob": properties_text(),
     }
     parsed = with_document(spread(files.where(is_feature_file()))).withColumns(columns)
     return parsed.select(*files.columns, *columns, verdict.alias("verdict"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gazetile.analytics.audits import place_overview
 from gazetile.functions.geojson import to_geojson
 from gazetile.functions.geometry import BOX_COLUMNS, area, vertex_count
+from gazetile.operators.features import with_member_count
 from gazetile.operators.lookup import PLACE_COLUMNS
 from gazetile.operators.repair import repair
 from gazetile.operators.tiling import Tiling
@@ -48,9 +49,8 @@ def import_feature_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.schema(INPUTS["feature_files"]).parquet(f"{folder}/feature_files.parquet")
     store = GazetteerStore(spark, scratch_path(spark, "gazetteer"))
     ingest.import_files(files, store.create())
-    n_properties = F.size(F.json_object_keys("blob")).alias("n_properties")
-    overview = place_overview(store.load())
-    return overview.select(*PLACE_COLUMNS, "path", "geom.kind", "n_vertices", *BOX_COLUMNS, n_properties)
+    overview = with_member_count(place_overview(store.load()), "n_properties")
+    return overview.select(*PLACE_COLUMNS, "path", "geom.kind", "n_vertices", *BOX_COLUMNS, "n_properties")
 
 
 def append_feature_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,12 +6,14 @@ every file, so tasks list and open the tree themselves.
 
 from __future__ import annotations
 
+import os
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,31 +27,50 @@ from gazetile.sources.store import TableStore
 _LISTED = struct(path=STRING, modified_at=TIMESTAMP, size=LONG, is_folder=BOOLEAN)
 _READ = struct(path=STRING, modified_at=TIMESTAMP, content=BINARY)
 
+# A task goes on into this many folders that it finds, and a few more for each that it was given.
 _FOLDERS_PER_TASK = 1024
+_FOLDERS_PER_GIVEN = 8
+_PAGE_NAMES = 10_000
 _BYTES_PER_TASK = 128 << 20
 _BYTES_PER_BATCH = 16 << 20
 # Opening a file takes about as long as reading this much.
 _OPEN_BYTES = 64 << 10
 
 
-def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _children(storage: FileSystem, folder: str) -> Iterator[FileInfo]:
+    """What a folder holds. A mounted one is read a page at a time. Arrow lists one of any other storage only whole."""
+    if not isinstance(storage, LocalFileSystem):
+        yield from storage.get_file_info(FileSelector(folder))
+        return
+    with os.scandir(folder) as entries:
+        for page in batched(entries, _PAGE_NAMES):
+            yield from storage.get_file_info([entry.path for entry in page])
+
+
+def _walk(root: str, folders: Iterator[str]) -> Iterator[dict]:
     """The feature files in and below some folders. A task lists only its share, and hands the other folders back."""
-    storage, top = storage_in_task(root)
-    schema = to_arrow_schema(_LISTED)
-    pending = deque(path for batch in batches for path in batch["path"].to_pylist())
-    files, n_left = [], max(_FOLDERS_PER_TASK, 8 * len(pending))
-    while pending and n_left:
-        folder, n_left = pending.popleft(), n_left - 1
-        for entry in storage.get_file_info(FileSelector(f"{top}/{folder}")):
-            path = folder + entry.base_name
-            if entry.type == FileType.Directory:
-                pending.append(f"{path}/")
-            elif entry.is_file and path.endswith(FEATURE_SUFFIX):
-                files.append({"path": path, "modified_at": entry.mtime, "size": entry.size, "is_folder": False})
-        if len(files) >= 10_000:
-            yield pa.RecordBatch.from_pylist(files, schema)
-            files = []
-    yield pa.RecordBatch.from_pylist(files + [{"path": path, "is_folder": True} for path in pending], schema)
+    (storage, top), pending = storage_in_task(root), deque()
+    n_spare = _FOLDERS_PER_TASK
+    for given in folders:
+        pending.append(given)
+        n_spare += _FOLDERS_PER_GIVEN
+        while pending:
+            folder = pending.popleft()
+            for entry in _children(storage, f"{top}/{folder}"):
+                path = folder + entry.base_name
+                if entry.is_file and path.endswith(FEATURE_SUFFIX):
+                    yield {"path": path, "modified_at": entry.mtime, "size": entry.size, "is_folder": False}
+                elif entry.type == FileType.Directory and n_spare and len(pending) < _PAGE_NAMES:
+                    pending.append(f"{path}/")
+                    n_spare -= 1
+                elif entry.type == FileType.Directory:
+                    yield {"path": f"{path}/", "is_folder": True}
+
+
+def _list_folders(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folders = (path for batch in batches for path in batch["path"].to_pylist())
+    for page in batched(_walk(root, folders), _PAGE_NAMES):
+        yield pa.RecordBatch.from_pylist(page, to_arrow_schema(_LISTED))
 
 
 def _list_tree(spark: SparkSession, root: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazetile.functions import properties
-from gazetile.functions.geojson import from_geojson, to_geojson
+from gazetile.functions.geojson import to_geojson
 from gazetile.functions.json_values import on_one_line
-from gazetile.operators.features import with_document
+from gazetile.operators.features import feature_geometry, with_document
 from gazetile.operators.skew import spread
 from gazetile.sources.filesystem import literal_glob
 
@@ -34,6 +34,6 @@ def read_jsonl(spark: SparkSession, folder: str) -> DataFrame:
         properties.place_id().alias("id"),
         properties.place_name().alias("name"),
         properties.place_layer().alias("layer"),
-        from_geojson("geometry").alias("geom"),
+        feature_geometry().alias("geom"),
         "line",
     )

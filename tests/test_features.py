@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 import json
+import tracemalloc
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from gazetile.analytics.audits import integrity_problems, property_profile
 from gazetile.functions.geojson import from_geojson, to_geojson
-from gazetile.operators.features import extract_json, flag_zero_area, mark_duplicates, parse_features
+from gazetile.kernels import documents
+from gazetile.operators import features
+from gazetile.operators.features import extract_json, flag_zero_area, mark_duplicates, parse_features, with_member_count
+from gazetile.plans.ingest import import_files
 from gazetile.plans.sql_functions import register_functions
+from gazetile.queries.files import EXTRACTED_FIELDS
 from gazetile.session import materialize
-from gazetile.sources.feature_files import read_feature_files
+from gazetile.sources.feature_files import _list_folders, read_feature_files
+from gazetile.sources.gazetteer import GazetteerStore
 from tests.support.compare import records, rows
 from tests.support.documents import feature_text, read_geometry
 
@@ -52,6 +61,13 @@ def column(df, name: str) -> list:
     return [row[name] for row in sorted(records(df.select("path", name)), key=lambda row: row["path"])]
 
 
+@pytest.fixture(params=["first read", "second read"])
+def either_read(request, monkeypatch) -> None:
+    """In the second case, Spark's parser refuses every text."""
+    if request.param == "second read":
+        monkeypatch.setattr(features, "parse_object", lambda text: F.try_parse_json(F.concat(F.lit("?"), text)))
+
+
 def test_geometries_are_read_strictly_and_written_back_exactly(spark):
     files = files_table(spark, map(json.dumps, READABLE + UNREADABLE))
     parsed = files.withColumn("geom", F.parse_json("content")).withColumn("geom", from_geojson("geom"))
@@ -67,7 +83,7 @@ def test_geometries_are_read_strictly_and_written_back_exactly(spark):
     assert column(rewritten, "text") == written
 
 
-def test_verdicts(spark):
+def test_verdicts(spark, either_read):
     good = feature_text(1)
     cases = {
         "bad_json": [
@@ -79,6 +95,7 @@ def test_verdicts(spark):
             good + good,
             good + ",1",
             good + "]",
+            good.replace("[8, 0]", "[NaN, 0]"),
             good.replace('"', "'"),
         ],
         "retired": [feature_text(None, mz__is_current=flag) for flag in (0, "0", False)],
@@ -106,7 +123,7 @@ def test_size_does_not_make_json_unreadable(spark):
         (feature_text(1, "?"), 21_000_000, ("accepted", 21_000_000, 21)),
         (feature_text(2, src__x="?"), 135_000_000, ("accepted", 9, 135)),
         (feature_text(3, src__x="?")[:-1], 21_000_000, ("bad_json", None, None)),
-        (too_deep, 0, ("too_large", None, None)),
+        (too_deep, 0, ("bad_geometry", 9, 0)),
     ]
     named = [(f"{k}.geojson", *case[:2]) for k, case in enumerate(cases)]
     files = spark.createDataFrame(named, "path string, content string, n int")
@@ -127,12 +144,12 @@ def test_a_folder_tree_gives_every_feature_file_whatever_its_name_or_size(spark,
     assert sorted(rows(read_feature_files(spark, str(tmp_path)).select("path", "content"))) == sorted(contents.items())
 
 
-def test_stored_properties_keep_the_types_of_their_numbers(spark):
+def test_stored_properties_keep_the_types_of_their_numbers(spark, either_read):
     (blob,) = column(parse_features(files_table(spark, [feature_text(1, wof__parent_id=5.0, note=None)])), "blob")
     assert '"wof:parent_id":5.0' in blob and '"note":null' in blob
 
 
-def test_only_a_reported_zero_is_zero_area(spark):
+def test_only_a_reported_zero_is_zero_area(spark, either_read):
     zero, other = [0, 0.0, -0.0, "0", "0.000", "-0e5"], [1e-300, "0.0001", None, "", " 0", "zero", False, [0]]
     files = files_table(spark, [*(feature_text(1, geom__area=area) for area in zero + other), '{"geom:area":0,'])
     assert column(flag_zero_area(files), "zero_area") == [True] * len(zero) + [False] * (len(other) + 1)
@@ -153,7 +170,7 @@ def test_the_lowest_loadable_path_in_byte_order_wins_however_many_copies_there_a
     ]
 
 
-def test_json_paths_take_keys_with_colons_in_either_spelling(spark):
+def test_json_paths_take_keys_with_colons_in_either_spelling(spark, either_read):
     fields = {
         "quoted": ('$.properties."wof:id"', "integer"),
         "bracketed": ("$.properties['wof:name']", "text"),
@@ -162,3 +179,60 @@ def test_json_paths_take_keys_with_colons_in_either_spelling(spark):
     }
     found = extract_json(files_table(spark, [feature_text(7, 'A "b"\né')]), fields).drop("path")
     assert rows(found) == [(7, 'A "b"\né', None, "[8,0]")]
+
+
+# Members that are sound JSON but beyond the limits of Spark's parser.
+UNWIELDY = [f'"{"n" * 50_001}":1.50', f'"digits":{"7" * 1100}', f'"deep":{"[" * 30_000}{"]" * 30_000}']
+
+
+def with_member(content: str, member: str) -> str:
+    return content.replace('"wof:id"', f'{member},"wof:id"')
+
+
+def test_unwieldy_members_are_imported_whole_and_read_back(spark, tmp_path):
+    files = files_table(spark, [with_member(feature_text(n), member) for n, member in enumerate(UNWIELDY)])
+    places, properties, _ = import_files(files, GazetteerStore(spark, str(tmp_path))).load()
+    rest = '"wof:name":"Squareton","wof:placetype":"locality"'
+    expected = [(n, f'{{{member},"wof:id":{n},{rest}}}', 4) for n, member in enumerate(UNWIELDY)]
+    assert sorted(rows(with_member_count(properties, "n"))) == expected
+    assert rows(places.select("n_vertices")) == [(5,)] * 3 and integrity_problems(places, properties).isEmpty()
+    types = dict(rows(property_profile(places, properties).select(F.left("member", F.lit(6)), "json_type")))
+    assert types.items() >= {"nnnnnn": "number", "digits": "number", "deep": "array", "wof:na": "string"}.items()
+
+
+def test_the_second_read_judges_geometries_like_the_first(spark):
+    contents = [json.dumps({"properties": {"wof:id": 1}, "geometry": shape}) for shape in READABLE + UNREADABLE]
+    parsed = parse_features(files_table(spark, [with_member(content, UNWIELDY[1]) for content in contents]))
+    assert column(parsed, "geom") == list(map(read_geometry, READABLE)) + [None] * len(UNREADABLE)
+
+
+def test_only_refused_texts_reach_python_and_the_session_stays_as_it_was(spark, monkeypatch):
+    monkeypatch.setattr(documents, "read_object", None)
+    before = spark.conf.getAll
+    assert column(parse_features(files_table(spark, [feature_text(1)])), "verdict") == ["accepted"]
+    assert spark.conf.getAll == before
+    with pytest.raises(Exception, match="not callable"):
+        parse_features(files_table(spark, ["{"])).collect()
+
+
+def test_any_path_comes_back_from_a_document_too_large_for_a_variant(spark):
+    before, after = feature_text(7, name__qaa_x_preferred=["Näh"], src__x="?").split("?")
+    content = F.concat(F.lit(before), F.repeat(F.lit("x"), F.col("id").cast("int") + 135_000_000), F.lit(after))
+    files = spark.range(1).select(F.lit("a.geojson").alias("path"), content.alias("content"))
+    found = extract_json(files, {**EXTRACTED_FIELDS, "note": ('$.properties."src:x"', "text")})
+    ((*values, geometry, n_chars),) = rows(found.withColumn("note", F.length("note")).drop("path"))
+    assert values == [7, "Squareton", "Näh", "Polygon"] and n_chars == 135_000_000
+    assert json.loads(geometry) == json.loads(before + after)["geometry"]
+
+
+def test_a_flat_folder_is_listed_a_page_at_a_time(tmp_path, monkeypatch):
+    monkeypatch.setattr("gazetile.sources.feature_files._PAGE_NAMES", 100)
+    for number in range(5000):
+        (tmp_path / f"{number:0200d}.geojson").touch()
+    pages = _list_folders(f"file:{tmp_path}", [pa.record_batch({"path": [""]})])
+    sizes = [len(next(pages))]
+    tracemalloc.start()
+    sizes += map(len, pages)
+    _, most_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(sizes) == 5000 and max(sizes) == 100 and most_bytes < 5000 * 200 / 4
