@@ -7,7 +7,10 @@ import hashlib
 import io
 import re
 import tarfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -17,6 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from gazetile.operators.skew import balanced_join, partitioned_by, spread
 from gazetile.schemas import BINARY, INPUTS, LONG, STRING, struct
+from gazetile.session import concurrently, materialize
+from gazetile.sources.bzip2 import tar_stretches
 from gazetile.sources.filesystem import literal_glob, storage_in_task
 
 # An archive's file name is its bundle's name between these two.
@@ -26,6 +31,9 @@ ARCHIVE_SUFFIX = "-latest-bundle.tar.bz2"
 # Kinds of bundle that a release of boundaries leaves out.
 EXCLUDED_KINDS = ("address", "building", "venue", "constituency", "intersection")
 
+# A larger archive is decompressed by one task for every so many bytes.
+SPLIT_BYTES = 16 << 20
+
 _SKIPPED_FILE = "README.txt"
 _BATCH_BYTES = 16 << 20
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -41,7 +49,7 @@ def read_bundle_index(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, source: str) -> DataFrame:
-    """Archives as rows (file_name, content) from a `.parquet` table, or (file_name, location) from a folder.
+    """Archives as rows (file_name, content) from a `.parquet` table, or (file_name, location, length) from a folder.
 
     Archives in a folder are streamed by the tasks that unpack them, so they may be of any size.
     """
@@ -49,7 +57,12 @@ def read_archives(spark: SparkSession, source: str) -> DataFrame:
         return spark.read.schema(INPUTS["bundle_archives"]).parquet(source)
     files = spark.read.format("binaryFile").schema(_BINARY_FILE).option("pathGlobFilter", "*.tar.bz2")
     listed = files.load(literal_glob(source))
-    return listed.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("path").alias("location"))
+    return listed.select(F.substring_index("path", "/", -1), "path", "length").toDF("file_name", "location", "length")
+
+
+def archive_size(archives: DataFrame) -> Column:
+    """The compressed bytes of a row of `read_archives`."""
+    return F.octet_length("content").cast("long") if "content" in archives.columns else F.col("length")
 
 
 def archive_name() -> Column:
@@ -108,28 +121,32 @@ def archive_digests(archives: DataFrame) -> DataFrame:
     return archives.select(bundle_name().alias("bundle"), digest.alias("digest"))
 
 
-def _members(compressed: BinaryIO) -> Iterator[dict]:
-    """The members of an archive, one at a time. Those that are not regular files have no content."""
-    options = {"mode": "r|", "tarinfo": _StrictHeader, "encoding": "utf-8", "errors": "replace"}
-    with bz2.open(compressed) as stream, tarfile.open(fileobj=stream, **options) as tar:
-        for number, member in enumerate(iter(tar.next, None)):
+def _members(stream: BinaryIO, first: int = 0, length: int | None = None) -> Iterator[dict]:
+    """The members of a tar archive from its byte `first` on. Those that are not regular files have no content.
+
+    With a `length`, a member must end exactly there, and nothing before that may bear on later ones.
+    """
+    with tarfile.open(fileobj=stream, mode="r|", tarinfo=_StrictHeader, encoding="utf-8", errors="replace") as tar:
+        for member in iter(tar.next, None):
             path = member.name.lstrip("/").partition("/")[2].lstrip("/")
             if path and path.rpartition("/")[2] != _SKIPPED_FILE:
                 content = tar.extractfile(member).read() if member.isfile() else None
-                yield {"path": path, "member_no": number, "content": content}
+                yield {"path": path, "member_no": first + member.offset, "content": content}
             # Otherwise every header stays in memory.
             tar.members.clear()
-        # A download that is cut off after the last member shows only at the end of the compressed stream.
-        while stream.read(_BATCH_BYTES):
-            pass
+        if length is not None and (tar.offset != length or tar.pax_headers.keys() - {"comment"}):
+            raise tarfile.ReadError("The archive cannot be cut here.")
 
 
 def _member_rows(archive: dict) -> Iterator[dict]:
     """A row per member, and a last row that names the damage if the archive cannot be read to its end."""
-    with _open(archive) as compressed:
+    with _open(archive) as compressed, bz2.open(compressed) as stream:
         try:
-            for member in _members(compressed):
+            for member in _members(stream):
                 yield {"file_name": archive["file_name"], **member}
+            # A download that is cut off after the last member shows only at the end of the compressed stream.
+            while stream.read(_BATCH_BYTES):
+                pass
         except (tarfile.TarError, EOFError, OSError) as error:
             # Any other OSError is the storage failing, and must fail the task so that Spark tries it again.
             if isinstance(error, OSError) and "Invalid data stream" not in str(error):
@@ -137,26 +154,78 @@ def _member_rows(archive: dict) -> Iterator[dict]:
             yield {"file_name": archive["file_name"], "damage": str(error)}
 
 
-def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rows_of_archives(archives: Iterator[dict]) -> Iterator[dict]:
+    return (row for archive in archives for row in _member_rows(archive))
+
+
+class _Joined:
+    """Consecutive pieces of bytes as one file to read from."""
+
+    def __init__(self, pieces: Iterator[bytes]) -> None:
+        self._pieces, self._current = pieces, io.BytesIO()
+
+    def read(self, size: int) -> bytes:
+        while not (data := self._current.read(size)) and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(piece)
+        return data
+
+
+def _rows_of_stretches(pieces: Iterator[dict]) -> Iterator[dict]:
+    for (file_name, first, length), own in groupby(pieces, itemgetter("file_name", "first", "length")):
+        try:
+            for member in _members(_Joined(piece["data"] for piece in own), first, length):
+                yield {"file_name": file_name, **member}
+        except tarfile.TarError as error:
+            yield {"file_name": file_name, "damage": str(error)}
+
+
+def _in_batches(
+    member_rows: Callable[[Iterator[dict]], Iterator[dict]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     schema, rows, n_bytes = to_arrow_schema(_MEMBER), [], 0
-    for archive in (archive for batch in batches for archive in batch.to_pylist()):
-        for row in _member_rows(archive):
-            rows.append(row)
-            n_bytes += tarfile.BLOCKSIZE + len(row.get("content") or b"")
-            if n_bytes > _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows, n_bytes = [], 0
+    for row in member_rows(given for batch in batches for given in batch.to_pylist()):
+        rows.append(row)
+        n_bytes += tarfile.BLOCKSIZE + len(row.get("content") or b"")
+        if n_bytes > _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows, n_bytes = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def unpack(archives: DataFrame, working_path: str) -> tuple[DataFrame, DataFrame]:
+def _written(rows: DataFrame, member_rows: Callable[[Iterator[dict]], Iterator[dict]], path: str) -> DataFrame:
+    rows.mapInArrow(partial(_in_batches, member_rows), _MEMBER).write.parquet(path)
+    return rows.sparkSession.read.schema(_MEMBER).parquet(path)
+
+
+def _members_of_large(archives: DataFrame, split_bytes: int, path: str) -> DataFrame | None:
+    """The member rows of archives that many tasks share. One that proves irregular is read again from start to end."""
+    size = archive_size(archives)
+    if not (n_tasks := archives.agg(F.sum(F.ceil(size / split_bytes))).first()[0]):
+        return None
+    pieces, irregular = tar_stretches(archives, size, split_bytes, n_tasks, f"{path}/blocks")
+    in_order = pieces.repartition(n_tasks, "file_name", "first").sortWithinPartitions("file_name", "first", "offset")
+    members = _written(in_order, _rows_of_stretches, f"{path}/split")
+    irregular = materialize(irregular.union(members.where(F.isnotnull("damage")).select("file_name")).distinct())
+    again = spread(balanced_join(archives, irregular, "file_name", "semi"))
+    reread = _written(again, _rows_of_archives, f"{path}/irregular")
+    return balanced_join(members, irregular, "file_name", "anti").union(reread)
+
+
+def unpack(archives: DataFrame, working_path: str, split_bytes: int = SPLIT_BYTES) -> tuple[DataFrame, DataFrame]:
     """The regular files (file_name, path, size_bytes, content) of sound archives, and the damaged (file_name, damage).
 
-    Paths lose their top folder, and of two members with one path the later wins. An archive has to be read from start
-    to end by one task, but that task only streams its members to `working_path`. All later work is spread by file.
+    Paths lose their top folder, and of two members with one path the later wins. Tasks stream the members to
+    `working_path`, and all later work is spread by file. An archive of over `split_bytes` is shared by many tasks,
+    with the same result.
     """
-    spread(archives).mapInArrow(_unpack_batches, _MEMBER).write.parquet(working_path)
-    members = archives.sparkSession.read.schema(_MEMBER).parquet(working_path)
+    is_large = archive_size(archives) > split_bytes
+    members, of_large = concurrently(
+        archives.sparkSession,
+        lambda: _written(spread(archives.where(~is_large)), _rows_of_archives, f"{working_path}/whole"),
+        lambda: _members_of_large(archives.where(is_large), split_bytes, working_path),
+    )
+    if of_large is not None:
+        members = members.union(of_large)
     damaged = members.where(F.col("damage").isNotNull()).select("file_name", "damage")
     latest_first = Window.partitionBy("file_name", "path").orderBy(F.desc("member_no"))
     files = (
