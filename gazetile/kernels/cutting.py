@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from gazetile.kernels.arrays import Edges, coordinates, nest, polygons_array, record, runs
+from gazetile.kernels.arrays import Edges, coordinates, edge_boxes, nest, polygons_array, record, runs
 from gazetile.kernels.entries import OUTLINE_EDGE, edge_lists, edges_near_boxes, surface_on_left
-from gazetile.kernels.exact import crossing_points, split_edges
+from gazetile.kernels.exact import crossing_points, odd_crossings, side, split_edges
 from gazetile.kernels.rings import assemble, closed_rings, contacts, even_odd_borders
 
-# Rounded cut vertices can move a tile's border by a few units in the last place, so a tile answers for this much more
-# than its box.
+# Rounded cut vertices can move a tile's border by a few units in the last place, so a tile lists the edges for this
+# much more than it needs.
 TILE_MARGIN = 1e-9
 
+_SIDES = ("xmin", "ymin", "xmax", "ymax")
+
 
 def _loose(a: np.ndarray, b: np.ndarray) -> Edges:
     unnumbered = np.zeros(len(a), np.int64)
@@ -75,16 +78,36 @@ def _quarters(border: Edges, centre: complex) -> tuple[Edges, Edges, Edges, Edge
     return south_west, south_east, north_west, north_east
 
 
-def _leaves(border: Edges, quad: str, max_points: int, depth: int) -> Iterator[tuple[str, list]]:
-    """Quarter a shape, and quarter again up to `depth` times in all while a piece is over the limit."""
-    centre = complex(*(axis.min() + (axis.max() - axis.min()) / 2 for axis in (border.a.real, border.a.imag)))
-    for digit, quarter in enumerate(_quarters(border, centre)):
+class _Leaf(NamedTuple):
+    quad: str
+    shape: list
+    reach: np.ndarray
+
+
+def _leaves(border: Edges, quad: str, max_points: int, depth: int, reach: np.ndarray) -> list[_Leaf]:
+    """Quarter a shape, and quarter again up to `depth` times in all while a piece is over the limit.
+
+    The pieces share out the box `reach`. A cut belongs to the side east or north of it, and an empty quarter or half to
+    its neighbour, since the shape's border may run along the cut.
+    """
+    centre = [axis.min() + (axis.max() - axis.min()) / 2 for axis in (border.a.real, border.a.imag)]
+    found = []
+    for digit, quarter in enumerate(_quarters(border, complex(*centre))):
         n_edges = len(quarter.a)
         polygons = assemble(quarter) if n_edges <= max_points or depth == 1 else []
         if depth > 1 and n_edges + sum(map(len, polygons)) > max_points:
-            yield from _leaves(quarter, f"{quad}{digit}", max_points, depth - 1)
-        elif polygons:
-            yield f"{quad}{digit}", closed_rings(quarter, polygons)
+            found.append(_leaves(quarter, f"{quad}{digit}", max_points, depth - 1, reach))
+        else:
+            found.append([_Leaf(f"{quad}{digit}", closed_rings(quarter, polygons), reach.copy())] if polygons else [])
+    south_west, south_east, north_west, north_east = found
+    west, east = south_west + north_west, south_east + north_east
+    for before, beyond, axis in ((west, east, 0), (south_west, north_west, 1), (south_east, north_east, 1)):
+        if before and beyond:
+            for leaf in before:
+                leaf.reach[2 + axis] = min(leaf.reach[2 + axis], math.nextafter(centre[axis], -math.inf))
+            for leaf in beyond:
+                leaf.reach[axis] = max(leaf.reach[axis], centre[axis])
+    return sum(found, [])
 
 
 def _borders(polygons: pa.Array) -> Iterator[tuple[int, Edges]]:
@@ -98,29 +121,78 @@ def _borders(polygons: pa.Array) -> Iterator[tuple[int, Edges]]:
         yield border.row[start], border.take(slice(start, end))
 
 
-def _uncut_edges(border: Edges, inherited: pa.Scalar, shapes: list[list]) -> tuple[np.ndarray, np.ndarray]:
-    """For each piece, how many of the place's own edges it lists, and which. A tile cut before has `inherited`."""
-    a, b = border.a, border.b
-    if inherited.is_valid:
-        ax, ay, bx, by, _ = (field.to_numpy() for field in inherited.values.flatten())
-        a, b = ax + 1j * ay, bx + 1j * by
-    shells = [coordinates(np.concatenate([rings[0] for rings in shape])) for shape in shapes]
-    low, high = np.array([shell.min(axis=0) for shell in shells]), np.array([shell.max(axis=0) for shell in shells])
-    return edges_near_boxes(a, b, low - TILE_MARGIN, high + TILE_MARGIN)
+def _own_edges(border: Edges, inherited: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    """The two ends of the place's own edges: those of its `border`, or for a piece cut before the `inherited` ones."""
+    if not inherited.is_valid:
+        return border.a, border.b
+    ax, ay, bx, by, _ = (field.to_numpy() for field in inherited.values.flatten())
+    return ax + 1j * ay, bx + 1j * by
 
 
-def cut(polygons: pa.Array, edges: pa.Array, max_points: pa.Array, depth: pa.Array) -> pa.Array:
-    """Each row's pieces in the quarters of its own box, as a list of (quad, polygons, edges). A null row has none."""
-    pieces, n_pieces = [], np.zeros(len(polygons), np.int64)
-    uncut = [(np.empty(0, np.int64), np.empty(0, OUTLINE_EDGE))]
+def _piece_lists(n_pieces: np.ndarray, shapes: list, edges: list, reaches: list, **keys: pa.Array) -> pa.Array:
+    """For each row, the list of its pieces as (keys, polygons, edges, reach)."""
+    listed = edge_lists(np.concatenate([np.empty(0, OUTLINE_EDGE), *edges]), [len(own) for own in edges])
+    reach = record(**dict(zip(_SIDES, np.reshape(reaches, (-1, 4)).T)))
+    return nest(record(**keys, polygons=polygons_array(shapes), edges=listed, reach=reach), n_pieces)
+
+
+def cut(polygons: pa.Array, edges: pa.Array, reaches: pa.Array, max_points: pa.Array, depth: pa.Array) -> pa.Array:
+    """Each row's pieces in the quarters of its own box, as (quad, polygons, edges, reach). A null row has none."""
+    leaves, uncut, n_pieces = [], [], np.zeros(len(polygons), np.int64)
     for row, border in _borders(polygons):
-        if found := list(_leaves(border, "", max_points[row].as_py(), depth[row].as_py())):
+        reach = np.array([*reaches[row].as_py().values()])
+        if found := _leaves(border, "", max_points[row].as_py(), depth[row].as_py(), reach):
+            low, high = np.hsplit(np.array([leaf.reach for leaf in found]), 2)
+            counts, listed = edges_near_boxes(*_own_edges(border, edges[row]), low - TILE_MARGIN, high + TILE_MARGIN)
             n_pieces[row] = len(found)
-            pieces += found
-            uncut.append(_uncut_edges(border, edges[row], [shape for _, shape in found]))
-    counts, listed = map(np.concatenate, zip(*uncut))
-    quads, shapes = pa.array([quad for quad, _ in pieces], pa.string()), polygons_array([shape for _, shape in pieces])
-    return nest(record(quad=quads, polygons=shapes, edges=edge_lists(listed, counts)), n_pieces)
+            leaves += found
+            uncut += np.split(listed, np.cumsum(counts)[:-1])
+    quads = pa.array([leaf.quad for leaf in leaves], pa.string())
+    return _piece_lists(n_pieces, [leaf.shape for leaf in leaves], uncut, [leaf.reach for leaf in leaves], quad=quads)
+
+
+def _meets_box(border: Edges, low: np.ndarray, high: np.ndarray) -> bool:
+    """Whether a surface has any point in a closed box: an edge passes through that, or a corner lies inside."""
+    corners = np.array([complex(x, y) for x in (low[0], high[0]) for y in (low[1], high[1])])
+    edge_low, edge_high = edge_boxes(border)
+    a, b, *_ = border.take(((edge_low <= high) & (low <= edge_high)).all(axis=1))
+    if (np.abs(sum(side(a, b, np.full(len(a), corner)) for corner in corners)) < len(corners)).any():
+        return True
+    return len(odd_crossings(border, np.zeros(1, np.int64), corners[:1], corners[:1])[0]) > 0
+
+
+def _blocks(border: Edges, own: Edges, first: np.ndarray, last: np.ndarray, size: float, width: int) -> Iterator[tuple]:
+    """Halve the grid squares `first` to `last` down to `width` each way. Gives the blocks that the surface touches."""
+    low, high = first * size, (last + 1) * size
+    _, listed = edges_near_boxes(own.a, own.b, low[None] - TILE_MARGIN, high[None] + TILE_MARGIN)
+    own = _loose(listed["a"], listed["b"])
+    if not _meets_box(own, low, high):
+        return
+    if (last - first < width).all():
+        yield (*first, *last), closed_rings(border, assemble(border)), listed, (*low, *np.nextafter(high, -np.inf))
+        return
+    middle = (first + last + 1) // 2
+    for quarter, is_beyond in zip(_quarters(border, complex(*middle * size)), ((0, 0), (1, 0), (0, 1), (1, 1))):
+        start, end = np.where(is_beyond, middle, first), np.where(is_beyond, last, middle - 1)
+        if (start <= end).all():
+            yield from _blocks(quarter, own, start, end, size, width)
+
+
+def cut_along_grid(polygons: pa.Array, edges: pa.Array, spans: pa.Array, size: float, width: int) -> pa.Array:
+    """Each row's pieces in blocks of at most `width` grid squares each way, as (span, polygons, edges, reach).
+
+    A span has the numbers of the first and last square along either axis. A row without one has no pieces.
+    """
+    borders, nothing = dict(_borders(polygons)), _loose(*np.empty((2, 0), complex))
+    pieces, n_pieces = [], np.zeros(len(polygons), np.int64)
+    for row in np.flatnonzero(spans.is_valid()):
+        border, (first, last) = borders.get(row, nothing), np.reshape([*spans[row].as_py().values()], (2, 2))
+        found = list(_blocks(border, _loose(*_own_edges(border, edges[row])), first, last, size, width))
+        n_pieces[row] = len(found)
+        pieces += found
+    own_spans, shapes, uncut, reaches = ([piece[part] for piece in pieces] for part in range(4))
+    span = record(**dict(zip(_SIDES, np.array(own_spans, np.int64).reshape(-1, 4).T)))
+    return _piece_lists(n_pieces, shapes, uncut, reaches, span=span)
 
 
 def clip(polygons: pa.Array, boxes: pa.Array) -> pa.Array:

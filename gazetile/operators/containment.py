@@ -3,7 +3,9 @@
 A place contains another when nothing of that one lies outside it and their interiors meet. Shared borders are fine and
 equal shapes contain each other, so the relation is not a tree. Polygons, lines and points can take either role.
 
-`places` may be rows with a `geom`, or the `outlines` that a gazetteer has stored.
+`places` may be rows with a `geom`, or the `outlines` that a gazetteer has stored. A question about some ids can also be
+given that gazetteer's places table as `stored`. Their boxes are then looked up there, and of `places` only what lies
+near these is read, however many ids there are.
 """
 
 from __future__ import annotations
@@ -13,13 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gazetile.functions import computed_once
 from gazetile.functions.geometry import BOX_COLUMNS, box, shape_columns
 from gazetile.operators.copies import Copies
-from gazetile.operators.grid import PUSHED_BOXES, GridIndex, box_holds, box_index, may_reach_into
+from gazetile.operators.grid import GridIndex, box_cells, box_holds
+from gazetile.operators.patches import near_boxes
 from gazetile.operators.relations import box_fits, outline_index, relate
 from gazetile.operators.skew import balanced_join, row_bytes
 from gazetile.schemas import SHAPE_BOX
-from gazetile.session import materialize_measured
+from gazetile.session import materialize, materialize_measured
 
 
 def containment(
@@ -52,44 +56,49 @@ def all_containment(
     return copies.restore(pairs, "parent_id", "child_id").where(F.col("parent_id") != F.col("child_id"))
 
 
-def candidates(places: DataFrame, ids: DataFrame, inside_asked: bool) -> DataFrame:
+def boxes_of(ids: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct boxes that the places in the `id` column have in a stored places table."""
+    return materialize(stored.join(ids.select("id"), "id", "semi").select(*BOX_COLUMNS).distinct())
+
+
+def candidates(places: DataFrame, ids: DataFrame, inside_asked: bool, stored: DataFrame | None = None) -> DataFrame:
     """The places whose box lies inside, or else around, that of a place in the `id` column. Those are marked `asked`.
 
-    Boxes are matched before any geometry is looked at, and equal ones only once. Where they are stored and few are
-    asked about, Parquet skips by them too, so asking about two distant towns does not read what lies between.
+    Boxes are matched before any geometry is looked at, and equal ones only once. The result is stored, so `places` is
+    read twice in all. Of stored outlines it may lack the entries far from all asked places, which decide nothing.
     """
     sides = next((names for names in (tuple(SHAPE_BOX), BOX_COLUMNS) if names[0] in places.columns), None)
     own_box = F.struct(*(F.col(side).alias(name) for side, name in zip(sides, BOX_COLUMNS))) if sides else box()
-    ids = ids.select("id").distinct()
-    asked_boxes = places.join(ids, "id", "semi").select(own_box.alias("box")).distinct()
-    asked_boxes, found = materialize_measured(asked_boxes, n=F.count("*"))
-    if sides and found["n"] <= PUSHED_BOXES:
-        places = places.where(may_reach_into((row.box for row in asked_boxes.collect()), sides))
-
-    boxed = places.withColumn("box", own_box)
-    all_boxes = boxed.select("box").distinct()
+    ids = ids.select("id", F.lit(True).alias("asked")).distinct()
+    if stored is not None:
+        places = near_boxes(places, boxes_of(ids, stored))
+
+    boxed = places.withColumn("box", computed_once(own_box))
+    marked = boxed.select("id", "box").join(ids, "id", "left")
+    marked = materialize(marked.groupBy("box").agg(F.max("asked").alias("asked")))
+    all_boxes, asked_boxes = marked.select("box"), marked.where(F.col("asked")).select("box")
     outer, inner = (asked_boxes, all_boxes) if inside_asked else (all_boxes, asked_boxes)
     fits = box_holds("box.xmin", "box.ymin") & box_holds("box.xmax", "box.ymax")
-    nested = box_index(outer.select("box.*")).probe(inner, "box.xmin", "box.ymin", fits)
+    nested = GridIndex.of_stored(box_cells(outer.select("box.*"))).probe(inner, "box.xmin", "box.ymin", fits)
     matched = nested.select("box" if inside_asked else F.struct(*BOX_COLUMNS).alias("box")).distinct()
     matched, size = materialize_measured(matched, bytes=F.sum(row_bytes(matched)))
     chosen = balanced_join(boxed, matched, "box", "semi", other_bytes=size["bytes"] or 0).drop("box")
-    return chosen.join(ids.withColumn("asked", F.lit(True)), "id", "left")
+    return materialize(chosen.select("id", *shape_columns(chosen)).join(ids, "id", "left"))
 
 
-def descendants(places: DataFrame, ids: DataFrame) -> DataFrame:
+def descendants(places: DataFrame, ids: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Rows (parent_id, child_id) for all that the places in the `id` column contain. Unknown ids give no rows."""
-    pairs = all_containment(candidates(places, ids, inside_asked=True), ["asked"], parents=F.col("asked"))
+    pairs = all_containment(candidates(places, ids, True, stored), ["asked"], parents=F.col("asked"))
     return pairs.select("parent_id", "child_id")
 
 
-def ancestors(places: DataFrame, ids: DataFrame) -> DataFrame:
+def ancestors(places: DataFrame, ids: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Rows (parent_id, child_id) for all that contains the places in the `id` column."""
-    pairs = all_containment(candidates(places, ids, inside_asked=False), ["asked"], children=F.col("asked"))
+    pairs = all_containment(candidates(places, ids, False, stored), ["asked"], children=F.col("asked"))
     return pairs.select("parent_id", "child_id")
 
 
-def members(places: DataFrame, roots: DataFrame) -> DataFrame:
+def members(places: DataFrame, roots: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Rows (root_id, id) for each known place in the `id` column of `roots`: itself, and all that it contains."""
-    own = roots.select("id").distinct().join(places, "id", "semi").select(F.col("id").alias("root_id"), "id")
-    return own.union(descendants(places, roots))
+    known = roots.select("id").distinct().join(places if stored is None else stored, "id", "semi")
+    return known.select(F.col("id").alias("root_id"), "id").union(descendants(places, roots, stored))

@@ -32,7 +32,7 @@ MAP_LEVELS = range(WORLD_LEVEL, FINEST_LEVEL + 1)
 PUSHED_BOXES = 32
 
 
-def _cell_key(level: Column, column: Column, row: Column) -> Column:
+def cell_key(level: Column, column: Column, row: Column) -> Column:
     """One long per cell. Cells far off the map may share a key, which only adds candidates."""
     mask = 2**BITS_PER_AXIS - 1
     return (
@@ -42,10 +42,11 @@ def _cell_key(level: Column, column: Column, row: Column) -> Column:
     )
 
 
-def cell_at(level: Column, x: str, y: str) -> Column:
+def cell_at(level: Column, x: Column | str, y: Column | str) -> Column:
     """The key of the cell of a level that holds the position in the columns `x` and `y`."""
+    x, y = (F.col(axis) if isinstance(axis, str) else axis for axis in (x, y))
     scale = F.pow(float(FANOUT), level)
-    return _cell_key(level, F.floor(F.col(x) * scale), F.floor(F.col(y) * scale))
+    return cell_key(level, F.floor(x * scale), F.floor(y * scale))
 
 
 def with_cells(
@@ -57,7 +58,7 @@ def with_cells(
     return (
         rows.select("*", F.inline(scales).alias("_level", "_scale"))
         .where(F.col("_level") <= finest)
-        .withColumn("cell", _cell_key(F.col("_level"), column, row))
+        .withColumn("cell", cell_key(F.col("_level"), column, row))
         .drop("_level", "_scale")
     )
 
@@ -81,16 +82,21 @@ def may_reach_into(boxes: Iterable[Sequence[float]], sides: Sequence[str] = BOX_
     return reduce(operator.or_, tests, F.lit(False))
 
 
-def box_cells(boxes: DataFrame) -> DataFrame:
-    """Repeat each row for the cells its box touches: at most nine, on the finest level with cells half its size."""
+def box_cells(boxes: DataFrame, clipped: bool = False) -> DataFrame:
+    """Repeat each row for the cells its box touches: at most nine, on the finest level with cells half its size.
+
+    If `clipped`, each copy keeps only the part of the box that lies in its cell.
+    """
     xmin, ymin, xmax, ymax = map(F.col, BOX_COLUMNS)
     extent = F.greatest((xmax - xmin) / 2, (ymax - ymin) / 2, F.lit(float(FANOUT) ** -FINEST_LEVEL))
-    scale = F.pow(float(FANOUT), "grid_level")
+    scale, column, row = F.pow(float(FANOUT), "grid_level"), F.col("_column"), F.col("_row")
+    within_cell = {"xmin": F.greatest(xmin, column / scale), "xmax": F.least(xmax, (column + 1) / scale)}
+    within_cell |= {"ymin": F.greatest(ymin, row / scale), "ymax": F.least(ymax, (row + 1) / scale)}
     return (
         boxes.withColumn("grid_level", F.floor(-F.log(float(FANOUT), extent)).cast("int"))
         .withColumn("_column", F.explode(F.sequence(F.floor(xmin * scale), F.floor(xmax * scale))))
         .withColumn("_row", F.explode(F.sequence(F.floor(ymin * scale), F.floor(ymax * scale))))
-        .withColumn("cell", _cell_key(F.col("grid_level"), F.col("_column"), F.col("_row")))
+        .withColumns({"cell": cell_key(F.col("grid_level"), column, row), **(within_cell if clipped else {})})
         .drop("_column", "_row")
     )
 

@@ -8,12 +8,13 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazetile import schemas
-from gazetile.functions.geometry import BOX_COLUMNS, shape_columns
+from gazetile.functions.geometry import shape_columns
 from gazetile.functions.layers import layer_rank
 from gazetile.operators.copies import Copies, lowest_id_per_shape
 from gazetile.operators.edges import (
@@ -25,11 +26,11 @@ from gazetile.operators.edges import (
     locate_in_own_shape,
     sum_hits,
 )
-from gazetile.operators.grid import box_cells, box_holds
+from gazetile.operators.grid import box_holds
 from gazetile.operators.shapes import ShapeIndex
 from gazetile.operators.skew import balanced_join, partitioned_by, spread
-from gazetile.operators.tiling import searchable
-from gazetile.session import concurrently
+from gazetile.operators.tiling import searchable, tile_entries
+from gazetile.session import concurrently, materialize
 
 PLACE_COLUMNS = ("id", "name", "layer")
 
@@ -63,18 +64,26 @@ def weighted_index(places: DataFrame) -> ShapeIndex:
 
 
 class TileIndex(ShapeIndex):
-    """The tiles themselves as entries. A point matches a place once, however many of its tiles meet there."""
+    """Tiles as entries. A point lies within the reach of only one tile of a place, and so matches it once.
+
+    Matches have to be made distinct only if some tile was drawn by hand, has no reach and is told by its `loose_quad`.
+    """
 
     def matches(self, points: DataFrame, test: str = COVERED, key: str = "point_id") -> DataFrame:
-        return super().matches(points, test, key).drop("quad").distinct()
+        found = super().matches(points, test, key)
+        return found.drop("loose_quad").distinct() if "loose_quad" in self.entries.columns else found
 
 
 def tile_index(tiles: DataFrame, places: DataFrame | None = None) -> TileIndex:
-    """Tiles answering with the id of their place, and its name and layer if `places` are given. No Python is needed."""
-    rows = searchable(tiles).select("quad", F.col("place_id").alias("id"), *BOX_COLUMNS, "edges")
-    if places is not None:
-        rows = balanced_join(rows, places.select(*PLACE_COLUMNS), "id")
-    return TileIndex.of_computed(box_cells(rows))
+    """Tiles, or a gazetteer's stored `tile_cells`, answering with their place's id, and its name and layer if given."""
+    entries = materialize(tile_entries(tiles)) if "geom" in tiles.columns else tiles
+
+    def measured() -> TileIndex:
+        rows = entries.select("id", "loose_quad", *shape_columns(entries))
+        return TileIndex.of_stored(rows if places is None else balanced_join(rows, places.select(*PLACE_COLUMNS), "id"))
+
+    index, is_disjoint = concurrently(tiles.sparkSession, measured, entries.where(F.isnotnull("loose_quad")).isEmpty)
+    return replace(index, entries=index.entries.drop("loose_quad")) if is_disjoint else index
 
 
 def finite_positions(positions: Iterable[Position]) -> list[Position]:

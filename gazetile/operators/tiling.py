@@ -5,7 +5,9 @@ A tile is keyed by (place_id, quad). Each digit of the quad names a quarter of t
 never renumber anything. Columns other than those of `schemas.TILES` are passed on to a tile's pieces.
 
 A cut vertex has to be rounded, which bends a sloped edge by a hair. So a tile that was cut also lists, in `edges`, the
-place's own edges near its box. Lookups test those, and tiling changes no answer.
+place's own edges near it. Lookups test those, and tiling changes no answer. They hold within the tile's `reach`, a box
+that may be wider than the tile. The reaches of a place's tiles fill its box without overlapping, so a point on a seam
+is answered by exactly one tile.
 """
 
 from __future__ import annotations
@@ -16,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from gazetile.functions.geometry import multipolygon, surfaces, vertex_count, with_box
+from gazetile.functions.geometry import BOX_COLUMNS, multipolygon, surfaces, vertex_count, with_box
 from gazetile.kernels.cutting import TILE_MARGIN, cut
 from gazetile.kernels.entries import BORDER
+from gazetile.operators.grid import box_cells
 from gazetile.operators.skew import partitioned_by, spread
-from gazetile.schemas import EDGES, POLYGONS, STRING, struct
+from gazetile.schemas import EDGES, POLYGONS, REACH, STRING, struct
 
-_PIECES = ArrayType(struct(quad=STRING, polygons=POLYGONS, edges=EDGES))
+_PIECES = ArrayType(struct(quad=STRING, polygons=POLYGONS, edges=EDGES, reach=REACH))
 _RECTANGLE_POINTS = 5
 
 # A tile with more vertices is first cut roughly, and its pieces are dealt out to other tasks.
@@ -52,7 +55,7 @@ def measured(tiles: DataFrame) -> DataFrame:
 def seed_tiles(places: DataFrame, *carried: str) -> DataFrame:
     """One level-0 tile of all the polygons of each place that has any."""
     seeds = surfaces(places).select(F.col("id").alias("place_id"), F.lit("").alias("quad"), "geom", *carried)
-    return measured(seeds.withColumn("edges", F.lit(None).cast(EDGES)))
+    return measured(seeds.withColumns({"edges": F.lit(None).cast(EDGES), "reach": F.lit(None).cast(REACH)}))
 
 
 def searchable(tiles: DataFrame) -> DataFrame:
@@ -69,17 +72,40 @@ def searchable(tiles: DataFrame) -> DataFrame:
     return tiles.withColumns({"edges": F.coalesce("edges", own_edges), **widened})
 
 
+def _may_overlap() -> Column:
+    """Whether a tile is one of several but has no reach, as after being drawn by hand."""
+    return F.isnull("reach") & (F.col("quad") != "")
+
+
+def tile_entries(tiles: DataFrame, *carried: str) -> DataFrame:
+    """The rows of a lookup index over tiles: the place's `id`, and for each grid cell the edges that matter in it.
+
+    They are made without Python or a shuffle. A tile that may overlap others of its place is told by `loose_quad`.
+    """
+    xmin, ymin, xmax, ymax = map(F.col, BOX_COLUMNS)
+
+    def may_cross_a_ray(edge: Column) -> Column:
+        is_level = (F.least(edge.ay, edge.by) <= ymax) & (F.greatest(edge.ay, edge.by) >= ymin)
+        return is_level & (F.greatest(edge.ax, edge.bx) >= xmin)
+
+    reach = (F.coalesce(f"reach.{side}", side).alias(side) for side in BOX_COLUMNS)
+    loose_quad = F.when(_may_overlap(), F.col("quad")).alias("loose_quad")
+    columns = F.col("place_id").alias("id"), *carried, loose_quad, *reach, "edges"
+    reached = searchable(tiles).select(*columns).where((xmin <= xmax) & (ymin <= ymax))
+    return box_cells(reached, clipped=True).withColumn("edges", F.filter("edges", may_cross_a_ray))
+
+
 def _quartered(tiles: DataFrame, max_points: Column, depth: Column) -> DataFrame:
     """Quarter each tile over the limit, up to `depth` times. The geometry of the others never leaves the JVM."""
     too_complex = (F.col("complexity") > max_points) & (depth > 0)
-    whole = F.array(F.struct(F.lit("").alias("quad"), "geom.polygons", "edges"))
+    whole = F.array(F.struct(F.lit("").alias("quad"), "geom.polygons", "edges", "reach"))
     shape = (F.when(too_complex, F.col(name)) for name in ("geom.polygons", "edges"))
-    pieces = F.arrow_udf(cut, _PIECES)(*shape, max_points, depth)
+    pieces = F.arrow_udf(cut, _PIECES)(*shape, F.coalesce("reach", F.struct(*BOX_COLUMNS)), max_points, depth)
     return measured(
         tiles.withColumn("_pieces", F.when(too_complex, pieces).otherwise(whole))
         .withColumn("_piece", F.explode_outer("_pieces"))
         .where(F.col("_piece").isNotNull())
-        .withColumn("edges", F.col("_piece.edges"))
+        .withColumns({"edges": F.col("_piece.edges"), "reach": F.when(~_may_overlap(), F.col("_piece.reach"))})
         .withColumns({"quad": F.concat("quad", "_piece.quad"), "geom": multipolygon("_piece.polygons")})
         .drop("_pieces", "_piece")
     )

@@ -1,4 +1,4 @@
-"""Copying parts of a gazetteer into smaller ones. Places are copied whole and the source is only read."""
+"""Copying parts of a gazetteer into smaller ones, and keeping those current. Places are always copied whole."""
 
 from __future__ import annotations
 
@@ -6,25 +6,83 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazetile.functions.geometry import BOX_COLUMNS
-from gazetile.operators.containment import members
+from gazetile.operators.containment import ancestors, boxes_of, members
 from gazetile.operators.grid import box_index, box_join
-from gazetile.operators.skew import balanced_join
-from gazetile.session import materialize
+from gazetile.operators.patches import near_boxes
+from gazetile.operators.skew import balanced_join, with_group_totals
+from gazetile.operators.tiling import Tiling
+from gazetile.plans.maintenance import upsert
+from gazetile.session import concurrently, materialize
 from gazetile.sources.gazetteer import ExtractStore, Gazetteer, GazetteerStore
 
 
-def extract_regions(source: Gazetteer, roots: DataFrame, output: ExtractStore, complete: bool = False) -> ExtractStore:
+def _near(source: Gazetteer, roots: DataFrame) -> Gazetteer:
+    return source._replace(places=near_boxes(source.places, boxes_of(roots, source.places)))
+
+
+def extract_regions(
+    source: Gazetteer, roots: DataFrame, output: ExtractStore, complete: bool = False, outlines: DataFrame | None = None
+) -> ExtractStore:
     """Give each place in the `id` column of `roots` a gazetteer of itself and all that it contains.
 
-    Only places are copied, unless the extracts are to be `complete` with properties and tiles.
+    Only places are copied, unless the extracts are to be `complete` with properties and tiles. With the `outlines` of a
+    stored source, nothing is indexed again and only the places near the roots are read.
     """
-    chosen = members(source.places, roots)
-    return output.save(source, materialize(chosen) if complete else chosen, complete)
+    roots = roots.select("id").dropna().distinct()
+    if outlines is None:
+        chosen = members(source.places, roots)
+    else:
+        chosen, source = members(outlines, roots, source.places), _near(source, roots)
+    return output.save(source, roots, materialize(chosen) if complete else chosen, complete)
 
 
-def extract_packs(source: Gazetteer, output: ExtractStore, layer: str = "country") -> ExtractStore:
+def extract_packs(
+    source: Gazetteer, output: ExtractStore, layer: str = "country", outlines: DataFrame | None = None
+) -> ExtractStore:
     """Give every place of a layer a complete, searchable gazetteer of its own."""
-    return extract_regions(source, source.places.where(F.col("layer") == layer), output, complete=True)
+    return extract_regions(source, source.places.where(F.col("layer") == layer), output, True, outlines)
+
+
+def _members_after(store: GazetteerStore, roots: DataFrame, before: DataFrame, revised: DataFrame) -> DataFrame:
+    """Rows (root_id, id) once the `revised` ids have changed. Only pairs with a revised place are tested again."""
+    places, outlines = store.places(), store.outlines()
+    involved = balanced_join(outlines, roots.union(revised), "id", "semi")
+    inside_revised, around_revised = concurrently(
+        store.spark,
+        lambda: members(outlines, roots.join(revised, "id", "semi"), places),
+        lambda: ancestors(involved, revised, places),
+    )
+    others = balanced_join(before, revised, "id", "anti").union(around_revised)
+    return inside_revised.union(balanced_join(others, roots.join(revised, "id", "anti").toDF("root_id"), "root_id"))
+
+
+def refresh_extracts(
+    store: GazetteerStore,
+    extracts: ExtractStore,
+    places: DataFrame,
+    properties: DataFrame | None = None,
+    tiling: Tiling = Tiling(),
+) -> ExtractStore:
+    """Apply revised and new places to a gazetteer, and rewrite those of its extracts that this changes.
+
+    The extracts end up as if they were made anew, also where a root is redrawn or was unknown until now. A refresh that
+    stopped can be run again with the same places. The table `changes` has each (root_id, id) from before or after, with
+    its `outcome`, which is added, removed, replaced or kept, and whether its extract was `rewritten`.
+    """
+    revised, before = materialize(places.select("id")), extracts.places().select("root_id", "id")
+    before, _ = concurrently(store.spark, lambda: materialize(before), lambda: upsert(store, places, properties, tiling))
+    after = _members_after(store, extracts.read("roots"), before, revised)
+
+    pairs = before.withColumn("was", F.lit(True)).join(after.withColumn("is", F.lit(True)), before.columns, "full")
+    outcome = F.when(F.isnull("was"), "added").when(F.isnull("is"), "removed").when(F.col("revised"), "replaced")
+    marked = balanced_join(pairs, revised.withColumn("revised", F.lit(True)), "id", "left")
+    judged = marked.select("root_id", "id", outcome.otherwise("kept").alias("outcome"))
+    changes = materialize(with_group_totals(judged, "root_id", rewritten=F.bool_or(F.col("outcome") != "kept")))
+
+    affected = changes.where(F.col("rewritten"))
+    root_ids = affected.select(F.col("root_id").alias("id")).distinct()
+    staying = affected.where(F.col("outcome") != "removed").select("root_id", "id")
+    return extracts.rewrite(_near(store.load(), root_ids), root_ids, staying, changes=changes)
 
 
 def extract_around_points(source: Gazetteer, points: DataFrame, output: GazetteerStore) -> GazetteerStore:

@@ -38,11 +38,13 @@ BOX = {"xmin": DOUBLE, "ymin": DOUBLE, "xmax": DOUBLE, "ymax": DOUBLE}
 
 # The uncut edges of a shape near some box, with stand-ins for all its others: enough to test any point in that box.
 EDGES = ArrayType(struct(ax=DOUBLE, ay=DOUBLE, bx=DOUBLE, by=DOUBLE, role=INT))
+# The box of positions that a cut tile answers for.
+REACH = struct(**BOX)
 
 # The three tables of a stored gazetteer. `bundle` and `path` say which file a place came from.
 PLACES = struct(id=LONG, name=STRING, layer=STRING, geom=GEOM, n_vertices=INT, **BOX, bundle=STRING, path=STRING)
 PROPERTIES = struct(place_id=LONG, blob=STRING)
-TILES = struct(place_id=LONG, quad=STRING, level=INT, complexity=INT, geom=GEOM, **BOX, edges=EDGES)
+TILES = struct(place_id=LONG, quad=STRING, level=INT, complexity=INT, geom=GEOM, **BOX, edges=EDGES, reach=REACH)
 
 # What an index holds for each grid cell that a shape touches: for locating points, and for relating shapes.
 CELL_ENTRY = struct(grid_level=INT, **BOX, edges=EDGES)

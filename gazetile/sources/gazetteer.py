@@ -13,17 +13,19 @@ from pyspark.sql.types import StructType
 from gazetile import schemas
 from gazetile.functions.geometry import vertex_count, with_box, z_order
 from gazetile.operators.copies import shape_key
+from gazetile.operators.patches import PATCH, level_for_size, patch_level, with_patch
 from gazetile.operators.relations import outline_rows
 from gazetile.operators.shapes import ShapeIndex
+from gazetile.operators.tiling import tile_entries
 from gazetile.session import concurrently
 from gazetile.sources.store import TableStore, Transaction, empty_table
 
 SCHEMAS = {"places": schemas.PLACES, "properties": schemas.PROPERTIES, "tiles": schemas.TILES}
 PLACE_KEYS = {"places": "id", "properties": "place_id", "tiles": "place_id"}
 
-# The tables of the lookup index, and what makes their rows. A store that has the note `indexed` writes them whenever it
-# writes places, for just those places, so they are never out of date.
-INDEXES = {"cells": ShapeIndex.entries_of, "outlines": outline_rows}
+# The tables of the lookup index, each with the table that it is made from. A store that has the note `indexed` writes
+# them whenever it writes those, for just the new rows, so they are never out of date.
+INDEXES = {"cells": "places", "outlines": "places", "tile_cells": "tiles"}
 
 # Tiles may be given as a function of the places, such as a `Tiling`. It then runs on the places as written.
 Tiles = DataFrame | Callable[[DataFrame], DataFrame]
@@ -70,38 +72,50 @@ def laid_out(rows: DataFrame) -> DataFrame:
     """Rows as they are written: nearby boxes next to each other, so that a search by box skips most row groups."""
     if "xmin" not in rows.columns:
         return rows.hint("rebalance")
+    if patch_level(rows.schema) is not None:
+        return rows.hint("rebalance", PATCH).sortWithinPartitions(PATCH, z_order())
     in_files = rows.withColumn("_square", z_order(_FILE_BITS)).hint("rebalance", "_square")
     return in_files.sortWithinPartitions(z_order()).drop("_square")
 
 
-def _index_entries(places: DataFrame) -> dict[str, DataFrame]:
-    keyed = places.select("id", "name", "layer", shape_key().alias("shape_key"), "geom")
-    return {name: make_entries(keyed) for name, make_entries in INDEXES.items()}
+def index_entries(places: DataFrame, *carried: str) -> dict[str, DataFrame]:
+    """The rows that some places have in the tables of the lookup index."""
+    keyed = places.select("id", "name", "layer", *carried, shape_key().alias("shape_key"), "geom")
+    return {"cells": ShapeIndex.entries_of(keyed), "outlines": outline_rows(keyed)}
 
 
 def _write(changes: Transaction, write: Callable[[str, DataFrame], None], tables: dict[str, Tiles | None]) -> None:
     """Write the gazetteer's own tables with `write` and replace any others, all side by side.
 
-    What follows from the places is computed from their new files.
+    What follows from places and tiles is computed from their new files, unless `tables` has the entries ready.
     """
 
     def write_tables(given: dict[str, DataFrame]) -> None:
         concurrently(changes.spark, *(partial(write_table, name, rows) for name, rows in given.items()))
 
     def write_table(name: str, rows: DataFrame) -> None:
+        is_indexed = changes.notes.get("indexed")
         if name == "places":
             write(name, laid_out(as_stored_places(rows)))
             places = changes.written("places")
-            derived = _index_entries(places) if changes.notes.get("indexed") else {}
+            derived = {n: tables.get(n, made) for n, made in index_entries(places).items()} if is_indexed else {}
             write_tables(derived | ({"tiles": tables["tiles"](places)} if callable(tables.get("tiles")) else {}))
-        elif name in SCHEMAS or name in INDEXES:
-            write(name, laid_out(_conformed(rows, SCHEMAS.get(name, rows.schema))))
+        elif name in SCHEMAS:
+            write(name, laid_out(_conformed(rows, SCHEMAS[name])))
+            if name == "tiles" and ("tile_cells" in changes.tables or is_indexed and changes.is_rewritten(name)):
+                write_table("tile_cells", tile_entries(changes.written(name)))
+        elif name in INDEXES:
+            if changes.is_rewritten(INDEXES[name]):
+                level = level_for_size(changes.spark, changes.written_bytes(INDEXES[name]))
+            else:
+                level = patch_level(StructType.fromJson(changes.tables[name]["schema"]))
+            write(name, laid_out(with_patch(rows, level)))
         else:
             changes.replace(name, rows)
 
     for name in SCHEMAS.keys() - changes.tables.keys():
         changes.clear(name, SCHEMAS[name])
-    write_tables({name: rows for name, rows in tables.items() if isinstance(rows, DataFrame)})
+    write_tables({name: rows for name, rows in tables.items() if isinstance(rows, DataFrame) and name not in INDEXES})
 
 
 def add_to_gazetteer(
@@ -146,12 +160,27 @@ class GazetteerStore(TableStore):
         """The same for questions of containment."""
         return self.read("outlines", key="id") if self.has("outlines") else self.places()
 
+    def tile_cells(self) -> DataFrame:
+        """What to give a lookup by tiles: their stored index, or the tiles themselves if there is none."""
+        return self.read("tile_cells", key="id") if self.has("tile_cells") else self.tiles()
+
+    def in_patches(self, name: str, entries: DataFrame) -> DataFrame:
+        """All entries of an index table, with the patches that suit the size of the gazetteer as it is now."""
+        return with_patch(entries, level_for_size(self.spark, self.size(INDEXES[name])))
+
+    def _store_index(self, entries: dict[str, DataFrame], **notes: bool) -> GazetteerStore:
+        with self.transaction(**notes) as changes:
+            changes.replace_all(**{name: laid_out(self.in_patches(name, rows)) for name, rows in entries.items()})
+        return self
+
     def index(self) -> GazetteerStore:
         """Store the lookup index, and keep it current from now on."""
-        with self.transaction(indexed=True) as changes:
-            entries = _index_entries(self.places())
-            changes.replace_all(**{name: laid_out(rows) for name, rows in entries.items()})
-        return self
+        entries = index_entries(self.places()) | {"tile_cells": tile_entries(self.tiles())}
+        return self._store_index(entries, indexed=True)
+
+    def index_tiles(self) -> GazetteerStore:
+        """Store just the index of the tiles. It is kept current until the whole gazetteer is replaced."""
+        return self._store_index({"tile_cells": tile_entries(self.tiles())})
 
     def load(self) -> Gazetteer:
         return Gazetteer(self.places(), self.read("properties", key="place_id"), self.tiles())
@@ -177,31 +206,51 @@ class GazetteerStore(TableStore):
 
 
 class ExtractStore(TableStore):
-    """Many small gazetteers, written in one go. Each has a folder `root_id=ID` in every table."""
+    """Many small gazetteers. Each has a folder `root_id=ID` in every table, and `roots` lists the ids asked for."""
+
+    def _copy(self, write: Callable[[str, DataFrame, str], None], extracts: Gazetteer, complete: bool) -> None:
+        names = SCHEMAS if complete else ["places"]
+        concurrently(self.spark, *(partial(write, name, getattr(extracts, name), "root_id") for name in names))
 
-    def save(self, source: Gazetteer, members: DataFrame, complete: bool) -> ExtractStore:
+    def save(self, source: Gazetteer, roots: DataFrame, members: DataFrame, complete: bool) -> ExtractStore:
         """Copy the places that `members` (root_id, id) lists, and their properties and tiles too if `complete`."""
-        extracts = source.joined(members, "inner")._asdict()
-        with self.transaction() as changes:
-            for name, rows in extracts.items():
+        extracts = source.joined(members, "inner")
+        with self.transaction(complete=complete) as changes:
+            changes.forget_withdrawn()
+            for name, rows in extracts._asdict().items():
                 changes.clear(name, rows.schema)
-            filled = extracts if complete else ["places"]
-            concurrently(self.spark, *(partial(changes.replace, name, extracts[name], "root_id") for name in filled))
+            copy = partial(self._copy, changes.replace, extracts, complete)
+            concurrently(self.spark, copy, partial(changes.replace, "roots", roots))
+        return self
+
+    def rewrite(self, source: Gazetteer, root_ids: DataFrame, members: DataFrame, **reports: DataFrame) -> ExtractStore:
+        """Give some extracts new `members` (root_id, id). The files of all others stay as they are."""
+        with self.transaction() as changes:
+            concurrently(
+                self.spark,
+                partial(self._copy, changes.append, source.joined(members, "inner"), self.notes["complete"]),
+                partial(changes.withdraw, root_ids),
+                partial(changes.replace_all, **reports),
+            )
         return self
 
     def load(self, root_id: int) -> Gazetteer:
         """One extract. No other extract's files are listed or read."""
-        return Gazetteer(*(self.read(name, partition=("root_id", root_id)).drop("root_id") for name in SCHEMAS))
+        return Gazetteer(*(self.read(name, "root_id", ("root_id", root_id)).drop("root_id") for name in SCHEMAS))
+
+    def places(self) -> DataFrame:
+        """The places of all extracts, with their `root_id`."""
+        return self.read("places", "root_id")
 
     def load_all(self) -> Gazetteer:
         """All extracts together, with a `root_id` column in every table."""
-        return Gazetteer(*map(self.read, SCHEMAS))
+        return Gazetteer(*(self.read(name, "root_id") for name in SCHEMAS))
 
 
 def open_index(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """The stored index table `name` at a location of `open_gazetteer`, or the places if there is none."""
+    """The stored index table `name` at a location of `open_gazetteer`, or else the table it is made from."""
     store = GazetteerStore(spark, location)
-    return store.read(name, key="id") if store.has(name) else open_gazetteer(spark, location).places
+    return store.read(name, key="id") if store.has(name) else getattr(open_gazetteer(spark, location), INDEXES[name])
 
 
 def open_gazetteer(spark: SparkSession, location: str) -> Gazetteer:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gazetile import schemas
+from gazetile.operators.patches import PATCH, patch_level
 from gazetile.operators.skew import rebalanced_by
 from gazetile.session import concurrently
 from gazetile.sources.filesystem import StoragePath, literal_glob, working_folder
@@ -98,6 +99,8 @@ class TableStore:
             withdrawn = self._withdrawals(self.paths(WITHDRAWN)).toDF("_key", "_withdrawn_in")
             outdated = (F.col(key) == F.col("_key")) & (F.col(_SEGMENT) < F.col("_withdrawn_in"))
             rows = rows.join(withdrawn, outdated, "anti")
+        if patch_level(schema) is not None:
+            rows = rows.withMetadata(PATCH, schema[PATCH].metadata)
         return rows.select(*schema.names)
 
     def read(self, name: str, key: str | None = None, partition: tuple[str, Any] | None = None) -> DataFrame:
@@ -156,7 +159,7 @@ class Transaction:
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> None:
         if partition_by is None:
-            rows.write.parquet(self._path(name))
+            rows.write.parquet(self._path(name), partitionBy=None if patch_level(rows.schema) is None else PATCH)
         else:
             with working_folder(self.spark, "unsorted") as folder:
                 rows.write.parquet(folder)
@@ -198,6 +201,13 @@ class Transaction:
         schema = StructType.fromJson(self.tables[name]["schema"])
         return self._store._scan(name, schema, [self._path(name)]).select(*schema.names)
 
+    def is_rewritten(self, name: str) -> bool:
+        """Whether a table consists of just what this transaction has written."""
+        return self._folders(name) == [self._segment]
+
+    def written_bytes(self, name: str) -> int:
+        return StoragePath(self.spark, self._path(name)).size()
+
     def clear(self, name: str, schema: StructType) -> None:
         """Make a table exist without rows."""
         self.tables[name] = {"schema": schema.jsonValue(), "folders": []}

@@ -11,28 +11,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gazetile.analytics.movement import TRACK_ORDER, trackable
 from gazetile.functions.coordinates import is_located
-from gazetile.functions.geometry import shape_columns
 from gazetile.functions.times import utc_day, utc_hour
 from gazetile.operators.copies import Copies
 from gazetile.operators.lookup import most_specific_place, surface_index, weighted_index, with_place_ids
 from gazetile.operators.sequences import with_previous
+from gazetile.operators.shapes import ShapeIndex
 from gazetile.operators.skew import balanced_join
 from gazetile.session import concurrently, materialize, materialize_measured
 from gazetile.sources.store import TableStore, Transaction
+from gazetile.streaming.indexes import index_by_batch
 from gazetile.streaming.sink import add_to_totals, start_sink
 
 # What is kept per device lies in this many buckets, and a batch reads and rewrites only those of its own devices.
 DEVICE_BUCKETS = 32
 
 
+def _id_index(places: DataFrame) -> ShapeIndex:
+    return surface_index(places, ["id"])
+
+
 def geocode_points(
     points: DataFrame, places: DataFrame, output: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Append every report to `points`, with its number of covering places and the most specific one. Stateless."""
-    index = weighted_index(places)
+    index_for = index_by_batch(places, weighted_index)
 
     def tag(batch: DataFrame, changes: Transaction) -> None:
-        changes.append("points", most_specific_place(batch, index))
+        changes.append("points", most_specific_place(batch, index_for(batch)))
 
     return start_sink(points, output, tag, interval, appended={"points": None})
 
@@ -44,12 +49,12 @@ def count_hourly_by_country(
 
     The table `seen` remembers each device's hours and countries by day, and a batch reads only its own days of it.
     """
-    index = surface_index(places.where(F.col("layer") == "country"), ["id"])
+    index_for = index_by_batch(places.where(F.col("layer") == "country"), _id_index)
     keys = ["hour_start", "country_id"]
 
     def count(batch: DataFrame, changes: Transaction) -> None:
         by_device, found = materialize_measured(
-            with_place_ids(batch, index)
+            with_place_ids(batch, index_for(batch))
             .select(utc_hour("ts").alias("hour_start"), F.explode_outer("place_ids").alias("country_id"), "device_id")
             .groupBy(utc_day("hour_start").alias("day"), F.struct(*keys, "device_id").alias("sighting"))
             .agg(F.count("*").alias("n_points")),
@@ -75,15 +80,15 @@ def track_occupancy(
     In `last_positions`, a pile of identical places is listed by its lowest id alone. `bucket_occupancy` has the counts
     of each bucket of devices, so that the totals need no look at the buckets that a batch leaves alone.
     """
-    copies = Copies(places.select("id", *shape_columns(places)))
-    index = surface_index(copies.originals, ["id"])
+    copies = Copies(places)
+    index_for = index_by_batch(copies.originals, _id_index)
     layers = places.select("id", "layer").distinct()
     newest = trackable(points).groupBy("device_id").agg(F.max(F.struct(*TRACK_ORDER, "lon", "lat")).alias("newest"))
 
     def move(batch: DataFrame, changes: Transaction) -> None:
         batch = batch.withColumn("bucket", F.pmod(F.hash("device_id"), F.lit(DEVICE_BUCKETS)))
         is_touched = F.col("bucket").isin(batch.agg(F.collect_set("bucket")).first()[0])
-        moved = with_place_ids(batch, index)
+        moved = with_place_ids(batch, index_for(batch))
         unmoved = output.read_like("last_positions", moved).where(is_touched).join(batch, "device_id", "anti")
         changes.replace_partitions("last_positions", unmoved.unionByName(moved), "bucket")
 
@@ -141,13 +146,13 @@ def report_geofence_events(
     Those are withdrawn and written anew. `tracks` keeps each point's places and those before it, and `latest` each
     device's last point and active days, so a report costs the same however late it is.
     """
-    index = surface_index(places.where(F.col("layer") == layer), ["id"])
+    index_for = index_by_batch(places.where(F.col("layer") == layer), _id_index)
     point = ["device_id", *TRACK_ORDER, "place_ids"]
 
     def advance(batch: DataFrame, changes: Transaction) -> None:
         bucket = F.pmod(F.hash("device_id"), F.lit(DEVICE_BUCKETS)).alias("bucket")
         arrived, found = materialize_measured(
-            with_place_ids(batch, index).select(*point, utc_day("ts").alias("day"), bucket),
+            with_place_ids(batch, index_for(batch)).select(*point, utc_day("ts").alias("day"), bucket),
             buckets=F.collect_set("bucket"),
         )
         heard_from = (

@@ -3,7 +3,7 @@
 Requests that are delivered again are dropped by id in Spark's state store. Since a repeat may come at any time that
 state only grows, which is why it is kept in RocksDB.
 
-`places` may be rows with a `geom`, or a gazetteer's stored `cells`.
+`places` may be rows with a `geom`, or a gazetteer's stored `cells`. A batch reads only its own part of a large index.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from gazetile.operators.copies import Copies
 from gazetile.operators.edges import STRICTLY_INSIDE
 from gazetile.operators.lookup import ranked_index, reverse_geocode, summarize_matches, surface_index
 from gazetile.operators.requests import lenient_positions
+from gazetile.operators.shapes import ShapeIndex
 from gazetile.sources.store import TableStore, Transaction
+from gazetile.streaming.indexes import index_by_batch
 from gazetile.streaming.sink import add_to_totals, start_sink
 
 
@@ -27,10 +29,11 @@ def serve_lookups(
     requests: DataFrame, places: DataFrame, output: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Append one row per request to `replies`: its position, the ids of the places there, and the JSON reply."""
-    index = ranked_index(places)
+    index_for = index_by_batch(places, ranked_index)
 
     def answer(batch: DataFrame, changes: Transaction) -> None:
-        answered = reverse_geocode(lenient_positions(batch).select("request_id", "lon", "lat"), index, key="request_id")
+        asked = lenient_positions(batch).select("request_id", "lon", "lat")
+        answered = reverse_geocode(asked, index_for(asked), key="request_id")
         replies = answered.withColumns({"place_ids": F.sort_array("places.id"), "reply": F.to_json("places")})
         changes.append("replies", replies.select("request_id", "lon", "lat", "place_ids", "reply"))
 
@@ -41,12 +44,16 @@ def watch_health(
     requests: DataFrame, places: DataFrame, output: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `health`: per hour, the requests, and those that were unreadable, off the map or without an answer."""
-    index = surface_index(Copies(places.select("id", *shape_columns(places))).originals, ["id"])
+
+    def without_copies(some: DataFrame) -> ShapeIndex:
+        return surface_index(Copies(some.select("id", *shape_columns(some))).originals, ["id"])
+
+    index_for = index_by_batch(places, without_copies)
 
     def count(batch: DataFrame, changes: Transaction) -> None:
         asked = lenient_positions(batch).select("request_id", "requested_at", "defaulted", "lon", "lat")
         counts = (
-            summarize_matches(asked, index, STRICTLY_INSIDE, "request_id", n_places=F.count("id"))
+            summarize_matches(asked, index_for(asked), STRICTLY_INSIDE, "request_id", n_places=F.count("id"))
             .groupBy(utc_hour("requested_at").alias("hour_start"))
             .agg(
                 F.count("*").alias("n_requests"),

@@ -44,9 +44,15 @@ def start_sink(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
     writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
-    conf = stream.sparkSession.conf
-    conf.set(_STATE_PROVIDER, conf.get(_STATE_PROVIDER, _ROCKSDB))
-    return writer.start(checkpointLocation=f"{store.root}/_stream")
+    writer, conf = writer.option("checkpointLocation", f"{store.root}/_stream"), stream.sparkSession.conf
+    if conf.get(_STATE_PROVIDER, None) is not None:
+        return writer.start()
+    # A query copies the session's settings as it starts, so this one need not last.
+    conf.set(_STATE_PROVIDER, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        conf.unset(_STATE_PROVIDER)
 
 
 def add_to_totals(store: TableStore, changes: Transaction, name: str, counts: DataFrame, keys: Sequence[str]) -> None:

@@ -15,9 +15,10 @@ from gazetile.operators.grid import box_index, box_join
 from gazetile.operators.nearest import nearest_shapes
 from gazetile.operators.tiling import Tiling, seed_tiles, split_level, tessellate
 from gazetile.plans import geocoding
-from gazetile.plans.sql import run_query
+from gazetile.plans.maintenance import upsert
+from gazetile.plans.sql import run_query, run_script
 from gazetile.session import materialize
-from gazetile.sources.gazetteer import Gazetteer
+from gazetile.sources.gazetteer import Gazetteer, GazetteerStore
 from tests.support import brute_force
 from tests.support.compare import assert_rows, rows
 from tests.support.drawing import (
@@ -25,6 +26,7 @@ from tests.support.drawing import (
     SQUARE,
     blob,
     box,
+    frame,
     geometry,
     line,
     moved,
@@ -219,3 +221,32 @@ def test_longitudes_wrap_by_the_fewest_steps(spark):
     expected = {180: 180, -180: -180, 181: -179, 540: 180, -540: -180, 725.5: 5.5, -360: 0, 0.1: 0.1}
     points = points_table(spark, [(lon, 0) for lon in expected])
     assert dict(rows(points.select("lon", wrap_longitude(F.col("lon"))))) == expected
+
+
+def test_every_point_on_a_seam_is_within_the_reach_of_one_stored_tile(spark, jts, tmp_path):
+    rng = random.Random(21)
+    geoms = [geom for geom in (random_polygons(rng, 8) for _ in range(300)) if jts.is_valid(geom)]
+    geoms += [polygon(ring(0, 0, 8, 0, 8, 4, 4, 4, 4, 8, 0, 8)), multipolygon([frame(0, 4, 4, 8)], [frame(4, 0, 8, 4)])]
+    positions = [(x / 2, y / 2) for x in range(-1, 18) for y in range(-1, 18)]
+    cut_once = materialize(split_level(seed_tiles(places_table(spark, geoms)), 0, 3))
+    store = GazetteerStore(spark, str(tmp_path)).update(tiles=tessellate(cut_once, 4, last_level=2)).index_tiles()
+
+    found = lookup.tile_index(store.tile_cells()).matches(points_table(spark, positions))
+    covered = look_up(dict(enumerate(geoms)), dict(enumerate(positions))).covered
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and plan.count("LogicalRDD") == 1 and "parquet" in plan
+    assert_rows(found.select("point_id", "id"), [(key, n) for key, ids in covered.items() for n in ids], n_keys=2)
+
+
+def test_the_tile_index_follows_changes_and_takes_tiles_drawn_by_hand(spark, tmp_path):
+    store = GazetteerStore(spark, str(tmp_path)).save(places_table(spark, [SQUARE, DONUT]), None, Tiling(9), True)
+    points = points_table(spark, [(4, 1), (4, 4), (20, 20)])
+
+    def found() -> list[tuple]:
+        return sorted(rows(lookup.tile_index(store.read("tile_cells", "id")).matches(points).select("point_id", "id")))
+
+    upsert(store, places_table(spark, [box(20, 20, 21, 21)]))
+    assert found() == [(0, 1), (2, 0)]
+    square = '{"type":"MultiPolygon","coordinates":[[[[0,0],[5,0],[5,5],[0,5],[0,0]]]]}'
+    run_script(store, "UPDATE tiles SET geom = geo_from_geojson(:square) WHERE quad = '0'", {"square": square})
+    assert found() == [(0, 1), (1, 1), (2, 0)]
