@@ -1,11 +1,12 @@
 """From downloaded bundles to one merged gazetteer and its export.
 
-    OUTPUT/DATE/bundles/      the selection, and places, properties, tiles and quarantine by bundle
+    OUTPUT/DATE/bundles/      the selection, and places, properties, tiles, index entries and quarantine by bundle
     OUTPUT/DATE/gazetteer/    the merged gazetteer and its export
 
 Bundles are built in waves. A wave is one set of Spark jobs over the files of all its bundles, so a huge bundle and a
 hundred tiny ones share the cluster evenly. It is recorded in one transaction, and a restarted release skips it.
 A release can also start from the last one, and then builds only the bundles whose archives are new or have changed.
+The merge only chooses among finished rows, so no geometry of a reused bundle is worked on again.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gazetile.operators.features import (
@@ -30,9 +31,9 @@ from gazetile.operators.simplify import FILE_TOLERANCE, LARGE_FILE_BYTES, simpli
 from gazetile.operators.skew import balanced_join
 from gazetile.operators.tiling import Tiling
 from gazetile.session import concurrently, materialize, materialize_measured
-from gazetile.sources.bundles import archive_digests, archive_name, bundle_name, select_bundles, unpack
+from gazetile.sources.bundles import archive_digests, archive_name, archive_size, bundle_name, select_bundles, unpack
 from gazetile.sources.filesystem import working_folder
-from gazetile.sources.gazetteer import PLACE_KEYS, GazetteerStore, as_stored_places, replace_gazetteer
+from gazetile.sources.gazetteer import PLACE_KEYS, GazetteerStore, as_stored_places, index_entries, replace_gazetteer
 from gazetile.sources.jsonl import write_jsonl
 from gazetile.sources.store import TableStore
 
@@ -42,6 +43,8 @@ log = logging.getLogger(__name__)
 MIN_GAZETTEER_BYTES = 2 << 30
 MIN_EXPORT_BYTES = 800 << 20
 
+_ENTRIES = ("cells", "outlines")
+
 
 @dataclass(frozen=True)
 class ReleaseSettings:
@@ -49,6 +52,8 @@ class ReleaseSettings:
     tolerance: float = FILE_TOLERANCE
     large_file_bytes: int = LARGE_FILE_BYTES
     bundles_per_wave: int = 1_000
+    # The most bytes of archives in a wave. A larger archive is a wave of its own.
+    bytes_per_wave: int = 256 << 30
     # Even a small release is built in this many waves, so that a stop never loses all the work.
     min_waves: int = 3
 
@@ -120,7 +125,8 @@ class Release:
         Nothing is copied if that release was built with other settings, or if this one has finished bundles already.
         """
         finished_before = earlier.read("finished")
-        if self.bundles.has("finished") or earlier.notes.get("recipe") != self.settings.recipe():
+        is_alike = earlier.notes.get("recipe") == self.settings.recipe() and all(map(earlier.has, _ENTRIES))
+        if self.bundles.has("finished") or not is_alike:
             return
         selection = selected_bundles(index, archives, self.bundles)
         unchanged = materialize(
@@ -136,7 +142,8 @@ class Release:
                 rows = balanced_join(earlier.read(name), unchanged.select("bundle"), "bundle", "semi")
                 changes.append(name, rows, "folder" if "folder" in rows.columns else None)
 
-            concurrently(self.spark, *(partial(copy, name) for name in (*PLACE_KEYS, "claims", "quarantine")))
+            names = *PLACE_KEYS, *_ENTRIES, "claims", "quarantine"
+            concurrently(self.spark, *(partial(copy, name) for name in names))
             changes.append("finished", unchanged)
 
     def build_wave(self, index: DataFrame, archives: DataFrame) -> bool:
@@ -147,10 +154,16 @@ class Release:
         wave_size = min(self.settings.bundles_per_wave, -(-pending.count() // self.settings.min_waves))
         if self.bundles.has("finished"):
             pending = pending.join(self.bundles.read("finished"), "bundle", "anti")
-        wave, found = materialize_measured(pending, n_pending=F.count("*"))
-        is_last = found["n_pending"] <= wave_size
+        sizes = archives.select("file_name", archive_size(archives).alias("n_bytes"))
+        pending = pending.join(sizes, F.col("file_name") == archive_name(), "left").drop("file_name").fillna(0)
+        wave, found = materialize_measured(pending, n_bundles=F.count("*"), n_bytes=F.sum("n_bytes"))
+        is_last = found["n_bundles"] <= wave_size and (found["n_bytes"] or 0) <= self.settings.bytes_per_wave
         if not is_last:
-            wave = materialize(wave.orderBy("first_line_no").limit(wave_size))
+            listed = Window.orderBy("first_line_no")
+            fits = (F.sum("n_bytes").over(listed) <= self.settings.bytes_per_wave) | (F.row_number().over(listed) == 1)
+            wave = wave.orderBy("first_line_no").limit(wave_size).withColumn("fits", fits).where(F.col("fits"))
+            wave, taken = materialize_measured(wave, n_bundles=F.count("*"))
+            is_last = taken["n_bundles"] == found["n_bundles"]
         with working_folder(self.spark, "unpacked") as folder:
             self._build(wave, archives.join(wave, F.col("file_name") == archive_name(), "semi"), folder, is_last)
         return not is_last
@@ -186,7 +199,11 @@ class Release:
                 repaired.write.parquet(f"{folder}/places")
                 places = self.spark.read.schema(repaired.schema).parquet(f"{folder}/places")
                 tables = {"places": places, "tiles": self.settings.tiling(places, "bundle")}
-                concurrently(self.spark, *(partial(append_by_bundle, *table) for table in tables.items()))
+                concurrently(
+                    self.spark,
+                    *(partial(append_by_bundle, *table) for table in tables.items()),
+                    *(partial(changes.append, *table) for table in index_entries(places, "bundle").items()),
+                )
 
             blobs = accepted.select(F.col("id").alias("place_id"), "blob", "bundle")
             concurrently(
@@ -215,13 +232,15 @@ class Release:
             .agg(F.min(F.struct("first_line_no", "bundle", "large")).alias("first"))
             .select("id", "first.bundle", "first.large")
         )
-        tables = (
-            self.bundles.read(name).join(origins.withColumnRenamed("id", key), [key, "bundle"], "semi")
-            for name, key in PLACE_KEYS.items()
-        )
+
+        def won(name: str) -> DataFrame:
+            key = PLACE_KEYS.get(name, "id")
+            return self.bundles.read(name).join(origins.withColumnRenamed("id", key), [key, "bundle"], "semi")
+
+        entries = {name: won(name).drop("bundle") for name in _ENTRIES}
         problems = finished.where(F.col("problem").isNotNull()).select("bundle", "problem")
         with self.gazetteer.transaction(indexed=True) as changes:
-            replace_gazetteer(changes, *tables, origins=origins, problems=problems)
+            replace_gazetteer(changes, *map(won, PLACE_KEYS), **entries, origins=origins, problems=problems)
             write_jsonl(changes.written("places"), changes.new_folder("export"))
 
     def publish(
@@ -237,7 +256,7 @@ class Release:
             target, merged = GazetteerStore(self.spark, folder), self.gazetteer.load()
             with target.transaction(release=str(self.date), indexed=True) as changes:
                 if "gazetteer" in passed:
-                    replace_gazetteer(changes, *merged)
+                    replace_gazetteer(changes, *merged, **{name: self.gazetteer.read(name, "id") for name in _ENTRIES})
                 if "export" in passed:
                     write_jsonl(merged.places, changes.new_folder("export"))
         return passed

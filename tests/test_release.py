@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bz2
 import datetime
+import random
 from pathlib import Path
 
 import pytest
@@ -156,3 +157,53 @@ def test_a_default_release_keeps_a_wave_and_the_next_one_builds_only_what_change
         ("région/β", 1, "built"),
     ]
     assert [table.count() for table in refreshed.gazetteer.load()] == [2, 2, 2]
+
+
+@pytest.mark.parametrize("source", ["table", "folder"])
+def test_many_tasks_share_a_large_archive_and_find_what_one_task_finds(spark, tmp_path, source):
+    rng = random.Random(4)
+    members = [(f"top/{'é' * (n % 3 * 70)}{n % 150}", rng.randbytes(rng.randrange(3000)).hex()) for n in range(160)]
+    members.insert(80, ("top/spans several blocks", rng.randbytes(150_000).hex()))
+    tar, files = tar_bytes(members), dict(members)
+    whole, inner = bz2.compress(tar, 1), tar_bytes(members[:80] * 2).decode()
+    sound = {
+        "one stream": (whole, files),
+        "three streams": (bz2.compress(tar[:300_001], 1) + bz2.compress(b"") + bz2.compress(tar[300_001:], 1), files),
+        "trailing bytes": (whole + b"junk", files),
+        "members after the end": (bz2.compress(tar_bytes(members[:3]) + tar, 1), dict(members[:3])),
+        "nested": (bz2.compress(tar_bytes([("top/inner.tar", inner)]), 1), {"top/inner.tar": inner}),
+    }
+    damaged = {
+        "cut off": whole[:-20_000],
+        "flipped bit": whole[:200_000] + bytes([whole[200_000] ^ 4]) + whole[200_001:],
+        "wrong checksum": whole[:-2] + bytes([whole[-2] ^ 1]) + whole[-1:],
+    }
+    contents = {f"{name}.tar.bz2": content for name, content in ({n: c for n, (c, _) in sound.items()} | damaged).items()}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    archives = archives_table(spark, contents) if source == "table" else read_archives(spark, str(tmp_path))
+
+    found, reported = unpack(archives, str(tmp_path / "members"), split_bytes=70_000)
+    expected = [(f"{name}.tar.bz2", path[4:], text) for name, (_, own) in sound.items() for path, text in own.items()]
+    assert sorted(rows(found.select("file_name", "path", "content"))) == sorted(expected)
+    assert {name for name, _ in rows(reported)} == {f"{name}.tar.bz2" for name in damaged}
+    read_whole = spark.read.parquet(*(f"{tmp_path}/members/{name}" for name in ("whole", "irregular")))
+    assert read_whole.where("file_name LIKE '%stream%'").isEmpty()
+    shared = spark.read.parquet(f"{tmp_path}/members/split").where("file_name LIKE 'one stream%'")
+    assert len(set(rows(shared.select("_metadata.file_name")))) >= 3
+
+
+def test_waves_are_sized_by_bytes_and_reused_bundles_are_not_indexed_again(spark, tmp_path, inputs, monkeypatch):
+    index, archives = inputs[0].where("line_no < 3"), inputs[1]
+    two_archives = len(archive(BUNDLES["région/β"])) + len(archive(BUNDLES["country"]))
+    settings = ReleaseSettings(min_waves=1, bytes_per_wave=two_archives)
+    first = Release(spark, str(tmp_path), DATE, settings).run(index, archives)
+    assert sorted(rows(first.bundles.read("finished").groupBy("version").count())) == [(2, 2), (3, 1)]
+
+    monkeypatch.setattr("gazetile.operators.shapes.lookup_entries", None)
+    monkeypatch.setattr("gazetile.operators.relations.outline_entries", None)
+    second = Release(spark, str(tmp_path), DATE + datetime.timedelta(days=1), settings)
+    second.run(index, archives, last=f"{tmp_path}/{DATE}").publish(str(tmp_path / "public"), min_gazetteer_bytes=10)
+    for name in ("cells", "outlines", "tile_cells"):
+        before, after = (store.read(name) for store in (first.gazetteer, GazetteerStore(spark, f"{tmp_path}/public")))
+        assert rows(before) and sorted(map(repr, rows(after.select(*before.columns)))) == sorted(map(repr, rows(before)))
