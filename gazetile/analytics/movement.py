@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazetile.functions.coordinates import is_located
+from gazetile.functions.geometry import surfaces
 from gazetile.functions.times import MICROS_PER_SECOND
-from gazetile.operators.lookup import lowest_ids
+from gazetile.operators.copies import Copies
+from gazetile.operators.lookup import lowest_ids, surface_index, with_place_ids
+from gazetile.operators.relations import covered_lengths, outline_index
 from gazetile.operators.sequences import with_previous, with_run_start
+from gazetile.session import concurrently, materialize
 
 TRACK_ORDER = ("ts", "point_id")
+# A leg uses a place only if more of it than this, in degrees, lies there.
+MIN_TRAVEL = 1e-9
 
 
 def trackable(points: DataFrame) -> DataFrame:
@@ -49,3 +55,45 @@ def flows(points: DataFrame, places: DataFrame, layer: str = "region") -> DataFr
             (F.avg(micros) / MICROS_PER_SECOND).alias("mean_seconds"),
         )
     )
+
+
+def legs(points: DataFrame, max_gap_seconds: int = 1800, max_jump: float = 1.0, *carried: str) -> DataFrame:
+    """The straight lines (id, device_id, ax, ay, bx, by) between a device's consecutive points, by the later one's id.
+
+    Two points further apart in time, or in either coordinate, are a gap or a jump and make no leg, and neither does a
+    repeated position. The `carried` columns are those of the later point, and `previous` has the earlier one's.
+    """
+    steps = with_previous(trackable(points), "device_id", TRACK_ORDER, ["lon", "lat", *carried])
+    pause = F.unix_micros("ts") - F.unix_micros("previous.ts")
+    step = F.greatest(*(F.abs(F.col(axis) - F.col(f"previous.{axis}")) for axis in ("lon", "lat")))
+    moves = steps.where((pause <= max_gap_seconds * MICROS_PER_SECOND) & (step > 0) & (step <= max_jump))
+    names = {"point_id": "id", "previous.lon": "ax", "previous.lat": "ay", "lon": "bx", "lat": "by"}
+    return moves.select(*(F.col(old).alias(new) for old, new in names.items()), "device_id", "previous", *carried)
+
+
+def travel(points: DataFrame, places: DataFrame, max_gap_seconds: int = 1800, max_jump: float = 1.0) -> DataFrame:
+    """How much of the devices' `legs` lies in each place: id, n_legs, n_devices, n_through and length in degrees.
+
+    Legs are divided at the borders, and one that runs along a border counts on both sides. `n_through` counts those
+    with neither end in the place, which a count of reports would miss. A place without any has zeros.
+    """
+    copies = Copies(surfaces(places.select("id", "geom")))
+    shapes = copies.originals.select("id", "geom")
+
+    def legs_with_ends() -> DataFrame:
+        reports = trackable(points).select("device_id", *TRACK_ORDER, "lon", "lat")
+        found = legs(with_place_ids(reports, surface_index(shapes, ["id"])), max_gap_seconds, max_jump, "place_ids")
+        return materialize(found.withColumn("place_ids", F.concat("place_ids", "previous.place_ids")).drop("previous"))
+
+    uses = covered_lengths(*concurrently(points.sparkSession, legs_with_ends, lambda: outline_index(shapes)))
+    totals = (
+        uses.where(F.col("length") > MIN_TRAVEL)
+        .groupBy(F.col("shape_id").alias("id"))
+        .agg(
+            F.count("*").alias("n_legs"),
+            F.count_distinct("device_id").alias("n_devices"),
+            F.count_if(~F.array_contains("place_ids", F.col("shape_id"))).alias("n_through"),
+            F.sum("length").alias("length"),
+        )
+    )
+    return places.select("id").join(copies.restore(totals, "id"), "id", "left").fillna(0)

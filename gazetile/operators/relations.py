@@ -29,10 +29,10 @@ from pyspark.sql.types import StructType
 from gazetile.functions.geometry import BOX_COLUMNS, with_box
 from gazetile.kernels.entries import outline_entries
 from gazetile.kernels.events import STEPS, bounded_slices, outline_events
-from gazetile.operators.grid import GridIndex
+from gazetile.operators.grid import GridIndex, with_cells
 from gazetile.operators.shapes import cell_entries
-from gazetile.operators.skew import partitioned_by
-from gazetile.schemas import BOOLEAN, DOUBLE, INT, LONG, OUTLINE_ENTRY, SHAPE_BOX, struct
+from gazetile.operators.skew import balanced_join, partitioned_by
+from gazetile.schemas import BOOLEAN, DOUBLE, GEOM, INT, LONG, OUTLINE_ENTRY, SHAPE_BOX, XY, struct
 
 # A position on an outline is an edge's `number` and a value `at` that grows along the edge from minus infinity.
 _EVENT = struct(
@@ -82,13 +82,26 @@ def outline_index(shapes: DataFrame) -> GridIndex:
     return GridIndex.of_computed(outline_rows(shapes))
 
 
+class CrowdedIndex(GridIndex):
+    """The outlines of very many shapes, such as the legs of tracks, of which any share may lie in one cell.
+
+    As the left side of a relation, it is the side of every join whose hot cells are split.
+    """
+
+
+def _prefixed(index: GridIndex, side: str) -> DataFrame:
+    return index.entries.withColumnsRenamed({name: f"{side}_{name}" for name in index.entries.columns})
+
+
 def _probe_with(
     finer: GridIndex, own: str, coarser: GridIndex, other: str, wanted: Column, finest: Column
 ) -> DataFrame:
-    probes = finer.entries.withColumnsRenamed({name: f"{own}_{name}" for name in finer.entries.columns})
-    entries = coarser.entries.withColumnsRenamed({name: f"{other}_{name}" for name in coarser.entries.columns})
-    entries = entries.withColumns({name: F.col(f"{other}_{name}") for name in ("grid_level", "cell")})
-    return replace(coarser, entries=entries).probe(probes, f"{own}_xmin", f"{own}_ymin", wanted, finest)
+    probes, corner = _prefixed(finer, own), (f"{own}_xmin", f"{own}_ymin")
+    entries = _prefixed(coarser, other).withColumns({name: F.col(f"{other}_{name}") for name in ("grid_level", "cell")})
+    if isinstance(coarser, CrowdedIndex):
+        filed = with_cells(probes, *corner, coarser.level_bytes or [0], finest)
+        return balanced_join(entries, filed, "cell", condition=wanted).drop("cell")
+    return replace(coarser, entries=entries).probe(probes, *corner, wanted, finest)
 
 
 def _entry_pairs(left: GridIndex, right: GridIndex, wanted: Column) -> DataFrame:
@@ -193,3 +206,28 @@ def relate(left: GridIndex, right: GridIndex, wanted: Column, carried: Sequence[
             F.sum(F.when(of_left, F.col("shared_length")).otherwise(0.0)).alias("shared_length"),
         )
     )
+
+
+def covered_lengths(segments: DataFrame, shapes: GridIndex) -> DataFrame:
+    """For stored straight segments (id, ax, ay, bx, by, ...), the `length` that each shape's surface covers of them.
+
+    Gives the segment's columns, `shape_id` and `length` for each pair with a stretch in common. Borders count.
+    """
+    ax, ay, bx, by = map(F.col, ("ax", "ay", "bx", "by"))
+    ends = F.array(F.struct(ax, ay).cast(XY), F.struct(bx, by).cast(XY))
+    line = F.struct(F.lit("LineString"), F.array(), F.array(ends), F.array())
+    lines = CrowdedIndex.of_computed(outline_rows(segments.select("id", line.cast(GEOM).alias("geom"))))
+    pieces = outline_pieces(lines, shapes, F.lit(True))
+    covered = pieces.where(F.col("of_left") & F.col("lies").isin("inside", "along", "against"))
+
+    # Along an edge, `at` is the coordinate that changes more, with the sign that makes it grow.
+    is_level = F.abs(bx - ax) >= F.abs(by - ay)
+    origin, change = F.when(is_level, ax).otherwise(ay), F.when(is_level, bx - ax).otherwise(by - ay)
+
+    def share_before(position: Column) -> Column:
+        midway = (position["at"] - origin * F.signum(change)) / F.abs(change)
+        return F.when(position["at"] == float("-inf"), position["number"]).otherwise(midway)
+
+    length = (share_before(F.col("_end")) - share_before(F.col("_start"))) * F.hypot(bx - ax, by - ay)
+    stretches = covered.select("left_id", "right_id", "start", "end").toDF("id", "shape_id", "_start", "_end")
+    return stretches.join(segments, "id").groupBy(*segments.columns, "shape_id").agg(F.sum(length).alias("length"))

@@ -85,3 +85,25 @@ def distances(some_paths: list[list[dict]], positions) -> np.ndarray:
         share = np.clip(((x - ax) * dx + (y - ay) * dy) / length, 0, 1)
         nearest.append(np.hypot(x - ax - share * dx, y - ay - share * dy).min())
     return np.array(nearest)
+
+
+def covered_length(border: np.ndarray, a: tuple[float, float], b: tuple[float, float]) -> float:
+    """How much of the line from `a` to `b` lies inside the edges `border`, or on them."""
+    low, high = np.minimum(border[:, :2], border[:, 2:]), np.maximum(border[:, :2], border[:, 2:])
+    near = border[((low <= np.maximum(a, b)) & (np.minimum(a, b) <= high)).all(axis=1)]
+    (ax, ay), (bx, by), stops, along = map(Fraction, a), map(Fraction, b), {0, 1}, []
+    dx, dy = bx - ax, by - ay
+    for px, py, qx, qy in (map(Fraction, edge) for edge in near.tolist()):
+        p_side, q_side = (dx * (y - ay) - dy * (x - ax) for x, y in ((px, py), (qx, qy)))
+        p_at, q_at = ((dx * (x - ax) + dy * (y - ay)) / (dx * dx + dy * dy) for x, y in ((px, py), (qx, qy)))
+        if p_side == q_side == 0:
+            along.append(sorted((p_at, q_at)))
+            stops |= {p_at, q_at}
+        elif p_side * q_side <= 0:
+            stops.add(p_at + (q_at - p_at) * p_side / (p_side - q_side))
+    share = 0
+    for start, end in pairwise(sorted(stop for stop in stops if 0 <= stop <= 1)):
+        middle = Fraction(start + end) / 2
+        on_border = any(first <= middle <= last for first, last in along)
+        share += (end - start) * (on_border or any(_ray(border, float(ax + middle * dx), float(ay + middle * dy))))
+    return float(share) * float(np.hypot(float(dx), float(dy)))

@@ -11,7 +11,8 @@ from gazetile.functions.geometry import with_box
 from gazetile.operators.containment import all_containment, ancestors, candidates, descendants, members
 from gazetile.operators.coverage import covered_areas
 from gazetile.operators.overlaps import landmasses, neighbours, overlaps_within_layers
-from gazetile.operators.relations import outline_index, relate
+from gazetile.operators.relations import covered_lengths, outline_index, relate
+from tests.support import brute_force
 from tests.support.compare import assert_rows, rows
 from tests.support.drawing import (
     DONUT,
@@ -161,3 +162,17 @@ def test_ground_covered_twice_counts_once(spark, jts, placement):
         for number, parent in enumerate(parents):
             expected = jts.intersection(jts.read(parent), union).getArea()
             assert found.get((number, layers[k]), 0) == pytest.approx(expected, abs=1e-9)
+
+
+def test_segments_are_divided_at_borders_that_they_cross_touch_or_follow(spark, jts, either_join):
+    rng, geoms = random.Random(11), [DONUT, U_SHAPE, *random_surfaces(jts, 12, 12, (1, 0, 0))]
+    ends = [tuple(float(rng.randint(-1, 9)) for _ in range(4)) for _ in range(150)] + [(0.0, 2.0, 8.0, 2.0)] * 100
+    segments = spark.createDataFrame([(n, *xy) for n, xy in enumerate(ends) if xy[:2] != xy[2:]], "id ax ay bx by".split())
+    borders = [brute_force.edges(brute_force.rings(geom)) for geom in geoms]
+    expected = (
+        (row[0], number, brute_force.covered_length(border, row[1:3], row[3:]))
+        for row in rows(segments)
+        for number, border in enumerate(borders)
+    )
+    found = covered_lengths(segments, outline_index(places_table(spark, geoms).select("id", "geom")))
+    assert_rows(found.select("id", "shape_id", "length"), (row for row in expected if row[2]), n_keys=2)
