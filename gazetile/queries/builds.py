@@ -137,7 +137,23 @@ def extract_regions(spark: SparkSession, folder: str) -> DataFrame:
     requests = spark.read.schema(INPUTS["place_requests"]).parquet(f"{folder}/place_requests.parquet")
     roots = requests.where(F.col("command") == "extract").select(F.col("place_id").alias("id"))
     output = extracts.extract_regions(Gazetteer.of(places), roots, ExtractStore(spark, scratch_path(spark, "extracts")))
-    return output.read("places").select("root_id", *PLACE_COLUMNS, "n_vertices")
+    return output.places().select("root_id", *PLACE_COLUMNS, "n_vertices")
+
+
+def refresh_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract from an indexed gazetteer, then apply the staged places to both. Lists what each extract gains or loses."""
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    staged = spark.read.schema(INPUTS["staged_places"]).parquet(f"{folder}/staged_places.parquet")
+    requests = spark.read.schema(INPUTS["place_requests"]).parquet(f"{folder}/place_requests.parquet")
+    roots = requests.where(F.col("command") == "extract").select(F.col("place_id").alias("id"))
+    store = GazetteerStore(spark, scratch_path(spark, "gazetteer")).save(places, indexed=True)
+    output = ExtractStore(spark, scratch_path(spark, "extracts"))
+    extracts.extract_regions(store.load(), roots, output, outlines=store.outlines())
+
+    output = extracts.refresh_extracts(GazetteerStore(spark, store.root), ExtractStore(spark, output.root), staged)
+    stored = output.places().select("root_id", *PLACE_COLUMNS, area().alias("area"))
+    described = output.read("changes").join(stored, ["root_id", "id"], "left")
+    return described.select("root_id", "id", "outcome", "name", "layer", "area", "rewritten")
 
 
 def extract_country_packs(spark: SparkSession, folder: str) -> DataFrame:

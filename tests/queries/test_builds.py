@@ -5,9 +5,11 @@ from collections import Counter
 
 import pytest
 
+from gazetile.operators.repair import repair
 from gazetile.queries import builds
 from tests.support import brute_force, documents
 from tests.support.compare import assert_rows, assert_simplified, records, rows
+from tests.support.jts import contains
 from tests.support.world import in_boxes
 
 
@@ -135,3 +137,21 @@ def test_extract_around_points(spark, folder, world):
     assert_rows(
         builds.extract_around_points(spark, folder), [(*world.named(n), n_vertices(world.geoms[n])) for n in needed]
     )
+
+
+def test_refresh_extracts(spark, folder, world, jts):
+    staged = records(repair(spark.read.parquet(f"{folder}/staged_places.parquet")))
+    geoms, places = world.geoms | {row["id"]: row["geom"] for row in staged}, world.places | world.staged
+    shapes, boxes = ({n: make(geom) for n, geom in geoms.items()} for make in (jts.read, brute_force.bounds))
+    expected = []
+    for root in {r.place_id for r in world.table("place_requests").values() if r.command == "extract"} & geoms.keys():
+        before = {root} & world.places.keys() | {child for parent, child in world.containment if parent == root}
+        near = (number for number, box in boxes.items() if brute_force.boxes_meet(box, boxes[root]))
+        after = {root} | {number for number in near if contains(jts.matrix(shapes[root], shapes[number]))}
+        rewritten = before != after or bool(after & world.staged.keys())
+        expected += [(root, number, "removed", None, None, None, rewritten) for number in before - after]
+        for number in after:
+            outcome = "added" if number not in before else "replaced" if number in world.staged else "kept"
+            described = places[number].name, places[number].layer, shapes[number].getArea()
+            expected.append((root, number, outcome, *described, rewritten))
+    assert_rows(builds.refresh_extracts(spark, folder), expected, n_keys=2)
