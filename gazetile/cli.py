@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from gazetile.operators import containment
 from gazetile.operators.features import extract_json
-from gazetile.operators.lookup import PLACE_COLUMNS
+from gazetile.operators.lookup import PLACE_COLUMNS, tile_index
+from gazetile.operators.patches import near_points
 from gazetile.operators.simplify import FILE_TOLERANCE, LARGE_FILE_BYTES
 from gazetile.operators.skew import balanced_join
 from gazetile.operators.tiling import Tiling, level_progress
 from gazetile.plans import extracts, geocoding, ingest, maintenance, steps
 from gazetile.plans.release import Release, ReleaseSettings, unpack_bundles
+from gazetile.plans.shards import SHARD_DEGREES, ShardStore, stream_shard_matches, write_shard_matches
 from gazetile.plans.sql import run_script
 from gazetile.queries import builds, files, lookups, quality, relations, shapes, statements, streams, traffic
 from gazetile.schemas import INPUTS
@@ -167,6 +169,7 @@ def build(context: Context, source: str, max_points: int, last_level: int, toler
     argument("--publish", "a folder to copy the release to if it is large enough to be complete"),
     argument("--last", "the dated folder of the last release, to build only new and changed bundles"),
     argument("--wave-size", "the most bundles a stop can lose", type=int, default=ReleaseSettings.bundles_per_wave),
+    argument("--wave-bytes", "the same in bytes of archives", type=int, default=ReleaseSettings.bytes_per_wave),
 )
 def release(
     context: Context,
@@ -177,10 +180,11 @@ def release(
     publish: str | None,
     last: str | None,
     wave_size: int,
+    wave_bytes: int,
 ) -> DataFrame:
     """Turn bundles into one merged gazetteer and its export, reusing what an earlier run finished."""
     inputs = read_bundle_index(context.spark, index), read_archives(context.spark, archives)
-    settings = ReleaseSettings(bundles_per_wave=wave_size)
+    settings = ReleaseSettings(bundles_per_wave=wave_size, bytes_per_wave=wave_bytes)
     return Release(context.spark, output, date, settings).run(*inputs, publish, last).report()
 
 
@@ -304,13 +308,51 @@ def export(context: Context, output: str) -> str:
 @command("extract", OUTPUT, IDS, argument("--complete", "copy properties and tiles too", action="store_true"))
 def extract(context: Context, output: str, ids: list[int], complete: bool) -> None:
     """Copy places with all that they contain into gazetteers of their own, each to be opened as OUTPUT#ID."""
-    extracts.extract_regions(context.gazetteer(), context.ids(ids), ExtractStore(context.spark, output), complete)
+    store = ExtractStore(context.spark, output)
+    extracts.extract_regions(context.gazetteer(), context.ids(ids), store, complete, context.index("outlines"))
+
+
+@command(
+    "refresh-extracts",
+    argument("output", "the folder that extract or extract-packs wrote"),
+    argument("other", "the gazetteer with the revised and new places"),
+    MAX_POINTS,
+    LAST_LEVEL,
+)
+def refresh_extracts(context: Context, output: str, other: str, max_points: int, last_level: int) -> DataFrame:
+    """Upsert another gazetteer's places, rewrite the extracts that this changes, and list their gains and losses."""
+    (places, properties, _), store = open_gazetteer(context.spark, other), ExtractStore(context.spark, output)
+    extracts.refresh_extracts(context.store(), store, places, properties, Tiling(max_points, last_level))
+    return store.read("changes").where(F.col("outcome") != "kept").drop("rewritten")
 
 
 @command("extract-packs", OUTPUT, argument("--layer", "the layer whose places get a pack", default="country"))
 def extract_packs(context: Context, output: str, layer: str) -> None:
     """Give every country a complete gazetteer of its own, to be opened as OUTPUT#ID."""
-    extracts.extract_packs(context.gazetteer(), ExtractStore(context.spark, output), layer)
+    extracts.extract_packs(context.gazetteer(), ExtractStore(context.spark, output), layer, context.index("outlines"))
+
+
+@command("shard", OUTPUT, argument("--side", "in degrees", type=float, default=SHARD_DEGREES), MAX_POINTS, LAST_LEVEL)
+def shard(context: Context, output: str, side: float, max_points: int, last_level: int) -> None:
+    """Cut the places into square map shards, each with its own tiles and lookup index."""
+    ShardStore(context.spark, output).save(context.gazetteer().places, side, Tiling(max_points, last_level))
+
+
+@command(
+    "match-shards",
+    argument("shards", "the output of shard"),
+    POINTS,
+    OUTPUT,
+    argument("--stream", "take only the files that have arrived since the last run", action="store_true"),
+    INTERVAL,
+)
+def match_shards(context: Context, shards: str, points: str, output: str, stream: bool, interval: str | None) -> None:
+    """Store the places that cover each point, reading only the shards that the points lie in."""
+    stores = ShardStore(context.spark, shards), TableStore(context.spark, output)
+    if stream or interval:
+        stream_shard_matches(read_stream(context.spark, points, "points"), *stores, interval).awaitTermination()
+    else:
+        write_shard_matches(context.spark.read.schema(INPUTS["points"]).parquet(points), *stores)
 
 
 @command("extract-around", POINTS, OUTPUT)
@@ -336,7 +378,7 @@ def lookup(context: Context, lon: float, lat: float, method: str | None) -> Data
 @command("descendants", IDS)
 def descendants(context: Context, ids: list[int]) -> DataFrame:
     """Show the places that lie inside the given ones."""
-    pairs = containment.descendants(context.index("outlines"), context.ids(ids))
+    pairs = containment.descendants(context.index("outlines"), context.ids(ids), context.gazetteer().places)
     names = context.gazetteer().places.select(F.col("id").alias("child_id"), "name", "layer")
     return balanced_join(pairs, names, "child_id")
 
@@ -344,7 +386,7 @@ def descendants(context: Context, ids: list[int]) -> DataFrame:
 @command("ancestors", IDS)
 def ancestors(context: Context, ids: list[int]) -> DataFrame:
     """Show the places that contain the given ones."""
-    pairs = containment.ancestors(context.index("outlines"), context.ids(ids))
+    pairs = containment.ancestors(context.index("outlines"), context.ids(ids), context.gazetteer().places)
     names = context.gazetteer().places.select(F.col("id").alias("parent_id"), "name", "layer")
     return balanced_join(pairs, names, "parent_id")
 
@@ -371,6 +413,13 @@ def match(context: Context, index: str, points: str) -> DataFrame:
     return geocoding.read_lookup_index(TableStore(context.spark, index)).matches(asked)
 
 
+@command("match-tiles", POINTS)
+def match_tiles(context: Context, points: str) -> DataFrame:
+    """Pair points with the places that cover them, from the gazetteer's tiles."""
+    asked = context.spark.read.schema(INPUTS["points"]).parquet(points).select("point_id", "lon", "lat")
+    return tile_index(near_points(context.index("tile_cells"), asked), context.gazetteer().places).matches(asked)
+
+
 @command("build-and-geocode", SOURCE, POINTS, OUTPUT)
 def build_and_geocode(context: Context, source: str, points: str, output: str) -> None:
     """Build the gazetteer from feature files, then store the matches of a table of points."""
@@ -452,6 +501,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

@@ -16,6 +16,7 @@ from gazetile.operators.grid import box_index, box_join
 from gazetile.operators.lookup import PLACE_COLUMNS, Position
 from gazetile.operators.tiling import Tiling
 from gazetile.plans import geocoding, maintenance
+from gazetile.plans.shards import SHARD_DEGREES, ShardStore, write_shard_matches
 from gazetile.schemas import INPUTS, POSITIONS
 from gazetile.session import scratch_path
 from gazetile.sources.gazetteer import GazetteerStore
@@ -53,11 +54,11 @@ def points_within_places(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def points_on_tiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Every point with the places that cover it, border included, answered from a stored tiles table."""
+    """Every point with the places that cover it, border included, answered from stored tiles and their index."""
     points = spark.read.schema(POSITIONS).parquet(f"{folder}/points.parquet")
     places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
     store = GazetteerStore(spark, scratch_path(spark, "gazetteer"))
-    tiles = store.update(tiles=Tiling()(places)).tiles()
+    tiles = store.update(tiles=Tiling()(places)).index_tiles().tile_cells()
     return lookup.tile_index(tiles, places).matches(points).select("point_id", *PLACE_COLUMNS)
 
 
@@ -167,3 +168,14 @@ def approx_reverse_geocode(spark: SparkSession, folder: str) -> DataFrame:
     regions = places.where(F.col("layer") == "region").select("id", "geom")
     stored = geocoding.write_lookup_index(regions, output, COARSE_ERROR)
     return geocoding.read_lookup_index(stored).matches(points).select("point_id", F.col("id").alias("region_id"))
+
+
+def shard_gazetteer(spark: SparkSession, folder: str, side: float = SHARD_DEGREES) -> DataFrame:
+    """Cut the places into map shards and answer the points from those. Per shard and place: its area and points."""
+    points = spark.read.schema(POSITIONS).parquet(f"{folder}/points.parquet")
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    shards = ShardStore(spark, scratch_path(spark, "shards")).save(places, side)
+    matches = write_shard_matches(points, shards, TableStore(spark, scratch_path(spark, "output"))).read("matches")
+    key = ["shard_x", "shard_y", "id"]
+    counts = matches.groupBy(*key).agg(F.count("*").alias("n_points"))
+    return shards.contents().join(counts, key, "left").fillna({"n_points": 0})
