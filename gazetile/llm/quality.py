@@ -5,16 +5,19 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gazetile.functions import computed_once
 from gazetile.kernels.arrays import enumerate_counts
 from gazetile.llm.batches import split_words, text_bytes, text_slices
+from gazetile.operators.skew import balanced_join
 from gazetile.session import materialize
 
 CHUNK_BYTES = 64
@@ -23,30 +26,36 @@ _N_POSITIONS = CHUNK_BYTES - FILTER_BYTES + 1
 # The network reads the 256 byte values and two more symbols.
 _PADDING, _ECHO = 256, 257
 _ECHO_REACH = 24
+_CHUNKS_AT_ONCE = 1 << 14
+_DOCUMENTS_PER_STEP, _CHUNKS_PER_VISIT = 32, 4
 
 
-def byte_chunks(texts: pa.Array, max_chunks: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Evenly spaced chunks from each text's first byte to its last, and how many each text has.
+class ByteChunks:
+    """Evenly spaced chunks from each text's first byte to its last. `counts` says how many each text has.
 
-    They overlap so that every window of `FILTER_BYTES` lies within a chunk, unless `max_chunks` thins them out for
-    training. A text shorter than one chunk is padded. A byte is given as an echo if it ends four bytes that also came
-    just before: a narrow filter cannot compare bytes, and would otherwise have to learn each repeated word by heart.
+    They overlap so that every window of `FILTER_BYTES` lies within a chunk, and a text shorter than one is padded. A
+    byte is given as an echo if it ends four bytes that also came just before: a narrow filter cannot compare bytes, and
+    would otherwise have to learn each repeated word by heart.
     """
-    data, offsets = text_bytes(texts)
-    last_start = np.maximum(np.diff(offsets) - CHUNK_BYTES, 0)
-    counts = np.clip(1 - (-last_start // _N_POSITIONS), 1, max_chunks)
-    text, number = enumerate_counts(counts)
-    starts = offsets[text] + number * last_start[text] // np.maximum(counts[text] - 1, 1)
-    windows = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, CHUNK_BYTES)), CHUNK_BYTES)
-    columns = np.ascontiguousarray(windows[starts].T, np.uint32)
-    fours = columns[:-3] << 24 | columns[1:-2] << 16 | columns[2:-1] << 8 | columns[3:]
-    is_echo = np.zeros(fours.shape, bool)
-    for lag in range(1, _ECHO_REACH + 1):
-        is_echo[lag:] |= fours[lag:] == fours[:-lag]
-    columns[3:][is_echo] = _ECHO
-    chunks = np.ascontiguousarray(columns.T, np.int16)
-    chunks[np.arange(CHUNK_BYTES) >= (offsets[text + 1] - starts)[:, None]] = _PADDING
-    return chunks, counts
+
+    def __init__(self, texts: pa.Array) -> None:
+        data, self._offsets = text_bytes(texts)
+        self._windows = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, CHUNK_BYTES)), CHUNK_BYTES)
+        self._last_start = np.maximum(np.diff(self._offsets) - CHUNK_BYTES, 0)
+        self.counts = 1 - (-self._last_start // _N_POSITIONS)
+
+    def take(self, text: np.ndarray, number: np.ndarray) -> np.ndarray:
+        """The symbols of chunk `number[i]` of text `text[i]`, as row i."""
+        starts = self._offsets[text] + number * self._last_start[text] // np.maximum(self.counts[text] - 1, 1)
+        columns = np.ascontiguousarray(self._windows[starts].T, np.uint32)
+        fours = columns[:-3] << 24 | columns[1:-2] << 16 | columns[2:-1] << 8 | columns[3:]
+        is_echo = np.zeros(fours.shape, bool)
+        for lag in range(1, _ECHO_REACH + 1):
+            is_echo[lag:] |= fours[lag:] == fours[:-lag]
+        columns[3:][is_echo] = _ECHO
+        chunks = np.ascontiguousarray(columns.T, np.int16)
+        chunks[np.arange(CHUNK_BYTES) >= (self._offsets[text + 1] - starts)[:, None]] = _PADDING
+        return chunks
 
 
 class ByteConvNet(NamedTuple):
@@ -75,18 +84,36 @@ class ByteConvNet(NamedTuple):
         return activations, activations @ self.output + self.output_bias
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        chunks, counts = byte_chunks(texts)
-        # A few chunks at a time keep the responses in the processor's cache.
-        pooled = (self.convolve(chunks[at : at + 48]).max(axis=0) for at in range(0, len(chunks), 48))
-        votes = np.concatenate([self.vote(part)[1] for part in pooled])
-        logits = np.add.reduceat(votes, np.cumsum(counts) - counts) / counts
+        """The probability for each text. However long one is, only so many of its chunks are spelt out at a time."""
+        chunks, votes = ByteChunks(texts), []
+        text, number = enumerate_counts(chunks.counts)
+        for first in range(0, len(text), _CHUNKS_AT_ONCE):
+            some = chunks.take(text[first : first + _CHUNKS_AT_ONCE], number[first : first + _CHUNKS_AT_ONCE])
+            # A few chunks at a time keep the responses in the processor's cache.
+            votes += [self.vote(self.convolve(some[at : at + 48]).max(axis=0))[1] for at in range(0, len(some), 48)]
+        logits = np.bincount(text, np.concatenate(votes)) / chunks.counts
         return np.round(0.5 + 0.5 * np.tanh(logits / 2), 9)
 
+    def gradients(self, chunks: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each array of weights, the slope of the mean cross-entropy. Every label has equally many `chunks`."""
+        responses, n_filters = self.convolve(chunks), self.filters.shape[-1]
+        pooled, peaks = responses.max(axis=0), responses.argmax(axis=0)
+        activations, votes = self.vote(pooled)
+        predicted = 0.5 + 0.5 * np.tanh(votes.reshape(len(labels), -1).mean(axis=1) / 2)
+
+        d_votes = np.repeat(predicted - labels, len(chunks) // len(labels)) / len(chunks)
+        d_hidden = np.outer(d_votes, self.output) * (activations > 0)
+        d_pooled = (d_hidden @ self.hidden.T).astype(self.filters.dtype)
+        d_filters = np.zeros_like(self.filters)
+        for shift in range(FILTER_BYTES):
+            symbols = np.take_along_axis(chunks, peaks + shift, axis=1)
+            np.add.at(d_filters[shift].ravel(), (symbols * n_filters + np.arange(n_filters)).ravel(), d_pooled.ravel())
+        return d_filters, pooled.T @ d_hidden, d_hidden.sum(axis=0), activations.T @ d_votes, d_votes.sum(keepdims=True)
+
 
-def _fit_network(chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> ByteConvNet:
-    """Minimise cross-entropy with Adam. Each step sees a few random chunks of a few random documents."""
-    n_filters, n_hidden, n_documents, n_chunks = 32, 32, 32, 4
-    random = np.random.default_rng(seed)
+def _fit_network(batches: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> ByteConvNet:
+    """Minimise cross-entropy with Adam, in a step for each batch of chunks and its labels."""
+    n_filters, n_hidden = 32, 32
     net = ByteConvNet(
         filters=random.normal(0, 0.1, (FILTER_BYTES, _ECHO + 1, n_filters)).astype(np.float32),
         hidden=random.normal(0, n_filters**-0.5, (n_filters, n_hidden)),
@@ -94,32 +121,10 @@ def _fit_network(chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, ste
         output=np.zeros(n_hidden),
         output_bias=np.zeros(1),
     )
-    if not len(labels):
-        return net
-
-    # The rarer label is drawn more often than its share, though not as often as the other.
-    chances = np.bincount(labels)[labels] ** -0.5
-    first_chunk = np.cumsum(counts) - counts
     means, squares = ([np.zeros_like(weights) for weights in net] for _ in range(2))
-    for step, drawn in enumerate(random.choice(len(labels), (steps, n_documents), p=chances / chances.sum()), 1):
-        owner = np.repeat(drawn, n_chunks)
-        batch = chunks[first_chunk[owner] + random.integers(counts[owner])]
-        responses = net.convolve(batch)
-        pooled, peaks = responses.max(axis=0), responses.argmax(axis=0)
-        activations, votes = net.vote(pooled)
-        predicted = 0.5 + 0.5 * np.tanh(votes.reshape(n_documents, n_chunks).mean(axis=1) / 2)
-
-        d_votes = np.repeat(predicted - labels[drawn], n_chunks) / len(batch)
-        d_hidden = np.outer(d_votes, net.output) * (activations > 0)
-        d_pooled = (d_hidden @ net.hidden.T).astype(np.float32)
-        d_filters = np.zeros_like(net.filters)
-        for shift in range(FILTER_BYTES):
-            symbols = np.take_along_axis(batch, peaks + shift, axis=1)
-            np.add.at(d_filters[shift].ravel(), (symbols * n_filters + np.arange(n_filters)).ravel(), d_pooled.ravel())
-        gradients = (d_filters, pooled.T @ d_hidden, d_hidden.sum(axis=0), activations.T @ d_votes, d_votes.sum())
-
-        rate = 0.01 * min(1.0, 2 * (1 - step / (steps + 1)))
-        for weights, gradient, mean, square in zip(net, gradients, means, squares):
+    for step, batch in enumerate(zip(batches, labels), 1):
+        rate = 0.01 * min(1.0, 2 * (1 - step / (len(batches) + 1)))
+        for weights, gradient, mean, square in zip(net, net.gradients(*batch), means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
@@ -127,44 +132,55 @@ def _fit_network(chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, ste
 
 
 def train_quality_classifier(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_documents: int = 4000,
-    max_chunks: int = 32,
-    steps: int = 800,
-    seed: int = 0,
+    documents: DataFrame, labels: DataFrame, max_documents: int = 4000, steps: int = 800, seed: int = 0
 ) -> ByteConvNet:
     """Learn `labels.quality` (0 or 1) from the `text` of the documents with the same `doc_id`.
 
-    The network is fitted on a bounded sample: `max_documents` labelled documents chosen by a hash, and of each
-    `max_chunks` chunks spread over its whole text. Null ids and other labels teach nothing, and of several labels for
-    one id the lowest counts. Without any label, the network scores everything 0.5.
+    The network is fitted on a bounded sample: `max_documents` labelled documents chosen by a hash. Each step sees a few
+    random chunks, from anywhere in their texts, of a few of them. Tasks draw those chunks, so the driver holds 16 KiB
+    per step however long the texts are. Null ids and other labels teach nothing, of several labels for one id the
+    lowest counts, and of several texts one. Without any label, the network scores everything 0.5.
     """
 
     @F.arrow_udf("binary")
-    def training_chunks(texts: pa.Array) -> pa.Array:
-        chunks, counts = byte_chunks(texts, max_chunks)
-        return pa.array([part.tobytes() for part in np.split(chunks, np.cumsum(counts))[:-1]], pa.binary())
+    def draw_chunks(texts: pa.Array, numbers: pa.Array, n_draws: pa.Array) -> pa.Array:
+        drawn = []
+        for row, (number, size) in enumerate(zip(numbers.to_pylist(), n_draws.to_pylist())):
+            chunks = ByteChunks(texts[row : row + 1])
+            picks = np.random.default_rng([seed, number]).integers(chunks.counts[0], size=size)
+            drawn.append(chunks.take(np.zeros(size, int), picks).tobytes())
+        return pa.array(drawn, pa.binary())
 
-    order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
     chosen = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").cast("int").alias("quality"))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(*order)
+        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
         .limit(max_documents)
+        .toArrow()
     )
-    sample = (
+    random, known = np.random.default_rng(seed), chosen["quality"].to_numpy()
+    if not len(known):
+        return _fit_network(known, known, random)
+
+    # The rarer label is drawn more often than its share, though not as often as the other.
+    chances = np.bincount(known)[known] ** -0.5
+    visits = random.choice(len(known), steps * _DOCUMENTS_PER_STEP, p=chances / chances.sum())
+    n_draws = np.bincount(visits, minlength=len(known)) * _CHUNKS_PER_VISIT
+    wanted = pa.table({"doc_id": chosen["doc_id"], "number": np.arange(len(known)), "n_draws": n_draws})
+    drawn = (
         documents.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "quality", training_chunks("text").alias("chunks"))
-        .orderBy(*order, "chunks")
-        .take(max_documents)
+        .join(F.broadcast(documents.sparkSession.createDataFrame(wanted.filter(n_draws > 0))), "doc_id")
+        .select("number", draw_chunks("text", "number", "n_draws").alias("chunks"))
+        .groupBy("number")
+        .agg(F.min("chunks"))
+        .collect()
     )
-    chunks = np.frombuffer(b"".join(row.chunks for row in sample), np.int16).reshape(-1, CHUNK_BYTES)
-    counts = np.array([len(row.chunks) // (CHUNK_BYTES * chunks.itemsize) for row in sample], int)
-    return _fit_network(chunks, counts, np.array([row.quality for row in sample], int), steps, seed)
+    batches = np.empty((len(visits), _CHUNKS_PER_VISIT, CHUNK_BYTES), np.int16)
+    by_document = np.frombuffer(b"".join(chunks for _, chunks in sorted(drawn)), np.int16)
+    batches[np.argsort(visits, kind="stable")] = by_document.reshape(batches.shape)
+    return _fit_network(batches.reshape(steps, -1, CHUNK_BYTES), known[visits].reshape(steps, -1), random)
 
 
 def score_quality(documents: DataFrame, network: ByteConvNet) -> DataFrame:
@@ -350,7 +366,7 @@ _VERDICT_FIELDS = {
 
 
 def _judge(
-    texts: pa.Array, own_references: pa.StructArray, fallbacks: list[dict], limits: QualityLimits
+    texts: pa.Array, own_references: pa.StructArray, fallbacks: tuple[dict, ...], limits: QualityLimits
 ) -> pa.StructArray:
     profile = _TextProfile(texts, limits)
     n_chars = profile.char_counts.sum(axis=1)
@@ -401,7 +417,7 @@ def _judge(
 
 
 def apply_quality_rules(
-    documents: DataFrame, references: DataFrame, limits: QualityLimits = QualityLimits(), max_fallbacks: int = 1000
+    documents: DataFrame, references: DataFrame, limits: QualityLimits = QualityLimits(), page_size: int = 1000
 ) -> DataFrame:
     """Measure every whole `text`, and keep those that pass the base rules and are distributed like their language.
 
@@ -410,27 +426,38 @@ def apply_quality_rules(
     - `n_repeat_words`: words in a window of eight that the text has twice or more.
     - `base_failed`: too few words, or too many repeated ones.
     - `char_distance`, `word_distance`: Jensen-Shannon distances from the reference of `lang`. Where `lang` is null or
-      has no reference, the nearest of the `max_fallbacks` largest languages serves. Without words or without any
-      reference they are null and reject nothing.
+      has no reference, the nearest of all serves, and of equally near ones that of the larger language. Without words
+      or without any reference they are null and reject nothing.
     - `kept`: not `base_failed`, and no distance is beyond its limit by more than chance explains at this length.
 
     A null or empty text has no words and fails. Equal rows get equal verdicts. Other columns pass through, except that
-    columns with these names are replaced.
+    columns with these names are replaced. Tasks get `page_size` references at a time, which changes no verdict.
     """
-    largest = references.orderBy(F.desc("n_chars"), "lang").take(max_fallbacks + 1)
-    fallbacks = [row.asDict() for row in largest[:max_fallbacks]]
-
-    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _VERDICT_FIELDS.items()))
-    def judge(texts: pa.Array, own: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_judge(texts[rows], own[rows], fallbacks, limits) for rows in text_slices(texts)])
-
-    # Spark cannot tell how few references there usually are, and without the hint would shuffle all texts by language.
-    by_lang = references.select(F.struct("lang", "char_shares", "common_words", "word_shares").alias("_reference"))
-    if len(largest) <= max_fallbacks:
-        by_lang = F.broadcast(by_lang)
-    unjudged, reference = documents.drop(*_VERDICT_FIELDS), by_lang["_reference"]
-    joined = unjudged.join(by_lang, F.col("lang").cast("string") == reference["lang"], "left")
-    return joined.select("*", F.inline(F.array(judge(F.make_valid_utf8("text"), reference)))).drop(reference)
+
+    def verdict_among(fallbacks: tuple[dict, ...]) -> Column:
+        @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _VERDICT_FIELDS.items()))
+        def judge(texts: pa.Array, own: pa.Array) -> pa.Array:
+            return pa.concat_arrays([_judge(texts[rows], own[rows], fallbacks, limits) for rows in text_slices(texts)])
+
+        return computed_once(judge(F.make_valid_utf8("document.text"), "reference"))
+
+    def distance(verdict: str) -> Column:
+        return F.col(f"{verdict}.char_distance") + F.col(f"{verdict}.word_distance")
+
+    by_size = references.orderBy(F.desc("n_chars"), "lang").toLocalIterator()
+    pages = batched((row.asDict() for row in by_size), page_size)
+    lang, unjudged = F.col("lang").cast("string").alias("lang"), documents.drop(*_VERDICT_FIELDS)
+    by_lang = references.select(lang, F.struct("lang", "char_shares", "common_words", "word_shares").alias("reference"))
+    joined = balanced_join(unjudged.select(lang, F.struct("*").alias("document")), by_lang, "lang", "left")
+    judged, orphans = joined.withColumn("verdict", verdict_among(next(pages, ()))), None
+    for page in pages:
+        orphans = judged.where(F.isnull("reference")) if orphans is None else orphans
+        nearer = F.when(distance("rival") < distance("verdict"), F.col("rival")).otherwise(F.col("verdict"))
+        rivalled = orphans.withColumn("rival", verdict_among(page))
+        orphans = materialize(rivalled.withColumn("verdict", nearer).drop("rival"))
+    if orphans is not None:
+        judged = judged.where(F.isnotnull("reference")).union(orphans)
+    return judged.select("document.*", "verdict.*")
 
 
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,12 +35,57 @@ def base_measures(text: str | None) -> tuple:
 def test_chunks_hold_every_window_of_a_text():
     text = "".join(map(chr, np.random.default_rng(0).integers(33, 127, 1000)))
     for length in (5, 64, 65, 124, 125, 1000):
-        chunks, counts = quality.byte_chunks(pa.array(["other", text[:length], None]))
-        own = [bytes(chunk[chunk < 256].tolist()).decode() for chunk in chunks[1 : 1 + counts[1]]]
+        counts = (chunks := quality.ByteChunks(pa.array(["other", text[:length], None]))).counts
+        symbols = chunks.take(np.ones(counts[1], int), np.arange(counts[1]))
+        own = [bytes(chunk[chunk < 256].tolist()).decode() for chunk in symbols]
         assert all(any(text[at : at + 5] in chunk for chunk in own) for at in range(length - 4))
         assert all(chunk in text[:length] for chunk in own) and counts[2] == 1
 
 
+def random_network() -> quality.ByteConvNet:
+    random = np.random.default_rng(1)
+    return quality.ByteConvNet(*(random.normal(0, 0.3, shape) for shape in ((5, 258, 3), (3, 4), 4, 4, 1)))
+
+
+def plain_probability(net: quality.ByteConvNet, text: bytes) -> float:
+    last, votes = max(len(text) - 64, 0), []
+    n_gaps = math.ceil(last / 60)
+    for chunk in (text[number * last // max(n_gaps, 1) :][:64] for number in range(n_gaps + 1)):
+        is_echo = [at > 3 and chunk[at - 3 : at + 1] in chunk[max(at - 27, 0) : at] for at in range(len(chunk))]
+        symbols = [257 if echo else byte for byte, echo in zip(chunk, is_echo)] + [256] * (64 - len(chunk))
+        responses = [sum(net.filters[shift, symbols[at + shift]] for shift in range(5)) for at in range(60)]
+        hidden = np.maximum(np.max(responses, axis=0) @ net.hidden + net.hidden_bias, 0)
+        votes.append(hidden @ net.output + net.output_bias[0])
+    return 1 / (1 + math.exp(-sum(votes) / len(votes)))
+
+
+def test_scores_equal_a_forward_pass_in_plain_loops(corpus, monkeypatch):
+    monkeypatch.setattr(quality, "_CHUNKS_AT_ONCE", 7)
+    net, texts = random_network(), ["", "é", JUNK * 9, *(row["text"] or "" for row in corpus[:5])]
+    assert net.score(pa.array(texts)) == pytest.approx([plain_probability(net, text.encode()) for text in texts])
+
+
+def test_gradients_equal_finite_differences():
+    net, texts, labels = random_network(), ["a plain sentence", JUNK], np.array([1, 0])
+
+    def loss(changed: quality.ByteConvNet) -> float:
+        good, bad = (plain_probability(changed, text.encode()) for text in texts)
+        return -(math.log(good) + math.log(1 - bad)) / 2
+
+    chunks = quality.ByteChunks(pa.array(texts)).take(np.arange(2), np.zeros(2, int))
+    for name, weights, gradient in zip(net._fields, net, net.gradients(chunks, labels)):
+        step = np.random.default_rng(2).normal(0, 1e-7, weights.shape)
+        ahead, behind = (loss(net._replace(**{name: weights + sign * step})) for sign in (1, -1))
+        assert (gradient * step).sum() == pytest.approx((ahead - behind) / 2, rel=1e-4) and gradient.any()
+
+
+def test_training_draws_on_every_part_of_a_long_text(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_fit_network", lambda batches, *_: batches)
+    text = "".join(map(chr, np.random.default_rng(0).integers(33, 127, 60_004)))
+    documents = spark.createDataFrame([(1, text, 1)], "doc_id long, text string, quality int")
+    assert len(np.unique(quality.train_quality_classifier(documents, documents).reshape(-1, 64), axis=0)) == 1000
+
+
 def test_quality_classifier(spark, folder, corpus, quality_labels):
     found = sorted(quality.quality_classifier(spark, folder).collect())
     assert [row[:2] for row in found] == [(row["doc_id"], zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in corpus]
@@ -92,6 +137,32 @@ def test_quality_rules(spark, folder, corpus, quality_labels):
         assert verdicts.count(label) >= least * len(verdicts) > 0
 
 
+def test_references_and_distances_equal_plain_counts(spark, folder, corpus):
+    def histograms(text: str) -> tuple[Counter, Counter]:
+        classes = Counter()
+        for character, n in Counter(text).items():
+            classes[quality._character_class(character)] += n
+        return classes, Counter(re.findall(r"[^\x20\x09-\x0D]+", text.lower()))
+
+    def distance(own: Counter, total: Counter, bins: list[str]) -> float:
+        p, q = ([counts[name] / counts.total() for name in bins] for counts in (own, total))
+        pairs = list(zip([*p, 1 - sum(p)], [*q, 1 - sum(q)]))
+        return math.sqrt(max(sum(x * math.log2(2 * x / sum(pair)) for pair in pairs for x in pair if x > 1e-12) / 2, 0))
+
+    english = [row for row in corpus if row["lang"] == "en" and not base_measures(row["text"])[-1]]
+    classes, words = histograms(" ".join(row["text"] for row in english))
+    classes["space"] -= len(english) - 1
+    common = sorted(filter(str.isalpha, words), key=lambda word: (-words[word], word))[:16]
+    found = {row.doc_id: row for row in quality.quality_rules(spark, folder).collect()}
+    for document in english:
+        (own_classes, own_words), row = histograms(document["text"]), found[document["doc_id"]]
+        by_chars, by_words = distance(own_classes, classes, list(classes)), distance(own_words, words, common)
+        assert (row.char_distance, row.word_distance) == pytest.approx((by_chars, by_words), abs=1e-6)
+        odd_chars = own_classes.total() >= 100 and by_chars**2 > 0.3**2 + 7 / (4 * math.log(2) * own_classes.total())
+        odd_words = own_words.total() >= 40 and by_words**2 > 0.15**2 + 16 / (4 * math.log(2) * own_words.total())
+        assert row.kept == (not odd_chars and not odd_words)
+
+
 def test_rules_on_odd_rows(spark, corpus, quality_labels):
     good = prose(corpus, quality_labels)[:30]
     distinct = [f"w{number}" for number in range(70)]
@@ -125,11 +196,12 @@ def test_the_smallest_of_many_languages_is_judged_by_its_own_reference(spark, tm
     # Made-up languages: a thousand that are alike, and a smaller one in another script.
     latin = " ".join(map("".join, product("abcdefghi", repeat=3)))
     hebrew = " ".join(map("".join, product("אבגדהוזח", repeat=3)))
-    rows = [(number, latin, f"lang{number}") for number in range(1000)] + [(1000, hebrew, "small"), (1001, latin, None)]
+    rows = [(number, latin, f"lang{number}") for number in range(1000)] + [(1000, hebrew, "small")]
+    rows += [(1001, latin, None), (1002, hebrew, None)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     documents.coalesce(2).write.parquet(f"{tmp_path}/documents.parquet")
     found = quality.quality_rules(spark, str(tmp_path)).collect()
-    assert sorted(row.doc_id for row in found if row.kept) == list(range(1002))
+    assert sorted(row.doc_id for row in found if row.kept) == list(range(1003))
     assert all(row.char_distance < 1e-6 and row.word_distance < 1e-6 for row in found)
 
 
