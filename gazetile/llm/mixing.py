@@ -7,12 +7,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gazetile.functions import computed_once
 from gazetile.operators.sequences import with_total_before
 from gazetile.operators.skew import balanced_join
 from gazetile.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A document is large if it has more than one part in so many of its source's words. So a source has fewer large ones.
+_PARTS = 1000
+
 Weights = Sequence[float] | Mapping[str | None, float]
 
 
@@ -45,11 +49,9 @@ def source_targets(sized: DataFrame, weights: Weights, total_share: float, max_r
         level, n_capped = state.rest / state.open_weight, state.n_capped
 
 
-def _n_copies(lot: Column, seed: Column) -> Column:
-    """floor(rate) copies, and one more if a seeded hash of `lot`, read as a number from 0 to 1, is below the rest."""
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(seed, lot), 11) / float(1 << 53)
-    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+def _uniform(*values: Column) -> Column:
+    """A hash, read as a number from 0 to 1."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
 
 
 def mix_sources(
@@ -58,7 +60,6 @@ def mix_sources(
     total_share: float = 1.5,
     max_rate: float = 2.0,
     seed: int = 0,
-    n_trials: int = 64,
     keep_unused: bool = False,
 ) -> DataFrame:
     """The mixed corpus: each document as often as its source's weight calls for.
@@ -68,38 +69,33 @@ def mix_sources(
     order of code points. With rate = target / source_size, a document comes floor(rate) times, and once more if a hash
     of its id and `seed`, read as a number from 0 to 1, is below the rate's fraction. So reruns and retried tasks agree.
 
-    Where a few long documents make up much of a source, one such draw can miss the target widely. So each source tries
-    `n_trials` seeds and uses the one whose total comes nearest, the first on a tie. With one trial, a document's copies
-    depend on the other documents only through the rate.
+    Independent draws can miss the target widely where a few large documents make up much of a source. Their draws are
+    therefore stratified: in order of size, each is the one before it plus the fraction, modulo 1, from a hash of the
+    source and `seed`. Each is still uniform, and together they miss by less than the size of the largest.
 
     Adds `size` (words), `source_size`, `target`, `n_copies` and `copy` (from 1), replacing columns of these names.
     With `keep_unused`, a document that is left out appears once with copy 0. A null text has size 0, and a source
     without words gives nothing. Null is a source of its own, the last in order. Repeated rows each count and get the
     same number of copies. A row without an id draws by its text.
     """
-    if n_trials < 1:
-        raise ValueError("n_trials must be at least 1.")
     sized = documents.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
     lot = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))).alias("lot")
     sizes = materialize(sized.select("source", "size", lot))
 
     # Joining on a struct lets the null source find its target too.
     key = F.struct("source").alias("key")
-    targets = source_targets(sizes, weights, total_share, max_rate).select(key, "source_size", "target")
-    n_copies = _n_copies(F.col("lot"), F.col("trial"))
-    miss = F.abs(F.col("taken") - F.col("target"))
-    best_trials = materialize(
-        balanced_join(sizes.select(key, "size", "lot"), targets, "key")
-        .withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(n_trials))))
-        .groupBy("key.source", "source_size", "target", "trial")
-        .agg(F.sum(F.col("size") * n_copies).alias("taken"))
-        .groupBy("source", "source_size", "target")
-        .agg(F.min(F.struct(miss, "trial"))["trial"].alias("trial"))
-        .select(key, "source_size", "target", "trial")
-    )
-
-    rows = sized.select(key, lot, F.struct("*").alias("document"))
-    planned = balanced_join(rows, best_trials, "key").withColumn("n_copies", n_copies)
+    targets = materialize(source_targets(sizes, weights, total_share, max_rate).select(key, "source_size", "target"))
+    is_large, identity = F.col("size") * _PARTS > F.col("source_size"), F.struct("size", "lot")
+    large = balanced_join(sizes.select(key, "size", "lot"), targets, "key").where(is_large)
+    by_size = large.groupBy("key").agg(F.sort_array(F.collect_set(identity)).alias("large"))
+
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    fraction = rate - F.floor(rate)
+    stratified = (_uniform(F.lit(seed), F.col("key")) + F.array_position("large", identity) * fraction) % 1
+    draw = F.when(is_large, stratified).otherwise(_uniform(F.col("lot")))
+    rows = sized.select(key, "size", lot, F.struct("*").alias("document"))
+    planned = balanced_join(rows, materialize(targets.join(by_size, "key", "left")), "key")
+    planned = planned.withColumn("n_copies", computed_once(F.floor(rate) + (draw < fraction).cast("long")))
     if not keep_unused:
         planned = planned.where(F.col("n_copies") > 0)
 

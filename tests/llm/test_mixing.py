@@ -57,13 +57,23 @@ def test_a_hot_source_is_thinned_and_the_copies_do_not_depend_on_partitions(spar
 def test_sources_of_few_uneven_documents_come_near_their_targets(spark):
     rows = [(doc_id, f"source {doc_id % 12}", "word " * (1 + doc_id // 12) ** 2) for doc_id in range(240)]
     documents = spark.createDataFrame(rows, SCHEMA)
+    mixed = mixing.mix_sources(documents, [1], total_share=0.5)
+    totals = mixed.groupBy("source", "target").agg(F.sum("size").alias("taken")).collect()
+    # Every other document in order of size: all odd or all even squares. The one of a single word draws on its own.
+    assert len(totals) == 12 and {abs(row.taken - row.target) for row in totals} <= {105, 106}
 
-    def worst_miss(**parameters) -> float:
-        mixed = mixing.mix_sources(documents, [1], total_share=0.5, **parameters)
-        totals = mixed.groupBy("source", "target").agg(F.sum("size").alias("taken")).collect()
-        return max(abs(row.taken / row.target - 1) for row in totals)
 
-    assert worst_miss() < 0.05 < 0.2 < worst_miss(n_trials=1)
+def test_long_and_short_texts_get_the_extra_copy_at_the_fraction_of_the_rate(spark):
+    text = F.repeat(F.lit("word "), F.when(F.col("id") < 1000, 600).otherwise(20))
+    documents = spark.range(21_000).select("id", (F.col("id") % 1000).cast("string"), text).toDF("doc_id", "source", "text")
+    extra = mixing.mix_sources(documents, [1], total_share=1.3).where("copy = 2").groupBy("size").count()
+    assert dict(extra.collect()) == {600: pytest.approx(300, abs=45), 20: pytest.approx(6000, abs=45)}
+
+
+def test_a_map_column_passes_through_the_join_of_a_hot_source(spark, without_broadcasts):
+    documents = spark.createDataFrame([(doc_id, f"{doc_id // 200 * doc_id}", "a") for doc_id in range(260)], SCHEMA)
+    mixed = mixing.mix_sources(documents.withColumn("tags", F.create_map("source", "doc_id")), [1], total_share=2)
+    assert Counter(row.tags == {row.source: row.doc_id} for row in mixed.collect()) == {True: 520}
 
 
 def test_odd_rows(spark, many_partitions):
