@@ -11,13 +11,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A grant of rights that is not negated, up to the name of its licence.
+_AFFIRMED = r"(?<!(?:nothing|none of|no part) .{0,80})"
 _UNDER = (
     r"(?<!not )(?<!not be )(?<!never )(?<!no longer )(?<!n t )"
-    r"(?:licensed|released|distributed|published|provided|available|shared|covered|governed|modify it) "
-    r"(?:(?:this file )?to you )?(?:under|by) (?:the terms (?:and conditions )?of )?(?:either )?(?:the |an? )?"
+    r"(?:licensed|released|distributed|published|provided|available|shared|covered|governed|modify (?:it|this \w+)) "
+    rf"(?:(?:this file )?to you )?(?:under|by) {_AFFIRMED}"
+    r"(?:the terms (?:and conditions )?of )?(?:either )?(?:the |an? )?"
 )
-# The same or a machine-readable tag, perhaps with other choices of licence before the one that is asked for.
-_GRANT = rf"(?:{_UNDER}|spdx license identifier |^license )(?:(?:\w+ ){{1,7}}or (?:under )?(?:the |an? )?)?"
+_TAG = r"spdx license identifier |^license "
+# The starts of "is MIT licensed" and of a title such as "Apache License Version 2.0".
+_LICENSED = rf"(?:^|is |are )(?!not |never |no )(?=(?:\w+ ){{1,6}}licensed\b(?! under)){_AFFIRMED}"
+_TITLE = r"^(?:the )?(?=(?:\w+ ){1,5}license(?: version \d| v ?\d|$))"
+# Any of these, perhaps with other licences, as choices or in addition, before the one that is asked for.
+_GRANT = rf"(?:{_UNDER}|{_TAG}|{_LICENSED}|{_TITLE})(?:(?:\w+ ){{1,40}}(?:or|and) (?:under )?(?:the |an? )?)?"
+# A grant that names some licence, for where none of the known sentences matches.
+_OTHER_GRANT = rf"\b(?:{_UNDER}(?:\w+ ){{1,6}}license\b|spdx license identifier |^license (?:\w+ ){{0,4}}\w+$)"
 _GPL = r"(?:gnu )?(?:general public license|gpl)"
 _VERSION = r"(?: gpl)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
 _CC_BY = r"(?:cc by|creative commons attribution)"
@@ -29,15 +37,17 @@ SENTENCES = {
     "Gpl3Grant": _GRANT + _GPL + _VERSION + "3",
     "Gpl2Grant": _GRANT + _GPL + _VERSION + "2",
     "GplGrant": _GRANT + _GPL + f"(?!{_VERSION}[23])",
+    "GfdlGrant": _GRANT + r"(?:gnu )?(?:free documentation license|gfdl)",
     "MplGrant": rf"(?:{_GRANT}|subject to the terms of the )(?:mozilla public license|mpl)",
     "ApacheGrant": _GRANT + r"apache(?! (?:software )?(?:license )?(?:version )?1\b)(?= (?:software )?license| v?2)",
-    "MitGrant": _GRANT + r"mit(?= (?:style )?license| or |$)|spdx license identifier mit",
+    "MitGrant": _GRANT + r"mit(?= (?:style )?license| or | and | with |$)|spdx license identifier mit",
     "MitPermission": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MitCondition": r"the above copyright notice and this permission notice (?:\w+ ){0,4}shall be included",
     "IscGrant": _GRANT + "isc",
     "IscPermission": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or",
     "Bsd3Grant": _GRANT + r"(?:bsd 3 clause|(?:3 clause|new|modified) bsd)",
     "Bsd2Grant": _GRANT + r"(?:bsd 2 clause|(?:2 clause|simplified) bsd)",
+    "BsdGrant": _GRANT + r"bsd(?! [23] clause)",
     "BsdPermission": r"redistribution and use in source and binary forms with or without modification are permitted",
     "BsdSource": r"redistributions of source code must retain the above copyright notice",
     "BsdBinary": r"redistributions in binary form must reproduce the above copyright notice",
@@ -72,11 +82,13 @@ RULES = (
     ("GPL-2.0", "copyleft", "Gpl2Grant "),
     ("GPL", "copyleft", "GplGrant "),
     ("LGPL", "copyleft", "LgplGrant "),
+    ("GFDL", "copyleft", "GfdlGrant "),
     ("MPL", "copyleft", "MplGrant "),
     ("CC-BY-SA", "copyleft", "CcBySaGrant "),
     ("BSD-4-Clause", "permissive", f"{_BSD}{_GAP}BsdAdvertising {_GAP}BsdEndorsement "),
     ("BSD-3-Clause", "permissive", f"Bsd3Grant |{_BSD}{_GAP}BsdEndorsement "),
     ("BSD-2-Clause", "permissive", f"Bsd2Grant |{_BSD}(?!{_GAP}Bsd(?:Advertising|Endorsement) )"),
+    ("BSD", "permissive", "BsdGrant "),
     ("Apache-2.0", "permissive", "ApacheGrant "),
     ("MIT", "permissive", f"MitGrant |MitPermission {_GAP}MitCondition "),
     ("ISC", "permissive", f"IscGrant |IscPermission {_GAP}AsIs "),
@@ -92,6 +104,12 @@ RULES = (
 _STEMS = r"(?i)licen[cs]|under|cover|govern|subject|permi|distribut|softwar|domain|reserv"
 # A sentence ends at an empty line, or at closing punctuation and white space, unless that abbreviates "version".
 _SENTENCE_END = r"(?<![ ,][vV])[.!?][\"')]?\s+|\n[ \t\r#*/;-]*+\n"
+_TAG_LINE = r"(?im)^[ \t#*/;-]*+(?:spdx-)?licen[cs]e(?:-identifier)? ?:[ \t]*+\S.*"
+
+
+def _sentences(text: Column) -> Column:
+    """A line with a tag, such as "License: MIT", is a sentence of its own."""
+    return F.split(F.regexp_replace(text, _TAG_LINE, "\n\n$0\n\n"), _SENTENCE_END)
 
 
 def _normalise(sentence: Column) -> Column:
@@ -109,7 +127,8 @@ def _identify(sentence: Column) -> Column:
         )
     )
     names = F.sort_array(F.filter(matches, lambda match: match["at"] > 0))["name"]
-    return F.regexp_replace(F.array_join(names, " "), "^$", UNKNOWN)
+    unmatched = F.when(sentence.rlike(_OTHER_GRANT), "OtherGrant").otherwise(UNKNOWN)
+    return F.regexp_replace(F.array_join(names, " "), "^$", unmatched)
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
@@ -118,12 +137,12 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     - `license_sentences`: the identifiers of the known sentences, in order, as evidence.
     - `licenses`: every licence whose rule matches, in order of precedence.
     - `license` and `license_kind`: the first of them. Both are `unknown` if there are licence sentences that complete
-      no rule, and `none` if there are none, as in a null or empty text.
+      no rule, such as the grant of an unknown licence, and `none` if there are none, as in a null or empty text.
 
     Each row is judged on its own, so repeated rows stay repeated. Other columns pass through, null or not, except that
     columns with these four names are replaced.
     """
-    sentences = F.split("text", _SENTENCE_END)
+    sentences = _sentences(F.col("text"))
     normalised = F.transform(sentences, lambda sentence: F.when(sentence.rlike(_STEMS), _normalise(sentence)))
     identifiers = F.transform(normalised, lambda words: F.when(words.isNotNull(), _identify(words)).otherwise(UNKNOWN))
     sequence = F.when(F.col("text").rlike(_STEMS), F.concat(F.array_join(identifiers, " "), F.lit(" "))).otherwise("")

@@ -1,5 +1,7 @@
 """All notices here are made up for the tests, around the standard wording of public licences."""
 
+import regex
+
 from gazetile.llm import licenses
 
 BSD = """/*
@@ -39,6 +41,17 @@ CASES = [
     ("This form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL"], "MPL"),
     ("Available under a Creative Commons Attribution-NonCommercial-ShareAlike licence", ["CC-BY-NC-SA"], "CC-BY-NC-SA"),
     ("Distributed under the GNU Lesser General Public License.", ["LGPL"], "LGPL"),
+    ("SPDX-License-Identifier: Apache-2.0 AND GPL-3.0-only", ["GPL-3.0", "Apache-2.0"], "GPL-3.0"),
+    ("License: (ISC OR Apache-2.0 WITH LLVM-exception) AND MIT", ["Apache-2.0", "MIT", "ISC"], "Apache-2.0"),
+    ("Name: example\nLicense: MIT\nVersion: 1", ["MIT"], "MIT"),
+    ("This project is MIT licensed.", ["MIT"], "MIT"),
+    ("Use of this code is governed by a BSD-style license.", ["BSD"], "BSD"),
+    ("  GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n Copyright", ["LGPL"], "LGPL"),
+    ("  GNU Free Documentation License\n  Version 1.3, 3 November 2008\n\n Copyright", ["GFDL"], "GFDL"),
+    ("Released under the Example Community License.", [], "unknown"),
+    ("License: Example-1.0", [], "unknown"),
+    ("Nothing here is licensed under the MIT License.", [], "none"),
+    ("This project is not MIT licensed.", [], "none"),
     ("This is not licensed under the MIT License.", [], "none"),
     ("Mit der Apache under the bridge. She studied the MIT License.", [], "none"),
     ("Filler under cover. " * 5000 + "x " * 500_000 + "Released under GPLv3", ["GPL-3.0"], "GPL-3.0"),
@@ -48,6 +61,23 @@ CASES = [
 ]
 
 
+def plain_scan(text: str | None) -> list[str]:
+    """Every sentence against every known one, and the sequence against every rule, with no shortcut."""
+    sequence = ""
+    for sentence in regex.split(licenses._SENTENCE_END, regex.sub(licenses._TAG_LINE, r"\n\n\g<0>\n\n", text or "")):
+        words = " ".join(regex.findall(r"[\p{L}\p{N}]+", sentence.lower())).replace("licenc", "licens")
+        found = ((regex.search(rf"\b(?:{pattern})\b", words), name) for name, pattern in licenses.SENTENCES.items())
+        sequence += "".join(f"{name} " for _, name in sorted((at.start(), name) for at, name in found if at)) or "? "
+    return [name for name, _, rule in licenses.RULES if regex.search(rf"\b(?:{rule})", sequence)]
+
+
+def test_the_scan_equals_a_plain_loop_over_all_sentences(spark, corpus):
+    short = [text for text, *_ in CASES if text and len(text) < 1000]
+    texts = [row["text"] for row in corpus[:60]] + [f"{one}\n\n{other}" for one in short for other in short[::5]]
+    found = licenses.scan_licenses(spark.createDataFrame(zip(texts), "text string")).collect()
+    assert [row.licenses for row in found] == list(map(plain_scan, texts))
+
+
 def test_notices_and_odd_rows(spark):
     rows = [(None, text, 1, 2) for text, *_ in CASES]
     documents = spark.createDataFrame(rows, "doc_id long, text string, license int, license_sentences int")
