@@ -1,7 +1,10 @@
 """Language identification is judged on documents that it has not learned from."""
 
+import math
 import zlib
+from collections import Counter
 
+import numpy as np
 import pytest
 import regex
 
@@ -43,6 +46,38 @@ def test_only_languages_of_one_family_have_a_machine_between_them(model):
     ]
 
 
+def plain_features(text: str) -> dict[int, float]:
+    spaced = regex.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
+    grams = (spaced[at : at + length] for length in range(1, 5) for at in range(len(spaced) - length + 1))
+    counts = Counter(int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> 20 for gram in grams)
+    return {slot: math.sqrt(n / counts.total()) for slot, n in counts.items()}
+
+
+def test_predictions_equal_a_plain_vote_in_two_steps(spark, model, corpus):
+    def vote(text: str) -> str:
+        def margin(weights: np.ndarray) -> float:
+            return sum(float(weights[slot]) * value for slot, value in features.items())
+
+        features = plain_features(text)
+        family = max(model, key=lambda family: margin(family.weights))
+        duels = {lang: [] for lang in family.languages}
+        for pair, weights in family.pair_weights.items():
+            for number, sign in zip(pair, (1, -1)):
+                duels[family.languages[number]].append(sign * margin(weights))
+        return max(duels, key=lambda lang: (sum(lead > 0 for lead in duels[lang]), min(duels[lang], default=0)))
+
+    texts = [row["text"] for row in corpus[:60] if regex.search(r"\p{L}", row["text"] or "")]
+    texts += [word for text, _ in EXAMPLES for word in text.split()]
+    found = language.identify_languages(spark.createDataFrame(zip(texts), "text string"), model).collect()
+    assert [row.lang_pred for row in found] == list(map(vote, texts))
+
+
+def test_exact_ties_go_to_the_first_name(spark):
+    zeros = np.zeros(4096, np.float32)
+    undecided = [language.Family(name, [f"{name}1", f"{name}2"], zeros, {(0, 1): zeros}) for name in "ab"]
+    assert language.identify_languages(spark.createDataFrame([("x", None)], SCHEMA), undecided).first().lang_pred == "a1"
+
+
 def test_odd_texts(spark, model):
     cases = [
         (None, "und"),
