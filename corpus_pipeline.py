@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gazetile.functions import named
 from gazetile.llm.jaccard import drop_near_duplicates
 from gazetile.llm.line_dedup import remove_repeated_chunks
 from gazetile.llm.mixing import mix_sources
@@ -35,7 +36,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents that lose nothing, null and empty ones included, stay as they are.
     """
-    others = F.struct(*(f"`{name}`" for name in docs.drop("text").columns))
+    others = F.struct(*map(named, docs.drop("text").columns))
     cleaned = remove_repeated_chunks(docs.select("doc_id", "text", others.alias("others")))
     is_changed = F.col("n_lines_removed") > 0
     columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from gazetile.functions import named
 from gazetile.session import materialize
 from gazetile.sources.filesystem import working_folder
 
@@ -115,7 +116,7 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, passage_words:
 
     # Only chunks with a repeated fingerprint are shuffled as text, and there the bytes decide. The documents are joined
     # twice by their key, and Spark shuffles them once for both joins unless they have further columns.
-    others = F.struct(*(f"`{name}`" for name in documents.drop("doc_id", "text").columns))
+    others = F.struct(*map(named, documents.drop("doc_id", "text").columns))
     keyed = documents.select(key, "text", others.alias("others"))
     spelled_out = (
         keyed.join(suspects, "key")

@@ -46,7 +46,7 @@ def test_odd_and_empty_tables(spark, tmp_path, n_rows):
         "lang": ["en", "en", None, "en", "en", "en", None, "en"],
         "source": ["a", "a", "a", "a", "b", "b", None, "a"],
         "n_chars": [10, 10, None, 0, None, None, 9, 5],
-        **dict.fromkeys(("score", "document", "others", "original", "key", "size", "copy", "with.dot"), ["extra"] * 8),
+        **dict.fromkeys(("score", "document", "others", "original", "key", "size", "copy", "a.`b"), ["extra"] * 8),
     }
     pq.write_table(pa.table(documents)[:n_rows], tmp_path / "documents.parquet")
     pq.write_table(pa.table({"doc_id": [1], "quality": [1]})[:0], tmp_path / "labels.parquet")
