@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -66,6 +66,9 @@ class TableStore:
         """The folders that hold a table now, oldest first."""
         return [f"{self.root}/{name}/{folder}".rstrip("/") for folder in self._tables.get(name, {}).get("folders", [])]
 
+    def partition_column(self, name: str) -> str | None:
+        return self._tables[name].get("partition_by")
+
     def unused_paths(self) -> list[str]:
         """The folders of earlier versions and of stopped jobs. They can go once no job is reading or writing them."""
         unused = []
@@ -87,31 +90,34 @@ class TableStore:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
         return reader.parquet(*map(literal_glob, paths))
 
-    def _withdrawals(self, paths: list[str]) -> DataFrame:
-        """Keys with the segment that withdrew them: the one they lie in, unless they were folded into a later one."""
-        rows = self._scan(WITHDRAWN, schemas.struct(key=schemas.LONG, withdrawn_in=schemas.STRING), paths)
+    def withdrawals(self, since: int = 0) -> DataFrame:
+        """Keys with the segment that withdrew them: the one they lie in, unless they were copied into a later one."""
+        schema = schemas.struct(key=schemas.LONG, withdrawn_in=schemas.STRING)
+        rows = self._scan(WITHDRAWN, schema, self.paths(WITHDRAWN)[since:])
         return rows.select("key", F.coalesce("withdrawn_in", _SEGMENT).alias("withdrawn_in"))
 
     def _rows(self, name: str, paths: list[str], key: str | None) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
         rows = self._scan(name, schema, paths)
         if key is not None and self.paths(WITHDRAWN):
-            withdrawn = self._withdrawals(self.paths(WITHDRAWN)).toDF("_key", "_withdrawn_in")
+            withdrawn = self.withdrawals().toDF("_key", "_withdrawn_in")
             outdated = (F.col(key) == F.col("_key")) & (F.col(_SEGMENT) < F.col("_withdrawn_in"))
             rows = rows.join(withdrawn, outdated, "anti")
         if patch_level(schema) is not None:
             rows = rows.withMetadata(PATCH, schema[PATCH].metadata)
         return rows.select(*schema.names)
 
-    def read(self, name: str, key: str | None = None, partition: tuple[str, Any] | None = None) -> DataFrame:
-        """A table with its stored schema.
+    def read(
+        self, name: str, key: str | None = None, partition: tuple[str, Any] | None = None, since: int = 0
+    ) -> DataFrame:
+        """A table with its stored schema, or just its segments from number `since` on.
 
         With `key`, rows are left out whose value in that column was withdrawn after they were written.
         With `partition`, a (column, value) pair, only that folder is listed and read.
         """
         if not self.has(name):
             raise FileNotFoundError(f"{self.root} has no table {name}.")
-        paths = self.paths(name)
+        paths = self.paths(name)[since:]
         if partition is not None:
             paths = [f"{path}/{partition[0]}={partition[1]}" for path in paths]
             paths = [path for path in paths if StoragePath(self.spark, path).exists()]
@@ -168,34 +174,17 @@ class Transaction:
         folders = [*kept, self._segment]
         self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": folders, "partition_by": partition_by}
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        self._write(name, rows, partition_by, kept=[])
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None, since: int = 0) -> None:
+        """Replace a table, or just its segments from number `since` on."""
+        self._write(name, rows, partition_by, kept=self._folders(name)[:since])
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         self._write(name, rows, partition_by, kept=self._folders(name))
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace the partitions that `rows` has a value of. The files of all others stay where they are."""
-        folders = {folder.partition("/")[2]: folder for folder in self._folders(name)}
-        self.replace(name, rows, partition_by)
-        written = (child for child in StoragePath(self.spark, self._path(name)).names() if "=" in child)
-        folders.update({child: f"{self._segment}/{child}" for child in written})
-        self.tables[name]["folders"] = sorted(folders.values())
-
     def replace_all(self, **tables: DataFrame) -> None:
         """Replace several tables, writing them side by side."""
         concurrently(self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
 
-    def fold(self, name: str, first: int, key: str | None, arrange: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite a table's segments from number `first` on as one. `key` must be the one that the table is read by."""
-        paths = self._store.paths(name)[first:]
-        if name == WITHDRAWN:
-            rows = self._store._withdrawals(paths).groupBy("key").agg(F.max("withdrawn_in").alias("withdrawn_in"))
-        else:
-            rows = self._store._rows(name, paths, key)
-        partition_by = self.tables[name].get("partition_by")
-        self._write(name, rows if partition_by else arrange(rows), partition_by, kept=self._folders(name)[:first])
-
     def written(self, name: str) -> DataFrame:
         """The rows that this transaction has written to a table, read back from the new files."""
         schema = StructType.fromJson(self.tables[name]["schema"])

@@ -19,7 +19,7 @@ _COARSEST_LEVEL = -1
 def index_by_batch(
     places: DataFrame, make_index: Callable[[DataFrame], ShapeIndex]
 ) -> Callable[[DataFrame], ShapeIndex]:
-    """A function that gives, for a batch of points (lon, lat), an index that answers them as `make_index(places)` would.
+    """A function from a batch of points (lon, lat) to an index that answers them as `make_index(places)` would.
 
     Of cells that are stored in patches, a batch reads only its own. Other places are indexed once at the start. That
     index is broadcast if it is small enough, and else written in patches to scratch space.

@@ -19,12 +19,10 @@ from gazetile.operators.shapes import ShapeIndex
 from gazetile.operators.skew import balanced_join
 from gazetile.session import concurrently, materialize, materialize_measured
 from gazetile.sources.store import TableStore, Transaction
+from gazetile.streaming.devices import with_last_seen
 from gazetile.streaming.indexes import index_by_batch
 from gazetile.streaming.sink import add_to_totals, start_sink
 
-# What is kept per device lies in this many buckets, and a batch reads and rewrites only those of its own devices.
-DEVICE_BUCKETS = 32
-
 
 def _id_index(places: DataFrame) -> ShapeIndex:
     return surface_index(places, ["id"])
@@ -76,9 +74,8 @@ def track_occupancy(
 ) -> StreamingQuery:
     """Keep `last_positions` per device, and `occupancy`: how many devices were last seen in each place, and when.
 
-    Spark's state holds each device's newest report, so a batch geocodes one point per device that it has heard from.
-    In `last_positions`, a pile of identical places is listed by its lowest id alone. `bucket_occupancy` has the counts
-    of each bucket of devices, so that the totals need no look at the buckets that a batch leaves alone.
+    Spark's state holds each device's newest report, so a batch geocodes and writes one point per device that it has
+    heard from. `last_positions` is read by `device_id`, and lists a pile of identical places by its lowest id alone.
     """
     copies = Copies(places)
     index_for = index_by_batch(copies.originals, _id_index)
@@ -86,29 +83,23 @@ def track_occupancy(
     newest = trackable(points).groupBy("device_id").agg(F.max(F.struct(*TRACK_ORDER, "lon", "lat")).alias("newest"))
 
     def move(batch: DataFrame, changes: Transaction) -> None:
-        batch = batch.withColumn("bucket", F.pmod(F.hash("device_id"), F.lit(DEVICE_BUCKETS)))
-        is_touched = F.col("bucket").isin(batch.agg(F.collect_set("bucket")).first()[0])
         moved = with_place_ids(batch, index_for(batch))
-        unmoved = output.read_like("last_positions", moved).where(is_touched).join(batch, "device_id", "anti")
-        changes.replace_partitions("last_positions", unmoved.unionByName(moved), "bucket")
-
-        by_bucket = (
-            changes.written("last_positions")
-            .select("bucket", F.explode("place_ids").alias("id"), "ts")
-            .groupBy("bucket", "id")
-            .agg(F.count("*").alias("n_devices"), F.max("ts").alias("latest_ts"))
+        unmoved = output.read_like("last_positions", moved, "device_id").join(batch, "device_id", "anti")
+        concurrently(
+            output.spark,
+            lambda: changes.withdraw(batch.select("device_id")),
+            lambda: changes.append("last_positions", moved),
         )
-        changes.replace_partitions("bucket_occupancy", by_bucket, "bucket")
         occupancy = (
-            output.read_like("bucket_occupancy", by_bucket)
-            .where(~is_touched)
-            .unionByName(changes.written("bucket_occupancy"))
+            unmoved.unionByName(changes.written("last_positions"))
+            .select(F.explode("place_ids").alias("id"), "ts")
             .groupBy("id")
-            .agg(F.sum("n_devices").alias("n_devices"), F.max("latest_ts").alias("latest_ts"))
+            .agg(F.count("*").alias("n_devices"), F.max("ts").alias("latest_ts"))
         )
         changes.replace("occupancy", layers.join(copies.restore(occupancy, "id"), "id"))
 
-    return start_sink(newest.select("device_id", "newest.*"), output, move, interval, output_mode="update")
+    appended = {"last_positions": "device_id"}
+    return start_sink(newest.select("device_id", "newest.*"), output, move, interval, "update", appended)
 
 
 def _stored_neighbours(arrived: DataFrame, latest: DataFrame, store: TableStore) -> DataFrame:
@@ -132,8 +123,7 @@ def _stored_neighbours(arrived: DataFrame, latest: DataFrame, store: TableStore)
     )
     tracks = store.read("tracks", key="point_id").where(F.unix_date("day").isin(found["days"]))
     nearby = balanced_join(tracks.withColumn("device_day", F.struct("device_id", "day")), needed, "device_day", "semi")
-    last_points = latest.join(arrived.select("device_id").distinct(), "device_id", "semi").select(*point)
-    both = nearby.select(*point, "before").unionByName(last_points, allowMissingColumns=True)
+    both = nearby.select(*point, "before").unionByName(latest.select(*point), allowMissingColumns=True)
     return both.groupBy(*point).agg(F.max("before").alias("stored_before"))
 
 
@@ -143,30 +133,16 @@ def report_geofence_events(
     """Record when each device enters or exits a place of `layer`. Read the result with `read_geofence_events`.
 
     A late report takes its proper position in its device's track, which can change the events of the report after it.
-    Those are withdrawn and written anew. `tracks` keeps each point's places and those before it, and `latest` each
+    Those are withdrawn and written anew. `tracks` keeps each point's places and those before it, and Spark's state each
     device's last point and active days, so a report costs the same however late it is.
     """
     index_for = index_by_batch(places.where(F.col("layer") == layer), _id_index)
     point = ["device_id", *TRACK_ORDER, "place_ids"]
 
     def advance(batch: DataFrame, changes: Transaction) -> None:
-        bucket = F.pmod(F.hash("device_id"), F.lit(DEVICE_BUCKETS)).alias("bucket")
-        arrived, found = materialize_measured(
-            with_place_ids(batch, index_for(batch)).select(*point, utc_day("ts").alias("day"), bucket),
-            buckets=F.collect_set("bucket"),
-        )
-        heard_from = (
-            arrived.groupBy("device_id", "bucket")
-            .agg(F.max(F.struct(*point)).alias("last"), F.collect_set("day").alias("days"))
-            .select("last.*", "days", "bucket")
-        )
-        known = output.read_like("latest", heard_from).where(F.col("bucket").isin(found["buckets"]))
-        latest = (
-            known.unionByName(heard_from)
-            .groupBy("device_id", "bucket")
-            .agg(F.max(F.struct(*point)).alias("last"), F.flatten(F.collect_list("days")).alias("days"))
-            .select("last.*", F.array_distinct("days").alias("days"), "bucket")
-        )
+        located = materialize(with_place_ids(batch, index_for(batch)).select(*point, "days"))
+        arrived = located.where(F.isnull("days")).select(*point, utc_day("ts").alias("day"))
+        known = located.where(F.isnotnull("days"))
 
         not_stored = F.lit(None).cast("array<long>").alias("stored_before")
         track = arrived.select(*point, not_stored, F.lit(True).alias("is_new"))
@@ -190,11 +166,10 @@ def report_geofence_events(
             lambda: changes.withdraw(changed.where(~F.col("is_new")).select("point_id")),
             lambda: changes.append("tracks", changed.select(*point, "before", utc_day("ts").alias("day")), "day"),
             lambda: changes.append("events", events),
-            lambda: changes.replace_partitions("latest", latest, "bucket"),
         )
 
     appended = {"tracks": "point_id", "events": "point_id"}
-    return start_sink(trackable(points), output, advance, interval, appended=appended)
+    return start_sink(with_last_seen(trackable(points)), output, advance, interval, appended=appended)
 
 
 def read_geofence_events(store: TableStore) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 from contextlib import contextmanager
 from itertools import batched
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -129,7 +130,7 @@ def test_a_late_older_file_neither_revives_nor_reverts_a_place(spark, tmp_path):
     assert rows(store.read("stream_quarantine").select("path", "reason")) == [("g.geojson", "no_name")]
 
 
-def test_many_batches_leave_few_segments_and_rewrite_only_their_own_devices(spark, tmp_path, monkeypatch):
+def test_many_batches_leave_few_segments(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(maintenance, "MAX_SEGMENTS", 2)
     places, arriving = places_table(spark, [box(0, 0, 4, 4), box(2, 0, 6, 2)]), reports()
     very_late = (300, 1, at_hour(-500), 3.0, 1.0)
@@ -141,14 +142,28 @@ def test_many_batches_leave_few_segments_and_rewrite_only_their_own_devices(spar
         deliver(spark, tmp_path / "parts", "points", list(part))
     one_by_one = read_stream(spark, str(tmp_path / "parts"), "points", files_per_batch=1)
     points.report_geofence_events(one_by_one, places, in_parts).awaitTermination()
-    buckets_before = set(in_parts.paths("latest"))
     with_late_report = deliver(spark, tmp_path / "parts", "points", [very_late])
     points.report_geofence_events(with_late_report, places, in_parts).awaitTermination()
 
     assert sorted(rows(points.read_geofence_events(in_parts))) == sorted(rows(points.read_geofence_events(at_once)))
     assert in_parts.notes["last_batch"] == 6
     assert max(len(in_parts.paths(name)) for name in ("tracks", "events", "withdrawn")) <= 3
-    assert len(buckets_before) > 2 and len(buckets_before - set(in_parts.paths("latest"))) == 1
+
+
+@pytest.mark.parametrize("job", [points.track_occupancy, points.report_geofence_events])
+def test_a_batch_writes_only_the_state_of_its_own_devices(spark, tmp_path, job):
+    places, store = places_table(spark, [SQUARE]), TableStore(spark, str(tmp_path / "output"))
+    everyone = [(device, device, at_hour(0), 1.0, 1.0) for device in range(5000)]
+    job(deliver(spark, tmp_path / "points", "points", everyone), places, store).awaitTermination()
+    files_before = set((tmp_path / "output").rglob("*.parquet"))
+
+    leaving = [(5000 + device, device, at_hour(1), 9.0, 1.0) for device in range(0, 5000, 25)]
+    query = job(deliver(spark, tmp_path / "points", "points", leaving), places, store)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    new_files = set((tmp_path / "output").rglob("*.parquet")) - files_before
+    assert (state.numRowsTotal, state.numRowsUpdated) == (5000, 200)
+    assert 200 <= sum(pq.read_metadata(file).num_rows for file in new_files) <= 3 * 200
 
 
 def test_state_is_kept_in_rocksdb(spark, tmp_path):
@@ -156,3 +171,4 @@ def test_state_is_kept_in_rocksdb(spark, tmp_path):
     query = service.serve_lookups(arriving, places_table(spark, [SQUARE]), TableStore(spark, str(tmp_path / "output")))
     query.awaitTermination()
     assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
