@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterable, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from gazetile.operators.edges import (
 )
 from gazetile.operators.grid import box_holds
 from gazetile.operators.shapes import ShapeIndex
-from gazetile.operators.skew import balanced_join, partitioned_by, spread
+from gazetile.operators.skew import broadcast_limit, partitioned_by, row_bytes, salted_join, spread
 from gazetile.operators.tiling import searchable, tile_entries
 from gazetile.session import concurrently, materialize
 
@@ -63,27 +63,41 @@ def weighted_index(places: DataFrame) -> ShapeIndex:
     return ranked_index(Copies(places.select(*PLACE_COLUMNS, *shape_columns(places)), "layer").originals, "n_copies")
 
 
+@dataclass(frozen=True)
 class TileIndex(ShapeIndex):
     """Tiles as entries. A point lies within the reach of only one tile of a place, and so matches it once.
 
     Matches have to be made distinct only if some tile was drawn by hand, has no reach and is told by its `loose_quad`.
+    `names` is a table within the broadcast limit whose columns are added to the matches by `id`.
     """
 
+    names: DataFrame | None = None
+
     def matches(self, points: DataFrame, test: str = COVERED, key: str = "point_id") -> DataFrame:
         found = super().matches(points, test, key)
-        return found.drop("loose_quad").distinct() if "loose_quad" in self.entries.columns else found
+        if "loose_quad" in self.entries.columns:
+            found = found.drop("loose_quad").distinct()
+        if self.names is None:
+            return found
+        return found.join(F.broadcast(self.names), "id").select(*found.columns, *self.names.drop("id").columns)
 
 
 def tile_index(tiles: DataFrame, places: DataFrame | None = None) -> TileIndex:
     """Tiles, or a gazetteer's stored `tile_cells`, answering with their place's id, and its name and layer if given."""
     entries = materialize(tile_entries(tiles)) if "geom" in tiles.columns else tiles
-
-    def measured() -> TileIndex:
-        rows = entries.select("id", "loose_quad", *shape_columns(entries))
-        return TileIndex.of_stored(rows if places is None else balanced_join(rows, places.select(*PLACE_COLUMNS), "id"))
-
-    index, is_disjoint = concurrently(tiles.sparkSession, measured, entries.where(F.isnotnull("loose_quad")).isEmpty)
-    return replace(index, entries=index.entries.drop("loose_quad")) if is_disjoint else index
+    entries = entries.select("id", "loose_quad", *shape_columns(entries))
+    names = None if places is None else places.select(*PLACE_COLUMNS)
+    index, is_disjoint, name_bytes = concurrently(
+        tiles.sparkSession,
+        lambda: TileIndex.of_stored(entries),
+        entries.where(F.isnotnull("loose_quad")).isEmpty,
+        lambda: None if names is None else names.agg(F.sum(row_bytes(names))).first()[0],
+    )
+    entries = entries.drop("loose_quad") if is_disjoint else entries
+    if name_bytes is None or name_bytes <= broadcast_limit(tiles.sparkSession):
+        return replace(index, entries=entries, names=names)
+    # There are usually far fewer entries to shuffle than matches.
+    return TileIndex.of_stored(salted_join(entries, names, "id"))
 
 
 def finite_positions(positions: Iterable[Position]) -> list[Position]:
