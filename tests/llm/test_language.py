@@ -75,7 +75,8 @@ def test_predictions_equal_a_plain_vote_in_two_steps(spark, model, corpus):
 def test_exact_ties_go_to_the_first_name(spark):
     zeros = np.zeros(4096, np.float32)
     undecided = [language.Family(name, [f"{name}1", f"{name}2"], zeros, {(0, 1): zeros}) for name in "ab"]
-    assert language.identify_languages(spark.createDataFrame([("x", None)], SCHEMA), undecided).first().lang_pred == "a1"
+    documents = spark.createDataFrame([("x", None)], SCHEMA)
+    assert language.identify_languages(documents, undecided).first().lang_pred == "a1"
 
 
 def test_odd_texts(spark, model):

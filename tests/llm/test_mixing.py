@@ -65,7 +65,8 @@ def test_sources_of_few_uneven_documents_come_near_their_targets(spark):
 
 def test_long_and_short_texts_get_the_extra_copy_at_the_fraction_of_the_rate(spark):
     text = F.repeat(F.lit("word "), F.when(F.col("id") < 1000, 600).otherwise(20))
-    documents = spark.range(21_000).select("id", (F.col("id") % 1000).cast("string"), text).toDF("doc_id", "source", "text")
+    source = (F.col("id") % 1000).cast("string")
+    documents = spark.range(21_000).select("id", source, text).toDF("doc_id", "source", "text")
     extra = mixing.mix_sources(documents, [1], total_share=1.3).where("copy = 2").groupBy("size").count()
     assert dict(extra.collect()) == {600: pytest.approx(300, abs=45), 20: pytest.approx(6000, abs=45)}
 
