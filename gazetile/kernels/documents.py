@@ -61,9 +61,11 @@ def _json_text(value: Any) -> bytes | None:
     while pending:
         item = pending.pop()
         if isinstance(item, list):
-            pending += [b"]", *[piece for element in reversed(item) for piece in (element, b",")][:-1], b"["]
+            backwards = [piece for element in reversed(item) for piece in (element, b",")]
+            pending += [b"]", *backwards[:-1], b"["]
         elif isinstance(item, dict):
-            pending += [b"}", *[piece for name in reversed(item) for piece in (item[name], b":", name, b",")][:-1], b"{"]
+            backwards = [piece for name in reversed(item) for piece in (item[name], b":", name, b",")]
+            pending += [b"}", *backwards[:-1], b"{"]
         elif isinstance(item, bytes):
             text += item
         else:
@@ -121,5 +123,5 @@ def _geometry(root: Any) -> dict | None:
 
 def feature(names: Collection[str], document: dict) -> dict:
     """A feature's `geometry`, the named `members` of its properties, and all of those as a `blob`."""
-    properties = document.get("properties")
-    return {**members(properties, names), "blob": _json_text(properties), "geometry": _geometry(document.get("geometry"))}
+    properties, geometry = document.get("properties"), document.get("geometry")
+    return {**members(properties, names), "blob": _json_text(properties), "geometry": _geometry(geometry)}

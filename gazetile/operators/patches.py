@@ -25,8 +25,8 @@ PATCH_BYTES = "spark.gazetile.patchBytes"
 
 _DEFAULT_PATCH_BYTES = 8 << 20
 _MAP_AREA = 360 * 180
-# Patches are 64, 8 or 1 degrees wide, and all that is further out than `_EDGE` counts as lying there. So there are fewer
-# than 270,000 of them, and a list of patches can always be broadcast.
+# Patches are 64, 8 or 1 degrees wide, and all that is further out than `_EDGE` counts as lying there. So there are
+# fewer than 270,000 of them, and a list of patches can always be broadcast.
 _PATCH_LEVELS = (-2, -1, 0)
 _EDGE = 256.0
 # For up to this many points, the very cells that they lie in are broadcast too.

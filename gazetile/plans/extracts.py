@@ -69,8 +69,12 @@ def refresh_extracts(
     stopped can be run again with the same places. The table `changes` has each (root_id, id) from before or after, with
     its `outcome`, which is added, removed, replaced or kept, and whether its extract was `rewritten`.
     """
-    revised, before = materialize(places.select("id")), extracts.places().select("root_id", "id")
-    before, _ = concurrently(store.spark, lambda: materialize(before), lambda: upsert(store, places, properties, tiling))
+    revised, before, _ = concurrently(
+        store.spark,
+        lambda: materialize(places.select("id")),
+        lambda: materialize(extracts.places().select("root_id", "id")),
+        lambda: upsert(store, places, properties, tiling),
+    )
     after = _members_after(store, extracts.read("roots"), before, revised)
 
     pairs = before.withColumn("was", F.lit(True)).join(after.withColumn("is", F.lit(True)), before.columns, "full")

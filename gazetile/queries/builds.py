@@ -141,7 +141,7 @@ def extract_regions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """Extract from an indexed gazetteer, then apply the staged places to both. Lists what each extract gains or loses."""
+    """Extract from an indexed gazetteer, then apply the staged places to both. Lists what each gains and loses."""
     places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
     staged = spark.read.schema(INPUTS["staged_places"]).parquet(f"{folder}/staged_places.parquet")
     requests = spark.read.schema(INPUTS["place_requests"]).parquet(f"{folder}/place_requests.parquet")

@@ -1,9 +1,9 @@
 """Decompressing one large `.tar.bz2` in many tasks, and cutting it into stretches of whole members.
 
 The blocks of bzip2 are independent, and each starts with the same 48 bits. So a task can find those of its own byte
-range and hand each to the standard decompressor as a stream of its own. It also reports how many bytes it got, its share
-of the streams' checksums, and the first place where a member seems to end. One row per range then tells where every
-block lies in the archive.
+range and hand each to the standard decompressor as a stream of its own. It also reports how many bytes it got, its
+share of the streams' checksums, and the first place where a member seems to end. One row per range then tells where
+every block lies in the archive.
 
 Whatever is unusual, such as damage or those 48 bits inside a block, only marks the archive as `irregular`. The caller
 reads such an archive from start to end, so verdicts never depend on how it was split.
@@ -123,8 +123,8 @@ def _range_rows(piece: dict, split_bytes: int) -> Iterator[dict]:
 def _decompress_ranges(split_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = to_arrow_schema(_DECOMPRESSED)
     for piece in (piece for batch in batches for piece in batch.to_pylist()):
-        for row in _range_rows(piece, split_bytes):
-            yield pa.RecordBatch.from_pylist([{"file_name": piece["file_name"], "start": piece["start"], **row}], schema)
+        key = {"file_name": piece["file_name"], "start": piece["start"]}
+        yield from (pa.RecordBatch.from_pylist([key | row], schema) for row in _range_rows(piece, split_bytes))
 
 
 def _by_window(rows: DataFrame, start: str, stop: str) -> DataFrame:

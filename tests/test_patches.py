@@ -60,7 +60,8 @@ def test_a_batch_of_nearby_requests_reads_only_its_patches(spark, store, tmp_pat
     asked = [(n, 1, datetime.datetime.now(), str(x + 0.01), str(y + 0.01)) for n, (x, y) in enumerate(CORNERS[:100])]
     spark.createDataFrame(asked, schemas.INPUTS["lookup_requests"]).write.parquet(f"{tmp_path}/requests")
     output = TableStore(spark, f"{tmp_path}/output")
-    serve_lookups(read_stream(spark, f"{tmp_path}/requests", "lookup_requests"), store.cells(), output).awaitTermination()
+    requests = read_stream(spark, f"{tmp_path}/requests", "lookup_requests")
+    serve_lookups(requests, store.cells(), output).awaitTermination()
     replies = output.read("replies").select("request_id", "place_ids")
     assert sorted(rows(replies)) == [(n, [n, 2000, 2001]) for n in range(100)]
 
@@ -103,7 +104,8 @@ def test_compaction_gives_a_grown_index_patches_and_changes_no_answer(spark, tmp
 
     monkeypatch.setattr("gazetile.operators.patches._FEW_POINTS", 0)
     positions = [(x, y) for x in (-8, -0.0, 7.9, 8, 255.5, 256, 299) for y in (-8, 0, 1, 8, 9)]
-    points, covered = points_table(spark, positions), look_up(dict(enumerate(geoms)), dict(enumerate(positions))).covered
+    points = points_table(spark, positions)
+    covered = look_up(dict(enumerate(geoms)), dict(enumerate(positions))).covered
     found = surface_index(near_points(store.cells(), points)).matches(points).select("point_id", "id")
     assert patch_level(store.cells().schema) == -1
     assert sorted(rows(found)) == sorted((key, number) for key, ids in covered.items() for number in ids)

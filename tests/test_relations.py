@@ -167,7 +167,8 @@ def test_ground_covered_twice_counts_once(spark, jts, placement):
 def test_segments_are_divided_at_borders_that_they_cross_touch_or_follow(spark, jts, either_join):
     rng, geoms = random.Random(11), [DONUT, U_SHAPE, *random_surfaces(jts, 12, 12, (1, 0, 0))]
     ends = [tuple(float(rng.randint(-1, 9)) for _ in range(4)) for _ in range(150)] + [(0.0, 2.0, 8.0, 2.0)] * 100
-    segments = spark.createDataFrame([(n, *xy) for n, xy in enumerate(ends) if xy[:2] != xy[2:]], "id ax ay bx by".split())
+    numbered = [(number, *xy) for number, xy in enumerate(ends) if xy[:2] != xy[2:]]
+    segments = spark.createDataFrame(numbered, ["id", "ax", "ay", "bx", "by"])
     borders = [brute_force.edges(brute_force.rings(geom)) for geom in geoms]
     expected = (
         (row[0], number, brute_force.covered_length(border, row[1:3], row[3:]))

@@ -178,7 +178,8 @@ def test_many_tasks_share_a_large_archive_and_find_what_one_task_finds(spark, tm
         "flipped bit": whole[:200_000] + bytes([whole[200_000] ^ 4]) + whole[200_001:],
         "wrong checksum": whole[:-2] + bytes([whole[-2] ^ 1]) + whole[-1:],
     }
-    contents = {f"{name}.tar.bz2": content for name, content in ({n: c for n, (c, _) in sound.items()} | damaged).items()}
+    contents = {f"{name}.tar.bz2": content for name, (content, _) in sound.items()}
+    contents |= {f"{name}.tar.bz2": content for name, content in damaged.items()}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     archives = archives_table(spark, contents) if source == "table" else read_archives(spark, str(tmp_path))
@@ -206,4 +207,5 @@ def test_waves_are_sized_by_bytes_and_reused_bundles_are_not_indexed_again(spark
     second.run(index, archives, last=f"{tmp_path}/{DATE}").publish(str(tmp_path / "public"), min_gazetteer_bytes=10)
     for name in ("cells", "outlines", "tile_cells"):
         before, after = (store.read(name) for store in (first.gazetteer, GazetteerStore(spark, f"{tmp_path}/public")))
-        assert rows(before) and sorted(map(repr, rows(after.select(*before.columns)))) == sorted(map(repr, rows(before)))
+        expected = sorted(map(repr, rows(before)))
+        assert expected and sorted(map(repr, rows(after.select(*before.columns)))) == expected
