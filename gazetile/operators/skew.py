@@ -27,7 +27,7 @@ _DEFAULT_BROADCAST_BYTES = 64 << 20
 _DEFAULT_ROWS_PER_TASK = 1_000_000
 _DEFAULT_BYTES_PER_CORE = 32 << 20
 
-_SAMPLES_PER_TASK = 200
+_SAMPLES_PER_LANE = 200
 # Hot keys are listed by a hash in this range, so the list stays small however many of them there are.
 HOT_SLOTS = 1 << 16
 
@@ -119,15 +119,15 @@ def _slot(df: DataFrame, key: str) -> Column:
     return F.pmod(F.hash(value), F.lit(HOT_SLOTS))
 
 
-def hot_slots(rows: DataFrame, key: str) -> list[tuple]:
-    """The slots of the keys with more rows than one task should take, each with the tasks its hottest key needs."""
-    rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
-    fraction = min(_SAMPLES_PER_TASK / rows_per_task, 1.0)
+def hot_slots(rows: DataFrame, key: str, lanes_per_task: int = 1) -> list[tuple]:
+    """The slots of the keys with more rows than one lane should take, each with the lanes its hottest key needs."""
+    rows_per_lane = int(rows.sparkSession.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK))) / lanes_per_task
+    fraction = min(_SAMPLES_PER_LANE / rows_per_lane, 1.0)
     return (
         rows.select(key)
         .sample(fraction, seed=0)
         .groupBy(key)
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).alias("_lanes"))
+        .agg(F.ceil(F.count("*") / (fraction * rows_per_lane)).alias("_lanes"))
         .where(F.col("_lanes") > 1)
         .groupBy(_slot(rows, key))
         .agg(F.max("_lanes"))
