@@ -3,13 +3,17 @@
 A large index is stored in a folder per `patch`: the coarse grid cell that an entry lies in. An entry that is coarser
 itself is filed under its own cell. A question is turned into the patches that it touches, and a join with those has
 Spark skip all other folders at run time (dynamic partition pruning). So any number of points or places can be asked
-about at once. Within the folders, a filter on the box columns lets Parquet skip row groups.
+about at once. Within a folder rows follow a space-filling curve, so a filter by a few boxes around the question lets
+Parquet skip most pages, however dense the patch is.
 
 A small index has no patches. It is broadcast whole, which is cheaper than finding out what is needed of it.
 """
 
 from __future__ import annotations
 
+from itertools import groupby, takewhile
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,18 +21,29 @@ from pyspark.sql.types import StructType
 from gazetile.functions.coordinates import is_located
 from gazetile.functions.geometry import BOX_COLUMNS
 from gazetile.kernels.cells import FANOUT
-from gazetile.operators.grid import MAP_LEVELS, WORLD_LEVEL, cell_at, cell_key, may_reach_into, with_cells
+from gazetile.operators.grid import (
+    BITS_PER_AXIS,
+    MAP_LEVELS,
+    PUSHED_BOXES,
+    WORLD_LEVEL,
+    cell_at,
+    cell_key,
+    may_reach_into,
+    with_cells,
+)
 from gazetile.session import materialize, materialize_measured
 
 PATCH = "patch"
 PATCH_BYTES = "spark.gazetile.patchBytes"
 
-_DEFAULT_PATCH_BYTES = 8 << 20
+_DEFAULT_PATCH_BYTES = 1 << 20
 _MAP_AREA = 360 * 180
 # Patches are 64, 8 or 1 degrees wide, and all that is further out than `_EDGE` counts as lying there. So there are
 # fewer than 270,000 of them, and a list of patches can always be broadcast.
 _PATCH_LEVELS = (-2, -1, 0)
 _EDGE = 256.0
+# On the first of these levels the map has only four cells.
+_HULL_LEVELS = range(WORLD_LEVEL, 3)
 # For up to this many points, the very cells that they lie in are broadcast too.
 _FEW_POINTS = 100_000
 
@@ -62,11 +77,19 @@ def _hull(west: str, south: str, east: str, north: str) -> list[Column]:
     return [side.alias(name) for side, name in zip(sides, BOX_COLUMNS)]
 
 
+def _few_hulls(boxes: DataFrame) -> list[tuple]:
+    """Boxes around all of `boxes`: one per grid cell, on the finest level at which a filter can list them all."""
+    cells = with_cells(boxes.withColumns({"x": _on_map("xmin"), "y": _on_map("ymin")}), "x", "y", _HULL_LEVELS)
+    hulls = cells.groupBy("cell").agg(*_hull(*BOX_COLUMNS)).dropna()
+    level = F.shiftright("cell", 2 * BITS_PER_AXIS).alias("level")
+    coarsest = hulls.select(level, *BOX_COLUMNS).orderBy("level").take(len(_HULL_LEVELS) * PUSHED_BOXES + 1)
+    by_level = ([row[1:] for row in rows] for _, rows in groupby(coarsest, itemgetter(0)))
+    return [[], *takewhile(lambda some: len(some) <= PUSHED_BOXES, by_level)][-1]
+
+
 def near_boxes(stored: DataFrame, boxes: DataFrame) -> DataFrame:
     """Of a stored table with box columns, at least the rows that meet one of `boxes`, which is read more than once."""
-    sector = F.floor(_on_map("xmin") / (_EDGE / 4)), F.floor(_on_map("ymin") / (_EDGE / 2))
-    hulls = boxes.groupBy(*sector).agg(*_hull(*BOX_COLUMNS)).select(*BOX_COLUMNS).dropna()
-    nearby = stored.where(may_reach_into(hulls.collect()))
+    nearby = stored.where(may_reach_into(_few_hulls(boxes)))
     if (level := patch_level(stored.schema)) is None:
         return nearby
     spans = (F.floor(_on_map(side) * F.pow(float(FANOUT), "level")).alias(side) for side in BOX_COLUMNS)

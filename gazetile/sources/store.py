@@ -33,6 +33,8 @@ from gazetile.sources.filesystem import StoragePath, literal_glob, working_folde
 WITHDRAWN = "withdrawn"
 _SEGMENT = "segment"
 _ASIDE = "_aside"
+# Parquet skips whole pages by their least and greatest values, so tables with boxes get short ones.
+_SEARCHED_BY_BOX = {"parquet.page.row.count.limit": "512"}
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -165,7 +167,8 @@ class Transaction:
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> None:
         if partition_by is None:
-            rows.write.parquet(self._path(name), partitionBy=None if patch_level(rows.schema) is None else PATCH)
+            writer = rows.write.options(**_SEARCHED_BY_BOX if "xmin" in rows.columns else {})
+            writer.parquet(self._path(name), partitionBy=None if patch_level(rows.schema) is None else PATCH)
         else:
             with working_folder(self.spark, "unsorted") as folder:
                 rows.write.parquet(folder)

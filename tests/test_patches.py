@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from gazetile import schemas
 from gazetile.operators.containment import ancestors, descendants
 from gazetile.operators.lookup import ranked_index, surface_index, tile_index
-from gazetile.operators.patches import PATCH_BYTES, near_points, patch_level
+from gazetile.operators.patches import PATCH_BYTES, near_boxes, near_points, patch_level
 from gazetile.operators.tiling import Tiling
 from gazetile.plans import extracts, geocoding, maintenance
 from gazetile.sources.dataset import read_stream
-from gazetile.sources.gazetteer import INDEXES, ExtractStore, GazetteerStore
+from gazetile.sources.gazetteer import INDEXES, ExtractStore, GazetteerStore, laid_out
 from gazetile.sources.store import TableStore
 from gazetile.streaming.indexes import index_by_batch
 from gazetile.streaming.service import serve_lookups
@@ -109,3 +109,15 @@ def test_compaction_gives_a_grown_index_patches_and_changes_no_answer(spark, tmp
     found = surface_index(near_points(store.cells(), points)).matches(points).select("point_id", "id")
     assert patch_level(store.cells().schema) == -1
     assert sorted(rows(found)) == sorted((key, number) for key, ids in covered.items() for number in ids)
+
+
+@pytest.mark.parametrize("asked", [[], [(1, 1), (5.8, 4)], CORNERS[:80]], ids=["none", "far apart", "many"])
+def test_within_one_patch_only_the_pages_near_a_question_are_read(spark, tmp_path, asked):
+    x, y = 1 + F.col("id") % 200 / 40, 1 + F.floor(F.col("id") / 200) / 40
+    spots = spark.range(40_000).select("id", x, y, x, y).toDF("id", *schemas.BOX)
+    stored = TableStore(spark, str(tmp_path)).publish(spots=laid_out(spots)).read("spots")
+    boxes = [(x - 0.01, y - 0.01, x + 0.01, y + 0.01) for x, y in asked]
+    nearby = near_boxes(stored, spark.createDataFrame(boxes, schemas.struct(**schemas.BOX)))
+    assert {(round(row.xmin, 6), round(row.ymin, 6)) for row in nearby.collect()} >= set(asked)
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 40_000 / 4
