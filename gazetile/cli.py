@@ -10,6 +10,7 @@ import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any, NoReturn
 
@@ -32,6 +33,7 @@ from gazetile.schemas import INPUTS
 from gazetile.sources.bundles import read_archives, read_bundle_index
 from gazetile.sources.dataset import read_stream
 from gazetile.sources.feature_files import read_feature_files
+from gazetile.sources.filesystem import working_folder
 from gazetile.sources.gazetteer import ExtractStore, Gazetteer, GazetteerStore, open_gazetteer, open_index
 from gazetile.sources.store import TableStore
 from gazetile.streaming import points as point_streams
@@ -73,6 +75,12 @@ def command(name: str, *arguments: Argument) -> Callable[[Callable], Callable]:
 class Context:
     spark: SparkSession
     location: str
+    # What is entered here ends with the command.
+    resources: ExitStack
+
+    def files(self, source: str) -> DataFrame:
+        working_path = self.resources.enter_context(working_folder(self.spark, "delivery"))
+        return read_feature_files(self.spark, source, working_path)
 
     def store(self) -> GazetteerStore:
         return GazetteerStore(self.spark, self.location)
@@ -117,20 +125,20 @@ STREAMS = {
 def show_json(context: Context, source: str, paths: list[str]) -> DataFrame:
     """Show the JSON at some paths of every feature file."""
     fields = {f"value_{number}": (path, "json") for number, path in enumerate(paths, 1)}
-    return extract_json(read_feature_files(context.spark, source), fields)
+    return extract_json(context.files(source), fields)
 
 
 @command("validate", SOURCE, OUTPUT)
 def validate(context: Context, source: str, output: str) -> DataFrame:
     """Judge every feature file and quarantine those that an import would refuse."""
-    files = read_feature_files(context.spark, source)
+    files = context.files(source)
     return ingest.validate_files(files, TableStore(context.spark, output)).read("counts")
 
 
 @command("drop-zero-area", SOURCE, OUTPUT)
 def drop_zero_area(context: Context, source: str, output: str) -> DataFrame:
     """Copy a delivery without the features that report an area of zero, and list those."""
-    files = read_feature_files(context.spark, source)
+    files = context.files(source)
     return ingest.drop_zero_area_files(files, TableStore(context.spark, output)).read("removed")
 
 
@@ -143,7 +151,7 @@ def drop_zero_area(context: Context, source: str, output: str) -> DataFrame:
 )
 def simplify_files(context: Context, source: str, output: str, tolerance: float, min_bytes: int) -> DataFrame:
     """Copy a delivery with its large files simplified, and list those where that failed."""
-    files = read_feature_files(context.spark, source)
+    files = context.files(source)
     return ingest.shrink_large_files(files, TableStore(context.spark, output), tolerance, min_bytes).read("failures")
 
 
@@ -156,7 +164,7 @@ def unpack(context: Context, archives: str, output: str) -> DataFrame:
 @command("build", SOURCE, MAX_POINTS, LAST_LEVEL, argument("--tolerance", "also simplify, in degrees", type=float))
 def build(context: Context, source: str, max_points: int, last_level: int, tolerance: float | None) -> None:
     """Replace the gazetteer by one that is imported, repaired, tiled and indexed from feature files."""
-    files = read_feature_files(context.spark, source)
+    files = context.files(source)
     ingest.build_gazetteer(files, context.store(), Tiling(max_points, last_level), tolerance)
 
 
@@ -197,7 +205,7 @@ def create(context: Context) -> None:
 @command("import", SOURCE)
 def import_files(context: Context, source: str) -> DataFrame:
     """Add feature files with new ids as they are, and list the refused ones."""
-    store = ingest.import_files(read_feature_files(context.spark, source), context.store())
+    store = ingest.import_files(context.files(source), context.store())
     return store.read("quarantine").select("path", "reason")
 
 
@@ -423,7 +431,7 @@ def match_tiles(context: Context, points: str) -> DataFrame:
 @command("build-and-geocode", SOURCE, POINTS, OUTPUT)
 def build_and_geocode(context: Context, source: str, points: str, output: str) -> None:
     """Build the gazetteer from feature files, then store the matches of a table of points."""
-    files = read_feature_files(context.spark, source)
+    files = context.files(source)
     asked = context.spark.read.schema(INPUTS["points"]).parquet(points)
     geocoding.build_and_look_up(files, asked, context.store(), TableStore(context.spark, output))
 
@@ -505,10 +513,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
-    result = function(Context(spark, options.pop("gazetteer")), **options)
-    if isinstance(result, str):
-        print(result)
-    elif result is not None and save_to:
-        result.write.parquet(save_to)
-    elif result is not None:
-        result.show(SHOWN_ROWS, truncate=False)
+    with ExitStack() as resources:
+        result = function(Context(spark, options.pop("gazetteer"), resources), **options)
+        if isinstance(result, str):
+            print(result)
+        elif result is not None and save_to:
+            result.write.parquet(save_to)
+        elif result is not None:
+            result.show(SHOWN_ROWS, truncate=False)

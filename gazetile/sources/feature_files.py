@@ -98,12 +98,12 @@ def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def read_feature_files(spark: SparkSession, source: str) -> DataFrame:
+def read_feature_files(spark: SparkSession, source: str, working_path: str | None = None) -> DataFrame:
     """One row (path, modified_at, content) per feature file, whatever its name or size.
 
     The source is a folder, searched at any depth, or a single file, and paths are relative to it. Each file is opened
-    once, however often the result is read. The source may also be a `.parquet` table of these columns, or the output of
-    a job that wrote a table `files`.
+    once, however often the result is read, and copied to a table at `working_path` or in scratch space. The source may
+    also be a `.parquet` table of these columns, or the output of a job that wrote a table `files`.
     """
     if source.rstrip("/").endswith(".parquet"):
         return spark.read.schema(INPUTS["feature_files"]).parquet(source)
@@ -127,6 +127,6 @@ def read_feature_files(spark: SparkSession, source: str) -> DataFrame:
         .mapInArrow(partial(_read_files, root), _READ)
         .withColumn("content", F.col("content").cast("string"))
     )
-    table_path = scratch_path(spark, "delivery")
+    table_path = working_path or scratch_path(spark, "delivery")
     files.write.parquet(table_path)
     return spark.read.schema(files.schema).parquet(table_path)

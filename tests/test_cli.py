@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -115,3 +116,17 @@ def test_copies_and_updates(spark, run, delivery, tmp_path, capsys):
 
 def test_a_ready_made_run_by_name(run, folder):
     assert run("run", "select_bundles", folder)
+
+
+def test_tile_lookups_and_refreshed_extracts_and_no_copy_of_the_delivery_is_left(spark, run, delivery, tmp_path):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    copies_before = set(scratch.glob("delivery-*"))
+    run("build", f"{delivery}/data/1")
+    run("--gazetteer", tmp_path / "revised", "import", f"{delivery}/data/3.geojson")
+    assert set(scratch.glob("delivery-*")) == copies_before
+
+    run("extract", tmp_path / "extracts", 1)
+    assert run("refresh-extracts", tmp_path / "extracts", tmp_path / "revised") == [(1, 3, "added")]
+    points_table(spark, [(1, 1), (9, 9)]).write.parquet(str(tmp_path / "points"))
+    matches = run("match-tiles", tmp_path / "points")
+    assert matches == [(0, 1, 1, 1, "Squareton", "locality"), (0, 3, 1, 1, "Flat", "locality")]
