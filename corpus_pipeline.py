@@ -20,7 +20,7 @@ from gazetile.llm.jaccard import drop_near_duplicates
 from gazetile.llm.line_dedup import remove_repeated_chunks
 from gazetile.llm.mixing import mix_sources
 from gazetile.llm.quality import classify_with_holdout
-from gazetile.llm.tokens import decode_bpe, encode_bpe
+from gazetile.llm.tokens import encode_and_decode_bpe
 from gazetile.session import scratch_path
 
 
@@ -61,8 +61,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """The token ids of every row, repeats included, and whether they decode to its text. A null text has no ids."""
     ranks_path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     text_sha256 = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
-    encoded = encode_bpe(docs.select("doc_id", "source", "text", text_sha256), ranks_path).drop("text")
-    return decode_bpe(encoded, ranks_path).select(
+    return encode_and_decode_bpe(docs.select("doc_id", "source", "text", text_sha256), ranks_path).select(
         "doc_id",
         "source",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -160,20 +160,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def encode_bpe(documents: DataFrame, ranks_path: str) -> DataFrame:
-    """Add `token_ids`, the byte-level BPE encoding of the whole `text`, without special tokens and without a shuffle.
-
-    A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD. Each row is encoded on its own,
-    so repeated rows stay repeated. Other columns pass through, null or not; one named `token_ids` is replaced.
-
-    Ids take more room than their text in every Python worker that they pass through, so this limits Arrow batches to
-    8 MiB unless the session has set a limit.
-    """
-    spark = documents.sparkSession
+def _encoder(spark: SparkSession, ranks_path: str) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     spark.conf.set(_ARROW_BATCH_BYTES, spark.conf.get(_ARROW_BATCH_BYTES, "8m"))
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
-    @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tree = TreeEncoder(ranks.value)
         encoder = _WordwiseEncoder(lambda words: pa.array(list(map(tree.encode, words)), pa.list_(pa.int32())))
@@ -181,6 +171,33 @@ def encode_bpe(documents: DataFrame, ranks_path: str) -> DataFrame:
             for rows in text_slices(texts, _SLICE_BYTES):
                 yield encoder.encode(texts[rows])
 
+    return encode
+
+
+def _decoder(spark: SparkSession, ranks_path: str) -> Callable[[Iterator[pa.Array]], Iterator[tuple]]:
+    """A function for tasks that gives each batch of id lists together with the bytes that they stand for."""
+    by_rank = {rank: token for token, rank in read_ranks(ranks_path).items()}
+    tokens = spark.sparkContext.broadcast([by_rank.get(rank) for rank in range(max(by_rank) + 1)])
+
+    def decode(batches: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, pa.Array]]:
+        token_bytes = pa.array(tokens.value, pa.large_binary())
+        for id_lists in batches:
+            texts = [_decode_tree(ids.values, token_bytes) if ids.is_valid else b"" for ids in id_lists]
+            yield id_lists, pa.array(texts, pa.binary())
+
+    return decode
+
+
+def encode_bpe(documents: DataFrame, ranks_path: str) -> DataFrame:
+    """Add `token_ids`, the byte-level BPE encoding of the whole `text`, without special tokens and without a shuffle.
+
+    A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD. Each row is encoded on its own,
+    so repeated rows stay repeated. Other columns pass through, null or not; one named `token_ids` is replaced.
+
+    Ids take more room than their text in every Python worker that they pass through, so this limits Arrow batches to
+    8 MiB unless the session has set a limit.
+    """
+    encode = F.arrow_udf(_encoder(documents.sparkSession, ranks_path), "array<int>")
     return documents.withColumn("token_ids", encode(F.make_valid_utf8("text")))
 
 
@@ -189,19 +206,27 @@ def decode_bpe(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     A null list and a null id give no bytes. An id outside the vocabulary is an error.
     """
-    by_rank = {rank: token for token, rank in read_ranks(ranks_path).items()}
-    tokens = encoded.sparkSession.sparkContext.broadcast([by_rank.get(rank) for rank in range(max(by_rank) + 1)])
+    decoder = _decoder(encoded.sparkSession, ranks_path)
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token_bytes = pa.array(tokens.value, pa.large_binary())
-        for id_lists in batches:
-            texts = [_decode_tree(ids.values, token_bytes) if ids.is_valid else b"" for ids in id_lists]
-            yield pa.array(texts, pa.binary())
+        return (decoded for _, decoded in decoder(batches))
 
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
+def encode_and_decode_bpe(documents: DataFrame, ranks_path: str) -> DataFrame:
+    """The columns of `encode_bpe` and then `decode_bpe`, from one Python worker per task instead of two."""
+    encoder, decoder = (make(documents.sparkSession, ranks_path) for make in (_encoder, _decoder))
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.StructArray.from_arrays(both, ["token_ids", "decoded"]) for both in decoder(encoder(batches)))
+
+    both = there_and_back(F.make_valid_utf8("text"))
+    return documents.drop("token_ids", "decoded").select("*", F.inline(F.array(both)))
+
+
 # Token files hold directly addressable codes (Brisaboa, Ladra and Navarro, 2013). Level 0 has the lowest bits of every
 # id, and each further level the next bits of those ids that need them. A level's bitmap `more` marks the ids that go
 # on, and its directory `ranks` counts the marks before every 512th bit, which locates an id's chunk in the next level.
