@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from gazetile.operators.sequences import with_total_before
-from gazetile.operators.skew import balanced_join, cogrouped
+from gazetile.operators.skew import balanced_join, cogrouped, salted_join
 from gazetile.schemas import BINARY, LONG, STRING, struct
 from gazetile.session import materialize
 
@@ -255,9 +255,9 @@ class Manifest:
         presented = materialize(hashed.distinct())
         intact = presented.select(F.col("presented").alias("leaf"), F.lit(True).alias("is_intact"))
         by_id = presented.groupBy("key").agg(F.min("presented").alias("presented"))
-        leaves = materialize(balanced_join(self.leaves.select("*", key), intact, "leaf", "left"))
+        leaves = materialize(salted_join(self.leaves.select("*", key), intact, "leaf", "left"))
         chosen = F.when(F.col("is_intact"), F.col("leaf")).otherwise(F.col("presented"))
-        leaves = balanced_join(leaves, by_id, "key", "left").withColumn("presented", chosen).drop("key", "is_intact")
+        leaves = salted_join(leaves, by_id, "key", "left").withColumn("presented", chosen).drop("key", "is_intact")
         return (
             self._proven(materialize(leaves), "presented")
             .withColumn("folded_root", fold_proof("presented", "proof"))
