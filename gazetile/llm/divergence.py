@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gazetile.llm.batches import split_words, text_bytes, text_slices
 from gazetile.operators.sequences import with_total_before
-from gazetile.operators.skew import balanced_join, cogrouped, spread
+from gazetile.operators.skew import balanced_join, cogrouped
 from gazetile.session import materialize, scratch_path
 
 # Shares are whole parts of this, and every term counts as if it had occurred this much more often.
@@ -119,7 +119,7 @@ def count_terms(documents: DataFrame) -> DataFrame:
     A term is a run of ASCII letters and of any characters beyond ASCII, and only A-Z is lower-cased.
     """
     schema = "lang string, source string, term string, n_uses long, n_documents long"
-    partial = spread(_labelled(documents)).mapInArrow(_count_in_task, schema)
+    partial = _labelled(documents).mapInArrow(_count_in_task, schema)
     sums = (F.sum(name).alias(name) for name in ("n_uses", "n_documents"))
     return partial.groupBy("lang", "source", "term").agg(*sums)
 
