@@ -4,11 +4,12 @@ Between unit vectors, a cosine threshold is a limit on the Euclidean distance. A
 halve from level to level, and two balls hold no pair if their centres are further apart than both radii and that limit.
 
 The upper levels are DataFrames: `_split_into_cells` divides each label until every node is small enough for one task,
-and `_close_cells` descends through pairs of nodes with joins. Each surviving pair of cells then goes to a task, which
-builds the lower levels and continues the same descent.
+and `_close_cells` descends through pairs of nodes with joins. The tree of each such cell is built once. Its upper
+levels are its crown, and the subtrees below those are its boughs. A surviving pair of cells first exchanges only the
+crowns, and the vectors of a bough travel just to the cells whose crown could not rule it out.
 
-How much is pruned depends on the data. Vectors that fill many dimensions evenly give no ball an advantage, and then the
-work within a label approaches that of comparing all pairs, though still in bounded tasks.
+How much is pruned depends on the data. Where vectors fill many dimensions evenly, each is a bough of its own, and
+comparing the crowns of a label approaches comparing all its pairs, though still in bounded tasks.
 """
 
 from __future__ import annotations
@@ -21,16 +22,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
 from gazetile.kernels.arrays import enumerate_counts
 from gazetile.operators.graphs import connected_components
 from gazetile.operators.skew import balanced_join, salted_join
+from gazetile.schemas import BINARY, DOUBLE, LONG, struct
 from gazetile.session import materialize, materialize_measured
 
 # Bounds are widened by more than the rounding error of a distance, so only the cosine itself decides a close case.
 _SLACK = 1e-6
 _FAN_OUT = 16
 _SAMPLE_SIZE = 512
+# Packs come out uneven, so they are planned to fill only this share of a cell.
+_PACK_FILL = 0.7
+# Crowns travel in half precision. Their radii are widened by more than that moves a centre and a radius together.
+_CROWN_SLACK = 4e-3
+_CROWN = struct(n_boughs=LONG, n_levels=LONG, matrix=BINARY)
 
 
 def _distances(cosines: np.ndarray) -> np.ndarray:
@@ -38,7 +47,7 @@ def _distances(cosines: np.ndarray) -> np.ndarray:
 
 
 class CoverLevel(NamedTuple):
-    """The nodes of one level. Node i covers the vectors `order[bounds[i]:bounds[i + 1]]` of its tree."""
+    """The nodes of one level. Node i covers the vectors `order[bounds[i]:bounds[i + 1]]`; the first is its centre."""
 
     bounds: np.ndarray
     centres: np.ndarray
@@ -75,14 +84,32 @@ def cover_tree(vectors: np.ndarray, n_halvings: int) -> tuple[np.ndarray, list[C
     return order, levels
 
 
-def threshold_links(left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
-    """Which unit vectors of `left` and of `right` have a cosine of `threshold` or more, as a matrix of booleans."""
-    limit = math.sqrt(2 - 2 * threshold)
-    n_halvings = math.ceil(math.log2(4 / max(limit, 0.01)))
-    left_order, left_levels = cover_tree(left, n_halvings)
-    right_order, right_levels = (left_order, left_levels) if right is left else cover_tree(right, n_halvings)
+def _radii_by_vector(levels: list[CoverLevel]) -> np.ndarray:
+    """Levels in the form in which they are stored: each vector's radius on each, or NaN where it is no centre."""
+    radii = np.full((levels[0].bounds[-1], len(levels)), np.nan)
+    for depth, level in enumerate(levels):
+        radii[level.bounds[:-1], depth] = level.radii
+    return radii
+
+
+def _stored_levels(vectors: np.ndarray, radii: np.ndarray) -> list[CoverLevel]:
+    """The levels of some stored subtrees under one root. No distance is computed again."""
+    levels = [CoverLevel(np.array([0, len(vectors)]), vectors[:1], np.array([2.0]))]
+    for on_level in radii.T:
+        starts = np.flatnonzero(~np.isnan(on_level))
+        levels.append(CoverLevel(np.append(starts, len(vectors)), vectors[starts], on_level[starts]))
+    return levels
 
-    linked = np.zeros((len(left), len(right)), bool)
+
+def threshold_links(
+    left_levels: list[CoverLevel], right_levels: list[CoverLevel], threshold: float, leaves_are_balls: bool = False
+) -> np.ndarray:
+    """Which leaves of two trees have a cosine of `threshold` or more, as a matrix of booleans in the trees' orders.
+
+    Leaves that are balls are marked if their radii allow such a pair.
+    """
+    limit = math.sqrt(2 - 2 * threshold)
+    linked = np.zeros((left_levels[0].bounds[-1], right_levels[0].bounds[-1]), bool)
     undecided = [(0, 0, np.zeros(1, int))]  # a level, a node of the left tree, and its partners in the right tree
     while undecided:
         depth, node, partners = undecided.pop()
@@ -100,44 +127,56 @@ def threshold_links(left: np.ndarray, right: np.ndarray, threshold: float) -> np
         # Of the pairs that the bound leaves, single vectors are decided by their cosine, and balls that lie wholly
         # within the limit of each other link all their members. The rest is looked at one level further down.
         single = (ours.bounds[a + 1] - ours.bounds[a] == 1) & (theirs.bounds[b + 1] - theirs.bounds[b] == 1)
-        linked[ours.bounds[a[single]], theirs.bounds[b[single]]] = cosines[single] >= threshold
+        linked[ours.bounds[a[single]], theirs.bounds[b[single]]] = leaves_are_balls | (cosines[single] >= threshold)
         whole = ~single & (_distances(cosines) + ours.radii[a] + theirs.radii[b] <= limit - _SLACK)
         for i, j in zip(a[whole], b[whole]):
             linked[ours.bounds[i] : ours.bounds[i + 1], theirs.bounds[j] : theirs.bounds[j + 1]] = True
         nodes, starts = np.unique(a[~single & ~whole], return_index=True)
         undecided += [(depth + 1, *pair) for pair in zip(nodes, np.split(b[~single & ~whole], starts[1:]))]
-    return linked[np.argsort(left_order)][:, np.argsort(right_order)]
+    return linked
+
+
+def _stacked(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
     """The unit vectors in double precision. Embeddings travel in their own, smaller type, beside their norm."""
-    vectors = rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    return vectors / rows["norm"].to_numpy()[:, None]
+    return _stacked(rows["embedding"]) / rows["norm"].to_numpy()[:, None]
 
 
 def _distance(a: Column, b: Column) -> Column:
     return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda total, x: total + x))
 
 
-def _choose_centres(sample: pa.Table) -> pa.Table:
-    """Cover a sample of one node greedily with balls of half its spread, as long as a ball takes a fair share of it."""
-    vectors = _matrix(sample.sort_by("point"))
+def _choose_centres(sample: pa.Table, cell_size: int) -> pa.Table:
+    """Cover a sample of one node greedily with balls of half its spread.
+
+    The first `n_dense` balls each take a fair share of it. The centres after those are for packs of the smaller balls
+    that remain, as many as these need to fill cells.
+    """
+    vectors = _matrix(sample.sort_by("lot"))
     distances = _distances(vectors @ vectors.T)
     radius = distances.max(axis=1).min() / 2
-    covers, centres = distances <= radius, []
-    while radius > _SLACK and len(centres) < _FAN_OUT and covers.sum(axis=1).max() >= max(len(vectors) / 64, 2):
-        best = covers.sum(axis=1).argmax()
-        centres.append(vectors[best].tolist())
-        covers = covers & ~covers[best]
-    centres = pa.array([centres], pa.list_(pa.list_(pa.float64())))
-    return pa.table({"node": sample["node"][:1], "child_radius": [radius], "centres": centres})
+    covers, uncovered, chosen = distances <= radius, np.full(len(vectors), radius > _SLACK), []
+    while len(chosen) < _FAN_OUT and (gains := covers[:, uncovered].sum(axis=1)).max() >= max(len(vectors) / 32, 2):
+        chosen.append(gains.argmax())
+        uncovered &= ~covers[chosen[-1]]
+    n_dense = len(chosen)
+    n_packs = min(math.ceil(uncovered.mean() * sample["size"][0].as_py() / (_PACK_FILL * cell_size)), _FAN_OUT)
+    while len(chosen) < n_dense + n_packs and uncovered.any():
+        chosen.append(uncovered.argmax())
+        uncovered &= ~covers[chosen[-1]]
+    centres = pa.array([vectors[chosen].tolist()], pa.list_(pa.list_(pa.float64())))
+    return pa.table({"node": sample["node"][:1], "child_radius": [radius], "n_dense": [n_dense], "centres": centres})
 
 
 def _split_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
     """The points with the `node` of their cell, and the nodes of each level from the roots down.
 
-    A point of a node that is too large goes to the nearest child centre that covers it. Points that none covers are
-    dealt evenly to further children, which keep their parent's centre, so every step shrinks the radius or the size.
+    A point of a node that is too large goes to the nearest child centre that covers it, or else to the nearest centre
+    of a pack, so a small cluster stays together and a dense child keeps its halved radius. Only what no centre can tell
+    apart, such as multiples of one vector, is dealt evenly to children with their parent's centre.
     A sample only proposes the centres: each node's radius is measured over all its points.
     """
     # A root holds the vectors of one label and length, in the unit ball around the origin.
@@ -160,24 +199,22 @@ def _split_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, lis
 
         crowd = sized.where(F.col("size") > cell_size)
         lot = F.xxhash64("point", F.lit(len(levels)))
-        proposed = (
-            crowd.where(F.pmod(lot, F.col("size")) < _SAMPLE_SIZE)
-            .select("node", "point", "embedding", "norm")
-            .groupBy("node")
-            .applyInArrow(_choose_centres, "node string, child_radius double, centres array<array<double>>")
-        )
-        proposed = materialize(proposed)
+        sample = crowd.where(F.pmod(lot, F.col("size")) < _SAMPLE_SIZE).withColumn("lot", lot)
+        samples = sample.select("node", "size", "lot", "embedding", "norm").groupBy("node")
+        schema = "node string, child_radius double, n_dense long, centres array<array<double>>"
+        proposed = materialize(samples.applyInArrow(lambda rows: _choose_centres(rows, cell_size), schema))
 
         unit = F.transform("embedding", lambda x: x.cast("double") / F.col("norm"))
         to_centres = F.transform(
             "centres", lambda centre, at: F.struct(_distance(unit, centre).alias("distance"), at.alias("at"))
         )
-        covered = F.col("nearest.distance") <= F.col("child_radius")
+        open_to = F.filter(to_centres, lambda to: (to.distance <= F.col("child_radius")) | (to.at >= F.col("n_dense")))
         n_parts = F.least(F.ceil(F.col("size") * 1.1 / cell_size), F.lit(_FAN_OUT))
-        child = F.when(covered, F.col("nearest.at")).otherwise(_FAN_OUT + F.pmod(F.xxhash64(lot), n_parts)).cast("int")
+        part = F.when(F.size("centres") > 0, 0).otherwise(F.pmod(F.xxhash64(lot), n_parts))
+        child = F.coalesce("nearest.at", 2 * _FAN_OUT + part).cast("int")
         points = materialize(
             balanced_join(crowd, proposed, "node", "left")
-            .withColumn("nearest", F.array_min(to_centres))
+            .withColumn("nearest", F.array_min(open_to))
             .select(
                 "point",
                 "weight",
@@ -186,7 +223,7 @@ def _split_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, lis
                 F.col("node").alias("parent"),
                 child.alias("child"),
                 F.concat_ws("/", "node", child).alias("node"),
-                F.when(covered, F.col("nearest.distance")).otherwise(F.col("distance")).alias("distance"),
+                F.coalesce("nearest.distance", "distance").alias("distance"),
             )
         )
         parents = nodes.join(proposed, "node", "left").select(F.col("node").alias("parent"), "centre", "centres")
@@ -215,6 +252,56 @@ def _close_cells(levels: list[DataFrame], threshold: float) -> DataFrame:
     return pairs.select(a.node.alias("a"), b.node.alias("b"))
 
 
+def _build_tree(cell: pa.Table, threshold: float) -> pa.Table:
+    """Give each point its `position` in the cell's tree, its `bough` and its `radii` there. The first has the `crown`.
+
+    The crown ends at the level whose radius is about the distance limit. It is a matrix with a row for each bough: the
+    centre, and that centre's radii on the crown's levels.
+    """
+    n_halvings = math.ceil(math.log2(4 / max(math.sqrt(2 - 2 * threshold), 0.01)))
+    order, levels = cover_tree(_matrix(cell), n_halvings)
+    depth, positions = max(n_halvings - 2, 1), np.arange(len(cell))
+    boughs, below = levels[depth], _radii_by_vector(levels[depth:])
+    above = _radii_by_vector(levels[1 : depth + 1])[boughs.bounds[:-1]] + _CROWN_SLACK
+    matrix = np.hstack([boughs.centres, above]).astype("<f2")
+    crown = {"n_boughs": len(matrix), "n_levels": depth, "matrix": matrix.tobytes()}
+    return (
+        cell.take(order)
+        .append_column("position", pa.array(positions))
+        .append_column("bough", pa.array(np.searchsorted(boughs.bounds, positions, side="right") - 1))
+        .append_column("radii", pa.array(below.tolist()))
+        .append_column("crown", pa.array([crown] + [None] * (len(cell) - 1), to_arrow_type(_CROWN)))
+    )
+
+
+def _crown_levels(n_boughs: int, n_levels: int, matrix: bytes) -> list[CoverLevel]:
+    centres, radii = np.hsplit(np.frombuffer(matrix, "<f2").astype(float).reshape(n_boughs, -1), [-n_levels])
+    return _stored_levels(centres / np.linalg.norm(centres, axis=1, keepdims=True), radii)
+
+
+def _close_boughs(cells: pa.Table, threshold: float) -> pa.Table:
+    """Rows (a, b, node, bough) for the boughs of two cells that come near the other. A cell meets all its own."""
+    crowns = cells["crown"].to_pylist()
+    if len(crowns) == 1:
+        needed = [np.arange(crowns[0]["n_boughs"])]
+    else:
+        close = threshold_links(*(_crown_levels(**crown) for crown in crowns), threshold, leaves_are_balls=True)
+        needed = [np.flatnonzero(close.any(axis)) for axis in (1, 0)]
+    owners = np.repeat(np.arange(len(needed)), list(map(len, needed)))
+    return cells.select(["a", "b", "node"]).take(owners).append_column("bough", pa.array(np.concatenate(needed)))
+
+
+def _meetings(cells: DataFrame, pairs: DataFrame, threshold: float) -> GroupedData:
+    """For each of the `pairs` of cells (a, b), the points of the boughs that the crowns cannot rule out."""
+    schema = StructType([*cells.schema, *struct(position=LONG, bough=LONG, radii=ArrayType(DOUBLE), crown=_CROWN)])
+    trees = materialize(cells.groupBy("node").applyInArrow(lambda cell: _build_tree(cell, threshold), schema))
+    visits = pairs.withColumn("node", F.explode(F.array_distinct(F.array("a", "b"))))
+    crowns = trees.where(F.col("position") == 0).select("node", "crown").join(visits, "node").groupBy("a", "b")
+    schema = "a string, b string, node string, bough long"
+    needed = crowns.applyInArrow(lambda both: _close_boughs(both, threshold), schema)
+    return trees.drop("crown").join(needed.hint("merge"), ["node", "bough"]).groupBy("a", "b")
+
+
 def _cell_pairs(embeddings: DataFrame, threshold: float, cell_size: int) -> tuple[DataFrame, GroupedData]:
     """Rows (vec_id, point, weight) for the usable vectors, and the points grouped by close pairs of cells.
 
@@ -242,18 +329,17 @@ def _cell_pairs(embeddings: DataFrame, threshold: float, cell_size: int) -> tupl
     )
 
     cells, levels = _split_into_cells(points, cell_size)
-    visits = _close_cells(levels, threshold).withColumn("node", F.explode(F.array_distinct(F.array("a", "b"))))
-    return members.drop("fingerprint"), cells.join(visits, "node").groupBy("a", "b")
+    return members.drop("fingerprint"), _meetings(cells, _close_cells(levels, threshold), threshold)
 
 
 def _compare_cells(rows: pa.Table, threshold: float) -> tuple[pa.Table, pa.Table, np.ndarray]:
     """The points of both cells and the matrix of their links. Within one cell, each link is marked once."""
+    rows = rows.sort_by("position")
     in_first = pc.equal(rows["node"], rows["a"])
     left, right = rows.filter(in_first), rows.filter(pc.invert(in_first))
-    if len(right):
-        return left, right, threshold_links(_matrix(left), _matrix(right), threshold)
-    vectors = _matrix(left)
-    return left, left, np.triu(threshold_links(vectors, vectors, threshold), 1)
+    trees = [_stored_levels(_matrix(side), _stacked(side["radii"])) for side in (left, right) if len(side)]
+    linked = threshold_links(trees[0], trees[-1], threshold)
+    return (left, right, linked) if len(right) else (left, left, np.triu(linked, 1))
 
 
 def _list_links(rows: pa.Table, threshold: float) -> pa.Table:
