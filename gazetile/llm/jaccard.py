@@ -23,13 +23,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from gazetile.llm.batches import split_words, text_bytes
+from gazetile.llm.batches import split_words
+from gazetile.llm.counting import COUNTS_SCHEMA, CountExchange
 from gazetile.operators.graphs import connected_components
 from gazetile.operators.skew import balanced_join, salted_join
 from gazetile.session import materialize, task_count
 from gazetile.sources.filesystem import working_folder
 
-# Texts are dealt into blocks of about this size, and their shingles into as many buckets.
+# Texts are dealt into blocks of about this size.
 _BLOCK_BYTES = 4 << 20
 _MAX_MATCHES = 8
 # What it costs to intersect one shingle during verification, if joining one prefix entry costs 1.
@@ -81,52 +82,13 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[is_first], owners[is_first]
 
 
-def _counters(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Where shingles are counted: a bucket in the upper 32 bits and a slot in the lower.
+def _tally_block(block: pa.Table, width: int, exchange: CountExchange) -> pa.Table:
+    """Count the shingles of one block.
 
-    Only the slot is shuffled. Shingles that happen to share a counter look more frequent than they are, which can cost
-    a candidate but never a link, because any order of shingles is right as long as all documents use the same.
+    A count that is too high can cost a candidate but never a link, because any order of shingles is right as long as
+    all documents use the same.
     """
-    return ((hashes >> 32) * np.uint64(n_buckets) >> 32 << 32) | (hashes & np.uint64(0xFFFFFFFF))
-
-
-def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The 32-bit integers between each two bounds as one binary value, which Spark moves without looking into it."""
-    buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(values.astype(np.uint32))]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The integers of a column of `_packed` values, and how many each row has."""
-    data, offsets = text_bytes(column.combine_chunks())
-    return data.view(np.uint32), np.diff(offsets) // 4
-
-
-def _tally_block(block: pa.Table, width: int, n_buckets: int) -> pa.Table:
-    """Count the shingles of one block, in a row for each bucket. However common a shingle is, a block sends it once."""
-    hashes, _ = _shingle_sets(block["text"].combine_chunks(), width)
-    counters, counts = np.unique(_counters(hashes, n_buckets), return_counts=True)
-    starts = np.flatnonzero(np.diff((counters >> 32).view(np.int64), prepend=-1))
-    bounds = np.append(starts, len(counters))
-    return pa.table(
-        {
-            "block": pa.repeat(block["block"][0], len(starts)),
-            "bucket": (counters[starts] >> 32).view(np.int64),
-            "slots": _packed(counters, bounds),
-            "counts": _packed(counts, bounds),
-        }
-    )
-
-
-def _total_bucket(tallies: pa.Table) -> pa.Table:
-    """Sum one bucket over all blocks, and answer each block with the totals of its shingles that other texts share."""
-    slots, lengths = _unpacked(tallies["slots"])
-    _, counter = np.unique(slots, return_inverse=True)
-    totals = np.minimum(np.bincount(counter, _unpacked(tallies["counts"])[0]), 0xFFFFFFFF)[counter]
-    shared = np.flatnonzero(totals > 1)
-    bounds = np.searchsorted(shared, np.append(0, np.cumsum(lengths)))
-    answers = {"slots": _packed(slots[shared], bounds), "counts": _packed(totals[shared], bounds)}
-    return pa.table({"block": tallies["block"], "bucket": tallies["bucket"], **answers}).filter(np.diff(bounds) > 0)
+    return exchange.tally(block["block"][0].as_py(), _shingle_sets(block["text"].combine_chunks(), width)[0])
 
 
 def choose_matches(frequencies: np.ndarray, shortest_prefix: int, n_shingles: int) -> int:
@@ -140,7 +102,7 @@ def choose_matches(frequencies: np.ndarray, shortest_prefix: int, n_shingles: in
     return int(np.argmin(entries + candidates * n_shingles * _VERIFY_COST)) + 1
 
 
-def _order_block(block: pa.Table, totals: pa.Table, width: int, n_buckets: int, percent: int) -> pa.Table:
+def _order_block(block: pa.Table, totals: pa.Table, width: int, exchange: CountExchange, percent: int) -> pa.Table:
     """Sort the sets of one block rarest first and choose their prefixes.
 
     Shingles that no other text has come first and can match nothing, so they are only counted. If they fill the whole
@@ -151,15 +113,13 @@ def _order_block(block: pa.Table, totals: pa.Table, width: int, n_buckets: int,
     hashes, owners = _shingle_sets(texts, width)
     n_shingles = np.bincount(owners, minlength=len(texts))
 
-    slots, lengths = _unpacked(totals["slots"])
-    shared_counters = np.repeat(totals["bucket"].to_numpy().astype(np.uint64), lengths) << 32 | slots
-    found = pc.index_in(_counters(hashes, n_buckets), pa.array(shared_counters)).fill_null(-1).to_numpy()
-    n_shared = np.bincount(owners[found >= 0], minlength=len(texts))
+    frequencies = exchange.frequencies(hashes, totals)
+    n_shared = np.bincount(owners[frequencies > 1], minlength=len(texts))
     shortest_prefix = n_shared + (-percent * n_shingles // 100) + 1
     can_link = (shortest_prefix > 0) & (n_shingles > 0)
 
-    needed = np.flatnonzero((found >= 0) & can_link[owners])
-    frequencies = _unpacked(totals["counts"])[0][found[needed]].astype(np.int64)
+    needed = np.flatnonzero((frequencies > 1) & can_link[owners])
+    frequencies = frequencies[needed].astype(np.int64)
     order = np.lexsort((frequencies, owners[needed]))  # Stable, so equally rare shingles stay in order of their hashes.
     frequencies = frequencies[order]
     bounds = np.append(0, np.cumsum(n_shared * can_link)).astype(np.int32)
@@ -216,13 +176,12 @@ def _ordered_sets(texts: DataFrame, copies: DataFrame, width: int, percent: int)
     n_bytes = copies.agg(F.sum("n_bytes")).first()[0] or 0
     n_blocks = max(n_bytes // _BLOCK_BYTES, 4 * task_count(texts.sparkSession))
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks))).repartition("block")
-    counts_schema = "block long, bucket long, slots binary, counts binary"
-    tallies = blocks.groupBy("block").applyInArrow(lambda block: _tally_block(block, width, n_blocks), counts_schema)
-    totals = tallies.groupBy("bucket").applyInArrow(_total_bucket, counts_schema)
+    exchange = CountExchange.between(n_blocks)
+    tallies = blocks.groupBy("block").applyInArrow(lambda block: _tally_block(block, width, exchange), COUNTS_SCHEMA)
     return (
         blocks.groupBy("block")
-        .cogroup(totals.groupBy("block"))
-        .applyInArrow(lambda block, counts: _order_block(block, counts, width, n_blocks, percent), _SETS_SCHEMA)
+        .cogroup(exchange.totals(tallies).groupBy("block"))
+        .applyInArrow(lambda block, counts: _order_block(block, counts, width, exchange, percent), _SETS_SCHEMA)
         .withColumn("node", F.monotonically_increasing_id())
     )
 
@@ -248,6 +207,10 @@ def _prefix_entries(pending: DataFrame, percent: int, max_outsiders: int) -> Dat
     number of its other entries, the outsiders, which do the probing. With more than `max_outsiders` it is crowded. Then
     only the member with the fewest shingles of its own probes it, as the likeliest original, and only if that one leads
     all its crowded lists. The others are `unfinished`.
+
+    An entry is `late` if so little of its set is left that only a smaller set can be its partner. Two late entries
+    never match, so a list of nothing else is dropped, and many of them get lanes of their own, which only the early
+    entries probe. That keeps pages which share a template, but have too much of their own to link, from meeting.
     """
     n_shingles, n_shared = F.col("n_shingles"), F.col("n_shared")
     # If the last required match is here, the overlap is at most the matches before it and all shingles from here on.
@@ -262,18 +225,26 @@ def _prefix_entries(pending: DataFrame, percent: int, max_outsiders: int) -> Dat
         (F.floor(best_overlap.cast("long") * (100 + percent) / percent) - n_shingles).alias("largest_partner"),
         (n_shingles - n_shared).alias("n_own"),
     )
+    entries = entries.withColumn("late", F.col("largest_partner") < n_shingles)
+    n, n_late, leader = F.col("n"), F.col("n_late"), F.struct("n_own", "node")
     lists = (
         entries.groupBy("shingle", "component")
-        .agg(F.count("*").alias("n"), F.min(F.struct("n_own", "node")).alias("leader"))
+        .agg(F.count("*").alias("n"), F.count_if("late").alias("n_late"), F.min(leader).alias("leader"))
         .groupBy("shingle")
-        .agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"), F.min("leader").alias("leader"))
-        .where(F.col("n") > F.col("main.n"))
+        .agg(
+            F.sum(n).alias("n"),
+            F.sum(n_late).alias("n_late"),
+            F.max(F.struct("n", "component")).alias("main"),
+            F.min("leader").alias("leader"),
+        )
+        .where((n > F.col("main.n")) & (n > n_late))
         .select(
             "shingle",
             F.col("main.component").alias("main"),
             F.col("leader.node").alias("leader"),
-            (F.col("n") - F.col("main.n") > max_outsiders).alias("crowded"),
-            F.ceil(F.col("n") / _LANE_ENTRIES).alias("n_lanes"),
+            (n - F.col("main.n") > max_outsiders).alias("crowded"),
+            F.ceil((n - n_late) / _LANE_ENTRIES).alias("n_lanes"),
+            F.floor(n_late / _LANE_ENTRIES).alias("n_late_lanes"),
         )
     )
     leads = F.bool_and(F.when(F.col("crowded"), F.col("node") == F.col("leader"))).over(Window.partitionBy("node"))
@@ -283,17 +254,24 @@ def _prefix_entries(pending: DataFrame, percent: int, max_outsiders: int) -> Dat
     return listed.drop("main", "leader", "crowded")
 
 
+def _meetings(entries: DataFrame) -> DataFrame:
+    """Each probing entry `x` with the entries `y` of its list that it has to look at. Late lanes count down from -1."""
+    entry = F.struct("node", "component", "n_shingles", "n_own", "n_matches", "parity", "largest_partner", "probes")
+    late, n_lanes, n_late_lanes, lot = F.col("late"), F.col("n_lanes"), F.col("n_late_lanes"), F.xxhash64("node")
+    probed_lanes = F.explode(F.sequence(F.when(late, 0).otherwise(-n_late_lanes), n_lanes - 1))
+    own_lane = F.when(late & (n_late_lanes > 0), -1 - F.pmod(lot, n_late_lanes)).otherwise(F.pmod(lot, n_lanes))
+    probing = entries.where(F.col("probes")).select("shingle", probed_lanes.alias("lane"), entry.alias("x"))
+    indexed = entries.select("shingle", own_lane.alias("lane"), entry.alias("y"))
+    return probing.join(indexed.hint("merge"), ["shingle", "lane"])
+
+
 def _candidates(entries: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) across components that have the prefix matches they require, with the better `component`."""
-    entry = F.struct("node", "component", "n_shingles", "n_own", "n_matches", "parity", "largest_partner", "probes")
-    all_lanes = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_lanes") - 1))
-    probing = entries.where(F.col("probes")).select("shingle", all_lanes.alias("lane"), entry.alias("x"))
-    indexed = entries.select("shingle", F.pmod(F.xxhash64("node"), F.col("n_lanes")).alias("lane"), entry.alias("y"))
     x, y = F.col("x"), F.col("y")
     unequal_bits = sum(F.bit_count(x.parity[half].bitwiseXOR(y.parity[half])) for half in ("low", "high"))
     least_difference = x.n_own + y.n_own + unequal_bits
     return (
-        probing.join(indexed.hint("merge"), ["shingle", "lane"])
+        _meetings(entries)
         .where((x.component != y.component) & (~y.probes | (x.node < y.node)))
         .where((x.n_shingles <= y.largest_partner) & (y.n_shingles <= x.largest_partner))
         .where((100 + percent) * least_difference <= (100 - percent) * (x.n_shingles + y.n_shingles))

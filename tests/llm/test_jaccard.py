@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from gazetile.llm import jaccard
+from gazetile.llm import counting, jaccard
 
 SCHEMA = "doc_id long, text string"
 
@@ -70,6 +70,23 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(n_candidates) < 900 * 899 / 2 / 5
 
 
+def test_pages_of_one_template_meet_only_the_few_that_they_can_link_with(spark, monkeypatch):
+    """Each page has a fifth of its own: too much to link with another, but not with one that is nearly bare."""
+    template = numbered(0, 100)
+    rows = [(n, f"{template} {numbered(1000 * n, 1000 * n + 22 + n % 14)}") for n in range(1, 801)]
+    rows += [(801, template), (802, f"{template} extra"), (803, f"{template} more")]
+    n_met, meetings = [], jaccard._meetings
+
+    def count_meetings(entries):
+        n_met.append(meetings(entries).count())
+        return meetings(entries)
+
+    monkeypatch.setattr(jaccard, "_meetings", count_meetings)
+    monkeypatch.setattr(counting, "_MAX_FAN_OUT", 6)
+    assert grouped(spark.createDataFrame(rows, SCHEMA)) == brute_force(rows)
+    assert sum(n_met) < 100 * len(rows)
+
+
 def test_all_links_between_different_texts_can_be_listed(spark):
     rows = [(doc_id, numbered(doc_id % 40, 100 + doc_id % 40)) for doc_id in range(45)]
     sets = [shingles(text) for _, text in rows[:40]]
