@@ -104,15 +104,6 @@ def row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*(named(f.name).cast(f.dataType if _is_hashable(f.dataType) else "string") for f in df.schema))
 
 
-def rebalanced_by(df: DataFrame, key: str) -> DataFrame:
-    """Deal the rows into even tasks for writing: a rare key stays together and a hot one spans as many as it fills.
-
-    Finding the ranges reads `df` once more, so it should be stored.
-    """
-    n_tasks = [task_count(df.sparkSession)] if _is_small(df) else []
-    return df.repartitionByRange(*n_tasks, key, row_hash(df))
-
-
 def _slot(df: DataFrame, key: str) -> Column:
     """Integers are widened first, because equal ones of different widths join but hash differently."""
     value = F.col(key).cast("long") if isinstance(df.schema[key].dataType, IntegralType) else F.col(key)
@@ -151,9 +142,10 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that deals the rows of each hot key out to several tasks, and copies `other` only for those.
 
-    A sample merely picks the keys to split, so it cannot change the result. The salt is a hash of the row and
-    therefore the same when a lost task is run again. `how` must not preserve the rows of `other`. With `keep_lane` the
-    salt stays as `_lane`, and grouping by the key, the lane and anything else needs no further shuffle.
+    A sample merely picks the keys to split, so it cannot change the result. The salt is a hash of the row plus the
+    number of its partition. So it is the same when a lost task is run again, and a pile of identical rows is split too.
+    `how` must not preserve the rows of `other`. With `keep_lane` the salt is the hash alone and stays as `_lane`, and
+    grouping by the key, the lane and anything else needs no further shuffle.
     """
     hot = hot_slots(rows, key)
     if not hot:
@@ -166,7 +158,8 @@ def salted_join(
             marked = df.join(lanes, _slot(df, key) == F.col("_slot"), "left")
             return marked.withColumn("_lane", lane).drop(*lanes.columns)
 
-        dealt = with_lane(rows, F.pmod(row_hash(rows), n_lanes).cast("int"))
+        salt = row_hash(rows) if keep_lane else F.pmod(row_hash(rows), n_lanes) + F.spark_partition_id()
+        dealt = with_lane(rows, F.pmod(salt, n_lanes).cast("int"))
         copied = with_lane(other, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
         joined = _join(dealt, copied.hint("merge"), [key, "_lane"], how, condition)
     return joined if keep_lane else joined.drop("_lane")

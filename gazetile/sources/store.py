@@ -26,9 +26,8 @@ from pyspark.sql.types import StructType
 
 from gazetile import schemas
 from gazetile.operators.patches import PATCH, patch_level
-from gazetile.operators.skew import rebalanced_by
 from gazetile.session import concurrently
-from gazetile.sources.filesystem import StoragePath, literal_glob, working_folder
+from gazetile.sources.filesystem import StoragePath, literal_glob
 
 WITHDRAWN = "withdrawn"
 _SEGMENT = "segment"
@@ -170,10 +169,8 @@ class Transaction:
             writer = rows.write.options(**_SEARCHED_BY_BOX if "xmin" in rows.columns else {})
             writer.parquet(self._path(name), partitionBy=None if patch_level(rows.schema) is None else PATCH)
         else:
-            with working_folder(self.spark, "unsorted") as folder:
-                rows.write.parquet(folder)
-                balanced = rebalanced_by(rows.sparkSession.read.schema(rows.schema).parquet(folder), partition_by)
-                balanced.write.partitionBy(partition_by).parquet(self._path(name))
+            # Rebalancing keeps a rare value in one file, and cuts a hot one into as many tasks as it fills.
+            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(self._path(name))
         folders = [*kept, self._segment]
         self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": folders, "partition_by": partition_by}
 

@@ -94,6 +94,13 @@ def test_salting_spreads_hot_and_null_keys_without_changing_a_join(spark, withou
     assert sizes.agg(F.max("count")).first()[0] < 800
 
 
+def test_a_pile_of_identical_rows_is_split_over_tasks(spark, without_broadcasts, many_partitions):
+    pile = spark.range(3200, numPartitions=32).select(F.lit(7).alias("key"))
+    joined = salted_join(pile, spark.range(10).toDF("key"), "key")
+    sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 3200 and max(sizes) <= 1000
+
+
 def test_group_totals(spark, either_join):
     totalled = with_group_totals(spark.range(600).selectExpr("id", "least(id, 400) AS key"), "key", n=F.count("*"))
     assert_rows(totalled.select("id", "n"), [(n, 1 if n < 400 else 200) for n in range(600)])
