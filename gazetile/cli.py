@@ -346,6 +346,16 @@ def shard(context: Context, output: str, side: float, max_points: int, last_leve
     ShardStore(context.spark, output).save(context.gazetteer().places, side, Tiling(max_points, last_level))
 
 
+@command(
+    "refresh-shards",
+    argument("shards", "the output of shard"),
+    argument("other", "the gazetteer with the revised and new places"),
+)
+def refresh_shards(context: Context, shards: str, other: str) -> DataFrame:
+    """Apply another gazetteer's places to the shards that they touch, and list what changes in each."""
+    return ShardStore(context.spark, shards).refresh(open_gazetteer(context.spark, other).places).read("changes")
+
+
 @command(
     "match-shards",
     argument("shards", "the output of shard"),

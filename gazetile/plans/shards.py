@@ -2,10 +2,14 @@
 
     ROOT/tiles/segment=.../shard=X_Y/         the shard's tiles, with the name and layer of their places
     ROOT/tile_cells/segment=.../shard=X_Y/    their lookup index
+    ROOT/directory/                           which places are in which shards
+
+A shard is always whole within one segment. A refresh writes the shards that it touches anew and leaves the others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from gazetile.functions.coordinates import is_located
 from gazetile.functions.geometry import area
 from gazetile.operators.lookup import PLACE_COLUMNS, TileIndex
+from gazetile.operators.repair import repair
 from gazetile.operators.shards import shard_number, shard_tiles
+from gazetile.operators.skew import balanced_join, salted_join
 from gazetile.operators.tiling import Tiling, tile_entries
 from gazetile.session import concurrently, materialize, materialize_measured
 from gazetile.sources.store import TableStore, Transaction
@@ -25,39 +31,104 @@ SHARD_DEGREES = 8.0
 
 # Points in more shards than this are taken to need all of them, and their list is not broadcast.
 _MAX_LISTED_SHARDS = 1_000_000
+# The tables that have a folder per shard, each with its column of place ids.
+_PLACE_KEYS = {"tiles": "place_id", "tile_cells": "id"}
+# The number under which a shard's old files are withdrawn.
+_SHARD_KEY = "shard_key"
 
 
 def _folder() -> Column:
     return F.concat_ws("_", "shard_x", "shard_y").alias("shard")
 
 
+def _cut_into_shards(places: DataFrame, side: float, tiling: Tiling) -> dict[str, DataFrame]:
+    """The rows that some valid places have in each table."""
+    tiles = materialize(shard_tiles(places, side, tiling).select("*", _folder()))
+    tables = {
+        "tiles": tiles,
+        "tile_cells": tile_entries(tiles, "name", "layer", "shard").drop("loose_quad"),
+        "directory": tiles.select("shard", "shard_x", "shard_y", F.col("place_id").alias("id")).distinct(),
+    }
+    return {name: rows.withColumn(_SHARD_KEY, F.xxhash64("shard")) for name, rows in tables.items()}
+
+
+def _write_tables(changes: Transaction, write: Callable[..., None], tables: dict[str, DataFrame]) -> None:
+    writes = (partial(write, name, rows, "shard" if name in _PLACE_KEYS else None) for name, rows in tables.items())
+    concurrently(changes.spark, *writes)
+
+
+def _in_shards(table: DataFrame, counts: DataFrame) -> DataFrame:
+    """Read only the folders of at most `_MAX_LISTED_SHARDS` rows (shard, count)."""
+    # Spark prunes folders only by a table that has a filter.
+    return table.join(F.broadcast(counts.where(F.col("count") > 0)), "shard", "semi")
+
+
 class ShardStore(TableStore):
     """The shards of one gazetteer."""
 
     def save(self, places: DataFrame, side: float = SHARD_DEGREES, tiling: Tiling = Tiling()) -> ShardStore:
         """Replace all shards by those of some valid places. Places without a surface are in none."""
-        tiles = materialize(shard_tiles(places, side, tiling).select("*", _folder()))
-        tables = {"tiles": tiles, "tile_cells": tile_entries(tiles, "name", "layer", "shard").drop("loose_quad")}
-        with self.transaction(side=float(side)) as changes:
-            concurrently(self.spark, *(partial(changes.replace, *table, "shard") for table in tables.items()))
+        tables = _cut_into_shards(places, side, tiling)
+        with self.transaction(side=float(side), tiling=[tiling.max_points, tiling.last_level]) as changes:
+            changes.forget_withdrawn()
+            _write_tables(changes, changes.replace, tables)
+        return ShardStore(self.spark, self.root)
+
+    def refresh(self, places: DataFrame, removed: DataFrame | None = None) -> ShardStore:
+        """Replace or add places by id, and drop any others whose `id` is in `removed`.
+
+        The shards end up as if they were cut anew, with the side and tiling that they had. Only the given places are
+        repaired, cut and indexed, and only the shards that they enter, leave or lie in are read and written. The table
+        `changes` lists them as (shard_x, shard_y, id, outcome), where the outcome is added, removed or replaced.
+        A refresh that stopped has changed nothing and can be run again.
+        """
+        new = _cut_into_shards(repair(places), self.notes["side"], Tiling(*self.notes["tiling"]))
+        ids = places.select("id") if removed is None else places.select("id").union(removed.select("id"))
+        ids, pair = materialize(ids.distinct()), ["shard_x", "shard_y", "id"]
+        before = balanced_join(self.read("directory", _SHARD_KEY), ids, "id", "semi")
+        outcome = F.when(F.isnull("was"), "added").when(F.isnull("is"), "removed").otherwise("replaced")
+        report = materialize(
+            before.select(*pair, F.lit(True).alias("was"))
+            .join(new["directory"].select(*pair, F.lit(True).alias("is")), pair, "full")
+            .select(*pair, outcome.alias("outcome"))
+        )
+        touched, found = materialize_measured(report.groupBy(_folder()).count(), n=F.count("*"))
+
+        def rewritten(name: str) -> DataFrame:
+            stored, key = self.read(name, _SHARD_KEY), _PLACE_KEYS.get(name, "id")
+            is_listed = found["n"] <= _MAX_LISTED_SHARDS
+            near = _in_shards(stored, touched) if is_listed else salted_join(stored, touched, "shard", "semi")
+            return new[name].unionByName(balanced_join(near, ids.toDF(key), key, "anti"))
+
+        with self.transaction() as changes:
+            concurrently(
+                self.spark,
+                partial(_write_tables, changes, changes.append, {name: rewritten(name) for name in new}),
+                partial(changes.withdraw, touched.select(F.xxhash64("shard"))),
+                partial(changes.replace, "changes", report),
+            )
         return ShardStore(self.spark, self.root)
 
+    def _one_shard(self, name: str, shard_x: int, shard_y: int) -> DataFrame:
+        return self.read(name, _SHARD_KEY, ("shard", f"{shard_x}_{shard_y}")).drop("shard", _SHARD_KEY)
+
     def tiles(self, shard_x: int, shard_y: int) -> DataFrame:
         """The tiles of one shard. No other shard's files are listed or read."""
-        return self.read("tiles", partition=("shard", f"{shard_x}_{shard_y}")).drop("shard")
+        return self._one_shard("tiles", shard_x, shard_y)
 
     def index(self, shard_x: int, shard_y: int) -> TileIndex:
         """Likewise its index, which answers with id, name and layer for just the positions that belong to the shard."""
-        return TileIndex.of_stored(self.read("tile_cells", partition=("shard", f"{shard_x}_{shard_y}")).drop("shard"))
+        return TileIndex.of_stored(self._one_shard("tile_cells", shard_x, shard_y))
 
     def contents(self) -> DataFrame:
         """Rows (shard_x, shard_y, id, name, layer, area) for each shard and place in it, with its area there."""
-        by_place = self.read("tiles").groupBy("shard_x", "shard_y", F.col("place_id").alias("id"), "name", "layer")
+        tiles = self.read("tiles", _SHARD_KEY)
+        by_place = tiles.groupBy("shard_x", "shard_y", F.col("place_id").alias("id"), "name", "layer")
         return by_place.agg(F.sum(area()).alias("area"))
 
     @cached_property
     def _entries(self) -> DataFrame:
-        return self.read("tile_cells")
+        return self.read("tile_cells", _SHARD_KEY).drop(_SHARD_KEY)
 
     def matches(self, points: DataFrame) -> DataFrame:
         """Rows (point_id, shard_x, shard_y, id, name, layer) for each point and place that covers it.
@@ -67,10 +138,7 @@ class ShardStore(TableStore):
         numbers = {f"shard_{axis}": shard_number(name, self.notes["side"]) for axis, name in zip("xy", ("lon", "lat"))}
         located = points.where(is_located()).select("point_id", "lon", "lat")
         asked, found = materialize_measured(located.withColumns(numbers).groupBy(_folder()).count(), n=F.count("*"))
-        entries = self._entries
-        if found["n"] <= _MAX_LISTED_SHARDS:
-            # Spark prunes folders only by a table that has a filter.
-            entries = entries.join(F.broadcast(asked.where(F.col("count") > 0)), "shard", "semi")
+        entries = _in_shards(self._entries, asked) if found["n"] <= _MAX_LISTED_SHARDS else self._entries
         matched = TileIndex.of_stored(entries.drop("shard")).matches(located)
         return matched.withColumns(numbers).select("point_id", *numbers, *PLACE_COLUMNS)
 

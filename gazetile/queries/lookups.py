@@ -179,3 +179,13 @@ def shard_gazetteer(spark: SparkSession, folder: str, side: float = SHARD_DEGREE
     key = ["shard_x", "shard_y", "id"]
     counts = matches.groupBy(*key).agg(F.count("*").alias("n_points"))
     return shards.contents().join(counts, key, "left").fillna({"n_points": 0})
+
+
+def refresh_shards(spark: SparkSession, folder: str, side: float = SHARD_DEGREES) -> DataFrame:
+    """Apply the staged places to stored map shards. Per shard and place, before or after: its area now and outcome."""
+    places = spark.read.schema(INPUTS["places"]).parquet(f"{folder}/places.parquet")
+    staged = spark.read.schema(INPUTS["staged_places"]).parquet(f"{folder}/staged_places.parquet")
+    shards = ShardStore(spark, scratch_path(spark, "shards")).save(places, side).refresh(staged)
+    key = ["shard_x", "shard_y", "id"]
+    both = shards.contents().select(*key, "area").join(shards.read("changes"), key, "full")
+    return both.fillna({"area": 0.0, "outcome": "kept"})
