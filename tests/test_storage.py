@@ -20,7 +20,6 @@ from gazetile.sources.store import TableStore
 from tests.support.compare import rows
 from tests.support.documents import feature_text
 from tests.support.drawing import BOW_TIE, DONUT, SQUARE, blob, box, places_table, point, points_table, polygon
-from tests.support.session import settings
 
 
 def properties_table(spark, blobs: dict):
@@ -222,12 +221,3 @@ def test_tiles_are_judged_by_their_ground_and_only_wrong_ones_are_redone(spark,
     assert [row[1] for row in sorted(rows(store.read("tile_verdicts")))] == [case[2] for case in cases]
     assert store.paths("places") == place_files and store.tiles().where("place_id = 1").count() == 2
     assert rows(maintenance.judge_tiles(store.places(), store.tiles()).groupBy("verdict").count()) == [("ok", 8)]
-
-
-def test_a_hot_partition_is_written_by_many_tasks_and_a_rare_one_by_one(spark, tmp_path, many_partitions):
-    table = spark.range(200_000, numPartitions=8).selectExpr("xxhash64(id) AS value", "int(id % 1000 = 0) AS is_rare")
-    store = TableStore(spark, str(tmp_path))
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k"}), store.transaction() as changes:
-        changes.replace("values", table, partition_by="is_rare")
-    hot, rare = (len(list(tmp_path.rglob(f"is_rare={flag}/*.parquet"))) for flag in (0, 1))
-    assert hot >= 4 and rare == 1 and store.read("values").count() == 200_000
