@@ -38,28 +38,39 @@ FAMILIES = {
 
 _FEATURE_BITS = 12
 _N_FEATURES = 1 << _FEATURE_BITS
+_LONGEST_GRAM = 4
+_PIECE_BYTES = 1 << 19
 _LETTER = r"\p{L}"
 # Digits, punctuation and control characters of ASCII all count as a space.
 _FOLDED = np.array([byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256)], np.uint8)
 
 
 def ngram_features(texts: pa.Array) -> np.ndarray:
-    """A unit vector for each whole text: the square roots of the shares of its hashed 1- to 4-grams of bytes."""
+    """A unit vector for each whole text: the square roots of the shares of its hashed 1- to 4-grams of bytes.
+
+    They are counted a piece at a time, each in the piece where it ends, so a long text takes a few times its own size.
+    """
     spaced = pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string()).fill_null("")), "", " ")
     data, offsets = text_bytes(spaced)
     data = _FOLDED[data]
     keep = np.ones(len(data), bool)
     keep[1:] = (data[1:] != 0x20) | (data[:-1] != 0x20)
     keep[offsets[:-1]] = True
-    row = np.repeat(np.arange(len(texts), dtype=np.int32) << _FEATURE_BITS, np.diff(offsets))[keep]
-    data = data[keep].astype(np.uint32)
+    first_slots = np.arange(len(texts), dtype=np.int32) << _FEATURE_BITS
 
     counts = np.zeros(len(texts) * _N_FEATURES, np.float32)
-    grams = data
-    for length in range(1, 5):
-        slots = row[: len(grams)] | ((grams * np.uint32(0x9E3779B1)) >> (32 - _FEATURE_BITS)).view(np.int32)
-        counts += np.bincount(slots[row[: len(grams)] == row[length - 1 :]], minlength=len(counts))
-        grams = grams[:-1] << 8 | data[length:]
+    row, window = np.empty(0, np.int32), np.empty(0, np.uint32)
+    for start in range(0, len(data), _PIECE_BYTES):
+        piece = slice(start, start + _PIECE_BYTES)
+        added = np.repeat(first_slots, np.diff(np.clip(offsets, piece.start, piece.stop)))[keep[piece]]
+        row = np.append(row[1 - _LONGEST_GRAM :], added)
+        grams = window = np.append(window[1 - _LONGEST_GRAM :], data[piece][keep[piece]])
+        for length in range(1, _LONGEST_GRAM + 1):
+            slots = row[: len(grams)] | ((grams * np.uint32(0x9E3779B1)) >> (32 - _FEATURE_BITS)).view(np.int32)
+            is_counted = row[: len(grams)] == row[length - 1 :]
+            is_counted[: max(len(grams) - len(added), 0)] = False
+            counts += np.bincount(slots[is_counted], minlength=len(counts))
+            grams = grams[:-1] << 8 | window[length:]
     counts = counts.reshape(len(texts), _N_FEATURES)
     return np.sqrt(counts / counts.sum(axis=1, keepdims=True))
 

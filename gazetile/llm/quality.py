@@ -239,20 +239,32 @@ def _count_table(rows: np.ndarray, columns: np.ndarray, n_rows: int, n_columns:
     return np.bincount(rows * n_columns + columns, minlength=n_rows * n_columns).reshape(n_rows, n_columns)
 
 
+def _class_counts(texts: pa.Array, piece_chars: int = 1 << 20) -> np.ndarray:
+    """How many characters of each class every text has, counted `piece_chars` at a time."""
+    characters = str(text_bytes(texts)[0], "utf-8")
+    offsets = np.append(0, np.cumsum(pc.utf8_length(texts).fill_null(0).to_numpy()))
+    counts = np.zeros((len(texts), len(CHARACTER_CLASSES)), np.int64)
+    for start in range(0, len(characters), piece_chars):
+        code_points = np.frombuffer(characters[start : start + piece_chars].encode("utf-32-le"), "<i4")
+        present = np.flatnonzero(np.bincount(code_points))
+        classes = np.zeros(code_points.max() + 1, np.uint8)
+        classes[present] = [CHARACTER_CLASSES.index(_character_class(chr(code_point))) for code_point in present]
+        text_of_char = np.repeat(np.arange(len(texts)), np.diff(np.clip(offsets, start, start + piece_chars)))
+        counts += _count_table(text_of_char, classes[code_points], *counts.shape)
+    return counts
+
+
 class _TextProfile:
-    """The words, character classes and repetition of a slice of texts, and which of them fail the base rules."""
+    """The words, character classes and repetition of a slice of texts, and which of them fail the base rules.
+
+    A window can repeat anywhere in its text, so all the words of a text are held at once, as numbers.
+    """
 
     def __init__(self, texts: pa.Array, limits: QualityLimits) -> None:
         vocabulary, self.words, self.text_of_word = split_words(texts)
         self.vocabulary = pc.utf8_lower(vocabulary)
         self.n_words = np.bincount(self.text_of_word, minlength=len(texts))
-
-        code_points = np.frombuffer(text_bytes(texts)[0].tobytes().decode().encode("utf-32-le"), "<i4")
-        present = np.flatnonzero(np.bincount(code_points))
-        classes = np.zeros(code_points.max(initial=0) + 1, np.uint8)
-        classes[present] = [CHARACTER_CLASSES.index(_character_class(chr(code_point))) for code_point in present]
-        text_of_char = np.repeat(np.arange(len(texts)), pc.utf8_length(texts).fill_null(0).to_numpy())
-        self.char_counts = _count_table(text_of_char, classes[code_points], len(texts), len(CHARACTER_CLASSES))
+        self.char_counts = _class_counts(texts)
 
         self.n_repeat_words = np.bincount(self.text_of_word[self._in_repeated_window()], minlength=len(texts))
         too_repetitive = 100 * self.n_repeat_words > limits.max_repeat_percent * self.n_words

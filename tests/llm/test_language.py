@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 
@@ -53,6 +54,14 @@ def plain_features(text: str) -> dict[int, float]:
     return {slot: math.sqrt(n / counts.total()) for slot, n in counts.items()}
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 2, 7, 1000])
+def test_no_gram_is_lost_or_doubled_between_pieces(monkeypatch, piece_bytes):
+    monkeypatch.setattr(language, "_PIECE_BYTES", piece_bytes)
+    texts = ["", "a", "far 1234567890 1234567890 apart", *(text for text, _ in EXAMPLES)]
+    for text, features in zip(texts, language.ngram_features(pa.array(texts))):
+        assert {slot: features[slot] for slot in np.flatnonzero(features)} == pytest.approx(plain_features(text))
+
+
 def test_predictions_equal_a_plain_vote_in_two_steps(spark, model, corpus):
     def vote(text: str) -> str:
         def margin(weights: np.ndarray) -> float:

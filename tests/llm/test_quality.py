@@ -122,6 +122,12 @@ def test_without_labels_every_score_is_one_half(spark):
     assert quality.classify_with_holdout(documents.limit(0), labels).collect() == []
 
 
+@pytest.mark.parametrize("piece_chars", [1, 3, 1000])
+def test_characters_are_counted_alike_in_pieces_of_any_size(piece_chars):
+    counts = quality._class_counts(pa.array(["Äb c#", None, "", "天1.😀😀"]), piece_chars)
+    assert counts.tolist() == [[1, 1, 2, 1, 0, 0, 0, 0], [0] * 8, [0] * 8, [0, 0, 0, 0, 1, 1, 1, 2]]
+
+
 def test_jensen_shannon_distance():
     counts = np.array([[5, 0, 0], [0, 1, 1], [1, 1, 0]])
     expected = [0, 1, math.sqrt(1.5 - 0.75 * math.log2(3))]
