@@ -15,9 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gazetile.kernels.arrays import nest, runs
 from gazetile.llm.batches import split_words, text_bytes, text_slices
 from gazetile.operators.sequences import with_total_before
 from gazetile.operators.skew import balanced_join, cogrouped
@@ -30,7 +32,8 @@ SMOOTHING = 2
 # Lower-cases A-Z, and turns all other ASCII but letters into spaces.
 _FOLDING = bytes(ord(chr(code).lower()) if chr(code).isalpha() else 32 for code in range(128)) + bytes(range(128, 256))
 _PIECE_BYTES = 1 << 20
-_PENDING_ROWS = 1 << 19
+_PENDING_ROWS = 3 << 19
+_TERM_ROWS = "lang string, term string, n_documents long, lang_uses long, sources array<string>, n_uses array<long>"
 # A product with more indicator columns on one side is split by terms.
 _MAX_COLUMNS = 768
 
@@ -73,14 +76,8 @@ QUALIFY part = 'pair' OR rank <= 10
 """
 
 
-def _summed(table: pa.Table, *keys: str) -> pa.Table:
-    values = [name for name in table.column_names if name not in keys]
-    sums = table.group_by(list(keys), use_threads=False).aggregate([(name, "sum") for name in values])
-    return sums.rename_columns({f"{name}_sum": name for name in values}).select(table.column_names)
-
-
-def _terms_by_text(texts: pa.Array) -> pa.Table:
-    """Rows (row, term, n_uses) for the distinct terms of each text. A long text is read in pieces, cut at spaces."""
+def _terms_by_text(texts: pa.Array) -> list[pa.Array]:
+    """For the distinct terms of each text: its row, the term and its uses. A long text is read in pieces."""
     data, offsets = text_bytes(texts)
     folded, start, found = data.tobytes().translate(_FOLDING) + b" ", 0, None
     while start < len(folded):
@@ -89,24 +86,77 @@ def _terms_by_text(texts: pa.Array) -> pa.Table:
         terms, term, row = split_words(pa.Array.from_buffers(pa.large_string(), len(texts), buffers))
         pairs, n_uses = np.unique(row * len(terms) + term, return_counts=True)
         row, term = np.divmod(pairs, max(len(terms), 1))
-        piece = pa.table({"row": row, "term": terms.cast(pa.string()).take(term), "n_uses": n_uses})
-        found = piece if found is None else _summed(pa.concat_tables([found, piece]), "row", "term")
-        start = stop
-    return found
+        term = pa.DictionaryArray.from_arrays(term.astype(np.int32), terms.cast(pa.string()))
+        piece = pa.table({"row": row, "term": term, "n_uses": n_uses})
+        if found is not None:
+            both = pa.concat_tables([found, piece]).unify_dictionaries().group_by(["row", "term"], use_threads=False)
+            piece = both.aggregate([("n_uses", "sum")]).rename_columns({"n_uses_sum": "n_uses"})
+        found, start = piece, stop
+    return [column.combine_chunks() for column in found.columns]
+
+
+def _by_term(counts: list[pa.Table]) -> pa.RecordBatch:
+    """Sum rows (lang, term, source, n_uses, n_documents) with dictionary-encoded names into rows of `count_terms`."""
+    table = pa.concat_tables(counts).unify_dictionaries()
+    lang, term, source = (table[name].combine_chunks() for name in ("lang", "term", "source"))
+    sizes = [len(names.dictionary) for names in (lang, term, source)]
+    codes = np.ravel_multi_index([names.indices.to_numpy() for names in (lang, term, source)], sizes)
+    order = np.argsort(codes)
+    cells, _ = runs(codes[order])
+    n_uses, n_documents = (np.add.reduceat(table[name].to_numpy()[order], cells) for name in ("n_uses", "n_documents"))
+    examples = order[cells]
+    starts, ends = runs(codes[examples] // len(source.dictionary))
+    return pa.record_batch(
+        {
+            "lang": lang.take(examples[starts]).dictionary_decode(),
+            "term": term.take(examples[starts]).dictionary_decode(),
+            "n_documents": np.add.reduceat(n_documents, starts),
+            "lang_uses": np.add.reduceat(n_uses, starts),
+            "sources": nest(source.take(examples).dictionary_decode(), ends - starts),
+            "n_uses": nest(pa.array(n_uses), ends - starts),
+        }
+    )
+
+
+def _by_source(terms: pa.RecordBatch) -> pa.Table:
+    """Rows of `count_terms` in the form that `_by_term` sums. A term's documents go with its first source."""
+    row = pc.list_parent_indices(terms["sources"]).to_numpy()
+    return pa.table(
+        {
+            "lang": terms["lang"].dictionary_encode().take(row),
+            "term": terms["term"].dictionary_encode().take(row),
+            "source": terms["sources"].flatten().dictionary_encode(),
+            "n_uses": terms["n_uses"].flatten(),
+            "n_documents": terms["n_documents"].to_numpy()[row] * np.diff(row, prepend=-1),
+        }
+    )
 
 
 def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending = []
     for batch in batches:
         for rows in (batch[part] for part in text_slices(batch["text"], _PIECE_BYTES)):
-            row, term, n_uses = _terms_by_text(rows["text"]).columns
-            columns = [rows["lang"].take(row), rows["source"].take(row), term, n_uses, np.ones(len(row), np.int64)]
-            pending.append(pa.table(columns, ["lang", "source", "term", "n_uses", "n_documents"]))
+            row, term, n_uses = _terms_by_text(rows["text"])
+            if len(row):
+                lang, source = (rows[name].dictionary_encode().take(row) for name in ("lang", "source"))
+                columns = [lang, term, source, n_uses, np.ones(len(row), np.int8)]
+                pending.append(pa.table(columns, ["lang", "term", "source", "n_uses", "n_documents"]))
             if sum(map(len, pending)) > _PENDING_ROWS:
-                yield from _summed(pa.concat_tables(pending), "lang", "source", "term").to_batches()
+                yield _by_term(pending)
                 pending = []
     if pending:
-        yield from _summed(pa.concat_tables(pending), "lang", "source", "term").to_batches()
+        yield _by_term(pending)
+
+
+def _sum_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the partial rows of each term, which follow each other. Only the sum of a batch's last term is held back."""
+    unfinished = []
+    for batch in batches:
+        sums = _by_term([_by_source(rows) for rows in (*unfinished, batch)])
+        is_last = pc.and_(*(pc.equal(sums[name], batch[name][-1]) for name in ("lang", "term")))
+        yield sums.filter(pc.invert(is_last))
+        unfinished = [sums.filter(is_last)]
+    yield from unfinished
 
 
 def _labelled(documents: DataFrame) -> DataFrame:
@@ -114,14 +164,13 @@ def _labelled(documents: DataFrame) -> DataFrame:
 
 
 def count_terms(documents: DataFrame) -> DataFrame:
-    """Rows (lang, source, term, n_uses, n_documents). Each task sums its own documents before anything is shuffled.
+    """A row per (lang, term): its `n_documents` and `lang_uses`, the `sources` that use it, and their `n_uses`.
 
-    A term is a run of ASCII letters and of any characters beyond ASCII, and only A-Z is lower-cased.
+    A term is a run of ASCII letters and of any characters beyond ASCII, and only A-Z is lower-cased. Each task sums its
+    own documents before the one shuffle, so the commonest term sends no more rows than any other that a task has seen.
     """
-    schema = "lang string, source string, term string, n_uses long, n_documents long"
-    partial = _labelled(documents).mapInArrow(_count_in_task, schema)
-    sums = (F.sum(name).alias(name) for name in ("n_uses", "n_documents"))
-    return partial.groupBy("lang", "source", "term").agg(*sums)
+    partial = _labelled(documents).mapInArrow(_count_in_task, _TERM_ROWS)
+    return partial.repartition("term", "lang").sortWithinPartitions("term", "lang").mapInArrow(_sum_runs, _TERM_ROWS)
 
 
 def _share(n_uses: str, mass: str) -> Column:
@@ -190,19 +239,14 @@ class SourceProfiles:
     """
 
     def __init__(self, documents: DataFrame, min_documents: int = 10) -> None:
-        spark, counts = documents.sparkSession, count_terms(documents)
-        counts_path = scratch_path(spark, "term-counts")
-        counts.write.parquet(counts_path)
-        counts = spark.read.schema(counts.schema).parquet(counts_path)
-        self.vocabulary = materialize(
-            counts.groupBy("lang", "term")
-            .agg(F.sum("n_uses").alias("lang_uses"), F.sum("n_documents").alias("n_documents"))
-            .where(F.col("n_documents") >= min_documents)
-            .drop("n_documents")
-        )
+        spark = documents.sparkSession
+        kept_path = scratch_path(spark, "term-counts")
+        count_terms(documents).where(F.col("n_documents") >= min_documents).write.parquet(kept_path)
+        kept = spark.read.schema(_TERM_ROWS).parquet(kept_path)
+        self.vocabulary = kept.select("lang", "term", "lang_uses")
         group = F.struct("lang", "source").alias("group")
-        kept = counts.join(self.vocabulary.hint("merge"), ["lang", "term"])
-        self.counts = materialize(kept.select(group, "term", "n_uses", "lang_uses"))
+        by_source = F.inline(F.arrays_zip("sources", "n_uses")).alias("source", "n_uses")
+        self.counts = kept.select("lang", "term", "lang_uses", by_source).select(group, "term", "n_uses", "lang_uses")
 
         languages = self.vocabulary.groupBy("lang").agg(F.count("*").alias("size"), F.sum("lang_uses").alias("total"))
         uses = self.counts.select("group", "n_uses").union(_labelled(documents).select(group, F.lit(0)))

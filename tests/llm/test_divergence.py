@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from gazetile.llm import divergence
+from tests.support.session import settings
 
 SCHEMA = "lang string, source string, text string"
 
@@ -58,6 +59,21 @@ def test_small_tiles_and_a_hot_source_change_no_distance(spark, without_broadcas
     assert sorted(profiles.distances(block_size=3, stripe_size=7).collect()) == expected
 
 
+def test_a_term_is_summed_across_tasks_and_batches(spark):
+    rows = [(lang, f"s{n % 3}", f"the the {'abcde'[n % 5]}" if n % 7 else "1") for n in range(60) for lang in "xy"]
+    rows += [("x", "digits", "1 " * 700_000), ("x", "late", "1 " * 700_000 + "the")]
+    uses, n_documents = defaultdict(Counter), Counter()
+    for lang, source, text in rows:
+        for term, n in Counter(filter(str.isalpha, text.split())).items():
+            uses[lang, term][source] += n
+            n_documents[lang, term] += 1
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = sorted(divergence.count_terms(spark.createDataFrame(rows, SCHEMA).repartition(7)).collect())
+    assert [(*row[:4], dict(zip(row.sources, row.n_uses))) for row in found] == [
+        (*key, n_documents[key], uses[key].total(), uses[key]) for key in sorted(uses)
+    ]
+
+
 def test_wide_products_are_split_and_huge_counts_stay_exact():
     counts = list(np.random.default_rng(0).integers(0, 10**13, (2, 400, 5)))
     masses = [(side + 2).sum(axis=0) for side in counts]
