@@ -7,6 +7,9 @@ Bundles are built in waves. A wave is one set of Spark jobs over the files of al
 hundred tiny ones share the cluster evenly. It is recorded in one transaction, and a restarted release skips it.
 A release can also start from the last one, and then builds only the bundles whose archives are new or have changed.
 The merge only chooses among finished rows, so no geometry of a reused bundle is worked on again.
+
+A bundle's rows lie together, but small bundles share files. So the number of files follows the bytes of a release and
+not the number of its bundles. `Release.load_bundle` opens one alone.
 """
 
 from __future__ import annotations
@@ -33,9 +36,16 @@ from gazetile.operators.tiling import Tiling
 from gazetile.session import concurrently, materialize, materialize_measured
 from gazetile.sources.bundles import archive_digests, archive_name, archive_size, bundle_name, select_bundles, unpack
 from gazetile.sources.filesystem import working_folder
-from gazetile.sources.gazetteer import PLACE_KEYS, GazetteerStore, as_stored_places, index_entries, replace_gazetteer
+from gazetile.sources.gazetteer import (
+    PLACE_KEYS,
+    Gazetteer,
+    GazetteerStore,
+    as_stored_places,
+    index_entries,
+    replace_gazetteer,
+)
 from gazetile.sources.jsonl import write_jsonl
-from gazetile.sources.store import TableStore
+from gazetile.sources.store import TableStore, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +78,14 @@ def _folder(name: str) -> Column:
     return F.concat_ws(".", readable, F.hex(F.crc32(name)))
 
 
+def _append_by_bundle(changes: Transaction, name: str, rows: DataFrame) -> None:
+    """Append rows in runs by bundle. A table that was begun with a folder per bundle goes on that way."""
+    if changes.tables.get(name, {}).get("partition_by"):
+        changes.append(name, rows.withColumn("folder", _folder("bundle")), "folder")
+    else:
+        changes.append(name, rows.hint("rebalance", "bundle").sortWithinPartitions("bundle"))
+
+
 def selected_bundles(index: DataFrame, archives: DataFrame, store: TableStore) -> DataFrame:
     """The table `selection`, which is made from the listing only if the store does not have it yet."""
     if not store.has("selection"):
@@ -140,7 +158,8 @@ class Release:
 
             def copy(name: str) -> None:
                 rows = balanced_join(earlier.read(name), unchanged.select("bundle"), "bundle", "semi")
-                changes.append(name, rows, "folder" if "folder" in rows.columns else None)
+                append = partial(_append_by_bundle, changes) if name in PLACE_KEYS else changes.append
+                append(name, rows.drop("folder"))
 
             names = *PLACE_KEYS, *_ENTRIES, "claims", "quarantine"
             concurrently(self.spark, *(partial(copy, name) for name in names))
@@ -190,9 +209,7 @@ class Release:
             )
         )
         with self.bundles.transaction(complete=is_last, recipe=self.settings.recipe()) as changes:
-
-            def append_by_bundle(name: str, rows: DataFrame) -> None:
-                changes.append(name, rows.withColumn("folder", _folder("bundle")), "folder")
+            append_by_bundle = partial(_append_by_bundle, changes)
 
             def append_shapes() -> None:
                 repaired = as_stored_places(repair(accepted_places(features)))
@@ -215,6 +232,11 @@ class Release:
                 lambda: changes.append("finished", finished),
             )
 
+    def load_bundle(self, bundle: str) -> Gazetteer:
+        """The places, properties and tiles of one finished bundle, as they were before the merge."""
+        tables = (self.bundles.read(name).where(F.col("bundle") == bundle).drop("folder") for name in PLACE_KEYS)
+        return Gazetteer(*tables)
+
     def merge(self) -> None:
         """Merge the bundles and export the result. An id belongs to the bundle that the listing names first.
 

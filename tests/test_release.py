@@ -209,3 +209,16 @@ def test_waves_are_sized_by_bytes_and_reused_bundles_are_not_indexed_again(spark
         before, after = (store.read(name) for store in (first.gazetteer, GazetteerStore(spark, f"{tmp_path}/public")))
         expected = sorted(map(repr, rows(before)))
         assert expected and sorted(map(repr, rows(after.select(*before.columns)))) == expected
+
+
+def test_small_bundles_share_files_and_each_can_be_opened_alone(spark, tmp_path):
+    names = [f"wof-part{n}-latest-bundle.tar.bz2" for n in range(30)]
+    index = spark.createDataFrame(enumerate(names), "line_no bigint, line string")
+    contents = {name: archive([("a.geojson", feature_text(n + 1))]) for n, name in enumerate(names)}
+    release = Release(spark, str(tmp_path), DATE, ReleaseSettings(min_waves=1))
+    assert not release.build_wave(index, archives_table(spark, contents))
+    for name in ("places", "properties", "tiles"):
+        stored = release.bundles.read(name)
+        assert stored.count() == 30 and len(stored.inputFiles()) <= 8
+    bundle = release.load_bundle("part7")
+    assert rows(bundle.places.select("id")) == [(8,)] and [table.count() for table in bundle] == [1, 1, 1]
