@@ -64,3 +64,7 @@ def test_slices_change_no_answer(monkeypatch):
     whole = answers()
     monkeypatch.setattr(arrays, "VERTICES_AT_ONCE", 2)
     assert len(arrays.vertex_slices(geoms)) > 10 and answers() == whole
+
+
+def test_a_lookup_index_is_made_of_a_few_shapes_at_a_time(spark):
+    assert longest_run(spark, lookup_entries, schemas.CELL_ENTRY) <= 21
