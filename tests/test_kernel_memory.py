@@ -68,3 +68,10 @@ def test_slices_change_no_answer(monkeypatch):
 
 def test_a_lookup_index_is_made_of_a_few_shapes_at_a_time(spark):
     assert longest_run(spark, lookup_entries, schemas.CELL_ENTRY) <= 21
+
+
+def test_tiling_hands_its_kernel_a_few_shapes_at_a_time(monkeypatch):
+    lengths, n = [], 60
+    monkeypatch.setattr(cutting, "_borders", lambda polygons: lengths.append(len(polygons)) or ())
+    polygons = batch_of([polygon(blob(0, 0, 1, 1000))] * n).field("polygons")
+    assert len(cut(polygons, *[pa.nulls(n)] * 4)) == sum(lengths) == n and max(lengths) <= 21
