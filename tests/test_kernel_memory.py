@@ -75,3 +75,7 @@ def test_tiling_hands_its_kernel_a_few_shapes_at_a_time(monkeypatch):
     monkeypatch.setattr(cutting, "_borders", lambda polygons: lengths.append(len(polygons)) or ())
     polygons = batch_of([polygon(blob(0, 0, 1, 1000))] * n).field("polygons")
     assert len(cut(polygons, *[pa.nulls(n)] * 4)) == sum(lengths) == n and max(lengths) <= 21
+
+
+def test_an_outline_index_is_made_of_a_few_shapes_at_a_time(spark):
+    assert longest_run(spark, outline_entries, schemas.OUTLINE_ENTRY) <= 21
