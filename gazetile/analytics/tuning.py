@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,7 @@ def simplification_drift(places: DataFrame, points: DataFrame, tolerances: Seque
     bit_of_version = F.pow(2.0, F.col("number") + 1).cast("long")
     simple = materialize(simplify(versions, F.col("tolerance")).withColumn("bit", bit_of_version))
     index = ShapeIndex.of_surfaces(simple.select("id", "geom", "bit").union(stored.withColumn("bit", F.lit(1))))
+    index = replace(index, n_versions=len(tolerances) + 1)
     tallies = (
         index.matches(points.select("point_id", "lon", "lat"))
         .groupBy("point_id", "id")
