@@ -176,7 +176,7 @@ def build(context: Context, source: str, max_points: int, last_level: int, toler
     argument("--date", "the release to make or resume, by default today's", type=datetime.date.fromisoformat),
     argument("--publish", "a folder to copy the release to if it is large enough to be complete"),
     argument("--last", "the dated folder of the last release, to build only new and changed bundles"),
-    argument("--wave-size", "the most bundles a stop can lose", type=int, default=ReleaseSettings.bundles_per_wave),
+    argument("--wave-size", "the most bundles a stop can lose; by default waves grow from 1,000", type=int),
     argument("--wave-bytes", "the same in bytes of archives", type=int, default=ReleaseSettings.bytes_per_wave),
 )
 def release(
@@ -187,7 +187,7 @@ def release(
     date: datetime.date | None,
     publish: str | None,
     last: str | None,
-    wave_size: int,
+    wave_size: int | None,
     wave_bytes: int,
 ) -> DataFrame:
     """Turn bundles into one merged gazetteer and its export, reusing what an earlier run finished."""

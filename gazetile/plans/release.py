@@ -5,6 +5,7 @@
 
 Bundles are built in waves. A wave is one set of Spark jobs over the files of all its bundles, so a huge bundle and a
 hundred tiny ones share the cluster evenly. It is recorded in one transaction, and a restarted release skips it.
+Every wave has a fixed cost and looks through all archives, so the waves of a long listing grow as the release goes on.
 A release can also start from the last one, and then builds only the bundles whose archives are new or have changed.
 The merge only chooses among finished rows, so no geometry of a reused bundle is worked on again.
 
@@ -53,6 +54,10 @@ log = logging.getLogger(__name__)
 MIN_GAZETTEER_BYTES = 2 << 30
 MIN_EXPORT_BYTES = 800 << 20
 
+# Waves grow from the first of these numbers of bundles to the second, which is few enough to broadcast their names.
+FIRST_WAVE_BUNDLES = 1_000
+MAX_WAVE_BUNDLES = 100_000
+
 _ENTRIES = ("cells", "outlines")
 
 
@@ -61,7 +66,8 @@ class ReleaseSettings:
     tiling: Tiling = Tiling(max_points=100, last_level=30)
     tolerance: float = FILE_TOLERANCE
     large_file_bytes: int = LARGE_FILE_BYTES
-    bundles_per_wave: int = 1_000
+    # The most bundles in a wave. Without it, a wave may take as many as are finished already.
+    bundles_per_wave: int | None = None
     # The most bytes of archives in a wave. A larger archive is a wave of its own.
     bytes_per_wave: int = 256 << 30
     # Even a small release is built in this many waves, so that a stop never loses all the work.
@@ -71,6 +77,11 @@ class ReleaseSettings:
         """The settings that a bundle's rows depend on."""
         return [self.tiling.max_points, self.tiling.last_level, self.tolerance, self.large_file_bytes]
 
+    def wave_size(self, n_bundles: int, n_finished: int) -> int:
+        """The most bundles that the next wave of a release takes."""
+        grown = min(max(n_finished, FIRST_WAVE_BUNDLES), MAX_WAVE_BUNDLES)
+        return min(grown if self.bundles_per_wave is None else self.bundles_per_wave, -(-n_bundles // self.min_waves))
+
 
 def _folder(name: str) -> Column:
     """A folder name that any file system takes, whatever the text in the column `name`."""
@@ -170,12 +181,13 @@ class Release:
         if self.bundles.notes.get("complete"):
             return False
         pending = selected_bundles(index, archives, self.bundles)
-        wave_size = min(self.settings.bundles_per_wave, -(-pending.count() // self.settings.min_waves))
+        n_selected = pending.count()
         if self.bundles.has("finished"):
             pending = pending.join(self.bundles.read("finished"), "bundle", "anti")
         sizes = archives.select("file_name", archive_size(archives).alias("n_bytes"))
         pending = pending.join(sizes, F.col("file_name") == archive_name(), "left").drop("file_name").fillna(0)
         wave, found = materialize_measured(pending, n_bundles=F.count("*"), n_bytes=F.sum("n_bytes"))
+        wave_size = self.settings.wave_size(n_selected, n_selected - found["n_bundles"])
         is_last = found["n_bundles"] <= wave_size and (found["n_bytes"] or 0) <= self.settings.bytes_per_wave
         if not is_last:
             listed = Window.orderBy("first_line_no")

@@ -222,3 +222,20 @@ def test_small_bundles_share_files_and_each_can_be_opened_alone(spark, tmp_path)
         assert stored.count() == 30 and len(stored.inputFiles()) <= 8
     bundle = release.load_bundle("part7")
     assert rows(bundle.places.select("id")) == [(8,)] and [table.count() for table in bundle] == [1, 1, 1]
+
+
+def test_the_waves_of_a_long_listing_grow_unless_their_size_is_set(spark, tmp_path, monkeypatch):
+    names = spark.range(12_000).selectExpr("id AS line_no", "concat('wof-', id, '-latest-bundle.tar.bz2') AS line")
+    sizes = []
+
+    def only_record(release: Release, wave, archives, folder: str, is_last: bool) -> None:
+        sizes.append(wave.count())
+        with release.bundles.transaction(complete=is_last) as changes:
+            changes.append("finished", wave.select("bundle"))
+
+    monkeypatch.setattr(Release, "_build", only_record)
+    for name, settings in {"grown": ReleaseSettings(), "set": ReleaseSettings(bundles_per_wave=3_000)}.items():
+        release = Release(spark, f"{tmp_path}/{name}", DATE, settings)
+        while release.build_wave(names, archives_table(spark, {})):
+            pass
+    assert sizes == [1_000, 1_000, 2_000, 4_000, 4_000] + [3_000] * 4
