@@ -40,3 +40,21 @@ def test_a_refresh_rewrites_only_what_changes_and_survives_a_stop(spark, tmp_pat
     alone = open_gazetteer(spark, f"{output.root}#1")
     assert sorted(rows(alone.places.select("id", "name"))) == [(1, "new"), (3, "new"), (4, "place 4")]
     assert sorted(rows(alone.tiles.select("place_id", "xmax"))) == [(1, 14), (3, 12)]
+
+
+def test_many_extracts_share_files_and_are_still_opened_and_rewritten_alone(spark, tmp_path):
+    n_roots = 300
+    shapes = [shape for n in range(n_roots) for shape in (box(n / 2, 0, n / 2 + 0.25, 1), point(n / 2 + 0.125, 0.5))]
+    store = GazetteerStore(spark, f"{tmp_path}/gazetteer").save(places_table(spark, shapes), tiles=Tiling())
+    members = spark.range(2 * n_roots).selectExpr("id - id % 2 AS root_id", "id")
+    roots = spark.range(0, 2 * n_roots, 2)
+    output = ExtractStore(spark, f"{tmp_path}/extracts").save(store.load(), roots, members, complete=True)
+    files = {path: path.stat().st_mtime_ns for path in tmp_path.glob("extracts/places/**/*.parquet")}
+    assert 0 < len(files) <= 16
+
+    ExtractStore(spark, output.root).rewrite(store.load(), spark.range(4, 5), members.where("id = 4"))
+    rewritten, kept, unknown = (open_gazetteer(spark, f"{output.root}#{root}") for root in (4, 6, 7))
+    assert [sorted(rows(one.places.select("id"))) for one in (rewritten, kept, unknown)] == [[(4,)], [(6,), (7,)], []]
+    assert [rows(one.tiles.select("place_id")) for one in (rewritten, kept)] == [[(4,)], [(6,)]]
+    assert [table.columns for table in kept] == [table.columns for table in store.load()]
+    assert {path: path.stat().st_mtime_ns for path in files} == files
