@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql.pandas.types import to_arrow_type
 
 from gazetile import schemas
-from gazetile.kernels import arrays, cutting
+from gazetile.kernels import arrays, cells, cutting
 from gazetile.kernels.cutting import cut
 from gazetile.kernels.entries import lookup_entries, outline_entries
 from gazetile.kernels.mending import first_fault, mend
@@ -18,6 +19,7 @@ from gazetile.operators.shapes import cell_entries
 from tests.support.drawing import BOW_TIE, DONUT, blob, line, places_table, point, polygon
 
 ODD_SHAPES = [BOW_TIE, None, point(1, 2), polygon(blob(0, 0, 1, 300)), line(0, 0, 1, 1, 2, 0), DONUT, None, None] * 3
+HUGE_VERTICES = 1_200_000
 
 
 def batch_of(geoms: list[dict | None]) -> pa.Array:
@@ -79,3 +81,22 @@ def test_tiling_hands_its_kernel_a_few_shapes_at_a_time(monkeypatch):
 
 def test_an_outline_index_is_made_of_a_few_shapes_at_a_time(spark):
     assert longest_run(spark, outline_entries, schemas.OUTLINE_ENTRY) <= 21
+
+
+def huge_circle(n_vertices: int) -> pa.StructArray:
+    ring = 20 * np.exp(2j * np.pi * (np.arange(n_vertices + 1) % n_vertices) / n_vertices)
+    kind, _, lines, points = batch_of([BOW_TIE]).flatten()
+    return arrays.record(kind=kind, polygons=arrays.polygons_array([[[ring]]]), lines=lines, points=points)
+
+
+def test_one_huge_shape_is_covered_with_cells_a_slice_of_its_edges_at_a_time(monkeypatch):
+    edges = cutting.surface_on_left(huge_circle(HUGE_VERTICES).field("polygons"))
+    assert peak_bytes(cells.subdivide, edges) < 150 * HUGE_VERTICES
+
+    def entries() -> dict:
+        row, columns = lookup_entries(batch_of([shape for shape in ODD_SHAPES if shape]))
+        return pa.table({"row": row, **columns}).to_pydict()
+
+    whole = entries()
+    monkeypatch.setattr(cells, "_EDGES_AT_ONCE", 7)
+    assert entries() == whole
