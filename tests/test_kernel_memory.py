@@ -100,3 +100,8 @@ def test_one_huge_shape_is_covered_with_cells_a_slice_of_its_edges_at_a_time(mon
     whole = entries()
     monkeypatch.setattr(cells, "_EDGES_AT_ONCE", 7)
     assert entries() == whole
+
+
+@pytest.mark.parametrize("kernel", [lookup_entries, outline_entries])
+def test_indexing_one_huge_shape_keeps_few_copies_of_its_edges(kernel):
+    assert peak_bytes(kernel, huge_circle(HUGE_VERTICES)) < 350 * HUGE_VERTICES
