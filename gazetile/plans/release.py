@@ -32,7 +32,7 @@ from gazetile.operators.features import (
 )
 from gazetile.operators.repair import repair
 from gazetile.operators.simplify import FILE_TOLERANCE, LARGE_FILE_BYTES, simplify_large_features
-from gazetile.operators.skew import balanced_join
+from gazetile.operators.skew import balanced_join, partitioned_by
 from gazetile.operators.tiling import Tiling
 from gazetile.session import concurrently, materialize, materialize_measured
 from gazetile.sources.bundles import archive_digests, archive_name, archive_size, bundle_name, select_bundles, unpack
@@ -97,6 +97,13 @@ def _append_by_bundle(changes: Transaction, name: str, rows: DataFrame) -> None:
         changes.append(name, rows.hint("rebalance", "bundle").sortWithinPartitions("bundle"))
 
 
+def _archives_of(wave: DataFrame, archives: DataFrame, path: str) -> DataFrame:
+    """Pick a wave's archives out of all in one pass, and put them in a working folder for the steps that read them."""
+    names = F.broadcast(wave.select(archive_name().alias("file_name")))
+    partitioned_by(archives.join(names, "file_name", "semi"), "file_name").write.parquet(path)
+    return archives.sparkSession.read.schema(archives.schema).parquet(path)
+
+
 def selected_bundles(index: DataFrame, archives: DataFrame, store: TableStore) -> DataFrame:
     """The table `selection`, which is made from the listing only if the store does not have it yet."""
     if not store.has("selection"):
@@ -196,7 +203,7 @@ class Release:
             wave, taken = materialize_measured(wave, n_bundles=F.count("*"))
             is_last = taken["n_bundles"] == found["n_bundles"]
         with working_folder(self.spark, "unpacked") as folder:
-            self._build(wave, archives.join(wave, F.col("file_name") == archive_name(), "semi"), folder, is_last)
+            self._build(wave, _archives_of(wave, archives, f"{folder}/archives"), folder, is_last)
         return not is_last
 
     def _build(self, wave: DataFrame, archives: DataFrame, folder: str, is_last: bool) -> None:

@@ -239,3 +239,17 @@ def test_the_waves_of_a_long_listing_grow_unless_their_size_is_set(spark, tmp_pa
         while release.build_wave(names, archives_table(spark, {})):
             pass
     assert sizes == [1_000, 1_000, 2_000, 4_000, 4_000] + [3_000] * 4
+
+
+def test_a_wave_picks_its_archives_out_of_all_only_once(spark, tmp_path, inputs, monkeypatch):
+    index, archives = inputs
+    archives.write.parquet(f"{tmp_path}/downloads")
+    read = []
+
+    def only_look(release: Release, wave, archives, folder: str, is_last: bool) -> None:
+        read.extend(archives.inputFiles())
+        assert sorted(rows(archives.selectExpr("split(file_name, '-')[1]"))) == [("country",), ("région/β",)]
+
+    monkeypatch.setattr(Release, "_build", only_look)
+    assert Release(spark, str(tmp_path), DATE).build_wave(index, spark.read.parquet(f"{tmp_path}/downloads"))
+    assert read and not any("downloads" in file for file in read)
