@@ -13,10 +13,11 @@ from gazetile import schemas
 from gazetile.kernels import arrays, cells, cutting
 from gazetile.kernels.cutting import cut
 from gazetile.kernels.entries import lookup_entries, outline_entries
+from gazetile.kernels.events import bounded_slices, outline_events
 from gazetile.kernels.mending import first_fault, mend
 from gazetile.kernels.thinning import thin
 from gazetile.operators.shapes import cell_entries
-from tests.support.drawing import BOW_TIE, DONUT, blob, line, places_table, point, polygon
+from tests.support.drawing import BOW_TIE, DONUT, blob, box, line, places_table, point, polygon
 
 ODD_SHAPES = [BOW_TIE, None, point(1, 2), polygon(blob(0, 0, 1, 300)), line(0, 0, 1, 1, 2, 0), DONUT, None, None] * 3
 HUGE_VERTICES = 1_200_000
@@ -105,3 +106,18 @@ def test_one_huge_shape_is_covered_with_cells_a_slice_of_its_edges_at_a_time(mon
 @pytest.mark.parametrize("kernel", [lookup_entries, outline_entries])
 def test_indexing_one_huge_shape_keeps_few_copies_of_its_edges(kernel):
     assert peak_bytes(kernel, huge_circle(HUGE_VERTICES)) < 350 * HUGE_VERTICES
+
+
+def test_comparing_many_pairs_of_outlines_takes_no_more_memory_than_a_few():
+    _, left = outline_entries(batch_of([box(0.501, 0.501, 0.624, 0.624)]))
+    _, right = outline_entries(batch_of([polygon(blob(0.5625, 0.5625, 0.06, 45))]))
+    sides = {"left": left, "right": right}
+    columns = {f"{side}_{name}": entry[name] for side, entry in sides.items() for name in ("edges", "baseline")}
+    pair = pa.record_batch(columns | {name: right[name] for name in schemas.BOX})
+
+    def n_events(pairs: pa.RecordBatch) -> int:
+        return sum(len(outline_events(some)) for some in bounded_slices(pairs))
+
+    short, long = (pair.take([0] * n) for n in (1_000, 10_000))
+    assert n_events(long) == 10_000 * n_events(pair) > 0
+    assert peak_bytes(n_events, long) < 2 * peak_bytes(n_events, short)
