@@ -6,10 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from gazetile.operators.patches import level_for_size, near_points, patch_level, with_patch
+from gazetile.functions.geometry import z_order
+from gazetile.operators.patches import PATCH, level_for_size, near_points, patch_level, with_patch
 from gazetile.operators.shapes import ShapeIndex
+from gazetile.operators.skew import rebalanced_by
 from gazetile.session import scratch_path
-from gazetile.sources.gazetteer import laid_out
 from gazetile.sources.store import TableStore
 
 # Batches are small, so patches that are made just for them are at most 8 degrees wide.
@@ -30,6 +31,7 @@ def index_by_batch(
             return lambda points: index
         level = level_for_size(spark, sum(index.level_bytes.values()))
         filed = with_patch(index.entries, _COARSEST_LEVEL if level is None else max(level, _COARSEST_LEVEL))
-        places = TableStore(spark, scratch_path(spark, "index")).publish(cells=laid_out(filed)).read("cells")
+        cells = rebalanced_by(filed, PATCH, z_order()).sortWithinPartitions(PATCH, z_order())
+        places = TableStore(spark, scratch_path(spark, "index")).publish(cells=cells).read("cells")
         return lambda points: ShapeIndex.of_stored(near_points(places, points).select(*index.entries.columns))
     return lambda points: make_index(near_points(places, points))
